@@ -1,0 +1,146 @@
+"""The array arithmetic of boosting: what a task sums up over its rows, and what the sums decide.
+
+Inputs are replaced by the numbers of their quantile bins. Trees are complete binary trees: the
+nodes of a level are numbered from 0, and node ``n`` has the children ``2n`` and ``2n + 1``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from wattcurve.settings import BoostingSettings
+
+BINS = 32
+# Residuals are summed in whole multiples of this step. Such sums are exact in any order, which
+# makes the model independent of how the rows are partitioned.
+_STEP = 2.0**-10
+
+
+class Tree(NamedTuple):
+    """A tree with the inputs and the random multiplier that pick its share of the data.
+
+    Each of ``levels`` holds, for every node, the input to look at and the last bin that goes left.
+    ``leaves`` is None while the tree is growing.
+    """
+
+    inputs: np.ndarray
+    multiplier: np.uint64
+    levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
+    leaves: np.ndarray | None = None
+
+    @classmethod
+    def drawn(cls, number: int, input_count: int, settings: BoostingSettings) -> Tree:
+        random = np.random.default_rng([settings.seed, number])
+        chosen = random.permutation(input_count)[: max(round(settings.input_share * input_count), 1)]
+        return cls(np.sort(chosen), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
+
+    def locate(self, bins: np.ndarray) -> np.ndarray:
+        """The node that each row reaches below the tree's last level."""
+        rows = bins.shape[1]
+        nodes, positions = np.zeros(rows, np.intp), np.arange(rows)
+        for split_input, last_left in self.levels:
+            seen = bins.take((split_input * rows).take(nodes) + positions)
+            nodes = 2 * nodes + (seen > last_left.take(nodes))
+        return nodes
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        return self.leaves.take(self.locate(bins))
+
+
+class Block(NamedTuple):
+    """Some rows: their bins (one matrix row per input), residuals and hashed keys."""
+
+    bins: np.ndarray
+    residual: np.ndarray
+    hashes: np.ndarray
+
+    def after(self, trees: Sequence[Tree]) -> Block:
+        """The block with the residuals that the given trees leave."""
+        residual = self.residual.copy()
+        for tree in trees:
+            residual -= tree.predict(self.bins)
+        return self._replace(residual=residual)
+
+
+def to_bins(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    return np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, inputs.T)], np.uint8)
+
+
+def _in_steps(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _STEP) * _STEP
+
+
+def _own_nodes(block: Block, tree: Tree, nodes: np.ndarray, row_share: float) -> np.ndarray:
+    """The nodes, with one spare node after the last for rows outside the tree's share."""
+    is_own = block.hashes * tree.multiplier <= np.uint64(min(int(row_share * 2**64), 2**64 - 1))
+    return np.where(is_own, nodes, 2 ** len(tree.levels))
+
+
+def histogram(block: Block, tree: Tree, row_share: float) -> np.ndarray:
+    """Row counts and residual sums of a growing tree, by input, node and bin."""
+    cells = 2 ** len(tree.levels) * BINS
+    first_cell = _own_nodes(block, tree, tree.locate(block.bins), row_share) * BINS
+    residual = _in_steps(block.residual)
+    sums = np.empty((2, len(tree.inputs), cells))
+    for position, split_input in enumerate(tree.inputs):
+        cell = first_cell + block.bins[split_input]
+        sums[0, position] = np.bincount(cell, None, cells)[:cells]
+        sums[1, position] = np.bincount(cell, residual, cells)[:cells]
+    return sums.reshape(2, len(tree.inputs), -1, BINS)
+
+
+def with_next_level(tree: Tree, sums: np.ndarray, min_leaf_rows: int) -> Tree:
+    """Split each node where that removes most squared error; if nowhere, all its rows go left."""
+    left = sums.cumsum(axis=3)
+    right = left[..., -1:] - left
+
+    def explained(part: np.ndarray) -> np.ndarray:
+        return part[1] ** 2 / np.maximum(part[0], 1)
+
+    gain = explained(left) + explained(right) - explained(left[..., -1:])
+    gain[np.minimum(left[0], right[0]) < min_leaf_rows] = 0.0
+    by_node = gain.transpose(1, 0, 2).reshape(gain.shape[1], -1)
+    position, last_left = np.divmod(by_node.argmax(axis=1), BINS)
+    last_left = np.where(by_node.max(axis=1) > 0, last_left, BINS).astype(np.uint8)
+    return tree._replace(levels=(*tree.levels, (tree.inputs[position], last_left)))
+
+
+def leaf_sums(block: Block, trees: Sequence[Tree], row_share: float) -> list[np.ndarray]:
+    """For each fully split tree, a table with one row per leaf.
+
+    The columns are the leaf's row count, its residual sum, and the rows that it shares with each
+    leaf of each tree before it.
+    """
+    residual = _in_steps(block.residual)
+    located, tables = [], []
+    for tree in trees:
+        leaves, nodes = 2 ** len(tree.levels), tree.locate(block.bins)
+        own = _own_nodes(block, tree, nodes, row_share)
+        totals = [np.bincount(own, weights, leaves)[:leaves] for weights in (None, residual)]
+        shared = [np.bincount(own * leaves + other, None, leaves**2)[: leaves**2] for other in located]
+        tables.append(np.hstack([part.reshape(leaves, -1) for part in totals + shared], dtype=float))
+        located.append(nodes)
+    return tables
+
+
+def with_leaves(trees: Sequence[Tree], tables: Sequence[np.ndarray], rate: float) -> list[Tree]:
+    """Give the trees their leaf values in turn, each from the residuals that those before leave."""
+    finished, earlier_values = [], np.empty(0)
+    for tree, table in zip(trees, tables):
+        remaining = table[:, 1] - table[:, 2:] @ earlier_values
+        leaves = rate * remaining / np.maximum(table[:, 0], 1)
+        finished.append(tree._replace(leaves=leaves))
+        earlier_values = np.concatenate([earlier_values, leaves])
+    return finished
+
+
+def squared_errors(block: Block, trees: Sequence[Tree]) -> np.ndarray:
+    """The block's sum of squared residuals after each of the trees in turn."""
+    errors = []
+    for tree in trees:
+        block = block.after([tree])
+        errors.append(_in_steps(block.residual**2).sum())
+    return np.array(errors)
