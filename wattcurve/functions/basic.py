@@ -36,6 +36,10 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions)
+
+
 def rounded(names: Iterable[str], decimals: int) -> list[Column]:
     """The named columns rounded half to even, as all written figures are."""
     return [F.bround(name, decimals).alias(name) for name in names]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.models import linear
 from wattcurve.models.boosting import fit_boosted
+from wattcurve.models.pooled_trees import fit_pooled_trees
 from wattcurve.names import HOLDOUT, PREDICTION, SEASONAL_NAIVE, SPLIT, TARGET, TRAIN
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.operators.metrics import TAIL_CUTS, mae, miss, split_errors
@@ -50,7 +51,7 @@ def _linear(solve: Callable[[linear.Moments], linear.LinearFit], usable: DataFra
     return _predicting(solve(linear.pooled_moments(_train_rows(usable))).prediction())
 
 
-def _forest(settings: ForestSettings, usable: DataFrame, **randomness) -> Predictor:
+def _random_forest(settings: ForestSettings, usable: DataFrame) -> Predictor:
     trees = RandomForestRegressor(
         labelCol=TARGET,
         predictionCol=PREDICTION,
@@ -58,18 +59,24 @@ def _forest(settings: ForestSettings, usable: DataFrame, **randomness) -> Predic
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
-        **randomness,
     )
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol=trees.getFeaturesCol())
     return Pipeline(stages=[assembler, trees]).fit(_train_rows(usable)).transform
 
 
+def _randomized_trees(settings: ForestSettings, usable: DataFrame) -> Predictor:
+    return _predicting(fit_pooled_trees(usable, settings).prediction())
+
+
 def _boosted(settings: BoostingSettings, usable: DataFrame) -> Predictor:
-    return _predicting(fit_boosted(usable, settings).prediction())
+    return _predicting(fit_boosted(usable, settings).kept.prediction())
 
 
 def candidates(settings: Settings) -> dict[str, Candidate]:
-    plain_boosting = replace(settings.boosting, max_trees=200, max_depth=5, input_share=1.0, patience=None)
+    """The standard entrants by name."""
+    plain_boosting = replace(
+        settings.boosting, max_trees=200, max_depth=5, input_share=1.0, patience=None
+    )
     return {
         SEASONAL_NAIVE: _seasonal_naive,
         "ridge": partial(_linear, linear.fit_ridge),
@@ -77,10 +84,8 @@ def candidates(settings: Settings) -> dict[str, Candidate]:
             name: partial(_linear, partial(linear.fit_elastic_net, l1_share=l1_share))
             for name, l1_share in linear.L1_SHARES.items()
         },
-        "random_forest": partial(_forest, settings.forest, featureSubsetStrategy="all"),
-        "randomized_trees": partial(
-            _forest, settings.forest, featureSubsetStrategy="onethird", bootstrap=False
-        ),
+        "random_forest": partial(_random_forest, settings.forest),
+        "randomized_trees": partial(_randomized_trees, settings.forest),
         "gradient_boosting": partial(_boosted, plain_boosting),
         "boosting_early_stop": partial(_boosted, settings.boosting),
     }
@@ -97,8 +102,8 @@ def _scores(tail_cuts: list[float]) -> list[Column]:
     ]
 
 
-def compare(usable: DataFrame, entrants: dict[str, Candidate]) -> DataFrame:
-    """Fit and score the candidates side by side; ``train_s`` is the wall time that each took.
+def compare(usable: DataFrame, entrants: dict[str, Candidate], at_once: int) -> DataFrame:
+    """Fit and score the candidates, ``at_once`` at a time; ``train_s`` is each one's wall time.
 
     Without train rows only the baseline has errors, and the others rank behind it.
     """
@@ -116,7 +121,7 @@ def compare(usable: DataFrame, entrants: dict[str, Candidate]) -> DataFrame:
         figures = predict(usable.where(F.col(SPLIT) != TRAIN)).agg(*scores).first()
         return {"model": name, **figures.asDict(), "train_s": time.monotonic() - started}
 
-    results = run_together(spark, *(partial(trial, name) for name in entrants))
-    results.sort(key=lambda result: (result["hold_mae"] is None, result["hold_mae"], result["model"]))
+    results = run_together(spark, *(partial(trial, name) for name in entrants), at_once=at_once)
+    results.sort(key=lambda found: (found["hold_mae"] is None, found["hold_mae"], found["model"]))
     ranked = [(*result.values(), rank) for rank, result in enumerate(results, start=1)]
     return small_table(spark, ranked, SCHEMA)

@@ -27,13 +27,13 @@ from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
 
 # An ensemble gets one part, that is one task's share of its trees, per this many train rows.
-ROWS_PER_PART = 2_048
+ROWS_PER_PART = 4_096
 # Beyond this many train rows, they are dealt into shards and each part learns from one shard.
 ROWS_PER_SHARD = 65_536
 
 PARTS_SCHEMA = """
     part int, train_rows bigint, lowest_target double, highest_target double, gains array<double>,
-    roots array<int>, split_input array<int>, threshold array<float>, left array<int>,
+    roots array<int>, split_input array<int>, threshold array<double>, left array<int>,
     value array<double>"""
 
 

@@ -1,4 +1,4 @@
-"""From Arrow batches to the arrays that the models compute on."""
+"""The arrays that the models compute on inside a task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ import pyarrow as pa
 
 from wattcurve.operators.features import MODEL_INPUTS
 
+# Entry [byte, bit] tells whether the bit is set in the byte.
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
+
 
 def as_vector(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
     return rows[column].to_numpy(zero_copy_only=False)
@@ -17,3 +20,28 @@ def as_vector(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
 def as_matrix(rows: pa.Table | pa.RecordBatch, columns: Sequence[str] = MODEL_INPUTS) -> np.ndarray:
     """The columns side by side, one matrix row per table row."""
     return np.column_stack([as_vector(rows, column) for column in columns]).astype(np.float64)
+
+
+def to_bins(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
+    """For each input (one matrix row each), how many of its at most 255 edges lie below a value."""
+    return np.array(list(map(np.searchsorted, edges, inputs.T)), np.uint8)
+
+
+def in_whole_bytes(matrix: np.ndarray) -> np.ndarray:
+    """The matrix with columns of zeros added, up to a multiple of eight."""
+    padded = np.zeros((len(matrix), -(-matrix.shape[1] // 8) * 8), matrix.dtype)
+    padded[:, : matrix.shape[1]] = matrix
+    return padded
+
+
+def tally(marks: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """Per group and column of ``marks``: how many rows it marks, and their summed weights.
+
+    Eight columns are packed into a byte and tallied in one go; see :func:`in_whole_bytes`.
+    """
+    patterns = np.packbits(marks).reshape(len(marks), -1).T
+    by_pattern = [
+        [np.bincount(cell, summed, 256 * count) for summed in (None, weights)]
+        for cell in (256 * groups + pattern for pattern in patterns)
+    ]
+    return np.concatenate(np.reshape(by_pattern, (len(patterns), 2, count, 256)) @ _BITS, axis=2)

@@ -1,0 +1,83 @@
+"""Extremely randomised trees over all zones together, which Spark ML does not offer.
+
+Every node draws one split point per input. One pass over the rows then tallies the draws of a
+whole level of all trees, and each node keeps its best.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+
+from wattcurve.models import binned
+from wattcurve.models.binned import Block, Level, TreeSum
+from wattcurve.models.matrices import in_whole_bytes, tally
+from wattcurve.names import TRAIN
+from wattcurve.settings import ForestSettings
+
+
+class _Tree(NamedTuple):
+    """A growing tree. Each node below its levels has a mean, and a range of bins per input."""
+
+    levels: tuple[Level, ...]
+    mean: np.ndarray
+    first_bin: np.ndarray
+    last_bin: np.ndarray
+
+    def drawn_points(self, random: np.random.Generator) -> np.ndarray:
+        """Per node, one split point per input, and a last one that lets all its rows through."""
+        points = random.integers(self.first_bin, np.maximum(self.last_bin, self.first_bin + 1))
+        return np.column_stack([points, np.zeros(len(points))]).astype(np.uint8)
+
+    def deepened(self, points: np.ndarray, sums: np.ndarray, min_leaf_rows: int) -> _Tree:
+        nodes, inputs = np.arange(len(points)), points.shape[1] - 1
+        whole = sums[..., inputs]
+        gain = binned.split_gain(sums[..., :inputs], whole[..., None], min_leaf_rows)
+        best = gain.argmax(axis=1)
+        point, is_split = points[nodes, best], gain[nodes, best] > 0
+
+        left = np.where(is_split, sums[:, nodes, best], whole)
+        rows, residual = np.stack([left, whole - left], axis=2).reshape(2, -1)
+        first_bin, last_bin = self.first_bin.repeat(2, axis=0), self.last_bin.repeat(2, axis=0)
+        last_bin[2 * nodes[is_split], best[is_split]] = point[is_split]
+        first_bin[2 * nodes[is_split] + 1, best[is_split]] = point[is_split] + 1
+        levels = (*self.levels, Level.of(best, point, is_split))
+        return type(self)(levels, residual / np.maximum(rows, 1), first_bin, last_bin)
+
+
+def _tally_draws(draws: list[tuple], pair: list[Block]) -> list[np.ndarray]:
+    train = pair[0]
+    residual = binned.in_steps(train.residual)
+    bins = in_whole_bytes(np.pad(train.bins.T, [(0, 0), (0, 1)]))
+    sums = []
+    for levels, points in draws:
+        nodes = binned.locate(levels, train.bins)
+        below = bins <= in_whole_bytes(points).take(nodes, axis=0)
+        sums.append(tally(below, residual, nodes, len(points)))
+    return sums
+
+
+def fit_pooled_trees(usable: DataFrame, settings: ForestSettings) -> TreeSum | None:
+    """Fit to all train rows; None if there are none."""
+    rows = binned.bin_rows(usable, TRAIN)
+    if rows is None:
+        return None
+    random = np.random.default_rng(settings.seed)
+    last_bin = np.array([[len(edges) for edges in rows.edges]])
+    trees = [_Tree((), np.zeros(1), np.zeros_like(last_bin), last_bin)] * settings.trees
+    pairs = rows.pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(settings.max_depth):
+            draws = [(tree.levels, tree.drawn_points(random)) for tree in trees]
+            tallies = binned.summed(pairs, partial(_tally_draws, draws))
+            trees = [
+                tree.deepened(points, sums, settings.min_leaf_rows)
+                for tree, (_, points), sums in zip(trees, draws, tallies)
+            ]
+    finally:
+        pairs.unpersist()
+    return TreeSum(rows.edges, rows.base, [(tree.levels, tree.mean / len(trees)) for tree in trees])

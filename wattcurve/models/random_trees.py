@@ -9,10 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from wattcurve.models.matrices import in_whole_bytes, tally, to_bins
 from wattcurve.settings import ForestSettings
 
+# Split points are drawn from this many quantiles of each input, so a value fits one byte.
+_EDGES = 255
 # Trees times rows handled at once; this keeps the working arrays in the processor's cache.
-_CELLS_AT_ONCE = 32_768
+_CELLS_AT_ONCE = 65_536
 
 
 class Trees(NamedTuple):
@@ -30,65 +33,64 @@ class Trees(NamedTuple):
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
         """For each row, the sum of all trees' predictions."""
-        inputs = inputs.astype(np.float32)
-        sections = max(len(inputs) * len(self.roots) // _CELLS_AT_ONCE, 1)
-        return np.concatenate([self._walk(rows) for rows in np.array_split(inputs, sections)])
-
-    def _walk(self, inputs: np.ndarray) -> np.ndarray:
-        cells = inputs.ravel()
-        row_starts = np.arange(len(inputs))[:, None] * inputs.shape[1]
-        nodes = np.tile(self.roots, (len(inputs), 1))
-        while np.isfinite(threshold := self.threshold.take(nodes)).any():
-            above = cells.take(row_starts + self.split_input.take(nodes)) > threshold
-            nodes = self.left.take(nodes) + above
-        return self.value.take(nodes).sum(axis=1)
+        split_input, left = self.split_input.astype(np.intp), self.left.astype(np.intp)
+        totals = []
+        for rows in np.array_split(inputs, len(inputs) * len(self.roots) // _CELLS_AT_ONCE + 1):
+            row_starts = np.arange(len(rows))[:, None] * rows.shape[1]
+            nodes = np.tile(self.roots, (len(rows), 1))
+            while np.isfinite(threshold := self.threshold.take(nodes)).any():
+                above = rows.take(row_starts + split_input.take(nodes)) > threshold
+                nodes = left.take(nodes) + above
+            totals.append(self.value.take(nodes).sum(axis=1))
+        return np.concatenate(totals)
 
 
 class _Splits(NamedTuple):
     split_input: np.ndarray
-    threshold: np.ndarray
+    last_left_bin: np.ndarray
     left_rows: np.ndarray
     gain: np.ndarray
     goes_left: np.ndarray
 
 
 def _best_random_splits(
-    inputs: np.ndarray, deviation: np.ndarray, sizes: np.ndarray, min_rows: int, random
+    bins: np.ndarray, deviation: np.ndarray, sizes: np.ndarray, min_rows: int, random
 ) -> _Splits:
     """For each node, the best of one random split per input. Rows come grouped by node.
 
     A split point is drawn between the values of two random rows of the node rather than across
     its whole range, so that a single absurd value cannot attract all draws.
     """
-    starts = np.cumsum(sizes) - sizes
-    nodes, each_input = np.arange(len(sizes)), np.arange(len(inputs))[:, None]
-    draws = random.random((3, len(inputs), len(sizes)))
-    one, other = inputs[each_input, starts + (draws[:2] * sizes).astype(np.intp)]
-    points = one + draws[2].astype(np.float32) * (other - one)
-
-    below = inputs <= np.repeat(points, sizes, axis=1)
-    weights = below.astype(np.float32)
-    left_rows = np.add.reduceat(weights, starts, axis=1).astype(np.intp)
-    weights *= deviation.astype(np.float32)
-    left_sum = np.add.reduceat(weights, starts, axis=1).astype(np.float64)
-
-    right_rows = sizes - left_rows
-    gain = left_sum**2 * sizes / np.maximum(left_rows * right_rows, 1)
+    nodes, width = np.arange(len(sizes)), bins.shape[1]
+    size, start = sizes[:, None], (np.cumsum(sizes) - sizes)[:, None]
+    draws = random.random((3, len(sizes), width))
+    one, other = bins.take((start + (draws[:2] * size).astype(np.intp)) * width + np.arange(width))
+    points = (one + draws[2] * (other - one.astype(np.intp))).astype(np.uint8)
+
+    below = bins <= np.repeat(points, sizes, axis=0)
+    left_rows, left_sum = tally(below, deviation, np.repeat(nodes, sizes), len(nodes))
+    right_rows = size - left_rows
+    gain = left_sum**2 * size / np.maximum(left_rows * right_rows, 1)
     gain[np.minimum(left_rows, right_rows) < min_rows] = 0.0
-    best = gain.argmax(axis=0)
-    goes_left = below.take(np.repeat(best * len(deviation), sizes) + np.arange(len(deviation)))
-    return _Splits(best, points[best, nodes], left_rows[best, nodes], gain[best, nodes], goes_left)
+    best = gain.argmax(axis=1)
+    goes_left = below.take(np.repeat(best, sizes) + np.arange(0, below.size, width))
+    chosen = (nodes, best)
+    return _Splits(best, points[chosen], left_rows[chosen].astype(np.intp), gain[chosen], goes_left)
 
 
 def _grow_together(
-    inputs: np.ndarray, target: np.ndarray, count: int, settings: ForestSettings, random
+    bins: np.ndarray,
+    edges: np.ndarray,
+    target: np.ndarray,
+    count: int,
+    settings: ForestSettings,
+    random: np.random.Generator,
 ) -> tuple[Trees, np.ndarray]:
-    """Grow ``count`` trees on ``inputs``, which hold one matrix row per input."""
     most_leaves = min(2**settings.max_depth, max(len(target) // settings.min_leaf_rows, 1))
     room = count * (2 * most_leaves - 1)
-    split_input, threshold = np.zeros(room, np.intp), np.full(room, np.inf, np.float32)
+    split_input, threshold = np.zeros(room, np.intp), np.full(room, np.inf)
     left, value = np.arange(room), np.zeros(room)
-    gains = np.zeros(len(inputs))
+    gains = np.zeros(len(edges))
 
     nodes, used = np.arange(count), count
     sizes, rows = np.full(count, len(target)), np.tile(np.arange(len(target)), count)
@@ -100,15 +102,15 @@ def _grow_together(
         rows, nodes, sizes = rows[np.repeat(is_open, sizes)], nodes[is_open], sizes[is_open]
         deviation = target.take(rows) - np.repeat(value[nodes], sizes)
         splits = _best_random_splits(
-            inputs.take(rows, axis=1), deviation, sizes, settings.min_leaf_rows, random
+            bins.take(rows, axis=0), deviation, sizes, settings.min_leaf_rows, random
         )
         made = splits.gain > 0
         if not made.any():
             break
         parents, children = nodes[made], used + 2 * np.arange(made.sum())
-        split_input[parents], threshold[parents] = splits.split_input[made], splits.threshold[made]
-        left[parents] = children
-        gains += np.bincount(splits.split_input, splits.gain, len(gains))
+        split_input[parents], left[parents] = splits.split_input[made], children
+        threshold[parents] = edges[split_input[parents], splits.last_left_bin[made]]
+        gains += np.bincount(split_input[parents], splits.gain[made], len(gains))
 
         # All left children and then all right children: rows stay grouped without a sort.
         moves, left_rows = np.repeat(made, sizes), splits.left_rows[made]
@@ -128,11 +130,13 @@ def grow(
     random: np.random.Generator,
 ) -> tuple[Trees, np.ndarray]:
     """Grow ``count`` trees on all rows; also return the squared error that each input removed."""
-    by_input = np.ascontiguousarray(inputs.T, np.float32)
+    edges = np.sort(inputs.T)[:, np.arange(_EDGES) * len(target) // _EDGES]
+    bins = in_whole_bytes(to_bins(inputs, edges).T)
     at_once = max(_CELLS_AT_ONCE // len(target), 1)
-    groups, gains, offset = [], np.zeros(len(by_input)), 0
+    groups, gains, offset = [], np.zeros(len(edges)), 0
     for grown in range(0, count, at_once):
-        trees, gained = _grow_together(by_input, target, min(at_once, count - grown), settings, random)
+        number = min(at_once, count - grown)
+        trees, gained = _grow_together(bins, edges, target, number, settings, random)
         groups.append(trees._replace(roots=trees.roots + offset, left=trees.left + offset))
         gains += gained
         offset += len(trees.left)

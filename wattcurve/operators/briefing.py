@@ -11,6 +11,7 @@ from wattcurve.names import LOCAL_DATE, STAMP, ZONE
 from wattcurve.operators.curve import FORECAST_DATE
 from wattcurve.operators.quality import outliers_flagged
 from wattcurve.operators.ranking import PLACE, first_per_key, latest_per_zone
+from wattcurve.operators.rolling import trailing_means
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
 
@@ -53,12 +54,12 @@ def daily_levels(features: DataFrame, skew: Skew) -> DataFrame:
     columns = dict.fromkeys(column for column, _ in GW_FIGURES.values())
     inputs = features.select(ZONE, STAMP, LOCAL_DATE, *columns)
     timeline = Timeline.of(inputs, [ZONE], skew, rows_back=WEEK_ROWS)
-    means = {
-        name: F.avg(column).over(timeline.window.rowsBetween(1 - rows, 0)) / MW_PER_GW
-        for name, (column, rows) in GW_FIGURES.items()
-    }
-    day_ends = first_per_key(timeline.derive(**means).result(), [ZONE, LOCAL_DATE], [F.desc(STAMP)])
-    return day_ends.select(ZONE, LOCAL_DATE, F.col(STAMP).alias("as_of_utc"), *GW_FIGURES)
+    for width in (DAY_ROWS, WEEK_ROWS):
+        means = {name: column for name, (column, rows) in GW_FIGURES.items() if rows == width}
+        timeline = trailing_means(timeline, width, means)
+    day_ends = first_per_key(timeline.result(), [ZONE, LOCAL_DATE], [F.desc(STAMP)])
+    levels = [(F.col(name) / MW_PER_GW).alias(name) for name in GW_FIGURES]
+    return day_ends.select(ZONE, LOCAL_DATE, F.col(STAMP).alias("as_of_utc"), *levels)
 
 
 def user_prompt(context_json: ColumnOrName) -> Column:

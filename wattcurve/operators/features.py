@@ -120,7 +120,8 @@ def feature_rows(panel: Panel) -> DataFrame:
 
 
 def has_all_inputs() -> Column:
-    return all_of(F.col(name).isNotNull() for name in MODEL_INPUTS)
+    """The calendar is always known, and the renewable share is only if all three forecasts are."""
+    return all_of(F.col(name).isNotNull() for name in ["renewable_share_pct", *LAG_ROWS])
 
 
 def usable_rows(features: DataFrame, zones: DataFrame, *splits: str) -> DataFrame:

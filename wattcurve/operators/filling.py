@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.functions.clock import hour_number, plus_hours
+from wattcurve.functions.clock import hour_number
 from wattcurve.names import FUNDAMENTALS, POINT_KEY, SERIES_KEY, STAMP, VALUE
-from wattcurve.operators.gaps import grid_gaps
+from wattcurve.operators.gaps import SHORT_GAP_HOURS
 from wattcurve.operators.grid import each_hour
 from wattcurve.operators.panel import Panel, of_series
 from wattcurve.operators.skew import Skew
@@ -40,24 +40,27 @@ def fill_short_holes(panel: Panel) -> DataFrame:
 
     Unlike :func:`forward_fill` this goes by time, and leaves a long hole entirely empty.
     """
-    observed = panel.on_grid(FUNDAMENTALS).where(F.col(VALUE).isNotNull()).distinct()
-    holes = grid_gaps(panel, FUNDAMENTALS, "value_mask").select(
-        *SERIES_KEY,
-        plus_hours("gap_start", -1).alias(STAMP),
-        hour_number("gap_start").alias("first_hour"),
-        hour_number("gap_end").alias("last_hour"),
-        F.col("hours").alias("hole_hours"),
-        "is_long",
-    )
-    in_holes = each_hour(
-        holes.join(observed, POINT_KEY, "left")
-        .withColumn(VALUE, F.when(~F.col("is_long"), F.col(VALUE)))
-        .drop(STAMP, "is_long")
+    known = panel.on_grid(FUNDAMENTALS).where(F.col(VALUE).isNotNull())
+    fenced = known.unionByName(panel.fences(FUNDAMENTALS), allowMissingColumns=True)
+    timeline = Timeline.of(fenced, SERIES_KEY, panel.skew, rows_back=1)
+    observed = timeline.result().where(F.col(VALUE).isNotNull())
+
+    length = F.col("last_hour") - F.col("first_hour") + 1
+    holes = (
+        timeline.derive(
+            first_hour=hour_number(timeline.lag(STAMP, 1)) + 1,
+            last_hour=hour_number(STAMP) - 1,
+            value=timeline.lag(VALUE, 1),
+        )
+        .result()
+        .where(length > 0)
+        .withColumn("hole_hours", length.cast("bigint"))
+        .withColumn(VALUE, F.when(length <= SHORT_GAP_HOURS, F.col(VALUE)))
     )
     status = (
         F.when(F.col("hole_hours") == 0, "OBSERVED")
         .when(F.col(VALUE).isNotNull(), "FILLED")
         .otherwise("EXCLUDED")
     )
-    hours = observed.withColumn("hole_hours", F.lit(0).cast("bigint")).unionByName(in_holes)
+    hours = observed.withColumn("hole_hours", F.lit(0)).unionByName(each_hour(holes))
     return hours.withColumn("fill_status", status)

@@ -6,16 +6,14 @@ are never listed. The only window runs over those stretches: usually one row per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcurve.functions import hour_masks
 from wattcurve.functions.clock import hour_number, hour_start, plus_hours
-from wattcurve.names import ALL_SERIES, PRICES, SERIES, SERIES_KEY
+from wattcurve.names import PRICES, SERIES, SERIES_KEY, STAMP
 from wattcurve.operators.coverage import DAY, day_masks
-from wattcurve.operators.panel import Panel, per_series
+from wattcurve.operators.panel import Panel
 
 # Gaps up to this length count as short, and may be filled in series other than prices.
 SHORT_GAP_HOURS = 2
@@ -24,8 +22,8 @@ SHOWN_GAPS = 10
 SHOWN_GAP_HOURS = 200
 
 
-def present_stretches(masks: DataFrame, mask: str = "row_mask") -> DataFrame:
-    return masks.select(*SERIES_KEY, F.inline(hour_masks.stretches(DAY, mask)))
+def present_stretches(masks: DataFrame) -> DataFrame:
+    return masks.select(*SERIES_KEY, F.inline(hour_masks.stretches(DAY, "row_mask")))
 
 
 def gaps_between(stretches: DataFrame) -> DataFrame:
@@ -45,17 +43,10 @@ def gaps_between(stretches: DataFrame) -> DataFrame:
     )
 
 
-def grid_gaps(panel: Panel, names: Sequence[str] = ALL_SERIES, mask: str = "row_mask") -> DataFrame:
-    """The runs of expected hours without a row or, with ``value_mask``, without a value."""
-    # Counting the hours just outside the grid as present finds the gaps at its ends as well.
-    outside = F.array(hour_number("grid_start") - 1, hour_number("grid_end") + 1)
-    fences = (
-        per_series(panel.grids, names)
-        .select(*SERIES_KEY, F.explode(outside).alias("first_hour"))
-        .withColumn("last_hour", F.col("first_hour"))
-    )
-    stretches = present_stretches(day_masks(panel.on_grid(names)), mask)
-    return gaps_between(stretches.unionByName(fences))
+def grid_gaps(panel: Panel) -> DataFrame:
+    """The runs of expected hours without a row; a series without any is one long run."""
+    fences = panel.fences().select(*SERIES_KEY, hour_number(STAMP), hour_number(STAMP))
+    return gaps_between(present_stretches(day_masks(panel.on_grid())).union(fences))
 
 
 def imputation_note(series: Column) -> Column:

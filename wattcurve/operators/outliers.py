@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.functions.basic import choose
+from wattcurve.functions.basic import any_of, choose
 from wattcurve.names import (
     LOAD,
     POINT_KEY,
@@ -41,10 +41,13 @@ SHOWN_OUTLIERS = 5
 
 def bound_outliers(rows: DataFrame) -> DataFrame:
     """The values strictly outside their series' bounds, with the bound each has crossed."""
+    value, series = F.col(VALUE), F.col(SERIES)
+    # Plain comparisons reach the scan, which can then skip pages of ordinary values.
+    is_low = any_of((value < bound) & (series == name) for name, bound in LOWER_BOUNDS.items())
+    is_high = any_of((value > bound) & (series == name) for name, bound in UPPER_BOUNDS.items())
     lower, upper = choose(SERIES, LOWER_BOUNDS), choose(SERIES, UPPER_BOUNDS)
-    is_low = F.col(VALUE) < lower
     return (
-        rows.where(is_low | (F.col(VALUE) > upper))
+        rows.where(is_low | is_high)
         .distinct()
         .withColumn("side", F.when(is_low, "LOW").otherwise("HIGH"))
         .withColumn("crossed_bound", F.when(is_low, lower).otherwise(upper))
@@ -52,8 +55,8 @@ def bound_outliers(rows: DataFrame) -> DataFrame:
 
 
 def _with_recent_level(load: DataFrame, skew: Skew) -> DataFrame:
-    rows = load.select(ZONE, STAMP, VALUE)
-    return trailing_moments(Timeline.of(rows, [ZONE], skew, rows_back=ROLLING_ROWS), ROLLING_ROWS)
+    timeline = Timeline.of(load.select(ZONE, STAMP, VALUE), [ZONE], skew, rows_back=ROLLING_ROWS)
+    return trailing_moments(timeline, ROLLING_ROWS, VALUE).result()
 
 
 def _has_history() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.names import STAMP, ZONE
-from wattcurve.operators import bands, coverage
+from wattcurve.operators import bands
 from wattcurve.operators.pairs import of_incumbent
 from wattcurve.operators.panel import Panel, with_settings
 
@@ -37,10 +37,12 @@ def incumbent_bands(panel: Panel, forecasts: DataFrame) -> DataFrame:
     return bands.forecaster_bands(panel, of_incumbent(forecasts), [squared_error])
 
 
-def incumbent_outlook(panel: Panel, forecasts: DataFrame, own_bands: DataFrame) -> Outlook:
+def incumbent_outlook(
+    forecasts: DataFrame, own_bands: DataFrame, verdicts: DataFrame, zones: DataFrame
+) -> Outlook:
     """The outlook of the forecaster that the desk trades on, given :func:`incumbent_bands`."""
     rmse = F.sqrt(F.sum("squared_error") / F.sum("n_samples")).alias("validation_rmse")
     return Outlook(
-        bands.banded_holdout(of_incumbent(forecasts), own_bands, panel.zones),
-        coverage.zone_verdicts(panel).join(own_bands.groupBy(ZONE).agg(rmse), ZONE, "left"),
+        bands.banded_holdout(of_incumbent(forecasts), own_bands, zones),
+        verdicts.join(own_bands.groupBy(ZONE).agg(rmse), ZONE, "left"),
     )

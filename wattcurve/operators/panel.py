@@ -16,12 +16,13 @@ from wattcurve.functions.calendar import (
     local_columns,
     split_name,
 )
-from wattcurve.functions.clock import on_the_hour
+from wattcurve.functions.clock import on_the_hour, plus_hours
 from wattcurve.names import (
     ALL_SERIES,
     POINT_KEY,
     PRICES,
     SERIES,
+    SERIES_KEY,
     SPLIT,
     STAMP,
     TARGET,
@@ -88,6 +89,14 @@ class Panel:
         in_range = F.col(STAMP).between(F.col("grid_start"), F.col("grid_end"))
         return rows.where(in_range & on_the_hour(STAMP)).select(*POINT_KEY, VALUE)
 
+    def fences(self, names: Sequence[str] = ALL_SERIES) -> DataFrame:
+        """The hours just before and after each series' grid.
+
+        Counting them as present turns what is missing at either end into an ordinary gap.
+        """
+        outside = F.array(plus_hours("grid_start", -1), plus_hours("grid_end", 1))
+        return per_series(self.grids, names).select(*SERIES_KEY, F.explode(outside).alias(STAMP))
+
     def prices(self) -> DataFrame:
         """The known prices, as ``target``, repeats included."""
         known = of_series(self.series, [PRICES]).where(F.col(VALUE).isNotNull())

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated percentiles for groups of any size.
 
-Spark's ``percentile`` keeps all distinct values of a group in one task's memory. For heavy zones
-a sketch first finds a narrow bracket that is certain to hold each wanted rank. Clamping the
-values to that bracket changes no rank inside it, so the percentile stays exact while only the
-bracket's values are kept.
+A group of a light zone is known to fit one task, and is simply sorted there. For heavy zones a
+sketch first finds a narrow bracket that is certain to hold each wanted rank. Clamping the values
+to that bracket changes no rank inside it, so the percentile stays exact while the aggregate keeps
+only the bracket's distinct values.
 """
 
 from __future__ import annotations
@@ -30,6 +30,12 @@ def named_entries(array: str, names: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(array)[index] for index, name in enumerate(names)}
 
 
+def _interpolated(ordered: str, fraction: float) -> Column:
+    position = (F.array_size(ordered) - 1) * fraction
+    below, above = (F.get(ordered, rank(position).cast("int")) for rank in (F.floor, F.ceil))
+    return below + (above - below) * (position - F.floor(position))
+
+
 def exact_percentiles(
     rows: DataFrame,
     key: list[str],
@@ -41,9 +47,9 @@ def exact_percentiles(
     """One row per ``key`` with the named percentiles of ``column`` and the aggregates ``also``."""
 
     def directly(light: DataFrame) -> DataFrame:
-        found = F.percentile(column, list(fractions.values())).alias("found")
-        groups = light.groupBy(key).agg(found, *also)
-        return groups.withColumns(named_entries("found", fractions)).drop("found")
+        groups = light.groupBy(key).agg(F.sort_array(F.collect_list(column)).alias("sorted"), *also)
+        found = {name: _interpolated("sorted", fraction) for name, fraction in fractions.items()}
+        return groups.withColumns(found).drop("sorted")
 
     return skew.route(rows, directly, lambda heavy: _bracketed(heavy, key, column, fractions, also))
 

@@ -59,9 +59,8 @@ def _no_pulls() -> Column:
     return F.array().cast("array<struct<pulled_at timestamp_ntz, last_stamp timestamp_ntz>>")
 
 
-def replayed_prices(stored: DataFrame, points: DataFrame, zones: DataFrame) -> DataFrame:
+def replayed_prices(points: DataFrame, windows: DataFrame) -> DataFrame:
     """The rows that syncing after every pull would have added, with the pull that added each."""
-    windows = sync.missing_windows(stored, zones, [PRICES])
     candidates = sync.points_in_windows(of_series(points, [PRICES]), windows)
     is_added = F.col("resume").isNull() | (F.col(STAMP) >= F.col("resume"))
     added = candidates.join(_adding_pulls(candidates), [ZONE, "pulled_at"]).where(is_added)

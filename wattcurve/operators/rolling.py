@@ -1,61 +1,78 @@
-"""Mean and standard deviation over a trailing window, in constant time per row.
+"""Statistics over a trailing window of rows, in constant time per row.
 
 A sliding frame would re-aggregate the whole window for every row, and differences of running
 sums lose all precision after one absurd value. Instead the series is cut into blocks as long as
 the window. Every window is then the head of its own block plus the tail of the block before,
-and the two parts are pooled with the formula of Chan, Golub and LeVeque (1983).
+and the two parts are pooled. The row itself belongs to its window; a null takes a place in it but
+counts in nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattcurve.names import STAMP, VALUE
-from wattcurve.operators.timeline import Timeline
+from wattcurve.names import STAMP
+from wattcurve.operators.timeline import POSITION, Timeline
+
+
+def _trailing(
+    timeline: Timeline, width: int, parts: Mapping[str, Column], pooled: Mapping[str, Column]
+) -> Timeline:
+    """Derive ``pooled`` from the aggregates ``parts`` of each window's ``head`` and ``tail``."""
+    block = Window.partitionBy(*timeline.partition, "block")
+    across_blocks = Window.partitionBy(*timeline.partition).orderBy("block", STAMP)
+    ends_block = F.col(POSITION) % width == width - 1
+
+    def so_far(order: WindowSpec) -> Column:
+        frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(*(part.over(frame).alias(name) for name, part in parts.items()))
+
+    return (
+        timeline.derive(block=F.floor(F.col(POSITION) / width))
+        .derive(onwards=so_far(block.orderBy(F.desc(STAMP))))
+        .derive(head=so_far(block.orderBy(STAMP)))
+        .derive(tail=F.when(~ends_block, F.lag("onwards", width - 1).over(across_blocks)))
+        .derive(**pooled)
+        .without("block", "onwards", "head", "tail")
+    )
+
+
+def _both(term: Callable[[Column], Column]) -> Column:
+    return F.zeroifnull(term(F.col("head"))) + F.zeroifnull(term(F.col("tail")))
 
-_STATISTICS = {"n": F.count, "sum": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
 
+def _total(name: str) -> Column:
+    return _both(lambda part: part[name])
 
-def _so_far(order: WindowSpec) -> Column:
-    frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.struct(*(of(VALUE).over(frame).alias(name) for name, of in _STATISTICS.items()))
 
+def trailing_means(timeline: Timeline, width: int, columns: Mapping[str, str]) -> Timeline:
+    """Derive, under each given name, the mean of its column over the last ``width`` rows."""
+    parts, means = {}, {}
+    for name, column in columns.items():
+        parts |= {f"{name}_sum": F.sum(column), f"{name}_n": F.count(column)}
+        means[name] = F.try_divide(_total(f"{name}_sum"), _total(f"{name}_n"))
+    return _trailing(timeline, width, parts, means)
 
-def _pooled(head: Column, tail: Column) -> dict[str, Column]:
-    def both(term) -> Column:
-        return F.zeroifnull(term(head)) + F.zeroifnull(term(tail))
 
-    n = both(lambda part: part["n"])
+def trailing_moments(timeline: Timeline, width: int, column: str) -> Timeline:
+    """Derive count, mean and sample deviation of a column over the last ``width`` rows.
+
+    Variances are pooled as in Chan, Golub and LeVeque (1983).
+    """
+    functions = {"n": F.count, "sum": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
+    head, tail, n = F.col("head"), F.col("tail"), _total("n")
     step = F.try_divide(head["sum"], head["n"]) - F.try_divide(tail["sum"], tail["n"])
     between = F.try_divide(step * step * head["n"] * tail["n"], n)
-    squares = both(lambda part: part["variance"] * part["n"]) + F.zeroifnull(between)
+    squares = _both(lambda part: part["variance"] * part["n"]) + F.zeroifnull(between)
     # Rounding must not give a window of equal values a spread, or a mean beside that value.
     low = F.least(head["low"], tail["low"])
     is_flat = low == F.greatest(head["high"], tail["high"])
-    mean = F.try_divide(both(lambda part: part["sum"]), n)
-    return {
+    pooled = {
         "rolling_n": n,
-        "rolling_mean": F.when(is_flat, low).otherwise(mean),
+        "rolling_mean": F.when(is_flat, low).otherwise(F.try_divide(_total("sum"), n)),
         "rolling_std": F.when(n > 1, F.when(is_flat, 0.0).otherwise(F.sqrt(squares / (n - 1)))),
     }
-
-
-def trailing_moments(timeline: Timeline, width: int) -> DataFrame:
-    """Add count, mean and sample deviation of the values in each row's last ``width`` rows.
-
-    The row itself is included. A null value takes a place but counts in nothing.
-    """
-    block = Window.partitionBy(*timeline.partition, "block")
-    across_blocks = Window.partitionBy(*timeline.partition).orderBy("block", STAMP)
-    ends_block = F.col("position") % width == width - 1
-    return (
-        timeline.derive(position=F.row_number().over(timeline.window) - 1)
-        .derive(block=F.floor(F.col("position") / width))
-        .derive(onwards=_so_far(block.orderBy(F.desc(STAMP))))
-        .derive(head=_so_far(block.orderBy(STAMP)))
-        .derive(tail=F.when(~ends_block, F.lag("onwards", width - 1).over(across_blocks)))
-        .result()
-        .withColumns(_pooled(F.col("head"), F.col("tail")))
-        .drop("position", "block", "onwards", "head", "tail")
-    )
+    return _trailing(timeline, width, {name: of(column) for name, of in functions.items()}, pooled)

@@ -46,7 +46,8 @@ def inside_target_range(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def outside_target_range(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    return _by_target_range(rows, zones, ~_in_target_range())
+    """The rows that lie outside their zone's target range, each once."""
+    return _by_target_range(rows, zones, ~_in_target_range()).distinct()
 
 
 def missing_windows(
@@ -116,8 +117,8 @@ def trimmed_rows(stored: DataFrame, added: DataFrame, zones: DataFrame) -> DataF
 
 
 def ingestion_modes(windows: DataFrame, pulled: DataFrame) -> DataFrame:
-    """Add to each window the distinct stamps ``pulled`` for it, and the mode that follows."""
-    stamps = pulled.groupBy(SERIES_KEY).agg(F.count_distinct(STAMP).alias("window_stamps"))
+    """Add each window's mode. ``pulled`` has one row for each stamp that has landed in it."""
+    stamps = pulled.groupBy(SERIES_KEY).agg(F.count("*").alias("window_stamps"))
     mode = (
         F.when(F.col("window_start").isNull(), CACHE_COMPLETE)
         .when(F.col("window_stamps") > 0, LIVE_PULL)
@@ -129,14 +130,13 @@ def ingestion_modes(windows: DataFrame, pulled: DataFrame) -> DataFrame:
 
 
 def source_modes(
-    stored: DataFrame, points: DataFrame, fetch_log: DataFrame, zones: DataFrame
+    stored: DataFrame, points: DataFrame, fetch_log: DataFrame, windows: DataFrame
 ) -> DataFrame:
     """Where a run would get each series from, with the evidence and the last request error."""
-    windows = missing_windows(stored, zones)
     pulled = requests.without_stopped_prices(points_in_windows(points, windows), fetch_log)
     stamps = stored.groupBy(SERIES_KEY).agg(F.count_distinct(STAMP).alias("stored_stamps"))
     return (
-        ingestion_modes(windows, pulled)
+        ingestion_modes(windows, pulled.select(POINT_KEY).distinct())
         .join(stamps, SERIES_KEY, "left")
         .join(requests.last_errors(fetch_log), SERIES_KEY, "left")
         .fillna({"stored_stamps": 0})

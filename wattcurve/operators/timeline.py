@@ -19,6 +19,8 @@ from wattcurve.functions.clock import day_number
 from wattcurve.names import STAMP
 from wattcurve.operators.skew import Skew
 
+# Counts a timeline's rows in order. Only differences between positions have a meaning.
+POSITION = "position"
 _PIECE = "piece"
 _BORROWED = "is_borrowed"
 
@@ -50,7 +52,8 @@ class Timeline:
             )
             timeline = cls(pieces, (*key, _PIECE))
         is_copy = timeline.lag(STAMP, 1).eqNullSafe(F.col(STAMP))
-        unique = timeline.rows.withColumn("is_copy", is_copy).where(~F.col("is_copy"))
+        marks = {"is_copy": is_copy, POSITION: F.dense_rank().over(timeline.window)}
+        unique = timeline.rows.withColumns(marks).where(~F.col("is_copy"))
         return replace(timeline, rows=unique.drop("is_copy"))
 
     @property
@@ -63,9 +66,12 @@ class Timeline:
     def derive(self, **columns: Column) -> Timeline:
         return replace(self, rows=self.rows.withColumns(columns))
 
+    def without(self, *columns: str) -> Timeline:
+        return replace(self, rows=self.rows.drop(*columns))
+
     def result(self) -> DataFrame:
         """The series with everything derived so far, each row once."""
-        return self.rows.where(~F.col(_BORROWED)).drop(_PIECE, _BORROWED)
+        return self.rows.where(~F.col(_BORROWED)).drop(POSITION, _PIECE, _BORROWED)
 
 
 def _cut(

@@ -85,7 +85,7 @@ def run_commentary_stage(run: Run, service: Service | None = None) -> DataFrame:
     requests = run.workspace.save("commentary/requests", requests)
     if service:
         _call_service(run, requests, service)
-    calls = run.reopened().landed(CALLS, missing_ok=True).join(requests, COMMENTED_DAY, "left_semi")
+    calls = run.landed(CALLS, missing_ok=True).join(requests, COMMENTED_DAY, "left_semi")
     answers = grounding.latest_calls(calls).drop("context_json")
     contexts = requests.select(*COMMENTED_DAY, "context_json")
     return _publish(run, contexts.join(answers, COMMENTED_DAY, "left"))
@@ -128,7 +128,7 @@ def publish_commentary(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def call_log_records(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the JSON audit log: the latest call per date, and a lasting first sample per zone."""
-    run = Run(spark, data_dir, **options).reopened()
+    run = Run(spark, data_dir, **options)
     calls = run.landed(CALLS)
     dated, samples = run_together(
         spark,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattcurve.names import HOLDOUT, HOUR_OF_DAY, LOCAL_DATE, ORIGIN, STAMP, ZONE
 from wattcurve.operators import bands, curve, features, outlook, products, quality, quotes, scenario
+from wattcurve.operators.coverage import zone_verdicts
 from wattcurve.operators.curve import CONFIDENCE_LEVELS, FORECAST_DATE, VERDICT_COLUMNS
 from wattcurve.plans import modelling
 from wattcurve.plans.features import load_feature_table
@@ -61,10 +62,13 @@ def curve_view(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def _incumbent_outlook(run: Run) -> outlook.Outlook:
-    forecasts = run.table("price_forecasts")
-    own_bands = outlook.incumbent_bands(run.panel, forecasts)
-    own_bands = run.workspace.save(f"{INCUMBENT_CURVE}/bands", own_bands)
-    return outlook.incumbent_outlook(run.panel, forecasts, own_bands)
+    panel, forecasts, save = run.panel, run.table("price_forecasts"), run.workspace.save
+    own_bands, verdicts = run_together(
+        run.spark,
+        lambda: save(f"{INCUMBENT_CURVE}/bands", outlook.incumbent_bands(panel, forecasts)),
+        lambda: save(f"{INCUMBENT_CURVE}/verdicts", zone_verdicts(panel)),
+    )
+    return outlook.incumbent_outlook(forecasts, own_bands, verdicts, run.zones)
 
 
 def incumbent_fair_values(run: Run) -> DataFrame:

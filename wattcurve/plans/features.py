@@ -74,7 +74,7 @@ def refresh_features(spark: SparkSession, data_dir: str, **options) -> DataFrame
     version = run.store.version
     touched = run.store.keys_merged_since(_refreshed_through(run)).select(ZONE).distinct()
     before = table.read().join(touched, ZONE, "left_semi")
-    synced = Panel(run.zones, run.store.read().join(touched, ZONE, "left_semi"))
+    synced = Panel(run.zones, run.store.read(with_copies=True).join(touched, ZONE, "left_semi"))
     after = leakage.forbid_late_features(features.feature_rows(synced))
     changes = run.workspace.save(LAST_CHANGES, features.feature_changes(before, after))
     is_deleted = F.col("change_type") == "DELETED"

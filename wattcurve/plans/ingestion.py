@@ -23,15 +23,21 @@ from wattcurve.names import (
 from wattcurve.operators import feed, legacy, localize, replay, requests, sync
 from wattcurve.operators.panel import of_series, with_local_time, with_settings
 from wattcurve.run import Run
-from wattcurve.session import cached, run_together
+from wattcurve.session import run_together
 from wattcurve.sources import fetching, market_data, tables
 from wattcurve.sources.keyed_table import VERSION
 from wattcurve.sources.series_store import by_zone_and_series
 
 
+def _saved_windows(run: Run, names: Sequence[str] = ALL_SERIES) -> DataFrame:
+    """The missing windows, written out so that Spark knows their size when it joins the feed."""
+    windows = sync.missing_windows(run.store.read(with_copies=True), run.zones, names)
+    return run.workspace.save("ingestion/windows", windows)
+
+
 def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
     """Request every missing window and land the answers; return the log of the attempts."""
-    windows = sync.missing_windows(run.store.read(), run.zones)
+    windows = sync.missing_windows(run.store.read(with_copies=True), run.zones)
     plan = with_settings(requests.request_plan(windows, run.zones), run.zones, "area_code")
     first_id = tables.next_id(run.landed("fetch_log", missing_ok=True), "request_id", "pull_id")
     attempts = fetching.send_requests(plan, source, run.settings.feed, first_id)
@@ -48,23 +54,24 @@ def run_sync_stage(run: Run, names: Sequence[str] = ALL_SERIES) -> None:
     Only the added and the trimmed rows are written, in one atomic merge. A series for which
     nothing usable landed stays as it is and is reported.
     """
-    stored, points = run.store.read(), run.landed("feed_points", missing_ok=True)
-    windows = run.workspace.save("ingestion/windows", sync.missing_windows(stored, run.zones, names))
+    workspace, stored = run.workspace, run.store.read(with_copies=True)
+    points = run.landed("feed_points", missing_ok=True)
+    windows = _saved_windows(run, names)
     parts = []
     if PRICES in names:
         parts.append(sync.new_prices(points, run.landed("fetch_log", missing_ok=True), windows))
     if set(names) & set(FUNDAMENTALS):
         parts.append(sync.new_fundamentals(points, windows))
-    with cached(reduce(DataFrame.unionByName, parts)) as new_rows:
-        added = run.store.merge(new_rows, sync.trimmed_rows(stored, new_rows, run.zones))
+    added = workspace.save("ingestion/last_added", reduce(DataFrame.unionByName, parts))
 
     modes = sync.ingestion_modes(windows, added).select(*SERIES_KEY, "stored_max", "ingestion_mode")
     stale = modes.where(F.col("ingestion_mode") == sync.STALE_CACHE)
     absent = modes.where(F.col("ingestion_mode") == sync.NO_LIVE_OR_CACHE)
     run_together(
         run.spark,
-        lambda: run.workspace.report("stale_series", stale, logging.WARNING),
-        lambda: run.workspace.report("series_without_data", absent),
+        lambda: run.store.merge(added, sync.trimmed_rows(stored, added, run.zones)),
+        lambda: workspace.report("stale_series", stale, logging.WARNING),
+        lambda: workspace.report("series_without_data", absent),
     )
 
 
@@ -89,7 +96,7 @@ def sync_load_wind_solar(spark: SparkSession, data_dir: str, **options) -> DataF
 def upsert_revisions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Backfill the store from the whole feed, so that revisions count and holes get filled."""
     run = Run(spark, data_dir, **options)
-    stored = of_series(run.store.read(), ALL_SERIES)
+    stored = of_series(run.store.read(with_copies=True), ALL_SERIES)
     revised = sync.revised_rows(run.landed("feed_points"), run.zones)
     merged = run.store.merge(revised, sync.outside_target_range(stored, run.zones))
     return sync.merge_actions(sync.inside_target_range(stored, run.zones), merged)
@@ -98,7 +105,7 @@ def upsert_revisions(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def replay_price_syncs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rebuild the stored prices as one sync per pull would have, and list the rows this adds."""
     run = Run(spark, data_dir, **options)
-    added = replay.replayed_prices(run.store.read(), run.landed("feed_points"), run.zones)
+    added = replay.replayed_prices(run.landed("feed_points"), _saved_windows(run, [PRICES]))
     added = run.workspace.save("ingestion/replayed_prices", added)
     run.store.merge(added.withColumn(SERIES, F.lit(PRICES)))
     return added
@@ -107,20 +114,20 @@ def replay_price_syncs(spark: SparkSession, data_dir: str, **options) -> DataFra
 def missing_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The stretch of time that the next pull has to ask for, per zone and series."""
     run = Run(spark, data_dir, **options)
-    return sync.missing_windows(run.panel.series, run.zones)
+    return sync.missing_windows(run.series, run.zones)
 
 
 def source_modes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each series is complete, can be extended, has gone stale or has no data at all."""
     run = Run(spark, data_dir, **options)
     points, fetch_log = run.landed("feed_points"), run.landed("fetch_log")
-    return sync.source_modes(run.panel.series, points, fetch_log, run.zones)
+    return sync.source_modes(run.series, points, fetch_log, _saved_windows(run))
 
 
 def request_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The monthly and yearly requests that cover all missing windows."""
     run = Run(spark, data_dir, **options)
-    return requests.request_plan(sync.missing_windows(run.panel.series, run.zones), run.zones)
+    return requests.request_plan(sync.missing_windows(run.series, run.zones), run.zones)
 
 
 def fetch_chunks_with_retry(

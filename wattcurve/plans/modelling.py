@@ -194,8 +194,10 @@ def compare_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     sizes = usable.agg(*(F.count_if(F.col(SPLIT) == name).alias(f"{name}_rows") for name in SPLITS))
     run.workspace.report("experiment_split_sizes", sizes, logging.INFO)
 
-    ranked = comparison.compare(usable, comparison.candidates(run.settings))
+    entrants = comparison.candidates(run.settings)
+    ranked = comparison.compare(usable, entrants, run.settings.candidates_at_once)
     everyone = selection.candidate_list(F.lit(True)).alias("candidates")
+    summary = selection.selection_summaries(ranked, [], [everyone])
     save("experiments/comparison", ranked.coalesce(1), "csv")
-    save("experiments/comparison_summary", selection.selection_summaries(ranked, [], [everyone]), "json")
+    save("experiments/comparison_summary", summary, "json")
     return ranked

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -18,7 +17,6 @@ from wattcurve.sources.workspace import Workspace
 LANDING = "landing"
 
 
-@dataclass(frozen=True)
 class Run:
     """Inputs, outputs and settings of a job.
 
@@ -27,18 +25,18 @@ class Run:
     writes to a new folder under ``spark.checkpoint.dir``.
     """
 
-    spark: SparkSession
-    data_dir: str
-    output_dir: str | None = None
-    settings: Settings = Settings()
-
-    @cached_property
-    def workspace(self) -> Workspace:
-        return Workspace(self.spark, self.output_dir)
-
-    @cached_property
-    def run_date(self) -> date:
-        return self.settings.run_date or date.today()
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        settings: Settings | None = None,
+    ) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.workspace = Workspace(spark, output_dir)
+        self.settings = settings or Settings()
+        self.run_date = self.settings.run_date or date.today()
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -52,8 +50,7 @@ class Run:
     @cached_property
     def series(self) -> DataFrame:
         """The series as last synced or, if no sync has run yet, as given with all their flaws."""
-        synced = self.output_dir is not None and self.store.version > 0
-        return self.store.read() if synced else self.table("hourly_series")
+        return self.store.read() if self.store.version else self.table("hourly_series")
 
     @cached_property
     def panel(self) -> Panel:
@@ -64,8 +61,8 @@ class Run:
 
     def landed(self, name: str, *, missing_ok: bool = False) -> DataFrame:
         """An input table together with what this library's own calls have added to it."""
-        landing = self.workspace.path(LANDING) if self.output_dir else None
-        if not (landing and tables.has_table(self.spark, landing, name)):
+        landing = self.workspace.path(LANDING)
+        if not tables.has_table(self.spark, landing, name):
             return self.table(name, missing_ok=missing_ok)
         own = tables.read_table(self.spark, landing, name)
         return own.unionByName(self.table(name, missing_ok=True))
@@ -79,5 +76,5 @@ class Run:
         return tables.stream_table(self.spark, self.data_dir, name, files_per_batch)
 
     def reopened(self) -> Run:
-        """The same run, seeing everything that has been written to its workspace so far."""
+        """The same run, seeing the series as they have been synced since it began."""
         return Run(self.spark, self.data_dir, self.workspace.root, self.settings)

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Results do not depend on any of these; they only make the jobs faster.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,9 +56,20 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def spread(rows: DataFrame, key: Sequence[str], tasks: int) -> DataFrame:
+    """Deal the keys out to exactly this many tasks.
+
+    Going by a hash of the key stops Spark from taking an earlier shuffle on the key itself for
+    this one, and then merging its small partitions into a single task.
+    """
+    return rows.repartition(tasks, F.xxhash64(*key))
+
+
+def run_together(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

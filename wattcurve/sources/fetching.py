@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from wattcurve.names import PRICES, SERIES, SERIES_KEY, ZONE
 from wattcurve.operators.requests import ERROR, NO_DATA, OK
+from wattcurve.session import spread
 from wattcurve.settings import FeedSettings
-from wattcurve.sources.market_data import Chunk, Source
+from wattcurve.sources.market_data import POINTS, Chunk, Source
 
 _ATTEMPT_SCHEMA = """
     zone_id bigint, series string, chunk_start date, place_in_pull int, attempt int,
@@ -37,11 +38,11 @@ def _attempts(chunk: Chunk, source: Source, settings: FeedSettings) -> Iterator[
             time.sleep(settings.first_wait_s * 2 ** (attempt - 2))
         record = {"attempt": attempt, "requested_at": utc_now()}
         try:
-            points = source(chunk)
+            points = source(chunk).select(POINTS.names).cast(POINTS)
         except Exception as failure:
             yield {**record, "status": ERROR, "error_text": f"{type(failure).__name__}: {failure}"}
         else:
-            yield {**record, "status": OK if points else NO_DATA, "points": points}
+            yield {**record, "status": OK if points.num_rows else NO_DATA, "points": points}
             return
 
 
@@ -57,6 +58,14 @@ def _pull(planned: Iterable[dict], source: Source, settings: FeedSettings) -> It
                 return
 
 
+def _as_row(attempt: dict, schema: pa.Schema) -> pa.RecordBatch:
+    answer = attempt.get("points", POINTS.empty_table())
+    points = pa.StructArray.from_arrays([c.combine_chunks() for c in answer.columns], POINTS.names)
+    fields = {name: [attempt.get(name)] for name in schema.names}
+    fields["points"] = pa.ListArray.from_arrays([0, len(points)], points)
+    return pa.RecordBatch.from_pydict(fields, schema)
+
+
 def send_requests(
     plan: DataFrame, source: Source, settings: FeedSettings, first_request_id: int
 ) -> DataFrame:
@@ -72,11 +81,10 @@ def send_requests(
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, planned in groupby(rows, itemgetter(ZONE, SERIES)):
             for place, attempt in enumerate(_pull(planned, source, settings)):
-                record = {**attempt, "place_in_pull": place}
-                yield pa.RecordBatch.from_pylist([record], arrow_schema)
+                yield _as_row({**attempt, "place_in_pull": place}, arrow_schema)
 
     return (
-        plan.repartition(settings.connections, *SERIES_KEY)
+        spread(plan, SERIES_KEY, settings.connections)
         .sortWithinPartitions(*SERIES_KEY, "chunk_no")
         .mapInArrow(pull_all, schema)
         .withColumn("request_id", F.monotonically_increasing_id() + first_request_id)

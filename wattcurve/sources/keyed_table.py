@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,10 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A stored table with one row per key.
 
-    ``seed`` is what the table holds before its first write; its keys must be unique. ``layout``
-    arranges rows for writing and defaults to key order within each file. After ``max_changes``
-    merges the changes are folded into a new snapshot, which keeps reads cheap.
+    ``seed`` is what the table holds before its first write, and is not copied by a merge; rows
+    of it that share a key must be copies. ``layout`` arranges rows for writing and defaults to key
+    order within each file. After ``max_changes`` merges the changes are folded into a new
+    snapshot, which keeps reads cheap.
     """
 
     spark: SparkSession
@@ -55,13 +57,17 @@ class KeyedTable:
         """The number of the last complete write; 0 before the first."""
         return max((commit.version for commit in self._commits()), default=0)
 
-    def read(self, *, with_version: bool = False) -> DataFrame:
-        """The current rows, optionally with the version that last wrote each of them."""
+    def read(self, *, with_version: bool = False, with_copies: bool = False) -> DataFrame:
+        """The current rows, optionally with the version that last wrote each of them.
+
+        Readers that do not mind the seed's repeated rows save a shuffle ``with_copies``.
+        """
         snapshot, changes = self._current()
         if snapshot:
             rows = self._load([snapshot])
         else:
-            rows = self._marked(self._empty() if self.seed is None else self.seed, 0)
+            seed = self._empty if self.seed is None else self.seed
+            rows = self._marked(seed if with_copies else seed.distinct(), 0)
         if changes:
             changed = self._load(changes)
             latest = changed if len(changes) == 1 else self.latest(changed)
@@ -84,7 +90,7 @@ class KeyedTable:
         commit = _Commit(self.version + 1, _CHANGES)
         changes = self._marked(rows, commit.version)
         if deleted is not None:
-            blanks = self._empty().unionByName(deleted.select(self.key), allowMissingColumns=True)
+            blanks = self._empty.unionByName(deleted.select(self.key), allowMissingColumns=True)
             changes = changes.unionByName(self._marked(blanks, commit.version, deleted=True))
         written = self._write(changes, commit)
         if len(self._current()[1]) >= self.max_changes:
@@ -100,7 +106,7 @@ class KeyedTable:
     def keys_merged_since(self, version: int) -> DataFrame:
         """The keys that merges after ``version`` have put or deleted, possibly repeated."""
         later = [c for c in self._commits() if c.version > version and c.kind == _CHANGES]
-        return (self._load(later) if later else self._empty()).select(self.key)
+        return (self._load(later) if later else self._empty).select(self.key)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row written to the table, with its version and deletion mark, as it arrives."""
@@ -116,12 +122,13 @@ class KeyedTable:
         snapshot, _ = self._current()
         if snapshot:
             files = self.spark.read.load(self._folder(snapshot), self.file_format)
-            tables.require_columns(files, self._empty().columns, f"Table {self.path}")
+            tables.require_columns(files, self._empty.columns, f"Table {self.path}")
 
     @property
     def _file_schema(self) -> str:
         return f"{self.schema}, {VERSION} int, {DELETED} boolean"
 
+    @cached_property
     def _empty(self) -> DataFrame:
         return tables.empty_table(self.spark, self.schema)
 
@@ -141,7 +148,7 @@ class KeyedTable:
 
     def _marked(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         marks = {VERSION: F.lit(version), DELETED: F.lit(deleted)}
-        return rows.select(self._empty().columns).withColumns(marks)
+        return rows.select(self._empty.columns).withColumns(marks)
 
     def _load(self, commits: list[_Commit]) -> DataFrame:
         folders = [self._folder(commit) for commit in commits]

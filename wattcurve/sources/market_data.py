@@ -9,7 +9,9 @@ from typing import NamedTuple
 from urllib import error, parse, request
 from xml.etree import ElementTree
 
-from wattcurve.names import LOAD, PRICES, SOLAR, WIND
+import pyarrow as pa
+
+from wattcurve.names import LOAD, PRICES, SOLAR, STAMP, VALUE, WIND
 from wattcurve.settings import FeedSettings
 from wattcurve.sources.credentials import secret
 
@@ -43,14 +45,12 @@ class Chunk(NamedTuple):
     end: datetime
 
 
-class Point(NamedTuple):
-    delivery_start_utc: datetime
-    value: float | None
-    published_at: datetime | None
-
+POINTS = pa.schema(
+    {STAMP: pa.timestamp("us"), VALUE: pa.float64(), "published_at": pa.timestamp("us")}
+)
 
-# Answers a request with its points, or with none if it has no data. It raises on failure.
-Source = Callable[[Chunk], list[Point]]
+# Answers a request with a table of ``POINTS``, empty if it has no data. It raises on failure.
+Source = Callable[[Chunk], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class HttpSource:
     token: str = field(repr=False)
     timeout_s: float = 60.0
 
-    def __call__(self, chunk: Chunk) -> list[Point]:
+    def __call__(self, chunk: Chunk) -> pa.Table:
         query = {
             **DOCUMENT_CODES[chunk.series],
             **dict.fromkeys(AREA_PARAMETERS[chunk.series], chunk.area_code),
@@ -72,10 +72,10 @@ class HttpSource:
         url = f"{self.endpoint}?{parse.urlencode(query)}"
         try:
             with request.urlopen(url, timeout=self.timeout_s) as answer:
-                return list(read_points(answer.read()))
+                return read_points(answer.read())
         except error.HTTPError as refusal:
             if NO_DATA_NOTICE in refusal.read():
-                return []
+                return POINTS.empty_table()
             raise ConnectionError(f"HTTP {refusal.code}: {refusal.reason}") from None
         except Exception as failure:
             # Errors end up in the request log, and some quote the address with the token in it.
@@ -95,18 +95,20 @@ def _utc(text: str) -> datetime:
     return datetime.fromisoformat(text).astimezone(UTC).replace(tzinfo=None)
 
 
-def read_points(document: bytes) -> Iterator[Point]:
+def read_points(document: bytes) -> pa.Table:
     """The points of all of a document's periods, in the order written."""
     root = ElementTree.fromstring(document)
     if root.tag.endswith("Acknowledgement_MarketDocument") and NO_DATA_NOTICE not in document:
         raise ValueError(root.findtext("{*}Reason/{*}text", "request refused"))
     created = root.findtext("{*}createdDateTime")
     published_at = _utc(created) if created else None
-    for curve in root.iterfind("{*}TimeSeries"):
-        repeats = curve.findtext("{*}curveType") == BLOCK_CURVE
-        for period in curve.iterfind("{*}Period"):
-            for stamp, value in _period_values(period, repeats):
-                yield Point(stamp, value, published_at)
+    points = [
+        {STAMP: stamp, VALUE: value, "published_at": published_at}
+        for curve in root.iterfind("{*}TimeSeries")
+        for period in curve.iterfind("{*}Period")
+        for stamp, value in _period_values(period, curve.findtext("{*}curveType") == BLOCK_CURVE)
+    ]
+    return pa.Table.from_pylist(points, POINTS)
 
 
 def _period_values(period: ElementTree.Element, repeats: bool) -> Iterator[tuple[datetime, float]]:

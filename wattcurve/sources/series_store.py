@@ -36,6 +36,6 @@ def series_store(workspace: Workspace, given: DataFrame) -> KeyedTable:
         workspace.path(SERIES_STORE),
         SCHEMAS["hourly_series"],
         POINT_KEY,
-        seed=given.distinct(),
+        seed=given,
         layout=by_zone_and_series,
     )

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattcurve.names import ZONE
+from wattcurve.session import spread
 from wattcurve.settings import CommentarySettings
 from wattcurve.sources.credentials import secret
 from wattcurve.sources.fetching import utc_now
@@ -101,12 +102,11 @@ def send_prompts(
             calls = [_logged_call(row, service, arrow_schema) for row in batch.to_pylist()]
             yield from pa.Table.from_batches(calls, arrow_schema).combine_chunks().to_batches()
 
+    distinct = requests.select(*REQUEST_COLUMNS, "user_prompt").distinct()
     return (
-        requests.select(*REQUEST_COLUMNS, "user_prompt")
-        .distinct()
+        spread(distinct, REQUEST_COLUMNS, settings.connections)
         .withColumn("model", F.lit(settings.model))
         .withColumn("temperature", F.lit(float(settings.temperature)))
-        .repartition(settings.connections, *REQUEST_COLUMNS)
         .mapInArrow(call_all, schema)
         .withColumn("call_id", F.monotonically_increasing_id() + first_call_id)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattcurve.names import ZONE
-from wattcurve.session import shared_folder
+from wattcurve.session import shared_folder, task_count
 from wattcurve.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -71,16 +71,19 @@ class Workspace:
     ) -> None:
         """Write ``columns`` to one subfolder per zone, in the given order.
 
-        The sort splits by range, so a large zone is written by several tasks, as consecutive
-        files whose names continue the order.
+        Ordered rows are split by range, so a large zone is written by several tasks, as
+        consecutive files whose names continue the order. Without an order, a zone has one row.
         """
-        ordered = rows.orderBy(ZONE, *order).select(ZONE, *columns)
+        spread = rows.repartitionByRange if order else rows.repartition
+        shares = spread(task_count(self.spark), ZONE, *order)
+        ordered = shares.sortWithinPartitions(ZONE, *order).select(ZONE, *columns)
         overwriting(ordered, file_format).partitionBy(ZONE).save(self.path(name))
 
     def report(self, name: str, findings: DataFrame, level: int = logging.ERROR) -> DataFrame:
-        """Write findings to ``reports/<name>`` as JSON and log their number; the job goes on."""
+        """Write findings to ``reports/<name>`` as JSON and log if there are any; the job goes on."""
+        folder = f"reports/{name}"
         labelled = findings.withColumn("level", F.lit(logging.getLevelName(level)))
-        written = self.save(f"reports/{name}", labelled, "json")
-        if logger.isEnabledFor(level) and (count := written.count()):
-            logger.log(level, "%s: %d listed in %s", name, count, self.path(f"reports/{name}"))
-        return written.drop("level")
+        written = self.save(folder, labelled, "json").drop("level")
+        if logger.isEnabledFor(level) and not written.isEmpty():
+            logger.log(level, "%s: see %s", name.replace("_", " ").capitalize(), self.path(folder))
+        return written

@@ -44,7 +44,7 @@ def _new_winners(table: KeyedTable, points: DataFrame) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge price points into the stored prices as they land; the latest pull wins."""
     run = Run(spark, data_dir, **options)
-    stored = upkeep.with_month(of_series(run.store.read(), [PRICES]), STAMP)
+    stored = upkeep.with_month(of_series(run.store.read(with_copies=True), [PRICES]), STAMP)
     # Stored rows have no pull, and a null ranks behind every pull.
     seed = tables.empty_table(spark, _WINNER_SCHEMA).unionByName(stored, allowMissingColumns=True)
     prices = upkeep.stream_table(run, "prices", _WINNER_SCHEMA, _WINNER_KEY, seed=seed)
