@@ -64,7 +64,7 @@ def _stored_series(random: Random) -> list[tuple]:
                 continue
             stamps = _hours(row, margin=30)
             absent = nulls = 0
-            for stamp in stamps if is_clean else stamps[: -random.choice([1, 40, 130])]:
+            for stamp in stamps if is_clean else stamps[: -random.choice([1, 100, 150, 170])]:
                 if not is_clean and not absent and random.random() < 0.02:
                     absent = random.choice([1, 1, 2, 2, 3, 3, 4, 9, 30])
                 if not is_clean and not nulls and random.random() < 0.01:
@@ -73,7 +73,7 @@ def _stored_series(random: Random) -> list[tuple]:
                 if not absent:
                     rows.append((zone_id, series, stamp, None if nulls else value))
                 absent, nulls = max(absent - 1, 0), max(nulls - 1, 0)
-            for stamp in [*random.sample(stamps[:-140], 25), rows[-1][2]]:
+            for stamp in [*random.sample(stamps[:-180], 25), rows[-1][2]]:
                 rows.append((zone_id, series, stamp + QUARTER_HOUR, _level(series, stamp, random)))
     return _with_copies(list({row[:3]: row for row in rows}.values()), random, CLEAN_ZONES)
 
@@ -214,7 +214,8 @@ def _archive(random: Random) -> list[tuple]:
             "all_checks_passed": random.random() < 0.8,
         }
         scores = {"label": "x", "n_samples": 5, "mae": 3.25, "rmse": random.choice([4, 10.0])}
-        labels = ["naive_validation", "extra_trees_validation", "naive_holdout", "extra_trees_holdout"]
+        labels = ["naive_validation", "extra_trees_validation"]
+        labels += ["naive_holdout", "extra_trees_holdout"]
         metrics = {**dict.fromkeys(labels, scores), "rolling_validation_summary": {"n_folds": 2}}
         curve = {
             "forecast_date": "2024-03-11",
@@ -232,19 +233,20 @@ def _archive(random: Random) -> list[tuple]:
             },
         }
         documents = (_as_archived(document, random) for document in (quality, metrics, curve))
-        rows.append((run_id, random.choice([1, 2, 5, EMPTY_ZONE, 99]), at("2024-03-10"), *documents))
+        zone_id = random.choice([1, 2, 5, EMPTY_ZONE, 99])
+        rows.append((run_id, zone_id, at("2024-03-10"), *documents))
     return rows
 
 
 def _calls(random: Random) -> list[tuple]:
     context = json.dumps({"forecast_date": "2025-01-03", "base": -10.5, "gw": 2.0, "n": 234})
     words = ["10.5", "10.55", "-2", "1,234", "2025-01-03", "20.5", "p10", "7d", "7-day", "€2.05."]
-    words += ["30 - DAY", "基荷3欧", "é4", '"\\"', "\r\n", " ", "5²", "1e5", "x_9"]
+    words += ["30\u00a0-\u00a0DAY", "基荷3欧", "é4", '"\\"', "\r\n", "\u2028", "5²", "1e5", "x_9"]
     words += ["11.2", "3.13GW", "7-days", "9٣", "⚡"]
     rows = []
     for call_id in range(200):
         text = " ".join(random.choices(words, k=random.randrange(1, 6)))
-        text = random.choice([None, "", " \t　", f" {text}\n", *[text] * 6])
+        text = random.choice([None, "", "\u00a0\t\u3000", f"\u2003{text}\n", *[text] * 6])
         made_at = at("2024-02-29 23:00:00.000250") + random.choice([0, 1, 219]) * HOUR
         about = (random.choice([1, 2, 99]), made_at, f"2024-10-{random.randrange(10, 30)}")
         counts = [random.choice([None, 2_000_000_000, 7]) for _ in range(4)]

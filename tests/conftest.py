@@ -45,6 +45,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def heavy_zone_rows(spark):
     """Lets a test lower the size from which a zone is split over tasks."""

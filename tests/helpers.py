@@ -6,10 +6,13 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wattcurve.plans.features_sql import USABLE_ROWS
+
 HOUR = timedelta(hours=1)
 
 _ID, _INT, _TEXT, _NUMBER = pa.int64(), pa.int32(), pa.string(), pa.float64()
@@ -99,6 +102,16 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def copy_tables(source: str, folder: Path, without=(), **changes) -> str:
+    """Copy the input tables, leaving some out and passing others through a function."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in LAYOUTS.keys() - without:
+        table = pq.read_table(f"{source}/{name}.parquet")
+        changed = changes[name](table) if name in changes else table
+        pq.write_table(changed, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def zone(
     zone_id: int = 1,
     start: str = "2024-01-01",
@@ -130,6 +143,12 @@ def query(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def usable_frame(data_dir: str) -> pd.DataFrame:
+    """The rows that models can use, by zone and time, as SQL finds them."""
+    rows = query(data_dir, USABLE_ROWS).to_pandas()
+    return rows.sort_values(["zone_id", "delivery_start_utc"], ignore_index=True)
+
+
 def records(result: DataFrame | pa.Table, *order: str) -> list[dict]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     ordered = table.sort_by([(name, "ascending") for name in order]) if order else table

@@ -110,7 +110,8 @@ def compare(usable: DataFrame, entrants: dict[str, Candidate], at_once: int) ->
     spark = usable.sparkSession
     can_learn = not _train_rows(usable).isEmpty()
     holdout = usable.where(F.col(SPLIT) == HOLDOUT)
-    scores = _scores(holdout.approxQuantile(TARGET, [*TAIL_CUTS.values()], 1 / APPROXIMATE_ACCURACY))
+    tail_cuts = holdout.approxQuantile(TARGET, [*TAIL_CUTS.values()], 1 / APPROXIMATE_ACCURACY)
+    scores = _scores(tail_cuts)
 
     def trial(name: str) -> dict:
         started = time.monotonic()

@@ -79,7 +79,8 @@ class Forest:
         )
         total = F.aggregate("gains", F.lit(0.0), lambda so_far, gain: so_far + gain)
         # A model without a single split has no shares and stays out of the average.
-        shares = [F.zeroifnull(F.avg(F.try_divide(F.col("gains")[at], "total"))) for at in positions]
+        own_shares = [F.try_divide(F.col("gains")[at], "total") for at in positions]
+        shares = [F.zeroifnull(F.avg(share)) for share in own_shares]
         entries = [
             F.struct(-share, F.lit(name).alias("feature"), share.alias("importance"))
             for name, share in zip(MODEL_INPUTS, shares)

@@ -60,7 +60,7 @@ class Moments(NamedTuple):
         return reduce(cls.merged, map(parse, records))
 
     def as_record(self, group: int) -> dict:
-        return {"group": group, "rows": self.rows, "mean": self.mean, "scatter": self.scatter.ravel()}
+        return {"group": group, **self._asdict(), "scatter": self.scatter.ravel()}
 
     def merged(self, other: Moments) -> Moments:
         rows, step = self.rows + other.rows, other.mean - self.mean
@@ -195,6 +195,7 @@ def zone_ridge_fits(usable: DataFrame) -> DataFrame:
         .withColumn(PREDICTION, _prediction(F.col("mean"), F.col("slopes")))
         .groupBy(ZONE, "train_rows", "terms")
         .agg(*split_errors())
-        .select("*", F.explode(F.map_from_arrays(F.lit(TERMS), "terms")).alias("term", "coefficient"))
+        .withColumn("terms", F.map_from_arrays(F.lit(TERMS), "terms"))
+        .select("*", F.explode("terms").alias("term", "coefficient"))
         .select(ZONE, "term", "coefficient", "train_rows", "val_mae", "hold_mae")
     )

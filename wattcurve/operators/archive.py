@@ -44,7 +44,7 @@ REQUIRED_KEYS = {
 
 def with_parsed(archive: DataFrame, *documents: str) -> DataFrame:
     """Add the struct ``parsed`` with the named documents, each null unless it is valid JSON."""
-    parsed = F.struct(*(parse_document(name, DOCUMENT_FIELDS[name]).alias(name) for name in documents))
+    parsed = F.struct([parse_document(doc, DOCUMENT_FIELDS[doc]).alias(doc) for doc in documents])
     # Coming from a generator, the struct is not parsed again for each filter that reads it.
     return archive.withColumn("parsed", F.explode(F.array(parsed)))
 

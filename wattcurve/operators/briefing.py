@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.functions.basic import ColumnOrName
+from wattcurve.functions.basic import ColumnOrName, rounded
 from wattcurve.functions.documents import document_text
 from wattcurve.names import LOCAL_DATE, STAMP, ZONE
 from wattcurve.operators.curve import FORECAST_DATE
@@ -63,7 +63,8 @@ def daily_levels(features: DataFrame, skew: Skew) -> DataFrame:
 
 
 def user_prompt(context_json: ColumnOrName) -> Column:
-    return F.format_string("Write the note for delivery day %s from:\n%s", FORECAST_DATE, context_json)
+    template = "Write the note for delivery day %s from:\n%s"
+    return F.format_string(template, FORECAST_DATE, context_json)
 
 
 def has_forecast_date() -> Column:
@@ -87,7 +88,8 @@ def commentary_requests(documents: DataFrame, features: DataFrame, key: list[str
         "qa_all_passed": F.coalesce("quality.all_checks_passed", F.lit(True)),
         "outliers_flagged": outliers_flagged(F.col("quality.series")),
     }
-    sent = [F.bround(name, GW_DECIMALS).alias(name) if name in GW_FIGURES else name for name in figures]
+    shortened = dict(zip(GW_FIGURES, rounded(GW_FIGURES, GW_DECIMALS)))
+    sent = [shortened.get(name, name) for name in figures]
     return (
         documents.where(has_forecast_date())
         .join(latest_levels(features), ZONE, "left")

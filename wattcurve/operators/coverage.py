@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from wattcurve.functions import hour_masks
 from wattcurve.functions.clock import HOURS_PER_DAY, day_number, hour_number, hour_start
-from wattcurve.names import ALL_SERIES, LOCAL_DATE, POINT_KEY, SERIES, SERIES_KEY, STAMP, VALUE, ZONE
+from wattcurve.names import (
+    ALL_SERIES,
+    LOCAL_DATE,
+    POINT_KEY,
+    SERIES,
+    SERIES_KEY,
+    STAMP,
+    VALUE,
+    ZONE,
+)
 from wattcurve.operators.grid import delivery_days
 from wattcurve.operators.panel import Panel, per_series
 

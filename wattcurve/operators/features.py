@@ -10,6 +10,7 @@ from wattcurve.functions.calendar import calendar_columns, forecast_origin, loca
 from wattcurve.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from wattcurve.names import (
     ALL_SERIES,
+    FUNDAMENTALS,
     LOAD,
     LOCAL_DATE,
     ORIGIN,
@@ -95,7 +96,7 @@ def _series_side_by_side(panel: Panel) -> DataFrame:
         .agg(
             F.bool_or(F.col(SERIES) == PRICES).alias("is_price_stamp"),
             taken_from(PRICES, VALUE).alias(TARGET),
-            *(taken_from(series, "filled").alias(name) for series, name in FORECAST_COLUMNS.items()),
+            *(taken_from(name, "filled").alias(FORECAST_COLUMNS[name]) for name in FUNDAMENTALS),
             *(taken_from(PRICES, name).alias(name) for name in LAG_ROWS),
         )
         .where("is_price_stamp")

@@ -41,6 +41,11 @@ def rmse(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
+def basic_errors() -> list[Column]:
+    """The number of pairs with their MAE and RMSE."""
+    return [F.count("*").alias("n_samples"), mae(miss()).alias("mae"), rmse(miss()).alias("rmse")]
+
+
 def split_errors() -> list[Column]:
     """MAE and RMSE of the validation rows and of the holdout rows."""
     columns = []

@@ -46,7 +46,8 @@ def known_forecasts(forecasts: DataFrame, zones: DataFrame, *splits: str) -> Dat
 
 def forecast_pairs(panel: Panel, forecasts: DataFrame, *splits: str) -> DataFrame:
     """Every known forecast in the given splits that has an actual price, with that ``target``."""
-    actual = with_local_hour(with_split(panel.prices(), panel.zones, *splits).distinct(), panel.zones)
+    prices = with_split(panel.prices(), panel.zones, *splits).distinct()
+    actual = with_local_hour(prices, panel.zones)
     return known_forecasts(forecasts, panel.zones, *splits).join(actual, [ZONE, STAMP])
 
 

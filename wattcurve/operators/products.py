@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from wattcurve.functions.basic import each_of
 from wattcurve.functions.calendar import forecast_origin, is_peak
-from wattcurve.names import HOUR_OF_DAY, LOCAL_DATE, MODEL, ORIGIN, PREDICTION, TARGET, TIME_ZONE, ZONE
+from wattcurve.names import (
+    HOUR_OF_DAY,
+    LOCAL_DATE,
+    MODEL,
+    ORIGIN,
+    PREDICTION,
+    TARGET,
+    TIME_ZONE,
+    ZONE,
+)
 from wattcurve.operators.pairs import known_forecasts, with_local_hour
 from wattcurve.operators.panel import Panel, with_settings
 

@@ -59,7 +59,7 @@ def report_items(figures: DataFrame) -> DataFrame:
     is_alignment = index >= len(_SERIES_ITEMS)
     template = F.lit([item.template for item in items])[index]
     return (
-        figures.select(ZONE, SERIES, "all_checks_passed", F.posexplode(values).alias("index", "figure"))
+        figures.select("*", F.posexplode(values).alias("index", "figure"))
         # The alignment section comes once, after the last series.
         .where(~is_alignment | (F.col(SERIES) == ALL_SERIES[-1]))
         .select(

@@ -51,7 +51,7 @@ def _adding_pulls(points: DataFrame) -> DataFrame:
         .groupBy(ZONE, "chain")
         .agg(chain.alias("pulls"))
         .select(ZONE, F.inline(F.aggregate("pulls", _no_pulls(), _keep_if_an_hour_on)))
-        .select(ZONE, "pulled_at", plus_hours(F.lag("last_stamp").over(in_order), 1).alias("resume"))
+        .withColumn("resume", plus_hours(F.lag("last_stamp").over(in_order), 1))
     )
 
 

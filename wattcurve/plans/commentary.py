@@ -33,17 +33,20 @@ def _log_dated(run: Run, verified_calls: DataFrame) -> DataFrame:
     """Log one call per zone and date, unless a later one is logged already; return the log."""
     log, records = _log(run, "log", COMMENTED_DAY), call_log.log_records(verified_calls)
     made_at = F.struct("timestamp_utc", CALL)
-    logged = log.read().select(*COMMENTED_DAY, made_at.alias("logged_at"))
-    is_current = F.col("logged_at").isNull() | (made_at >= F.col("logged_at"))
-    log.merge(records.join(logged, COMMENTED_DAY, "left").where(is_current))
+    logged_at, logged_verdict = F.col("logged_at"), F.col("logged_verdict")
+    logged = log.read().select(*COMMENTED_DAY, made_at, PASSED)
+    logged = logged.toDF(*COMMENTED_DAY, "logged_at", "logged_verdict")
+    has_new_verdict = (made_at == logged_at) & ~logged_verdict.eqNullSafe(F.col(PASSED))
+    is_news = logged_at.isNull() | (made_at > logged_at) | has_new_verdict
+    log.merge(records.join(logged, COMMENTED_DAY, "left").where(is_news))
     return log.read()
 
 
 def _log_samples(run: Run, calls: DataFrame) -> DataFrame:
     """Log the earliest call of each zone that has no sample yet; return all samples."""
     samples = _log(run, "samples", [ZONE])
-    unsampled = grounding.verified(call_log.earliest_calls(calls)).join(samples.read(), ZONE, "left_anti")
-    samples.merge(call_log.log_records(unsampled))
+    unsampled = call_log.earliest_calls(calls).join(samples.read(), ZONE, "left_anti")
+    samples.merge(call_log.log_records(grounding.verified(unsampled)))
     return samples.read()
 
 

@@ -114,7 +114,8 @@ SELECT run_id, zone_id, (curve ->> 'forecast_date') AS forecast_date,
     coalesce((quality ->> 'all_checks_passed')::BOOLEAN, true) AS qa_all_passed,
     coalesce(total, 0)::BIGINT AS outliers_flagged
 FROM documents
-LEFT JOIN (FROM levels QUALIFY as_of_utc = max(as_of_utc) OVER (PARTITION BY zone_id)) USING (zone_id)
+LEFT JOIN (FROM levels QUALIFY as_of_utc = max(as_of_utc) OVER (PARTITION BY zone_id))
+    USING (zone_id)
 LEFT JOIN (SELECT run_id, sum(outliers) AS total FROM entries GROUP BY ALL) USING (run_id)
 WHERE (curve ->> 'forecast_date') IS NOT NULL
 """

@@ -54,7 +54,8 @@ def banded_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """Every holdout forecast with a lower and an upper confidence value."""
     run = Run(spark, data_dir, **options)
     forecasts = run.table(FORECASTS)
-    banded = bands.banded_holdout(forecasts, bands.forecaster_bands(run.panel, forecasts), run.zones)
+    found = bands.forecaster_bands(run.panel, forecasts)
+    banded = bands.banded_holdout(forecasts, found, run.zones)
     return banded.select(ZONE, MODEL, STAMP, HOUR_OF_DAY, PREDICTION, "p10_band", "p90_band")
 
 

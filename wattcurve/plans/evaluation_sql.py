@@ -93,7 +93,8 @@ errors AS (
     GROUP BY ALL
 )
 SELECT *,
-    (row_number() OVER (PARTITION BY zone_id ORDER BY round(hold_mae, 4), model))::INT AS model_rank,
+    (row_number() OVER (PARTITION BY zone_id ORDER BY round(hold_mae, 4), model))::INT
+        AS model_rank,
     model_rank = 1 AS is_selected, model_rank <= 3 AS in_top_3
 FROM errors WHERE hold_mae IS NOT NULL
 """

@@ -105,7 +105,8 @@ all_prices AS (
     SELECT zone_id, delivery_start_utc, value FROM stored WHERE series = 'da_prices'
 )
 SELECT own.zone_id, own.delivery_start_utc, own.value AS price,
-    lag(own.value, 24) OVER in_order AS row_lag_24, lag(own.value, 168) OVER in_order AS row_lag_168,
+    lag(own.value, 24) OVER in_order AS row_lag_24,
+    lag(own.value, 168) OVER in_order AS row_lag_168,
     day_ago.value AS time_lag_24h, week_ago.value AS time_lag_168h,
     row_lag_24 IS DISTINCT FROM time_lag_24h OR row_lag_168 IS DISTINCT FROM time_lag_168h
         AS lags_differ

@@ -38,7 +38,7 @@ def _sync(run: Run) -> None:
     if source := market_data.configured_source(run.settings.feed):
         ingestion.run_fetch_stage(run, source)
     ingestion.run_sync_stage(run)
-    if run.store.version == 1:
+    if not run.store.snapshot_version:
         # Later stages read the series many times, so the given rows are cleaned up once.
         run.store.compact()
 
@@ -73,7 +73,7 @@ def _write_manifest(run: Run) -> None:
 
 
 def _overview(run: Run) -> DataFrame:
-    """One row per zone, from the written outputs; those not yet written leave their columns null."""
+    """One row per zone, from the written outputs; a missing one leaves its columns null."""
 
     def written(name: str, fields: str) -> DataFrame:
         schema = f"{ZONE} bigint, {fields}"

@@ -76,10 +76,9 @@ def run_sync_stage(run: Run, names: Sequence[str] = ALL_SERIES) -> None:
 
 
 def _synced(run: Run, names: Sequence[str]) -> DataFrame:
-    version_before = run.store.version
     run_sync_stage(run, names)
     rows = with_local_time(of_series(run.store.read(with_version=True), names), run.zones)
-    is_new = F.col(VERSION) > version_before
+    is_new = F.col(VERSION) == run.store.version
     return rows.select(*POINT_KEY, LOCAL_TIME, LOCAL_DATE, VALUE, is_new.alias("is_new"))
 
 

@@ -34,7 +34,8 @@ feed_hours AS (
         SELECT zone_id, series, unnest(generate_series(first, last, INTERVAL 1 HOUR))
             AS delivery_start_utc
         FROM (
-            SELECT zone_id, series, min(delivery_start_utc) AS first, max(delivery_start_utc) AS last
+            SELECT zone_id, series, min(delivery_start_utc) AS first,
+                max(delivery_start_utc) AS last
             FROM feed_hours GROUP BY ALL)
     ) LEFT JOIN feed_hours USING (zone_id, series, delivery_start_utc)
 )"""

@@ -89,7 +89,8 @@ def _save_metrics(run: Run, forest: Forest, scored: DataFrame, skew: Skew) -> Da
 
 def _score(run: Run, forest: Forest, usable: DataFrame) -> DataFrame:
     kept = [ZONE, STAMP, LOCAL_DATE, HOUR_OF_DAY, SPLIT, TARGET]
-    return run.workspace.save(SCORED_HOURS, forest.predict(_in_splits(usable, *SCORED_SPLITS), kept))
+    scored = forest.predict(_in_splits(usable, *SCORED_SPLITS), kept)
+    return run.workspace.save(SCORED_HOURS, scored)
 
 
 def load_validation_scores(run: Run) -> DataFrame:

@@ -87,7 +87,8 @@ def load_series_strict(spark: SparkSession, data_dir: str, **options) -> DataFra
     tables.check_layout(spark, data_dir, "hourly_series")
     repeating = coverage.series_with_repeats(with_settings(run.panel.series, run.zones))
     refused = run.workspace.report("refused_series", repeating)
-    rows = with_local_time(run.panel.on_grid(None).join(refused, SERIES_KEY, "left_anti"), run.zones)
+    accepted = run.panel.on_grid(None).join(refused, SERIES_KEY, "left_anti")
+    rows = with_local_time(accepted, run.zones)
     return rows.select(*POINT_KEY, LOCAL_TIME, LOCAL_DATE, VALUE)
 
 

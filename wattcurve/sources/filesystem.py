@@ -1,4 +1,4 @@
-"""Looking at paths on whichever file system Spark is configured for."""
+"""Paths on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -15,11 +15,20 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _located(spark: SparkSession, text: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _located(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(matching_paths(spark, literal(path)))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, located = _located(spark, path)
+    file_system.create(located).close()

@@ -1,8 +1,9 @@
 """Upserts into plain files that stay readable whenever a job stops.
 
-Every write goes to a new numbered folder: ``snapshot-N`` holds the whole table, ``changes-N``
-only rows to put or delete. A folder counts once Spark has marked it complete, and no complete
-folder is touched again. There must be one writer at a time.
+A merge writes only its rows, to a new folder ``changes-N``. A snapshot of the whole table goes to
+whichever of ``rows-0`` and ``rows-1`` is not in use, and ``snapshot-N`` then marks the switch. A
+write counts once its marker exists, so readers never see half of one. There must be one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -11,27 +12,18 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.operators.ranking import first_per_key
 from wattcurve.sources import filesystem, tables
+from wattcurve.sources.filesystem import SUCCESS_MARKER
 from wattcurve.sources.workspace import FORMAT_OPTIONS, overwriting
 
 VERSION = "table_version"
 DELETED = "is_deleted"
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)/{filesystem.SUCCESS_MARKER}$")
-
-
-class _Commit(NamedTuple):
-    version: int
-    kind: str
-
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -55,20 +47,24 @@ class KeyedTable:
     @property
     def version(self) -> int:
         """The number of the last complete write; 0 before the first."""
-        return max((commit.version for commit in self._commits()), default=0)
+        return max([self.snapshot_version, *self._completed("changes")])
+
+    @property
+    def snapshot_version(self) -> int:
+        """The version of the last snapshot, which supersedes all rows written before it."""
+        return max(self._completed("snapshot"), default=0)
 
     def read(self, *, with_version: bool = False, with_copies: bool = False) -> DataFrame:
         """The current rows, optionally with the version that last wrote each of them.
 
         Readers that do not mind the seed's repeated rows save a shuffle ``with_copies``.
         """
-        snapshot, changes = self._current()
-        if snapshot:
-            rows = self._load([snapshot])
+        if snapshots := self._completed("snapshot"):
+            rows = self._load([self._snapshot_folder(len(snapshots))])
         else:
             seed = self._empty if self.seed is None else self.seed
             rows = self._marked(seed if with_copies else seed.distinct(), 0)
-        if changes:
+        if changes := self._changes_after(max(snapshots, default=0)):
             changed = self._load(changes)
             latest = changed if len(changes) == 1 else self.latest(changed)
             untouched = rows.join(changed, self.key, "left_anti")
@@ -77,8 +73,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        commit = _Commit(self.version + 1, _SNAPSHOT)
-        return self._write(self._marked(rows, commit.version), commit)
+        version = self.version + 1
+        folder = self._snapshot_folder(len(self._completed("snapshot")) + 1)
+        written = self._write(self._marked(rows, version), folder)
+        filesystem.touch(self.spark, f"{self.path}/snapshot-{version}/{SUCCESS_MARKER}")
+        return written
 
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` and remove the keys of ``deleted`` in one step; return the rows as written.
@@ -87,31 +86,30 @@ class KeyedTable:
         """
         if self.seed is None and self.version == 0:
             return self.replace(rows)
-        commit = _Commit(self.version + 1, _CHANGES)
-        changes = self._marked(rows, commit.version)
+        if self.version - self.snapshot_version >= self.max_changes:
+            self.compact()
+        version = self.version + 1
+        changes = self._marked(rows, version)
         if deleted is not None:
             blanks = self._empty.unionByName(deleted.select(self.key), allowMissingColumns=True)
-            changes = changes.unionByName(self._marked(blanks, commit.version, deleted=True))
-        written = self._write(changes, commit)
-        if len(self._current()[1]) >= self.max_changes:
-            self.compact()
-        return written
+            changes = changes.unionByName(self._marked(blanks, version, deleted=True))
+        return self._write(changes, f"{self.path}/changes-{version}")
 
     def compact(self) -> None:
         """Fold the seed and all changes into a new snapshot."""
-        rows = self.read(with_version=True).withColumn(DELETED, F.lit(False))
-        clustered = rows if self.layout else rows.repartitionByRange(*self.key)
-        self._write(clustered, _Commit(self.version + 1, _SNAPSHOT))
+        self.replace(self.read() if self.layout else self.read().repartitionByRange(*self.key))
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The keys that merges after ``version`` have put or deleted, possibly repeated."""
-        later = [c for c in self._commits() if c.version > version and c.kind == _CHANGES]
-        return (self._load(later) if later else self._empty).select(self.key)
+        changes = self._changes_after(version)
+        return (self._load(changes) if changes else self._empty).select(self.key)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every row written to the table, with its version and deletion mark, as it arrives."""
-        pattern = f"{filesystem.literal(self.path)}/*-*"
-        return tables.stream_files(self.spark, pattern, self._file_schema, files_per_batch)
+        reader = tables.stream_reader(self.spark, self._file_schema, files_per_batch)
+        # The only files that can vanish are those of a superseded snapshot.
+        reader = reader.option("ignoreMissingFiles", True)
+        return reader.load(f"{filesystem.literal(self.path)}/*-*", self.file_format)
 
     def latest(self, written_rows: DataFrame) -> DataFrame:
         """The newest version of each key among rows written to this table."""
@@ -119,9 +117,8 @@ class KeyedTable:
 
     def check_layout(self) -> None:
         """Fail if the current snapshot lacks a declared column."""
-        snapshot, _ = self._current()
-        if snapshot:
-            files = self.spark.read.load(self._folder(snapshot), self.file_format)
+        if snapshots := self._completed("snapshot"):
+            files = self.spark.read.load(self._snapshot_folder(len(snapshots)), self.file_format)
             tables.require_columns(files, self._empty.columns, f"Table {self.path}")
 
     @property
@@ -132,30 +129,26 @@ class KeyedTable:
     def _empty(self) -> DataFrame:
         return tables.empty_table(self.spark, self.schema)
 
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.kind}-{commit.version:08d}"
+    def _completed(self, kind: str) -> list[int]:
+        pattern = f"{filesystem.literal(self.path)}/{kind}-[0-9]*/{SUCCESS_MARKER}"
+        markers = filesystem.matching_paths(self.spark, pattern)
+        return [int(re.findall(r"\d+", marker)[-1]) for marker in markers]
 
-    def _commits(self) -> list[_Commit]:
-        pattern = f"{filesystem.literal(self.path)}/*-*/{filesystem.SUCCESS_MARKER}"
-        found = map(_COMPLETE_FOLDER.search, filesystem.matching_paths(self.spark, pattern))
-        return sorted(_Commit(int(match[2]), match[1]) for match in found if match)
+    def _changes_after(self, version: int) -> list[str]:
+        return [f"{self.path}/changes-{n}" for n in self._completed("changes") if n > version]
 
-    def _current(self) -> tuple[_Commit | None, list[_Commit]]:
-        """The last snapshot, and the changes made since."""
-        commits = self._commits()
-        snapshot = max((commit for commit in commits if commit.kind == _SNAPSHOT), default=None)
-        return snapshot, [commit for commit in commits if not snapshot or commit > snapshot]
+    def _snapshot_folder(self, count: int) -> str:
+        return f"{self.path}/rows-{count % 2}"
 
     def _marked(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         marks = {VERSION: F.lit(version), DELETED: F.lit(deleted)}
         return rows.select(self._empty.columns).withColumns(marks)
 
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        folders = [self._folder(commit) for commit in commits]
+    def _load(self, folders: list[str]) -> DataFrame:
         options = FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(folders, self.file_format, self._file_schema, **options)
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
         arranged = self.layout(rows) if self.layout else rows.sortWithinPartitions(self.key)
-        overwriting(arranged, self.file_format).save(self._folder(commit))
-        return self._load([commit]).where(~F.col(DELETED)).drop(DELETED, VERSION)
+        overwriting(arranged, self.file_format).save(folder)
+        return self._load([folder]).where(~F.col(DELETED)).drop(DELETED, VERSION)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattcurve.functions.basic import nan_to_null
@@ -122,14 +123,11 @@ def append_to_table(rows: DataFrame, folder: str, name: str) -> None:
     rows.to(declared).write.mode("append").parquet(_path(folder, name))
 
 
-def stream_files(
-    spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files matching a pattern, as they arrive."""
+def stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
     reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def stream_table(
@@ -137,4 +135,4 @@ def stream_table(
 ) -> DataFrame:
     # A stream refuses the plain path of a single file but accepts a pattern that matches it.
     pattern = _path(filesystem.literal(str(folder)), f"{{{name}}}")
-    return _without_nan(stream_files(spark, pattern, SCHEMAS[name], files_per_batch), name)
+    return _without_nan(stream_reader(spark, SCHEMAS[name], files_per_batch).parquet(pattern), name)

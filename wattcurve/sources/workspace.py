@@ -80,7 +80,7 @@ class Workspace:
         overwriting(ordered, file_format).partitionBy(ZONE).save(self.path(name))
 
     def report(self, name: str, findings: DataFrame, level: int = logging.ERROR) -> DataFrame:
-        """Write findings to ``reports/<name>`` as JSON and log if there are any; the job goes on."""
+        """Write findings to ``reports/<name>`` and log if there are any; the job goes on."""
         folder = f"reports/{name}"
         labelled = findings.withColumn("level", F.lit(logging.getLevelName(level)))
         written = self.save(folder, labelled, "json").drop("level")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.names import LOAD, LOCAL_DATE, MODEL, PREDICTION, PRICES, STAMP, TARGET, VALUE, ZONE
 from wattcurve.operators import outliers
-from wattcurve.operators.metrics import mae, miss, rmse
+from wattcurve.operators.metrics import basic_errors
 from wattcurve.operators.panel import of_series, with_local_time
 from wattcurve.operators.ranking import PLACE, latest_per_zone
 from wattcurve.operators.skew import Skew
@@ -67,8 +67,8 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, **options) -> Dat
         days = upkeep.absorb(sides, dated, [ZONE, LOCAL_DATE])
         actual = days.where("is_actual").select(ZONE, STAMP, F.col(VALUE).alias(TARGET))
         forecast = days.where(~F.col("is_actual")).withColumnRenamed(VALUE, PREDICTION)
-        figures = [F.count("*").alias("n_samples"), mae(miss()).alias("mae"), rmse(miss()).alias("rmse")]
-        errors.merge(forecast.join(actual, [ZONE, STAMP]).groupBy(errors.key).agg(*figures))
+        pairs = forecast.join(actual, [ZONE, STAMP])
+        errors.merge(pairs.groupBy(errors.key).agg(*basic_errors()))
 
     forecasts = run.stream("price_forecasts").select(
         ZONE, STAMP, F.lit(False).alias("is_actual"), MODEL, F.col(PREDICTION).alias(VALUE)

@@ -33,7 +33,8 @@ SELECT zone_id, delivery_start_utc, value,
 FROM stored WHERE series = 'load'
 WINDOW recent AS (PARTITION BY zone_id ORDER BY delivery_start_utc ROWS 671 PRECEDING)
 QUALIFY value < 0
-    OR abs(value - rolling_mean) > 3 * rolling_std AND min(value) OVER recent < max(value) OVER recent
+    OR abs(value - rolling_mean) > 3 * rolling_std
+        AND min(value) OVER recent < max(value) OVER recent
 """
 
 DAILY_ERRORS = f"""{SHARED}

@@ -12,12 +12,12 @@ from wattcurve.operators.panel import with_split
 from wattcurve.plans import modelling
 from wattcurve.plans.features import load_feature_table
 from wattcurve.run import Run
-from wattcurve.sources.keyed_table import DELETED
+from wattcurve.sources.keyed_table import DELETED, VERSION
 from wattcurve.streaming import upkeep
 
 _PREDICTION_SCHEMA = """
     zone_id bigint, delivery_start_utc timestamp_ntz, target double, da_price_lag_168h double,
-    y_pred double, p10_band double, p90_band double"""
+    y_pred double, p10_band double, p90_band double, feature_version int"""
 
 
 def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -29,10 +29,16 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
 
     def apply(written: DataFrame) -> None:
         holdout = features.latest(with_split(written, run.zones, HOLDOUT))
-        is_usable = ~F.col(DELETED) & has_all_inputs()
-        kept = [*modelling.FORECAST_COLUMNS, HOUR_OF_DAY]
-        scored = with_bands(forest.predict(holdout.where(is_usable), kept), bands, modelling.BAND_KEY)
-        predictions.merge(scored, deleted=holdout.where(~is_usable))
+        holdout = holdout.withColumnRenamed(VERSION, "feature_version")
+        # A rebuild of the feature table voids all earlier rows, also those it no longer has.
+        is_void = F.col("feature_version") < features.snapshot_version
+        is_usable = ~is_void & ~F.col(DELETED) & has_all_inputs()
+        orphaned = predictions.read().where(is_void).join(holdout, FEATURE_KEY, "left_anti")
+        gone = holdout.where(~is_usable).select(FEATURE_KEY).union(orphaned.select(FEATURE_KEY))
+
+        kept = [*modelling.FORECAST_COLUMNS, HOUR_OF_DAY, "feature_version"]
+        scored = forest.predict(holdout.where(is_usable), kept)
+        predictions.merge(with_bands(scored, bands, modelling.BAND_KEY), deleted=gone)
 
     upkeep.follow(run, "predictions", features.stream(run.settings.stream.files_per_batch), apply)
-    return predictions.read()
+    return predictions.read().drop("feature_version")
