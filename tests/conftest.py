@@ -50,6 +50,14 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Treats every table as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def heavy_zone_rows(spark):
     """Lets a test lower the size from which a zone is split over tasks."""

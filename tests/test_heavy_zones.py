@@ -7,9 +7,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import HOUR, at, column, records
 from wattcurve.operators import skew
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.percentiles import exact_percentiles, with_percentiles
 from wattcurve.operators.rolling import trailing_means, trailing_moments
 from wattcurve.operators.skew import Skew
@@ -35,6 +37,20 @@ def test_only_zones_above_the_limit_are_heavy(spark, heavy_zone_rows, monkeypatc
     assert set(column(rows.where(Skew.of(rows).is_heavy), "zone_id")) == {1, 2, 3}
 
 
+def test_a_lookup_keeps_copies_of_a_hot_row_spread_over_tasks(spark, no_broadcasts):
+    rows = series([1.0], []) * 20_000 + series([2.0], [], zone_id=2)
+    names = small_table(spark, [(1, "hot"), (3, "idle")], "zone_id bigint, name string")
+    joined = lookup(small_table(spark, rows, SCHEMA).repartition(40), names, ["zone_id"], "left")
+    assert dict(joined.groupBy("name").count().collect()) == {"hot": 20_000, None: 1}
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(per_task) < 20_000 / 3
+
+
 @pytest.mark.parametrize("back", [1, 7, 168])
 def test_lags_reach_across_pieces_and_long_gaps(spark, heavy_zone_rows, back):
     steps = Random(back).choices([HOUR / 4, HOUR, 30 * HOUR, 4_000 * HOUR], [30, 60, 9, 1], k=1_500)
@@ -53,7 +69,7 @@ def test_lags_reach_across_pieces_and_long_gaps(spark, heavy_zone_rows, back):
 def test_no_piece_is_much_larger_than_its_share(spark, heavy_zone_rows):
     hours = series([1.0] * 20_000, [HOUR] * 20_000)
     rows = small_table(spark, hours + hours[:1] * 10_000, SCHEMA)
-    heavy_zone_rows(4_000)
+    heavy_zone_rows(16_000)
     timeline = Timeline.of(rows, ["zone_id"], Skew.of(rows), rows_back=168)
     sizes = column(timeline.rows.groupBy(*timeline.partition).count(), "count")
     assert len(sizes) == 20

@@ -22,6 +22,7 @@ from wattcurve.models.matrices import as_matrix, as_vector
 from wattcurve.models.random_trees import Trees
 from wattcurve.names import PREDICTION, STAMP, TARGET, ZONE
 from wattcurve.operators.features import MODEL_INPUTS
+from wattcurve.operators.lookup import lookup
 from wattcurve.session import task_count
 from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
@@ -116,7 +117,7 @@ def _deal_to_parts(train: DataFrame, key: list[str], trees: int) -> DataFrame:
     shards = F.least(F.ceil(rows / ROWS_PER_SHARD), parts)
     own_parts = F.sequence(F.pmod(F.xxhash64(STAMP), shards), parts - 1, shards)
     sizes = train.groupBy(key).agg(F.count("*").alias("train_rows"))
-    return train.join(sizes, key).select(
+    return lookup(train, sizes, key).select(
         *key,
         F.explode(own_parts.cast("array<int>")).alias("part"),
         parts.alias("parts"),

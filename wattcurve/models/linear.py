@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.models.matrices import as_matrix, as_vector
-from wattcurve.names import PREDICTION, SPLIT, TARGET, TRAIN, ZONE
+from wattcurve.names import PREDICTION, TARGET, ZONE
 from wattcurve.operators.features import MODEL_INPUTS
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.metrics import split_errors
 from wattcurve.sources.tables import small_table
 
@@ -178,8 +179,8 @@ def sparse_fits(train: DataFrame) -> DataFrame:
     return small_table(train.sparkSession, records, schema)
 
 
-def zone_ridge_fits(usable: DataFrame) -> DataFrame:
-    """The terms of each zone's own ridge fit, with its validation and holdout MAE."""
+def zone_ridge_fits(train: DataFrame) -> DataFrame:
+    """One row per zone with its own ridge fit."""
 
     def solve(zone: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         fit = fit_ridge(Moments.from_records(parts.to_pylist()))
@@ -189,13 +190,16 @@ def zone_ridge_fits(usable: DataFrame) -> DataFrame:
 
     schema = f"""{ZONE} bigint, train_rows bigint,
         terms array<double>, mean array<double>, slopes array<double>"""
-    fits = _moments_by(usable.where(F.col(SPLIT) == TRAIN), F.col(ZONE)).applyInArrow(solve, schema)
-    return (
-        fits.join(usable.where(F.col(SPLIT) != TRAIN), ZONE, "left")
+    return _moments_by(train, F.col(ZONE)).applyInArrow(solve, schema)
+
+
+def assessed_terms(fits: DataFrame, scored: DataFrame) -> DataFrame:
+    """The terms of :func:`zone_ridge_fits`, each with its zone's validation and holdout MAE."""
+    errors = (
+        lookup(scored, fits.select(ZONE, "mean", "slopes"), [ZONE])
         .withColumn(PREDICTION, _prediction(F.col("mean"), F.col("slopes")))
-        .groupBy(ZONE, "train_rows", "terms")
+        .groupBy(ZONE)
         .agg(*split_errors())
-        .withColumn("terms", F.map_from_arrays(F.lit(TERMS), "terms"))
-        .select("*", F.explode("terms").alias("term", "coefficient"))
-        .select(ZONE, "term", "coefficient", "train_rows", "val_mae", "hold_mae")
     )
+    terms = F.explode(F.map_from_arrays(F.lit(TERMS), "terms")).alias("term", "coefficient")
+    return fits.join(errors, ZONE, "left").select(ZONE, terms, "train_rows", "val_mae", "hold_mae")

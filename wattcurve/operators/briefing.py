@@ -9,6 +9,7 @@ from wattcurve.functions.basic import ColumnOrName, rounded
 from wattcurve.functions.documents import document_text
 from wattcurve.names import LOCAL_DATE, STAMP, ZONE
 from wattcurve.operators.curve import FORECAST_DATE
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.quality import outliers_flagged
 from wattcurve.operators.ranking import PLACE, first_per_key, latest_per_zone
 from wattcurve.operators.rolling import trailing_means
@@ -90,9 +91,9 @@ def commentary_requests(documents: DataFrame, features: DataFrame, key: list[str
     }
     shortened = dict(zip(GW_FIGURES, rounded(GW_FIGURES, GW_DECIMALS)))
     sent = [shortened.get(name, name) for name in figures]
+    dated = documents.where(has_forecast_date())
     return (
-        documents.where(has_forecast_date())
-        .join(latest_levels(features), ZONE, "left")
+        lookup(dated, latest_levels(features), [ZONE], "left")
         .select(*key, *(figure.alias(name) for name, figure in figures.items()))
         .withColumn("context_json", document_text(F.struct(*sent)))
         .withColumn("system_prompt", F.lit(SYSTEM_PROMPT))

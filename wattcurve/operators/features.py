@@ -28,7 +28,7 @@ from wattcurve.names import (
     ZONE,
 )
 from wattcurve.operators.filling import latest_known
-from wattcurve.operators.panel import Panel, of_series, with_settings, with_split
+from wattcurve.operators.panel import Panel, of_series, of_zones, with_settings, with_split
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
 
@@ -134,7 +134,7 @@ def dropped_price_counts(panel: Panel) -> DataFrame:
     """Per zone that has any: the price stamps that give no feature row for lack of a price."""
     unknown = of_series(panel.series, [PRICES]).where(F.col(VALUE).isNull())
     counts = unknown.groupBy(ZONE).agg(F.count_distinct(STAMP).alias("dropped_rows"))
-    return with_settings(counts, panel.zones)
+    return of_zones(counts, panel.zones)
 
 
 def split_counts(panel: Panel) -> DataFrame:

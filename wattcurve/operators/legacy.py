@@ -22,6 +22,7 @@ from wattcurve.names import (
     WIND,
     ZONE,
 )
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import with_local_time
 from wattcurve.operators.ranking import first_per_key
 
@@ -45,7 +46,7 @@ def examine(cache: DataFrame, zones: DataFrame) -> DataFrame:
     file_rejection = F.when(F.col(TIME_ZONE).isNull(), "UNLISTED_ZONE").when(
         ~F.col("has_own") & ~F.col("has_value"), "NO_VALUE_COLUMN"
     )
-    return cache.join(files, FILE_KEY).select(
+    return lookup(cache, files, FILE_KEY).select(
         *FILE_KEY,
         "row_no",
         "delivery_start",

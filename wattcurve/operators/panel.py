@@ -30,15 +30,21 @@ from wattcurve.names import (
     VALUE,
     ZONE,
 )
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.skew import Skew
 
 
 def with_settings(rows: DataFrame, zones: DataFrame, *settings: str) -> DataFrame:
     """Keep the rows of listed zones and add the named zone settings.
 
-    The zone table grows with the data, so Spark decides by its size whether to broadcast it.
+    Rows without a stamp are aggregates, few enough per zone for a plain join.
     """
-    return rows.join(zones.select(ZONE, *settings), ZONE)
+    chosen = zones.select(ZONE, *settings)
+    return lookup(rows, chosen, [ZONE]) if STAMP in rows.columns else rows.join(chosen, ZONE)
+
+
+def of_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    return with_settings(rows, zones)
 
 
 def with_local_time(rows: DataFrame, zones: DataFrame) -> DataFrame:

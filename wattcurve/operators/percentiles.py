@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.skew import Skew
 
 # For jobs that settle for approximate percentiles: a rank error of at most 0.1%.
@@ -64,9 +65,10 @@ def with_percentiles(
         named = light.withColumn("found", found).withColumns(named_entries("found", fractions))
         return named.drop("found")
 
-    return skew.route(
-        rows, directly, lambda heavy: heavy.join(_bracketed(heavy, key, column, fractions), key)
-    )
+    def by_lookup(heavy: DataFrame) -> DataFrame:
+        return lookup(heavy, _bracketed(heavy, key, column, fractions), key)
+
+    return skew.route(rows, directly, by_lookup)
 
 
 def _bracketed(
@@ -81,9 +83,12 @@ def _bracketed(
         for fraction in fractions.values()
         for rank in (max(fraction - _BRACKET_REACH, 0.0), min(fraction + _BRACKET_REACH, 1.0))
     ]
-    is_large = F.count(column) >= _SMALLEST_BRACKETED_GROUP
-    edges = F.when(is_large, F.percentile_approx(column, ranks, _SKETCH_ACCURACY))
-    brackets = rows.groupBy(key).agg(edges.alias("edges"))
+    edges = F.percentile_approx(column, ranks, _SKETCH_ACCURACY)
+    brackets = (
+        rows.groupBy(key)
+        .agg(edges.alias("edges"), F.count(column).alias("group_size"))
+        .where(F.col("group_size") >= _SMALLEST_BRACKETED_GROUP)
+    )
 
     def clamped(index: int) -> Column:
         low, high = F.col("edges")[2 * index], F.col("edges")[2 * index + 1]
@@ -93,4 +98,4 @@ def _bracketed(
         F.percentile(clamped(index), fraction).alias(name)
         for index, (name, fraction) in enumerate(fractions.items())
     ]
-    return rows.join(brackets, key).groupBy(key).agg(*also, *exact)
+    return lookup(rows, brackets, key, "left").groupBy(key).agg(*also, *exact)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wattcurve.functions.clock import plus_hours
 from wattcurve.names import PRICES, STAMP, VALUE, ZONE
 from wattcurve.operators import feed, sync
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_series
 
 
@@ -63,5 +64,5 @@ def replayed_prices(points: DataFrame, windows: DataFrame) -> DataFrame:
     """The rows that syncing after every pull would have added, with the pull that added each."""
     candidates = sync.points_in_windows(of_series(points, [PRICES]), windows)
     is_added = F.col("resume").isNull() | (F.col(STAMP) >= F.col("resume"))
-    added = candidates.join(_adding_pulls(candidates), [ZONE, "pulled_at"]).where(is_added)
+    added = lookup(candidates, _adding_pulls(candidates), [ZONE, "pulled_at"]).where(is_added)
     return feed.winning_points(added).select(ZONE, STAMP, VALUE, "pulled_at")

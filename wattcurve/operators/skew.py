@@ -18,6 +18,8 @@ HEAVY_ZONE_ROWS_SETTING = "spark.wattcurve.heavyZoneRows"
 HEAVY_ZONE_ROWS = 250_000
 # With more heavy zones than this, their ids are not fetched and every zone is treated as heavy.
 MAX_NAMED_ZONES = 2_000
+# Pieces are much smaller than the limit, so that they spread evenly over the tasks.
+_PIECES_AT_LIMIT = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +40,7 @@ class Skew:
         limit = int(rows.sparkSession.conf.get(HEAVY_ZONE_ROWS_SETTING, str(HEAVY_ZONE_ROWS)))
         heavy = rows.groupBy(ZONE).count().where(F.col("count") > limit)
         ids = [row[ZONE] for row in heavy.orderBy(ZONE).take(MAX_NAMED_ZONES + 1)]
-        piece_rows = max(limit // 4, 1)
+        piece_rows = max(limit // _PIECES_AT_LIMIT, 1)
         if not ids:
             return cls(None, piece_rows)
         return cls(F.lit(True) if len(ids) > MAX_NAMED_ZONES else F.col(ZONE).isin(ids), piece_rows)

@@ -19,6 +19,7 @@ from wattcurve.names import (
     VALUE,
 )
 from wattcurve.operators import feed, requests
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_series, per_series, with_settings
 
 # Where a run gets a series from.
@@ -76,9 +77,8 @@ def missing_windows(
 
 def points_in_windows(points: DataFrame, windows: DataFrame) -> DataFrame:
     """The points stamped inside their series' missing window."""
-    bounds = ["window_start", "window_end"]
-    inside = F.col(STAMP).between(*map(F.col, bounds))
-    return points.join(windows.select(*SERIES_KEY, *bounds), SERIES_KEY).where(inside).drop(*bounds)
+    inside = F.col(STAMP).between(F.col("window_start"), F.col("window_end"))
+    return lookup(points, windows, SERIES_KEY).where(inside).select(points.columns)
 
 
 def new_prices(points: DataFrame, fetch_log: DataFrame, windows: DataFrame) -> DataFrame:
@@ -106,14 +106,14 @@ def new_fundamentals(points: DataFrame, windows: DataFrame) -> DataFrame:
             F.least("last_hour", "last_wanted").alias("last_hour"),
         )
     )
-    winners = feed.winning_points(points.join(wanted, SERIES_KEY).where(is_wanted))
+    winners = feed.winning_points(lookup(points, wanted, SERIES_KEY).where(is_wanted))
     return feed.hourly_means(winners, spans).select(*POINT_KEY, VALUE)
 
 
 def trimmed_rows(stored: DataFrame, added: DataFrame, zones: DataFrame) -> DataFrame:
     """The stored rows that a sync drops: only a series that gains rows is cut to its range."""
     gaining = added.select(SERIES_KEY).distinct()
-    return outside_target_range(stored, zones).join(gaining, SERIES_KEY, "left_semi")
+    return lookup(outside_target_range(stored, zones), gaining, SERIES_KEY, "left_semi")
 
 
 def ingestion_modes(windows: DataFrame, pulled: DataFrame) -> DataFrame:

@@ -88,8 +88,7 @@ def run_commentary_stage(run: Run, service: Service | None = None) -> DataFrame:
     requests = run.workspace.save("commentary/requests", requests)
     if service:
         _call_service(run, requests, service)
-    calls = run.landed(CALLS, missing_ok=True).join(requests, COMMENTED_DAY, "left_semi")
-    answers = grounding.latest_calls(calls).drop("context_json")
+    answers = grounding.latest_calls(run.landed(CALLS, missing_ok=True)).drop("context_json")
     contexts = requests.select(*COMMENTED_DAY, "context_json")
     return _publish(run, contexts.join(answers, COMMENTED_DAY, "left"))
 

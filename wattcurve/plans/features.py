@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattcurve.names import ZONE
 from wattcurve.operators import features, filling, grid, leakage, scenario
 from wattcurve.operators.features import FEATURE_KEY, FEATURE_SCHEMA, SERIES_COLUMNS
-from wattcurve.operators.panel import Panel
+from wattcurve.operators.panel import Panel, of_zones
 from wattcurve.operators.skew import Skew
 from wattcurve.plans.ingestion import run_sync_stage
 from wattcurve.run import Run
@@ -73,8 +73,9 @@ def refresh_features(spark: SparkSession, data_dir: str, **options) -> DataFrame
 
     version = run.store.version
     touched = run.store.keys_merged_since(_refreshed_through(run)).select(ZONE).distinct()
-    before = table.read().join(touched, ZONE, "left_semi")
-    synced = Panel(run.zones, run.store.read(with_copies=True).join(touched, ZONE, "left_semi"))
+    touched = run.workspace.save("features/touched_zones", touched)
+    before = of_zones(table.read(), touched)
+    synced = Panel(run.zones, of_zones(run.store.read(with_copies=True), touched))
     after = leakage.forbid_late_features(features.feature_rows(synced))
     changes = run.workspace.save(LAST_CHANGES, features.feature_changes(before, after))
     is_deleted = F.col("change_type") == "DELETED"

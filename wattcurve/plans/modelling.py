@@ -173,7 +173,11 @@ def scenario_fair_values(spark: SparkSession, data_dir: str, **options) -> DataF
 
 def ridge_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The coefficients and errors of a ridge regression fitted to each zone."""
-    return linear.zone_ridge_fits(load_usable_rows(Run(spark, data_dir, **options)))
+    run = Run(spark, data_dir, **options)
+    usable = load_usable_rows(run)
+    fits = linear.zone_ridge_fits(_in_splits(usable, TRAIN))
+    fits = run.workspace.save("experiments/ridge_fits", fits)
+    return linear.assessed_terms(fits, _in_splits(usable, *SCORED_SPLITS))
 
 
 def lasso_elastic_net_pooled(spark: SparkSession, data_dir: str, **options) -> DataFrame:

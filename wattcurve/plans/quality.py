@@ -15,7 +15,7 @@ from wattcurve.operators import (
     quality,
     quality_report,
 )
-from wattcurve.operators.panel import with_local_time, with_settings
+from wattcurve.operators.panel import of_zones, with_local_time
 from wattcurve.run import Run
 from wattcurve.session import run_together
 from wattcurve.sources import tables
@@ -85,7 +85,7 @@ def load_series_strict(spark: SparkSession, data_dir: str, **options) -> DataFra
     """The stored series cut to their expected hours, refusing any with a repeated stamp."""
     run = Run(spark, data_dir, **options)
     tables.check_layout(spark, data_dir, "hourly_series")
-    repeating = coverage.series_with_repeats(with_settings(run.panel.series, run.zones))
+    repeating = coverage.series_with_repeats(of_zones(run.series, run.zones))
     refused = run.workspace.report("refused_series", repeating)
     accepted = run.panel.on_grid(None).join(refused, SERIES_KEY, "left_anti")
     rows = with_local_time(accepted, run.zones)

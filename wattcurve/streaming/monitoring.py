@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.names import LOAD, LOCAL_DATE, MODEL, PREDICTION, PRICES, STAMP, TARGET, VALUE, ZONE
 from wattcurve.operators import outliers
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.metrics import basic_errors
 from wattcurve.operators.panel import of_series, with_local_time
 from wattcurve.operators.ranking import PLACE, latest_per_zone
@@ -43,7 +44,7 @@ def stream_load_outliers(spark: SparkSession, data_dir: str, **options) -> DataF
 
         def part(rows: DataFrame, *, affected: bool) -> DataFrame:
             is_affected = F.col(STAMP) >= F.col("since")
-            return rows.join(since, ZONE).where(is_affected == affected).drop("since")
+            return lookup(rows, since, [ZONE]).where(is_affected == affected).drop("since")
 
         lead_in = latest_per_zone(part(history.read(), affected=False), outliers.ROLLING_ROWS)
         rows = part(history.read(), affected=True).unionByName(lead_in.drop(PLACE))
