@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.names import ZONE
-from wattcurve.operators import archive, briefing, call_log, curve, features, grounding
+from wattcurve.operators import archive, briefing, call_log, features, grounding
 from wattcurve.operators.curve import FORECAST_DATE
 from wattcurve.operators.grounding import CALL, COMMENTED_DAY, PASSED
-from wattcurve.plans.curve import DOCUMENTS
+from wattcurve.plans.curve import load_curve_documents
 from wattcurve.plans.features import load_feature_table
 from wattcurve.plans.modelling import load_validation_scores
 from wattcurve.plans.quality import load_summaries
@@ -62,8 +62,9 @@ def _publish(run: Run, calls: DataFrame) -> DataFrame:
     return gated
 
 
-def _call_service(run: Run, requests: DataFrame, service: Service) -> DataFrame:
+def _call_service(run: Run, requests: DataFrame, service: Service | None) -> DataFrame:
     """Send the requests that have no successful call yet, and add the calls to the call table."""
+    service = service or ChatService.configured(run.settings.commentary)
     known = run.landed(CALLS, missing_ok=True)
     unanswered = requests.join(known.where("success"), REQUEST_COLUMNS, "left_anti")
     first_id = tables.next_id(known, CALL)
@@ -76,23 +77,30 @@ def _call_service(run: Run, requests: DataFrame, service: Service) -> DataFrame:
 def run_commentary_stage(run: Run, service: Service | None = None) -> DataFrame:
     """Publish a commentary for every curve view, verified against this run's own figures.
 
-    With a ``service`` the commentaries are requested now; without, only calls on record count.
+    With a ``service``, given or configured, the commentaries are requested now. Without one,
+    only calls on record count.
     """
-    curves = run.workspace.load(DOCUMENTS, f"{ZONE} bigint, {curve.DOCUMENT_FIELDS}", "json")
     documents = (
-        curves.select(ZONE, F.struct("*").alias("curve"))
+        load_curve_documents(run)
+        .select(ZONE, F.struct("*").alias("curve"))
         .join(load_summaries(run).select(ZONE, F.struct("*").alias("quality")), ZONE, "left")
         .join(load_validation_scores(run), ZONE, "left")
     )
     requests = briefing.commentary_requests(documents, load_feature_table(run).read(), [ZONE])
     requests = run.workspace.save("commentary/requests", requests)
-    if service:
+    if service or run.settings.commentary.endpoint:
         _call_service(run, requests, service)
     answers = grounding.latest_calls(run.landed(CALLS, missing_ok=True)).drop("context_json")
     contexts = requests.select(*COMMENTED_DAY, "context_json")
     return _publish(run, contexts.join(answers, COMMENTED_DAY, "left"))
 
 
+def daily_commentary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Publish the commentary on each zone's curve view, checked against that view's own figures."""
+    published = run_commentary_stage(Run(spark, data_dir, **options))
+    return published.select(*COMMENTED_DAY, "context_json", CALL, PASSED, "commentary")
+
+
 def _archive_requests(run: Run) -> DataFrame:
     documents = archive.run_documents(run.table("run_archive"))
     key = [archive.RUN, ZONE]
@@ -117,7 +125,6 @@ def call_commentary_service(
 ) -> DataFrame:
     """Send every archived run's prompt to the text service, and log each answer or failure."""
     run = Run(spark, data_dir, **options)
-    service = service or ChatService.configured(run.settings.commentary)
     return _call_service(run, _archive_requests(run), service)
 
 

@@ -54,6 +54,13 @@ def run_curve_stage(run: Run) -> DataFrame:
     return _publish_views(run, views, MODEL_CURVE, "zones_without_forecast_day")
 
 
+def load_curve_documents(run: Run) -> DataFrame:
+    """The written curve documents, one row per zone; they are written first if absent."""
+    if not run.workspace.has(DOCUMENTS):
+        run_curve_stage(run)
+    return run.workspace.load(DOCUMENTS, f"{ZONE} bigint, {curve.DOCUMENT_FIELDS}", "json")
+
+
 def curve_view(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Each zone's fair values, confidence, scenarios, flags and signal from the saved model."""
     views = run_curve_stage(Run(spark, data_dir, **options))

@@ -42,10 +42,9 @@ def run_feature_stage(run: Run) -> DataFrame:
 def load_feature_table(run: Run) -> KeyedTable:
     """The written feature table, checked for its columns; it is built first if absent."""
     table = feature_table(run)
-    if table.version:
-        table.check_layout()
-    else:
+    if not table.version:
         run_feature_stage(run)
+    table.check_layout()
     return table
 
 

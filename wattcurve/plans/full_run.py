@@ -15,7 +15,6 @@ from wattcurve.operators.products import BASELOAD
 from wattcurve.plans import commentary, curve, features, ingestion, modelling, quality
 from wattcurve.run import Run
 from wattcurve.sources import market_data, tables
-from wattcurve.sources.text_service import ChatService
 
 logger = logging.getLogger(__name__)
 
@@ -48,19 +47,13 @@ def _quality(run: Run) -> None:
     run.workspace.report("zones_failing_quality", failing.select(ZONE).distinct(), logging.WARNING)
 
 
-def _commentary(run: Run) -> None:
-    settings = run.settings.commentary
-    service = ChatService.configured(settings) if settings.endpoint else None
-    commentary.run_commentary_stage(run, service)
-
-
 STAGES = {
     "sync": _sync,
     "quality": _quality,
     "features": features.run_feature_stage,
     "model": modelling.run_model_stage,
     "curve": curve.run_curve_stage,
-    "commentary": _commentary,
+    "commentary": commentary.run_commentary_stage,
 }
 
 

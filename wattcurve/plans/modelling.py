@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +86,10 @@ def _save_metrics(run: Run, forest: Forest, scored: DataFrame, skew: Skew) -> Da
     return table
 
 
+def _save_daily_comparison(run: Run, scored: DataFrame) -> DataFrame:
+    return run.workspace.save(FORECAST_VS_ACTUAL, metrics.daily_comparison(scored, [ZONE, SPLIT]))
+
+
 def _score(run: Run, forest: Forest, usable: DataFrame) -> DataFrame:
     kept = [ZONE, STAMP, LOCAL_DATE, HOUR_OF_DAY, SPLIT, TARGET]
     scored = forest.predict(_in_splits(usable, *SCORED_SPLITS), kept)
@@ -101,8 +104,8 @@ def load_validation_scores(run: Run) -> DataFrame:
         skew = Skew.of(scored)
         run_together(
             run.spark,
-            partial(_save_metrics, run, forest, scored, skew),
-            partial(_save_bands, run, scored, skew),
+            lambda: _save_metrics(run, forest, scored, skew),
+            lambda: _save_bands(run, scored, skew),
         )
     schema = f"{ZONE} bigint, model_validation struct<mae double, rmse double>"
     return run.workspace.load(METRICS, schema, "json").toDF(ZONE, "validation")
@@ -113,14 +116,14 @@ def run_model_stage(run: Run) -> DataFrame:
     usable = load_usable_rows(run)
     forest = _train_forest(run, usable)
     scored = _score(run, forest, usable)
-    skew, save = Skew.of(scored), run.workspace.save
+    skew = Skew.of(scored)
     table, *_ = run_together(
         run.spark,
         lambda: _save_metrics(run, forest, scored, skew),
         lambda: _save_bands(run, scored, skew),
         lambda: write_submission(run.workspace, SUBMISSION, _in_splits(scored, HOLDOUT)),
-        lambda: save(FORECAST_VS_ACTUAL, metrics.daily_comparison(scored, [ZONE, SPLIT])),
-        lambda: save(IMPORTANCE, forest.importances()),
+        lambda: _save_daily_comparison(run, scored),
+        lambda: run.workspace.save(IMPORTANCE, forest.importances()),
     )
     return table
 
@@ -153,6 +156,12 @@ def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFra
     return run.workspace.save(IMPORTANCE, load_forest(run).importances())
 
 
+def model_forecast_vs_actual(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Daily means of the saved model's forecasts and of actual prices, written for charting."""
+    run = Run(spark, data_dir, **options)
+    return _save_daily_comparison(run, _score(run, load_forest(run), load_usable_rows(run)))
+
+
 def rolling_refit_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Refit the model before each validation quarter, and score it there against the baseline."""
     run = Run(spark, data_dir, **options)

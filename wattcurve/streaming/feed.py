@@ -14,8 +14,7 @@ from wattcurve.operators.panel import of_series
 from wattcurve.run import Run
 from wattcurve.sources import tables
 from wattcurve.sources.keyed_table import KeyedTable
-from wattcurve.streaming import upkeep
-from wattcurve.streaming.upkeep import MONTH
+from wattcurve.streaming.upkeep import MONTH, Upkeep, absorb, stored_groups, with_month
 
 _WINNER_KEY = [MONTH, *POINT_KEY]
 _WINNER_SCHEMA = f"""
@@ -31,51 +30,54 @@ _GAP_SCHEMA = """
 
 def _arriving_points(run: Run, names: list[str]) -> DataFrame:
     points = of_series(run.stream("feed_points"), names).select(*POINT_KEY, VALUE, *feed.PROVENANCE)
-    return upkeep.with_month(points, STAMP)
+    return with_month(points, STAMP)
 
 
 def _new_winners(table: KeyedTable, points: DataFrame) -> DataFrame:
     """The winner of each stamp among ``points`` and the point that the table holds for it."""
     if table.version:
-        points = points.unionByName(upkeep.stored_groups(table, points, POINT_KEY))
+        points = points.unionByName(stored_groups(table, points, POINT_KEY))
     return feed.winning_points(points)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Merge price points into the stored prices as they land; the latest pull wins."""
     run = Run(spark, data_dir, **options)
-    stored = upkeep.with_month(of_series(run.store.read(with_copies=True), [PRICES]), STAMP)
+    upkeep = Upkeep(run, "prices")
+    stored = with_month(of_series(run.store.read(with_copies=True), [PRICES]), STAMP)
     # Stored rows have no pull, and a null ranks behind every pull.
     seed = tables.empty_table(spark, _WINNER_SCHEMA).unionByName(stored, allowMissingColumns=True)
-    prices = upkeep.stream_table(run, "prices", _WINNER_SCHEMA, _WINNER_KEY, seed=seed)
+    prices = upkeep.table("current", _WINNER_SCHEMA, _WINNER_KEY, seed=seed)
 
     def apply(points: DataFrame) -> None:
         prices.merge(_new_winners(prices, points))
 
-    upkeep.follow(run, "prices", _arriving_points(run, [PRICES]), apply)
+    upkeep.follow(_arriving_points(run, [PRICES]), apply)
     return prices.read().select(ZONE, STAMP, VALUE, "pulled_at", "request_id")
 
 
 def stream_hourly_resample(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep hourly load, wind and solar means current as points arrive late or are revised."""
     run = Run(spark, data_dir, **options)
-    winners = upkeep.stream_table(run, "fundamentals", f"{_WINNER_SCHEMA}, hour int", _WINNER_KEY)
-    hours = upkeep.stream_table(run, "hourly_means", _HOURLY_SCHEMA, POINT_KEY)
+    upkeep = Upkeep(run, "hourly_means")
+    winners = upkeep.table("fundamentals", f"{_WINNER_SCHEMA}, hour int", _WINNER_KEY)
+    hours = upkeep.table("current", _HOURLY_SCHEMA, POINT_KEY)
 
     def apply(points: DataFrame) -> None:
-        touched = upkeep.absorb(winners, _new_winners(winners, points), [*SERIES_KEY, "hour"])
+        touched = absorb(winners, _new_winners(winners, points), [*SERIES_KEY, "hour"])
         hours.merge(feed.hourly_means(touched))
 
     points = _arriving_points(run, FUNDAMENTALS).withColumn("hour", hour_number(STAMP))
-    upkeep.follow(run, "hourly_means", points, apply)
+    upkeep.follow(points, apply)
     return hours.read()
 
 
 def stream_gap_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep a table of the feed's open holes, which late points shrink, split or close."""
     run = Run(spark, data_dir, **options)
-    masks = upkeep.stream_table(run, "seen_hours", _MASK_SCHEMA, [*SERIES_KEY, DAY])
-    open_gaps = upkeep.stream_table(run, "open_gaps", _GAP_SCHEMA, [*SERIES_KEY, "gap_start"])
+    upkeep = Upkeep(run, "open_gaps")
+    masks = upkeep.table("seen_hours", _MASK_SCHEMA, [*SERIES_KEY, DAY])
+    open_gaps = upkeep.table("current", _GAP_SCHEMA, [*SERIES_KEY, "gap_start"])
 
     def apply(changed_days: DataFrame) -> None:
         touched = masks.merge(changed_days).select(SERIES_KEY).distinct()
@@ -89,5 +91,5 @@ def stream_gap_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
         .groupBy(*SERIES_KEY, day_number(STAMP).alias(DAY))
         .agg(F.bit_or(hour_masks.hour_bit(STAMP)).alias("row_mask"))
     )
-    upkeep.follow(run, "open_gaps", seen, apply, mode="update")
+    upkeep.follow(seen, apply, mode="update")
     return open_gaps.read()

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattcurve.names import LOAD, LOCAL_DATE, MODEL, PREDICTION, PRICES, STAMP, TARGET, VALUE, ZONE
 from wattcurve.operators import outliers
-from wattcurve.operators.lookup import lookup
 from wattcurve.operators.metrics import basic_errors
 from wattcurve.operators.panel import of_series, with_local_time
-from wattcurve.operators.ranking import PLACE, latest_per_zone
 from wattcurve.operators.skew import Skew
 from wattcurve.run import Run
-from wattcurve.streaming import upkeep
-from wattcurve.streaming.upkeep import MONTH
+from wattcurve.streaming.upkeep import MONTH, Upkeep, absorb, stored_groups, with_month
 
-_LOAD_SCHEMA = "zone_id bigint, delivery_start_utc timestamp_ntz, value double"
+_ZONE_MONTH = [MONTH, ZONE]
+_SIZE_SCHEMA = f"{MONTH} date, zone_id bigint, row_count bigint"
+_LOAD_SCHEMA = f"{MONTH} date, zone_id bigint, delivery_start_utc timestamp_ntz, value double"
 _ALERT_SCHEMA = f"{_LOAD_SCHEMA}, rolling_mean double, rolling_std double, reason string"
 _SIDES_SCHEMA = f"""
     {MONTH} date, zone_id bigint, delivery_date_local date, delivery_start_utc timestamp_ntz,
@@ -26,46 +25,60 @@ _ERROR_SCHEMA = """
     n_samples bigint, mae double, rmse double"""
 
 
+def _months_to_redo(sizes: DataFrame, touched: DataFrame) -> DataFrame:
+    """The months of each touched zone whose alerts may change, and those that they look back on."""
+    since = touched.groupBy(ZONE).agg(F.min(MONTH).alias("since"))
+    later = Window.partitionBy(ZONE).orderBy(F.desc(MONTH))
+    lead_in = F.when(~F.col("is_affected"), F.col("row_count")).otherwise(0)
+    return (
+        sizes.join(since, ZONE)
+        .withColumn("is_affected", F.col(MONTH) >= F.col("since"))
+        .withColumn("nearer_rows", F.sum(lead_in).over(later) - lead_in)
+        .where(F.col("nearer_rows") < outliers.ROLLING_ROWS)
+    )
+
+
+def _alerts(load: DataFrame) -> DataFrame:
+    return with_month(outliers.load_alerts(load, Skew.of(load)), STAMP)
+
+
 def stream_load_outliers(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep a table of negative or far-off load values; a late row corrects the alerts after it."""
     run = Run(spark, data_dir, **options)
-    history = upkeep.stream_table(run, "load_history", _LOAD_SCHEMA, [ZONE, STAMP])
-    alerts = upkeep.stream_table(run, "load_alerts", _ALERT_SCHEMA, [ZONE, STAMP])
+    upkeep = Upkeep(run, "load_alerts")
+    history = upkeep.table("load_history", _LOAD_SCHEMA, [*_ZONE_MONTH, STAMP])
+    sizes = upkeep.table("load_months", _SIZE_SCHEMA, _ZONE_MONTH)
+    alerts = upkeep.table("current", _ALERT_SCHEMA, history.key)
 
     def apply(load: DataFrame) -> None:
-        is_first = history.version == 0
-        arrived = history.merge(load.distinct())
-        if is_first:
-            alerts.replace(outliers.load_alerts(arrived, Skew.of(arrived)))
+        of_touched_months = absorb(history, load.distinct(), _ZONE_MONTH)
+        counted = of_touched_months.groupBy(_ZONE_MONTH).agg(F.count("*").alias("row_count"))
+        touched = sizes.merge(counted)
+        if not alerts.version:
+            alerts.replace(_alerts(history.read()))
             return
-        # Only alerts from a zone's earliest new stamp on can change, and they look back no
-        # further than one window before it.
-        since = arrived.groupBy(ZONE).agg(F.min(STAMP).alias("since"))
-
-        def part(rows: DataFrame, *, affected: bool) -> DataFrame:
-            is_affected = F.col(STAMP) >= F.col("since")
-            return lookup(rows, since, [ZONE]).where(is_affected == affected).drop("since")
-
-        lead_in = latest_per_zone(part(history.read(), affected=False), outliers.ROLLING_ROWS)
-        rows = part(history.read(), affected=True).unionByName(lead_in.drop(PLACE))
-        after = part(outliers.load_alerts(rows, Skew.of(rows)), affected=True)
-        upkeep.replace_part(alerts, part(alerts.read(), affected=True), after)
+        months = upkeep.folder.save("months_to_redo", _months_to_redo(sizes.read(), touched))
+        affected = months.where("is_affected").select(_ZONE_MONTH)
+        redone = _alerts(stored_groups(history, months, _ZONE_MONTH))
+        before = stored_groups(alerts, affected, _ZONE_MONTH)
+        upkeep.replace_part(alerts, before, redone.join(affected, _ZONE_MONTH))
 
     load = of_series(run.stream("hourly_series"), [LOAD]).select(ZONE, STAMP, VALUE)
-    upkeep.follow(run, "load_alerts", load, apply)
-    return alerts.read()
+    upkeep.follow(with_month(load, STAMP), apply)
+    return alerts.read().drop(MONTH)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep daily errors per forecaster current, whether forecast or price arrives first."""
     run = Run(spark, data_dir, **options)
+    upkeep = Upkeep(run, "daily_errors")
     side_key = [MONTH, ZONE, STAMP, "is_actual", MODEL]
-    sides = upkeep.stream_table(run, "forecasts_and_prices", _SIDES_SCHEMA, side_key)
-    errors = upkeep.stream_table(run, "daily_errors", _ERROR_SCHEMA, [ZONE, MODEL, LOCAL_DATE])
+    sides = upkeep.table("forecasts_and_prices", _SIDES_SCHEMA, side_key)
+    errors = upkeep.table("current", _ERROR_SCHEMA, [ZONE, MODEL, LOCAL_DATE])
 
     def apply(arrived: DataFrame) -> None:
-        dated = upkeep.with_month(with_local_time(arrived.distinct(), run.zones), LOCAL_DATE)
-        days = upkeep.absorb(sides, dated, [ZONE, LOCAL_DATE])
+        dated = with_month(with_local_time(arrived.distinct(), run.zones), LOCAL_DATE)
+        days = absorb(sides, dated, [ZONE, LOCAL_DATE])
         actual = days.where("is_actual").select(ZONE, STAMP, F.col(VALUE).alias(TARGET))
         forecast = days.where(~F.col("is_actual")).withColumnRenamed(VALUE, PREDICTION)
         pairs = forecast.join(actual, [ZONE, STAMP])
@@ -77,5 +90,5 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, **options) -> Dat
     prices = of_series(run.stream("hourly_series"), [PRICES]).select(
         ZONE, STAMP, F.lit(True).alias("is_actual"), F.lit("").alias(MODEL), VALUE
     )
-    upkeep.follow(run, "daily_errors", forecasts.union(prices).dropna(subset=[VALUE]), apply)
+    upkeep.follow(forecasts.union(prices).dropna(subset=[VALUE]), apply)
     return errors.read()

@@ -13,7 +13,7 @@ from wattcurve.plans import modelling
 from wattcurve.plans.features import load_feature_table
 from wattcurve.run import Run
 from wattcurve.sources.keyed_table import DELETED, VERSION
-from wattcurve.streaming import upkeep
+from wattcurve.streaming.upkeep import Upkeep
 
 _PREDICTION_SCHEMA = """
     zone_id bigint, delivery_start_utc timestamp_ntz, target double, da_price_lag_168h double,
@@ -23,9 +23,10 @@ _PREDICTION_SCHEMA = """
 def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep banded holdout forecasts in step with the feature table, using the saved model."""
     run = Run(spark, data_dir, **options)
+    upkeep = Upkeep(run, "predictions")
     features = load_feature_table(run)
     forest, bands = modelling.load_forest(run), modelling.load_bands(run)
-    predictions = upkeep.stream_table(run, "predictions", _PREDICTION_SCHEMA, FEATURE_KEY)
+    predictions = upkeep.table("current", _PREDICTION_SCHEMA, FEATURE_KEY)
 
     def apply(written: DataFrame) -> None:
         holdout = features.latest(with_split(written, run.zones, HOLDOUT))
@@ -40,5 +41,5 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
         scored = forest.predict(holdout.where(is_usable), kept)
         predictions.merge(with_bands(scored, bands, modelling.BAND_KEY), deleted=gone)
 
-    upkeep.follow(run, "predictions", features.stream(run.settings.stream.files_per_batch), apply)
+    upkeep.follow(features.stream(run.settings.stream.files_per_batch), apply)
     return predictions.read().drop("feature_version")
