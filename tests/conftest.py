@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from wattcurve.jobs import JOBS
 from wattcurve.operators.skew import HEAVY_ZONE_ROWS_SETTING
 from wattcurve.session import build_session
 
@@ -63,3 +65,35 @@ def heavy_zone_rows(spark):
     """Lets a test lower the size from which a zone is split over tasks."""
     yield lambda rows: spark.conf.set(HEAVY_ZONE_ROWS_SETTING, str(rows))
     spark.conf.unset(HEAVY_ZONE_ROWS_SETTING)
+
+
+@pytest.fixture(scope="session")
+def finished_jobs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def job_result(spark, request, finished_jobs):
+    """The result of a job, for a test that is parametrized by the job's ``name``.
+
+    Small jobs mostly wait for planning, so the first case runs the batch jobs of all selected
+    cases side by side. A job's failure is still raised in its own case.
+    """
+    cases = [item for item in request.session.items if item.function is request.function]
+    names = [case.callspec.params["name"] for case in cases]
+
+    def run(name: str, folder: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    def result(name: str, folder: str):
+        if request.function not in finished_jobs:
+            with ThreadPoolExecutor(6) as pool:
+                finished_jobs[request.function] = {
+                    job: pool.submit(run, job, folder)
+                    for job in names
+                    if not job.startswith("stream_")
+                }
+        finished = finished_jobs[request.function].pop(name, None)
+        return finished.result() if finished else run(name, folder)
+
+    return result

@@ -1,5 +1,8 @@
 """Which SQL statement says what each job must return."""
 
+import pyarrow as pa
+
+from tests.helpers import assert_same_rows, query
 from wattcurve.plans import (
     archive_sql,
     commentary_sql,
@@ -87,3 +90,8 @@ WORDED_COLUMNS = {
     "qa_report": ["line"],
     "commentary_requests": ["user_prompt"],
 }
+
+
+def assert_matches_statement(result: pa.Table, name: str, data_dir: str) -> None:
+    figures = result.drop_columns(WORDED_COLUMNS.get(name, []))
+    assert_same_rows(figures, query(data_dir, STATEMENTS[name]))

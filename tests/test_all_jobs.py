@@ -5,8 +5,8 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, query, write_tables, zone
-from tests.statements import STATEMENTS, WORDED_COLUMNS
+from tests.helpers import write_tables, zone
+from tests.statements import STATEMENTS, assert_matches_statement
 from wattcurve import cli
 from wattcurve.jobs import JOBS
 from wattcurve.settings import ForestSettings, Settings
@@ -14,14 +14,18 @@ from wattcurve.settings import ForestSettings, Settings
 ROWS_WITHOUT_DATA = {"run_all_stages": 1, "compare_models": 8}
 
 
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), market_zones=[zone()])
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "fetch_chunks_with_retry"])
-def test_a_zone_without_any_data(spark, tmp_path, name):
-    data = write_tables(tmp_path, market_zones=[zone()])
-    result = JOBS[name](spark, data)
+def test_a_zone_without_any_data(job_result, empty_dir, name):
+    result = job_result(name, empty_dir)
     if name in STATEMENTS:
-        assert_same_rows(result.drop(*WORDED_COLUMNS.get(name, [])), query(data, STATEMENTS[name]))
+        assert_matches_statement(result, name, empty_dir)
     else:
-        assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+        assert result.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 def test_settings_are_read_from_toml(tmp_path):

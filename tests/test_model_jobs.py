@@ -1,6 +1,7 @@
 """The model and curve jobs on the sample tables, sharing one trained model."""
 
 import csv
+import json
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from tests.helpers import query, usable_frame, written_json, written_text
 from wattcurve.operators import scenario
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.plans import curve, modelling, quality_sql
+from wattcurve.plans.commentary import daily_commentary
 from wattcurve.run import Run
 from wattcurve.streaming.scoring import stream_price_scoring
 
@@ -112,6 +114,13 @@ def test_the_saved_model_repeats_its_forecasts(saved, scored, job):
     assert_beats_last_week(found)
 
 
+def test_the_chart_table_holds_daily_means(saved, scored):
+    key = ["zone_id", "split", "delivery_date_local"]
+    days, expected = saved(modelling.model_forecast_vs_actual, *key), scored.groupby(key)
+    assert days.actual_mean.tolist() == pytest.approx(expected.target.mean().tolist())
+    assert days.forecast_mean.tolist() == pytest.approx(expected.y_pred.mean().tolist())
+
+
 def test_fundamentals_outweigh_the_calendar(saved, usable):
     table = saved(modelling.feature_importance, "importance_rank").set_index("feature")
     assert table.importance_rank.tolist() == list(range(1, 15))
@@ -168,6 +177,15 @@ def test_the_curve_view_follows_from_the_forecasts(sample_dir, output, saved, sc
     assert {row["zone_id"] for row in without_day} == set(checks.zone_id) - set(views.zone_id)
 
 
+def test_the_daily_commentary_is_briefed_with_the_curve_view(saved, metrics):
+    views, notes = saved(curve.curve_view, "zone_id"), saved(daily_commentary, "zone_id")
+    sent = pd.DataFrame(map(json.loads, notes.context_json))
+    recent = metrics[metrics.label == "model_validation"].set_index("zone_id").mae[notes.zone_id]
+    assert sent.forecast_date.tolist() == views.forecast_date.astype(str).tolist()
+    assert np.allclose(sent.da_baseload_forecast_eur_mwh, views.da_baseload_eur_mwh, atol=1e-4)
+    assert np.allclose(sent.recent_mae_eur_mwh, recent, atol=1e-4)
+
+
 def test_each_fold_is_forecast_from_all_rows_before_it(saved, usable, output):
     folds = saved(modelling.rolling_refit_backtest, "zone_id", "fold_start")
     for fold in folds.itertuples():
