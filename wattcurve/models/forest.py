@@ -54,7 +54,9 @@ class Forest:
         block = [*self.key, "quarter"]
         needed = dict.fromkeys([*block, *keep, *MODEL_INPUTS])
         rows = rows.withColumn("quarter", F.trunc(F.to_date(STAMP), "quarter")).select(*needed)
-        models = self.parts.join(rows.select(block).distinct().toDF(*block), list(self.key))
+        # Naming the columns anew keeps the two sides of the cogroup from sharing them.
+        blocks = rows.select(block).distinct().toDF(*block)
+        models = self.parts.join(blocks, list(self.key))
         added = StructType.fromDDL(f"{PREDICTION} double, train_rows bigint")
         schema = StructType([*rows.select(*keep).schema, *added]).toNullable()
         arrow_schema = to_arrow_schema(schema)

@@ -47,12 +47,12 @@ def fair_values(outlook: Outlook, settings: SignalSettings) -> DataFrame:
     )
 
 
-def judge(quotes: DataFrame, values: DataFrame) -> DataFrame:
+def with_signals(quotes: DataFrame, values: DataFrame) -> DataFrame:
     """Add fair value, edge and signal to the quotes whose day has one of the fair ``values``."""
     return quotes.join(values, QUOTED_DAY).withColumns(signal_columns("fair_value"))
 
 
-def backtest(judged: DataFrame, panel: Panel) -> DataFrame:
+def backtest(signalled: DataFrame, panel: Panel) -> DataFrame:
     """Per zone and signal: how many quotes, and what trading them would have gained per MWh."""
     realised = (
         with_local_time(panel.prices().distinct(), panel.zones)
@@ -62,7 +62,7 @@ def backtest(judged: DataFrame, panel: Panel) -> DataFrame:
     rise, signal = F.col("realised") - F.col(PRICE), F.col("signal")
     gain = F.when(signal == BUY, rise).when(signal == SELL, -rise)
     return (
-        judged.join(realised, QUOTED_DAY, "left")
+        signalled.join(realised, QUOTED_DAY, "left")
         .groupBy(ZONE, "signal")
         .agg(
             F.count("*").alias("quotes"),

@@ -46,20 +46,17 @@ def _adding_pulls(points: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(ZONE).orderBy("pulled_at")
     opens_chain = F.col("last_stamp") >= plus_hours("reached", 1)
     chain = F.sort_array(F.collect_list(F.struct("pulled_at", "last_stamp")))
+    no_pulls = F.array().cast("array<struct<pulled_at timestamp_ntz, last_stamp timestamp_ntz>>")
     return (
         _advancing_pulls(points)
         .withColumn("chain", F.count_if(opens_chain).over(in_order))
         .groupBy(ZONE, "chain")
         .agg(chain.alias("pulls"))
-        .select(ZONE, F.inline(F.aggregate("pulls", _no_pulls(), _keep_if_an_hour_on)))
+        .select(ZONE, F.inline(F.aggregate("pulls", no_pulls, _keep_if_an_hour_on)))
         .withColumn("resume", plus_hours(F.lag("last_stamp").over(in_order), 1))
     )
 
 
-def _no_pulls() -> Column:
-    return F.array().cast("array<struct<pulled_at timestamp_ntz, last_stamp timestamp_ntz>>")
-
-
 def replayed_prices(points: DataFrame, windows: DataFrame) -> DataFrame:
     """The rows that syncing after every pull would have added, with the pull that added each."""
     candidates = sync.points_in_windows(of_series(points, [PRICES]), windows)

@@ -63,10 +63,12 @@ def _publish(run: Run, calls: DataFrame) -> DataFrame:
 
 
 def _call_service(run: Run, requests: DataFrame, service: Service | None) -> DataFrame:
-    """Send the requests that have no successful call yet, and add the calls to the call table."""
+    """Send each request without a successful call once, and add the calls to the call table."""
     service = service or ChatService.configured(run.settings.commentary)
     known = run.landed(CALLS, missing_ok=True)
-    unanswered = requests.join(known.where("success"), REQUEST_COLUMNS, "left_anti")
+    answered = known.where("success").select(REQUEST_COLUMNS).distinct()
+    prompts = requests.select(*REQUEST_COLUMNS, "user_prompt").distinct()
+    unanswered = prompts.join(answered, REQUEST_COLUMNS, "left_anti")
     first_id = tables.next_id(known, CALL)
     calls = text_service.send_prompts(unanswered, service, run.settings.commentary, first_id)
     calls = run.workspace.save("commentary/last_calls", calls)

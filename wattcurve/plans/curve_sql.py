@@ -21,7 +21,7 @@ def _products(baseload: str, price: str) -> str:
     da_peak_eur_mwh - da_baseload_eur_mwh AS peak_base_spread_eur_mwh"""
 
 
-JUDGED_QUOTES = f"""{QUALITY}{BANDS},
+SIGNALLED_QUOTES = f"""{QUALITY}{BANDS},
 quotes AS (
     SELECT DISTINCT * REPLACE ({number("price_eur_mwh")} AS price_eur_mwh) FROM market_quotes
 ), standing AS (
@@ -30,7 +30,7 @@ quotes AS (
     FROM verdicts LEFT JOIN (
         SELECT zone_id, sqrt(avg(miss * miss)) AS rmse FROM pairs
         WHERE model = 'incumbent' AND split = 'validation' GROUP BY ALL) USING (zone_id)
-), judged AS (
+), signalled AS (
     SELECT quotes.*, fair_value, threshold_eur_mwh, {EDGE} AS edge_eur_mwh, {SIGNAL} AS signal
     FROM quotes JOIN standing USING (zone_id)
     JOIN (
@@ -41,16 +41,16 @@ quotes AS (
         FROM banded WHERE model = 'incumbent' GROUP BY ALL) USING (zone_id)
 )"""
 
-QUOTE_SIGNALS = f"""{SHARED}{JUDGED_QUOTES}
+QUOTE_SIGNALS = f"""{SHARED}{SIGNALLED_QUOTES}
 SELECT quote_id, zone_id, delivery_date, fair_value, threshold_eur_mwh, edge_eur_mwh, signal
-FROM judged
+FROM signalled
 """
 
-SIGNAL_BACKTEST = f"""{SHARED}{JUDGED_QUOTES},
+SIGNAL_BACKTEST = f"""{SHARED}{SIGNALLED_QUOTES},
 gains AS (
     SELECT zone_id, signal,
         (realised - price_eur_mwh) * CASE signal WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 END AS gain
-    FROM judged LEFT JOIN (
+    FROM signalled LEFT JOIN (
         SELECT zone_id, delivery_date_local AS delivery_date, avg(target) AS realised
         FROM prices GROUP BY ALL) USING (zone_id, delivery_date)
 )
@@ -60,7 +60,7 @@ SELECT zone_id, signal, count(*) AS quotes, count(gain) AS settled,
 FROM gains GROUP BY ALL
 """
 
-INCUMBENT_CURVE_VIEW = f"""{SHARED}{JUDGED_QUOTES},
+INCUMBENT_CURVE_VIEW = f"""{SHARED}{SIGNALLED_QUOTES},
 counted AS (
     SELECT banded.*, min(delivery_date_local) OVER own AS forecast_date,
         avg(p10_band) OVER own AS low, avg(p90_band) OVER own AS high

@@ -29,16 +29,18 @@ from wattcurve.sources.keyed_table import VERSION
 from wattcurve.sources.series_store import by_zone_and_series
 
 
+def _windows(run: Run, names: Sequence[str] = ALL_SERIES) -> DataFrame:
+    return sync.missing_windows(run.store.read(with_copies=True), run.zones, names)
+
+
 def _saved_windows(run: Run, names: Sequence[str] = ALL_SERIES) -> DataFrame:
     """The missing windows, written out so that Spark knows their size when it joins the feed."""
-    windows = sync.missing_windows(run.store.read(with_copies=True), run.zones, names)
-    return run.workspace.save("ingestion/windows", windows)
+    return run.workspace.save("ingestion/windows", _windows(run, names))
 
 
 def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
     """Request every missing window and land the answers; return the log of the attempts."""
-    windows = sync.missing_windows(run.store.read(with_copies=True), run.zones)
-    plan = with_settings(requests.request_plan(windows, run.zones), run.zones, "area_code")
+    plan = with_settings(requests.request_plan(_windows(run), run.zones), run.zones, "area_code")
     first_id = tables.next_id(run.landed("fetch_log", missing_ok=True), "request_id", "pull_id")
     attempts = fetching.send_requests(plan, source, run.settings.feed, first_id)
     attempts = run.workspace.save("ingestion/last_pull", attempts)
@@ -112,21 +114,21 @@ def replay_price_syncs(spark: SparkSession, data_dir: str, **options) -> DataFra
 
 def missing_windows(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The stretch of time that the next pull has to ask for, per zone and series."""
-    run = Run(spark, data_dir, **options)
-    return sync.missing_windows(run.series, run.zones)
+    return _windows(Run(spark, data_dir, **options))
 
 
 def source_modes(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each series is complete, can be extended, has gone stale or has no data at all."""
     run = Run(spark, data_dir, **options)
     points, fetch_log = run.landed("feed_points"), run.landed("fetch_log")
-    return sync.source_modes(run.series, points, fetch_log, _saved_windows(run))
+    stored = run.store.read(with_copies=True)
+    return sync.source_modes(stored, points, fetch_log, _saved_windows(run))
 
 
 def request_plan(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The monthly and yearly requests that cover all missing windows."""
     run = Run(spark, data_dir, **options)
-    return requests.request_plan(sync.missing_windows(run.series, run.zones), run.zones)
+    return requests.request_plan(_windows(run), run.zones)
 
 
 def fetch_chunks_with_retry(

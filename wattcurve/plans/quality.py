@@ -15,6 +15,7 @@ from wattcurve.operators import (
     quality,
     quality_report,
 )
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_zones, with_local_time
 from wattcurve.run import Run
 from wattcurve.session import run_together
@@ -87,7 +88,7 @@ def load_series_strict(spark: SparkSession, data_dir: str, **options) -> DataFra
     tables.check_layout(spark, data_dir, "hourly_series")
     repeating = coverage.series_with_repeats(of_zones(run.series, run.zones))
     refused = run.workspace.report("refused_series", repeating)
-    accepted = run.panel.on_grid(None).join(refused, SERIES_KEY, "left_anti")
+    accepted = lookup(run.panel.on_grid(None), refused, SERIES_KEY, "left_anti")
     rows = with_local_time(accepted, run.zones)
     return rows.select(*POINT_KEY, LOCAL_TIME, LOCAL_DATE, VALUE)
 

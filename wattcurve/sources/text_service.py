@@ -90,9 +90,10 @@ def _logged_call(row: dict, service: Service, schema: pa.Schema) -> pa.RecordBat
 def send_prompts(
     requests: DataFrame, service: Service, settings: CommentarySettings, first_call_id: int
 ) -> DataFrame:
-    """One row per distinct request, in the layout of the call table.
+    """One row per request, in the layout of the call table.
 
-    Evaluating the result makes the calls, so write it once and work from the written copy.
+    Evaluating the result makes the calls, so write it once and work from the written copy. A task
+    that is run again after a lost executor repeats its calls, but only one set is logged.
     """
     schema = StructType.fromDDL(SCHEMAS["commentary_calls"])
     arrow_schema = to_arrow_schema(schema)
@@ -102,9 +103,8 @@ def send_prompts(
             calls = [_logged_call(row, service, arrow_schema) for row in batch.to_pylist()]
             yield from pa.Table.from_batches(calls, arrow_schema).combine_chunks().to_batches()
 
-    distinct = requests.select(*REQUEST_COLUMNS, "user_prompt").distinct()
     return (
-        spread(distinct, REQUEST_COLUMNS, settings.connections)
+        spread(requests, REQUEST_COLUMNS, settings.connections)
         .withColumn("model", F.lit(settings.model))
         .withColumn("temperature", F.lit(float(settings.temperature)))
         .mapInArrow(call_all, schema)

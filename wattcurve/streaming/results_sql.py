@@ -1,7 +1,7 @@
 """The tables that the streaming jobs end up with, in DuckDB SQL, for the tests."""
 
 from wattcurve.plans.commentary_sql import CHECKED_CALLS
-from wattcurve.plans.curve_sql import JUDGED_QUOTES
+from wattcurve.plans.curve_sql import SIGNALLED_QUOTES
 from wattcurve.plans.ingestion_sql import RESAMPLED
 from wattcurve.plans.shared_sql import SHARED
 
@@ -43,10 +43,10 @@ SELECT zone_id, model, delivery_date_local, count(*) AS n_samples, avg(abs(miss)
 FROM pairs GROUP BY ALL
 """
 
-SIGNAL_BOARD = f"""{SHARED}{JUDGED_QUOTES}
+SIGNAL_BOARD = f"""{SHARED}{SIGNALLED_QUOTES}
 SELECT zone_id, delivery_date, quote_id, quoted_at, price_eur_mwh, edge_eur_mwh, signal,
     count(*) OVER same_day AS quotes_seen
-FROM judged WHERE price_eur_mwh IS NOT NULL
+FROM signalled WHERE price_eur_mwh IS NOT NULL
 WINDOW same_day AS (PARTITION BY zone_id, delivery_date)
 QUALIFY row_number() OVER (same_day ORDER BY quoted_at DESC, quote_id DESC) = 1
 """
