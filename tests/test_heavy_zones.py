@@ -66,6 +66,20 @@ def test_lags_reach_across_pieces_and_long_gaps(spark, heavy_zone_rows, back):
     assert column(lagged, "lagged", "zone_id", STAMP) == expected + expected[:180]
 
 
+def test_lags_over_a_sparse_column_reach_across_many_pieces(spark, heavy_zone_rows):
+    random = Random(1)
+    is_known = [random.random() < 0.1 and not 500 < hour < 1_500 for hour in range(2_000)]
+    values = [float(hour) if known else None for hour, known in enumerate(is_known)]
+    rows = small_table(spark, series(values, [HOUR] * len(values)), SCHEMA)
+    heavy_zone_rows(800)
+
+    timeline = Timeline.of(rows, ["zone_id"], Skew.of(rows), rows_back=9, counted=["value"])
+    lagged = timeline.derive(lagged=timeline.known_lag("value", 9)).result().dropna(subset="value")
+
+    known = [value for value in values if value is not None]
+    assert column(lagged, "lagged", STAMP) == [None] * 9 + known[:-9]
+
+
 def test_no_piece_is_much_larger_than_its_share(spark, heavy_zone_rows):
     hours = series([1.0] * 20_000, [HOUR] * 20_000)
     rows = small_table(spark, hours + hours[:1] * 10_000, SCHEMA)

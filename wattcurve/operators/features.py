@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcurve.functions.basic import all_of, each_of
+from wattcurve.functions.basic import all_of, each_of, nan_to_null
 from wattcurve.functions.calendar import calendar_columns, forecast_origin, local_columns
 from wattcurve.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from wattcurve.names import (
     ALL_SERIES,
-    FUNDAMENTALS,
     LOAD,
     LOCAL_DATE,
     ORIGIN,
     PRICES,
     SERIES,
-    SERIES_KEY,
     SOLAR,
     SPLIT,
     SPLITS,
@@ -27,7 +28,7 @@ from wattcurve.names import (
     WIND,
     ZONE,
 )
-from wattcurve.operators.filling import latest_known
+from wattcurve.operators.filling import MAX_FILLED_ROWS
 from wattcurve.operators.panel import Panel, of_series, of_zones, with_settings, with_split
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
@@ -80,27 +81,30 @@ def supply_columns() -> dict[str, Column]:
 def _series_side_by_side(panel: Panel) -> DataFrame:
     """The ``SERIES_COLUMNS`` of every price stamp.
 
-    All four series pass through one window and are then pivoted, which replaces three joins.
+    Pivoting first replaces three joins and leaves a quarter of the rows to shuffle and sort.
+    Lags and fills still count each series' own rows: in the pivot, a stored row without a value
+    is NaN and takes a place, while a series without a row is null and is skipped.
     """
-    rows = of_series(panel.series, ALL_SERIES)
-    timeline = Timeline.of(rows, SERIES_KEY, panel.skew, rows_back=max(LAG_ROWS.values()))
-    lags = {name: timeline.lag(VALUE, back) for name, back in LAG_ROWS.items()}
-
-    def taken_from(series: str, column: str) -> Column:
-        return F.max(F.when(F.col(SERIES) == series, F.col(column)))
-
-    return (
-        timeline.derive(filled=latest_known(timeline, F.col(VALUE)), **lags)
-        .result()
+    stored = F.coalesce(VALUE, F.lit(math.nan))
+    pivoted = (
+        of_series(panel.series, ALL_SERIES)
         .groupBy(FEATURE_KEY)
-        .agg(
-            F.bool_or(F.col(SERIES) == PRICES).alias("is_price_stamp"),
-            taken_from(PRICES, VALUE).alias(TARGET),
-            *(taken_from(name, "filled").alias(FORECAST_COLUMNS[name]) for name in FUNDAMENTALS),
-            *(taken_from(PRICES, name).alias(name) for name in LAG_ROWS),
-        )
-        .where("is_price_stamp")
+        .agg(*(F.max(F.when(F.col(SERIES) == name, stored)).alias(name) for name in ALL_SERIES))
     )
+    rows_back = max(LAG_ROWS.values())
+    timeline = Timeline.of(pivoted, [ZONE], panel.skew, rows_back=rows_back, counted=ALL_SERIES)
+
+    def filled(series: str) -> Column:
+        earlier = [timeline.known_lag(series, back + 1) for back in range(MAX_FILLED_ROWS)]
+        return reduce(F.nanvl, earlier, F.col(series))
+
+    columns = {
+        TARGET: F.col(PRICES),
+        **{name: filled(series) for series, name in FORECAST_COLUMNS.items()},
+        **{name: timeline.known_lag(PRICES, back) for name, back in LAG_ROWS.items()},
+    }
+    derived = timeline.derive(**{name: nan_to_null(column) for name, column in columns.items()})
+    return derived.result().where(F.col(PRICES).isNotNull())
 
 
 def price_stamp_features(panel: Panel) -> DataFrame:

@@ -16,7 +16,7 @@ from wattcurve.operators.timeline import Timeline
 MAX_FILLED_ROWS = 2
 
 
-def latest_known(timeline: Timeline, column: Column, rows_back: int = MAX_FILLED_ROWS) -> Column:
+def _latest_known(timeline: Timeline, column: Column, rows_back: int) -> Column:
     """The column of this row or, if null, of the nearest of the ``rows_back`` rows before it."""
     return F.coalesce(column, *(timeline.lag(column, back) for back in range(1, rows_back + 1)))
 
@@ -26,8 +26,8 @@ def forward_fill(series: DataFrame, skew: Skew, max_rows: int = MAX_FILLED_ROWS)
     timeline = Timeline.of(of_series(series, FUNDAMENTALS), SERIES_KEY, skew, rows_back=max_rows)
     valued_stamp = F.when(F.col(VALUE).isNotNull(), F.col(STAMP))
     filled = timeline.derive(
-        filled=latest_known(timeline, F.col(VALUE), max_rows),
-        source_utc=latest_known(timeline, valued_stamp, max_rows),
+        filled=_latest_known(timeline, F.col(VALUE), max_rows),
+        source_utc=_latest_known(timeline, valued_stamp, max_rows),
     )
     was_filled = F.col(VALUE).isNull() & F.col("filled").isNotNull()
     return filled.result().select(

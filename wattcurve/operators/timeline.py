@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +26,12 @@ _PIECE = "piece"
 _BORROWED = "is_borrowed"
 
 
+class _Reach(NamedTuple):
+    rows: int
+    days: int
+    counted: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Series in UTC order, one row per stamp, ready for windows that look back."""
@@ -34,21 +41,29 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], skew: Skew, *, rows_back: int, days_back: int = 0
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        skew: Skew,
+        *,
+        rows_back: int,
+        days_back: int = 0,
+        counted: Sequence[str] = (STAMP,),
     ) -> Timeline:
         """Order the series of each ``key``, which must include the zone.
 
         Rows with the same key and stamp must be copies; one of them is kept. Windows may reach
-        ``rows_back`` rows or ``days_back`` days into the past.
+        ``days_back`` days into the past, or ``rows_back`` non-null rows of each ``counted`` column.
         """
         if skew.is_heavy is None:
             timeline = cls(skew.gather(rows).withColumn(_BORROWED, F.lit(False)), tuple(key))
         else:
             whole = {_PIECE: F.lit(0).cast("bigint"), _BORROWED: F.lit(False)}
+            reach = _Reach(rows_back, days_back, counted)
             pieces = skew.route(
                 rows,
                 lambda light: light.withColumns(whole),
-                lambda heavy: _cut(heavy.distinct(), key, skew.piece_rows, rows_back, days_back),
+                lambda heavy: _cut(heavy.distinct(), key, skew.piece_rows, reach),
             )
             timeline = cls(pieces, (*key, _PIECE))
         is_copy = timeline.lag(STAMP, 1).eqNullSafe(F.col(STAMP))
@@ -63,6 +78,10 @@ class Timeline:
     def lag(self, column: ColumnOrName, rows: int) -> Column:
         return F.lag(column, rows).over(self.window)
 
+    def known_lag(self, column: str, rows: int) -> Column:
+        """A lag that counts only the rows in which the column is not null."""
+        return F.expr(f"lag(`{column}`, {rows}) IGNORE NULLS").over(self.window)
+
     def derive(self, **columns: Column) -> Timeline:
         return replace(self, rows=self.rows.withColumns(columns))
 
@@ -74,25 +93,28 @@ class Timeline:
         return self.rows.where(~F.col(_BORROWED)).drop(POSITION, _PIECE, _BORROWED)
 
 
-def _cut(
-    rows: DataFrame, key: Sequence[str], piece_rows: int, rows_back: int, days_back: int
-) -> DataFrame:
+def _cut(rows: DataFrame, key: Sequence[str], piece_rows: int, reach: _Reach) -> DataFrame:
     """Assign each row to its piece, and lend it to the later pieces that look back on it."""
     dated = rows.withColumn("day", day_number(STAMP))
     series = Window.partitionBy(*key)
     by_day = series.orderBy("day")
-    next_rows = series.orderBy("rows_before").rangeBetween(0, rows_back - 1)
-    # A day's last row is needed by the ``rows_back`` rows that begin with the next day's first.
-    last_borrower = F.greatest(
-        F.lead("piece_of_next_rows").over(by_day),
-        F.max("home").over(by_day.rangeBetween(0, days_back)),
-    )
+
+    def rows_before(column: str) -> Column:
+        return F.sum(column).over(by_day) - F.col(column)
+
+    def piece_of_next_rows(column: str) -> Column:
+        next_rows = series.orderBy(f"{column}_before").rangeBetween(0, reach.rows - 1)
+        return F.max("home").over(next_rows)
+
+    # A day's last row is needed by the rows within reach that begin with the next day's first.
+    borrowers = [F.when(F.col(c) > 0, F.lead(f"{c}_next").over(by_day)) for c in reach.counted]
+    last_borrower = F.greatest(F.max("home").over(by_day.rangeBetween(0, reach.days)), *borrowers)
     days = (
         dated.groupBy(*key, "day")
-        .count()
-        .withColumn("rows_before", F.sum("count").over(by_day) - F.col("count"))
-        .withColumn("home", F.floor(F.col("rows_before") / piece_rows))
-        .withColumn("piece_of_next_rows", F.max("home").over(next_rows))
+        .agg(F.count("*").alias("all_rows"), *(F.count(c).alias(c) for c in reach.counted))
+        .withColumn("home", F.floor(rows_before("all_rows") / piece_rows))
+        .withColumns({f"{c}_before": rows_before(c) for c in reach.counted})
+        .withColumns({f"{c}_next": piece_of_next_rows(c) for c in reach.counted})
         .select(*key, "day", "home", last_borrower.alias("last_borrower"))
     )
     return (
