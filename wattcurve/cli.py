@@ -10,6 +10,7 @@ from wattcurve.jobs import JOBS
 from wattcurve.plans.full_run import STAGES, run_all_stages
 from wattcurve.session import build_session
 from wattcurve.settings import Settings
+from wattcurve.sources.workspace import Workspace
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,13 +36,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    options = {"output_dir": arguments.output}
-    if arguments.settings:
-        options["settings"] = Settings.from_file(arguments.settings)
+    options = {"settings": Settings.from_file(arguments.settings)} if arguments.settings else {}
     if getattr(arguments, "stages", None):
         options["stages"] = arguments.stages
 
-    result = JOBS[arguments.job](build_session(arguments.master), arguments.data, **options)
+    spark = build_session(arguments.master)
+    output_dir = Workspace(spark, arguments.output).root
+    logging.getLogger(__name__).info("Any outputs go to %s", output_dir)
+    result = JOBS[arguments.job](spark, arguments.data, output_dir=output_dir, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
     else:

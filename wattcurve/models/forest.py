@@ -28,7 +28,7 @@ from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
 
 # An ensemble gets one part, that is one task's share of its trees, per this many train rows.
-ROWS_PER_PART = 4_096
+ROWS_PER_PART = 8_192
 # Beyond this many train rows, they are dealt into shards and each part learns from one shard.
 ROWS_PER_SHARD = 65_536
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from wattcurve.functions import numbers
 from wattcurve.names import MODEL, ZONE
 from wattcurve.operators.briefing import user_prompt
-from wattcurve.operators.grounding import CALL, PASSED, RESPONSE, distinct_calls, verified
+from wattcurve.operators.grounding import (
+    CALL,
+    COMMENTED_DAY,
+    PASSED,
+    RESPONSE,
+    distinct_calls,
+    verified,
+)
 from wattcurve.operators.ranking import first_per_key
 
 TOKEN_COUNTS = ["prompt_tokens", "completion_tokens", "total_tokens"]
@@ -44,6 +51,17 @@ def log_records(verified_calls: DataFrame) -> DataFrame:
     ).select(RECORD_COLUMNS)
 
 
+def superseding(records: DataFrame, logged: DataFrame) -> DataFrame:
+    """The records that are their date's first, of a later call, or of a changed verdict."""
+    made_at, logged_at = F.struct("timestamp_utc", CALL), F.col("logged_at")
+    known = logged.select(
+        *COMMENTED_DAY, made_at.alias("logged_at"), F.col(PASSED).alias("verdict")
+    )
+    has_new_verdict = (made_at == logged_at) & ~F.col("verdict").eqNullSafe(F.col(PASSED))
+    is_news = logged_at.isNull() | (made_at > logged_at) | has_new_verdict
+    return records.join(known, COMMENTED_DAY, "left").where(is_news).select(RECORD_COLUMNS)
+
+
 def monthly_usage(calls: DataFrame) -> DataFrame:
     """Per model and month: what became of the calls, and the tokens and time they took."""
     passed = F.col(PASSED)

@@ -31,14 +31,8 @@ def _log(run: Run, name: str, key: list[str]) -> KeyedTable:
 
 def _log_dated(run: Run, verified_calls: DataFrame) -> DataFrame:
     """Log one call per zone and date, unless a later one is logged already; return the log."""
-    log, records = _log(run, "log", COMMENTED_DAY), call_log.log_records(verified_calls)
-    made_at = F.struct("timestamp_utc", CALL)
-    logged_at, logged_verdict = F.col("logged_at"), F.col("logged_verdict")
-    logged = log.read().select(*COMMENTED_DAY, made_at, PASSED)
-    logged = logged.toDF(*COMMENTED_DAY, "logged_at", "logged_verdict")
-    has_new_verdict = (made_at == logged_at) & ~logged_verdict.eqNullSafe(F.col(PASSED))
-    is_news = logged_at.isNull() | (made_at > logged_at) | has_new_verdict
-    log.merge(records.join(logged, COMMENTED_DAY, "left").where(is_news))
+    log = _log(run, "log", COMMENTED_DAY)
+    log.merge(call_log.superseding(call_log.log_records(verified_calls), log.read()))
     return log.read()
 
 

@@ -43,7 +43,7 @@ def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
     plan = with_settings(requests.request_plan(_windows(run), run.zones), run.zones, "area_code")
     first_id = tables.next_id(run.landed("fetch_log", missing_ok=True), "request_id", "pull_id")
     attempts = fetching.send_requests(plan, source, run.settings.feed, first_id)
-    attempts = run.workspace.save("ingestion/last_pull", attempts)
+    attempts = run.workspace.save_bulky("ingestion/last_pull", attempts)
     # The log goes first: after a stop in between, its request ids are not given out again.
     run.land("fetch_log", fetching.request_log(attempts))
     run.land("feed_points", fetching.landed_points(attempts))

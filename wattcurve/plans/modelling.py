@@ -54,7 +54,7 @@ def _in_splits(rows: DataFrame, *splits: str) -> DataFrame:
 
 def _train_forest(run: Run, usable: DataFrame) -> Forest:
     forest = fit_forest(_in_splits(usable, TRAIN), run.settings.forest)
-    return Forest(run.workspace.save(FOREST, forest.parts))
+    return Forest(run.workspace.save_bulky(FOREST, forest.parts))
 
 
 def load_forest(run: Run) -> Forest:

@@ -23,6 +23,7 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "escape": '"'},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
+_BULKY_ROWS_PER_FILE = 128
 
 
 def overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
@@ -61,6 +62,11 @@ class Workspace:
         overwriting(rows, file_format).save(self.path(name))
         return self.load(name, rows.schema, file_format)
 
+    def save_bulky(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like :meth:`save`, for rows with long arrays, of which a reader can hold only a few."""
+        overwriting(rows, "parquet").save(self.path(name), maxRecordsPerFile=_BULKY_ROWS_PER_FILE)
+        return self.load(name, rows.schema)
+
     def save_per_zone(
         self,
         name: str,
