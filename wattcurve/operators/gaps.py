@@ -26,6 +26,19 @@ def present_stretches(masks: DataFrame) -> DataFrame:
     return masks.select(*SERIES_KEY, F.inline(hour_masks.stretches(DAY, "row_mask")))
 
 
+def joined_stretches(stretches: DataFrame) -> DataFrame:
+    """The same hours as the fewest stretches: those that touch or overlap become one."""
+    in_order = Window.partitionBy(SERIES_KEY).orderBy("first_hour")
+    reached = F.max("last_hour").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("follows_gap", F.col("first_hour") > reached + 1)
+        .withColumn("gaps_before", F.count_if("follows_gap").over(in_order))
+        .groupBy(*SERIES_KEY, "gaps_before")
+        .agg(F.min("first_hour").alias("first_hour"), F.max("last_hour").alias("last_hour"))
+        .drop("gaps_before")
+    )
+
+
 def gaps_between(stretches: DataFrame) -> DataFrame:
     """Every maximal run of hours that lies between two stretches of a series."""
     in_order = Window.partitionBy(SERIES_KEY).orderBy("first_hour")

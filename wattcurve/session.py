@@ -51,8 +51,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the work is far larger than the shuffled bytes suggest."""
+    cores = spark.sparkContext.defaultParallelism
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    return max(cores, shuffle_partitions if may_grow else min(shuffle_partitions, 4 * cores))
 
 
 def is_broadcastable(table: DataFrame) -> bool:

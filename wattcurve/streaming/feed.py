@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattcurve.functions import hour_masks
-from wattcurve.functions.clock import day_number, hour_number
+from wattcurve.functions.clock import hour_number
 from wattcurve.names import FUNDAMENTALS, POINT_KEY, PRICES, SERIES_KEY, STAMP, VALUE, ZONE
 from wattcurve.operators import feed, gaps
-from wattcurve.operators.coverage import DAY
+from wattcurve.operators.coverage import day_masks
 from wattcurve.operators.panel import of_series
 from wattcurve.run import Run
 from wattcurve.sources import tables
@@ -22,7 +20,7 @@ _WINNER_SCHEMA = f"""
     pulled_at timestamp_ntz, request_id bigint, point_no int"""
 _HOURLY_SCHEMA = """
     zone_id bigint, series string, delivery_start_utc timestamp_ntz, value double, points bigint"""
-_MASK_SCHEMA = "zone_id bigint, series string, day int, row_mask int"
+_STRETCH_SCHEMA = "zone_id bigint, series string, first_hour int, last_hour int"
 _GAP_SCHEMA = """
     zone_id bigint, series string, gap_start timestamp_ntz, gap_end timestamp_ntz,
     hours bigint, is_long boolean"""
@@ -76,20 +74,17 @@ def stream_gap_runs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep a table of the feed's open holes, which late points shrink, split or close."""
     run = Run(spark, data_dir, **options)
     upkeep = Upkeep(run, "open_gaps")
-    masks = upkeep.table("seen_hours", _MASK_SCHEMA, [*SERIES_KEY, DAY])
+    seen = upkeep.table("seen_hours", _STRETCH_SCHEMA, [*SERIES_KEY, "first_hour"])
     open_gaps = upkeep.table("current", _GAP_SCHEMA, [*SERIES_KEY, "gap_start"])
 
-    def apply(changed_days: DataFrame) -> None:
-        touched = masks.merge(changed_days).select(SERIES_KEY).distinct()
-        stretches = gaps.present_stretches(masks.read().join(touched, SERIES_KEY, "left_semi"))
+    def apply(points: DataFrame) -> None:
+        # A series' history is just its unbroken stretches: one more than it has gaps.
+        arrived = upkeep.folder.save("arrived", gaps.present_stretches(day_masks(points)))
+        touched = arrived.select(SERIES_KEY).distinct()
+        known = seen.read().join(touched, SERIES_KEY, "left_semi")
+        current = upkeep.replace_part(seen, known, gaps.joined_stretches(known.union(arrived)))
         before = open_gaps.read().join(touched, SERIES_KEY, "left_semi")
-        upkeep.replace_part(open_gaps, before, gaps.gaps_between(stretches))
-
-    # One integer per series and day is small enough for the stream to keep as its own state.
-    seen = (
-        run.stream("feed_points")
-        .groupBy(*SERIES_KEY, day_number(STAMP).alias(DAY))
-        .agg(F.bit_or(hour_masks.hour_bit(STAMP)).alias("row_mask"))
-    )
-    upkeep.follow(seen, apply, mode="update")
+        upkeep.replace_part(open_gaps, before, gaps.gaps_between(current))
+
+    upkeep.follow(run.stream("feed_points").select(*POINT_KEY, VALUE), apply)
     return open_gaps.read()
