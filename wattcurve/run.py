@@ -50,7 +50,8 @@ class Run:
     @cached_property
     def series(self) -> DataFrame:
         """The series as last synced or, if no sync has run yet, as given with all their flaws."""
-        return self.store.read() if self.store.version else self.table("hourly_series")
+        is_synced = not self.workspace.is_unused and self.store.version
+        return self.store.read() if is_synced else self.table("hourly_series")
 
     @cached_property
     def panel(self) -> Panel:
@@ -61,10 +62,10 @@ class Run:
 
     def landed(self, name: str, *, missing_ok: bool = False) -> DataFrame:
         """An input table together with what this library's own calls have added to it."""
-        landing = self.workspace.path(LANDING)
-        if not tables.has_table(self.spark, landing, name):
+        workspace = self.workspace
+        if workspace.is_unused or not tables.has_table(self.spark, workspace.path(LANDING), name):
             return self.table(name, missing_ok=missing_ok)
-        own = tables.read_table(self.spark, landing, name)
+        own = tables.read_table(self.spark, workspace.path(LANDING), name)
         return own.unionByName(self.table(name, missing_ok=True))
 
     def land(self, name: str, rows: DataFrame) -> None:

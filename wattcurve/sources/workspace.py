@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattcurve.names import ZONE
-from wattcurve.session import shared_folder, task_count
+from wattcurve.session import new_shared_path, task_count
 from wattcurve.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -42,13 +42,27 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/wattcurve-{uuid.uuid4().hex}").rstrip("/")
+        self._root = str(root).rstrip("/") if root else None
+        self._naming = Lock()
+
+    @property
+    def root(self) -> str:
+        with self._naming:
+            self._root = self._root or new_shared_path(self.spark, "run")
+        return self._root
+
+    @property
+    def is_unused(self) -> bool:
+        """Whether no folder was named and none has been needed yet, so there is nothing to read."""
+        return self._root is None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
         """Whether the output was written to its end."""
+        if self.is_unused:
+            return False
         return filesystem.exists(self.spark, f"{self.path(name)}/{filesystem.SUCCESS_MARKER}")
 
     def load(
