@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def touch(spark: SparkSession, path: str) -> None:
     file_system, located = _located(spark, path)
     file_system.create(located).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, located = _located(spark, path)
+    with closing(file_system.create(located)) as stream:
+        stream.write(content)
