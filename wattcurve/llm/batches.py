@@ -7,10 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from wattcurve.llm.expressions import text_or_empty
 
@@ -23,13 +23,29 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into consecutive stretches that exceed ``limit`` by at most their last row."""
-    stretch = (np.cumsum(sizes) - sizes) // limit
-    cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(sizes)]
+def _pieces(column: pa.Array) -> Iterator[slice]:
+    """Consecutive rows that hold about a megabyte of strings, or a million list elements.
+
+    A larger value is never cut.
+    """
+    size = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    piece = offsets(size(column).fill_null(0).to_numpy())[:-1] // PIECE_BYTES
+    cuts = [*np.flatnonzero(np.diff(piece, prepend=-1)).tolist(), len(column)]
     return map(slice, cuts, cuts[1:])
 
 
+def of_texts(work: Callable[[Iterator[pa.Array]], Iterable], result_type: str) -> Column:
+    """A column that ``work`` computes from each task's ``text``, given in pieces and never null."""
+    declared = DataType.fromDDL(result_type)
+    layout = to_arrow_type(declared)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in work(batch[part] for batch in batches for part in _pieces(batch)):
+            yield pa.array(values, layout)
+
+    return F.arrow_udf(run, declared)(text_or_empty())
+
+
 def map_pieces(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[list]],
@@ -38,21 +54,13 @@ def map_pieces(
 ) -> DataFrame:
     """Let ``work`` turn each task's rows into lists of columns of the given schema.
 
-    It gets them in pieces in which the string or list column ``bulky`` holds about a megabyte or
-    a million elements. A larger value is never cut.
+    It gets them in pieces that are sized by the string or list column ``bulky``.
     """
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch[bulky]
-            size = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
-            for part in slices(size(column).fill_null(0).to_numpy(), PIECE_BYTES):
-                yield batch[part]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(pieces(batches)):
+        for columns in work(batch[part] for batch in batches for part in _pieces(batch[bulky])):
             yield pa.record_batch(columns, schema=layout)
 
     return rows.mapInArrow(run, declared)
@@ -66,3 +74,17 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def offsets(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive stretches of these sizes begin, followed by their total."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column without nulls, and the :func:`offsets` of its values in them."""
+    values = values.cast(pa.large_binary())
+    _, cuts, data = values.buffers()
+    cuts = np.frombuffer(cuts, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[cuts[0] : cuts[-1]], cuts - cuts[0]
+
+
+def cut_bytes(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The reverse of :func:`bytes_of`, without copying."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(cuts, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

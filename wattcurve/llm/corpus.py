@@ -19,12 +19,3 @@ def document_key(*context: str) -> Column:
     result. Rows that share an id, or lack one, but differ in text remain separate documents.
     """
     return F.struct("doc_id", F.xxhash64("text", *context).alias("content")).alias(DOCUMENT)
-
-
-def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``doc_id`` is not among the rejected ones.
-
-    Rows with one id stay or go together, and null counts as one id.
-    """
-    ids = rejected.select(F.col("doc_id").alias("rejected_id"))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")

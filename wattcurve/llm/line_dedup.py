@@ -47,19 +47,23 @@ def remove_repeated_runs(documents: DataFrame, length: RunLength = RunLength())
     and empty texts come back unchanged, a text of any length is processed whole, and an empty
     table gives an empty result.
     """
-    removals = _later_lines(_extensions(_shared_fingerprints(documents, length), length))
-    removed = F.col("removed_lines")
-    shortened = (
-        F.col("row")
-        .withField("text", without_lines(F.col("row.text"), removed))
-        .withField("removed_lines", F.coalesce(removed, F.array()))
-    )
-    return (
-        documents.select(document_key(), F.struct("*").alias("row"))
-        .join(removals, DOCUMENT, "left")
-        .select(shortened.alias("row"))
-        .select("row.*")
-    )
+    annotated = F.col("row").withField("removed_lines", F.coalesce("removed_lines", F.array()))
+    return _shortened(documents, length).select(annotated.alias("row")).select("row.*")
+
+
+def without_repeated_runs(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
+    """Like :func:`remove_repeated_runs`, but with just the input's columns.
+
+    A document that is left blank is dropped, and ``n_chars``, if there is such a column, follows
+    a shortened text.
+    """
+    is_whole, row = F.col("removed_lines").isNull(), F.col("row")
+    if "n_chars" in documents.columns:
+        chars = F.length("row.text").cast(documents.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_whole, row["n_chars"]).otherwise(chars))
+    has_word = F.col("row.text").rlike(f"[^{BLANK_CLASS}]")
+    remaining = _shortened(documents, length).where(is_whole | has_word)
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def winnow(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
@@ -88,6 +92,17 @@ def winnow(documents: DataFrame, length: RunLength = RunLength()) -> DataFrame:
     return documents.select(document_key(), "text").select(DOCUMENT, F.inline(found))
 
 
+def _shortened(documents: DataFrame, length: RunLength) -> DataFrame:
+    """Each input ``row`` as a struct, so that no name can clash, and its ``removed_lines``."""
+    removals = _later_lines(_extensions(_shared_fingerprints(documents, length), length))
+    text = without_lines(F.col("row.text"), F.col("removed_lines"))
+    return (
+        documents.select(document_key(), F.struct("*").alias("row"))
+        .join(removals, DOCUMENT, "left")
+        .select(F.col("row").withField("text", text).alias("row"), "removed_lines")
+    )
+
+
 def _hashed_lines(text: Column, length: RunLength) -> Column:
     """The lines that are not blank. Their words are counted only as far as the limit."""
 

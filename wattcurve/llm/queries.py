@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcurve.llm import line_dedup, quality_rules, secret_scan, simhash
+from wattcurve.llm import (
+    decontamination,
+    line_dedup,
+    page_differencing,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from wattcurve.llm.corpus import read_table
 from wattcurve.llm.expressions import span_list
+from wattcurve.llm.tokenizing import CorpusTokenizer
+from wattcurve.session import stored
+
+TOXIC_FROM = 0.7
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has seen neither text nor label of a third."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    scores = documents.select("doc_id", _held_out().alias("held_out"), model.score().alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +58,84 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", *_span_summary(base, secret_scan.BASE_KINDS), *verdicts)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, which ones, and how exactly."""
+    documents = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("similarity").alias("similarity"),
+    )
+    is_same = F.col("doc_id").eqNullSafe(F.col("leaking_id"))
+    return (
+        documents.select("doc_id")
+        .join(found, is_same, "left")
+        .select(
+            "doc_id",
+            F.col("item_ids").isNotNull().alias("contaminated"),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+            F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        )
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text."""
+    texts = page_differencing.extract_main_text(read_table(spark, data_dir, "pages"))
+    chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", chars, "n_shared_lines")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of their decoding."""
+    return tokenized(read_table(spark, data_dir, "documents")).drop("token_ids")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept. Its source is its host."""
     documents = read_table(spark, data_dir, "documents")
     return quality_rules.apply_quality_rules(documents, host="source").drop("text")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data, written plainly or in disguise."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    plain = F.filter("spans", lambda span: ~span["disguised"])
+    disguised = (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised")
+    return found.select("doc_id", *_span_summary(plain, personal_data.KINDS), disguised)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Train on the documents that are not held out.
+
+    Only the labels that confirm a text as toxic make examples; the others just give the prior.
+    """
+    known = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).where(~_held_out())
+    prior = known.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
+    unlabelled = documents.select("doc_id", "text").where(~_held_out())
+    confirmed = stored(known.where("is_toxic").select("doc_id"), "confirmed-toxic")
+    toxic = stored(unlabelled.join(confirmed, "doc_id", "left_semi"), "toxic-texts")
+    return toxicity.train(toxic, unlabelled, prior)
+
+
+def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids with their count and digests. The folder defaults to ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    encoded = CorpusTokenizer.compiled_for(documents, path).encode(documents, round_trip=True)
+    written = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def _span_summary(base: Column, kinds: Sequence[str]) -> list[Column]:
     """Counts and a digest of the ``base`` spans, and all spans as text."""
 
@@ -52,3 +147,19 @@ def _span_summary(base: Column, kinds: Sequence[str]) -> list[Column]:
         F.sha2(span_list(base), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     ]
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        deduplicated_lines,
+        near_duplicate_groups,
+        secret_spans,
+        benchmark_leaks,
+        main_texts,
+        token_digests,
+        quality_verdicts,
+        personal_data_spans,
+    )
+}

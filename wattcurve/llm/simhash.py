@@ -50,6 +50,20 @@ def near_duplicates(
     return group_fingerprints(fingerprints(documents, shingle_words), max_bits, tile_rows)
 
 
+def without_near_duplicates(
+    documents: DataFrame, shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns.
+
+    Different texts under one id stay or go together; of repeated rows, one stays.
+    """
+    groups = near_duplicates(documents, shingle_words, max_bits)
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
+    firsts = groups.where(groups.doc_id.eqNullSafe(groups.component_id)).select(key)
+    rows = documents.select(key, F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
+    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key", "content"]).select("row.*")
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id`` and the 64 bits of its text's ``fingerprint``, as a signed long.
 
