@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import usable_frame
+from wattcurve.models import linear
 from wattcurve.models.linear import TERMS
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.plans import modelling
@@ -56,3 +57,9 @@ def test_lasso_and_elastic_net_reach_their_optimum(spark, data_dir):
         assert pull[in_use] == pytest.approx(l1_share * np.sign(weights[in_use]), abs=1e-5)
         assert (np.abs(pull[~in_use]) <= l1_share + 1e-5).all()
         assert residuals.mean() == pytest.approx(0, abs=1e-8)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(linear, "_MAX_SWEEPS", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        modelling.lasso_elastic_net_pooled(spark, tiny_dir)

@@ -7,12 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from wattcurve.models import forest, random_trees
+from wattcurve.models import blocks, forest, random_trees
 from wattcurve.models.binned import TreeSum, locate
 from wattcurve.models.boosting import fit_boosted, stopping_point
 from wattcurve.models.forest import Forest, fit_forest
 from wattcurve.models.matrices import to_bins
-from wattcurve.models.pooled_trees import fit_pooled_trees
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.settings import BoostingSettings, ForestSettings
 from wattcurve.sources.tables import MissingColumnsError
@@ -60,7 +59,7 @@ def holdout_mae(model: TreeSum, rows) -> float:
 def test_grown_trees_keep_their_limits_and_account_for_their_gains(count):
     inputs, target = (part[:count].copy() for part in train_rows(market()))
     inputs[0, 7] = 1e300
-    trees, gains = random_trees.grow(inputs, target, 130, SMALL_FOREST, np.random.default_rng(1))
+    trees, gains = random_trees.grow(inputs, target, range(130), SMALL_FOREST)
     totals, removed = np.zeros(count), np.zeros(len(MODEL_INPUTS))
 
     def visit(node: int, rows: np.ndarray, depth: int) -> float:
@@ -96,20 +95,28 @@ def test_a_zones_forecasts_depend_only_on_its_own_train_rows(spark, tmp_path):
     pd.testing.assert_frame_equal(found[found.zone_id == 1], expected, check_exact=True)
 
 
-def test_a_large_zone_is_grown_in_parts_from_shards(spark, monkeypatch):
-    monkeypatch.setattr(forest, "ROWS_PER_PART", 450)
-    monkeypatch.setattr(forest, "ROWS_PER_SHARD", 1_000)
-    frame = market(hours=6_000)
-    rows = in_spark(spark, frame)
-    model = fit_forest(rows.where("split = 'train'"), SMALL_FOREST)
+@pytest.mark.parametrize(
+    ("module", "limits", "parts"),
+    [
+        (forest, {"ROWS_PER_PART": 450}, 7 + 1),
+        (blocks, {"MAX_TASK_ROWS": 1_000, "BLOCK_ROWS": 400}, 1 + 1),
+    ],
+    ids=["trees divided", "rows divided"],
+)
+def test_many_tasks_give_exactly_the_forecasts_of_one(spark, monkeypatch, module, limits, parts):
+    rows = in_spark(spark, market(hours=6_000), market(2, hours=400))
+    train = rows.where("split = 'train'")
+    expected = forecasts(fit_forest(train, SMALL_FOREST), rows)
 
-    parts = model.parts.toPandas()
-    assert (len(parts), parts.roots.map(len).sum()) == (7, SMALL_FOREST.trees)
-    assert parts.highest_target.nunique() == 3
-    assert parts.highest_target.max() == train_rows(frame)[1].max()
-    found = forecasts(model, rows)
-    assert (len(found), set(found.train_rows)) == (1_500, {3_000})
-    assert (found.target - found.y_pred).abs().mean() < 3
+    for name, limit in limits.items():
+        monkeypatch.setattr(module, name, limit)
+    model = fit_forest(train, SMALL_FOREST)
+
+    assert model.parts.count() == parts
+    pd.testing.assert_frame_equal(forecasts(model, rows), expected, check_exact=True)
+    large = expected[expected.zone_id == 1]
+    assert (len(large), set(large.train_rows)) == (1_500, {3_000})
+    assert (large.target - large.y_pred).abs().mean() < 2.5
 
 
 def test_importance_goes_to_the_inputs_that_matter(spark):
@@ -126,21 +133,6 @@ def test_scoring_names_an_absent_input(spark):
         fit_forest(rows, SMALL_FOREST).predict(rows.drop("hour_cos"), ["zone_id"])
 
 
-def test_pooled_leaves_hold_the_means_of_enough_rows(spark):
-    frame = market(hours=40_000)
-    rows = in_spark(spark, frame)
-    model = fit_pooled_trees(rows, SMALL_FOREST)
-
-    inputs, target = train_rows(frame)
-    assert len(model.trees) == SMALL_FOREST.trees
-    for levels, leaves in model.trees:
-        by_leaf = pd.Series(target).groupby(locate(levels, to_bins(inputs, model.edges)))
-        means = model.base + len(model.trees) * leaves[by_leaf.mean().index]
-        assert by_leaf.size().min() >= SMALL_FOREST.min_leaf_rows
-        assert means == pytest.approx(by_leaf.mean().to_numpy(), abs=1e-3)
-    assert holdout_mae(model, rows) < 2.5
-
-
 def test_each_boosted_tree_fits_what_the_trees_before_it_left(spark):
     frame = market(hours=40_000)
     rows = in_spark(spark, frame)
@@ -158,6 +150,38 @@ def test_each_boosted_tree_fits_what_the_trees_before_it_left(spark):
     assert holdout_mae(model, rows) < 2
 
 
+def test_each_boosted_split_is_the_best_for_the_current_residuals(spark):
+    frame = market(hours=1_000, noise=5.0)
+    settings = BoostingSettings(12, 4, learning_rate=0.5, row_share=1, input_share=1, patience=None)
+    model, _ = fit_boosted(in_spark(spark, frame), settings)
+    inputs, target = train_rows(frame)
+    bins, residuals = to_bins(inputs, model.edges), target - model.base
+
+    def error_left(rows: np.ndarray, split_input: int, last_left: int) -> float:
+        goes_left = bins[split_input] <= last_left
+        sides = [residuals[rows & side] for side in (goes_left, ~goes_left)]
+        if min(map(len, sides)) < settings.min_leaf_rows:
+            sides = [residuals[rows]]
+        return sum(side.var() * len(side) for side in sides)
+
+    for levels, leaves in model.trees:
+        for depth, level in enumerate(levels):
+            nodes = locate(levels[:depth], bins)
+            for node in np.unique(nodes):
+                rows, chosen = nodes == node, (level.split_input[node], level.last_left[node])
+                best = min(error_left(rows, *split) for split in np.ndindex(len(bins), 32))
+                assert error_left(rows, *chosen) == pytest.approx(best, rel=1e-4)
+        residuals = residuals - leaves[locate(levels, bins)]
+
+
+def test_boosting_over_many_tasks_gives_exactly_the_trees_of_one(spark, monkeypatch):
+    rows = in_spark(spark, market())
+    settings = BoostingSettings(max_trees=12, max_depth=3)
+    expected, _ = fit_boosted(rows, settings)
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 800)
+    np.testing.assert_equal(fit_boosted(rows, settings).kept.trees, expected.trees)
+
+
 def test_boosting_stops_at_its_best_whatever_the_holdout_and_partitions(spark):
     frame = market(hours=1_200, noise=30.0)
     settings = replace(BoostingSettings(), patience=20)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.models import linear
 from wattcurve.models.boosting import fit_boosted
-from wattcurve.models.pooled_trees import fit_pooled_trees
+from wattcurve.models.forest import fit_forest
 from wattcurve.names import HOLDOUT, PREDICTION, SEASONAL_NAIVE, SPLIT, TARGET, TRAIN
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.operators.metrics import TAIL_CUTS, mae, miss, split_errors
@@ -58,6 +58,7 @@ def _random_forest(settings: ForestSettings, usable: DataFrame) -> Predictor:
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy="all",
         seed=settings.seed,
     )
     assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol=trees.getFeaturesCol())
@@ -65,7 +66,11 @@ def _random_forest(settings: ForestSettings, usable: DataFrame) -> Predictor:
 
 
 def _randomized_trees(settings: ForestSettings, usable: DataFrame) -> Predictor:
-    return _predicting(fit_pooled_trees(usable, settings).prediction())
+    def pooled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("pool", F.lit("all zones"))
+
+    forest = fit_forest(pooled(_train_rows(usable)), settings, ["pool"])
+    return lambda rows: forest.predict(pooled(rows), [SPLIT, TARGET])
 
 
 def _boosted(settings: BoostingSettings, usable: DataFrame) -> Predictor:

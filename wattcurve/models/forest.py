@@ -1,36 +1,42 @@
 """The price model: one ensemble of extremely randomised trees per zone.
 
 Zones differ in size and price level, and each gets a model of its own. The models are rows of a
-table, so they are trained, stored and joined with their zone's rows like any other data. A large
-zone's ensemble is grown in parts by several tasks.
+table, so they are trained, stored and joined with their zone's rows like any other data.
+
+Every tree learns from all of its zone's train rows. Tasks divide a zone's trees among them if each
+can hold its rows, and else they divide the rows and add up their tallies. Both give the same trees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattcurve.models import random_trees
+from wattcurve.functions.basic import all_of
+from wattcurve.models import blocks, random_trees
 from wattcurve.models.matrices import as_matrix, as_vector
-from wattcurve.models.random_trees import Trees
+from wattcurve.models.random_trees import Growth, Profile, Trees, Walk
 from wattcurve.names import PREDICTION, STAMP, TARGET, ZONE
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.operators.lookup import lookup
-from wattcurve.session import task_count
+from wattcurve.session import run_together, stored, task_count
 from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
 
 # An ensemble gets one part, that is one task's share of its trees, per this many train rows.
 ROWS_PER_PART = 8_192
-# Beyond this many train rows, they are dealt into shards and each part learns from one shard.
-ROWS_PER_SHARD = 65_536
+MAX_PARTS = 8
+# How many ensembles whose rows are divided among tasks are grown side by side.
+_LARGE_FITS_AT_ONCE = 4
 
 PARTS_SCHEMA = """
     part int, train_rows bigint, lowest_target double, highest_target double, gains array<double>,
@@ -48,15 +54,22 @@ class Forest:
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of the rows that have a model, with ``y_pred`` and ``train_rows``.
 
-        Rows meet their model a quarter at a time, so a long history is scored by many tasks.
+        The rows of a zone meet its model once, or once per share if a task cannot hold them all.
         """
         require_columns(rows, MODEL_INPUTS, "The table to score")
-        block = [*self.key, "quarter"]
-        needed = dict.fromkeys([*block, *keep, *MODEL_INPUTS])
-        rows = rows.withColumn("quarter", F.trunc(F.to_date(STAMP), "quarter")).select(*needed)
-        # Naming the columns anew keeps the two sides of the cogroup from sharing them.
-        blocks = rows.select(block).distinct().toDF(*block)
-        models = self.parts.join(blocks, list(self.key))
+        key, block = list(self.key), [*self.key, "share"]
+        rows = rows.select(*dict.fromkeys([*key, STAMP, *keep, *MODEL_INPUTS]))
+        large = _sizes(rows, key).where(F.col("rows") > blocks.MAX_TASK_ROWS)
+        if large.isEmpty():
+            rows, models = (side.withColumn("share", F.lit(0)) for side in (rows, self.parts))
+        else:
+            large = stored(large, "large-zones")
+            shares = F.coalesce(F.ceil(F.col("rows") / blocks.BLOCK_ROWS), F.lit(1))
+            own_share, every_share = F.pmod(F.hash(STAMP), shares), F.sequence(F.lit(0), shares - 1)
+            rows = lookup(rows, large, key, "left").withColumn("share", own_share)
+            # Naming the columns anew keeps the two sides of the cogroup from sharing them.
+            models = self.parts.join(large.toDF(*large.columns), key, "left")
+            models = models.withColumn("share", F.explode(every_share))
         added = StructType.fromDDL(f"{PREDICTION} double, train_rows bigint")
         schema = StructType([*rows.select(*keep).schema, *added]).toNullable()
         arrow_schema = to_arrow_schema(schema)
@@ -112,41 +125,74 @@ def _predict(parts: pa.Table, inputs: np.ndarray) -> np.ndarray:
     return np.clip(total / trees, lowest.min(), highest.max())
 
 
-def _deal_to_parts(train: DataFrame, key: list[str], trees: int) -> DataFrame:
-    """Each train row once for every part of its ensemble that learns from it."""
-    rows = F.col("train_rows")
-    parts = F.least(F.ceil(rows / ROWS_PER_PART), F.lit(trees))
-    shards = F.least(F.ceil(rows / ROWS_PER_SHARD), parts)
-    own_parts = F.sequence(F.pmod(F.xxhash64(STAMP), shards), parts - 1, shards)
-    sizes = train.groupBy(key).agg(F.count("*").alias("train_rows"))
-    return lookup(train, sizes, key).select(
-        *key,
-        F.explode(own_parts.cast("array<int>")).alias("part"),
-        parts.alias("parts"),
-        "train_rows",
-        STAMP,
-        TARGET,
-        *MODEL_INPUTS,
+def _sizes(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(key).agg(F.count("*").alias("rows"))
+
+
+def _grown_by_trees(
+    train: DataFrame, key: list[str], settings: ForestSettings, schema: StructType
+) -> DataFrame:
+    """The ensembles whose rows a task can hold. Each part gets all rows and some of the trees."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def grow_part(rows: pa.Table) -> pa.Table:
+        [about] = rows.select([*key, "part", "parts"]).slice(0, 1).to_pylist()
+        numbers = range(about["part"], settings.trees, about["parts"])
+        target = as_vector(rows, TARGET)
+        trees, gains = random_trees.grow(as_matrix(rows), target, numbers, settings)
+        return _part(about, (len(target), target.min(), target.max()), trees, gains, arrow_schema)
+
+    parts = F.least(F.ceil(F.col("rows") / ROWS_PER_PART), F.lit(min(MAX_PARTS, settings.trees)))
+    sizes = _sizes(train, key).where(F.col("rows") <= blocks.MAX_TASK_ROWS)
+    dealt = lookup(train.select(*key, TARGET, *MODEL_INPUTS), sizes, key).withColumns(
+        {"parts": parts, "part": F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))}
     )
+    spread = dealt.drop("rows").repartition(task_count(train.sparkSession), *key, "part")
+    return spread.groupBy(*key, "part").applyInArrow(grow_part, schema)
+
+
+def _grown_by_rows(
+    train: DataFrame, settings: ForestSettings, schema: StructType, rows: int, **key_values
+) -> DataFrame:
+    """One large ensemble: a pass over its cached blocks tallies a level of all its trees."""
+    own = train.where(all_of(F.col(name) == value for name, value in key_values.items()))
+    columns = blocks.of(own.select(*MODEL_INPUTS, TARGET), rows)
+    given = columns.map(lambda block: (np.column_stack(block[:-1]), block[-1]))
+    profile = blocks.reduced(given.map(lambda block: Profile.of(*block)), Profile.merged)
+    scales = profile.scales(settings.trees)
+    groups = random_trees.groups(range(settings.trees), blocks.BLOCK_ROWS)
+    growths = [Growth(numbers, scales, settings) for numbers in groups]
+
+    def tallies(asked: list[tuple], block: tuple) -> list[np.ndarray]:
+        return [Walk(*block, trees).tallies(routes, points) for trees, routes, points in asked]
+
+    binned = given.map(lambda block: (scales.bins(block[0]), scales.in_steps(block[1])))
+    binned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while growing := [growth for growth in growths if len(growth.points)]:
+            asked = [(growth.trees, growth.routes, growth.points) for growth in growing]
+            for growth, sums in zip(growing, blocks.summed(binned, partial(tallies, asked))):
+                growth.advance(sums)
+    finally:
+        binned.unpersist()
+    about, grown = {**key_values, "part": 0}, random_trees.together(growths)
+    part = _part(about, profile[1:], *grown, to_arrow_schema(schema))
+    return stored(train.sparkSession.createDataFrame(part, schema), "large-ensemble")
+
+
+def _part(
+    about: dict, train: tuple, trees: Trees, gains: np.ndarray, schema: pa.Schema
+) -> pa.Table:
+    figures = dict(zip(("train_rows", "lowest_target", "highest_target"), train))
+    return pa.Table.from_pylist([{**about, **figures, "gains": gains, **trees._asdict()}], schema)
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings, key: Sequence[str] = (ZONE,)) -> Forest:
     """Train one ensemble per ``key``. It depends only on its own rows and the seed."""
     key = list(key)
     schema = StructType([*train.select(key).schema, *StructType.fromDDL(PARTS_SCHEMA)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def grow_part(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(STAMP)
-        [about] = rows.select([*key, "part", "parts", "train_rows"]).slice(0, 1).to_pylist()
-        count = len(range(about["part"], settings.trees, about["parts"]))
-        random = np.random.default_rng([settings.seed, about["part"]])
-        target = as_vector(rows, TARGET)
-        trees, gains = random_trees.grow(as_matrix(rows), target, count, settings, random)
-        limits = {"lowest_target": target.min(), "highest_target": target.max()}
-        record = {**about, **limits, "gains": gains, **trees._asdict()}
-        return pa.Table.from_pylist([record], arrow_schema)
-
-    dealt = _deal_to_parts(train, key, settings.trees)
-    spread = dealt.repartition(task_count(train.sparkSession), *key, "part")
-    return Forest(spread.groupBy(*key, "part").applyInArrow(grow_part, schema), key)
+    large = _sizes(train, key).where(F.col("rows") > blocks.MAX_TASK_ROWS).collect()
+    fits = [partial(_grown_by_rows, train, settings, schema, **one.asDict()) for one in large]
+    parts = run_together(train.sparkSession, *fits, at_once=_LARGE_FITS_AT_ONCE)
+    parts.append(_grown_by_trees(train, key, settings, schema))
+    return Forest(reduce(DataFrame.union, parts), key)

@@ -133,8 +133,8 @@ def fit_elastic_net(moments: Moments, l1_share: float) -> LinearFit:
             shrunk = pull - min(max(pull, -l1_share), l1_share)
             weights[at] = shrunk / (gram[at, at] + 1 - l1_share)
         if np.abs(weights - before).max() <= _CONVERGED_STEP * max(np.abs(weights).max(), 1.0):
-            break
-    return LinearFit(weights, moments)
+            return LinearFit(weights, moments)
+    raise ArithmeticError(f"Coordinate descent did not converge in {_MAX_SWEEPS} sweeps.")
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,3 +45,11 @@ def tally(marks: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int
         for cell in (256 * groups + pattern for pattern in patterns)
     ]
     return np.concatenate(np.reshape(by_pattern, (len(patterns), 2, count, 256)) @ _BITS, axis=2)
+
+
+def split_gain(left: np.ndarray, whole: np.ndarray, min_leaf_rows: int) -> np.ndarray:
+    """The squared error that splits remove, from pairs of row counts and sums."""
+    right_rows = whole[0] - left[0]
+    surplus = left[1] - left[0] * (whole[1] / np.maximum(whole[0], 1))
+    gain = surplus**2 * whole[0] / np.maximum(left[0] * right_rows, 1)
+    return np.where(np.minimum(left[0], right_rows) >= min_leaf_rows, gain, 0.0)

@@ -1,19 +1,24 @@
-"""Extremely randomised regression trees (Geurts, Ernst and Wehenkel, 2006) for one task's rows.
+"""Extremely randomised regression trees (Geurts, Ernst and Wehenkel, 2006), grown from tallies.
 
-All trees grow together, level by level, so that the work is a few large array operations.
+A node's draws follow from the seed, its tree's number and its path, and its best draw from exact
+sums over its rows. So the trees are the same however trees or rows are divided among tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from wattcurve.models.matrices import in_whole_bytes, tally, to_bins
+from wattcurve.functions.hashing import drawn
+from wattcurve.models.matrices import in_whole_bytes, split_gain, tally, to_bins
 from wattcurve.settings import ForestSettings
 
 # Split points are drawn from this many quantiles of each input, so a value fits one byte.
 _EDGES = 255
+# Quantiles are taken of values rounded up to this many bits, so that their counts stay small.
+_EDGE_BITS = 12
 # Trees times rows handled at once; this keeps the working arrays in the processor's cache.
 _CELLS_AT_ONCE = 65_536
 
@@ -45,99 +50,166 @@ class Trees(NamedTuple):
         return np.concatenate(totals)
 
 
-class _Splits(NamedTuple):
-    split_input: np.ndarray
-    last_left_bin: np.ndarray
-    left_rows: np.ndarray
-    gain: np.ndarray
-    goes_left: np.ndarray
+class Profile(NamedTuple):
+    """What must be known of all rows before growing. Profiles of parts add up to the whole's."""
 
+    value_counts: list[tuple[np.ndarray, np.ndarray]]
+    rows: int
+    lowest_target: float
+    highest_target: float
 
-def _best_random_splits(
-    bins: np.ndarray, deviation: np.ndarray, sizes: np.ndarray, min_rows: int, random
-) -> _Splits:
-    """For each node, the best of one random split per input. Rows come grouped by node.
+    @classmethod
+    def of(cls, inputs: np.ndarray, target: np.ndarray) -> Profile:
+        fraction, exponent = np.frexp(inputs.T)
+        rounded = np.ldexp(np.ceil(fraction * 2**_EDGE_BITS), exponent - _EDGE_BITS)
+        counts = [np.unique(values, return_counts=True) for values in rounded]
+        return cls(counts, len(target), target.min(), target.max())
 
-    A split point is drawn between the values of two random rows of the node rather than across
-    its whole range, so that a single absurd value cannot attract all draws.
-    """
-    nodes, width = np.arange(len(sizes)), bins.shape[1]
-    size, start = sizes[:, None], (np.cumsum(sizes) - sizes)[:, None]
-    draws = random.random((3, len(sizes), width))
-    one, other = bins.take((start + (draws[:2] * size).astype(np.intp)) * width + np.arange(width))
-    points = (one + draws[2] * (other - one.astype(np.intp))).astype(np.uint8)
-
-    below = bins <= np.repeat(points, sizes, axis=0)
-    left_rows, left_sum = tally(below, deviation, np.repeat(nodes, sizes), len(nodes))
-    right_rows = size - left_rows
-    gain = left_sum**2 * size / np.maximum(left_rows * right_rows, 1)
-    gain[np.minimum(left_rows, right_rows) < min_rows] = 0.0
-    best = gain.argmax(axis=1)
-    goes_left = below.take(np.repeat(best, sizes) + np.arange(0, below.size, width))
-    chosen = (nodes, best)
-    return _Splits(best, points[chosen], left_rows[chosen].astype(np.intp), gain[chosen], goes_left)
-
-
-def _grow_together(
-    bins: np.ndarray,
-    edges: np.ndarray,
-    target: np.ndarray,
-    count: int,
-    settings: ForestSettings,
-    random: np.random.Generator,
-) -> tuple[Trees, np.ndarray]:
-    most_leaves = min(2**settings.max_depth, max(len(target) // settings.min_leaf_rows, 1))
-    room = count * (2 * most_leaves - 1)
-    split_input, threshold = np.zeros(room, np.intp), np.full(room, np.inf)
-    left, value = np.arange(room), np.zeros(room)
-    gains = np.zeros(len(edges))
-
-    nodes, used = np.arange(count), count
-    sizes, rows = np.full(count, len(target)), np.tile(np.arange(len(target)), count)
-    for depth in range(settings.max_depth + 1):
-        value[nodes] = np.add.reduceat(target.take(rows), np.cumsum(sizes) - sizes) / sizes
-        is_open = sizes >= 2 * settings.min_leaf_rows
-        if depth == settings.max_depth or not is_open.any():
-            break
-        rows, nodes, sizes = rows[np.repeat(is_open, sizes)], nodes[is_open], sizes[is_open]
-        deviation = target.take(rows) - np.repeat(value[nodes], sizes)
-        splits = _best_random_splits(
-            bins.take(rows, axis=0), deviation, sizes, settings.min_leaf_rows, random
-        )
-        made = splits.gain > 0
-        if not made.any():
-            break
-        parents, children = nodes[made], used + 2 * np.arange(made.sum())
-        split_input[parents], left[parents] = splits.split_input[made], children
-        threshold[parents] = edges[split_input[parents], splits.last_left_bin[made]]
-        gains += np.bincount(split_input[parents], splits.gain[made], len(gains))
-
-        # All left children and then all right children: rows stay grouped without a sort.
-        moves, left_rows = np.repeat(made, sizes), splits.left_rows[made]
-        sides = (moves & splits.goes_left, moves & ~splits.goes_left)
-        rows = np.concatenate([rows.compress(side) for side in sides])
-        nodes, used = np.concatenate([children, children + 1]), used + 2 * len(children)
-        sizes = np.concatenate([left_rows, sizes[made] - left_rows])
-    columns = (column[:used] for column in (split_input, threshold, left, value))
-    return Trees(np.arange(count), *columns), gains
+    def merged(self, other: Profile) -> Profile:
+        counts = []
+        for both in zip(self.value_counts, other.value_counts):
+            values, weights = map(np.concatenate, zip(*both))
+            values, place = np.unique(values, return_inverse=True)
+            counts.append((values, np.bincount(place, weights)))
+        targets = (*self[2:], *other[2:])
+        return type(self)(counts, self.rows + other.rows, min(targets), max(targets))
+
+    def scales(self, trees: int) -> Scales:
+        ranks = np.arange(_EDGES) * self.rows // _EDGES
+        edges = [v[np.searchsorted(np.cumsum(n), ranks, "right")] for v, n in self.value_counts]
+        largest_sum = max(self.rows, trees) * max(-self.lowest_target, self.highest_target, 1.0)
+        return Scales(np.array(edges), 2.0 ** (np.frexp(largest_sum)[1] - 52))
+
+
+class Scales(NamedTuple):
+    """Each input's bin edges, and the step in whose multiples sums of targets are exact."""
+
+    edges: np.ndarray
+    step: float
+
+    def bins(self, inputs: np.ndarray) -> np.ndarray:
+        """One row of bins per row, followed by zeros, which lie below every split point."""
+        return in_whole_bytes(np.pad(to_bins(inputs, self.edges).T, [(0, 0), (0, 1)]))
+
+    def in_steps(self, values: np.ndarray) -> np.ndarray:
+        return np.rint(values / self.step) * self.step
+
+
+class Route(NamedTuple):
+    """Per open node of a level: its split, and the two open nodes it leads to, -1 for a leaf."""
+
+    split_input: np.ndarray
+    last_left_bin: np.ndarray
+    onward: np.ndarray
+
+
+class Walk:
+    """Some rows on their way down a group of trees."""
+
+    def __init__(self, bins: np.ndarray, target: np.ndarray, trees: int) -> None:
+        self._bins, self._target, self._depth = bins, target, 0
+        self._node, self._row = np.indices((trees, len(target))).reshape(2, -1)
+
+    def tallies(self, routes: Sequence[Route], points: np.ndarray) -> np.ndarray:
+        """Per open node and input: the number and the sum of the targets left of its point."""
+        for route in routes[self._depth :]:
+            cells = self._row * self._bins.shape[1] + route.split_input.take(self._node)
+            goes_right = self._bins.take(cells) > route.last_left_bin.take(self._node)
+            onward = route.onward.take(2 * self._node + goes_right)
+            self._node, self._row = onward[onward >= 0], self._row[onward >= 0]
+        self._depth = len(routes)
+        below = self._bins.take(self._row, axis=0) <= points.take(self._node, axis=0)
+        return tally(below, self._target.take(self._row), self._node, len(points))
+
+
+class Growth:
+    """A group of trees that get a level deeper with each tally of the ``points`` they drew."""
+
+    def __init__(self, numbers: Sequence[int], scales: Scales, settings: ForestSettings) -> None:
+        self.trees, self._scales, self._settings = len(numbers), scales, settings
+        self.routes: list[Route] = []
+        self.gains = np.zeros(len(scales.edges))
+        room = self.trees * (2 ** (settings.max_depth + 1) - 1)
+        self._split_input, self._threshold = np.zeros(room, np.intp), np.full(room, np.inf)
+        self._left, self._value, self._used = np.arange(room), np.zeros(room), self.trees
+
+        self._open = np.arange(self.trees)
+        self._seeds = drawn(np.array([settings.seed], np.uint64), np.array(numbers))[0]
+        self._first = np.zeros((self.trees, len(self.gains)), np.int32)
+        self._stop = np.full_like(self._first, _EDGES)
+        self._draw()
+
+    def _draw(self) -> None:
+        """One point per open node and input, among those that may still split it."""
+        shares = (drawn(self._seeds, 2 + np.arange(len(self.gains))) >> 48).astype(np.int32)
+        points = self._first + (shares * np.maximum(self._stop - self._first, 0) >> 16)
+        points = np.pad(points.clip(max=_EDGES - 1), [(0, 0), (0, 1)])
+        self.points = in_whole_bytes(points.astype(np.uint8))
+
+    def advance(self, tallies: np.ndarray) -> None:
+        """Split each open node at its best point. One without any draws again at the next level."""
+        inputs, fewest = len(self.gains), self._settings.min_leaf_rows
+        below, whole = tallies[..., :inputs], tallies[..., inputs]
+        nodes, points = np.arange(len(self._open)), self.points[:, :inputs].astype(np.int32)
+        gain = split_gain(below, whole[..., None], fewest) * (self._settings.max_depth > 0)
+        best = gain.argmax(axis=1)
+        made, point = gain[nodes, best] > 0, points[nodes, best]
+        self.gains += np.bincount(best, gain[nodes, best], inputs)
+
+        children, parents = np.repeat(self._open[:, None], 2, axis=1), self._open[made]
+        children[made] = self._used + np.arange(2 * len(parents)).reshape(-1, 2)
+        self._used += 2 * len(parents)
+        self._split_input[parents], self._left[parents] = best[made], children[made, 0]
+        self._threshold[parents] = self._scales.edges[best[made], point[made]]
+        left = np.where(made, below[:, nodes, best], whole)
+        rows, total = np.stack([left, whole - left], axis=2)
+        self._value[children[rows > 0]] = self._scales.in_steps(total[rows > 0] / rows[rows > 0])
+
+        # A point that left too few rows on one side rules out all beyond it, here and below.
+        first = np.where(below[0] < fewest, points + 1, self._first)
+        stop = np.where(whole[0, :, None] - below[0] < fewest, points, self._stop)
+        first, stop = np.stack([first, first], axis=1), np.stack([stop, stop], axis=1)
+        stop[made, 0, best[made]], first[made, 1, best[made]] = point[made], point[made] + 1
+
+        is_open = (rows >= 2 * fewest) & (len(self.routes) + 1 < self._settings.max_depth)
+        onward = np.where(is_open.ravel(), is_open.cumsum() - 1, -1)
+        self.routes.append(Route(best, np.where(made, point, _EDGES).astype(np.uint8), onward))
+        self._open, self._seeds = children[is_open], drawn(self._seeds, np.arange(2))[is_open]
+        self._first, self._stop = first[is_open], stop[is_open]
+        self._draw()
+
+    def result(self) -> Trees:
+        columns = self._split_input, self._threshold, self._left, self._value
+        return Trees(np.arange(self.trees), *(column[: self._used] for column in columns))
+
+
+def groups(numbers: Sequence[int], rows: int) -> list[Sequence[int]]:
+    """The tree numbers in groups that are best grown together on this many rows."""
+    size = max(_CELLS_AT_ONCE // rows, 1)
+    return [numbers[first : first + size] for first in range(0, len(numbers), size)]
+
+
+def together(growths: Iterable[Growth]) -> tuple[Trees, np.ndarray]:
+    """The trees of finished groups, and the squared error that each input removed."""
+    parts, gains, offset = [], 0.0, 0
+    for growth in growths:
+        trees = growth.result()
+        parts.append(trees._replace(roots=trees.roots + offset, left=trees.left + offset))
+        gains, offset = gains + growth.gains, offset + len(trees.left)
+    return Trees(*map(np.concatenate, zip(*parts))), gains
 
 
 def grow(
-    inputs: np.ndarray,
-    target: np.ndarray,
-    count: int,
-    settings: ForestSettings,
-    random: np.random.Generator,
+    inputs: np.ndarray, target: np.ndarray, numbers: Sequence[int], settings: ForestSettings
 ) -> tuple[Trees, np.ndarray]:
-    """Grow ``count`` trees on all rows; also return the squared error that each input removed."""
-    edges = np.sort(inputs.T)[:, np.arange(_EDGES) * len(target) // _EDGES]
-    bins = in_whole_bytes(to_bins(inputs, edges).T)
-    at_once = max(_CELLS_AT_ONCE // len(target), 1)
-    groups, gains, offset = [], np.zeros(len(edges)), 0
-    for grown in range(0, count, at_once):
-        number = min(at_once, count - grown)
-        trees, gained = _grow_together(bins, edges, target, number, settings, random)
-        groups.append(trees._replace(roots=trees.roots + offset, left=trees.left + offset))
-        gains += gained
-        offset += len(trees.left)
-    return Trees(*map(np.concatenate, zip(*groups))), gains
+    """Grow the trees of these numbers on rows that are all at hand; see :func:`together`."""
+    scales = Profile.of(inputs, target).scales(settings.trees)
+    bins, target = scales.bins(inputs), scales.in_steps(target)
+
+    def grown(group: Sequence[int]) -> Growth:
+        growth, walk = Growth(group, scales, settings), Walk(bins, target, len(group))
+        while len(growth.points):
+            growth.advance(walk.tallies(growth.routes, growth.points))
+        return growth
+
+    return together(map(grown, groups(numbers, len(target))))

@@ -78,12 +78,12 @@ class Settings:
 
     ``run_date`` heads the reports and defaults to today. ``forecast_date`` is the delivery day
     that the curve view shows and defaults to each zone's first holdout day. The model experiment
-    fits ``candidates_at_once`` side by side; at 1 it is slower, but their times are comparable.
+    fits ``candidates_at_once`` side by side; above 1, their times include waiting for each other.
     """
 
     run_date: date | None = None
     forecast_date: date | None = None
-    candidates_at_once: int = 8
+    candidates_at_once: int = 1
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
     signal: SignalSettings = SignalSettings()
