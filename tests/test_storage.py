@@ -10,11 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import hourly, written_json, written_text
+from wattcurve.plans.quality import gap_runs
+from wattcurve.run import Run
 from wattcurve.session import shared_folder
 from wattcurve.sources import tables
 from wattcurve.sources.keyed_table import KeyedTable
-from wattcurve.sources.series_store import series_store
+from wattcurve.sources.series_store import by_zone_and_series, series_store
 from wattcurve.sources.workspace import Workspace
+from wattcurve.streaming.upkeep import Upkeep
 
 SCHEMA = "id int, text string"
 
@@ -43,7 +46,7 @@ def test_merges_put_and_delete_keys(spark, tmp_path, rows, file_format, max_chan
     table.merge(rows({}))
     assert content(table) == {1: None, 2: "back", 3: "c"}
     assert {row["id"] for row in table.keys_merged_since(1).collect()} == {2, 4}
-    assert any(tmp_path.glob("snapshot-*")) == (max_changes == 2)
+    assert any(tmp_path.glob("folded-*")) == (max_changes == 2)
 
     table.replace(rows({9: "z"}))
     assert content(table) == {9: "z"}
@@ -52,7 +55,7 @@ def test_merges_put_and_delete_keys(spark, tmp_path, rows, file_format, max_chan
 def test_an_unfinished_write_is_ignored_and_then_redone(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.merge(rows({1: "a"}))
-    unfinished = tmp_path / "changes-00000002"
+    unfinished = tmp_path / "changes-2-2"
     unfinished.mkdir()
     # Deliberately not Parquet: made up to look like a write that was cut off.
     (unfinished / "part-00000.parquet").write_text("cut off")
@@ -62,6 +65,52 @@ def test_an_unfinished_write_is_ignored_and_then_redone(spark, tmp_path, rows):
     assert content(table) == {1: "a", 2: "b"}
 
 
+def test_folding_changes_nothing_that_a_read_returns(spark, tmp_path, rows):
+    def table(seed: dict) -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], rows(seed), max_changes=2)
+
+    for number in range(1, 6):
+        table({0: "given"}).merge(rows({number: "merged"}), deleted=rows({number - 2: None}))
+
+    assert sorted(path.name for path in tmp_path.glob("folded-*")) == [
+        *("folded-1-2", "folded-1-4", "folded-3-4")
+    ]
+    later = table({0: "given", 9: "given later"}).read(with_version=True)
+    assert sorted(later.collect()) == [(4, "merged", 4), (5, "merged", 5), (9, "given later", 0)]
+
+
+def test_a_stream_sees_only_complete_writes(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"])
+    table.merge(rows({1: "a"}))
+    table.merge(rows({2: "b"}))
+    rows({3: "never committed"}).write.parquet(f"{table.path}/changes-3-3")
+
+    seen = []
+    upkeep = Upkeep(Run(spark, "unused", tmp_path), "copy")
+    commits = table.stream_commits(1)
+    upkeep.follow(commits, lambda batch: seen.extend(table.written_by(batch).collect()))
+    assert [row["text"] for row in seen] == ["a", "b"]
+
+
+def test_series_are_stored_in_order_across_many_files(spark, tmp_path):
+    given = [
+        row
+        for zone_id in (3, 1, 2)
+        for name in ("wind", "load")
+        for row in hourly(name, [1.0] * 5_000, zone_id=zone_id)
+    ]
+    shuffled = tables.small_table(spark, given, tables.SCHEMAS["hourly_series"]).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        Workspace(spark, tmp_path).save("series", by_zone_and_series(shuffled))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+    files = sorted((tmp_path / "series").glob("part-*"))
+    written = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) == 8 and written == sorted(given)
+
+
 def test_the_series_store_refuses_a_repeated_stamp(spark, tmp_path):
     def series(values):
         return tables.small_table(spark, hourly("load", values), tables.SCHEMAS["hourly_series"])
@@ -115,7 +164,21 @@ def test_workspaces_default_to_new_folders_in_the_shared_folder(spark):
     assert one.root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_without_checkpoints(master: str, warehouse: str) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local", "file:/w"), ("yarn", "hdfs://w")])
+def test_the_warehouse_stands_in_for_the_shared_folder(master, warehouse):
+    assert shared_folder(session_without_checkpoints(master, warehouse)) == warehouse
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+        shared_folder(session_without_checkpoints("yarn", "file:/w"))
+
+
+def test_a_job_that_only_reads_needs_no_shared_folder(spark, tiny_dir, monkeypatch):
+    monkeypatch.delattr("wattcurve.session.shared_folder")
+    assert not gap_runs(spark, tiny_dir).isEmpty()

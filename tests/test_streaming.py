@@ -1,5 +1,7 @@
 """Arrival order, batch sizes, repeats and restarts must not change a stream's final table."""
 
+from datetime import date
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,8 @@ from wattcurve.jobs import JOBS
 from wattcurve.plans import features, ingestion, modelling
 from wattcurve.settings import ForestSettings, Settings, StreamSettings
 from wattcurve.sources.keyed_table import KeyedTable
+from wattcurve.sources.tables import small_table
+from wattcurve.streaming.monitoring import months_to_redo
 from wattcurve.streaming.scoring import stream_price_scoring
 
 STREAMED_TABLES = {
@@ -75,3 +79,14 @@ def test_streamed_scores_follow_the_feature_table(spark, awkward_dir, tmp_path):
     features.build_features(spark, awkward_dir, **options)
     counts.append(streamed_rows())
     assert len(set(counts)) == 3
+
+
+def test_a_late_load_row_redoes_only_the_months_within_reach(spark):
+    rows = [744, 600, 71, 720, 670, 744, 744, 744]
+    months = [(date(2024, n, 1), zone, size) for n, size in enumerate(rows, 1) for zone in (1, 2)]
+    sizes = small_table(spark, months, "delivery_month date, zone_id bigint, row_count bigint")
+    redone = months_to_redo(sizes, sizes.where("zone_id = 1 AND month(delivery_month) = 4"))
+    assert {(zone, day.month): is_affected for day, zone, is_affected in redone.collect()} == {
+        **{(1, month): False for month in (2, 3)},
+        **{(1, month): True for month in (4, 5, 6)},
+    }

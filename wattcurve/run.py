@@ -44,7 +44,7 @@ class Run:
 
     @cached_property
     def store(self) -> KeyedTable:
-        """The stored series. They start as the ``hourly_series`` input, or empty without one."""
+        """The ``hourly_series`` input, if any, as it is now, beneath what syncs have changed."""
         return series_store(self.workspace, self.table("hourly_series", missing_ok=True))
 
     @cached_property

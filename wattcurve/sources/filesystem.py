@@ -26,16 +26,43 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _located(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(matching_paths(spark, literal(path)))
+    return has_match(spark, literal(path))
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def signature(spark: SparkSession, path: str) -> list[int] | None:
+    """Figures that change when a file or folder does: files, bytes and time. None if absent."""
     file_system, located = _located(spark, path)
-    file_system.create(located).close()
+    if not file_system.exists(located):
+        return None
+    content, status = file_system.getContentSummary(located), file_system.getFileStatus(located)
+    return [content.getFileCount(), content.getLength(), status.getModificationTime()]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = _located(spark, path)
     with closing(file_system.create(located)) as stream:
         stream.write(content)
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    write_bytes(spark, f"{folder}/_{name}", content)
+    file_system, hidden = _located(spark, f"{folder}/_{name}")
+    if not file_system.rename(hidden, _located(spark, path)[1]):
+        raise OSError(f"Could not publish {path}; is there a second writer?")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, which is empty if there is no such file."""
+    file_system, located = _located(spark, path)
+    if not file_system.exists(located):
+        return b""
+    with closing(file_system.open(located)) as stream:
+        return bytes(stream.readAllBytes())

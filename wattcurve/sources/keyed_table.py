@@ -1,38 +1,56 @@
 """Upserts into plain files that stay readable whenever a job stops.
 
-A merge writes only its rows, to a new folder ``changes-N``. A snapshot of the whole table goes to
-whichever of ``rows-0`` and ``rows-1`` is not in use, and ``snapshot-N`` then marks the switch. A
-write counts once its marker exists, so readers never see half of one. There must be one writer
-at a time.
+A merge writes only its rows, to a new folder of changes. Many such folders are folded into one,
+which leaves the rows beneath them untouched. A whole new table goes to whichever of ``rows-0`` and
+``rows-1`` is not in use. A write counts once it has a file under ``commits``, so no reader, in
+batch or stream, sees half of one. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.operators.ranking import first_per_key
 from wattcurve.sources import filesystem, tables
-from wattcurve.sources.filesystem import SUCCESS_MARKER
 from wattcurve.sources.workspace import FORMAT_OPTIONS, overwriting
 
 VERSION = "table_version"
 DELETED = "is_deleted"
 
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
+
+
+class _Commit(NamedTuple):
+    """A complete write, which stands for the versions from ``first`` through ``last``."""
+
+    first: int
+    last: int
+    kind: str
+
+    @classmethod
+    def named(cls, path: str) -> _Commit:
+        kind, first, last = path.rpartition("/")[2].split("-")
+        return cls(int(first), int(last), kind)
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}-{self.first}-{self.last}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key.
 
-    ``seed`` is what the table holds before its first write, and is not copied by a merge; rows
-    of it that share a key must be copies. ``layout`` arranges rows for writing and defaults to key
-    order within each file. After ``max_changes`` merges the changes are folded into a new
-    snapshot, which keeps reads cheap.
+    ``seed`` lies beneath all merges until the table is replaced. It is never copied, so rows that
+    it gains later show at once; its rows that share a key must be copies. ``layout`` arranges rows
+    for writing and defaults to key order within each file. Whenever there are ``max_changes``
+    folders of equally many merges, they are folded into one, which keeps reads cheap.
     """
 
     spark: SparkSession
@@ -46,26 +64,26 @@ class KeyedTable:
 
     @property
     def version(self) -> int:
-        """The number of the last complete write; 0 before the first."""
-        return max([self.snapshot_version, *self._completed("changes")])
+        """The number of the last merge or replacement; 0 before the first."""
+        return max((commit.last for commit in self._commits()), default=0)
 
     @property
     def snapshot_version(self) -> int:
-        """The version of the last snapshot, which supersedes all rows written before it."""
-        return max(self._completed("snapshot"), default=0)
+        """The version of the last replacement, which supersedes all rows written before it."""
+        return max((commit.last for commit in self._commits(_SNAPSHOT)), default=0)
 
     def read(self, *, with_version: bool = False, with_copies: bool = False) -> DataFrame:
         """The current rows, optionally with the version that last wrote each of them.
 
         Readers that do not mind the seed's repeated rows save a shuffle ``with_copies``.
         """
-        if snapshots := self._completed("snapshot"):
-            rows = self._load([self._snapshot_folder(len(snapshots))])
+        if snapshot := self.snapshot_version:
+            rows = self._load([self._snapshot_folder()])
         else:
             seed = self._empty if self.seed is None else self.seed
             rows = self._marked(seed if with_copies else seed.distinct(), 0)
-        if changes := self._changes_after(max(snapshots, default=0)):
-            changed = self._load(changes)
+        if changes := self._changes_after(snapshot):
+            changed = self._load_changes(changes)
             latest = changed if len(changes) == 1 else self.latest(changed)
             untouched = rows.join(changed, self.key, "left_anti")
             rows = latest.where(~F.col(DELETED)).unionByName(untouched)
@@ -74,42 +92,42 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
         version = self.version + 1
-        folder = self._snapshot_folder(len(self._completed("snapshot")) + 1)
-        written = self._write(self._marked(rows, version), folder)
-        filesystem.touch(self.spark, f"{self.path}/snapshot-{version}/{SUCCESS_MARKER}")
-        return written
+        commit = _Commit(version, version, _SNAPSHOT)
+        return self._write(self._marked(rows, version), commit, self._snapshot_folder(ahead=1))
 
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` and remove the keys of ``deleted`` in one step; return the rows as written.
 
         No key may occur twice in the two together.
         """
-        if self.seed is None and self.version == 0:
-            return self.replace(rows)
-        if self.version - self.snapshot_version >= self.max_changes:
-            self.compact()
         version = self.version + 1
+        if self.seed is None and version == 1:
+            return self.replace(rows)
+        self._fold_if_due()
         changes = self._marked(rows, version)
         if deleted is not None:
             blanks = self._empty.unionByName(deleted.select(self.key), allowMissingColumns=True)
             changes = changes.unionByName(self._marked(blanks, version, deleted=True))
-        return self._write(changes, f"{self.path}/changes-{version}")
-
-    def compact(self) -> None:
-        """Fold the seed and all changes into a new snapshot."""
-        self.replace(self.read() if self.layout else self.read().repartitionByRange(*self.key))
+        return self._write(changes, _Commit(version, version, _CHANGES))
 
     def keys_merged_since(self, version: int) -> DataFrame:
         """The keys that merges after ``version`` have put or deleted, possibly repeated."""
-        changes = self._changes_after(version)
-        return (self._load(changes) if changes else self._empty).select(self.key)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every row written to the table, with its version and deletion mark, as it arrives."""
-        reader = tables.stream_reader(self.spark, self._file_schema, files_per_batch)
-        # The only files that can vanish are those of a superseded snapshot.
-        reader = reader.option("ignoreMissingFiles", True)
-        return reader.load(f"{filesystem.literal(self.path)}/*-*", self.file_format)
+        changed = self._load_changes(self._changes_after(version))
+        return changed.where(F.col(VERSION) > version).select(self.key)
+
+    def stream_commits(self, commits_per_batch: int | None = None) -> DataFrame:
+        """A stream with a row for every complete merge or replacement; see :meth:`written_by`."""
+        reader = tables.stream_reader(self.spark, "name string", commits_per_batch)
+        return reader.text(f"{filesystem.literal(self.path)}/commits/{{{_SNAPSHOT},{_CHANGES}}}-*")
+
+    def written_by(self, commits: DataFrame) -> DataFrame:
+        """The rows of a batch of commits, with version and deletion mark, unless superseded."""
+        snapshot = self.snapshot_version
+        named = [_Commit.named(row["name"]) for row in commits.collect()]
+        folders = [f"{self.path}/{commit.name}" for commit in named if commit.last > snapshot]
+        if any(commit.last == snapshot for commit in named):
+            folders.append(self._snapshot_folder())
+        return self._load(folders)
 
     def latest(self, written_rows: DataFrame) -> DataFrame:
         """The newest version of each key among rows written to this table."""
@@ -117,9 +135,13 @@ class KeyedTable:
 
     def check_layout(self) -> None:
         """Fail if the current snapshot lacks a declared column."""
-        if snapshots := self._completed("snapshot"):
-            files = self.spark.read.load(self._snapshot_folder(len(snapshots)), self.file_format)
-            tables.require_columns(files, self._empty.columns, f"Table {self.path}")
+        tables.require_columns(self.snapshot_files(), self._empty.columns, f"Table {self.path}")
+
+    def snapshot_files(self) -> DataFrame:
+        """The current snapshot with the columns that its files really have; empty without one."""
+        if not self.snapshot_version:
+            return self._empty
+        return self.spark.read.load(self._snapshot_folder(), self.file_format)
 
     @property
     def _file_schema(self) -> str:
@@ -129,16 +151,31 @@ class KeyedTable:
     def _empty(self) -> DataFrame:
         return tables.empty_table(self.spark, self.schema)
 
-    def _completed(self, kind: str) -> list[int]:
-        pattern = f"{filesystem.literal(self.path)}/{kind}-[0-9]*/{SUCCESS_MARKER}"
-        markers = filesystem.matching_paths(self.spark, pattern)
-        return [int(re.findall(r"\d+", marker)[-1]) for marker in markers]
-
-    def _changes_after(self, version: int) -> list[str]:
-        return [f"{self.path}/changes-{n}" for n in self._completed("changes") if n > version]
-
-    def _snapshot_folder(self, count: int) -> str:
-        return f"{self.path}/rows-{count % 2}"
+    def _commits(self, kind: str = "[a-z]*") -> list[_Commit]:
+        pattern = f"{filesystem.literal(self.path)}/commits/{kind}-*"
+        return sorted(map(_Commit.named, filesystem.matching_paths(self.spark, pattern)))
+
+    def _changes_after(self, version: int) -> list[_Commit]:
+        """The fewest commits that hold all later merges, oldest first."""
+        chosen = []
+        merges = (commit for commit in self._commits() if commit.kind != _SNAPSHOT)
+        for commit in sorted(merges, key=lambda commit: (commit.first, -commit.last)):
+            if commit.last > version:
+                chosen.append(commit)
+                version = commit.last
+        return chosen
+
+    def _fold_if_due(self) -> None:
+        changes = self._changes_after(self.snapshot_version)[-self.max_changes :]
+        spans = {commit.last - commit.first for commit in changes}
+        if len(changes) == self.max_changes > 1 and len(spans) == 1:
+            rows = self.latest(self._load_changes(changes))
+            commit = _Commit(changes[0].first, changes[-1].last, _FOLDED)
+            self._write(rows if self.layout else rows.repartitionByRange(*self.key), commit)
+            self._fold_if_due()
+
+    def _snapshot_folder(self, ahead: int = 0) -> str:
+        return f"{self.path}/rows-{(len(self._commits(_SNAPSHOT)) + ahead) % 2}"
 
     def _marked(self, rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
         marks = {VERSION: F.lit(version), DELETED: F.lit(deleted)}
@@ -148,7 +185,12 @@ class KeyedTable:
         options = FORMAT_OPTIONS[self.file_format]
         return self.spark.read.load(folders, self.file_format, self._file_schema, **options)
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+    def _load_changes(self, commits: list[_Commit]) -> DataFrame:
+        return self._load([f"{self.path}/{commit.name}" for commit in commits])
+
+    def _write(self, rows: DataFrame, commit: _Commit, folder: str | None = None) -> DataFrame:
+        folder = folder or f"{self.path}/{commit.name}"
         arranged = self.layout(rows) if self.layout else rows.sortWithinPartitions(self.key)
         overwriting(arranged, self.file_format).save(folder)
+        filesystem.publish(self.spark, f"{self.path}/commits/{commit.name}", commit.name.encode())
         return self._load([folder]).where(~F.col(DELETED)).drop(DELETED, VERSION)

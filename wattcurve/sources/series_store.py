@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcurve.names import POINT_KEY, SERIES, SERIES_KEY, STAMP, ZONE
+from wattcurve.names import POINT_KEY, SERIES, STAMP, ZONE
 from wattcurve.sources.keyed_table import KeyedTable
 from wattcurve.sources.tables import SCHEMAS
 from wattcurve.sources.workspace import Workspace
@@ -16,21 +16,22 @@ SERIES_STORE = "store/series"
 def by_zone_and_series(rows: DataFrame) -> DataFrame:
     """Arrange rows for storage by zone and series, in UTC order; a repeated stamp fails the job.
 
-    Series are spread by quarter, so a long one is written by many tasks. The check rides on the
-    sort that the layout needs anyway, and it fails before anything is committed.
+    Files hold consecutive ranges, so readers can skip them by zone, and a long series is written
+    by many tasks. The check rides on the sort, and it fails before anything is committed.
     """
-    in_order = Window.partitionBy(*SERIES_KEY, "quarter").orderBy(STAMP)
+    copy_number = F.row_number().over(Window.partitionBy(*POINT_KEY).orderBy(STAMP))
     complaint = F.concat_ws(" ", F.lit("Repeated UTC stamp in zone"), ZONE, SERIES, STAMP)
     return (
-        rows.withColumn("quarter", F.trunc(F.to_date(STAMP), "quarter"))
-        .withColumn("previous", F.lag(STAMP).over(in_order))
-        .where(F.assert_true(~F.col("previous").eqNullSafe(F.col(STAMP)), complaint).isNull())
-        .drop("quarter", "previous")
+        rows.repartitionByRange(*POINT_KEY)
+        .withColumn("copy_number", copy_number)
+        .where(F.assert_true(F.col("copy_number") == 1, complaint).isNull())
+        .drop("copy_number")
+        .sortWithinPartitions(POINT_KEY)
     )
 
 
 def series_store(workspace: Workspace, given: DataFrame) -> KeyedTable:
-    """The workspace's series table, which starts out as the ``given`` rows."""
+    """The workspace's series table: the ``given`` rows with all that syncs have changed."""
     return KeyedTable(
         workspace.spark,
         workspace.path(SERIES_STORE),

@@ -97,6 +97,10 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return filesystem.exists(spark, _path(folder, name))
 
 
+def signature(spark: SparkSession, folder: str, name: str) -> list[int] | None:
+    return filesystem.signature(spark, _path(folder, name))
+
+
 def read_table(
     spark: SparkSession, folder: str, name: str, *, missing_ok: bool = False
 ) -> DataFrame:

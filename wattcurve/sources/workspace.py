@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from threading import Lock
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +27,7 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "escape": '"'},
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
 }
+READ_ERRORS = (PySparkException, Py4JJavaError)
 _BULKY_ROWS_PER_FILE = 128
 
 
@@ -65,6 +70,24 @@ class Workspace:
             return False
         return filesystem.exists(self.spark, f"{self.path(name)}/{filesystem.SUCCESS_MARKER}")
 
+    def has_files(self, name: str) -> bool:
+        """Whether the output is complete and holds more than its completion marker."""
+        pattern = f"{filesystem.literal(self.path(name))}/[^_.]*"
+        return self.has(name) and filesystem.has_match(self.spark, pattern)
+
+    def has_rows(self, name: str, file_format: str) -> bool:
+        """Whether the output is complete and a first row of it can be read."""
+        try:
+            return self.has_files(name) and not self.load(name, None, file_format).isEmpty()
+        except READ_ERRORS:
+            return False
+
+    def written_at(self, name: str) -> datetime:
+        """When the output was completed, in UTC."""
+        marker = f"{self.path(name)}/{filesystem.SUCCESS_MARKER}"
+        *_, millis = filesystem.signature(self.spark, marker)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
     def load(
         self, name: str, schema: StructType | str | None = None, file_format: str = "parquet"
     ) -> DataFrame:
@@ -99,6 +122,13 @@ class Workspace:
         ordered = shares.sortWithinPartitions(ZONE, *order).select(ZONE, *columns)
         overwriting(ordered, file_format).partitionBy(ZONE).save(self.path(name))
 
+    def note(self, name: str) -> dict:
+        """The few facts last noted under this name; none if there are none."""
+        return json.loads(filesystem.read_bytes(self.spark, self.path(f"{name}.json")) or "{}")
+
+    def save_note(self, name: str, **facts) -> None:
+        filesystem.write_bytes(self.spark, self.path(f"{name}.json"), json.dumps(facts).encode())
+
     def report(self, name: str, findings: DataFrame, level: int = logging.ERROR) -> DataFrame:
         """Write findings to ``reports/<name>`` and log if there are any; the job goes on."""
         folder = f"reports/{name}"

@@ -43,12 +43,13 @@ def stream_upsert(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     run = Run(spark, data_dir, **options)
     upkeep = Upkeep(run, "prices")
     stored = with_month(of_series(run.store.read(with_copies=True), [PRICES]), STAMP)
-    # Stored rows have no pull, and a null ranks behind every pull.
     seed = tables.empty_table(spark, _WINNER_SCHEMA).unionByName(stored, allowMissingColumns=True)
     prices = upkeep.table("current", _WINNER_SCHEMA, _WINNER_KEY, seed=seed)
+    # Any point beats a stored row, so a batch need only look at the points merged before it.
+    merged_points = upkeep.table("current", _WINNER_SCHEMA, _WINNER_KEY)
 
     def apply(points: DataFrame) -> None:
-        prices.merge(_new_winners(prices, points))
+        prices.merge(_new_winners(merged_points, points))
 
     upkeep.follow(_arriving_points(run, [PRICES]), apply)
     return prices.read().select(ZONE, STAMP, VALUE, "pulled_at", "request_id")

@@ -25,16 +25,21 @@ _ERROR_SCHEMA = """
     n_samples bigint, mae double, rmse double"""
 
 
-def _months_to_redo(sizes: DataFrame, touched: DataFrame) -> DataFrame:
-    """The months of each touched zone whose alerts may change, and those that they look back on."""
-    since = touched.groupBy(ZONE).agg(F.min(MONTH).alias("since"))
-    later = Window.partitionBy(ZONE).orderBy(F.desc(MONTH))
-    lead_in = F.when(~F.col("is_affected"), F.col("row_count")).otherwise(0)
+def months_to_redo(sizes: DataFrame, touched: DataFrame) -> DataFrame:
+    """The months whose windows reach a touched one (``is_affected``), and those that they reach."""
+    in_order = Window.partitionBy(ZONE).orderBy(MONTH)
+    backwards = Window.partitionBy(ZONE).orderBy(F.desc(MONTH))
+    first_row, last_row = F.col("last_row") - F.col("row_count") + 1, F.col("last_row")
+    last_touched_row = F.max(F.when(F.col("is_touched"), last_row)).over(in_order)
+    next_affected_row = F.min(F.when(F.col("is_affected"), first_row)).over(backwards)
     return (
-        sizes.join(since, ZONE)
-        .withColumn("is_affected", F.col(MONTH) >= F.col("since"))
-        .withColumn("nearer_rows", F.sum(lead_in).over(later) - lead_in)
-        .where(F.col("nearer_rows") < outliers.ROLLING_ROWS)
+        sizes.join(touched, ZONE, "left_semi")
+        .join(touched.select(*_ZONE_MONTH, F.lit(True).alias("is_touched")), _ZONE_MONTH, "left")
+        .withColumn("last_row", F.sum("row_count").over(in_order))
+        .withColumn("is_affected", first_row - last_touched_row < outliers.ROLLING_ROWS)
+        .withColumn("is_needed", next_affected_row - last_row < outliers.ROLLING_ROWS)
+        .where("is_needed")
+        .select(*_ZONE_MONTH, F.coalesce("is_affected", F.lit(False)).alias("is_affected"))
     )
 
 
@@ -57,7 +62,7 @@ def stream_load_outliers(spark: SparkSession, data_dir: str, **options) -> DataF
         if not alerts.version:
             alerts.replace(_alerts(history.read()))
             return
-        months = upkeep.folder.save("months_to_redo", _months_to_redo(sizes.read(), touched))
+        months = upkeep.folder.save("months_to_redo", months_to_redo(sizes.read(), touched))
         affected = months.where("is_affected").select(_ZONE_MONTH)
         redone = _alerts(stored_groups(history, months, _ZONE_MONTH))
         before = stored_groups(alerts, affected, _ZONE_MONTH)

@@ -28,8 +28,8 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
     forest, bands = modelling.load_forest(run), modelling.load_bands(run)
     predictions = upkeep.table("current", _PREDICTION_SCHEMA, FEATURE_KEY)
 
-    def apply(written: DataFrame) -> None:
-        holdout = features.latest(with_split(written, run.zones, HOLDOUT))
+    def apply(commits: DataFrame) -> None:
+        holdout = features.latest(with_split(features.written_by(commits), run.zones, HOLDOUT))
         holdout = holdout.withColumnRenamed(VERSION, "feature_version")
         # A rebuild of the feature table voids all earlier rows, also those it no longer has.
         is_void = F.col("feature_version") < features.snapshot_version
@@ -41,5 +41,5 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
         scored = forest.predict(holdout.where(is_usable), kept)
         predictions.merge(with_bands(scored, bands, modelling.BAND_KEY), deleted=gone)
 
-    upkeep.follow(features.stream(run.settings.stream.files_per_batch), apply)
+    upkeep.follow(features.stream_commits(run.settings.stream.files_per_batch), apply)
     return predictions.read().drop("feature_version")
