@@ -67,6 +67,27 @@ def heavy_zone_rows(spark):
     spark.conf.unset(HEAVY_ZONE_ROWS_SETTING)
 
 
+@pytest.fixture
+def executed_plans(spark):
+    """Runs a job to its end, and gives the physical plan of every query that it made."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    def plans(job, *arguments) -> list[str]:
+        spark.range(1).collect()
+        first = latest() + 1
+        job(spark, *arguments).collect()
+        numbers = range(first, latest() + 1)
+        return [executions.execution(number).get().physicalPlanDescription() for number in numbers]
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture(scope="session")
 def finished_jobs() -> dict:
     return {}

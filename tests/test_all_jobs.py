@@ -11,7 +11,12 @@ from wattcurve import cli
 from wattcurve.jobs import JOBS
 from wattcurve.settings import ForestSettings, Settings
 
-ROWS_WITHOUT_DATA = {"run_all_stages": 1, "compare_models": 8}
+ROWS_WITHOUT_DATA = {
+    "run_all_stages": 1,
+    "archive_finished_run": 1,
+    "check_run_outputs": 11,
+    "compare_models": 8,
+}
 
 
 @pytest.fixture(scope="module")

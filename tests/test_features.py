@@ -1,7 +1,11 @@
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import (
+    arrow_table,
     assert_same_rows,
     at,
     column,
@@ -13,8 +17,9 @@ from tests.helpers import (
 )
 from wattcurve.operators.features import feature_rows
 from wattcurve.operators.leakage import forbid_late_features
-from wattcurve.plans import evaluation, features, ingestion
+from wattcurve.plans import evaluation, features, ingestion, modelling
 from wattcurve.run import Run
+from wattcurve.settings import ForestSettings, Settings
 
 STAMP = "delivery_start_utc"
 
@@ -69,3 +74,52 @@ def test_refreshing_equals_rebuilding(spark, awkward_dir, tmp_path):
     assert refresh() == 0
     ingestion.upsert_revisions(spark, awkward_dir, output_dir=tmp_path)
     assert refresh() > 0
+
+
+def assert_equals_a_rebuild(spark, data: str, output) -> None:
+    run = Run(spark, data, output)
+    assert_same_rows(features.feature_table(run).read(), feature_rows(run.panel))
+
+
+def test_refreshing_follows_zones_and_given_series(spark, tmp_path):
+    prices = [row for n in (1, 2, 3, 4) for row in hourly("da_prices", [5.0] * 30, zone_id=n)]
+    zones = [zone(1), zone(2), zone(3)]
+    data = write_tables(tmp_path / "data", market_zones=zones, hourly_series=prices)
+    features.build_features(spark, data, output_dir=tmp_path)
+
+    def refreshed(table: str, rows: list[tuple]) -> dict:
+        pq.write_table(arrow_table(table, rows), f"{data}/{table}.parquet")
+        changes = features.refresh_features(spark, data, output_dir=tmp_path)
+        assert_equals_a_rebuild(spark, data, tmp_path)
+        return Counter(map(tuple, changes.select("zone_id", "change_type").collect()))
+
+    zones = [zone(1), zone(2, tz_name="Asia/Tokyo"), zone(4)]
+    assert refreshed("market_zones", zones) == {(3, "DELETED"): 30, (4, "INSERTED"): 30}
+    later = hourly("da_prices", [6.0], "2024-01-05")
+    assert refreshed("hourly_series", prices + later) == {(1, "INSERTED"): 1}
+
+
+def test_a_daily_sync_recomputes_only_the_tail(spark, tmp_path):
+    values = [float(hour) for hour in range(300)]
+    prices = hourly("da_prices", values) + hourly("da_prices", values[:100], "2024-01-20")
+    landed = hourly("da_prices", [7.0] * 24, "2024-01-25")
+    points = [(*row, None, at("2024-01-24"), 1, number) for number, row in enumerate(landed)]
+    data = write_tables(
+        tmp_path / "data", market_zones=[zone()], hourly_series=prices * 2, feed_points=points
+    )
+    assert features.refresh_features(spark, data, output_dir=tmp_path).count() == 24
+    assert_equals_a_rebuild(spark, data, tmp_path)
+    used = spark.read.parquet(str(tmp_path / "features/recomputed_from"))
+    assert used.distinct().count() == 168 + 24
+
+
+def test_features_are_updated_after_a_sync_and_an_older_model_is_reported(
+    spark, awkward_dir, tmp_path, caplog
+):
+    options = {"output_dir": tmp_path, "settings": Settings(forest=ForestSettings(trees=2))}
+    modelling.predict_holdout(spark, awkward_dir, **options)
+    assert "changed" not in caplog.text
+    ingestion.sync_prices(spark, awkward_dir, **options)
+    modelling.predict_holdout(spark, awkward_dir, **options)
+    assert_equals_a_rebuild(spark, awkward_dir, tmp_path)
+    assert "changed since the saved model was trained" in caplog.text

@@ -97,7 +97,8 @@ def test_a_number_at_the_end_of_a_very_long_text_is_checked(spark):
 
 def test_only_whole_json_objects_are_read(spark):
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', "{},{}", "null", ""]
-    valid = {'{"a": 1}': {"a": 1}, ' {\n"b": "]}"} ': {"a": None}}
+    broken += ['{"a":1}],"x":[', '{"a":1}],"x":[{}', '{"a":1},{"seal":""}]}']
+    valid = {'{"a": 1, "seal": [2]}': {"a": 1}, ' {\n"b": "]}"} ': {"a": None}}
     parsed = parse_document("x", "a int")
     assert evaluate(spark, parsed, [*broken, None]) == [None] * (len(broken) + 1)
     assert evaluate(spark, parsed, valid) == list(valid.values())

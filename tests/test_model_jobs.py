@@ -10,9 +10,10 @@ import pytest
 from tests.helpers import query, usable_frame, written_json, written_text
 from wattcurve.operators import scenario
 from wattcurve.operators.features import MODEL_INPUTS
-from wattcurve.plans import curve, modelling, quality_sql
+from wattcurve.plans import archive, curve, ingestion_sql, modelling, quality_sql
 from wattcurve.plans.commentary import daily_commentary
 from wattcurve.run import Run
+from wattcurve.streaming import results_sql
 from wattcurve.streaming.scoring import stream_price_scoring
 
 STAMP = "delivery_start_utc"
@@ -94,7 +95,7 @@ def test_metrics_follow_from_the_forecasts(metrics, scored):
 def test_the_model_stage_writes_its_outputs(metrics, scored, output):
     [document] = [row for row in written_json(output / "model/metrics") if row["zone_id"] == 1]
     holdout = metrics.query("zone_id == 1 and label == 'model_holdout'").iloc[0]
-    assert document["model_holdout"]["mae"] == round(holdout.mae, 4)
+    assert document["extra_trees_holdout"]["mae"] == round(holdout.mae, 4)
     summary = document["rolling_validation_summary"]
     assert summary["n_folds"] == len(summary["folds"]) > 0
     mean = np.mean([fold["model_mae"] for fold in summary["folds"]])
@@ -177,6 +178,106 @@ def test_the_curve_view_follows_from_the_forecasts(sample_dir, output, saved, sc
     assert {row["zone_id"] for row in without_day} == set(checks.zone_id) - set(views.zone_id)
 
 
+def test_the_curve_views_products_scenarios_and_signal(spark, sample_dir, output, saved, scored):
+    views = saved(curve.curve_view, "zone_id")
+    ends = query(sample_dir, quality_sql.QUALITY_CHECKS).to_pandas().groupby("zone_id").common_end
+    holdout = scored[scored.split == "holdout"]
+    counted = holdout[~(holdout[STAMP] > holdout.zone_id.map(ends.max()))]
+    quotes = pd.read_parquet(f"{sample_dir}/market_quotes.parquet").dropna(subset="price_eur_mwh")
+    quotes = quotes.sort_values(["quoted_at", "quote_id"])
+
+    days_ahead = pd.Series(range(1, 31), name="ahead")
+    month = counted.groupby("zone_id").tail(24).merge(days_ahead, "cross")
+    weekday = (month.day_of_week + month.ahead) % 7
+    angle = weekday * 2 * np.pi / 7
+    month = month.assign(day_sin=np.sin(angle), day_cos=np.cos(angle), is_weekend=weekday // 5)
+    given = spark.createDataFrame(month[[*KEY, "ahead", *MODEL_INPUTS]])
+    model = modelling.load_forest(Run(spark, sample_dir, output))
+    month = frame(model.predict(given, ["zone_id", "ahead"]), "zone_id")
+
+    for view in views.itertuples():
+        day = counted.query("zone_id == @view.zone_id & delivery_date_local == @view.forecast_date")
+        is_peak, ahead = day.hour_of_day.between(9, 19), month[month.zone_id == view.zone_id]
+        figures = {
+            "da_offpeak_eur_mwh": day.y_pred[~is_peak].mean(),
+            "peak_base_spread_eur_mwh": day.y_pred[is_peak].mean() - day.y_pred.mean(),
+            "week_ahead_baseload_eur_mwh": ahead.y_pred[ahead.ahead <= 7].mean(),
+            "month_ahead_baseload_eur_mwh": ahead.y_pred.mean(),
+            "quote_id": np.nan,
+            "edge_eur_mwh": np.nan,
+        }
+        signal = "NO_QUOTE_PROVIDED"
+        own = quotes.query("zone_id == @view.zone_id & delivery_date == @view.forecast_date")
+        for quote in own.tail(1).itertuples():
+            figures["quote_id"] = quote.quote_id
+            if view.qa_failed or view.wide_confidence_band:
+                signal = "MANUAL_REVIEW"
+            elif quote.product != "DA_BASELOAD":
+                signal = "PRODUCT_MISMATCH"
+            else:
+                misses = scored.query("zone_id == @view.zone_id & split == 'validation'").miss
+                edge = figures["edge_eur_mwh"] = day.y_pred.mean() - quote.price_eur_mwh
+                is_large = abs(edge) > (np.sqrt((misses**2).mean()) if len(misses) else 10) / 2
+                signal = ("BUY" if edge > 0 else "SELL") if is_large else "NEUTRAL"
+        shown = {name: getattr(view, name) for name in figures}
+        assert (view.signal, shown) == (signal, pytest.approx(figures, nan_ok=True))
+    assert views.edge_eur_mwh.notna().any()
+
+
+def test_the_next_day_is_forecast_from_stored_and_landed_fundamentals(sample_dir, saved, scored):
+    found = saved(modelling.forecast_next_day, *KEY)
+    stored = pd.read_parquet(f"{sample_dir}/hourly_series.parquet").drop_duplicates()
+    landed = query(sample_dir, ingestion_sql.HOURLY_RESAMPLE).to_pandas()
+    assert set(found.zone_id) >= set(scored.zone_id)
+
+    for zone_id, rows in found.groupby("zone_id"):
+
+        def series(table: pd.DataFrame, name: str) -> pd.Series:
+            own = table[(table.zone_id == zone_id) & (table.series == name)]
+            return own.set_index(STAMP).value.sort_index()
+
+        prices = series(stored, "da_prices")
+        prices = prices[: prices.last_valid_index()]
+        hours = pd.date_range(prices.index[-1].floor("h"), periods=25, freq="h")[1:]
+        prices = prices.reindex(prices.index.union(hours))
+        expected = {f"da_price_lag_{lag}h": prices.shift(lag) for lag in (24, 168)}
+        for name in ("load", "wind", "solar"):
+            known, later = series(stored, name), series(landed, name)
+            extended = known.combine_first(later[~(later.index <= known.index.max())])
+            expected[f"{name}_forecast_mw"] = extended.ffill(limit=2)
+        assert rows[STAMP].tolist() == hours.tolist()
+        for name, values in expected.items():
+            np.testing.assert_allclose(rows[name], values.reindex(hours), rtol=1e-9)
+
+    assert (found.inputs_complete == found.y_pred.notna()).all()
+    widths = (found.p90_band - found.p10_band).dropna().round(6)
+    assert len(widths) and widths.isin((scored.high - scored.low).round(6)).all()
+    actual = query(sample_dir, results_sql.CURRENT_PRICES).to_pandas().eval("target = value")
+    assert_beats_last_week(found.merge(actual, on=KEY).dropna(subset=["target", "y_pred"]))
+
+
+def test_a_finished_run_is_archived_once_and_repeats_its_signal(sample_dir, output, saved, metrics):
+    views = saved(curve.curve_view, "zone_id").set_index("zone_id")
+    added = saved(archive.archive_finished_run, "zone_id").set_index("zone_id")
+    assert saved(archive.archive_finished_run, "zone_id").equals(added.reset_index())
+
+    given = pd.read_parquet(f"{sample_dir}/run_archive.parquet")
+    written = pd.read_parquet(output / "archive/run_archive.parquet")
+    assert written.run_id.is_unique and len(written) == len(given) + len(added)
+    assert len(written.merge(given)) == len(given)
+    assert (added.zone_runs.sub(given.zone_id.value_counts(), fill_value=0)[added.index] == 1).all()
+    assert set(added.curve_doc.dropna()) == set(written_text(output / curve.DOCUMENTS).splitlines())
+
+    assert (added.qa_status == "OK").all()
+    for status, zones in {"metrics_status": metrics.zone_id, "curve_status": views.index}.items():
+        assert (added[status] == np.where(added.index.isin(zones), "OK", "MISSING")).all()
+    signals = saved(archive.archived_run_signals, "run_id").set_index("run_id")
+    rmse = metrics.query("label == 'model_validation'").set_index("zone_id").rmse.fillna(10)
+    for table in (added.loc[views.index], signals.loc[added.run_id[views.index]]):
+        assert table.signal.tolist() == views.signal.tolist()
+        assert np.allclose(table.threshold_eur_mwh, rmse[views.index] / 2, atol=1e-4)
+
+
 def test_the_daily_commentary_is_briefed_with_the_curve_view(saved, metrics):
     views, notes = saved(curve.curve_view, "zone_id"), saved(daily_commentary, "zone_id")
     sent = pd.DataFrame(map(json.loads, notes.context_json))

@@ -1,9 +1,12 @@
 """The physical plans keep the shapes that let the jobs scale."""
 
 import re
+import shutil
+from functools import partial
 
 import pytest
 
+from tests.helpers import copy_tables
 from wattcurve.jobs import JOBS
 from wattcurve.operators.features import feature_rows
 from wattcurve.run import Run
@@ -59,3 +62,41 @@ def test_revisions_are_resolved_before_the_shuffle_from_a_pruned_scan(spark, tin
     assert plan.index("row_number(), 1, Partial") < plan.index("hashpartitioning")
     assert "PushedFilters: [In(series, [load,solar,wind])" in plan
     assert "published_at" not in plan
+
+
+def scans(plans: list[str], folder: str) -> list[str]:
+    """The planned scans of a folder, but for those that read only the zone."""
+    found = []
+    for plan in plans:
+        tree, *nodes = re.split(r"\n\n+", plan)
+        planned = tree.rpartition("== Initial Plan ==")[2]
+        found += [node for node in nodes if node and f"Scan parquet  {node.split()[0]}" in planned]
+    return [scan for scan in found if f"/{folder}" in scan and "<zone_id:bigint>" not in scan]
+
+
+@pytest.mark.parametrize("limit", [10**6, 3_000], ids=["light", "heavy"])
+@pytest.mark.parametrize(
+    "name", ["quality_checks", "daily_driver_figures", "forecast_metrics", "band_calibration"]
+)
+def test_the_series_are_read_once(awkward_dir, executed_plans, heavy_zone_rows, name, limit):
+    heavy_zone_rows(limit)
+    assert len(scans(executed_plans(JOBS[name], awkward_dir), "hourly_series")) == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "inputs"), [("period_products", 1), ("forecast_metrics", 2), ("band_calibration", 2)]
+)
+def test_each_input_meets_the_zones_once(tiny_dir, executed_plans, no_broadcasts, name, inputs):
+    assert len(scans(executed_plans(JOBS[name], tiny_dir), "market_zones")) == inputs
+
+
+def test_an_upsert_reads_only_earlier_points_in_its_range(tiny_dir, tmp_path, executed_plans):
+    data = copy_tables(tiny_dir, tmp_path / "data", without=["feed_points"])
+    (landing := tmp_path / "data/feed_points.parquet").mkdir()
+    for name in ("first", "second"):
+        shutil.copyfile(f"{tiny_dir}/feed_points.parquet", landing / f"{name}.parquet")
+        *batches, _ = executed_plans(partial(JOBS["stream_upsert"], output_dir=tmp_path), data)
+
+    [scan] = scans(batches, "streams/prices")
+    assert "GreaterThanOrEqual(delivery_start_utc" in scan
+    assert not scans(batches, "hourly_series")

@@ -18,15 +18,16 @@ def parse_document(text: ColumnOrName, fields: str) -> Column:
     """A struct of the declared ``fields``; null unless the whole text is one valid JSON object.
 
     On its own, ``from_json`` returns the readable beginning of a cut-off document and ignores
-    whatever follows the first value. Inside an envelope, either flaw keeps the parser from
-    reaching the closing field.
+    whatever follows the first value. So the text goes into a list, followed by its own hash. The
+    parser finds that hash right behind it only if the text is whole, since no text can hold it.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
-    schema = f"content array<struct<{fields}>>, closed boolean, corrupt string"
+    seal = F.sha2(text, 256)
+    envelope = F.concat(F.lit('{"content":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    schema = f"content array<struct<{fields}, seal string>>, corrupt string"
 
     def content_if_intact(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["content"]) == 1)
-        return F.when(intact, F.get(parsed["content"], 0))
+        intact = parsed["corrupt"].isNull() & (F.get(parsed["content"], 1)["seal"] == seal)
+        return F.when(intact, F.get(parsed["content"], 0).dropFields("seal"))
 
     # Binding the result to a lambda variable parses the text once, not once per condition.
     return F.transform(F.array(F.from_json(envelope, schema, _STRICT)), content_if_intact)[0]

@@ -113,33 +113,46 @@ def unreadable(archive: DataFrame, document: str) -> DataFrame:
     return flawed.where(F.col("reason").isNotNull()).select(RUN, ZONE, "reason", document)
 
 
-def _audit(document: str) -> Column:
+def _failed_keys(document: str) -> Column:
     def name_if_failing(key: str, demanded: str | None) -> Column:
         found = F.col(f"parsed.{document}.{key}")
         return F.when(found.isNull() if demanded is None else ~found.eqNullSafe(demanded), key)
 
     failing = [name_if_failing(*required) for required in sorted(REQUIRED_KEYS[document].items())]
-    return F.struct(
-        F.lit(document).alias("document"),
-        F.octet_length(document).cast("bigint").alias("size_bytes"),
-        _flaw(document).alias("flaw"),
-        F.array_compact(F.array(*failing)).alias("failing"),
-    )
+    return F.when(_flaw(document).isNull(), F.array_compact(F.array(*failing))).otherwise(F.array())
+
+
+def status(document: str) -> Column:
+    """MISSING, EMPTY, INVALID, INCOMPLETE or OK, for a document of :func:`with_parsed`."""
+    completeness = F.when(F.size(_failed_keys(document)) > 0, "INCOMPLETE").otherwise("OK")
+    return F.coalesce(_flaw(document), completeness)
 
 
 def document_manifest(archive: DataFrame) -> DataFrame:
     """Per run and document: its size, and whether it is there, readable and complete."""
-    completeness = F.when(F.size("failing") > 0, "INCOMPLETE").otherwise("OK")
-    failed_keys = F.when(F.col("flaw").isNull(), F.col("failing")).otherwise(F.array())
-    return (
-        with_parsed(archive, *DOCUMENT_FIELDS)
-        .select(RUN, ZONE, F.inline(F.array(*map(_audit, DOCUMENT_FIELDS))))
-        .select(
-            RUN,
-            "document",
+
+    def audit(document: str) -> Column:
+        return F.struct(
+            F.lit(document).alias("document"),
             ZONE,
-            "size_bytes",
-            F.coalesce("flaw", completeness).alias("status"),
-            failed_keys.alias("failed_keys"),
+            F.octet_length(document).cast("bigint").alias("size_bytes"),
+            status(document).alias("status"),
+            _failed_keys(document).alias("failed_keys"),
         )
+
+    audits = F.inline(F.array(*map(audit, DOCUMENT_FIELDS)))
+    return with_parsed(archive, *DOCUMENT_FIELDS).select(RUN, audits)
+
+
+def audited_runs(archive: DataFrame, settings: SignalSettings) -> DataFrame:
+    """Each run's documents with their statuses, and the verdict, day and signal that they state."""
+    signals = run_signals(archive, settings).select(RUN, "threshold_eur_mwh", "signal")
+    runs = with_parsed(archive, *DOCUMENT_FIELDS).select(
+        RUN,
+        ZONE,
+        *DOCUMENT_FIELDS,
+        *(status(name).alias(f"{name.partition('_')[0]}_status") for name in DOCUMENT_FIELDS),
+        "parsed.qa_summary.all_checks_passed",
+        F.col("parsed.curve_doc.forecast_date").try_cast("date").alias(curve.FORECAST_DATE),
     )
+    return runs.join(signals, RUN, "left")

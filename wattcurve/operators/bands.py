@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.names import HOLDOUT, HOUR_OF_DAY, MODEL, PREDICTION, TARGET, VALIDATION, ZONE
+from wattcurve.names import HOLDOUT, HOUR_OF_DAY, MODEL, PREDICTION, SPLIT, TARGET, VALIDATION, ZONE
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.metrics import miss
-from wattcurve.operators.pairs import forecast_pairs, known_forecasts, with_local_hour
+from wattcurve.operators.pairs import forecast_pairs, known_forecasts
 from wattcurve.operators.panel import Panel
 from wattcurve.operators.percentiles import APPROXIMATE_ACCURACY, exact_percentiles, named_entries
 from wattcurve.operators.skew import Skew
+from wattcurve.session import stored
 
 BAND_PERCENTILES = {"p10_residual": 0.1, "p90_residual": 0.9}
 FORECASTER_HOUR = [ZONE, MODEL, HOUR_OF_DAY]
@@ -32,7 +34,7 @@ def residual_bands(
 def with_bands(forecasts: DataFrame, bands: DataFrame, key: list[str]) -> DataFrame:
     """Add ``p10_band`` and ``p90_band`` to each forecast; null where its ``key`` has no band."""
     return (
-        forecasts.join(bands.select(*key, *BAND_PERCENTILES), key, "left")
+        lookup(forecasts, bands.select(*key, *BAND_PERCENTILES), key, "left")
         .withColumn("p10_band", F.col(PREDICTION) + F.col("p10_residual"))
         .withColumn("p90_band", F.col(PREDICTION) + F.col("p90_residual"))
         .drop(*BAND_PERCENTILES)
@@ -47,17 +49,19 @@ def forecaster_bands(panel: Panel, forecasts: DataFrame, also: Sequence[Column]
 
 def banded_holdout(forecasts: DataFrame, bands: DataFrame, zones: DataFrame) -> DataFrame:
     """All known holdout forecasts with their local date, hour and band."""
-    holdout = with_local_hour(known_forecasts(forecasts, zones, HOLDOUT), zones)
+    holdout = known_forecasts(forecasts, zones, HOLDOUT, local=True)
     return with_bands(holdout, bands, FORECASTER_HOUR)
 
 
 def calibration(panel: Panel, forecasts: DataFrame) -> DataFrame:
     """Per forecaster: how often holdout prices fell below, inside and above its bands."""
-    pairs = forecast_pairs(panel, forecasts, HOLDOUT)
+    pairs = stored(forecast_pairs(panel, forecasts, VALIDATION, HOLDOUT), "forecast-pairs")
+    validation, holdout = (pairs.where(F.col(SPLIT) == split) for split in (VALIDATION, HOLDOUT))
+    bands = stored(residual_bands(validation, FORECASTER_HOUR, panel.skew), "bands")
     below = F.count_if(F.col("p10_band") - F.col(TARGET) > PRICE_TOLERANCE)
     above = F.count_if(F.col(TARGET) - F.col("p90_band") > PRICE_TOLERANCE)
     return (
-        with_bands(pairs, forecaster_bands(panel, forecasts), FORECASTER_HOUR)
+        with_bands(holdout, bands, FORECASTER_HOUR)
         .where(F.col("p10_band").isNotNull())
         .groupBy(ZONE, MODEL)
         .agg(

@@ -29,13 +29,30 @@ QUALITY_DECIMALS = 3
 DAY = "day"
 
 
-def day_masks(rows: DataFrame) -> DataFrame:
+def day_masks(rows: DataFrame, *also: Column) -> DataFrame:
     """Per series and UTC day: the hours with a row, the hours with a value, and the row count."""
     hour = hour_masks.hour_bit(STAMP)
     return rows.groupBy(*SERIES_KEY, day_number(STAMP).alias(DAY)).agg(
         F.bit_or(hour).alias("row_mask"),
         F.bit_or(F.when(F.col(VALUE).isNotNull(), hour).otherwise(0)).alias("value_mask"),
         F.count("*").alias("row_count"),
+        *also,
+    )
+
+
+def day_values() -> Column:
+    """An aggregate to go with :func:`day_masks` of whole hours: the day's 24 ``values``."""
+    hours = (F.when(F.hour(STAMP) == hour, F.col(VALUE)) for hour in range(HOURS_PER_DAY))
+    return F.array(*map(F.max, hours)).alias("values")
+
+
+def hourly_rows(days: DataFrame) -> DataFrame:
+    """The rows that days with :func:`day_values` were made from, each once."""
+    stamp = hour_start(F.col(DAY) * HOURS_PER_DAY + F.col("hour"))
+    return (
+        days.select("*", F.posexplode("values").alias("hour", VALUE))
+        .where(F.getbit("row_mask", F.col("hour")) == 1)
+        .select(*SERIES_KEY, stamp.alias(STAMP), VALUE)
     )
 
 
@@ -70,14 +87,14 @@ def _last_stamp(mask: Column | str) -> Column:
     return hour_start(F.max(hour_masks.last_hour(DAY, mask)))
 
 
-def zone_coverage(panel: Panel) -> DataFrame:
+def zone_coverage(panel: Panel, days: DataFrame | None = None) -> DataFrame:
     """One row per zone: each series' coverage and repeats, their common hours, and the verdict.
 
     A zone passes if all four series are well covered and free of repeated stamps. Gaps and
-    outliers alone never fail it.
+    outliers alone never fail it. ``days`` are the grid's :func:`day_masks`, if already at hand.
     """
     masks = [F.col(f"{series}_mask") for series in ALL_SERIES]
-    days = _side_by_side(day_masks(panel.on_grid())).withColumns(
+    days = _side_by_side(days or day_masks(panel.on_grid())).withColumns(
         {
             "in_all": reduce(lambda a, b: a.bitwiseAND(b), masks),
             "in_any": reduce(lambda a, b: a.bitwiseOR(b), masks),

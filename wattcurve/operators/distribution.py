@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattcurve.names import SERIES_KEY, VALUE
 from wattcurve.operators.panel import Panel
 from wattcurve.operators.percentiles import exact_percentiles
+from wattcurve.operators.skew import Skew
 
 REPORTED_PERCENTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 STATISTICS = ["mean", "std", "min_value", *REPORTED_PERCENTILES, "max_value"]
@@ -16,6 +17,11 @@ STATISTICS = ["mean", "std", "min_value", *REPORTED_PERCENTILES, "max_value"]
 def value_distribution(panel: Panel) -> DataFrame:
     """Per expected series: the count and the ``STATISTICS`` of its values on the grid."""
     values = panel.skew.gather(panel.on_grid().where(F.col(VALUE).isNotNull())).distinct()
+    return series_statistics(values, panel.expected_series(), panel.skew)
+
+
+def series_statistics(values: DataFrame, expected: DataFrame, skew: Skew) -> DataFrame:
+    """For each of the ``expected`` series, the count and the ``STATISTICS`` of distinct rows."""
     moments = [
         F.count(VALUE).alias("n_values"),
         F.avg(VALUE).alias("mean"),
@@ -23,6 +29,6 @@ def value_distribution(panel: Panel) -> DataFrame:
         F.min(VALUE).alias("min_value"),
         F.max(VALUE).alias("max_value"),
     ]
-    found = exact_percentiles(values, SERIES_KEY, VALUE, REPORTED_PERCENTILES, panel.skew, moments)
-    every_series = panel.expected_series().join(found, SERIES_KEY, "left")
+    found = exact_percentiles(values, SERIES_KEY, VALUE, REPORTED_PERCENTILES, skew, moments)
+    every_series = expected.join(found, SERIES_KEY, "left")
     return every_series.fillna({"n_values": 0}).select(*SERIES_KEY, "n_values", *STATISTICS)

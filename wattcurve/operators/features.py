@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from wattcurve.functions.basic import all_of, each_of, nan_to_null
 from wattcurve.functions.calendar import calendar_columns, forecast_origin, local_columns
-from wattcurve.functions.clock import HOURS_PER_DAY, MICROS_PER_HOUR, epoch_micros
+from wattcurve.functions.clock import (
+    HOURS_PER_DAY,
+    MICROS_PER_HOUR,
+    epoch_micros,
+    floor_hour,
+    plus_hours,
+)
 from wattcurve.names import (
     ALL_SERIES,
     LOAD,
@@ -29,9 +35,11 @@ from wattcurve.names import (
     ZONE,
 )
 from wattcurve.operators.filling import MAX_FILLED_ROWS
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import Panel, of_series, of_zones, with_settings, with_split
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
+from wattcurve.session import stored
 
 FEATURE_KEY = [ZONE, STAMP]
 FEATURE_SCHEMA = """
@@ -85,11 +93,11 @@ def _series_side_by_side(panel: Panel) -> DataFrame:
     Lags and fills still count each series' own rows: in the pivot, a stored row without a value
     is NaN and takes a place, while a series without a row is null and is skipped.
     """
-    stored = F.coalesce(VALUE, F.lit(math.nan))
+    held = F.coalesce(VALUE, F.lit(math.nan))
     pivoted = (
         of_series(panel.series, ALL_SERIES)
         .groupBy(FEATURE_KEY)
-        .agg(*(F.max(F.when(F.col(SERIES) == name, stored)).alias(name) for name in ALL_SERIES))
+        .agg(*(F.max(F.when(F.col(SERIES) == name, held)).alias(name) for name in ALL_SERIES))
     )
     rows_back = max(LAG_ROWS.values())
     timeline = Timeline.of(pivoted, [ZONE], panel.skew, rows_back=rows_back, counted=ALL_SERIES)
@@ -163,16 +171,55 @@ def split_counts(panel: Panel) -> DataFrame:
     )
 
 
+def from_since(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """The rows of the zones in ``starts`` from each one's stamp ``since`` on; null means all."""
+    is_due = F.col("since").isNull() | (F.col(STAMP) >= F.col("since"))
+    return with_settings(rows, starts, "since").where(is_due).drop("since")
+
+
+def with_lead_in(series: DataFrame, starts: DataFrame) -> DataFrame:
+    """What features :func:`from_since` depend on: those rows, and as many before as lags reach."""
+    earlier = with_settings(series, starts, "since").where(F.col(STAMP) < F.col("since"))
+    rows_back = F.dense_rank().over(Window.partitionBy(ZONE, SERIES).orderBy(F.desc(STAMP)))
+    lead_in = earlier.withColumn("back", rows_back).where(F.col("back") <= max(LAG_ROWS.values()))
+    return from_since(series, starts).unionByName(lead_in.drop("since", "back"))
+
+
 def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after`` that are INSERTED or UPDATED, and the keys that are DELETED."""
-    earlier = before.select(*FEATURE_KEY, F.struct(*SERIES_COLUMNS).alias("earlier"))
-    change = (
-        F.when(F.col("earlier").isNull(), "INSERTED")
-        .when(F.col(TARGET).isNull(), "DELETED")
-        .when(F.col("earlier") != F.struct(*SERIES_COLUMNS), "UPDATED")
+    """The rows of ``after`` that are INSERTED or UPDATED, and the keys that are DELETED.
+
+    A row in which only the calendar differs, as in another time zone, is REDATED.
+    """
+    compared = {"UPDATED": F.struct(*SERIES_COLUMNS), "REDATED": F.struct(*FEATURE_COLUMNS[2:])}
+    earlier = before.select(*FEATURE_KEY, *(row.alias(name) for name, row in compared.items()))
+    change = F.coalesce(
+        F.when(F.col("UPDATED").isNull(), "INSERTED").when(F.col(TARGET).isNull(), "DELETED"),
+        *(F.when(F.col(name) != row, name) for name, row in compared.items()),
+    )
+    joined = after.join(earlier, FEATURE_KEY, "full").withColumn("change_type", change)
+    return joined.where(F.col("change_type").isNotNull()).drop(*compared)
+
+
+def next_day_rows(panel: Panel, landed_hours: DataFrame) -> DataFrame:
+    """The features of the 24 whole hours after each zone's last known price, without a target.
+
+    Each of load, wind and solar goes on with its ``landed_hours`` after its last stored stamp.
+    """
+    series, is_price = of_series(panel.series, ALL_SERIES), F.col(SERIES) == PRICES
+    ends = series.where(~is_price | F.col(VALUE).isNotNull()).groupBy(ZONE, SERIES)
+    ends = stored(ends.agg(F.max(STAMP).alias("last_stamp")), "series-ends")
+    next_hour = plus_hours(floor_hour("last_stamp"), 1)
+    starts = ends.where(is_price).select(ZONE, SERIES, next_hour.alias("since"))
+
+    is_later = F.col("last_stamp").isNull() | (F.col(STAMP) > F.col("last_stamp"))
+    known = lookup(series, ends, [ZONE, SERIES]).where(~is_later)
+    landed = lookup(landed_hours, ends, [ZONE, SERIES], "left").where(is_later & ~is_price)
+    coming = starts.withColumn("hour", each_of(range(HOURS_PER_DAY))).withColumns(
+        {STAMP: plus_hours("since", F.col("hour")), VALUE: F.lit(None).cast("double")}
     )
-    compared = after.join(earlier, FEATURE_KEY, "full").withColumn("change_type", change)
-    return compared.where(F.col("change_type").isNotNull()).drop("earlier")
+    given = with_lead_in(known.select(series.columns).union(landed.select(series.columns)), starts)
+    extended = stored(given.unionByName(coming.select(series.columns)), "next-day-series")
+    return from_since(price_stamp_features(Panel(panel.zones, extended)), starts)
 
 
 def lag_comparison(series: DataFrame, skew: Skew) -> DataFrame:

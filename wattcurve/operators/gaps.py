@@ -56,10 +56,13 @@ def gaps_between(stretches: DataFrame) -> DataFrame:
     )
 
 
-def grid_gaps(panel: Panel) -> DataFrame:
-    """The runs of expected hours without a row; a series without any is one long run."""
+def grid_gaps(panel: Panel, days: DataFrame | None = None) -> DataFrame:
+    """The runs of expected hours without a row; a series without any is one long run.
+
+    ``days`` are the grid's day masks, if already at hand.
+    """
     fences = panel.fences().select(*SERIES_KEY, hour_number(STAMP), hour_number(STAMP))
-    return gaps_between(present_stretches(day_masks(panel.on_grid())).union(fences))
+    return gaps_between(present_stretches(days or day_masks(panel.on_grid())).union(fences))
 
 
 def imputation_note(series: Column) -> Column:

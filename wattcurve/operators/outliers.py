@@ -21,7 +21,7 @@ from wattcurve.names import (
     WIND,
     ZONE,
 )
-from wattcurve.operators.panel import Panel
+from wattcurve.operators.panel import Panel, of_series
 from wattcurve.operators.ranking import top_per_key
 from wattcurve.operators.rolling import trailing_moments
 from wattcurve.operators.skew import Skew
@@ -90,16 +90,16 @@ def load_alerts(load: DataFrame, skew: Skew) -> DataFrame:
     )
 
 
-def all_outliers(panel: Panel) -> DataFrame:
-    """The grid hours that break either rule, each once."""
+def all_outliers(rows: DataFrame, skew: Skew) -> DataFrame:
+    """The rows that break either rule, each once."""
     columns = [*POINT_KEY, VALUE]
-    rolling = rolling_outliers(panel.on_grid([LOAD]), panel.skew).withColumn(SERIES, F.lit(LOAD))
-    return bound_outliers(panel.on_grid()).select(columns).union(rolling.select(columns)).distinct()
+    rolling = rolling_outliers(of_series(rows, [LOAD]), skew).withColumn(SERIES, F.lit(LOAD))
+    return bound_outliers(rows).select(columns).union(rolling.select(columns)).distinct()
 
 
 def outlier_summary(panel: Panel) -> DataFrame:
     """Per expected series: the number of its outliers and the earliest few."""
-    outliers = all_outliers(panel)
+    outliers = all_outliers(panel.on_grid(), panel.skew)
     # Counting values keeps the same columns in both branches, so they share one shuffle.
     counts = outliers.groupBy(SERIES_KEY).agg(F.count(VALUE).alias("outlier_count"))
     samples = (

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.names import (
     HOLDOUT,
-    HOUR_OF_DAY,
     INCUMBENT,
-    LOCAL_TIME,
     MODEL,
     PREDICTION,
     SPLIT,
@@ -20,7 +18,7 @@ from wattcurve.names import (
     VALIDATION,
     ZONE,
 )
-from wattcurve.operators.panel import Panel, with_local_time, with_split
+from wattcurve.operators.panel import Panel, with_split
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
 
@@ -29,25 +27,21 @@ SCORED_SPLITS = (VALIDATION, HOLDOUT)
 SEASON_ROWS = 168
 
 
-def with_local_hour(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the local delivery date and hour of day."""
-    return with_local_time(rows, zones).withColumn(HOUR_OF_DAY, F.hour(LOCAL_TIME)).drop(LOCAL_TIME)
-
-
 def of_incumbent(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(F.col(MODEL) == INCUMBENT)
 
 
-def known_forecasts(forecasts: DataFrame, zones: DataFrame, *splits: str) -> DataFrame:
+def known_forecasts(
+    forecasts: DataFrame, zones: DataFrame, *splits: str, local: bool = False
+) -> DataFrame:
     """The non-null forecasts of listed zones in the given splits, each once."""
     known = forecasts.where(F.col(PREDICTION).isNotNull())
-    return with_split(known, zones, *splits).drop(SPLIT).distinct()
+    return with_split(known, zones, *splits, local=local).drop(SPLIT).distinct()
 
 
 def forecast_pairs(panel: Panel, forecasts: DataFrame, *splits: str) -> DataFrame:
     """Every known forecast in the given splits that has an actual price, with that ``target``."""
-    prices = with_split(panel.prices(), panel.zones, *splits).distinct()
-    actual = with_local_hour(prices, panel.zones)
+    actual = with_split(panel.prices(), panel.zones, *splits, local=True).distinct()
     return known_forecasts(forecasts, panel.zones, *splits).join(actual, [ZONE, STAMP])
 
 

@@ -19,6 +19,8 @@ from wattcurve.functions.calendar import (
 from wattcurve.functions.clock import on_the_hour, plus_hours
 from wattcurve.names import (
     ALL_SERIES,
+    HOUR_OF_DAY,
+    LOCAL_TIME,
     POINT_KEY,
     PRICES,
     SERIES,
@@ -52,11 +54,18 @@ def with_local_time(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return with_settings(rows, zones, TIME_ZONE).withColumns(local_columns()).drop(TIME_ZONE)
 
 
-def with_split(rows: DataFrame, zones: DataFrame, *splits: str) -> DataFrame:
-    """Keep the rows of listed zones and name their split; with ``splits``, keep only those."""
-    named = with_settings(rows, zones, *SPLIT_SETTINGS).withColumn(SPLIT, split_name())
+def with_split(rows: DataFrame, zones: DataFrame, *splits: str, local: bool = False) -> DataFrame:
+    """Keep the rows of listed zones and name their split; with ``splits``, keep only those.
+
+    With ``local``, the same join also gives them their local delivery date and hour of day.
+    """
+    settings = [*SPLIT_SETTINGS, TIME_ZONE] if local else SPLIT_SETTINGS
+    named = with_settings(rows, zones, *settings).withColumn(SPLIT, split_name())
+    if local:
+        dated = named.withColumns(local_columns())
+        named = dated.withColumn(HOUR_OF_DAY, F.hour(LOCAL_TIME)).drop(LOCAL_TIME)
     chosen = named.where(F.col(SPLIT).isin(*splits)) if splits else named
-    return chosen.drop(*SPLIT_SETTINGS)
+    return chosen.drop(*settings)
 
 
 def of_series(rows: DataFrame, names: Sequence[str]) -> DataFrame:

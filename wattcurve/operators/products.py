@@ -17,8 +17,8 @@ from wattcurve.names import (
     TIME_ZONE,
     ZONE,
 )
-from wattcurve.operators.pairs import known_forecasts, with_local_hour
-from wattcurve.operators.panel import Panel, with_settings
+from wattcurve.operators.pairs import known_forecasts
+from wattcurve.operators.panel import Panel, with_settings, with_split
 
 BASELOAD = "da_baseload_eur_mwh"
 PEAK = "da_peak_eur_mwh"
@@ -51,7 +51,7 @@ def with_origin(days: DataFrame, zones: DataFrame, date: str = LOCAL_DATE) -> Da
 
 def daily_products(forecasts: DataFrame, zones: DataFrame) -> DataFrame:
     """The fair values of every forecaster for every local delivery day."""
-    hours = with_local_hour(known_forecasts(forecasts, zones), zones)
+    hours = known_forecasts(forecasts, zones, local=True)
     return with_origin(hours.groupBy(ZONE, MODEL, LOCAL_DATE).agg(*day_aggregates()), zones)
 
 
@@ -66,7 +66,7 @@ def period_products(panel: Panel) -> DataFrame:
         return F.try_divide(F.sum(f"{part}_sum"), F.sum(f"{part}_count"))
 
     return (
-        with_local_hour(panel.prices().distinct(), panel.zones)
+        with_split(panel.prices().distinct(), panel.zones, local=True)
         .groupBy(ZONE, LOCAL_DATE)
         .agg(
             F.avg(TARGET).alias("day_mean"),

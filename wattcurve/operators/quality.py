@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.functions.basic import rounded
-from wattcurve.functions.clock import parse_instant, utc_text
-from wattcurve.names import ALL_SERIES, SERIES, SERIES_KEY, ZONE
-from wattcurve.operators import coverage, gaps, outliers
+from wattcurve.functions.clock import HOURS_PER_DAY, parse_instant, utc_text
+from wattcurve.names import ALL_SERIES, SERIES, SERIES_KEY, VALUE, ZONE
+from wattcurve.operators import coverage, distribution, gaps, outliers
 from wattcurve.operators.panel import Panel
+from wattcurve.operators.skew import Skew
+from wattcurve.session import stored
 
 CHECK_COLUMNS = [
     *SERIES_KEY,
@@ -35,10 +37,15 @@ SUMMARY_FIELDS = """
     aligned boolean, common_start string, common_end string, all_checks_passed boolean"""
 
 
-def quality_figures(panel: Panel) -> DataFrame:
-    """Per expected series: the ``CHECK_COLUMNS`` and its zone's alignment counts."""
+def quality_figures(panel: Panel, *, with_distribution: bool = False) -> DataFrame:
+    """Per expected series: the ``CHECK_COLUMNS`` and its zone's alignment counts.
+
+    The series are read once, into a stored row per day from which every figure is derived.
+    """
+    days = stored(coverage.day_masks(panel.on_grid(), coverage.day_values()), "series-days")
+    hours, skew = coverage.hourly_rows(days), Skew.of(days, weight=HOURS_PER_DAY)
     gap_counts = (
-        gaps.grid_gaps(panel)
+        gaps.grid_gaps(panel, days)
         .groupBy(SERIES_KEY)
         .agg(
             F.sum("hours").alias("total_missing_hours"),
@@ -46,15 +53,20 @@ def quality_figures(panel: Panel) -> DataFrame:
             F.count_if("is_long").alias("gaps_gt2h"),
         )
     )
-    flagged = outliers.all_outliers(panel).groupBy(SERIES_KEY).agg(F.count("*").alias("outliers"))
-    return (
-        coverage.zone_coverage(panel)
+    flagged = outliers.all_outliers(hours, skew).groupBy(SERIES_KEY).count()
+    figures = (
+        coverage.zone_coverage(panel, days)
         .select("*", F.inline("coverage"))
         .join(gap_counts, SERIES_KEY, "left")
-        .join(flagged, SERIES_KEY, "left")
+        .join(flagged.withColumnRenamed("count", "outliers"), SERIES_KEY, "left")
         .fillna(0, ["total_missing_hours", "gaps_le2h", "gaps_gt2h", "outliers"])
         .select(*CHECK_COLUMNS, "common_timestamps", "missing_from_any")
     )
+    if not with_distribution:
+        return figures
+    values = coverage.hourly_rows(skew.gather(days)).dropna(subset=VALUE)
+    spread = distribution.series_statistics(values, panel.expected_series(), skew)
+    return figures.join(spread, SERIES_KEY)
 
 
 def series_position() -> Column:

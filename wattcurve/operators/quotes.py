@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattcurve.functions.signals import BUY, SELL, signal_columns, trust_columns
 from wattcurve.names import LOCAL_DATE, PREDICTION, TARGET, ZONE
 from wattcurve.operators.bands import PRICE_TOLERANCE
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.outlook import Outlook
 from wattcurve.operators.panel import Panel, with_local_time
 from wattcurve.settings import SignalSettings
@@ -49,26 +50,27 @@ def fair_values(outlook: Outlook, settings: SignalSettings) -> DataFrame:
 
 def with_signals(quotes: DataFrame, values: DataFrame) -> DataFrame:
     """Add fair value, edge and signal to the quotes whose day has one of the fair ``values``."""
-    return quotes.join(values, QUOTED_DAY).withColumns(signal_columns("fair_value"))
+    return lookup(quotes, values, QUOTED_DAY).withColumns(signal_columns("fair_value"))
 
 
-def backtest(signalled: DataFrame, panel: Panel) -> DataFrame:
-    """Per zone and signal: how many quotes, and what trading them would have gained per MWh."""
+def with_realised(values: DataFrame, panel: Panel) -> DataFrame:
+    """Add to each day's fair value its ``realised`` baseload price, if it has one yet."""
     realised = (
         with_local_time(panel.prices().distinct(), panel.zones)
         .groupBy(ZONE, F.col(LOCAL_DATE).alias("delivery_date"))
         .agg(F.avg(TARGET).alias("realised"))
     )
+    return values.join(realised, QUOTED_DAY, "left")
+
+
+def backtest(signalled: DataFrame) -> DataFrame:
+    """Per zone and signal: how many quotes, and what trading them would have gained per MWh."""
     rise, signal = F.col("realised") - F.col(PRICE), F.col("signal")
     gain = F.when(signal == BUY, rise).when(signal == SELL, -rise)
-    return (
-        signalled.join(realised, QUOTED_DAY, "left")
-        .groupBy(ZONE, "signal")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.count(gain).alias("settled"),
-            F.count_if(gain > PRICE_TOLERANCE).alias("wins"),
-            F.avg(gain).alias("mean_gain_eur_mwh"),
-            F.min(gain).alias("worst_gain_eur_mwh"),
-        )
+    return signalled.groupBy(ZONE, "signal").agg(
+        F.count("*").alias("quotes"),
+        F.count(gain).alias("settled"),
+        F.count_if(gain > PRICE_TOLERANCE).alias("wins"),
+        F.avg(gain).alias("mean_gain_eur_mwh"),
+        F.min(gain).alias("worst_gain_eur_mwh"),
     )

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.names import ZONE
+from wattcurve.session import stored
 
 HEAVY_ZONE_ROWS_SETTING = "spark.wattcurve.heavyZoneRows"
-HEAVY_ZONE_ROWS = 250_000
+HEAVY_ZONE_ROWS = 2_000_000
 # With more heavy zones than this, their ids are not fetched and every zone is treated as heavy.
 MAX_NAMED_ZONES = 2_000
 # Pieces are much smaller than the limit, so that they spread evenly over the tasks.
@@ -35,10 +36,13 @@ class Skew:
     piece_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Skew:
-        """Measure ``rows``, repeats included, with one job that reads only the zone column."""
+    def of(cls, rows: DataFrame, weight: int = 1) -> Skew:
+        """Measure ``rows``, repeats included, with one job that reads only the zone column.
+
+        Each of them may stand for up to ``weight`` rows.
+        """
         limit = int(rows.sparkSession.conf.get(HEAVY_ZONE_ROWS_SETTING, str(HEAVY_ZONE_ROWS)))
-        heavy = rows.groupBy(ZONE).count().where(F.col("count") > limit)
+        heavy = rows.groupBy(ZONE).count().where(F.col("count") * weight > limit)
         ids = [row[ZONE] for row in heavy.orderBy(ZONE).take(MAX_NAMED_ZONES + 1)]
         piece_rows = max(limit // _PIECES_AT_LIMIT, 1)
         if not ids:
@@ -46,9 +50,13 @@ class Skew:
         return cls(F.lit(True) if len(ids) > MAX_NAMED_ZONES else F.col(ZONE).isin(ids), piece_rows)
 
     def route(self, rows: DataFrame, light: Transform, heavy: Transform) -> DataFrame:
-        """Apply ``heavy`` to the rows of heavy zones and ``light`` to all others."""
+        """Apply ``heavy`` to the rows of heavy zones and ``light`` to all others.
+
+        With heavy zones the rows are read several times, so they are computed once and stored.
+        """
         if self.is_heavy is None:
             return light(rows)
+        rows = stored(rows, "routed-rows")
         return light(rows.where(~self.is_heavy)).unionByName(heavy(rows.where(self.is_heavy)))
 
     def gather(self, rows: DataFrame) -> DataFrame:

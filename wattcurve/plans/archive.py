@@ -1,29 +1,97 @@
-"""Jobs over the JSON documents that earlier runs have archived."""
+"""Jobs that archive a run's JSON documents, and audit those of all archived runs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattcurve.names import ZONE
 from wattcurve.operators import archive
+from wattcurve.operators.archive import RUN
+from wattcurve.plans import curve, modelling, quality
 from wattcurve.run import Run
+from wattcurve.sources import tables
 
 ARCHIVE = "run_archive"
+ARCHIVE_FOLDER = "archive"
+FINISHED_AT = "finished_at"
+DOCUMENT_OUTPUTS = {
+    "qa_summary": quality.SUMMARIES,
+    "metrics": modelling.METRICS,
+    "curve_doc": curve.DOCUMENTS,
+}
+
+
+def written_documents(run: Run, document: str) -> DataFrame:
+    """Each zone's document as the text that its stage wrote, valid JSON or not."""
+    lines = run.workspace.load(DOCUMENT_OUTPUTS[document], f"{document} string", "text")
+    zone = F.regexp_extract(document, rf'"{ZONE}"\s*:\s*(-?[0-9]+)', 1).try_cast("bigint")
+    return lines.select(zone.alias(ZONE), document)
+
+
+def _own_archive(run: Run) -> DataFrame:
+    folder = run.workspace.path(ARCHIVE_FOLDER)
+    return tables.read_table(run.spark, folder, ARCHIVE, missing_ok=True)
+
+
+def _not_yet_copied(run: Run) -> DataFrame:
+    given = run.table(ARCHIVE, missing_ok=True)
+    return given.join(_own_archive(run), [RUN, ZONE, FINISHED_AT], "left_anti")
+
+
+def load_archive(run: Run) -> DataFrame:
+    """The given archive, with the runs that were added to it in this workspace."""
+    folder = None if run.workspace.is_unused else run.workspace.path(ARCHIVE_FOLDER)
+    if not folder or not tables.has_table(run.spark, folder, ARCHIVE):
+        return run.table(ARCHIVE)
+    return _own_archive(run).union(_not_yet_copied(run))
+
+
+def archive_finished_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Add each zone's quality, metrics and curve documents to the archive, and audit them there.
+
+    Documents that are not written yet are written first. A run is known by the time at which its
+    last document was completed, so archiving it again adds nothing.
+    """
+    run = Run(spark, data_dir, **options)
+    if not all(map(run.workspace.has, DOCUMENT_OUTPUTS.values())):
+        curve.run_curve_stage(run)
+    finished = max(map(run.workspace.written_at, DOCUMENT_OUTPUTS.values()))
+    finished = F.lit(finished.isoformat()).cast("timestamp_ntz")
+
+    earlier = _own_archive(run).union(_not_yet_copied(run))
+    documents = (written_documents(run, document) for document in DOCUMENT_OUTPUTS)
+    records = (
+        reduce(lambda zones, texts: zones.join(texts, ZONE, "left"), documents)
+        .join(earlier.where(F.col(FINISHED_AT) == finished), ZONE, "left_anti")
+        .withColumn(RUN, tables.next_id(earlier, RUN) + F.monotonically_increasing_id())
+        .withColumn(FINISHED_AT, finished)
+    )
+    added = _not_yet_copied(run).unionByName(records)
+    tables.append_to_table(added, run.workspace.path(ARCHIVE_FOLDER), ARCHIVE)
+
+    written = _own_archive(run)
+    zone_runs = written.groupBy(ZONE).agg(F.count("*").alias("zone_runs"))
+    own = written.where(F.col(FINISHED_AT) == finished)
+    return archive.audited_runs(own, run.settings.signal).join(zone_runs, ZONE)
 
 
 def archived_run_signals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The invalidation flags, edge and signal that follow from each archived run's documents."""
     run = Run(spark, data_dir, **options)
-    return archive.run_signals(run.table(ARCHIVE), run.settings.signal)
+    return archive.run_signals(load_archive(run), run.settings.signal)
 
 
 def flatten_qa_summaries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The archived quality summaries as a history table; unreadable ones are set aside."""
     run = Run(spark, data_dir, **options)
-    runs = run.table(ARCHIVE)
+    runs = load_archive(run)
     run.workspace.report("unreadable_quality_summaries", archive.unreadable(runs, "qa_summary"))
     return archive.quality_history(runs)
 
 
 def run_output_manifest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Whether each archived run's three documents are present, readable and complete."""
-    return archive.document_manifest(Run(spark, data_dir, **options).table(ARCHIVE))
+    return archive.document_manifest(load_archive(Run(spark, data_dir, **options)))

@@ -20,18 +20,21 @@ from wattcurve.sources.keyed_table import KeyedTable
 from wattcurve.sources.text_service import REQUEST_COLUMNS, ChatService, Service
 
 CALLS = "commentary_calls"
-PUBLISHED = "commentary/published"
-PAGES = "commentary/pages"
+# Where calls are published that are checked against what they were sent, and against a run's own.
+AS_CALLED, DAILY = "commentary", "daily_commentary"
+PUBLISHED = f"{DAILY}/published"
+PAGES = f"{DAILY}/pages"
+RUN_CONTEXT = "run_context_json"
 
 
 def _log(run: Run, name: str, key: list[str]) -> KeyedTable:
-    path = run.workspace.path(f"commentary/{name}")
+    path = run.workspace.path(f"call_log/{name}")
     return KeyedTable(run.spark, path, call_log.RECORD_SCHEMA, key, file_format="json")
 
 
 def _log_dated(run: Run, verified_calls: DataFrame) -> DataFrame:
     """Log one call per zone and date, unless a later one is logged already; return the log."""
-    log = _log(run, "log", COMMENTED_DAY)
+    log = _log(run, "dated", COMMENTED_DAY)
     log.merge(call_log.superseding(call_log.log_records(verified_calls), log.read()))
     return log.read()
 
@@ -44,14 +47,16 @@ def _log_samples(run: Run, calls: DataFrame) -> DataFrame:
     return samples.read()
 
 
-def _publish(run: Run, calls: DataFrame) -> DataFrame:
-    """Gate one call per zone and date, write the Markdown pages and log the verdicts."""
-    gated = run.workspace.save(PUBLISHED, grounding.with_commentary(calls))
+def _publish(run: Run, gated: DataFrame, folder: str) -> DataFrame:
+    """Replace the folder's Markdown pages and JSON log by those of one gated call per date."""
+    workspace, by_date = run.workspace, [FORECAST_DATE]
+    gated = workspace.save(f"{folder}/published", gated)
     pages = gated.select(*COMMENTED_DAY, grounding.commentary_page().alias("text"))
+    records = call_log.log_records(gated.where(F.col(CALL).isNotNull()))
     run_together(
         run.spark,
-        lambda: run.workspace.save_per_zone(PAGES, pages, ["text"], "text", [FORECAST_DATE]),
-        lambda: _log_dated(run, gated.where(F.col(CALL).isNotNull())),
+        lambda: workspace.save_per_zone(f"{folder}/pages", pages, ["text"], "text", by_date),
+        lambda: workspace.save(f"{folder}/log", records, "json"),
     )
     return gated
 
@@ -86,15 +91,17 @@ def run_commentary_stage(run: Run, service: Service | None = None) -> DataFrame:
     requests = run.workspace.save("commentary/requests", requests)
     if service or run.settings.commentary.endpoint:
         _call_service(run, requests, service)
-    answers = grounding.latest_calls(run.landed(CALLS, missing_ok=True)).drop("context_json")
-    contexts = requests.select(*COMMENTED_DAY, "context_json")
-    return _publish(run, contexts.join(answers, COMMENTED_DAY, "left"))
+    answers = grounding.latest_calls(run.landed(CALLS, missing_ok=True))
+    contexts = requests.select(*COMMENTED_DAY, F.col("context_json").alias(RUN_CONTEXT))
+    calls = contexts.join(answers, COMMENTED_DAY, "left")
+    return _publish(run, grounding.with_commentary(calls, RUN_CONTEXT), DAILY)
 
 
 def daily_commentary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish the commentary on each zone's curve view, checked against that view's own figures."""
     published = run_commentary_stage(Run(spark, data_dir, **options))
-    return published.select(*COMMENTED_DAY, "context_json", CALL, PASSED, "commentary")
+    context = F.col(RUN_CONTEXT).alias("context_json")
+    return published.select(*COMMENTED_DAY, context, CALL, PASSED, "commentary")
 
 
 def _archive_requests(run: Run) -> DataFrame:
@@ -127,7 +134,8 @@ def call_commentary_service(
 def publish_commentary(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each day's latest commentary, provided that all its numbers can be traced."""
     run = Run(spark, data_dir, **options)
-    published = _publish(run, grounding.latest_calls(run.landed(CALLS)))
+    gated = grounding.with_commentary(grounding.latest_calls(run.landed(CALLS)))
+    published = _publish(run, gated, AS_CALLED)
     return published.select(*COMMENTED_DAY, CALL, PASSED, "commentary")
 
 

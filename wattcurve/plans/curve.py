@@ -91,13 +91,15 @@ def curve_view_from_forecasts(spark: SparkSession, data_dir: str, **options) ->
     return views.select(ZONE, FORECAST_DATE, "hours", *_FIGURES, *VERDICT_COLUMNS)
 
 
-def _signalled_quotes(run: Run) -> DataFrame:
-    return quotes.with_signals(run.table("market_quotes").distinct(), incumbent_fair_values(run))
+def _signalled_quotes(run: Run, days: DataFrame) -> DataFrame:
+    days = run.workspace.save(f"{INCUMBENT_CURVE}/days", days)
+    return quotes.with_signals(run.table("market_quotes").distinct(), days)
 
 
 def quote_signals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Judge every quote against its day's baseload fair value: buy, sell, neutral or held back."""
-    signalled = _signalled_quotes(Run(spark, data_dir, **options))
+    run = Run(spark, data_dir, **options)
+    signalled = _signalled_quotes(run, incumbent_fair_values(run))
     figures = ["fair_value", "threshold_eur_mwh", "edge_eur_mwh", "signal"]
     return signalled.select("quote_id", *quotes.QUOTED_DAY, *figures)
 
@@ -105,7 +107,8 @@ def quote_signals(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 def signal_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """How often each zone's buy and sell signals proved right, and by how much."""
     run = Run(spark, data_dir, **options)
-    return quotes.backtest(_signalled_quotes(run), run.panel)
+    days = quotes.with_realised(incumbent_fair_values(run), run.panel)
+    return quotes.backtest(_signalled_quotes(run, days))
 
 
 def daily_products(spark: SparkSession, data_dir: str, **options) -> DataFrame:

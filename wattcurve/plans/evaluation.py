@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattcurve.names import HOLDOUT, HOUR_OF_DAY, MODEL, PREDICTION, SPLIT, STAMP, VALIDATION, ZONE
 from wattcurve.operators import bands, folds, metrics, pairs, selection
 from wattcurve.run import Run
-from wattcurve.session import run_together
+from wattcurve.session import run_together, stored
 from wattcurve.sources.submission import read_submission, write_submission
 
 FORECASTS = "price_forecasts"
@@ -54,7 +54,7 @@ def banded_forecasts(spark: SparkSession, data_dir: str, **options) -> DataFrame
     """Every holdout forecast with a lower and an upper confidence value."""
     run = Run(spark, data_dir, **options)
     forecasts = run.table(FORECASTS)
-    found = bands.forecaster_bands(run.panel, forecasts)
+    found = stored(bands.forecaster_bands(run.panel, forecasts), "bands")
     banded = bands.banded_holdout(forecasts, found, run.zones)
     return banded.select(ZONE, MODEL, STAMP, HOUR_OF_DAY, PREDICTION, "p10_band", "p90_band")
 

@@ -7,44 +7,106 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcurve.names import ZONE
+from wattcurve.names import STAMP, TIME_ZONE, ZONE
 from wattcurve.operators import features, filling, grid, leakage, scenario
 from wattcurve.operators.features import FEATURE_KEY, FEATURE_SCHEMA, SERIES_COLUMNS
-from wattcurve.operators.panel import Panel, of_zones
+from wattcurve.operators.panel import Panel
 from wattcurve.operators.skew import Skew
 from wattcurve.plans.ingestion import run_sync_stage
 from wattcurve.run import Run
 from wattcurve.session import run_together
+from wattcurve.sources import tables
 from wattcurve.sources.keyed_table import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 FEATURE_TABLE = "features/table"
 LAST_CHANGES = "features/last_changes"
-REFRESHED_THROUGH = "features/refreshed_through"
+# What the table was made from: the versions of its inputs, and each zone's time zone.
+BASIS = "features/basis"
+BASIS_ZONES = "features/basis_zones"
 
 
 def feature_table(run: Run) -> KeyedTable:
     return KeyedTable(run.spark, run.workspace.path(FEATURE_TABLE), FEATURE_SCHEMA, FEATURE_KEY)
 
 
+def _current_basis(run: Run) -> dict:
+    return {
+        "store_version": run.store.version,
+        "given_series": tables.signature(run.spark, run.data_dir, "hourly_series"),
+        "zones": tables.signature(run.spark, run.data_dir, "market_zones"),
+    }
+
+
 def run_feature_stage(run: Run) -> DataFrame:
     """Rebuild the feature table, and report the rows that were dropped for lack of a price."""
-    rows = leakage.forbid_late_features(features.feature_rows(run.panel))
-    dropped = features.dropped_price_counts(run.panel)
-    table = feature_table(run)
-    written, _ = run_together(
+    basis, workspace = _current_basis(run), run.workspace
+    series = run.store.read(with_copies=True) if basis["store_version"] else run.series
+    panel = Panel(run.zones, series)
+    rows = leakage.forbid_late_features(features.feature_rows(panel))
+    dropped = features.dropped_price_counts(panel)
+    workspace.save_note(BASIS)
+    written, *_ = run_together(
         run.spark,
-        lambda: table.replace(rows),
-        lambda: run.workspace.report("zones_with_dropped_rows", dropped, logging.INFO),
+        lambda: feature_table(run).replace(rows),
+        lambda: workspace.save(BASIS_ZONES, run.zones.select(ZONE, TIME_ZONE)),
+        lambda: workspace.report("zones_with_dropped_rows", dropped, logging.INFO),
     )
+    workspace.save_note(BASIS, **basis)
     return written
 
 
-def load_feature_table(run: Run) -> KeyedTable:
-    """The written feature table, checked for its columns; it is built first if absent."""
+def _outdated_zones(run: Run, was: dict, now: dict) -> DataFrame:
+    """The zones whose features may have changed, and ``since`` when; null means all along."""
+    always = F.lit(None).cast("timestamp_ntz").alias("since")
+    if not was or was["given_series"] != now["given_series"]:
+        in_table = feature_table(run).read().select(ZONE)
+        return run.zones.select(ZONE).union(in_table).distinct().select(ZONE, always)
+    earlier, current = run.workspace.load(BASIS_ZONES), run.zones.select(ZONE, TIME_ZONE)
+    reset = earlier.union(current).groupBy(ZONE, TIME_ZONE).count().where(F.col("count") == 1)
+    merged = run.store.keys_merged_since(was["store_version"]).select(ZONE, STAMP)
+    since = F.when(F.count("since") == F.count("*"), F.min("since"))
+    return reset.select(ZONE, always).union(merged).groupBy(ZONE).agg(since.alias("since"))
+
+
+def _update(run: Run) -> DataFrame:
+    """Recompute what may have changed, write the rows that have, and return them."""
+    table, workspace, basis = feature_table(run), run.workspace, _current_basis(run)
+    outdated = _outdated_zones(run, workspace.note(BASIS), basis)
+    outdated = workspace.save("features/outdated_zones", outdated)
+    needed = features.with_lead_in(run.store.read(with_copies=True), outdated)
+    needed = workspace.save("features/recomputed_from", needed)
+    recomputed = leakage.forbid_late_features(features.feature_rows(Panel(run.zones, needed)))
+    before, after = (features.from_since(rows, outdated) for rows in (table.read(), recomputed))
+    changes = workspace.save(LAST_CHANGES, features.feature_changes(before, after))
+
+    is_deleted = F.col("change_type") == "DELETED"
+    workspace.save_note(BASIS)
+    run_together(
+        run.spark,
+        lambda: table.merge(changes.where(~is_deleted), changes.where(is_deleted)),
+        lambda: workspace.save(BASIS_ZONES, run.zones.select(ZONE, TIME_ZONE)),
+    )
+    workspace.save_note(BASIS, **basis)
+    return changes
+
+
+def _existing_table(run: Run) -> KeyedTable:
     table = feature_table(run)
-    if not table.version:
+    if table.version:
+        table.check_layout()
+    else:
         run_feature_stage(run)
-    table.check_layout()
+    return table
+
+
+def load_feature_table(run: Run) -> KeyedTable:
+    """The written feature table, checked for its columns; built or updated first if need be."""
+    table = _existing_table(run)
+    if run.workspace.note(BASIS) != _current_basis(run):
+        logger.warning("Series or zones have changed, so the feature table is updated first.")
+        _update(run)
     return table
 
 
@@ -53,33 +115,17 @@ def build_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return run_feature_stage(Run(spark, data_dir, **options))
 
 
-def _refreshed_through(run: Run) -> int:
-    """The version of the series store that the feature table is known to reflect."""
-    if not run.workspace.has(REFRESHED_THROUGH):
-        return 0
-    return run.workspace.load(REFRESHED_THROUGH, "id bigint", "json").first()["id"]
-
-
 def refresh_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Sync the series, bring the feature table up to date, and list the rows that changed.
+    """Sync the series, bring the feature table up to date, and list the values that changed.
 
-    Only zones whose series have changed since the last refresh are recomputed, and only rows
-    that differ are written.
+    A zone is recomputed from its first synced change on, or whole if it was added, removed or given
+    another time zone. If the given series have changed, all zones are. Only rows that differ are
+    written.
     """
     run = Run(spark, data_dir, **options)
-    table = load_feature_table(run)
+    _existing_table(run)
     run_sync_stage(run)
-
-    version = run.store.version
-    touched = run.store.keys_merged_since(_refreshed_through(run)).select(ZONE).distinct()
-    touched = run.workspace.save("features/touched_zones", touched)
-    before = of_zones(table.read(), touched)
-    synced = Panel(run.zones, of_zones(run.store.read(with_copies=True), touched))
-    after = leakage.forbid_late_features(features.feature_rows(synced))
-    changes = run.workspace.save(LAST_CHANGES, features.feature_changes(before, after))
-    is_deleted = F.col("change_type") == "DELETED"
-    table.merge(changes.where(~is_deleted), changes.where(is_deleted))
-    run.workspace.save(REFRESHED_THROUGH, spark.range(version, version + 1, 1, 1), "json")
+    changes = _update(run).where(F.col("change_type") != "REDATED")
     return changes.select(*FEATURE_KEY, "change_type", *SERIES_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +13,33 @@ from wattcurve.names import ALL_SERIES, ZONE
 from wattcurve.operators.curve import FORECAST_DATE
 from wattcurve.operators.panel import of_series
 from wattcurve.operators.products import BASELOAD
-from wattcurve.plans import commentary, curve, features, ingestion, modelling, quality
+from wattcurve.plans import acceptance, commentary, curve, features, ingestion, modelling, quality
 from wattcurve.run import Run
+from wattcurve.session import run_together
 from wattcurve.sources import market_data, tables
 
 logger = logging.getLogger(__name__)
 
 MANIFEST = "manifest"
-REQUIRED_OUTPUTS = [
-    quality.REPORTS,
-    quality.SUMMARIES,
-    modelling.FOREST,
-    modelling.BANDS,
-    modelling.METRICS,
-    modelling.SUBMISSION,
-    modelling.FORECAST_VS_ACTUAL,
-    modelling.IMPORTANCE,
-    curve.DOCUMENTS,
-    commentary.PAGES,
-]
+FINISHED_STAGES = "finished_stages"
+REQUIRED_OUTPUTS = {
+    quality.REPORTS: "text",
+    quality.SUMMARIES: "text",
+    modelling.FOREST: "parquet",
+    modelling.BANDS: "parquet",
+    modelling.METRICS: "text",
+    modelling.SUBMISSION: "csv",
+    modelling.FORECAST_VS_ACTUAL: "parquet",
+    modelling.IMPORTANCE: "parquet",
+    curve.DOCUMENTS: "text",
+    commentary.PAGES: "text",
+}
 
 
 def _sync(run: Run) -> None:
     if source := market_data.configured_source(run.settings.feed):
         ingestion.run_fetch_stage(run, source)
     ingestion.run_sync_stage(run)
-    if not run.store.snapshot_version:
-        # Later stages read the series many times, so the given rows are cleaned up once.
-        run.store.compact()
 
 
 def _quality(run: Run) -> None:
@@ -57,8 +57,15 @@ STAGES = {
 }
 
 
+def _finished_stages(run: Run) -> set[str]:
+    return set(run.workspace.note(FINISHED_STAGES).get("names", ()))
+
+
 def _write_manifest(run: Run) -> None:
-    entries = [(name, "OK" if run.workspace.has(name) else "MISSING") for name in REQUIRED_OUTPUTS]
+    def entry(name: str, read_as: str) -> tuple[str, str]:
+        return name, "OK" if run.workspace.has_rows(name, read_as) else "MISSING"
+
+    entries = run_together(run.spark, *(partial(entry, *one) for one in REQUIRED_OUTPUTS.items()))
     for name, status in entries:
         logger.log(logging.INFO if status == "OK" else logging.WARNING, "%s %s", status, name)
     manifest = tables.small_table(run.spark, entries, "output string, status string")
@@ -105,9 +112,26 @@ def run_all_stages(
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {list(STAGES)}.")
     run = Run(spark, data_dir, **options)
+    finished = _finished_stages(run) - set(stages)
+    run.workspace.save_note(FINISHED_STAGES, names=sorted(finished))
     for name, stage in STAGES.items():
         if name in stages:
             logger.info("Stage %s, writing to %s", name, run.workspace.root)
             stage(run.reopened())
+            finished.add(name)
+            run.workspace.save_note(FINISHED_STAGES, names=sorted(finished))
     _write_manifest(run)
     return _overview(run)
+
+
+def check_run_outputs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Check that each zone has every output of a full run: not empty, well formed, long enough.
+
+    All stages are run first unless they have been. The outputs are only read.
+    """
+    run = Run(spark, data_dir, **options)
+    if _finished_stages(run) != set(STAGES):
+        run_all_stages(spark, data_dir, output_dir=run.workspace.root, settings=run.settings)
+    statuses = run.workspace.save("output_statuses", acceptance.output_statuses(run))
+    run.workspace.report("deficient_outputs", statuses.where("status != 'OK'"), logging.WARNING)
+    return statuses

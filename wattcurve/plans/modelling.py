@@ -1,4 +1,4 @@
-"""Jobs that train, score and compare price models. All of them work from the feature table."""
+"""Jobs that train, score and compare price models."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattcurve.models import assessment, boosting, comparison, linear
 from wattcurve.models.forest import PARTS_SCHEMA, Forest, fit_forest
 from wattcurve.names import (
+    FUNDAMENTALS,
     HOLDOUT,
     HOUR_OF_DAY,
     LOCAL_DATE,
@@ -22,16 +23,20 @@ from wattcurve.names import (
     VALIDATION,
     ZONE,
 )
-from wattcurve.operators import bands, features, folds, metrics, scenario, selection
-from wattcurve.operators.features import WEEK_LAG
+from wattcurve.operators import bands, features, feed, folds, metrics, scenario, selection
+from wattcurve.operators.features import MODEL_INPUTS, WEEK_LAG
 from wattcurve.operators.pairs import SCORED_SPLITS
+from wattcurve.operators.panel import of_series
 from wattcurve.operators.skew import Skew
-from wattcurve.plans.features import load_feature_table
+from wattcurve.plans.features import feature_table, load_feature_table
 from wattcurve.run import Run
-from wattcurve.session import run_together
+from wattcurve.session import run_together, stored
 from wattcurve.sources.submission import write_submission
 
+logger = logging.getLogger(__name__)
+
 FOREST = "model/forest"
+TRAINED_ON = "model/trained_on"
 SCORED_HOURS = "model/scored_hours"
 BANDS = "model/residual_bands"
 METRICS = "model/metrics"
@@ -48,19 +53,31 @@ def load_usable_rows(run: Run) -> DataFrame:
     return features.usable_rows(load_feature_table(run).read(), run.zones)
 
 
+def _experiment_rows(run: Run) -> DataFrame:
+    """The usable rows from the feature table if there is one, or else just what models need."""
+    if not run.workspace.is_unused and feature_table(run).version:
+        return load_usable_rows(run)
+    usable = features.usable_rows(features.feature_rows(run.panel), run.zones)
+    return stored(usable.select(ZONE, STAMP, SPLIT, TARGET, *MODEL_INPUTS), "usable-rows")
+
+
 def _in_splits(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col(SPLIT).isin(*splits))
 
 
 def _train_forest(run: Run, usable: DataFrame) -> Forest:
     forest = fit_forest(_in_splits(usable, TRAIN), run.settings.forest)
-    return Forest(run.workspace.save_bulky(FOREST, forest.parts))
+    saved = Forest(run.workspace.save_bulky(FOREST, forest.parts))
+    run.workspace.save_note(TRAINED_ON, feature_version=feature_table(run).version)
+    return saved
 
 
 def load_forest(run: Run) -> Forest:
     """The saved price model; it is trained and saved first if absent."""
     if not run.workspace.has(FOREST):
         return _train_forest(run, load_usable_rows(run))
+    if run.workspace.note(TRAINED_ON).get("feature_version") != feature_table(run).version:
+        logger.warning("The features have changed since the saved model was trained.")
     return Forest(run.workspace.load(FOREST, f"{ZONE} bigint, {PARTS_SCHEMA}"))
 
 
@@ -107,7 +124,8 @@ def load_validation_scores(run: Run) -> DataFrame:
             lambda: _save_metrics(run, forest, scored, skew),
             lambda: _save_bands(run, scored, skew),
         )
-    schema = f"{ZONE} bigint, model_validation struct<mae double, rmse double>"
+    entry = assessment.DOCUMENT_KEYS["model_validation"]
+    schema = f"{ZONE} bigint, {entry} struct<mae double, rmse double>"
     return run.workspace.load(METRICS, schema, "json").toDF(ZONE, "validation")
 
 
@@ -141,10 +159,32 @@ def predict_holdout(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return run.workspace.save("model/holdout_predictions", predictions)
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Forecast each zone's 24 hours after its last known price, with bands, and write them.
+
+    Load, wind and solar come from the store and, past its end, from the landed feed; landed prices
+    are never used. An hour that lacks an input is listed without a forecast.
+    """
+    run = Run(spark, data_dir, **options)
+    landed = feed.resample_to_hours(of_series(run.landed("feed_points"), FUNDAMENTALS))
+    (forest, own_bands), hours = run_together(
+        spark,
+        lambda: (load_forest(run), load_bands(run)),
+        lambda: stored(features.next_day_rows(run.panel, landed), "next-day-features"),
+    )
+    hours = hours.join(forest.parts.select(ZONE), ZONE, "left_semi")
+    hours = hours.withColumn("inputs_complete", features.has_all_inputs())
+    forecasts = forest.predict(hours.where("inputs_complete"), [ZONE, STAMP])
+    banded = bands.with_bands(hours.join(forecasts, [ZONE, STAMP], "left"), own_bands, BAND_KEY)
+    inputs = [*features.FORECAST_COLUMNS.values(), *features.LAG_ROWS, "inputs_complete"]
+    shown = banded.select(ZONE, STAMP, LOCAL_DATE, *inputs, PREDICTION, "p10_band", "p90_band")
+    return run.workspace.save("model/next_day", shown)
+
+
 def extra_trees_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Train a tree ensemble for every zone, and forecast its validation and holdout hours."""
     run = Run(spark, data_dir, **options)
-    usable = load_usable_rows(run)
+    usable = _experiment_rows(run)
     forest = fit_forest(_in_splits(usable, TRAIN), run.settings.forest)
     scored = forest.predict(_in_splits(usable, *SCORED_SPLITS), [*FORECAST_COLUMNS, SPLIT])
     return scored.select(ZONE, STAMP, SPLIT, "train_rows", TARGET, WEEK_LAG, PREDICTION)
@@ -165,7 +205,7 @@ def model_forecast_vs_actual(spark: SparkSession, data_dir: str, **options) -> D
 def rolling_refit_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Refit the model before each validation quarter, and score it there against the baseline."""
     run = Run(spark, data_dir, **options)
-    usable = load_usable_rows(run)
+    usable = _experiment_rows(run)
     predictions = assessment.refit_predictions(usable, run.zones, run.settings.forest)
     errors = assessment.refit_errors(predictions, Skew.of(usable))
     errors = run.workspace.save("experiments/refit_folds", errors)
@@ -183,7 +223,7 @@ def scenario_fair_values(spark: SparkSession, data_dir: str, **options) -> DataF
 def ridge_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The coefficients and errors of a ridge regression fitted to each zone."""
     run = Run(spark, data_dir, **options)
-    usable = load_usable_rows(run)
+    usable = _experiment_rows(run)
     fits = linear.zone_ridge_fits(_in_splits(usable, TRAIN))
     fits = run.workspace.save("experiments/ridge_fits", fits)
     return linear.assessed_terms(fits, _in_splits(usable, *SCORED_SPLITS))
@@ -191,20 +231,20 @@ def ridge_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 def lasso_elastic_net_pooled(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Lasso and elastic-net coefficients over all zones, showing which inputs survive."""
-    return linear.sparse_fits(_in_splits(load_usable_rows(Run(spark, data_dir, **options)), TRAIN))
+    return linear.sparse_fits(_in_splits(_experiment_rows(Run(spark, data_dir, **options)), TRAIN))
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Boost trees over all zones until validation stops improving, and report errors per zone."""
     run = Run(spark, data_dir, **options)
-    usable = load_usable_rows(run)
+    usable = _experiment_rows(run)
     return assessment.boosted_errors(usable, boosting.fit_boosted(usable, run.settings.boosting))
 
 
 def compare_models(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Fit baseline, linear, forest and boosted candidates, and rank them by holdout error."""
     run = Run(spark, data_dir, **options)
-    usable, save = load_usable_rows(run), run.workspace.save
+    usable, save = _experiment_rows(run), run.workspace.save
     sizes = usable.agg(*(F.count_if(F.col(SPLIT) == name).alias(f"{name}_rows") for name in SPLITS))
     run.workspace.report("experiment_split_sizes", sizes, logging.INFO)
 

@@ -27,8 +27,7 @@ SUMMARIES = "quality/summary"
 
 
 def _save_figures(run: Run) -> DataFrame:
-    spread = distribution.value_distribution(run.panel)
-    return run.workspace.save(FIGURES, quality.quality_figures(run.panel).join(spread, SERIES_KEY))
+    return run.workspace.save(FIGURES, quality.quality_figures(run.panel, with_distribution=True))
 
 
 def _save_reports(run: Run, figures: DataFrame) -> None:
