@@ -101,8 +101,8 @@ def test_a_text_that_is_all_benchmark(spark):
 def test_odd_rows(spark):
     texts = dict(odd_texts())
     ending = " ".join(texts[4].split()[-40:])
-    items = benchmark(spark, [(1, None), (2, ""), (3, "ba"), (4, ending), (4, ending), (None, texts[5])])
-    rows = rows_of(find_leaks(odd_documents(spark), items))
+    items = [(1, None), (2, ""), (3, "ba"), (4, ending), (4, ending), (None, texts[5])]
+    rows = rows_of(find_leaks(odd_documents(spark), benchmark(spark, items)))
     assert [(r["doc_id"], r["item_id"]) for r in rows] == [(4, 4), (5, None), (5, None), (6, None)]
 
 

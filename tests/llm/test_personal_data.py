@@ -35,14 +35,15 @@ def plain_spans(text):
     def digits(match):
         return re.sub("[^0-9]", "", match)
 
-    def luhn(number):
+    def is_card(match):
+        number = digits(match)
         doubled = (str(int(digit) * (1 + n % 2)) for n, digit in enumerate(reversed(number)))
-        return sum(map(int, "".join(doubled))) % 10 == 0
+        return 12 <= len(number) <= 19 and sum(map(int, "".join(doubled))) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
     found = [

@@ -48,8 +48,9 @@ def test_lines_above_the_hosts_limit_go_and_depleted_documents_fail(spark, no_br
     ]
     rows = rows_of(apply_quality_rules(documents(spark, *zip(*cases, strict=True))))
     assert [row["text"] for row in rows[:10]] == [prose(n, 40) for n in range(1, 11)]
-    verdicts = [(r["n_removed_lines"], r["n_removed_words"], r["depleted"], r["kept"]) for r in rows]
-    assert verdicts == [(2, 34, False, True)] * 10 + [(2, 34, True, False)] + [(0, 0, False, True)] * 10
+    removed = [(row["n_removed_lines"], row["n_removed_words"]) for row in rows]
+    assert removed == [(2, 34)] * 11 + [(0, 0)] * 10
+    assert [(row["doc_id"], row["depleted"]) for row in rows if not row["kept"]] == [(10, True)]
 
 
 def test_the_limit_follows_the_size_of_the_host_up_to_a_ceiling(spark):

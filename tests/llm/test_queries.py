@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tests.llm import test_personal_data, test_quality_rules, test_secret_scan, test_simhash
 from tests.llm.corpora import rows_of
 from tests.llm.test_line_dedup import later_lines_by_brute_force
-from wattcurve.llm import queries
+from wattcurve.llm import cli, queries
 from wattcurve.llm.line_dedup import RunLength
 
 NATIVE = [queries.deduplicated_lines, queries.secret_spans, queries.quality_verdicts]
@@ -92,18 +92,17 @@ def test_quality_verdicts(spark, sample_dir, texts):
 
 
 @pytest.mark.parametrize("query", NATIVE)
-def test_native_queries_run_no_python_in_tasks(spark, tiny_dir, query):
-    executions = spark._jsparkSession.sharedState().statusStore()
-    spark.range(1).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    first = executions.executionsList().last().executionId() + 1
-    query(spark, tiny_dir).collect()
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    numbers = range(first, executions.executionsList().last().executionId() + 1)
-    plans = [executions.execution(n).get().physicalPlanDescription() for n in numbers]
+def test_native_queries_run_no_python_in_tasks(tiny_dir, executed_plans, query):
+    plans = executed_plans(query, tiny_dir)
     assert len(plans) > 1 and not re.search("Python|Pandas|Arrow|ExistingRDD", "".join(plans))
 
 
 @pytest.mark.parametrize("name", queries.JOBS)
 def test_empty_tables_give_empty_results(spark, empty_corpus_dir, name):
     assert queries.JOBS[name](spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["personal_data_spans", "--data", tiny_dir, "--result", f"{tmp_path}/spans.parquet"])
+    assert column(tmp_path, "spans", "doc_id") == column(tiny_dir, "documents", "doc_id")

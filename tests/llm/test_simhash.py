@@ -76,7 +76,7 @@ def test_any_four_bits_leave_a_cell_untouched(size):
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(3).sample(range(-100, 100), 200)
     links = small_table(spark, [*zip(nodes, nodes[1:]), (500, 500)], "left long, right long")
-    assert rows_of(smallest_reachable(links)) == [{"node": n, "root": -100} for n in range(-99, 100)]
+    assert sorted(smallest_reachable(links).collect()) == [(n, -100) for n in range(-99, 100)]
 
 
 def test_fingerprints_follow_their_definition(spark):

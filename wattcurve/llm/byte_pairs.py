@@ -6,6 +6,7 @@ import heapq
 import json
 import re
 import sys
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -48,6 +49,7 @@ class Vocabulary:
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self.merged_ids = np.array([ids[left + right] for left, right in pairs])
         keys = np.array([ids[left] << 32 | ids[right] for left, right in pairs])
+        self.rank_of_pair = {key: rank for rank, key in enumerate(keys.tolist())}
         self.pair_ranks = np.argsort(keys)
         self.pair_keys = keys[self.pair_ranks]
 
@@ -59,7 +61,8 @@ class Vocabulary:
             for word in np.flatnonzero(pc.equal(words, token.encode())):
                 ids[cuts[word] : cuts[word + 1]], ids[cuts[word]], sizes[word] = -1, number, 0
         for word in np.flatnonzero(sizes > SHORT_WORD_BYTES):
-            self._merge_long(ids[cuts[word] : cuts[word + 1]])
+            own = slice(cuts[word], cuts[word + 1])
+            ids[own] = self._merged_long(ids[own].tolist())
         short = np.flatnonzero((sizes > 1) & (sizes <= SHORT_WORD_BYTES))
         self._merge_short(ids, ranges(cuts[short], sizes[short]), sizes[short])
         return pa.LargeListArray.from_arrays(offsets(ids >= 0)[cuts], ids[ids >= 0].astype("i4"))
@@ -93,24 +96,26 @@ class Vocabulary:
             stays[at + 1] = False
             places, ranks, sizes = places[stays], ranks[stays], sizes[goes_on] - 1
 
-    def _merge_long(self, ids: np.ndarray) -> None:
+    def _merged_long(self, ids: list[int]) -> list[int]:
         """The same for one word, through a heap of pairs, so that any length is affordable."""
-        size = len(ids)
+        size, rank_of = len(ids), self.rank_of_pair.get
         before, after = list(range(-1, size)), list(range(1, size + 1))
-        ranks = [*self._ranks(ids[:-1], ids[1:]).tolist(), _NO_RANK]
-        waiting = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NO_RANK)
+        ranks = [*(rank_of(left << 32 | right) for left, right in pairwise(ids)), None]
+        waiting = sorted(rank * size + at for at, rank in enumerate(ranks) if rank is not None)
         while waiting:
-            rank, at = heapq.heappop(waiting)
-            if rank != ranks[at] or rank == _NO_RANK:
+            rank, at = divmod(heapq.heappop(waiting), size)
+            if rank != ranks[at]:
                 continue
             gone = after[at]
-            ids[at], ids[gone] = self.merged_ids[rank], -1
-            ranks[at] = ranks[gone] = _NO_RANK
+            ids[at], ids[gone] = self.merged_ids.item(rank), -1
+            ranks[at] = ranks[gone] = None
             after[at], before[after[gone]] = after[gone], at
             for left in (before[at], at):
                 if left >= 0 and after[left] < size:
-                    ranks[left] = int(self._ranks(ids[left], ids[after[left]]))
-                    heapq.heappush(waiting, (ranks[left], left))
+                    ranks[left] = rank_of(ids[left] << 32 | ids[after[left]])
+                    if ranks[left] is not None:
+                        heapq.heappush(waiting, ranks[left] * size + left)
+        return ids
 
 
 def _require_plain_byte_level(described: dict, path: str) -> None:

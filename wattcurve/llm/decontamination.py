@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattcurve.functions.hashing import mixed
 from wattcurve.llm.batches import of_texts, offsets, ranges
-from wattcurve.llm.words import Words, mixed, word_characters
+from wattcurve.llm.words import Words, word_characters
 from wattcurve.session import stored
 
 BITS = 64
@@ -133,7 +134,8 @@ class ItemIndex:
         shingles = Shingles(items["text"].combine_chunks(), word_characters(), self.shingle_words)
         usable, self.sizes = np.unique(shingles.row, return_counts=True)
         self.item_ids = items["item_id"].take(usable).to_pylist()
-        self.hashes, self.weights, self.cuts = shingles.hashes, shingles.weights, offsets(self.sizes)
+        self.hashes, self.weights = shingles.hashes, shingles.weights
+        self.cuts = offsets(self.sizes)
 
         self.known = np.unique(self.hashes)
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)

@@ -33,7 +33,8 @@ _FURNITURE_WORDS = """
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies share sidebar social sponsored subscribe toolbar widget""".split()
 _FURNITURE_NAME = re.compile(
-    rf"(?<!\S)(?!(?:has|is|no|with)[-_])(?:\S*[-_])?(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
+    r"(?<!\S)(?!(?:category|has|is|no|tag|with)[-_])"
+    rf"(?:\S*[-_])?(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
 )
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:page|site|top)[-_])?header(?!\S)")
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")

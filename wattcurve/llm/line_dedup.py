@@ -141,5 +141,5 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     place = F.struct(DOCUMENT, F.col("numbers")[0].alias("line"))
     firsts = runs.groupBy("run_hash").agg(F.min(place).alias("first"))
     later = attach(runs, firsts, ["run_hash"], DOCUMENT).where(place > F.col("first"))
-    numbers = F.array_distinct(F.flatten(F.collect_list("numbers")))
+    numbers = F.array_distinct(F.flatten(F.collect_set("numbers")))
     return later.groupBy(DOCUMENT).agg(F.sort_array(numbers).alias("removed_lines"))

@@ -51,8 +51,8 @@ def apply_quality_rules(
     like any other. A line exactly at its limit stays. Repeated rows count as one document and get
     the same result, other columns are ignored, and an empty table gives an empty result.
     """
-    host = F.col(host) if isinstance(host, str) else host
-    texts = documents.select("doc_id", text_or_empty().alias("text"), F.xxhash64(host).alias("host"))
+    host = F.xxhash64(host).alias("host")
+    texts = documents.select("doc_id", text_or_empty().alias("text"), host)
     keyed = texts.select(document_key("host"), "*")
     measured = keyed.select(DOCUMENT, "doc_id", "text", F.inline(F.array(text_measures("text"))))
 

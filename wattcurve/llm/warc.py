@@ -91,7 +91,10 @@ def records_in_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataF
 
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     uri = F.col("_metadata.file_path").alias("uri")
-    files = [reader.load(f).select(F.lit(name).alias("replica"), uri) for name, f in folders.items()]
+    files = [
+        reader.load(folder).select(F.lit(replica).alias("replica"), uri)
+        for replica, folder in folders.items()
+    ]
     return map_pieces(reduce(DataFrame.union, files), work, _RECORDS, bulky="uri")
 
 

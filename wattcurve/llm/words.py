@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from wattcurve.functions.hashing import GOLDEN_STEP, mixed
 from wattcurve.llm.batches import offsets
 
-# The increment and the two multipliers of SplitMix64. The first is odd, so it has an inverse.
-_BASE = 0x9E3779B97F4A7C15
-_MIXERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# The base of the polynomial hash. It is odd, so its powers have inverses.
+_BASE = GOLDEN_STEP
 
 
 def word_characters() -> np.ndarray:
@@ -23,13 +23,6 @@ def word_characters() -> np.ndarray:
     return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
-def mixed(hashes: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit numbers scrambled so that every bit depends on every other."""
-    hashes = (hashes ^ hashes >> 30) * np.uint64(_MIXERS[0])
-    hashes = (hashes ^ hashes >> 27) * np.uint64(_MIXERS[1])
-    return hashes ^ hashes >> 31
-
-
 class Words:
     """All words of a column of texts: each one's ``row``, ``start`` in that text and ``chars``."""
 
