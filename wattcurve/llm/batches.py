@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType, StructType
 from wattcurve.llm.expressions import text_or_empty
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_and_text(documents: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def id_and_text(documents: DataFrame) -> DataFrame:
 
 
 def _pieces(column: pa.Array) -> Iterator[slice]:
-    """Consecutive rows that hold about a megabyte of strings, or a million list elements.
+    """Consecutive rows that hold about ``PIECE_BYTES`` of strings, or as many list elements.
 
     A larger value is never cut.
     """
@@ -34,8 +35,18 @@ def _pieces(column: pa.Array) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has set one.
+
+    With whole texts, Spark's default makes executors and workers keep very large buffers.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * PIECE_BYTES))
+
+
 def of_texts(work: Callable[[Iterator[pa.Array]], Iterable], result_type: str) -> Column:
     """A column that ``work`` computes from each task's ``text``, given in pieces and never null."""
+    _keep_batches_small(SparkSession.active())
     declared = DataType.fromDDL(result_type)
     layout = to_arrow_type(declared)
 
@@ -56,6 +67,7 @@ def map_pieces(
 
     It gets them in pieces that are sized by the string or list column ``bulky``.
     """
+    _keep_batches_small(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     layout = to_arrow_schema(declared)
 

@@ -115,12 +115,13 @@ def _logit(share: float) -> float:
 
 
 class _Densities:
-    """Turns texts into a sparse matrix with a column for each of the given terms."""
+    """Turns texts into a sparse matrix with a column for each given term, or for every term."""
 
-    def __init__(self, terms: np.ndarray) -> None:
-        self._characters = word_characters()
-        self._column = np.full(1 << _BUCKET_BITS, -1, np.int32)
-        self._column[terms] = np.arange(len(terms))
+    def __init__(self, terms: np.ndarray | None = None) -> None:
+        self._characters, self._column = word_characters(), None
+        if terms is not None:
+            self._column = np.full(1 << _BUCKET_BITS, -1, np.min_scalar_type(-1 - len(terms)))
+            self._column[terms] = np.arange(len(terms))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(texts, self._characters)
@@ -128,7 +129,8 @@ class _Densities:
         forms = [(~words.hashes(), 0), *((words.hashes(chars), chars) for chars in _STEM_CHARS)]
         cells = []
         for hashes, chars in forms:
-            column = self._column[(hashes >> 64 - _BUCKET_BITS).view(np.int64)]
+            term = (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+            column = term if self._column is None else self._column[term]
             used = (column >= 0) & (words.chars >= chars)
             cells.append(words.row[used] << _BUCKET_BITS | column[used])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
@@ -171,7 +173,7 @@ def _telling_terms(
         return np.zeros(0, np.int64), np.zeros(0)
 
     def work(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        densities = _Densities(np.arange(1 << _BUCKET_BITS, dtype=np.int32))
+        densities = _Densities()
         sums = np.zeros((4, 1 << _BUCKET_BITS), np.float32)
         for piece in pieces:
             row, term, density = densities(piece["text"])
