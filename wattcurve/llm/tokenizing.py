@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wattcurve.llm.batches import id_and_text, map_pieces
 from wattcurve.llm.byte_pairs import SHORT_WORD_BYTES, Vocabulary, WordCutter
 from wattcurve.llm.lexicon import Lexicon, compile_lexicon
-from wattcurve.session import new_shared_path
+from wattcurve.session import new_shared_path, stored
 from wattcurve.sources import filesystem
 
 # How many partial counts a task gathers before it adds them up and passes them on.
@@ -54,6 +54,20 @@ def word_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Array:
+    """The words from the lowest count on that at most ``limit`` words reach.
+
+    That count follows from how many words have each count, which is a small table even where
+    sorting each task's leading words in one place would not be.
+    """
+    counts = stored(counts, "word-counts")
+    spectrum = counts.groupBy("count").agg(F.count("*").alias("words"))
+    spectrum = spectrum.orderBy(F.desc("count")).limit(limit + 1).toArrow()
+    too_low = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"].to_numpy()) > limit]
+    chosen = counts.where(F.col("count") > int(too_low.max(initial=0)))
+    return chosen.select("word").toArrow()["word"].combine_chunks()
+
+
 @dataclass(frozen=True)
 class CorpusTokenizer:
     """A vocabulary, and the lexicon compiled for it at a path that all executors can read."""
@@ -65,10 +79,9 @@ class CorpusTokenizer:
     def compiled_for(
         cls, documents: DataFrame, tokenizer_path: str, lexicon_words: int = 65_536
     ) -> CorpusTokenizer:
-        """Compile the corpus's most frequent words, ties by their bytes, into the shared folder."""
+        """Compile at most this many of the corpus's most frequent words into the shared folder."""
         vocabulary = Vocabulary(tokenizer_path)
-        ranked = word_counts(documents, vocabulary).orderBy(F.desc("count"), "word")
-        words = ranked.limit(lexicon_words).toArrow()["word"].combine_chunks()
+        words = _most_frequent(word_counts(documents, vocabulary), lexicon_words)
         ids = map(tuple, vocabulary.merge(words).to_pylist())
         path = new_shared_path(documents.sparkSession, "lexicon")
         compiled = compile_lexicon(dict(zip(words.to_pylist(), ids, strict=True)))
