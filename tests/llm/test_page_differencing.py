@@ -48,7 +48,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     longest = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, a in enumerate(ours):
         for j, b in enumerate(theirs):
-            longest[i + 1][j + 1] = max(longest[i][j] + (a == b), longest[i][j + 1], longest[i + 1][j])
+            without_either = max(longest[i][j + 1], longest[i + 1][j])
+            longest[i + 1][j + 1] = max(longest[i][j] + (a == b), without_either)
     places, remaining = common_subsequence(ours, theirs), iter(theirs)
     assert places == sorted(set(places)) and len(places) == longest[-1][-1]
     assert all(ours[place] in remaining for place in places)
@@ -79,8 +80,8 @@ def test_neighbours_are_found_across_the_ranges_of_a_large_host(spark, no_broadc
 
 def test_an_article_loses_only_what_all_neighbours_have(spark):
     bodies = [[prose(n, 40)] + ["A stock phrase."] * (n in (1, 2, 3)) for n in range(6)]
-    rows = [(f"//h/{n}", f"<article>{bare(*b, 'Follow us!')}</article>") for n, b in enumerate(bodies)]
-    assert texts_of(spark, rows)[1:5] == ["\n\n".join(body) for body in bodies[1:5]]
+    rows = [(f"//h/{n}", "<article>" + bare(*body, "Follow us!")) for n, body in enumerate(bodies)]
+    assert texts_of(spark, rows) == ["\n\n".join(body) for body in bodies]
 
 
 def test_copies_of_a_page_do_not_erase_it(spark):

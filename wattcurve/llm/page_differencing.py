@@ -13,24 +13,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
-from wattcurve.llm.batches import map_pieces
+from wattcurve.llm.batches import map_pieces, offsets
 from wattcurve.llm.expressions import text_or_empty, without_lines
 from wattcurve.llm.hot_keys import attach
 from wattcurve.llm.html_lines import page_lines
 from wattcurve.session import stored
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
+_PATHS_PER_BLOCK = 128
 # Articles quote stock phrases, so a line of one goes only if all of this many neighbours have it.
 _ARTICLE_WITNESSES = 3
 # A neighbour that has more than this share of a page's text is a copy of it, not just a sibling.
 _COPY_SHARE_OF_ARTICLE, _COPY_SHARE_OF_PAGE = 0.5, 0.9
 
 
-def extract_main_text(pages: DataFrame, neighbours_per_side: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, neighbours_per_side: int = 3) -> DataFrame:
     """``page_id``, ``url``, the ``text`` with blocks two newlines apart, and ``n_shared_lines``.
 
     A page's neighbours are those with the next distinct paths of its host, in both directions. A
@@ -80,31 +80,32 @@ def _parsed(pages: DataFrame) -> DataFrame:
 def _neighbours(outlines: DataFrame, per_side: int) -> DataFrame:
     """For each host and path, the line hashes of the pages around it.
 
-    Paths are cut into ranges, so that no host is sorted in one task. Only the few paths at the
-    ends of the ranges meet again by host, to find their neighbours across the cuts.
+    Paths are numbered in order and cut into small blocks, each of which borrows the few paths just
+    beyond its ends, so no host is ever gathered in one task.
     """
-
-    def around(window: WindowSpec) -> Column:
-        steps = [step for step in range(-per_side, per_side + 1) if step]
-        nearby = (F.lag("hashes", step).over(window.orderBy("path")) for step in steps)
-        return F.array_compact(F.array(*nearby))
-
     paths = outlines.groupBy("host", "path").agg(F.min_by("hashes", "page").alias("hashes"))
-    ranged = paths.repartitionByRange("host", "path").withColumn("range", F.spark_partition_id())
-
-    in_range = Window.partitionBy("host", "range")
-    place = F.row_number().over(in_range.orderBy("path"))
-    from_end = F.least(place, F.count("*").over(in_range) - place + 1)
-    placed = stored(ranged, "page-ranges").withColumns(
-        {"from_end": from_end, "neighbours": around(in_range)}
+    size = max(_PATHS_PER_BLOCK, per_side)
+    home, *reached = (F.floor((F.col("rank") + step) / size) for step in (0, -per_side, per_side))
+    in_order = Window.partitionBy("block", "host").orderBy("rank")
+    steps = [step for step in range(-per_side, per_side + 1) if step]
+    around = F.array(*(F.lag("hashes", step).over(in_order) for step in steps))
+    return (
+        _ranked(paths, "host", "path")
+        .withColumn("block", F.explode(F.array_distinct(F.array(home, *reached))))
+        .withColumn("around", around)
+        .where(F.col("block") == home)
+        .select("host", "path", F.array_compact("around").alias("neighbours"))
     )
-    at_ends = (
-        placed.where(F.col("from_end") <= 2 * per_side)
-        .withColumn("neighbours", around(Window.partitionBy("host")))
-        .where(F.col("from_end") <= per_side)
-    )
-    inside = placed.where(F.col("from_end") > per_side)
-    return inside.union(at_ends).select("host", "path", "neighbours")
+
+
+def _ranked(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``rank``: its place in its sorted range, plus the rows of earlier ranges."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = F.monotonically_increasing_id() % 2**33
+    ranged = stored(ranged.withColumns({"range": F.spark_partition_id(), "rank": place}), "ranges")
+    sizes = dict(ranged.groupBy("range").count().collect())
+    earlier = offsets([sizes.get(number, 0) for number in range(max(sizes, default=0))])
+    return ranged.withColumn("rank", F.col("rank") + F.lit(earlier)[F.col("range")]).drop("range")
 
 
 def _shared_lines(paired: DataFrame) -> DataFrame:
