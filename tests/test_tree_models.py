@@ -106,6 +106,7 @@ def test_a_zones_forecasts_depend_only_on_its_own_train_rows(spark, tmp_path):
 def test_many_tasks_give_exactly_the_forecasts_of_one(spark, monkeypatch, module, limits, parts):
     rows = in_spark(spark, market(hours=6_000), market(2, hours=400))
     train = rows.where("split = 'train'")
+    monkeypatch.setattr(forest, "ROWS_PER_PART", 10_000)
     expected = forecasts(fit_forest(train, SMALL_FOREST), rows)
 
     for name, limit in limits.items():
