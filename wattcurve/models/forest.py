@@ -32,9 +32,11 @@ from wattcurve.session import run_together, stored, task_count
 from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
 
-# An ensemble gets one part, that is one task's share of its trees, per this many train rows.
+# A part is one task's share of an ensemble's trees, and needs its own copy of the rows. So there is
+# only one per this many rows, and only for ensembles that would hold up the rest of the cluster.
 ROWS_PER_PART = 2_048
 MAX_PARTS = 8
+_PARTS_PER_TASK = 4
 # How many ensembles whose rows are divided among tasks are grown side by side.
 _LARGE_FITS_AT_ONCE = 4
 
@@ -130,7 +132,7 @@ def _sizes(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _grown_by_trees(
-    train: DataFrame, key: list[str], settings: ForestSettings, schema: StructType
+    train: DataFrame, key: list[str], settings: ForestSettings, schema: StructType, all_rows: int
 ) -> DataFrame:
     """The ensembles whose rows a task can hold. Each part gets all rows and some of the trees."""
     arrow_schema = to_arrow_schema(schema)
@@ -142,12 +144,14 @@ def _grown_by_trees(
         trees, gains = random_trees.grow(as_matrix(rows), target, numbers, settings)
         return _part(about, (len(target), target.min(), target.max()), trees, gains, arrow_schema)
 
-    parts = F.least(F.ceil(F.col("rows") / ROWS_PER_PART), F.lit(min(MAX_PARTS, settings.trees)))
+    tasks = task_count(train.sparkSession)
+    per_part = max(ROWS_PER_PART, all_rows / (_PARTS_PER_TASK * tasks))
+    parts = F.least(F.ceil(F.col("rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
     sizes = _sizes(train, key).where(F.col("rows") <= blocks.MAX_TASK_ROWS)
     dealt = lookup(train.select(*key, TARGET, *MODEL_INPUTS), sizes, key).withColumns(
         {"parts": parts, "part": F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))}
     )
-    spread = dealt.drop("rows").repartition(task_count(train.sparkSession), *key, "part")
+    spread = dealt.drop("rows").repartition(tasks, *key, "part")
     return spread.groupBy(*key, "part").applyInArrow(grow_part, schema)
 
 
@@ -191,8 +195,9 @@ def fit_forest(train: DataFrame, settings: ForestSettings, key: Sequence[str] =
     """Train one ensemble per ``key``. It depends only on its own rows and the seed."""
     key = list(key)
     schema = StructType([*train.select(key).schema, *StructType.fromDDL(PARTS_SCHEMA)]).toNullable()
-    large = _sizes(train, key).where(F.col("rows") > blocks.MAX_TASK_ROWS).collect()
+    if_large = F.when(F.col("rows") > blocks.MAX_TASK_ROWS, F.struct("*"))
+    large, all_rows = _sizes(train, key).agg(F.collect_list(if_large), F.sum("rows")).first()
     fits = [partial(_grown_by_rows, train, settings, schema, **one.asDict()) for one in large]
     parts = run_together(train.sparkSession, *fits, at_once=_LARGE_FITS_AT_ONCE)
-    parts.append(_grown_by_trees(train, key, settings, schema))
+    parts.append(_grown_by_trees(train, key, settings, schema, all_rows or 0))
     return Forest(reduce(DataFrame.union, parts), key)
