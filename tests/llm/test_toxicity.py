@@ -79,9 +79,14 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     assert flagged[1] >= 0.7 and flagged[0] <= 0.02
 
 
-def test_held_out_labels_are_never_learnt(spark, sample_dir):
+def test_neither_held_out_labels_nor_partitions_change_the_model(spark, sample_dir):
     texts, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     forged = labels.withColumn("toxic", F.when(is_held_out, 1).otherwise(F.col("toxic")))
-    honest, misled = (queries.toxicity_model(texts, table) for table in (labels, forged))
+    honest = queries.toxicity_model(texts, labels)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        misled = queries.toxicity_model(texts.repartition(3), forged)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     np.testing.assert_array_equal(honest.weights, misled.weights)

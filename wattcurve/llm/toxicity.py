@@ -31,6 +31,8 @@ _STEM_CHARS = (4, 5, 6, 7)
 _PADDING_WORDS = 50
 _COPY_SHINGLE_WORDS = 5
 _COUNTING_TASKS = 8
+# Sums of whole multiples of this are exact, and so the same in any order.
+_SUM_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -174,18 +176,18 @@ def _telling_terms(
 
     def work(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
         densities = _Densities()
-        sums = np.zeros((4, 1 << _BUCKET_BITS), np.float32)
+        sums = np.zeros((4, 1 << _BUCKET_BITS))
         for piece in pieces:
             row, term, density = densities(piece["text"])
             is_toxic = piece["is_toxic"].to_numpy(zero_copy_only=False)[row]
             parts = is_toxic, density * is_toxic, density * ~is_toxic, density**2
             for total, part in zip(sums, parts, strict=True):
-                np.add.at(total, term, part.astype(np.float32))
+                np.add.at(total, term, np.ceil(part / _SUM_STEP) * _SUM_STEP)
         seen = np.flatnonzero(sums[-1])
         yield [seen, *(total[seen] for total in sums)]
 
     names = "documents", "toxic", "unlabelled", "squares"
-    partial = map_pieces(sample, work, "term long, " + ", ".join(f"{n} float" for n in names))
+    partial = map_pieces(sample, work, "term long, " + ", ".join(f"{n} double" for n in names))
     in_toxic, in_unlabelled = F.col("toxic") / sizes[True], F.col("unlabelled") / sizes[False]
     error = F.sqrt((F.col("squares") + 1) / (sizes[True] * sizes[False]))
     chosen = (
