@@ -34,10 +34,12 @@ def bare(*lines):
         ("<form>f<div class=ad>x<main><p>a</main></div></form>", ["a"]),
         ('<div><a href="/">Home</a> | <a>News</a></div><p>read <a>it</a> now', ["read it now"]),
         ("<ul><li class=share>s<li>a</ul></div></b><table><tr><td>b<td>c", ["a", "b", "c"]),
+        ("<div>buy</div><div><h1>h</h1><p>the story</div><div>nice</div>", ["h", "the story"]),
+        ("<div><h1>a long title</h1>by</div><p>the story", ["a long title", "by", "the story"]),
         ("<div>" * 5000 + "a<![bogus]><", ["a<"]),
         ("<p>&#" + "9" * 5000 + ";" + "<a" * 100_000, ["\ufffd" + "<a" * 100_000]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_markup_is_turned_into_lines(html, lines):
     assert page_lines(html)[0] == lines

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 
 def _names(text: str) -> frozenset[str]:
@@ -52,10 +54,17 @@ class Region(IntEnum):
     ARTICLE = 5
 
 
+class _Line(NamedTuple):
+    text: str
+    region: Region
+    is_title: bool
+
+
 def page_lines(html: str) -> tuple[list[str], bool]:
     """The blocks of text in the page's likeliest region, and whether that is a declared article.
 
-    Outside an article, a block that is mostly links is taken for a menu.
+    Outside an article, a block that is mostly links is taken for a menu. If an element holds both
+    the title and most of the other text, what lies outside it is dropped as well.
     """
     reader = _LineReader()
     markup, bracket, rest = _HUGE_REFERENCE.sub("\ufffd", html).rpartition(">")
@@ -63,8 +72,22 @@ def page_lines(html: str) -> tuple[list[str], bool]:
     reader.feed(markup + bracket + rest.replace("<", "&lt;"))
     reader.close()
     reader.end_line()
-    best = max(reader.lines, default=Region.PLAIN)
-    return reader.lines.get(best, []), best == Region.ARTICLE
+    lines = reader.lines
+    best = max((line.region for line in lines), default=Region.PLAIN)
+    if best != Region.ARTICLE:
+        lines = lines[_titled_element(lines, reader.elements, best)]
+    return [line.text for line in lines if line.region == best], best == Region.ARTICLE
+
+
+def _titled_element(lines: list[_Line], elements: list[slice], region: Region) -> slice:
+    titles = [at for at, line in enumerate(lines) if line.is_title and line.region == region]
+    sizes = (len(line.text) * (line.region == region and not line.is_title) for line in lines)
+    before = [0, *accumulate(sizes)]
+    for element in elements if titles else ():
+        has_most = 2 * (before[element.stop] - before[element.start]) > before[-1]
+        if has_most and element.start <= titles[0] and titles[-1] < element.stop:
+            return element
+    return slice(None)
 
 
 def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Region:
@@ -87,11 +110,20 @@ def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Regio
     return Region.FORM if tag == "form" else outer
 
 
+class _Element(NamedTuple):
+    tag: str
+    region: Region
+    block: str
+    first_line: int
+
+
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: dict[Region, list[str]] = {}
-        self._open = [("", Region.PLAIN, "")]
+        self.lines: list[_Line] = []
+        # The lines of each closed block element, inner ones first.
+        self.elements: list[slice] = []
+        self._open = [_Element("", Region.PLAIN, "", 0)]
         self._open_tags: Counter = Counter()
         self._parts: list[str] = []
         self._line_region = Region.PLAIN
@@ -100,16 +132,17 @@ class _LineReader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self.end_line()
-            if self._open[-1][2] == "p":
+            if self._open[-1].block == "p":
                 self._close("p")
-            if tag in _ENDED_BY_SIBLING and self._open[-1][2] == tag:
+            if tag in _ENDED_BY_SIBLING and self._open[-1].block == tag:
                 self._close(tag)
         if tag == "br":
             self._parts.append(" ")
         elif tag not in _VOID:
-            _, outer, block = self._open[-1]
-            block = tag if tag in _BLOCKS or tag in _UNSEEN else block
-            self._open.append((tag, _region(tag, dict(attrs), outer), block))
+            outer = self._open[-1]
+            block = tag if tag in _BLOCKS or tag in _UNSEEN else outer.block
+            region = _region(tag, dict(attrs), outer.region)
+            self._open.append(_Element(tag, region, block, len(self.lines)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,7 +152,7 @@ class _LineReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        region = self._open[-1][1]
+        region = self._open[-1].region
         if region >= Region.PLAIN:
             self._parts.append(data)
             self._line_region = max(self._line_region, region)
@@ -132,12 +165,14 @@ class _LineReader(HTMLParser):
     def end_line(self) -> None:
         line = " ".join("".join(self._parts).split())
         if line and (self._line_region == Region.ARTICLE or 2 * self._link_chars <= len(line)):
-            self.lines.setdefault(self._line_region, []).append(line)
+            self.lines.append(_Line(line, self._line_region, self._open[-1].block == "h1"))
         self._parts, self._line_region, self._link_chars = [], Region.PLAIN, 0
 
     def _close(self, tag: str) -> None:
         """Close the innermost such element, and with it all that were left open inside."""
         closed = None
         while closed != tag:
-            closed = self._open.pop()[0]
+            closed, _, _, first_line = self._open.pop()
             self._open_tags[closed] -= 1
+            if closed in _BLOCKS:
+                self.elements.append(slice(first_line, len(self.lines)))
