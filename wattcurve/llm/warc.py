@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 
 from wattcurve.llm.batches import map_pieces
 from wattcurve.llm.expressions import text_or_empty
+from wattcurve.session import task_count
 
 _RECORDS = """replica string, archive string, offset long, length long, sha256 string,
     record_id string, target_uri string, intact boolean"""
 _CHUNK = 1 << 16
+_TASK_BYTES = 1 << 25
 _BLANK_LINE = b"\r\n\r\n"
 _PLAIN_START, _GZIP_START = b"WARC/1.", b"\x1f\x8b\x08"
 _FIELD = re.compile(r"^([\w-]+):[ \t]*([^\r\n]*)", re.M)
@@ -48,12 +50,17 @@ def pack_pages(pages: DataFrame, captured_at: datetime, archive_bytes: int = 1 <
     )
     header_bytes = 300
     total = pages.agg(F.sum(F.octet_length(html) + header_bytes)).first()[0] or 1
-    number = F.pmod(F.xxhash64("record"), F.lit(math.ceil(total / archive_bytes)))
+    archives = math.ceil(total / archive_bytes)
+    tasks = min(archives, max(task_count(pages.sparkSession), math.ceil(total / _TASK_BYTES)))
+    number = F.pmod(F.hash("record"), F.lit(archives))
     in_order = F.array_join(F.sort_array(F.collect_set("record")), "")
     return (
         pages.select(F.concat(header, html, F.lit(_BLANK_LINE.decode())).alias("record"))
-        .groupBy(F.format_string("pages-%08d.warc", number).alias("archive"))
+        .withColumn("task", number % tasks)
+        .repartitionById(tasks, "task")
+        .groupBy("task", F.format_string("pages-%08d.warc", number).alias("archive"))
         .agg(in_order.cast("binary").alias("content"))
+        .drop("task")
     )
 
 
