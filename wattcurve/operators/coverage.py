@@ -42,8 +42,8 @@ def day_masks(rows: DataFrame, *also: Column) -> DataFrame:
 
 def day_values() -> Column:
     """An aggregate to go with :func:`day_masks` of whole hours: the day's 24 ``values``."""
-    hours = (F.when(F.hour(STAMP) == hour, F.col(VALUE)) for hour in range(HOURS_PER_DAY))
-    return F.array(*map(F.max, hours)).alias("values")
+    hours = (f"max(if(hour({STAMP}) = {hour}, {VALUE}, null))" for hour in range(HOURS_PER_DAY))
+    return F.expr(f"array({', '.join(hours)})").alias("values")
 
 
 def hourly_rows(days: DataFrame) -> DataFrame:

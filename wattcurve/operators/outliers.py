@@ -39,12 +39,18 @@ ROLLING_SIGMAS = 3
 SHOWN_OUTLIERS = 5
 
 
-def bound_outliers(rows: DataFrame) -> DataFrame:
-    """The values strictly outside their series' bounds, with the bound each has crossed."""
+def _beyond_bounds() -> tuple[Column, Column]:
+    """Whether a value is too low, and whether it is too high."""
     value, series = F.col(VALUE), F.col(SERIES)
     # Plain comparisons reach the scan, which can then skip pages of ordinary values.
     is_low = any_of((value < bound) & (series == name) for name, bound in LOWER_BOUNDS.items())
     is_high = any_of((value > bound) & (series == name) for name, bound in UPPER_BOUNDS.items())
+    return is_low, is_high
+
+
+def bound_outliers(rows: DataFrame) -> DataFrame:
+    """The values strictly outside their series' bounds, with the bound each has crossed."""
+    is_low, is_high = _beyond_bounds()
     lower, upper = choose(SERIES, LOWER_BOUNDS), choose(SERIES, UPPER_BOUNDS)
     return (
         rows.where(is_low | is_high)
@@ -91,15 +97,16 @@ def load_alerts(load: DataFrame, skew: Skew) -> DataFrame:
 
 
 def all_outliers(rows: DataFrame, skew: Skew) -> DataFrame:
-    """The rows that break either rule, each once."""
-    columns = [*POINT_KEY, VALUE]
+    """The rows that break either rule; each once, if the given rows are distinct."""
+    columns, is_out_of_bounds = [*POINT_KEY, VALUE], any_of(_beyond_bounds())
     rolling = rolling_outliers(of_series(rows, [LOAD]), skew).withColumn(SERIES, F.lit(LOAD))
-    return bound_outliers(rows).select(columns).union(rolling.select(columns)).distinct()
+    only_rolling = rolling.where(~is_out_of_bounds).select(columns)
+    return rows.where(is_out_of_bounds).select(columns).union(only_rolling)
 
 
 def outlier_summary(panel: Panel) -> DataFrame:
     """Per expected series: the number of its outliers and the earliest few."""
-    outliers = all_outliers(panel.on_grid(), panel.skew)
+    outliers = all_outliers(panel.on_grid(), panel.skew).distinct()
     # Counting values keeps the same columns in both branches, so they share one shuffle.
     counts = outliers.groupBy(SERIES_KEY).agg(F.count(VALUE).alias("outlier_count"))
     samples = (
