@@ -17,11 +17,11 @@ DISGUISES = [
     ("email", "jane dot roe at mail dot example dot com"),
     ("email", "jane @ example.com"),
     ("email", "jаne@exаmple.cоm"),
-    ("email", "ja​ne＠example。com"),
+    ("email", "ja\u200bne＠example。com"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("ip", "192[.]0[.]2[.]7"),
     ("card", "four one one one " + "one-" * 11 + "one"),
-    ("card", "４１１１ １１１１‑١١١١ 1111"),
+    ("card", "４１１１\u00a0１１１１\u2011١١١١ 1111"),
     ("phone", "plus one 555 zero one zero 0199"),
     ("phone", "+49 drei null FÜNF fünf fünf null eins neun"),
 ]
@@ -70,7 +70,7 @@ def test_plain_spans_equal_a_plain_search(spark):
 
 @pytest.fixture(scope="module")
 def results(spark):
-    texts = [f"😀 x​ two three, see {disguise}, thanks" for _, disguise in DISGUISES]
+    texts = [f"😀 İ\u200b two three, see {disguise}, thanks" for _, disguise in DISGUISES]
     texts += HARMLESS
     return list(zip(texts, rows_of(find_personal_data(documents(spark, texts), redact=True))))
 
@@ -79,7 +79,7 @@ def results(spark):
 def test_a_disguise_is_traced_to_its_source_characters(results, case):
     text, row = results[case]
     assert [(k, text[start:end]) for k, start, end in spans(row, True)] == [DISGUISES[case]]
-    assert row["text"] == f"😀 x​ two three, see [{DISGUISES[case][0]}], thanks"
+    assert row["text"] == f"😀 İ\u200b two three, see [{DISGUISES[case][0]}], thanks"
 
 
 def test_ordinary_prose_is_left_alone(results):

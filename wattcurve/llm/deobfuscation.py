@@ -33,12 +33,14 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 _ENDINGS = "biz|ca|ch|co|com|de|edu|es|eu|fr|gov|info|io|net|nl|org|ru|uk"
 
 _UNUSUAL = re.compile(r"[^\x00-\x9f\xc0-ž]")
-_INVISIBLE = re.compile(r"[\xad​-‏‪-‮⁠-⁤﻿]+")
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+")
 
-_NAME = rf"(?:{'|'.join(_DIGITS)})\b"
+# Looking at the first letter first spares most words the trial of every name.
+_INITIALS = "".join(sorted({name[0] for name in _DIGITS}))
+_NAME = rf"(?=[{_INITIALS}])(?:{'|'.join(_DIGITS)})\b"
 _WRITTEN_DOT = r" {0,2}[\[({<] ?(?:dot|\.) ?[\])}>] {0,2}|_dot_| dot "
-_NUMBER = re.compile(rf"\b{_NAME}(?:(?:{_WRITTEN_DOT}|[ ().0-9-]){{1,24}}?\b{_NAME})+", re.I)
-_DIGIT = re.compile(rf"\b({_NAME})(?:[ -](?={_NAME}))?", re.I)
+_NUMBER = re.compile(rf"\b{_NAME}(?:(?:{_WRITTEN_DOT}|[ ().0-9-]){{1,24}}?\b{_NAME})+")
+_DIGIT = re.compile(rf"\b({_NAME})(?:[ -](?={_NAME}))?")
 
 _LABEL = r"[a-z0-9-]{1,63}+"
 _WRITTEN_DOMAIN = rf"{_LABEL}(?:(?:\.|{_WRITTEN_DOT}){_LABEL}){{0,4}}(?:{_WRITTEN_DOT})"
@@ -110,9 +112,11 @@ def deobfuscate(text: str, forms: dict[int, str]) -> list[Rewritten]:
 
 def _spelled_digits(text: str) -> Iterator[Edit]:
     """Digit names become digits where at least two come together; alone they are just words."""
-    for number in _NUMBER.finditer(text):
-        for name in _DIGIT.finditer(text, *number.span()):
-            yield *name.span(), _DIGITS.get(name[1].lower(), name[0])
+    # The dotted capital I is the one letter whose lower case is longer, which would shift offsets.
+    lowered = text.replace("İ", "I").lower()
+    for number in _NUMBER.finditer(lowered):
+        for name in _DIGIT.finditer(lowered, *number.span()):
+            yield *name.span(), _DIGITS[name[1]]
 
 
 def _written_signs(text: str) -> Iterator[Edit]:
