@@ -44,7 +44,7 @@ def odd_texts() -> list[tuple]:
         (5, prose(-5_000_000, 60)),
         (5, prose(-5_000_000, 60)),
         (6, prose(-5_000_000, 60)),
-        (None, "😀 ÄÖ İ\x00 no id here"),
+        (None, "😀 ÄÖ İ\x00 no\u00a0id here"),
     ]
 
 

@@ -33,7 +33,7 @@ def assert_measured(rows, texts):
 
 def test_measures_equal_a_plain_count(spark):
     draw = random.Random(5)
-    parts = ["a", "b ", "a ", "😀#", "<|", "\n", "\n", "\r", " ", prose(0, 9) + " "]
+    parts = ["a", "b ", "a ", "😀#", "<|", "\n", "\n", "\r", "\u00a0", prose(0, 9) + " "]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(500)]
     texts += ["x " * 8, "x " * 9, "x " * 100_000, prose(1, 19), prose(1, 20)]
     assert_measured(rows_of(apply_quality_rules(documents(spark, texts))), texts)

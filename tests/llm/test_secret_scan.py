@@ -31,7 +31,7 @@ def spans(row, kinds):
 def test_base_spans_equal_a_plain_search(spark):
     draw = random.Random(4)
     parts = [
-        *("Token", "api_key", "APIKEY", "passwd", "secret", "ſecret", "toKen"),
+        *("Token", "api_key", "APIKEY", "passwd", "secret", "ſecret", "to\u212aen"),
         *("=", ": ", " = ", '"', "'", " ", "\n", "😀", "é", "AKIA", "Q7" * 8, "ab12" * 3, "xyz"),
     ]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(1500)]

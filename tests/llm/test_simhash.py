@@ -80,7 +80,7 @@ def test_a_long_shuffled_chain_is_one_component(spark):
 
 
 def test_fingerprints_follow_their_definition(spark):
-    texts = ["One", "a B\tc", "a b c d", "A  b c d e", "É é É x y z", "x " * 9, prose(1, 500)]
+    texts = ["One", "a B\tc", "a b c d", "A  b c d e", "É é\u00a0É x y z", "x " * 9, prose(1, 500)]
     rows = rows_of(simhash.fingerprints(documents(spark, texts)))
     assert [row["fingerprint"] % 2**64 for row in rows] == list(map(plain_fingerprint, texts))
 

@@ -34,8 +34,8 @@ def library_ids(library, texts):
 
 def awkward_texts():
     draw = random.Random(9)
-    parts = [*"''' \n\t\r\x1c\x85\xa0　stmdS1²!é😀中\x00", "  ", "re", "ve", "ll", " the"]
-    parts += ["<|endoftext|>", "<|endoftext|", "é"]
+    parts = [*"''' \n\t\r\x1c\x85\xa0\u3000stmdS1²!é😀中\x00", "  ", "re", "ve", "ll", " the"]
+    parts += ["<|endoftext|>", "<|endoftext|", "e\u0301"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(20_000)]
     codes = [code for code in range(0, 0x32400, 7) if not 0xD800 <= code < 0xE000]
     texts.append("".join(f"{chr(code)}'s1{chr(code)} " for code in codes))
