@@ -97,3 +97,17 @@ def test_filtering_keeps_one_row_of_each_group(spark):
     rows = rows_of(simhash.without_near_duplicates(table))
     assert list(rows[0]) == table.columns
     assert [row["doc_id"] for row in rows] == [None, 1, 4, 5]
+
+
+def test_one_row_of_each_group_stays_although_ids_are_shared_or_missing(spark, no_broadcasts):
+    a, b, c, d = (prose(seed, 40) for seed in range(4))
+    given = [(1, a), (2, a), (2, b), (None, b), (None, c), (3, d), (3, d + " "), *[(1, a)] * 50]
+    rows = rows_of(simhash.without_near_duplicates(documents(spark, given)))
+    kept = [(row["doc_id"], row["text"].strip()) for row in rows]
+    assert kept == [(None, c), (1, a), (2, b), (3, d)]
+
+
+def test_ids_may_be_text(spark):
+    given = [("b", prose(1, 30)), ("a", prose(1, 30)), ("c", prose(2, 30))]
+    rows = rows_of(simhash.near_duplicates(small_table(spark, given, "doc_id string, text string")))
+    assert [row["component_id"] for row in rows] == ["a", "a", "c"]

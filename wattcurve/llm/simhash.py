@@ -21,8 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.llm.batches import id_and_text, map_pieces
+from wattcurve.llm.batches import map_pieces
 from wattcurve.llm.components import smallest_reachable
+from wattcurve.llm.corpus import DOCUMENT, document_key
+from wattcurve.llm.expressions import text_or_empty
 from wattcurve.llm.hot_keys import attach
 from wattcurve.session import stored, task_count
 
@@ -53,19 +55,25 @@ def near_duplicates(
 def without_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """Exactly one row of each group, that with the smallest id, with all its columns.
 
-    Different texts under one id stay or go together; of repeated rows, one stays.
+    A null id comes last. Different texts under one id, or without one, are separate documents, and
+    a hash of the text breaks their tie. Of repeated rows one stays; they are merged before the
+    shuffle, so any number of them may be alike.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
-    firsts = groups.where(groups.doc_id.eqNullSafe(groups.component_id)).select(key)
-    rows = documents.select(key, F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
-    return rows.join(firsts, "key", "left_semi").dropDuplicates(["key", "content"]).select("row.*")
+    key = F.struct(F.isnull("doc_id").alias("has_no_id"), document_key())
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    return (
+        documents.select(key.alias(DOCUMENT), F.struct("*").alias("row"))
+        .dropDuplicates([DOCUMENT])
+        .join(firsts.select(F.col("doc_id").alias(DOCUMENT)).distinct(), DOCUMENT, "left_semi")
+        .select("row.*")
+    )
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and the 64 bits of its text's ``fingerprint``, as a signed long.
+    """``doc_id``, of whatever type, and the 64 bits of its text's ``fingerprint`` as a signed long.
 
     Words are separated by ASCII blanks, with A to Z in lower case. A bit is set if more than half
     of the shingles' XXH64 hashes have it. A text shorter than a shingle is its own shingle.
@@ -77,7 +85,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
             packed = b"".join(_fingerprint(text, shingle_words) for text in texts)
             yield [piece["doc_id"], np.frombuffer(packed, "<i8")]
 
-    return map_pieces(id_and_text(documents), work, "doc_id long, fingerprint long")
+    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return map_pieces(texts, work, f"doc_id {id_type}, fingerprint long")
 
 
 def group_fingerprints(rows: DataFrame, max_bits: int = 4, tile_rows: int = 2048) -> DataFrame:
