@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_documents, odd_texts, prose, rows_of
-from wattcurve.llm.decontamination import ItemIndex, Matching, Shingles, find_leaks, without_leaks
+from wattcurve.llm.decontamination import (
+    ItemIndex,
+    Matching,
+    Shingles,
+    find_leaks,
+    portions,
+    without_leaks,
+)
 from wattcurve.llm.words import word_characters
 from wattcurve.sources.tables import small_table
 
@@ -47,7 +54,7 @@ def best_windows_by_brute_force(texts, matching):
     best, items = {}, list(map(shingled, ITEMS))
     for number, (shingles, votes) in enumerate(map(shingled, texts)):
         for item, (wanted, wanted_votes) in enumerate(items):
-            for start in range(len(shingles) - len(wanted) + 1):
+            for start in range(max(len(shingles) - len(wanted) + 1, 1)):
                 part = slice(start, start + len(wanted))
                 bits = ((votes[part].sum(axis=0) > 0) != (wanted_votes.sum(axis=0) > 0)).sum()
                 if bits <= matching.max_bits:
@@ -92,6 +99,23 @@ def test_case_and_punctuation_do_not_hide_an_item_and_its_place_is_given(spark):
     assert tuple(row.values()) == (0, 2, 1.0, 0, 5, 5 + len(disguised))
 
 
+def test_a_text_that_is_most_of_an_item_is_found(spark):
+    texts = [" ".join(item.split()[cut:]) for item in ITEMS[1:] for cut in (1, 3, 8, 50)]
+    rows = rows_of(find_leaks(documents(spark, texts), benchmark(spark, ITEMS)))
+    expected = best_windows_by_brute_force(texts, Matching())
+    assert {(row["doc_id"], row["item_id"]): row["similarity"] for row in rows} == expected
+    assert len(rows) >= 12
+    assert all((row["start"], row["end"]) == (0, len(texts[row["doc_id"]])) for row in rows)
+
+
+def test_every_portion_of_a_benchmark_is_within_both_bounds(spark):
+    texts = ["x" * (n % 7 * 30 + 1) for n in range(24)] + ["x" * 5000]
+    dealt = portions(benchmark(spark, texts), Matching(items_per_pass=6, chars_per_pass=500))
+    lengths = [sorted(len(row["text"]) for row in portion.collect()) for portion in dealt]
+    assert all(len(own) <= 6 and sum(own[:-1]) <= 500 for own in lengths)
+    assert sorted(sum(lengths, [])) == sorted(map(len, texts))
+
+
 def test_a_text_that_is_all_benchmark(spark):
     table = documents(spark, [" ".join([ITEMS[4]] * 300 + ITEMS)])
     rows = rows_of(find_leaks(table, benchmark(spark, ITEMS)))

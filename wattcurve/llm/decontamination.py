@@ -1,10 +1,10 @@
 """Finding benchmark items in documents by the SimHash of item-sized windows.
 
-A window slides over a document for each size that some item has. Its fingerprint is looked up in
-a multi-index of the items' fingerprints (Norouzi, Punjani and Fleet, 2012), which is sure to
-return every item within the radius. Each candidate is then verified by the exact weighted
-Jaccard similarity of the shingles. A shingle weighs as many characters as its words have, so that
-a string of short, common words counts for little.
+A window slides over a document for each size that some item has; a shorter document is its own
+window. Its fingerprint is looked up in a multi-index of the items' fingerprints (Norouzi, Punjani
+and Fleet, 2012), which is sure to return every item within the radius. Each candidate is then
+verified by the exact weighted Jaccard similarity of the shingles. A shingle weighs as many
+characters as its words have, so that a string of short, common words counts for little.
 
 A window that has no shingle of the benchmark has similarity zero, so it is not fingerprinted.
 That changes no result, and it keeps the cost of clean text independent of the benchmark.
@@ -17,7 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ class Matching:
 
     At a similarity of 0.8, fingerprints differ in about ten bits, and in at most ``max_bits`` for
     some 95 in 100 windows; neighbouring windows give further chances. A benchmark beyond either
-    of the two bounds is dealt into portions, each of which takes a pass over the documents.
+    of the two bounds is dealt into portions, each of which takes a pass over the documents. Items
+    are never cut, so a portion's longest one does not count towards its characters.
     """
 
     shingle_words: int = 5
@@ -60,13 +61,14 @@ def find_leaks(
     Columns: ``doc_id``, ``item_id``, ``similarity``, ``differing_bits``, and the window's
     ``start`` and ``end`` in code points. Case, punctuation and spacing are ignored.
 
-    Null and empty texts, and texts shorter than a shingle, match nothing on either side; nor does
-    a document that is shorter than the item. Texts of any length are searched whole. Null ids are
-    passed on. A repeated item counts once, while a repeated document repeats its rows. Other
-    columns are ignored, and if either table is empty, so is the result.
+    Null and empty texts, and texts shorter than a shingle, match nothing on either side. Texts of
+    any length are searched whole. Null ids are passed on. A repeated item counts once, while a
+    repeated document repeats its rows. Other columns are ignored, and if either table is empty, so
+    is the result.
     """
     found = (documents.select("doc_id", F.inline(leaks)) for leaks in _passes(benchmark, matching))
-    return reduce(DataFrame.union, found)
+    # A stored pass no longer needs its portion, so the portions never pile up in one plan.
+    return reduce(DataFrame.union, (stored(rows, "leaks") for rows in found))
 
 
 def without_leaks(
@@ -83,12 +85,21 @@ def without_leaks(
 def _passes(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
     """For each portion of the benchmark, the array of its items' leaks into a row's text."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    count, chars = items.agg(F.count("*"), F.sum(F.length("text"))).first()
-    load = max(count / matching.items_per_pass, (chars or 0) / matching.chars_per_pass)
-    passes = max(math.ceil(load), 1)
-    portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    for number in range(passes):
-        yield of_texts(ItemIndex(items.where(portion == number).toArrow(), matching).search, _LEAKS)
+    for portion in portions(items, matching):
+        yield of_texts(ItemIndex(portion.toArrow(), matching).search, _LEAKS)
+
+
+def portions(items: DataFrame, matching: Matching) -> list[DataFrame]:
+    """Distinct items, dealt by hash into more portions until each is measured to be in bounds."""
+    chars = F.sum(F.length("text")) - F.max(F.length("text"))
+    load = F.greatest(F.count("*") / matching.items_per_pass, chars / matching.chars_per_pass)
+    count = 1
+    while True:
+        portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+        loads = dict(items.groupBy(portion).agg(load).collect())
+        if (heaviest := max(loads.values(), default=0)) <= 1:
+            return [items.where(portion == number) for number in sorted(loads)] or [items]
+        count = math.ceil(count * heaviest)
 
 
 class Shingles:
@@ -98,6 +109,7 @@ class Shingles:
         self.words = Words(texts, characters)
         self.firsts, self.hashes = self.words.shingles(size)
         self.row = self.words.row[self.firsts]
+        self.cuts = offsets(np.bincount(self.row, minlength=len(texts)))
         chars_before = offsets(self.words.chars)
         self.weights = chars_before[self.firsts + size] - chars_before[self.firsts]
 
@@ -114,6 +126,10 @@ def _fingerprints(votes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarra
     return np.packbits(votes[starts + size] - votes[starts] > 0).view(np.uint64)
 
 
+def _whole_fingerprint(hashes: np.ndarray, weights: np.ndarray) -> np.uint64:
+    return _fingerprints(_running_votes(hashes, weights), np.zeros(1, int), len(hashes))[0]
+
+
 def _weighted(hashes: np.ndarray, weights: np.ndarray) -> Counter:
     total: Counter = Counter()
     for shingle, weight in zip(hashes.tolist(), weights.tolist(), strict=True):
@@ -141,10 +157,9 @@ class ItemIndex:
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[self.known >> BITS - _SIEVE_BITS] = True
 
-        self.fingerprints = np.zeros(len(usable), np.uint64)
-        for item, size in enumerate(self.sizes):
-            votes = _running_votes(*self._shingles_of(item))
-            self.fingerprints[item] = _fingerprints(votes, np.zeros(1, int), size)[0]
+        self.window_sizes = np.unique(self.sizes)
+        fingerprints = (_whole_fingerprint(*self._shingles_of(item)) for item in range(len(usable)))
+        self.fingerprints = np.fromiter(fingerprints, np.uint64)
 
         blocks = np.array_split(np.arange(BITS), matching.index_blocks)
         blocks = [[1 << bit for bit in block.tolist()] for block in blocks]
@@ -188,13 +203,17 @@ class ItemIndex:
     def _best_windows(self, texts: Shingles) -> dict[tuple[int, int], tuple]:
         """The most similar verified window of each text and item."""
         best: dict[tuple[int, int], tuple] = {}
-        for starts, sizes, fingerprints in self._windows(texts):
+        if not (is_known := self._is_known(texts.hashes)).any():
+            return best
+        windows = chain(self._windows(texts, is_known), self._short_texts(texts, is_known))
+        for starts, sizes, fingerprints in windows:
             for window, item, distance in self.near(fingerprints, sizes).tolist():
-                part = slice(starts[window], starts[window] + sizes[window])
+                first, row = starts[window], int(texts.row[starts[window]])
+                part = slice(first, min(first + sizes[window], texts.cuts[row + 1]))
                 ours = _weighted(texts.hashes[part], texts.weights[part])
                 theirs = _weighted(*self._shingles_of(item))
                 similarity = (ours & theirs).total() / (ours | theirs).total()
-                pair = int(texts.row[part.start]), item
+                pair = row, item
                 if similarity >= self.min_similarity and similarity > best.get(pair, (0,))[0]:
                     last = texts.firsts[part.stop - 1] + self.shingle_words - 1
                     start = texts.words.start[texts.firsts[part.start]]
@@ -210,15 +229,25 @@ class ItemIndex:
         shelf = mixed((sizes * len(self.masks) + block).astype(np.uint64))
         return shelf ^ fingerprints & self.masks[block]
 
-    def _windows(self, texts: Shingles) -> Iterator[list[np.ndarray]]:
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        """For each shingle, whether some item has it."""
+        is_known = self.sieve[(hashes >> BITS - _SIEVE_BITS).view(np.int64)]
+        sieved = np.flatnonzero(is_known)
+        places = np.searchsorted(self.known, hashes[sieved])
+        is_known[sieved] = self.known.take(places, mode="clip") == hashes[sieved]
+        return is_known
+
+    def _short_texts(self, texts: Shingles, is_known: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Like :meth:`_windows`, with a whole text standing for each size that it cannot fill."""
+        for row in np.unique(texts.row[is_known]):
+            start, stop = texts.cuts[row : row + 2]
+            sizes = self.window_sizes[self.window_sizes > stop - start]
+            if len(sizes):
+                whole = _whole_fingerprint(texts.hashes[start:stop], texts.weights[start:stop])
+                yield [np.full(len(sizes), start), sizes, np.full(len(sizes), whole)]
+
+    def _windows(self, texts: Shingles, is_known: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Starts, sizes and fingerprints of the windows that have a shingle of the benchmark."""
-        sieved = np.flatnonzero(self.sieve[(texts.hashes >> BITS - _SIEVE_BITS).view(np.int64)])
-        if not len(sieved):
-            return
-        places = np.searchsorted(self.known, texts.hashes[sieved])
-        is_known = np.zeros(len(texts.hashes), bool)
-        is_known[sieved] = self.known.take(places, mode="clip") == texts.hashes[sieved]
-
         known, longest = np.flatnonzero(is_known), int(self.sizes.max())
         ends = np.minimum(known + longest, len(is_known))
         begins = np.maximum(known - longest + 1, np.append(0, ends)[:-1])
@@ -229,7 +258,7 @@ class ItemIndex:
             votes = _running_votes(texts.hashes[at], texts.weights[at])
             known_before, row = offsets(is_known[at]), texts.row[at]
             found = []
-            for size in np.unique(self.sizes).tolist():
+            for size in self.window_sizes.tolist():
                 starts = np.arange(min(len(at) - size + 1, _WINDOWS_AT_ONCE))
                 lasts = starts + size - 1
                 is_whole = (at[lasts] - at[starts] < size) & (row[lasts] == row[starts])
