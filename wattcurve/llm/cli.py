@@ -1,22 +1,39 @@
-"""Run a corpus job from the command line."""
+"""Run a corpus job, or audit the replicas of WARC archives, from the command line."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
 
+from wattcurve.llm import fixity, warc
 from wattcurve.llm.queries import JOBS
 from wattcurve.session import build_session
 
+_AUDIT = "audit_archives"
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--result", required=True, help="new folder for the result")
+    common.add_argument("--master", help="Spark master, unless spark-submit provides one")
 
-def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wattcurve.llm", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        command = commands.add_parser(name, help=job.__doc__)
+        command = commands.add_parser(name, parents=[common], help=job.__doc__)
         command.add_argument("--data", required=True, help="folder that holds the corpus tables")
-        command.add_argument("--result", required=True, help="new folder for the result")
-        command.add_argument("--master", help="Spark master, unless spark-submit provides one")
-    arguments = parser.parse_args(argv)
+    purpose = "Every WARC record at which a replica departs from the others."
+    audit = commands.add_parser(_AUDIT, parents=[common], help=purpose)
+    audit.add_argument("--replicas", required=True, nargs="+", help="the folder of each replica")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
     spark = build_session(arguments.master)
-    JOBS[arguments.job](spark, arguments.data).write.parquet(arguments.result)
+    if arguments.job == _AUDIT:
+        folders = {folder: folder for folder in arguments.replicas}
+        result = fixity.audit(warc.records_in_folders(spark, folders), list(folders))
+    else:
+        result = JOBS[arguments.job](spark, arguments.data)
+    result.write.parquet(arguments.result)

@@ -14,6 +14,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from datetime import datetime
 from functools import reduce
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from wattcurve.llm.batches import map_pieces
 from wattcurve.llm.expressions import text_or_empty
 from wattcurve.session import task_count
+from wattcurve.sources import filesystem
 
 _RECORDS = """replica string, archive string, offset long, length long, sha256 string,
     record_id string, target_uri string, intact boolean"""
@@ -83,28 +86,41 @@ def records_in_contents(archives: DataFrame) -> DataFrame:
 
 
 def records_in_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Like :func:`records_in_contents`, for the WARC files in each replica's folder.
+    """Like :func:`records_in_contents`, for the WARC files at any depth in each replica's folder.
 
-    Tasks read the files in small chunks, so they may be of any size. The folders must be on a file
-    system that Arrow can open too, such as a shared disk, HDFS or S3.
+    An archive is named by its path below that folder. Tasks read the files in small chunks, so they
+    may be of any size. The folders must exist, on a file system that Arrow can open too, such as a
+    shared disk, HDFS or S3.
     """
 
     def work(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for piece in pieces:
             for row in piece.to_pylist():
-                file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", row["uri"]))
-                with file_system.open_input_file(path) as file:
-                    yield from _listing(row["replica"], path.rpartition("/")[2], file)
-
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    uri = F.col("_metadata.file_path").alias("uri")
-    files = [
-        reader.load(folder).select(F.lit(replica).alias("replica"), uri)
+                with _opened(row["uri"]) as file:
+                    yield from _listing(row["replica"], row["archive"], file)
+
+    files = (
+        _archive_files(spark, folder).withColumn("replica", F.lit(replica))
         for replica, folder in folders.items()
-    ]
+    )
     return map_pieces(reduce(DataFrame.union, files), work, _RECORDS, bulky="uri")
 
 
+def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``uri`` and its name as an ``archive``; no content is read."""
+    options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True}
+    files = spark.read.load(filesystem.literal(folder), "binaryFile", **options)
+    [root] = filesystem.matching_paths(spark, filesystem.literal(folder))
+    below = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    return files.select(F.col("_metadata.file_path").alias("uri"), below.alias("archive"))
+
+
+def _opened(uri: str) -> pa.NativeFile:
+    """Unlike Spark, Arrow wants letters beyond ASCII escaped too, and knows S3 by one scheme."""
+    file_system, path = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=punctuation))
+    return file_system.open_input_file(path)
+
+
 def _listing(replica: str | None, archive: str | None, file: pa.NativeFile) -> Iterator[list]:
     is_zipped = (archive or "").endswith(".gz")
     parse, start = (_zipped_record, _GZIP_START) if is_zipped else (_plain_record, _PLAIN_START)
