@@ -18,6 +18,11 @@ DISGUISES = [
     ("email", "jane @ example.com"),
     ("email", "jаne@exаmple.cоm"),
     ("email", "ja\u200bne＠example。com"),
+    ("email", "jane AT example.com"),
+    ("email", "juana arroba example punto com"),
+    ("email", "jeanne (arobase) example (point) org"),
+    ("email", "jana at example Punkt net"),
+    ("ip", "uno nueve dos punto cero punto dos punto 7"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("ip", "192[.]0[.]2[.]7"),
     ("card", "four one one one " + "one-" * 11 + "one"),
@@ -28,6 +33,7 @@ DISGUISES = [
 HARMLESS = [
     "Look at the dot in the middle, or at example.com; one or two of us meet at five.",
     "Two plus two is four (at least), un deux trois. Привет, мир!",
+    "SEE US AT EXAMPLE.COM, at one point two miles off, or look at the point in time.",
 ]
 
 
@@ -83,7 +89,7 @@ def test_a_disguise_is_traced_to_its_source_characters(results, case):
 
 
 def test_ordinary_prose_is_left_alone(results):
-    assert [(row["spans"], row["text"]) for _, row in results[-2:]] == [([], t) for t in HARMLESS]
+    assert [(row["spans"], row["text"]) for _, row in results[-3:]] == [([], t) for t in HARMLESS]
 
 
 @given(st.lists(st.tuples(st.text("ab", max_size=3), st.integers(1, 4), st.integers(0, 3))))

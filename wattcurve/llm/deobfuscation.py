@@ -29,6 +29,8 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+# The at sign and the dot in German, French and Spanish.
+_FOREIGN_AT, _FOREIGN_DOT = "klammeraffe|arobase|arroba", "punkt|point|punto"
 # Common domain endings that are not everyday words too.
 _ENDINGS = "biz|ca|ch|co|com|de|edu|es|eu|fr|gov|info|io|net|nl|org|ru|uk"
 
@@ -38,7 +40,12 @@ _INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+")
 # Looking at the first letter first spares most words the trial of every name.
 _INITIALS = "".join(sorted({name[0] for name in _DIGITS}))
 _NAME = rf"(?=[{_INITIALS}])(?:{'|'.join(_DIGITS)})\b"
-_WRITTEN_DOT = r" {0,2}[\[({<] ?(?:dot|\.) ?[\])}>] {0,2}|_dot_| dot "
+_OPENING, _CLOSING = r" {0,2}[\[({<] ?", r" ?[\])}>] {0,2}"
+# The foreign names are everyday words, so without brackets they need an ending or a digit next.
+_WRITTEN_DOT = (
+    rf"{_OPENING}(?:dot|{_FOREIGN_DOT}|\.){_CLOSING}|_dot_| dot "
+    rf"| (?:{_FOREIGN_DOT}) (?=(?:{_ENDINGS})\b|[0-9]|{_NAME})"
+)
 _NUMBER = re.compile(rf"\b{_NAME}(?:(?:{_WRITTEN_DOT}|[ ().0-9-]){{1,24}}?\b{_NAME})+")
 _DIGIT = re.compile(rf"\b({_NAME})(?:[ -](?={_NAME}))?")
 
@@ -46,14 +53,15 @@ _LABEL = r"[a-z0-9-]{1,63}+"
 _WRITTEN_DOMAIN = rf"{_LABEL}(?:(?:\.|{_WRITTEN_DOT}){_LABEL}){{0,4}}(?:{_WRITTEN_DOT})"
 _SIGN = re.compile(
     rf"(?<=[a-z0-9])(?:(?P<dot>{_WRITTEN_DOT})"
-    rf"|(?P<at> {{0,2}}[\[({{<] ?(?:at|@) ?[\])}}>] {{0,2}}|_at_"
-    rf"| @ (?=(?:{_LABEL}\.){{1,5}}[a-z])| (?:at|@) (?={_WRITTEN_DOMAIN}(?:{_ENDINGS})\b)"
+    rf"|(?P<at>{_OPENING}(?:at|{_FOREIGN_AT}|@){_CLOSING}|_at_| (?:{_FOREIGN_AT}) "
+    rf"|(?: @ |(?-i:(?<=[a-z]) AT ))(?=(?:{_LABEL}\.){{1,5}}[a-z])"
+    rf"| (?:at|@) (?={_WRITTEN_DOMAIN}(?:{_ENDINGS})\b)"
     r"))(?=[a-z0-9])|\b(?P<plus>plus ?)(?=[0-9])",
     re.I,
 )
 _SIGNS = {"dot": ".", "at": "@", "plus": "+"}
 # Every written sign has one of these in it. Looking for them is much faster than the pattern.
-_SIGN_PARTS = ("dot", "plus", "_at_", " @ ", "[", "(", "{", "<")
+_SIGN_PARTS = f"dot|plus|_at_| @ |[|(|{{|<|{_FOREIGN_AT}|{_FOREIGN_DOT}".split("|")
 
 
 class Rewritten:
@@ -121,6 +129,6 @@ def _spelled_digits(text: str) -> Iterator[Edit]:
 
 def _written_signs(text: str) -> Iterator[Edit]:
     lowered = text.lower()
-    if any(part in lowered for part in _SIGN_PARTS):
+    if " AT " in text or any(part in lowered for part in _SIGN_PARTS):
         for sign in _SIGN.finditer(text):
             yield *sign.span(), _SIGNS[sign.lastgroup]
