@@ -1,6 +1,7 @@
 """Reading inputs, writing outputs, and tables that survive a stop."""
 
 import logging
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -79,6 +80,24 @@ def test_folding_changes_nothing_that_a_read_returns(spark, tmp_path, rows):
     assert sorted(later.collect()) == [(4, "merged", 4), (5, "merged", 5), (9, "given later", 0)]
 
 
+def test_large_changes_are_joined_only_with_their_own_months(spark, tmp_path, no_broadcasts):
+    def series(points: list[tuple]):
+        return tables.small_table(spark, points, tables.SCHEMAS["hourly_series"])
+
+    given = [(1, "load", None, 1.0), *hourly("load", [1.0] * 3_000)]
+    revised = [(*point[:-1], 2.0) for point in given[-30:]]
+    series(given).write.parquet(str(tmp_path / "given"))
+    store = series_store(Workspace(spark, tmp_path), spark.read.parquet(str(tmp_path / "given")))
+    store.merge(series([]))
+    assert store.read().count() == len(given)
+
+    store.merge(series(revised), deleted=series([given.pop(1_000)]))
+    current = store.read(with_copies=True)
+    assert Counter(map(tuple, current.collect())) == Counter(given[:-30] + revised)
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == 1 and " >= " in plan.partition("LeftAnti")[2]
+
+
 def test_a_stream_sees_only_complete_writes(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"])
     table.merge(rows({1: "a"}))

@@ -16,7 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattcurve.names import STAMP
 from wattcurve.operators.ranking import first_per_key
+from wattcurve.session import is_broadcastable
 from wattcurve.sources import filesystem, tables
 from wattcurve.sources.workspace import FORMAT_OPTIONS, overwriting
 
@@ -85,7 +87,7 @@ class KeyedTable:
         if changes := self._changes_after(snapshot):
             changed = self._load_changes(changes)
             latest = changed if len(changes) == 1 else self.latest(changed)
-            untouched = rows.join(changed, self.key, "left_anti")
+            untouched = self._without(rows, changed.select(self.key))
             rows = latest.where(~F.col(DELETED)).unionByName(untouched)
         return rows.drop(DELETED) if with_version else rows.drop(DELETED, VERSION)
 
@@ -165,6 +167,22 @@ class KeyedTable:
                 version = commit.last
         return chosen
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows that have none of the keys.
+
+        Keys too many for a broadcast would have the whole history shuffled. Changes mostly lie in
+        a few recent months, so only those are joined, and the others are passed on as they are.
+        """
+        if STAMP not in self.key or is_broadcastable(keys):
+            return rows.join(keys, self.key, "left_anti")
+        month = F.trunc(F.to_date(STAMP), "month")
+        if not (months := keys.agg(F.collect_set(month)).first()[0]):
+            return rows
+        is_touched = F.col(STAMP).isNotNull() & month.isin(months)
+        is_late_enough = F.col(STAMP) >= F.lit(min(months)).cast("timestamp_ntz")
+        remaining = rows.where(is_late_enough & is_touched).join(keys, self.key, "left_anti")
+        return rows.where(~is_touched).unionByName(remaining)
+
     def _fold_if_due(self) -> None:
         changes = self._changes_after(self.snapshot_version)[-self.max_changes :]
         spans = {commit.last - commit.first for commit in changes}
