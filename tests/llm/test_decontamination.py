@@ -133,3 +133,12 @@ def test_odd_rows(spark):
 def test_an_empty_benchmark_leaves_all_documents(spark):
     table = odd_documents(spark)
     assert rows_of(without_leaks(table, benchmark(spark, []))) == rows_of(table)
+
+
+def test_items_are_found_inside_clauses_of_scripts_without_spaces(spark):
+    # Questions made up for the test.
+    items = ["一年之中哪个月的白天最长", "日本でいちばん長い川はどれですか", "แม่น้ำสายใดยาวที่สุดในโลก"]
+    texts = [f"老师问{items[0]}没有人知道", f"Q1{items[1]}と聞いた", f"ครูถาม{items[2]}นะ", "一年有十二个月"]
+    rows = rows_of(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert [(row["doc_id"], row["item_id"]) for row in rows] == [(0, 0), (1, 1), (2, 2)]
+    assert [texts[row["doc_id"]][row["start"] : row["end"]] for row in rows] == items

@@ -1,6 +1,7 @@
 """The words of many texts at once, hashed without a Python step per word.
 
-A word here is a run of letters and digits of any script, in lower case.
+A word here is a run of letters and digits of any script, in lower case. In scripts that put no
+spaces between words, such a run would be a whole clause, so there each letter is a word.
 """
 
 from __future__ import annotations
@@ -16,21 +17,47 @@ from wattcurve.llm.batches import offsets
 
 # The base of the polynomial hash. It is odd, so its powers have inverses.
 _BASE = GOLDEN_STEP
+# What a character does: it separates words, joins its neighbours in one, or is one by itself.
+_SEPARATES, _JOINS, _STANDS_ALONE = range(3)
+# First and last code points of the Unicode blocks of scripts that are written without spaces.
+_UNSPACED_BLOCKS = {
+    "Thai and Lao": (0x0E00, 0x0EFF),
+    "Myanmar": (0x1000, 0x109F),
+    "Khmer": (0x1780, 0x17FF),
+    "hiragana and katakana": (0x3040, 0x30FF),
+    "Han ideographs": (0x3400, 0x9FFF),
+    "compatibility ideographs": (0xF900, 0xFAFF),
+    "halfwidth katakana": (0xFF66, 0xFF9F),
+    "supplementary ideographs": (0x20000, 0x3FFFF),
+}
 
 
 def word_characters() -> np.ndarray:
-    """For each code point, whether it belongs to a word. Worth computing once per task."""
-    return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+    """For each code point, its role in words. Worth computing once per task."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    roles = np.where(np.strings.isalnum(characters), np.uint8(_JOINS), np.uint8(_SEPARATES))
+    for first, last in _UNSPACED_BLOCKS.values():
+        block = roles[first : last + 1]
+        block[block == _JOINS] = _STANDS_ALONE
+    return roles
+
+
+def _word_places(roles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins among characters with these roles, and how many it has."""
+    padded = np.pad(roles, 1, constant_values=_SEPARATES)
+    edges = np.flatnonzero((padded[1:] != padded[:-1]) | (padded[1:] == _STANDS_ALONE))
+    words = np.flatnonzero(roles.take(edges[:-1]) != _SEPARATES)
+    begins = edges.take(words)
+    return begins, edges.take(words + 1) - begins
 
 
 class Words:
     """All words of a column of texts: each one's ``row``, ``start`` in that text and ``chars``."""
 
-    def __init__(self, texts: pa.Array, is_word_character: np.ndarray) -> None:
+    def __init__(self, texts: pa.Array, roles: np.ndarray) -> None:
         lowered = pc.utf8_lower(texts).to_pylist()
         codes = np.frombuffer(" ".join(lowered).encode("utf-32-le"), "<u4")
-        edges = np.flatnonzero(np.diff(is_word_character.take(codes), prepend=False, append=False))
-        self._begin, self.chars = edges[::2], edges[1::2] - edges[::2]
+        self._begin, self.chars = _word_places(roles.take(codes))
 
         text_starts = offsets([len(text) + 1 for text in lowered])
         self.per_row = np.diff(np.searchsorted(self._begin, text_starts))
