@@ -6,24 +6,40 @@ together. The blocks are an RDD so that every pass reads the cached arrays as th
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from wattcurve.session import shared_folder
 
 # The most rows that a task holds, some 70 MB of model inputs, and how many it works on at a time.
 MAX_TASK_ROWS = 524_288
 BLOCK_ROWS = 65_536
+# A further core is put to work only for this many rows.
+MIN_TASK_ROWS = 8_192
 # How many tasks' results are brought together in one place.
 _FAN_IN = 8
+_COPIES_PER_CHECKPOINT = 10
+_MANY_OBJECTS = 20_000
+
+Sums = list[np.ndarray]
+
+
+def tasks_for(spark: SparkSession, row_count: int, max_task_rows: int) -> int:
+    """Enough tasks to hold the rows and to keep the cores busy, and never just one."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_TASK_ROWS))
+    return max(math.ceil(row_count / max_task_rows), busy, 2)
 
 
 def of(rows: DataFrame, row_count: int) -> RDD:
-    """Distinct rows, dealt evenly to as many tasks as they need, as lists of column arrays."""
+    """Distinct rows, dealt evenly to tasks, as lists of column arrays."""
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
@@ -39,7 +55,7 @@ def of(rows: DataFrame, row_count: int) -> RDD:
         if waiting:
             yield packed(waiting)
 
-    dealt = rows.repartition(math.ceil(row_count / MAX_TASK_ROWS), *rows.columns)
+    dealt = rows.repartition(tasks_for(rows.sparkSession, row_count, MAX_TASK_ROWS), *rows.columns)
     return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
 
 
@@ -49,10 +65,64 @@ def reduced(results: RDD, combine: Callable):
     return results.treeReduce(combine, depth)
 
 
-def added(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
+def added(some: Sums, others: Sums) -> Sums:
     return [one + other for one, other in zip(some, others)]
 
 
-def summed(blocks: RDD, sums_of: Callable[..., list[np.ndarray]]) -> list[np.ndarray]:
+def summed(blocks: RDD, sums_of: Callable[..., Sums]) -> Sums:
     """One pass: the arrays that ``sums_of`` gives for each block, added up."""
-    return reduced(blocks.map(sums_of), added)
+
+    def short_task(block) -> Sums:
+        # A worker looks for garbage after each task, which would take longer than the task itself
+        # if it went through all that the imported libraries hold.
+        if len(gc.get_objects()) > _MANY_OBJECTS:
+            gc.freeze()
+        return sums_of(block)
+
+    return reduced(blocks.map(short_task), added)
+
+
+def _changed(changes: Sequence[Callable], block):
+    for change in changes:
+        block = change(block)
+    return block
+
+
+class Passes:
+    """Blocks that stay cached while passes sum them up, and that may change between passes.
+
+    Each pass applies the changes that the cached copy lacks, and once there are
+    ``changes_per_copy``, it leaves a new copy. Every tenth copy is a checkpoint in the shared
+    folder, so a block that is lost with its executor is rebuilt in a bounded number of steps.
+    """
+
+    def __init__(self, blocks: RDD, changes_per_copy: int = 1) -> None:
+        self._cached = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._changes_per_copy, self._copies = changes_per_copy, 0
+        self._due: tuple[Callable, ...] = ()
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._cached.unpersist()
+
+    def change(self, change: Callable) -> None:
+        """Let later passes see ``change(block)``, which must depend on nothing but the block."""
+        self._due += (change,)
+
+    def summed(self, sums_of: Callable[..., Sums]) -> Sums:
+        current = self._cached.map(partial(_changed, self._due))
+        if len(self._due) < self._changes_per_copy:
+            return summed(current, sums_of)
+
+        outdated, self._cached = self._cached, current.persist(StorageLevel.MEMORY_AND_DISK)
+        self._due, self._copies = (), self._copies + 1
+        if self._copies % _COPIES_PER_CHECKPOINT == 0:
+            if current.context.getCheckpointDir() is None:
+                current.context.setCheckpointDir(shared_folder(SparkSession.active()))
+            current.checkpoint()
+        try:
+            return summed(current, sums_of)
+        finally:
+            outdated.unpersist()
