@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def ascii_lower(word: Column) -> Column:
+    """The word with A to Z in lower case, and all other letters as they are."""
+    # For plain ASCII, lower() gives the same and is many times faster.
+    is_ascii = F.octet_length(word) == F.length(word)
+    translated = F.translate(word, ascii_uppercase, ascii_lowercase)
+    return F.when(is_ascii, F.lower(word)).otherwise(translated)
+
+
 def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
