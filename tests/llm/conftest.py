@@ -6,7 +6,7 @@ import pytest
 def empty_corpus_dir(tiny_dir, tmp_path_factory) -> str:
     """The corpus tables without any rows."""
     folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ("documents", "labels", "benchmark", "pages"):
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
         layout = pq.read_schema(f"{tiny_dir}/{name}.parquet")
         pq.write_table(layout.empty_table(), folder / f"{name}.parquet")
     return str(folder)

@@ -1,6 +1,7 @@
-"""The line operators return what their plain SQL statements do."""
+"""The operators that SQL can state return what their plain SQL statements do."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -35,9 +36,13 @@ def repetitive_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
-def check(spark, query, folder):
+def over_documents(folder):
     database = duckdb.connect()
-    database.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+    return database.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+
+
+def check(spark, query, folder):
+    database = over_documents(folder)
     stated = database.sql(STATEMENTS[query]).order("doc_id")
     rows = rows_of(query(spark, folder))
     assert any(row["n_removed_lines"] for row in rows), "the table gives this job nothing to do"
@@ -53,3 +58,18 @@ def test_on_sample_tables(spark, sample_dir, query):
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_on_repetitive_texts_without_broadcasts(spark, no_broadcasts, repetitive_dir, query):
     check(spark, query, repetitive_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.license_labels, queries_sql.LICENSE_NAME_PLACES),
+        (queries.spelling_variants, queries_sql.SPELLING_VARIANTS),
+    ],
+    ids=["license_labels", "spelling_variants"],
+)
+def test_word_operators_on_sample_tables(spark, sample_dir, query, statement):
+    database = over_documents(sample_dir)
+    stated = database.sql(statement)
+    found = query(spark, sample_dir).select(stated.columns).collect()
+    assert found and Counter(map(tuple, found)) == Counter(stated.fetchall())

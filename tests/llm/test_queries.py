@@ -3,6 +3,7 @@ import html
 import os
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -10,10 +11,16 @@ from tokenizers import Tokenizer
 from tests.llm import test_personal_data, test_quality_rules, test_secret_scan, test_simhash
 from tests.llm.corpora import rows_of
 from tests.llm.test_line_dedup import later_lines_by_brute_force
+from tests.llm.test_whitening import assert_same_but_for_signs, whitened_by_eigenvectors
 from wattcurve.llm import cli, queries
 from wattcurve.llm.line_dedup import RunLength
 
-NATIVE = [queries.deduplicated_lines, queries.secret_spans, queries.quality_verdicts]
+NATIVE = [
+    queries.deduplicated_lines,
+    queries.secret_spans,
+    queries.quality_verdicts,
+    queries.license_labels,
+]
 
 
 def column(folder, table, name):
@@ -91,6 +98,28 @@ def test_quality_verdicts(spark, sample_dir, texts):
     assert sum(row["kept"] for row in rows) > 0.98 * sum(not row["base_failed"] for row in rows)
 
 
+def test_license_labels(spark, sample_dir, texts):
+    lines = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc"},
+        "GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
+        "Apache License, Version 2.0.": {"apache", "apache-2.0"},
+        "MIT License.": {"mit"},
+        "All rights reserved.": {"all-rights-reserved"},
+    }
+    for row, text in zip(rows_of(queries.license_labels(spark, sample_dir)), texts, strict=True):
+        labels = set().union(*(own for line, own in lines.items() if line.lower() in text.lower()))
+        assert (row["labels"], row["score"]) == (",".join(sorted(labels)), bool(labels))
+
+
+def test_whitened_embeddings(spark, sample_dir):
+    vectors = np.array(column(sample_dir, "embeddings", "embedding"))
+    expected, explained = whitened_by_eigenvectors(vectors, 8)
+    found = queries.whitened_embeddings(spark, sample_dir).orderBy("vec_id", "component").toPandas()
+    assert_same_but_for_signs(found.whitened.to_numpy().reshape(-1, 8), expected)
+    assert found.explained[:8].tolist() == pytest.approx(explained)
+    assert set(found.n) == {len(vectors)} and found.identity_error.max() < 1e-12
+
+
 @pytest.mark.parametrize("query", NATIVE)
 def test_native_queries_run_no_python_in_tasks(tiny_dir, executed_plans, query):
     plans = executed_plans(query, tiny_dir)

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from wattcurve.llm import (
     decontamination,
+    license_scan,
     line_dedup,
     page_differencing,
     personal_data,
     quality_rules,
     secret_scan,
     simhash,
+    spelling,
     toxicity,
+    whitening,
 )
 from wattcurve.llm.corpus import read_table
 from wattcurve.llm.expressions import span_list
+from wattcurve.llm.license_templates import BASE_NAMES
 from wattcurve.llm.tokenizing import CorpusTokenizer
 from wattcurve.session import stored
 
@@ -105,6 +109,55 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_span_summary(plain, personal_data.KINDS), disguised)
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licences, its best score, and where it names one of the four commonest."""
+    scanned = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match.template < len(BASE_NAMES))
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(found.label)), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches.score), F.lit(0.0)).alias("score"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents, with the commoner spelling that it is a variant of."""
+    runs = spelling.letter_runs(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.vocabulary(runs))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's whitened coordinate on each of the eight leading components."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(embeddings)
+    return per_component(model.apply(embeddings).select("vec_id", "whitened"), model)
+
+
+def per_component(whitened: DataFrame, model: whitening.Whitening) -> DataFrame:
+    """A row per vector and component, with its share of variance and the error of the whole."""
+    whitened = stored(whitened, "whitened")
+    coordinates = whitened.select("*", F.posexplode("whitened").alias("index", "coordinate"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        *whitened.drop("vec_id", "whitened").columns,
+        F.col("coordinate").alias("whitened"),
+        F.lit(model.explained)[F.col("index")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
+
+
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Train on the documents that are not held out.
 
@@ -161,5 +214,8 @@ JOBS = {
         token_digests,
         quality_verdicts,
         personal_data_spans,
+        license_labels,
+        spelling_variants,
+        whitened_embeddings,
     )
 }

@@ -1,8 +1,10 @@
-"""DuckDB statements of what the line operators return, for tables with distinct ids.
+"""DuckDB statements of what the line and word operators return, for tables with distinct ids.
 
-They compare the lines themselves, without hashes or fingerprints, so they check those too.
+They compare lines and words themselves, without hashes, indexes or blocks, so they check those too.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -93,3 +95,52 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
     NOT base_failed AND NOT depleted AS kept, n_removed_lines, n_removed_words, depleted
 FROM measured
 """
+
+_ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+# Only the four commonest names; the other labels and the score are compared with brute force.
+LICENSE_NAME_PLACES = rf"""
+WITH cut AS (
+    SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), names (label, phrase) AS (
+    VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
+        ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
+), places AS (
+    SELECT doc_id, label, unnest(list_filter(
+        range(len(words)), lambda start: words[start + 1 : start + len(phrase)] = phrase)) AS start
+    FROM cut, names
+)
+SELECT doc_id, len(any_value(words)) AS n_words, count(start) AS n_base, min(start) AS first_word,
+    max(start) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM cut LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
+
+SPELLING_VARIANTS = rf"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_ASCII_LOWER}, '[a-z\xC0-\xFF]+')) AS word FROM documents)
+    WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), shortened AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+), pairs AS (
+    SELECT one.word, other.word AS near
+    FROM shortened AS one JOIN shortened AS other USING (place, rest) WHERE one.word <> other.word
+    UNION SELECT word, rest FROM shortened WHERE rest IN (SELECT word FROM words)
+    UNION SELECT rest, word FROM shortened WHERE rest IN (SELECT word FROM words)
+), ranked AS (
+    SELECT pairs.word, count(*) AS n_near, first(near ORDER BY n DESC, near) AS best,
+        max(n) AS best_n
+    FROM pairs JOIN words ON near = words.word GROUP BY ALL
+), forms AS (
+    SELECT word, if(best_n >= 2 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN ranked USING (word)
+), walk AS (
+    SELECT word, word AS root, form AS onward FROM forms
+    UNION ALL SELECT walk.word, onward, form FROM walk JOIN forms ON onward = forms.word
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN walk USING (word) WHERE onward IS NULL
+"""
