@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import hourly, written_json, written_text
 from wattcurve.plans.quality import gap_runs
 from wattcurve.run import Run
-from wattcurve.session import shared_folder
+from wattcurve.session import shared_folder, stored, stored_in_turn
 from wattcurve.sources import tables
 from wattcurve.sources.keyed_table import KeyedTable
 from wattcurve.sources.series_store import by_zone_and_series, series_store
@@ -201,3 +202,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_a_job_that_only_reads_needs_no_shared_folder(spark, tiny_dir, monkeypatch):
     monkeypatch.delattr("wattcurve.session.shared_folder")
     assert not gap_runs(spark, tiny_dir).isEmpty()
+
+
+def test_a_chain_of_steps_keeps_its_input_and_only_its_last_table(spark):
+    given = stored(spark.range(3), "chain-input")
+    steps = {f"chain-{number}": lambda rows: rows.selectExpr("id + 1 AS id") for number in range(3)}
+    assert sorted(stored_in_turn(given, steps).collect()) == [(3,), (4,), (5,)]
+    left = Path(shared_folder(spark)).glob("wattcurve/chain-*")
+    assert sorted(folder.name.split("-")[1] for folder in left) == ["2", "input"]

@@ -32,6 +32,10 @@ def epoch_micros(stamp: ColumnOrName) -> Column:
     return F.call_function("div", as_column(stamp) - _epoch(), F.expr("INTERVAL 1 MICROSECOND"))
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    return _epoch() + F.expr("INTERVAL 1 MICROSECOND") * micros
+
+
 def day_number(stamp: ColumnOrName) -> Column:
     return F.unix_date(F.to_date(stamp))
 

@@ -11,6 +11,8 @@ TIME_ZONE = "tz_name"
 STAMP = "delivery_start_utc"
 LOCAL_TIME = "delivery_start_local"
 LOCAL_DATE = "delivery_date_local"
+# The first day of the month of delivery.
+MONTH = "delivery_month"
 HOUR_OF_DAY = "hour_of_day"
 ORIGIN = "forecast_origin_utc"
 

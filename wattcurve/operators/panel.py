@@ -21,6 +21,7 @@ from wattcurve.names import (
     ALL_SERIES,
     HOUR_OF_DAY,
     LOCAL_TIME,
+    MONTH,
     POINT_KEY,
     PRICES,
     SERIES,
@@ -68,6 +69,14 @@ def with_split(rows: DataFrame, zones: DataFrame, *splits: str, local: bool = Fa
     return chosen.drop(*settings)
 
 
+def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
+    return rows.where(F.col(SPLIT).isin(*splits))
+
+
+def with_month(rows: DataFrame, delivery: str) -> DataFrame:
+    return rows.withColumn(MONTH, F.trunc(F.to_date(delivery), "month"))
+
+
 def of_series(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.where(F.col(SERIES).isin(*names))
 

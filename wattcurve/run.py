@@ -57,6 +57,14 @@ class Run:
     def panel(self) -> Panel:
         return Panel(self.zones, self.series)
 
+    def series_basis(self) -> dict:
+        """Figures that change with the series or the zones, to tell if an output is up to date."""
+        return {
+            "store_version": self.store.version,
+            "given_series": tables.signature(self.spark, self.data_dir, "hourly_series"),
+            "zones": tables.signature(self.spark, self.data_dir, "market_zones"),
+        }
+
     def table(self, name: str, *, missing_ok: bool = False) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name, missing_ok=missing_ok)
 

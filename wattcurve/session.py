@@ -36,6 +36,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, config: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in these settings, and leaves ``spark`` as is."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **config}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, else the warehouse.
 
@@ -55,13 +64,31 @@ def new_shared_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/wattcurve/{label}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """The rows as a table in the shared folder: computed once, and safe from lost executors."""
-    path = new_shared_path(rows.sparkSession, label)
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as a table in the shared folder: computed once, and safe from lost executors."""
+    return _written(rows, new_shared_path(rows.sparkSession, label))
+
+
+def stored_in_turn(rows: DataFrame, steps: Mapping[str, Callable[..., DataFrame]]) -> DataFrame:
+    """Apply the named steps, each to the :func:`stored` result of the one before it.
+
+    Each table that this makes is deleted once the next is written, so at most two exist at a time.
+    """
+    spark, superseded = rows.sparkSession, None
+    for label, step in steps.items():
+        path = new_shared_path(spark, label)
+        rows = _written(step(rows), path)
+        if superseded is not None:
+            superseded.getFileSystem(spark._jsc.hadoopConfiguration()).delete(superseded, True)
+        superseded = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return rows
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the work is far larger than the shuffled bytes suggest."""
     cores = spark.sparkContext.defaultParallelism

@@ -66,10 +66,14 @@ class CommentarySettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Pace of the streaming jobs. Without ``poll_interval`` they stop once they have caught up."""
+    """Pace of the streaming jobs. Without ``poll_interval`` they stop once they have caught up.
+
+    Where hours are published for good, they stay open for ``lateness_hours`` after their end.
+    """
 
     files_per_batch: int | None = None
     poll_interval: str | None = None
+    lateness_hours: int = 2
 
 
 @dataclass(frozen=True)
@@ -79,11 +83,13 @@ class Settings:
     ``run_date`` heads the reports and defaults to today. ``forecast_date`` is the delivery day
     that the curve view shows and defaults to each zone's first holdout day. The model experiment
     fits ``candidates_at_once`` side by side; above 1, their times include waiting for each other.
+    A challenger is recommended where it lowers the holdout MAE by over ``min_mae_gain_eur_mwh``.
     """
 
     run_date: date | None = None
     forecast_date: date | None = None
     candidates_at_once: int = 1
+    min_mae_gain_eur_mwh: float = 1.0
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
     signal: SignalSettings = SignalSettings()

@@ -54,9 +54,15 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     write_bytes(spark, f"{folder}/_{name}", content)
-    file_system, hidden = _located(spark, f"{folder}/_{name}")
-    if not file_system.rename(hidden, _located(spark, path)[1]):
-        raise OSError(f"Could not publish {path}; is there a second writer?")
+    move(spark, f"{folder}/_{name}", path)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path at which there is nothing yet."""
+    (file_system, located), (_, destination) = _located(spark, path), _located(spark, new_path)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(located, destination):
+        raise OSError(f"Could not publish {new_path}; is there a second writer?")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +15,22 @@ from wattcurve.sources.workspace import Workspace
 SERIES_STORE = "store/series"
 
 
-def by_zone_and_series(rows: DataFrame) -> DataFrame:
+def by_zone_and_series(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for storage by zone and series, in UTC order; a repeated stamp fails the job.
 
     Files hold consecutive ranges, so readers can skip them by zone, and a long series is written
     by many tasks. The check rides on the sort, and it fails before anything is committed.
+    The columns ``within``, which must follow from the stamp, come first in the order.
     """
-    copy_number = F.row_number().over(Window.partitionBy(*POINT_KEY).orderBy(STAMP))
+    order = [*within, *POINT_KEY]
+    copy_number = F.row_number().over(Window.partitionBy(*order).orderBy(STAMP))
     complaint = F.concat_ws(" ", F.lit("Repeated UTC stamp in zone"), ZONE, SERIES, STAMP)
     return (
-        rows.repartitionByRange(*POINT_KEY)
+        rows.repartitionByRange(*order)
         .withColumn("copy_number", copy_number)
         .where(F.assert_true(F.col("copy_number") == 1, complaint).isNull())
         .drop("copy_number")
-        .sortWithinPartitions(POINT_KEY)
+        .sortWithinPartitions(order)
     )
 
 

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcurve.functions.clock import hour_number
-from wattcurve.names import FUNDAMENTALS, POINT_KEY, PRICES, SERIES_KEY, STAMP, VALUE, ZONE
+from wattcurve.names import FUNDAMENTALS, MONTH, POINT_KEY, PRICES, SERIES_KEY, STAMP, VALUE, ZONE
 from wattcurve.operators import feed, gaps
 from wattcurve.operators.coverage import day_masks
-from wattcurve.operators.panel import of_series
+from wattcurve.operators.panel import of_series, with_month
 from wattcurve.run import Run
 from wattcurve.sources import tables
 from wattcurve.sources.keyed_table import KeyedTable
-from wattcurve.streaming.upkeep import MONTH, Upkeep, absorb, stored_groups, with_month
+from wattcurve.streaming.upkeep import Upkeep, absorb, stored_groups
 
 _WINNER_KEY = [MONTH, *POINT_KEY]
 _WINNER_SCHEMA = f"""
     {MONTH} date, zone_id bigint, series string, delivery_start_utc timestamp_ntz, value double,
     pulled_at timestamp_ntz, request_id bigint, point_no int"""
-_HOURLY_SCHEMA = """
+HOURLY_SCHEMA = """
     zone_id bigint, series string, delivery_start_utc timestamp_ntz, value double, points bigint"""
 _STRETCH_SCHEMA = "zone_id bigint, series string, first_hour int, last_hour int"
 _GAP_SCHEMA = """
@@ -60,7 +60,7 @@ def stream_hourly_resample(spark: SparkSession, data_dir: str, **options) -> Dat
     run = Run(spark, data_dir, **options)
     upkeep = Upkeep(run, "hourly_means")
     winners = upkeep.table("fundamentals", f"{_WINNER_SCHEMA}, hour int", _WINNER_KEY)
-    hours = upkeep.table("current", _HOURLY_SCHEMA, POINT_KEY)
+    hours = upkeep.table("current", HOURLY_SCHEMA, POINT_KEY)
 
     def apply(points: DataFrame) -> None:
         touched = absorb(winners, _new_winners(winners, points), [*SERIES_KEY, "hour"])

@@ -5,13 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattcurve.names import LOAD, LOCAL_DATE, MODEL, PREDICTION, PRICES, STAMP, TARGET, VALUE, ZONE
+from wattcurve.names import (
+    LOAD,
+    LOCAL_DATE,
+    MODEL,
+    MONTH,
+    PREDICTION,
+    PRICES,
+    STAMP,
+    TARGET,
+    VALUE,
+    ZONE,
+)
 from wattcurve.operators import outliers
 from wattcurve.operators.metrics import basic_errors
-from wattcurve.operators.panel import of_series, with_local_time
+from wattcurve.operators.panel import of_series, with_local_time, with_month
 from wattcurve.operators.skew import Skew
 from wattcurve.run import Run
-from wattcurve.streaming.upkeep import MONTH, Upkeep, absorb, stored_groups, with_month
+from wattcurve.streaming.upkeep import Upkeep, absorb, stored_groups
 
 _ZONE_MONTH = [MONTH, ZONE]
 _SIZE_SCHEMA = f"{MONTH} date, zone_id bigint, row_count bigint"
