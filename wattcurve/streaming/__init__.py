@@ -1,9 +1,10 @@
 """Streaming jobs that keep tables current as files arrive.
 
-Sources revise values long after delivery, so no row is ever too late and no watermark could
-expire state. Rows are therefore kept in stored tables rather than in executor memory, and a
-micro-batch recomputes only the groups that it touches. Applying a batch twice changes nothing,
-so together with the stream's checkpoint a restart neither loses nor doubles a row.
+Sources revise values long after delivery, so for most jobs no row is ever too late, and no
+watermark could expire state. Their rows are kept in stored tables rather than in executor memory,
+and a micro-batch recomputes only the groups that it touches. Applying a batch twice changes
+nothing, so together with the stream's checkpoint a restart neither loses nor doubles a row.
+Only ``closing`` publishes figures for good, behind a watermark.
 
 Each job returns its table as it stands when the stream ends.
 """

@@ -3,7 +3,7 @@
 from wattcurve.plans.commentary_sql import CHECKED_CALLS
 from wattcurve.plans.curve_sql import SIGNALLED_QUOTES
 from wattcurve.plans.ingestion_sql import RESAMPLED
-from wattcurve.plans.shared_sql import SHARED
+from wattcurve.plans.shared_sql import FUNDAMENTALS, SHARED
 
 CURRENT_PRICES = f"""{SHARED}
 SELECT zone_id, delivery_start_utc, if(pulled_at IS NULL, stored.value, winners.value) AS value,
@@ -14,6 +14,30 @@ WHERE series = 'da_prices'
 
 HOURLY_MEANS = f"{SHARED}{RESAMPLED} SELECT * FROM feed_hours"
 
+CLOSED_HOURS = f"""{SHARED},
+arrived AS (
+    SELECT *, date_trunc('month', pulled_at) AS pull_month,
+        date_trunc('hour', delivery_start_utc) + INTERVAL 1 HOUR AS hour_end
+    FROM points WHERE series IN {FUNDAMENTALS}
+), watermarks AS (
+    SELECT pull_month, max(max(delivery_start_utc)) OVER (
+        ORDER BY pull_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) - INTERVAL 2 HOUR AS before_round
+    FROM arrived GROUP BY pull_month
+), judged AS (
+    SELECT *, coalesce(hour_end <= before_round, false) AS is_late,
+        NOT is_late AND row_number() OVER (
+            PARTITION BY zone_id, series, delivery_start_utc, is_late
+            ORDER BY pulled_at DESC, request_id, point_no) = 1 AS wins
+    FROM arrived JOIN watermarks USING (pull_month)
+)
+SELECT zone_id, series, hour_end - INTERVAL 1 HOUR AS delivery_start_utc,
+    avg(value) FILTER (wins) AS value, count(value) FILTER (wins) AS points,
+    count(*) FILTER (is_late) AS late_points
+FROM judged WHERE hour_end <= (SELECT max(delivery_start_utc) - INTERVAL 2 HOUR FROM arrived)
+GROUP BY zone_id, series, hour_end
+"""
+
 OPEN_GAPS = """
 SELECT zone_id, series,
     lag(seen) OVER (PARTITION BY zone_id, series ORDER BY seen) + INTERVAL 1 HOUR AS gap_start,
