@@ -20,6 +20,7 @@ from tests.helpers import (
     written_json,
     zone,
 )
+from wattcurve.operators import sync
 from wattcurve.plans import ingestion, ingestion_sql
 from wattcurve.run import Run
 from wattcurve.sources.keyed_table import KeyedTable
@@ -70,6 +71,27 @@ def test_syncing_again_adds_nothing(spark, awkward_dir, tmp_path, job):
     assert_same_rows(second.drop("is_new"), first.drop("is_new"))
 
 
+def test_after_a_sync_windows_come_from_its_notes_until_the_series_change(
+    spark, awkward_dir, tmp_path
+):
+    data = copy_tables(awkward_dir, tmp_path / "data")
+
+    def windows_read_the_series() -> bool:
+        run = Run(spark, data, tmp_path)
+        windows = ingestion.missing_windows(spark, data, output_dir=tmp_path)
+        assert_same_rows(windows, sync.missing_windows(sync.latest_stamps(run.series), run.zones))
+        return any("series" in file.removeprefix(tmp_path.as_uri()) for file in windows.inputFiles())
+
+    for job in (ingestion.sync_prices, ingestion.sync_load_wind_solar):
+        job(spark, data, output_dir=tmp_path)
+        assert not windows_read_the_series()
+    ingestion.upsert_revisions(spark, data, output_dir=tmp_path)
+    assert windows_read_the_series()
+    ingestion.sync_prices(spark, data, output_dir=tmp_path)
+    copy_tables(awkward_dir, tmp_path / "data", hourly_series=lambda rows: rows.slice(0, 9_000))
+    assert windows_read_the_series()
+
+
 def test_a_restart_finishes_a_stopped_sync(spark, awkward_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.functions.basic import choose, nan_to_null
@@ -28,44 +30,59 @@ from wattcurve.operators.ranking import first_per_key
 
 # The column under which older files kept each series.
 OWN_COLUMNS = {PRICES: "da_price_eur_mwh", LOAD: "load_mw", WIND: "wind_mw", SOLAR: "solar_mw"}
+VALUE_COLUMNS = [VALUE, *OWN_COLUMNS.values()]
 
 FILE_KEY = ["file_id", *SERIES_KEY]
 
 
-def examine(cache: DataFrame, zones: DataFrame) -> DataFrame:
+def examine(
+    cache: DataFrame, zones: DataFrame, is_in_file: Callable[[Column], Column] = F.isnotnull
+) -> DataFrame:
     """Every row with its stamp and value, and why its file or the row itself is rejected.
 
-    A file's values are in its series' own column if it has that column, else in ``value``.
+    A file's ``value_column`` is its series' own if it has that, else ``value``. It has a column if
+    ``is_in_file`` holds for it in any row. Where rows have their file's ``path``, they keep it.
     """
-    own = choose(SERIES, {series: F.col(column) for series, column in OWN_COLUMNS.items()})
+    own = {series: F.col(name) for series, name in OWN_COLUMNS.items()}
+    has_own = choose(SERIES, {series: is_in_file(column) for series, column in own.items()})
+    value_column = F.when(F.bool_or(has_own), choose(SERIES, OWN_COLUMNS)).when(
+        F.bool_or(is_in_file(F.col(VALUE))), VALUE
+    )
     files = (
         cache.groupBy(FILE_KEY)
-        .agg((F.count(own) > 0).alias("has_own"), (F.count(VALUE) > 0).alias("has_value"))
+        .agg(value_column.alias("value_column"))
         .join(zones.select(ZONE, TIME_ZONE), ZONE, "left")
     )
+    chosen = F.col("value_column")
+    value = F.when(chosen == VALUE, F.col(VALUE)).when(chosen.isNotNull(), choose(SERIES, own))
     file_rejection = F.when(F.col(TIME_ZONE).isNull(), "UNLISTED_ZONE").when(
-        ~F.col("has_own") & ~F.col("has_value"), "NO_VALUE_COLUMN"
+        chosen.isNull(), "NO_VALUE_COLUMN"
     )
     return lookup(cache, files, FILE_KEY).select(
-        *FILE_KEY,
+        *_file_columns(cache),
         "row_no",
         "delivery_start",
         parse_instant("delivery_start").alias(STAMP),
-        nan_to_null(F.when(F.col("has_own"), own).otherwise(F.col(VALUE))).alias(VALUE),
+        nan_to_null(value).alias(VALUE),
+        chosen,
         file_rejection.alias("file_rejection"),
     )
 
 
+def _file_columns(rows: DataFrame) -> list[str]:
+    return [*FILE_KEY, "path"] if "path" in rows.columns else FILE_KEY
+
+
 def rejected_files(examined: DataFrame) -> DataFrame:
-    rejected = examined.where(F.col("file_rejection").isNotNull())
-    return rejected.select(*FILE_KEY, F.col("file_rejection").alias("reason")).distinct()
+    reason = F.col("file_rejection").alias("reason")
+    return examined.select(*_file_columns(examined), reason).dropna(subset="reason").distinct()
 
 
 def rejected_rows(examined: DataFrame) -> DataFrame:
     """The rows of accepted files that name no real time."""
     reason = F.when(F.col("delivery_start").isNull(), "MISSING_TIME").otherwise("UNREADABLE_TIME")
-    timeless = examined.where(F.col("file_rejection").isNull() & F.col(STAMP).isNull())
-    return timeless.select(*FILE_KEY, "row_no", "delivery_start", reason.alias("reason"))
+    rows = examined.where(F.col("file_rejection").isNull() & F.col(STAMP).isNull())
+    return rows.select(*_file_columns(rows), "row_no", "delivery_start", reason.alias("reason"))
 
 
 def imported_rows(examined: DataFrame, zones: DataFrame) -> DataFrame:
@@ -74,3 +91,18 @@ def imported_rows(examined: DataFrame, zones: DataFrame) -> DataFrame:
     winners = first_per_key(accepted, POINT_KEY, [F.desc("file_id"), F.desc("row_no")])
     local = with_local_time(winners, zones)
     return local.select(*POINT_KEY, LOCAL_TIME, LOCAL_DATE, VALUE, "file_id")
+
+
+def file_accounts(examined: DataFrame, imported: DataFrame) -> DataFrame:
+    """Per file: how it was read, which times it has, and what it won among the imported rows."""
+    status = F.coalesce("file_rejection", F.lit("OK")).alias("status")
+    contents = examined.groupBy(*FILE_KEY, "value_column", status).agg(
+        F.count("*").alias("file_rows"),
+        F.count_if(F.col(STAMP).isNull()).alias("bad_times"),
+        F.min(STAMP).alias("first_utc"),
+        F.max(STAMP).alias("last_utc"),
+    )
+    won = imported.groupBy(FILE_KEY).agg(
+        F.count("*").alias("imported_rows"), F.avg(VALUE).alias("imported_mean")
+    )
+    return contents.join(won, FILE_KEY, "left").fillna({"imported_rows": 0})

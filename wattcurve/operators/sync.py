@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.functions.calendar import target_range_columns
 from wattcurve.functions.clock import hour_number, on_the_hour, plus_hours
-from wattcurve.names import (
-    ALL_SERIES,
-    FUNDAMENTALS,
-    POINT_KEY,
-    PRICES,
-    SERIES_KEY,
-    STAMP,
-    VALUE,
-)
+from wattcurve.names import FUNDAMENTALS, POINT_KEY, PRICES, SERIES_KEY, STAMP, VALUE
 from wattcurve.operators import feed, requests
 from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_series, per_series, with_settings
@@ -51,19 +41,27 @@ def outside_target_range(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return _by_target_range(rows, zones, ~_in_target_range()).distinct()
 
 
-def missing_windows(
-    stored: DataFrame, zones: DataFrame, names: Sequence[str] = ALL_SERIES
-) -> DataFrame:
-    """Per zone and series, the part of the target range that follows its latest stored stamp.
+def latest_stamps(stored: DataFrame) -> DataFrame:
+    """Each series' ``stored_max``."""
+    return stored.groupBy(SERIES_KEY).agg(F.max(STAMP).alias("stored_max"))
+
+
+def advanced_stamps(latest: DataFrame, added: DataFrame) -> DataFrame:
+    """The :func:`latest_stamps` after a sync. What it cuts lies before what it has ``added``."""
+    earlier = latest.select(*SERIES_KEY, F.col("stored_max").alias(STAMP))
+    return latest_stamps(earlier.union(added.select(POINT_KEY)))
+
+
+def missing_windows(latest: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per zone and series, the part of the target range that follows its :func:`latest_stamps`.
 
     Earlier holes are left to a backfill. A complete series has a null window.
     """
-    latest = of_series(stored, names).groupBy(SERIES_KEY).agg(F.max(STAMP).alias("stored_max"))
     start = F.greatest("target_start", plus_hours("stored_max", 1))
     is_open = start <= F.col("target_end")
     hours = hour_number("window_end") - _first_whole_hour() + 1
     return (
-        per_series(zones.withColumns(target_range_columns()), names)
+        per_series(zones.withColumns(target_range_columns()))
         .join(latest, SERIES_KEY, "left")
         .select(
             *SERIES_KEY,
@@ -116,6 +114,18 @@ def trimmed_rows(stored: DataFrame, added: DataFrame, zones: DataFrame) -> DataF
     return lookup(outside_target_range(stored, zones), gaining, SERIES_KEY, "left_semi")
 
 
+def ranges_of_gaining_series(added: DataFrame, zones: DataFrame) -> DataFrame:
+    """The series that gain rows, with the target range to which a sync therefore cuts them."""
+    ranges = target_range_columns()
+    return with_settings(added.select(SERIES_KEY).distinct(), zones.withColumns(ranges), *ranges)
+
+
+def cut_to_ranges(stored: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows that a sync keeps: those in their series' range, or all if it is given none."""
+    stays = F.col("target_start").isNull() | _in_target_range()
+    return lookup(stored, ranges, SERIES_KEY, "left").where(stays).select(stored.columns)
+
+
 def ingestion_modes(windows: DataFrame, pulled: DataFrame) -> DataFrame:
     """Add each window's mode. ``pulled`` has one row for each stamp that has landed in it."""
     stamps = pulled.groupBy(SERIES_KEY).agg(F.count("*").alias("window_stamps"))

@@ -28,14 +28,25 @@ from wattcurve.sources import fetching, market_data, tables
 from wattcurve.sources.keyed_table import VERSION
 from wattcurve.sources.series_store import by_zone_and_series
 
+IMPORTED_CACHE = "ingestion/imported_cache"
+LATEST_STAMPS = "store/latest_stamps"
+_LATEST_STAMPS_SCHEMA = "zone_id bigint, series string, stored_max timestamp_ntz"
 
-def _windows(run: Run, names: Sequence[str] = ALL_SERIES) -> DataFrame:
-    return sync.missing_windows(run.store.read(with_copies=True), run.zones, names)
 
+def _latest_stamps(run: Run) -> DataFrame:
+    """As the last sync noted them, unless anything else has changed the series since."""
+    if run.workspace.note(LATEST_STAMPS) == run.series_basis():
+        return run.workspace.load(LATEST_STAMPS, _LATEST_STAMPS_SCHEMA)
+    return sync.latest_stamps(run.store.read(with_copies=True))
 
-def _saved_windows(run: Run, names: Sequence[str] = ALL_SERIES) -> DataFrame:
+
+def _windows(run: Run) -> DataFrame:
+    return sync.missing_windows(_latest_stamps(run), run.zones)
+
+
+def _saved_windows(run: Run) -> DataFrame:
     """The missing windows, written out so that Spark knows their size when it joins the feed."""
-    return run.workspace.save("ingestion/windows", _windows(run, names))
+    return run.workspace.save("ingestion/windows", _windows(run))
 
 
 def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
@@ -50,31 +61,48 @@ def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
     return fetching.request_log(attempts)
 
 
-def run_sync_stage(run: Run, names: Sequence[str] = ALL_SERIES) -> None:
-    """Add what has landed for the missing windows of the named series to the store.
-
-    Only the added and the trimmed rows are written, in one atomic merge. A series for which
-    nothing usable landed stays as it is and is reported.
-    """
-    workspace, stored = run.workspace, run.store.read(with_copies=True)
-    points = run.landed("feed_points", missing_ok=True)
-    windows = _saved_windows(run, names)
-    parts = []
+def landed_in_windows(run: Run, windows: DataFrame, names: Sequence[str] = ALL_SERIES) -> DataFrame:
+    """The rows that the landed points give the missing windows of the named series."""
+    points, parts = run.landed("feed_points", missing_ok=True), []
     if PRICES in names:
         parts.append(sync.new_prices(points, run.landed("fetch_log", missing_ok=True), windows))
     if set(names) & set(FUNDAMENTALS):
         parts.append(sync.new_fundamentals(points, windows))
-    added = workspace.save("ingestion/last_added", reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
 
+
+def report_unserved_windows(run: Run, windows: DataFrame, added: DataFrame) -> None:
+    """Warn of the series that stay stale, and report those without any data as errors."""
     modes = sync.ingestion_modes(windows, added).select(*SERIES_KEY, "stored_max", "ingestion_mode")
     stale = modes.where(F.col("ingestion_mode") == sync.STALE_CACHE)
     absent = modes.where(F.col("ingestion_mode") == sync.NO_LIVE_OR_CACHE)
+    run_together(
+        run.spark,
+        lambda: run.workspace.report("stale_series", stale, logging.WARNING),
+        lambda: run.workspace.report("series_without_data", absent),
+    )
+
+
+def run_sync_stage(run: Run, names: Sequence[str] = ALL_SERIES) -> None:
+    """Add what has landed for the missing windows of the named series to the store.
+
+    Only the added and the trimmed rows are written, in one atomic merge. A series for which
+    nothing usable landed stays as it is and is reported. The latest stamps are noted for the new
+    version of the store, so the next windows are found without reading it.
+    """
+    workspace, basis = run.workspace, run.series_basis()
+    stored, all_windows = run.store.read(with_copies=True), _saved_windows(run)
+    windows = of_series(all_windows, names)
+    added = workspace.save("ingestion/last_added", landed_in_windows(run, windows, names))
+
+    workspace.save_note(LATEST_STAMPS)
     run_together(
         run.spark,
         lambda: run.store.merge(added, sync.trimmed_rows(stored, added, run.zones)),
-        lambda: workspace.report("stale_series", stale, logging.WARNING),
-        lambda: workspace.report("series_without_data", absent),
+        lambda: workspace.save(LATEST_STAMPS, sync.advanced_stamps(all_windows, added)),
+        lambda: report_unserved_windows(run, windows, added),
     )
+    workspace.save_note(LATEST_STAMPS, **basis | {"store_version": run.store.version})
 
 
 def _synced(run: Run, names: Sequence[str]) -> DataFrame:
@@ -106,7 +134,8 @@ def upsert_revisions(spark: SparkSession, data_dir: str, **options) -> DataFrame
 def replay_price_syncs(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Rebuild the stored prices as one sync per pull would have, and list the rows this adds."""
     run = Run(spark, data_dir, **options)
-    added = replay.replayed_prices(run.landed("feed_points"), _saved_windows(run, [PRICES]))
+    windows = of_series(_saved_windows(run), [PRICES])
+    added = replay.replayed_prices(run.landed("feed_points"), windows)
     added = run.workspace.save("ingestion/replayed_prices", added)
     run.store.merge(added.withColumn(SERIES, F.lit(PRICES)))
     return added
@@ -168,17 +197,22 @@ def localize_responses(spark: SparkSession, data_dir: str, **options) -> DataFra
     return localize.accepted_points(points)
 
 
-def import_legacy_cache(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Convert older cache files to the UTC-keyed layout, setting aside what cannot be read."""
-    run = Run(spark, data_dir, **options)
+def import_examined_cache(run: Run, examined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the accepted rows and report the others; return all as written, and the stored ones."""
     workspace = run.workspace
-    examined = legacy.examine(run.table("legacy_cache"), run.zones)
     examined = workspace.save("ingestion/examined_cache", examined)
     rows = by_zone_and_series(legacy.imported_rows(examined, run.zones))
     imported, *_ = run_together(
-        spark,
-        lambda: workspace.save("ingestion/imported_cache", rows),
+        run.spark,
+        lambda: workspace.save(IMPORTED_CACHE, rows),
         lambda: workspace.report("rejected_cache_files", legacy.rejected_files(examined)),
         lambda: workspace.report("rejected_cache_rows", legacy.rejected_rows(examined)),
     )
+    return examined, imported
+
+
+def import_legacy_cache(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Convert older cache files to the UTC-keyed layout, setting aside what cannot be read."""
+    run = Run(spark, data_dir, **options)
+    _, imported = import_examined_cache(run, legacy.examine(run.table("legacy_cache"), run.zones))
     return imported

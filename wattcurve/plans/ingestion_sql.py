@@ -76,6 +76,27 @@ SELECT zone_id, series, stored_max, window_start, window_end,
 FROM expected LEFT JOIN latest USING (zone_id, series) LEFT JOIN windows USING (zone_id, series)
 """
 
+SYNCED_MONTHS = f"""{SHARED}{SYNCED},
+stamps AS (
+    SELECT zone_id, series, date_trunc('month', delivery_start_utc)::DATE AS delivery_month,
+        copies IS NOT NULL AS was_stored, synced.delivery_start_utc AS kept
+    FROM (FROM stored SEMI JOIN expected USING (zone_id, series))
+    FULL JOIN synced USING (zone_id, series, delivery_start_utc)
+), next_windows AS (
+    SELECT zone_id, series, greatest(range_first, stored_max + INTERVAL 1 HOUR) AS next_window_start
+    FROM (SELECT zone_id, series, max(delivery_start_utc) AS stored_max FROM synced GROUP BY ALL)
+    JOIN zones USING (zone_id) WHERE next_window_start <= target_end
+)
+SELECT zone_id, series, delivery_month, count(kept) AS stored_rows,
+    count(*) FILTER (NOT was_stored) AS added_rows, count(*) - count(kept) AS removed_rows,
+    max(kept) AS latest_utc,
+    CASE WHEN NOT bool_or(was_stored) THEN 'CREATED' WHEN stored_rows = 0 THEN 'DROPPED'
+        WHEN added_rows + removed_rows > 0 THEN 'CHANGED' ELSE 'UNCHANGED' END AS change_type,
+    next_window_start
+FROM stamps LEFT JOIN next_windows USING (zone_id, series)
+GROUP BY zone_id, series, delivery_month, next_window_start
+"""
+
 SOURCE_MODES = f"""{SHARED}{WINDOWS},
 in_window AS (
     SELECT zone_id, series, count(DISTINCT delivery_start_utc) AS stamps FROM pulled GROUP BY ALL
@@ -215,23 +236,28 @@ SELECT response_id, point_no, zone_id, series, delivery_start_utc, clock AS deli
 FROM stamped JOIN accepted USING (response_id)
 """
 
-IMPORTED_LEGACY_CACHE = rf"""
-WITH named AS (
+CACHE_ROWS = rf"""named AS (
     SELECT *, CASE series WHEN 'da_prices' THEN da_price_eur_mwh WHEN 'load' THEN load_mw
         WHEN 'wind' THEN wind_mw WHEN 'solar' THEN solar_mw END AS own,
         regexp_extract(delivery_start,
             '^(\d{{4}}-\d\d-\d\d)[T ]((?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)'
             || '(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))?$',
             ['day', 'clock', 'sign', 'hours', 'minutes']) AS part
-    FROM legacy_cache JOIN market_zones USING (zone_id)
-), valued AS (
-    SELECT zone_id, series, tz_name, file_id, row_no,
+    FROM legacy_cache LEFT JOIN market_zones USING (zone_id)
+), cache_rows AS (
+    SELECT zone_id, series, tz_name, file_id, row_no, own, value,
         try_cast(part.day || ' ' || part.clock AS TIMESTAMP)
             - to_hours(coalesce(try_cast(part.sign || part.hours AS INT), 0))
             - to_minutes(coalesce(try_cast(part.sign || part.minutes AS INT), 0))
-            AS delivery_start_utc,
-        CASE WHEN count(own) OVER file > 0 THEN own ELSE value END AS reading
-    FROM named WINDOW file AS (PARTITION BY file_id, zone_id, series)
+            AS delivery_start_utc
+    FROM named
+)"""
+
+IMPORTED_LEGACY_CACHE = f"""
+WITH {CACHE_ROWS}, valued AS (
+    SELECT *, CASE WHEN count(own) OVER file > 0 THEN own ELSE value END AS reading
+    FROM cache_rows WHERE tz_name IS NOT NULL
+    WINDOW file AS (PARTITION BY file_id, zone_id, series)
     QUALIFY count(coalesce(own, value)) OVER file > 0
 )
 SELECT zone_id, series, delivery_start_utc, {_LOCAL_COLUMNS}, {number("reading")} AS value, file_id
