@@ -10,6 +10,7 @@ from tests.helpers import (
     at,
     column,
     hourly,
+    query,
     records,
     write_tables,
     written_json,
@@ -18,6 +19,7 @@ from tests.helpers import (
 from wattcurve.operators.features import feature_rows
 from wattcurve.operators.leakage import forbid_late_features
 from wattcurve.plans import evaluation, features, ingestion, modelling
+from wattcurve.plans.features_sql import SPLIT_COUNTS
 from wattcurve.run import Run
 from wattcurve.settings import ForestSettings, Settings
 
@@ -56,6 +58,18 @@ def test_rows_without_a_price_are_dropped_and_counted(spark, tmp_path):
     assert [row["dropped_rows"] for row in written_json(tmp_path / "reports")] == [2]
 
 
+@pytest.mark.parametrize("limit", [10**6, 60], ids=["light", "heavy"])
+def test_the_counts_of_the_writing_pass_equal_plain_counts(
+    spark, awkward_dir, tmp_path, heavy_zone_rows, limit
+):
+    heavy_zone_rows(limit)
+    features.build_features(spark, awkward_dir, output_dir=tmp_path)
+    plain = query(awkward_dir, SPLIT_COUNTS)
+    before, after = (sum(plain[name].to_pylist()) for name in ("price_rows", "feature_rows"))
+    [counts] = written_json(tmp_path / features.ROW_COUNTS)
+    assert list(counts.values()) == [before, after, before - after] and before > after
+
+
 def test_a_feature_from_after_the_origin_fails_the_job(spark, tmp_path):
     data = write_tables(tmp_path, market_zones=[zone()], hourly_series=hourly("da_prices", [1.0]))
     late = feature_rows(Run(spark, data).panel).withColumn("feature_available_at_utc", F.col(STAMP))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wattcurve.functions.basic import all_of, each_of, nan_to_null
@@ -36,7 +36,7 @@ from wattcurve.names import (
 )
 from wattcurve.operators.filling import MAX_FILLED_ROWS
 from wattcurve.operators.lookup import lookup
-from wattcurve.operators.panel import Panel, of_series, of_zones, with_settings, with_split
+from wattcurve.operators.panel import Panel, of_series, with_settings, with_split
 from wattcurve.operators.skew import Skew
 from wattcurve.operators.timeline import Timeline
 from wattcurve.session import stored
@@ -86,21 +86,30 @@ def supply_columns() -> dict[str, Column]:
     }
 
 
-def _series_side_by_side(panel: Panel) -> DataFrame:
-    """The ``SERIES_COLUMNS`` of every price stamp.
+def stored_side_by_side(series: DataFrame) -> DataFrame:
+    """One row per zone and stamp, with a column for each of the four series.
 
     Pivoting first replaces three joins and leaves a quarter of the rows to shuffle and sort.
     Lags and fills still count each series' own rows: in the pivot, a stored row without a value
     is NaN and takes a place, while a series without a row is null and is skipped.
     """
     held = F.coalesce(VALUE, F.lit(math.nan))
-    pivoted = (
-        of_series(panel.series, ALL_SERIES)
+    return (
+        of_series(series, ALL_SERIES)
         .groupBy(FEATURE_KEY)
         .agg(*(F.max(F.when(F.col(SERIES) == name, held)).alias(name) for name in ALL_SERIES))
     )
+
+
+def input_timeline(side_by_side: DataFrame, skew: Skew) -> Timeline:
+    """The zones' stamps in order, so that each series can look back as far as the longest lag."""
     rows_back = max(LAG_ROWS.values())
-    timeline = Timeline.of(pivoted, [ZONE], panel.skew, rows_back=rows_back, counted=ALL_SERIES)
+    return Timeline.of(side_by_side, [ZONE], skew, rows_back=rows_back, counted=ALL_SERIES)
+
+
+def _series_columns(panel: Panel) -> DataFrame:
+    """The ``SERIES_COLUMNS`` of every price stamp."""
+    timeline = input_timeline(stored_side_by_side(panel.series), panel.skew)
 
     def filled(series: str) -> Column:
         earlier = [timeline.known_lag(series, back + 1) for back in range(MAX_FILLED_ROWS)]
@@ -118,7 +127,7 @@ def _series_side_by_side(panel: Panel) -> DataFrame:
 def price_stamp_features(panel: Panel) -> DataFrame:
     """The features of every stored price stamp of a listed zone, even if its price is null."""
     return (
-        with_settings(_series_side_by_side(panel), panel.zones, TIME_ZONE)
+        with_settings(_series_columns(panel), panel.zones, TIME_ZONE)
         .withColumns({**local_columns(), **supply_columns()})
         .withColumns({**calendar_columns(), ORIGIN: forecast_origin(LOCAL_DATE)})
         # Stored values are day-ahead forecasts without a publication time: due by the origin.
@@ -127,9 +136,17 @@ def price_stamp_features(panel: Panel) -> DataFrame:
     )
 
 
-def feature_rows(panel: Panel) -> DataFrame:
-    """The features of every known price. Lags are taken before null prices are dropped."""
-    return price_stamp_features(panel).where(F.col(TARGET).isNotNull())
+def feature_rows(panel: Panel, counts: Observation | None = None) -> DataFrame:
+    """The features of every known price. Lags are taken before null prices are dropped.
+
+    The pass that computes them gives ``counts`` the ``price_rows`` before that drop and the
+    ``feature_rows`` after it.
+    """
+    rows = price_stamp_features(panel)
+    if counts is not None:
+        totals = F.count("*").alias("price_rows"), F.count(TARGET).alias("feature_rows")
+        rows = rows.observe(counts, *totals)
+    return rows.where(F.col(TARGET).isNotNull())
 
 
 def has_all_inputs() -> Column:
@@ -142,13 +159,6 @@ def usable_rows(features: DataFrame, zones: DataFrame, *splits: str) -> DataFram
     return with_split(features.where(has_all_inputs()), zones, *splits)
 
 
-def dropped_price_counts(panel: Panel) -> DataFrame:
-    """Per zone that has any: the price stamps that give no feature row for lack of a price."""
-    unknown = of_series(panel.series, [PRICES]).where(F.col(VALUE).isNull())
-    counts = unknown.groupBy(ZONE).agg(F.count_distinct(STAMP).alias("dropped_rows"))
-    return of_zones(counts, panel.zones)
-
-
 def split_counts(panel: Panel) -> DataFrame:
     """Per zone and split: its price stamps, and how many have a price and all model inputs."""
     usable_stamp = F.when(F.col(TARGET).isNotNull() & has_all_inputs(), F.col(STAMP))

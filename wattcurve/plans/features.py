@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.names import STAMP, TIME_ZONE, ZONE
-from wattcurve.operators import features, filling, grid, leakage, scenario
+from wattcurve.operators import availability, features, filling, grid, leakage, scenario
 from wattcurve.operators.features import FEATURE_KEY, FEATURE_SCHEMA, SERIES_COLUMNS
 from wattcurve.operators.panel import Panel
 from wattcurve.operators.skew import Skew
@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 FEATURE_TABLE = "features/table"
 LAST_CHANGES = "features/last_changes"
+AVAILABILITY = "features/availability"
+ROW_COUNTS = "reports/feature_row_counts"
 # What the table was made from: the versions of its inputs, and each zone's time zone.
 BASIS = "features/basis"
 BASIS_ZONES = "features/basis_zones"
@@ -31,29 +33,27 @@ def feature_table(run: Run) -> KeyedTable:
     return KeyedTable(run.spark, run.workspace.path(FEATURE_TABLE), FEATURE_SCHEMA, FEATURE_KEY)
 
 
-def _current_basis(run: Run) -> dict:
-    return {
-        "store_version": run.store.version,
-        "given_series": tables.signature(run.spark, run.data_dir, "hourly_series"),
-        "zones": tables.signature(run.spark, run.data_dir, "market_zones"),
-    }
+def _report_row_counts(run: Run, price_rows: int, feature_rows: int) -> None:
+    dropped = price_rows - feature_rows
+    logger.info("Dropped %d of %d rows for lack of a price", dropped, price_rows)
+    schema = "price_rows bigint, feature_rows bigint, dropped_rows bigint"
+    report = tables.small_table(run.spark, [(price_rows, feature_rows, dropped)], schema)
+    run.workspace.save(ROW_COUNTS, report, "json")
 
 
 def run_feature_stage(run: Run) -> DataFrame:
-    """Rebuild the feature table, and report the rows that were dropped for lack of a price."""
-    basis, workspace = _current_basis(run), run.workspace
+    """Rebuild the feature table, counting on the way the rows dropped for lack of a price."""
+    basis, workspace, counts = run.series_basis(), run.workspace, Observation()
     series = run.store.read(with_copies=True) if basis["store_version"] else run.series
-    panel = Panel(run.zones, series)
-    rows = leakage.forbid_late_features(features.feature_rows(panel))
-    dropped = features.dropped_price_counts(panel)
+    rows = leakage.forbid_late_features(features.feature_rows(Panel(run.zones, series), counts))
     workspace.save_note(BASIS)
-    written, *_ = run_together(
+    written, _ = run_together(
         run.spark,
         lambda: feature_table(run).replace(rows),
         lambda: workspace.save(BASIS_ZONES, run.zones.select(ZONE, TIME_ZONE)),
-        lambda: workspace.report("zones_with_dropped_rows", dropped, logging.INFO),
     )
     workspace.save_note(BASIS, **basis)
+    _report_row_counts(run, **counts.get)
     return written
 
 
@@ -72,7 +72,7 @@ def _outdated_zones(run: Run, was: dict, now: dict) -> DataFrame:
 
 def _update(run: Run) -> DataFrame:
     """Recompute what may have changed, write the rows that have, and return them."""
-    table, workspace, basis = feature_table(run), run.workspace, _current_basis(run)
+    table, workspace, basis = feature_table(run), run.workspace, run.series_basis()
     outdated = _outdated_zones(run, workspace.note(BASIS), basis)
     outdated = workspace.save("features/outdated_zones", outdated)
     needed = features.with_lead_in(run.store.read(with_copies=True), outdated)
@@ -104,7 +104,7 @@ def _existing_table(run: Run) -> KeyedTable:
 def load_feature_table(run: Run) -> KeyedTable:
     """The written feature table, checked for its columns; built or updated first if need be."""
     table = _existing_table(run)
-    if run.workspace.note(BASIS) != _current_basis(run):
+    if run.workspace.note(BASIS) != run.series_basis():
         logger.warning("Series or zones have changed, so the feature table is updated first.")
         _update(run)
     return table
@@ -157,6 +157,19 @@ def leakage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return leakage.publication_audit(run.landed("feed_points"), run.zones)
 
 
+def feature_availability(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Give each input of each feature row its publication time, and flag those after the origin.
+
+    The times are written beside the feature table, with the stamp that each input came from. A
+    zone with late rows is reported as an error, which stops no other zone.
+    """
+    run = Run(spark, data_dir, **options)
+    traced = availability.input_availability(run.panel, run.landed("feed_points"))
+    written = run.workspace.save(AVAILABILITY, traced)
+    run.workspace.report("zones_with_leakage", availability.leaking_zones(written))
+    return written.drop(*availability.SOURCE_COLUMNS)
+
+
 def fundamentals_as_of_origin(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Hourly fundamentals as they were known at each forecast origin, for honest backtests."""
     run = Run(spark, data_dir, **options)

@@ -180,3 +180,46 @@ SELECT zone_id, delivery_start_utc AS template_utc, day_ahead, day_ahead <= 7 AS
     renewable_share_pct, da_price_lag_24h, da_price_lag_168h
 FROM moved
 """
+
+
+def _lag_sources(rows: int) -> str:
+    return f"""
+    SELECT zone_id, delivery_start_utc, series, 'lag_{rows}h',
+        if(lag(value, {rows}) OVER earlier IS NULL, NULL, lag(delivery_start_utc, {rows}) OVER earlier)
+    FROM stored WHERE series = 'da_prices'
+    WINDOW earlier AS (PARTITION BY zone_id ORDER BY delivery_start_utc)"""
+
+
+def _per_input(figure: str, *inputs: str) -> str:
+    return ", ".join(f"max({figure}) FILTER (input = '{one}') AS {one}_{figure}" for one in inputs)
+
+
+INPUT_AVAILABILITY = f"""{SHARED}{FEATURES},
+sources AS (
+    SELECT zone_id, delivery_start_utc, series, series AS input,
+        date_trunc('hour', max(delivery_start_utc) FILTER (value IS NOT NULL) OVER (
+            PARTITION BY zone_id, series ORDER BY delivery_start_utc ROWS 2 PRECEDING)) AS slot
+    FROM stored WHERE series IN {FUNDAMENTALS}
+    UNION ALL {_lag_sources(24)}
+    UNION ALL {_lag_sources(168)}
+), published AS (
+    SELECT * EXCLUDE (delivery_start_utc),
+        if(series = 'da_prices', delivery_start_utc, date_trunc('hour', delivery_start_utc)) AS slot
+    FROM points WHERE published_at IS NOT NULL
+), traced AS (
+    SELECT zone_id, delivery_start_utc, input, max(published_at) AS available_utc,
+        first(value ORDER BY published_at DESC, pulled_at DESC, request_id, point_no)
+            FILTER (published_at <= forecast_origin_utc) AS at_origin
+    FROM features JOIN sources USING (zone_id, delivery_start_utc)
+    LEFT JOIN published USING (zone_id, series, slot)
+    WHERE slot IS NOT NULL GROUP BY ALL
+)
+SELECT zone_id, delivery_start_utc, forecast_origin_utc,
+    {_per_input("available_utc", "load", "wind", "solar", "lag_24h", "lag_168h")},
+    max(available_utc) AS feature_available_at_utc,
+    {_per_input("at_origin", "lag_24h", "lag_168h")},
+    CASE WHEN max(available_utc) > forecast_origin_utc THEN 'LATE'
+        WHEN count(available_utc) < count(input) THEN 'UNKNOWN' ELSE 'OK' END AS verdict
+FROM features LEFT JOIN traced USING (zone_id, delivery_start_utc)
+GROUP BY zone_id, delivery_start_utc, forecast_origin_utc
+"""
