@@ -10,6 +10,7 @@ from tests.helpers import copy_tables
 from wattcurve.jobs import JOBS
 from wattcurve.operators.features import feature_rows
 from wattcurve.run import Run
+from wattcurve.settings import ForestSettings, Settings
 
 # Jobs that write nothing, so that their whole work shows in the plan of their result.
 MOST_SHUFFLES = {
@@ -76,7 +77,11 @@ def scans(plans: list[str], folder: str) -> list[str]:
 
 @pytest.mark.parametrize("limit", [10**6, 3_000], ids=["light", "heavy"])
 @pytest.mark.parametrize(
-    "name", ["quality_checks", "daily_driver_figures", "forecast_metrics", "band_calibration"]
+    "name",
+    [
+        *("quality_checks", "build_features", "feature_availability"),
+        *("daily_driver_figures", "forecast_metrics", "band_calibration"),
+    ],
 )
 def test_the_series_are_read_once(awkward_dir, executed_plans, heavy_zone_rows, name, limit):
     heavy_zone_rows(limit)
@@ -100,3 +105,10 @@ def test_an_upsert_reads_only_earlier_points_in_its_range(tiny_dir, tmp_path, ex
     [scan] = scans(batches, "streams/prices")
     assert "GreaterThanOrEqual(delivery_start_utc" in scan
     assert not scans(batches, "hourly_series")
+
+
+@pytest.mark.parametrize("name", ["extra_trees_per_zone", "rolling_refit_backtest"])
+def test_forests_count_their_rows_once(tiny_dir, executed_plans, name):
+    job = partial(JOBS[name], settings=Settings(forest=ForestSettings(trees=2)))
+    counting, fitting, scoring = scans(executed_plans(job, tiny_dir), "usable-rows")
+    assert "target" not in counting and "target" in fitting and "target" in scoring

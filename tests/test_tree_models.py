@@ -1,6 +1,7 @@
 """The tree learners, on made-up rows whose true relation is known."""
 
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -10,11 +11,11 @@ import pytest
 from wattcurve.models import blocks, forest, random_trees
 from wattcurve.models.binned import TreeSum, locate
 from wattcurve.models.boosting import fit_boosted, stopping_point
-from wattcurve.models.forest import Forest, fit_forest
+from wattcurve.models.forest import Forest, ZoneSizes, fit_forest, fit_per_fold, fit_pooled
 from wattcurve.models.matrices import to_bins
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.settings import BoostingSettings, ForestSettings
-from wattcurve.sources.tables import MissingColumnsError
+from wattcurve.sources.tables import MissingColumnsError, small_table
 from wattcurve.sources.workspace import Workspace
 
 STAMP = "delivery_start_utc"
@@ -55,6 +56,18 @@ def holdout_mae(model: TreeSum, rows) -> float:
     return np.mean([abs(target - forecast) for target, forecast in scored.collect()])
 
 
+@pytest.fixture
+def tasks_per_pass(monkeypatch) -> list[int]:
+    counts, summed = [], blocks.summed
+
+    def counting(given, sums_of):
+        counts.append(given.getNumPartitions())
+        return summed(given, sums_of)
+
+    monkeypatch.setattr(blocks, "summed", counting)
+    return counts
+
+
 @pytest.mark.parametrize("count", [1, 39, 40, 700])
 def test_grown_trees_keep_their_limits_and_account_for_their_gains(count):
     inputs, target = (part[:count].copy() for part in train_rows(market()))
@@ -120,6 +133,38 @@ def test_many_tasks_give_exactly_the_forecasts_of_one(spark, monkeypatch, module
     assert (large.target - large.y_pred).abs().mean() < 2.5
 
 
+@pytest.mark.parametrize("max_task_rows", [10_000, 500], ids=["trees divided", "rows divided"])
+def test_each_folds_ensemble_is_that_of_the_rows_before_it(spark, monkeypatch, max_task_rows):
+    rows, keep = in_spark(spark, market(hours=800), market(2, hours=300)), ["zone_id", STAMP]
+    days = [date(2024, 1, day) for day in (1, 10, 20)]
+    expected = {
+        (*row, day)
+        for day in days[1:]
+        for row in fit_forest(rows.where(f"{STAMP} < '{day}'"), SMALL_FOREST)
+        .predict(rows, keep)
+        .collect()
+    }
+
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", max_task_rows)
+    folds = small_table(spark, [(1, days), (2, days)], "zone_id bigint, fold_starts array<date>")
+    model = fit_per_fold(rows, SMALL_FOREST, ZoneSizes.of(rows, folds=folds))
+    per_fold = rows.join(folds, "zone_id").selectExpr("*", "explode(fold_starts) AS fold_start")
+    found = model.predict(per_fold, [*keep, "fold_start"])
+    assert set(found.select(*keep, "y_pred", "train_rows", "fold_start").collect()) == expected
+    assert model.parts._jdf.queryExecution().optimizedPlan().toString().count("explode") == 1
+
+
+def test_the_pooled_ensemble_is_that_of_all_rows_as_one_zone(spark, tasks_per_pass):
+    rows = in_spark(spark, market(1), market(2))
+    scored = rows.withColumn("pooled", fit_pooled(rows.where("split = 'train'"), SMALL_FOREST))
+    assert min(tasks_per_pass) > 1
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+    as_one = scored.replace(2, 1, "zone_id")
+    both = fit_forest(as_one.where("split = 'train'"), SMALL_FOREST).predict(as_one, ["pooled"])
+    assert both.where("pooled = y_pred").count() == 6_000
+
+
 def test_importance_goes_to_the_inputs_that_matter(spark):
     rows = in_spark(spark, market(1), market(2, hours=10)).where("split = 'train'")
     table = fit_forest(rows, SMALL_FOREST).importances().toPandas().sort_values("importance_rank")
@@ -175,11 +220,30 @@ def test_each_boosted_split_is_the_best_for_the_current_residuals(spark):
         residuals = residuals - leaves[locate(levels, bins)]
 
 
-def test_boosting_over_many_tasks_gives_exactly_the_trees_of_one(spark, monkeypatch):
+def test_boosting_always_divides_the_rows_and_gives_the_same_trees(
+    spark, monkeypatch, tasks_per_pass
+):
     rows = in_spark(spark, market())
     settings = BoostingSettings(max_trees=12, max_depth=3)
     expected, _ = fit_boosted(rows, settings)
-    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 800)
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 450)
+    np.testing.assert_equal(fit_boosted(rows, settings).kept.trees, expected.trees)
+    assert set(tasks_per_pass) == {2, 5}
+    assert blocks.tasks_for(spark, 10**7, 10**7) == max(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_boosting_recovers_its_residuals_when_the_cache_is_lost(spark, monkeypatch):
+    rows = in_spark(spark, market())
+    settings = BoostingSettings(max_trees=13, max_depth=1)
+    expected, _ = fit_boosted(rows, settings)
+
+    def losing(*given, change=blocks.Passes.change):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        change(*given)
+
+    monkeypatch.setattr(blocks, "_COPIES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(blocks.Passes, "change", losing)
     np.testing.assert_equal(fit_boosted(rows, settings).kept.trees, expected.trees)
 
 

@@ -7,17 +7,13 @@ from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.models import linear
+from wattcurve.models import challenger, linear
 from wattcurve.models.boosting import fit_boosted
-from wattcurve.models.forest import fit_forest
+from wattcurve.models.forest import fit_pooled
 from wattcurve.names import HOLDOUT, PREDICTION, SEASONAL_NAIVE, SPLIT, TARGET, TRAIN
-from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.operators.metrics import TAIL_CUTS, mae, miss, split_errors
 from wattcurve.operators.pairs import with_naive_forecast
 from wattcurve.operators.percentiles import APPROXIMATE_ACCURACY
@@ -52,25 +48,11 @@ def _linear(solve: Callable[[linear.Moments], linear.LinearFit], usable: DataFra
 
 
 def _random_forest(settings: ForestSettings, usable: DataFrame) -> Predictor:
-    trees = RandomForestRegressor(
-        labelCol=TARGET,
-        predictionCol=PREDICTION,
-        numTrees=settings.trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="all",
-        seed=settings.seed,
-    )
-    assembler = VectorAssembler(inputCols=MODEL_INPUTS, outputCol=trees.getFeaturesCol())
-    return Pipeline(stages=[assembler, trees]).fit(_train_rows(usable)).transform
+    return partial(challenger.predict, challenger.fit(_train_rows(usable), settings))
 
 
 def _randomized_trees(settings: ForestSettings, usable: DataFrame) -> Predictor:
-    def pooled(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("pool", F.lit("all zones"))
-
-    forest = fit_forest(pooled(_train_rows(usable)), settings, ["pool"])
-    return lambda rows: forest.predict(pooled(rows), [SPLIT, TARGET])
+    return _predicting(fit_pooled(_train_rows(usable), settings))
 
 
 def _boosted(settings: BoostingSettings, usable: DataFrame) -> Predictor:

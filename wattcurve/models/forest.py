@@ -11,24 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wattcurve.functions.basic import all_of
 from wattcurve.models import blocks, random_trees
 from wattcurve.models.matrices import as_matrix, as_vector
 from wattcurve.models.random_trees import Growth, Profile, Trees, Walk
 from wattcurve.names import PREDICTION, STAMP, TARGET, ZONE
 from wattcurve.operators.features import MODEL_INPUTS
+from wattcurve.operators.folds import FOLD_KEY, FOLD_START, FOLD_STARTS
 from wattcurve.operators.lookup import lookup
-from wattcurve.session import run_together, stored, task_count
+from wattcurve.session import new_shared_path, run_together, stored, task_count
 from wattcurve.settings import ForestSettings
 from wattcurve.sources.tables import require_columns
 
@@ -44,6 +45,34 @@ PARTS_SCHEMA = """
     part int, train_rows bigint, lowest_target double, highest_target double, gains array<double>,
     roots array<int>, split_input array<int>, threshold array<double>, left array<int>,
     value array<double>"""
+_TRAIN_COLUMNS = [STAMP, *MODEL_INPUTS, TARGET]
+
+
+@dataclass(frozen=True)
+class ZoneSizes:
+    """Rows per zone, counted once for all the fitting and scoring of a job.
+
+    They decide how the work is divided, never its result.
+    """
+
+    table: DataFrame
+    train_rows: int
+    most_train_rows: int
+    most_rows: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, is_train: Column | bool = True, folds: DataFrame | None = None
+    ) -> ZoneSizes:
+        """Count all rows and the train rows. With ``folds``, zones also get their fold starts."""
+        table = rows.groupBy(ZONE).agg(
+            F.count("*").alias("rows"), F.count_if(F.lit(is_train)).alias("train_rows")
+        )
+        if folds is not None:
+            table = table.join(folds, ZONE)
+        figures, totals = [F.sum("train_rows"), F.max("train_rows"), F.max("rows")], Observation()
+        table = stored(table.observe(totals, *map(F.zeroifnull, figures)), "zone-sizes")
+        return cls(table, *totals.get.values())
 
 
 @dataclass(frozen=True)
@@ -53,24 +82,27 @@ class Forest:
     parts: DataFrame
     key: Sequence[str] = (ZONE,)
 
-    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def predict(
+        self, rows: DataFrame, keep: Sequence[str], sizes: ZoneSizes | None = None
+    ) -> DataFrame:
         """The ``keep`` columns of the rows that have a model, with ``y_pred`` and ``train_rows``.
 
         The rows of a zone meet its model once, or once per share if a task cannot hold them all.
+        They are counted for that, unless they come from a table whose ``sizes`` are given.
         """
         require_columns(rows, MODEL_INPUTS, "The table to score")
         key, block = list(self.key), [*self.key, "share"]
         rows = rows.select(*dict.fromkeys([*key, STAMP, *keep, *MODEL_INPUTS]))
-        large = _sizes(rows, key).where(F.col("rows") > blocks.MAX_TASK_ROWS)
-        if large.isEmpty():
+        sizes = sizes or ZoneSizes.of(rows)
+        if sizes.most_rows <= blocks.MAX_TASK_ROWS:
             rows, models = (side.withColumn("share", F.lit(0)) for side in (rows, self.parts))
         else:
-            large = stored(large, "large-zones")
+            large = sizes.table.where(F.col("rows") > blocks.MAX_TASK_ROWS).select(ZONE, "rows")
             shares = F.coalesce(F.ceil(F.col("rows") / blocks.BLOCK_ROWS), F.lit(1))
             own_share, every_share = F.pmod(F.hash(STAMP), shares), F.sequence(F.lit(0), shares - 1)
-            rows = lookup(rows, large, key, "left").withColumn("share", own_share)
+            rows = lookup(rows, large, [ZONE], "left").withColumn("share", own_share)
             # Naming the columns anew keeps the two sides of the cogroup from sharing them.
-            models = self.parts.join(large.toDF(*large.columns), key, "left")
+            models = self.parts.join(large.toDF(*large.columns), ZONE, "left")
             models = models.withColumn("share", F.explode(every_share))
         added = StructType.fromDDL(f"{PREDICTION} double, train_rows bigint")
         schema = StructType([*rows.select(*keep).schema, *added]).toNullable()
@@ -127,77 +159,137 @@ def _predict(parts: pa.Table, inputs: np.ndarray) -> np.ndarray:
     return np.clip(total / trees, lowest.min(), highest.max())
 
 
-def _sizes(rows: DataFrame, key: list[str]) -> DataFrame:
-    return rows.groupBy(key).agg(F.count("*").alias("rows"))
+def _ensembles_of(zone: dict) -> list[dict]:
+    """What tells apart the ensembles of a zone: it gets one, or one for each of its folds."""
+    if FOLD_STARTS not in zone:
+        return [zone]
+    return [{**zone, FOLD_START: day} for day in zone[FOLD_STARTS]]
+
+
+def _examples(ensemble: dict, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs and targets among the ``_TRAIN_COLUMNS`` that the ensemble may learn from."""
+    stamps, *inputs, target = columns
+    own = stamps < np.datetime64(ensemble[FOLD_START]) if FOLD_START in ensemble else slice(None)
+    return np.column_stack(inputs)[own], target[own]
+
+
+def _part(
+    about: dict, train: tuple, trees: Trees, gains: np.ndarray, schema: pa.Schema
+) -> pa.Table:
+    figures = dict(zip(("train_rows", "lowest_target", "highest_target"), train))
+    return pa.Table.from_pylist([{**about, **figures, "gains": gains, **trees._asdict()}], schema)
 
 
 def _grown_by_trees(
-    train: DataFrame, key: list[str], settings: ForestSettings, schema: StructType, all_rows: int
+    train: DataFrame, sizes: ZoneSizes, settings: ForestSettings, schema: StructType
 ) -> DataFrame:
-    """The ensembles whose rows a task can hold. Each part gets all rows and some of the trees."""
+    """The ensembles whose rows a task can hold.
+
+    Each part gets its zone's rows once, and grows some of the trees of each of its ensembles.
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def grow_part(rows: pa.Table) -> pa.Table:
-        [about] = rows.select([*key, "part", "parts"]).slice(0, 1).to_pylist()
+        [about] = rows.drop_columns(_TRAIN_COLUMNS).slice(0, 1).to_pylist()
         numbers = range(about["part"], settings.trees, about["parts"])
-        target = as_vector(rows, TARGET)
-        trees, gains = random_trees.grow(as_matrix(rows), target, numbers, settings)
-        return _part(about, (len(target), target.min(), target.max()), trees, gains, arrow_schema)
+        columns = [as_vector(rows, name) for name in _TRAIN_COLUMNS]
+        grown = [arrow_schema.empty_table()]
+        for ensemble in _ensembles_of(about):
+            inputs, target = _examples(ensemble, columns)
+            if len(target):
+                figures = len(target), target.min(), target.max()
+                trees, gains = random_trees.grow(inputs, target, numbers, settings)
+                grown.append(_part(ensemble, figures, trees, gains, arrow_schema))
+        return pa.concat_tables(grown)
 
     tasks = task_count(train.sparkSession)
-    per_part = max(ROWS_PER_PART, all_rows / (_PARTS_PER_TASK * tasks))
-    parts = F.least(F.ceil(F.col("rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
-    sizes = _sizes(train, key).where(F.col("rows") <= blocks.MAX_TASK_ROWS)
-    dealt = lookup(train.select(*key, TARGET, *MODEL_INPUTS), sizes, key).withColumns(
-        {"parts": parts, "part": F.explode(F.sequence(F.lit(0), (parts - 1).cast("int")))}
+    per_part = max(ROWS_PER_PART, sizes.train_rows / (_PARTS_PER_TASK * tasks))
+    parts = F.least(F.ceil(F.col("train_rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
+    small = sizes.table.where(F.col("train_rows") <= blocks.MAX_TASK_ROWS).withColumn("parts", parts)
+    dealt = lookup(train, small.drop("rows", "train_rows"), [ZONE]).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")))
     )
-    spread = dealt.drop("rows").repartition(tasks, *key, "part")
-    return spread.groupBy(*key, "part").applyInArrow(grow_part, schema)
+    return dealt.repartition(tasks, ZONE, "part").groupBy(ZONE, "part").applyInArrow(grow_part, schema)
 
 
 def _grown_by_rows(
-    train: DataFrame, settings: ForestSettings, schema: StructType, rows: int, **key_values
-) -> DataFrame:
-    """One large ensemble: a pass over its cached blocks tallies a level of all its trees."""
-    own = train.where(all_of(F.col(name) == value for name, value in key_values.items()))
-    columns = blocks.of(own.select(*MODEL_INPUTS, TARGET), rows)
-    given = columns.map(lambda block: (np.column_stack(block[:-1]), block[-1]))
+    columns: RDD, ensemble: dict, settings: ForestSettings, schema: pa.Schema
+) -> pa.Table:
+    """One ensemble over blocks in many tasks. A pass tallies one level of all its trees."""
+    given = columns.map(partial(_examples, ensemble)).filter(lambda block: len(block[1]))
+    if given.isEmpty():
+        return schema.empty_table()
     profile = blocks.reduced(given.map(lambda block: Profile.of(*block)), Profile.merged)
     scales = profile.scales(settings.trees)
-    groups = random_trees.groups(range(settings.trees), blocks.BLOCK_ROWS)
+    block_rows = min(profile.rows // given.getNumPartitions() + 1, blocks.BLOCK_ROWS)
+    groups = random_trees.groups(range(settings.trees), block_rows)
     growths = [Growth(numbers, scales, settings) for numbers in groups]
 
-    def tallies(asked: list[tuple], block: tuple) -> list[np.ndarray]:
+    def tallies(asked: list[tuple], block: tuple) -> blocks.Sums:
         return [Walk(*block, trees).tallies(routes, points) for trees, routes, points in asked]
 
     binned = given.map(lambda block: (scales.bins(block[0]), scales.in_steps(block[1])))
-    binned.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with blocks.Passes(binned) as passes:
         while growing := [growth for growth in growths if len(growth.points)]:
             asked = [(growth.trees, growth.routes, growth.points) for growth in growing]
-            for growth, sums in zip(growing, blocks.summed(binned, partial(tallies, asked))):
+            for growth, sums in zip(growing, passes.summed(partial(tallies, asked))):
                 growth.advance(sums)
-    finally:
-        binned.unpersist()
-    about, grown = {**key_values, "part": 0}, random_trees.together(growths)
-    part = _part(about, profile[1:], *grown, to_arrow_schema(schema))
-    return stored(train.sparkSession.createDataFrame(part, schema), "large-ensemble")
+    return _part(ensemble, profile[1:], *random_trees.together(growths), schema)
 
 
-def _part(
-    about: dict, train: tuple, trees: Trees, gains: np.ndarray, schema: pa.Schema
-) -> pa.Table:
-    figures = dict(zip(("train_rows", "lowest_target", "highest_target"), train))
-    return pa.Table.from_pylist([{**about, **figures, "gains": gains, **trees._asdict()}], schema)
+def _large_ensembles(
+    train: DataFrame, sizes: ZoneSizes, settings: ForestSettings, schema: StructType
+) -> DataFrame:
+    """The ensembles of the zones that no task can hold, grown and stored a few zones at a time.
+
+    Their rows are first stored in order, so that each zone reads only files of its own.
+    """
+    spark, arrow_schema = train.sparkSession, to_arrow_schema(schema)
+    large = sizes.table.where(F.col("train_rows") > blocks.MAX_TASK_ROWS)
+    rows = lookup(train, large, [ZONE], "left_semi").repartitionByRange(ZONE, STAMP)
+    rows = stored(rows, "large-zones")
+
+    def grow(zone: dict) -> pa.Table:
+        own = rows.where(F.col(ZONE) == zone[ZONE]).select(_TRAIN_COLUMNS)
+        grown = partial(_grown_by_rows, blocks.of(own, zone["train_rows"]))
+        return pa.concat_tables(grown(one, settings, arrow_schema) for one in _ensembles_of(zone))
+
+    path, waiting = new_shared_path(spark, "large-ensembles"), large.toLocalIterator()
+    while zones := list(islice(waiting, _LARGE_FITS_AT_ONCE)):
+        parts = run_together(spark, *(partial(grow, zone.asDict()) for zone in zones))
+        spark.createDataFrame(pa.concat_tables(parts), schema).write.parquet(path, "append")
+    return spark.read.schema(schema).parquet(path)
+
+
+def _fit(train: DataFrame, sizes: ZoneSizes, settings: ForestSettings, key: str) -> DataFrame:
+    train, schema = train.select(ZONE, *_TRAIN_COLUMNS), StructType.fromDDL(f"{key}, {PARTS_SCHEMA}")
+    parts = _grown_by_trees(train, sizes, settings, schema)
+    if sizes.most_train_rows > blocks.MAX_TASK_ROWS:
+        parts = parts.union(_large_ensembles(train, sizes, settings, schema))
+    return parts
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings, sizes: ZoneSizes | None = None) -> Forest:
+    """Train one ensemble per zone. It depends only on its own rows and the seed."""
+    return Forest(_fit(train, sizes or ZoneSizes.of(train), settings, f"{ZONE} bigint"))
+
+
+def fit_per_fold(history: DataFrame, settings: ForestSettings, sizes: ZoneSizes) -> Forest:
+    """Train an ensemble for each fold start in ``sizes``, on all its zone's rows before that day."""
+    return Forest(_fit(history, sizes, settings, f"{ZONE} bigint, {FOLD_START} date"), FOLD_KEY)
+
+
+def fit_pooled(train: DataFrame, settings: ForestSettings) -> Column:
+    """Train one ensemble on the rows of all zones, and return its forecast as a column.
+
+    Tasks always divide the rows. The settings bound the ensemble's size, so it goes to the rows
+    that it scores, and those need no shuffle.
+    """
+    columns = blocks.of(train.select(_TRAIN_COLUMNS), train.count())
+    ensemble = _grown_by_rows(columns, {}, settings, to_arrow_schema(StructType.fromDDL(PARTS_SCHEMA)))
 
+    @F.arrow_udf("double")
+    def forecast(inputs: pa.Array) -> pa.Array:
+        return pa.array(_predict(ensemble, as_matrix(pa.RecordBatch.from_struct_array(inputs))))
 
-def fit_forest(train: DataFrame, settings: ForestSettings, key: Sequence[str] = (ZONE,)) -> Forest:
-    """Train one ensemble per ``key``. It depends only on its own rows and the seed."""
-    key = list(key)
-    schema = StructType([*train.select(key).schema, *StructType.fromDDL(PARTS_SCHEMA)]).toNullable()
-    if_large = F.when(F.col("rows") > blocks.MAX_TASK_ROWS, F.struct("*"))
-    large, all_rows = _sizes(train, key).agg(F.collect_list(if_large), F.sum("rows")).first()
-    fits = [partial(_grown_by_rows, train, settings, schema, **one.asDict()) for one in large]
-    parts = run_together(train.sparkSession, *fits, at_once=_LARGE_FITS_AT_ONCE)
-    parts.append(_grown_by_trees(train, key, settings, schema, all_rows or 0))
-    return Forest(reduce(DataFrame.union, parts), key)
+    return forecast(F.struct(*MODEL_INPUTS))

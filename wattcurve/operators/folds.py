@@ -15,8 +15,9 @@ from wattcurve.operators.pairs import known_forecasts, of_incumbent, with_naive_
 from wattcurve.operators.panel import Panel, with_settings
 from wattcurve.operators.skew import Skew
 
-FOLD_DATES = ["fold_start", "fold_end"]
-FOLD_KEY = [ZONE, "fold_start"]
+FOLD_START, FOLD_STARTS = "fold_start", "fold_starts"
+FOLD_DATES = [FOLD_START, "fold_end"]
+FOLD_KEY = [ZONE, FOLD_START]
 FOLD_ERRORS = ["naive_mae", "naive_rmse", "model_mae", "model_rmse"]
 
 
@@ -30,19 +31,12 @@ def with_fold(rows: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def history_per_fold(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each row once for every fold of its zone that begins after it: the fold's training set."""
-    first_day = F.date_add("train_end", 1)
-    quarters = F.sequence(
-        F.trunc(first_day, "quarter"), "validation_end", F.make_ym_interval(months=F.lit(3))
-    )
-    return (
-        with_settings(rows, zones.withColumn("quarters", quarters), *SPLIT_SETTINGS, "quarters")
-        .withColumn("quarter", F.explode("quarters"))
-        .withColumn("fold_start", fold_columns("quarter")["fold_start"])
-        .where(F.to_date(STAMP) < F.col("fold_start"))
-        .drop(*SPLIT_SETTINGS, "quarters", "quarter")
-    )
+def fold_starts(zones: DataFrame) -> DataFrame:
+    """Each zone with the first days of its folds."""
+    first_quarter = F.trunc(F.date_add("train_end", 1), "quarter")
+    quarters = F.sequence(first_quarter, "validation_end", F.make_ym_interval(months=F.lit(3)))
+    starts = F.transform(quarters, lambda quarter: fold_columns(quarter)[FOLD_START])
+    return zones.select(ZONE, starts.alias(FOLD_STARTS))
 
 
 def fold_errors(rows: DataFrame, skew: Skew, also: Sequence[Column] = ()) -> DataFrame:
@@ -55,7 +49,7 @@ def fold_errors(rows: DataFrame, skew: Skew, also: Sequence[Column] = ()) -> Dat
             mae(error).alias(f"{name}_mae"),
             rmse(error).alias(f"{name}_rmse"),
         ]
-    forecast_rows = with_naive_forecast(rows, ["fold_start"], skew, "naive")
+    forecast_rows = with_naive_forecast(rows, [FOLD_START], skew, "naive")
     return forecast_rows.groupBy(ZONE, *FOLD_DATES).agg(*columns, *also)
 
 

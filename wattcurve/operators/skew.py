@@ -6,6 +6,7 @@ percentiles do, so they ask here which zones need the way that splits a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,15 +37,18 @@ class Skew:
     piece_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, weight: int = 1) -> Skew:
+    def of(cls, rows: DataFrame, weight: int = 1, most_rows: float = math.inf) -> Skew:
         """Measure ``rows``, repeats included, with one job that reads only the zone column.
 
-        Each of them may stand for up to ``weight`` rows.
+        Each of them may stand for up to ``weight`` rows. The job is saved if no zone can be heavy,
+        as none is known to have more than ``most_rows``.
         """
         limit = int(rows.sparkSession.conf.get(HEAVY_ZONE_ROWS_SETTING, str(HEAVY_ZONE_ROWS)))
+        piece_rows = max(limit // _PIECES_AT_LIMIT, 1)
+        if most_rows * weight <= limit:
+            return cls(None, piece_rows)
         heavy = rows.groupBy(ZONE).count().where(F.col("count") * weight > limit)
         ids = [row[ZONE] for row in heavy.orderBy(ZONE).take(MAX_NAMED_ZONES + 1)]
-        piece_rows = max(limit // _PIECES_AT_LIMIT, 1)
         if not ids:
             return cls(None, piece_rows)
         return cls(F.lit(True) if len(ids) > MAX_NAMED_ZONES else F.col(ZONE).isin(ids), piece_rows)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.models import assessment, boosting, comparison, linear
-from wattcurve.models.forest import PARTS_SCHEMA, Forest, fit_forest
+from wattcurve.models.forest import PARTS_SCHEMA, Forest, ZoneSizes, fit_forest
 from wattcurve.names import (
     FUNDAMENTALS,
     HOLDOUT,
@@ -26,7 +26,7 @@ from wattcurve.names import (
 from wattcurve.operators import bands, features, feed, folds, metrics, scenario, selection
 from wattcurve.operators.features import MODEL_INPUTS, WEEK_LAG
 from wattcurve.operators.pairs import SCORED_SPLITS
-from wattcurve.operators.panel import of_series
+from wattcurve.operators.panel import in_splits, of_series
 from wattcurve.operators.skew import Skew
 from wattcurve.plans.features import feature_table, load_feature_table
 from wattcurve.run import Run
@@ -61,28 +61,28 @@ def _experiment_rows(run: Run) -> DataFrame:
     return stored(usable.select(ZONE, STAMP, SPLIT, TARGET, *MODEL_INPUTS), "usable-rows")
 
 
-def _in_splits(rows: DataFrame, *splits: str) -> DataFrame:
-    return rows.where(F.col(SPLIT).isin(*splits))
+def zone_sizes(usable: DataFrame) -> ZoneSizes:
+    return ZoneSizes.of(usable, F.col(SPLIT) == TRAIN)
 
 
-def _train_forest(run: Run, usable: DataFrame) -> Forest:
-    forest = fit_forest(_in_splits(usable, TRAIN), run.settings.forest)
+def _train_forest(run: Run, usable: DataFrame, sizes: ZoneSizes | None) -> Forest:
+    forest = fit_forest(in_splits(usable, TRAIN), run.settings.forest, sizes)
     saved = Forest(run.workspace.save_bulky(FOREST, forest.parts))
     run.workspace.save_note(TRAINED_ON, feature_version=feature_table(run).version)
     return saved
 
 
-def load_forest(run: Run) -> Forest:
+def load_forest(run: Run, sizes: ZoneSizes | None = None) -> Forest:
     """The saved price model; it is trained and saved first if absent."""
     if not run.workspace.has(FOREST):
-        return _train_forest(run, load_usable_rows(run))
+        return _train_forest(run, load_usable_rows(run), sizes)
     if run.workspace.note(TRAINED_ON).get("feature_version") != feature_table(run).version:
         logger.warning("The features have changed since the saved model was trained.")
     return Forest(run.workspace.load(FOREST, f"{ZONE} bigint, {PARTS_SCHEMA}"))
 
 
 def _save_bands(run: Run, scored: DataFrame, skew: Skew) -> DataFrame:
-    found = bands.residual_bands(_in_splits(scored, VALIDATION), BAND_KEY, skew)
+    found = bands.residual_bands(in_splits(scored, VALIDATION), BAND_KEY, skew)
     return run.workspace.save(BANDS, found)
 
 
@@ -90,7 +90,7 @@ def load_bands(run: Run) -> DataFrame:
     """The saved model's residual bands; they are derived and saved first if absent."""
     if run.workspace.has(BANDS):
         return run.workspace.load(BANDS)
-    validation = _in_splits(load_usable_rows(run), VALIDATION)
+    validation = in_splits(load_usable_rows(run), VALIDATION)
     scored = load_forest(run).predict(validation, [*BAND_KEY, SPLIT, TARGET])
     return _save_bands(run, scored, Skew.of(validation))
 
@@ -107,18 +107,19 @@ def _save_daily_comparison(run: Run, scored: DataFrame) -> DataFrame:
     return run.workspace.save(FORECAST_VS_ACTUAL, metrics.daily_comparison(scored, [ZONE, SPLIT]))
 
 
-def _score(run: Run, forest: Forest, usable: DataFrame) -> DataFrame:
+def _score(run: Run, forest: Forest, usable: DataFrame, sizes: ZoneSizes) -> DataFrame:
     kept = [ZONE, STAMP, LOCAL_DATE, HOUR_OF_DAY, SPLIT, TARGET]
-    scored = forest.predict(_in_splits(usable, *SCORED_SPLITS), kept)
+    scored = forest.predict(in_splits(usable, *SCORED_SPLITS), kept, sizes)
     return run.workspace.save(SCORED_HOURS, scored)
 
 
 def load_validation_scores(run: Run) -> DataFrame:
     """The model's written ``validation`` MAE and RMSE per zone; it is assessed first if need be."""
     if not run.workspace.has(METRICS):
-        forest = load_forest(run)
-        scored = _score(run, forest, load_usable_rows(run))
-        skew = Skew.of(scored)
+        sizes = zone_sizes(usable := load_usable_rows(run))
+        forest = load_forest(run, sizes)
+        scored = _score(run, forest, usable, sizes)
+        skew = Skew.of(scored, most_rows=sizes.most_rows)
         run_together(
             run.spark,
             lambda: _save_metrics(run, forest, scored, skew),
@@ -131,15 +132,15 @@ def load_validation_scores(run: Run) -> DataFrame:
 
 def run_model_stage(run: Run) -> DataFrame:
     """Train and save the model, score validation and holdout once, and write all that follows."""
-    usable = load_usable_rows(run)
-    forest = _train_forest(run, usable)
-    scored = _score(run, forest, usable)
-    skew = Skew.of(scored)
+    sizes = zone_sizes(usable := load_usable_rows(run))
+    forest = _train_forest(run, usable, sizes)
+    scored = _score(run, forest, usable, sizes)
+    skew = Skew.of(scored, most_rows=sizes.most_rows)
     table, *_ = run_together(
         run.spark,
         lambda: _save_metrics(run, forest, scored, skew),
         lambda: _save_bands(run, scored, skew),
-        lambda: write_submission(run.workspace, SUBMISSION, _in_splits(scored, HOLDOUT)),
+        lambda: write_submission(run.workspace, SUBMISSION, in_splits(scored, HOLDOUT)),
         lambda: _save_daily_comparison(run, scored),
         lambda: run.workspace.save(IMPORTANCE, forest.importances()),
     )
@@ -154,9 +155,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, **options) -> DataFra
 def predict_holdout(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Forecast every usable holdout hour with the saved model, and write the predictions."""
     run = Run(spark, data_dir, **options)
-    holdout = _in_splits(load_usable_rows(run), HOLDOUT)
-    predictions = load_forest(run).predict(holdout, FORECAST_COLUMNS).drop("train_rows")
-    return run.workspace.save("model/holdout_predictions", predictions)
+    sizes = zone_sizes(usable := load_usable_rows(run))
+    scored = load_forest(run, sizes).predict(in_splits(usable, HOLDOUT), FORECAST_COLUMNS, sizes)
+    return run.workspace.save("model/holdout_predictions", scored.drop("train_rows"))
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -184,9 +185,9 @@ def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFram
 def extra_trees_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Train a tree ensemble for every zone, and forecast its validation and holdout hours."""
     run = Run(spark, data_dir, **options)
-    usable = _experiment_rows(run)
-    forest = fit_forest(_in_splits(usable, TRAIN), run.settings.forest)
-    scored = forest.predict(_in_splits(usable, *SCORED_SPLITS), [*FORECAST_COLUMNS, SPLIT])
+    sizes = zone_sizes(usable := _experiment_rows(run))
+    forest = fit_forest(in_splits(usable, TRAIN), run.settings.forest, sizes)
+    scored = forest.predict(in_splits(usable, *SCORED_SPLITS), [*FORECAST_COLUMNS, SPLIT], sizes)
     return scored.select(ZONE, STAMP, SPLIT, "train_rows", TARGET, WEEK_LAG, PREDICTION)
 
 
@@ -199,7 +200,8 @@ def feature_importance(spark: SparkSession, data_dir: str, **options) -> DataFra
 def model_forecast_vs_actual(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Daily means of the saved model's forecasts and of actual prices, written for charting."""
     run = Run(spark, data_dir, **options)
-    return _save_daily_comparison(run, _score(run, load_forest(run), load_usable_rows(run)))
+    sizes = zone_sizes(usable := load_usable_rows(run))
+    return _save_daily_comparison(run, _score(run, load_forest(run, sizes), usable, sizes))
 
 
 def rolling_refit_backtest(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -216,7 +218,7 @@ def rolling_refit_backtest(spark: SparkSession, data_dir: str, **options) -> Dat
 def scenario_fair_values(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Directional week and month baseload values, from rescoring the latest day's features."""
     run = Run(spark, data_dir, **options)
-    holdout = _in_splits(load_usable_rows(run), HOLDOUT)
+    holdout = in_splits(load_usable_rows(run), HOLDOUT)
     return scenario.scenario_values(holdout, load_forest(run).predict)
 
 
@@ -224,14 +226,14 @@ def ridge_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The coefficients and errors of a ridge regression fitted to each zone."""
     run = Run(spark, data_dir, **options)
     usable = _experiment_rows(run)
-    fits = linear.zone_ridge_fits(_in_splits(usable, TRAIN))
+    fits = linear.zone_ridge_fits(in_splits(usable, TRAIN))
     fits = run.workspace.save("experiments/ridge_fits", fits)
-    return linear.assessed_terms(fits, _in_splits(usable, *SCORED_SPLITS))
+    return linear.assessed_terms(fits, in_splits(usable, *SCORED_SPLITS))
 
 
 def lasso_elastic_net_pooled(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Lasso and elastic-net coefficients over all zones, showing which inputs survive."""
-    return linear.sparse_fits(_in_splits(_experiment_rows(Run(spark, data_dir, **options)), TRAIN))
+    return linear.sparse_fits(in_splits(_experiment_rows(Run(spark, data_dir, **options)), TRAIN))
 
 
 def boosted_early_stopping(spark: SparkSession, data_dir: str, **options) -> DataFrame:
