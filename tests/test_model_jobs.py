@@ -10,7 +10,15 @@ import pytest
 from tests.helpers import query, usable_frame, written_json, written_text
 from wattcurve.operators import scenario
 from wattcurve.operators.features import MODEL_INPUTS
-from wattcurve.plans import archive, curve, ingestion_sql, modelling, quality_sql
+from wattcurve.plans import (
+    archive,
+    challenge,
+    curve,
+    ingestion_sql,
+    modelling,
+    quality,
+    quality_sql,
+)
 from wattcurve.plans.commentary import daily_commentary
 from wattcurve.run import Run
 from wattcurve.streaming import results_sql
@@ -260,6 +268,8 @@ def test_a_finished_run_is_archived_once_and_repeats_its_signal(sample_dir, outp
     views = saved(curve.curve_view, "zone_id").set_index("zone_id")
     added = saved(archive.archive_finished_run, "zone_id").set_index("zone_id")
     assert saved(archive.archive_finished_run, "zone_id").equals(added.reset_index())
+    saved(quality.qa_summary_documents, "zone_id")
+    assert saved(archive.archive_finished_run, "zone_id").equals(added.reset_index())
 
     given = pd.read_parquet(f"{sample_dir}/run_archive.parquet")
     written = pd.read_parquet(output / "archive/run_archive.parquet")
@@ -303,6 +313,26 @@ def test_each_fold_is_forecast_from_all_rows_before_it(saved, usable, output):
     assert counts == folds.zone_id.value_counts().to_dict()
 
 
+def test_the_challenger_is_judged_on_the_current_models_hours(saved, usable, output):
+    current, model_files = saved(modelling.predict_holdout, *KEY), sorted(output.glob("model/**/*"))
+    found = saved(challenge.challenge_price_model, *KEY)
+    train = usable[usable.split == "train"].target
+
+    assert sorted(output.glob("model/**/*")) == model_files
+    assert found.rename(columns={"current_pred": "y_pred"})[current.columns].equals(current)
+    assert set(found.train_rows) == {len(train)}
+    assert found.challenger_pred.between(train.min(), train.max()).all()
+    assert_beats_last_week(found.eval("y_pred = challenger_pred"))
+
+    gained = found.eval("abs(target - current_pred) - abs(target - challenger_pred)")
+    gains = gained.groupby(found.zone_id).mean()
+    assert found.mae_gain.tolist() == pytest.approx(gains[found.zone_id].tolist())
+    assert (found.replace_model == (found.mae_gain > 1)).all()
+    written = written_json(output / challenge.RECOMMENDATIONS)
+    stated = {row["zone_id"]: row["current_mae"] - row["challenger_mae"] for row in written}
+    assert stated == pytest.approx(gains.to_dict())
+
+
 def test_boosting_beats_last_weeks_price(saved, usable):
     found = saved(modelling.boosted_early_stopping, "zone_id", "split")
     scored = usable[usable.split != "train"].eval("miss = abs(target - da_price_lag_168h)")

@@ -24,6 +24,12 @@ DOCUMENT_FIELDS = {
         rolling_validation_summary struct<n_folds double>""",
     "curve_doc": curve.DOCUMENT_FIELDS,
 }
+# What each document is called in a run's output folder.
+FILE_NAMES = {
+    "qa_summary": "qa_summary.json",
+    "metrics": "metrics.json",
+    "curve_doc": "curve_view.json",
+}
 
 # The keys that each document must have, with the value demanded of them if there is one.
 REQUIRED_KEYS = {
@@ -144,15 +150,59 @@ def document_manifest(archive: DataFrame) -> DataFrame:
     return with_parsed(archive, *DOCUMENT_FIELDS).select(RUN, audits)
 
 
+def _statuses() -> list[Column]:
+    return [status(name).alias(f"{name.partition('_')[0]}_status") for name in DOCUMENT_FIELDS]
+
+
+def _forecast_date() -> Column:
+    return F.col("parsed.curve_doc.forecast_date").try_cast("date").alias(curve.FORECAST_DATE)
+
+
 def audited_runs(archive: DataFrame, settings: SignalSettings) -> DataFrame:
     """Each run's documents with their statuses, and the verdict, day and signal that they state."""
     signals = run_signals(archive, settings).select(RUN, "threshold_eur_mwh", "signal")
-    runs = with_parsed(archive, *DOCUMENT_FIELDS).select(
+    stated = ["parsed.qa_summary.all_checks_passed", _forecast_date()]
+    parsed = with_parsed(archive, *DOCUMENT_FIELDS)
+    runs = parsed.select(RUN, ZONE, *DOCUMENT_FIELDS, *_statuses(), *stated)
+    return runs.join(signals, RUN, "left")
+
+
+def with_digest(runs: DataFrame) -> DataFrame:
+    """Add a ``digest`` of the three documents, which tells a zone's runs apart."""
+    return runs.withColumn("digest", F.sha2(F.to_json(F.array(*DOCUMENT_FIELDS)), 256))
+
+
+def run_history(runs: DataFrame) -> DataFrame:
+    """One typed row per run: its documents' statuses, and the figures of the readable ones."""
+    errors = {
+        "validation_mae": "extra_trees_validation.mae",
+        "validation_rmse": "extra_trees_validation.rmse",
+        "holdout_mae": "extra_trees_holdout.mae",
+        "naive_holdout_mae": "naive_holdout.mae",
+    }
+    production = ["da_baseload_eur_mwh", "da_peak_eur_mwh", *curve.CONFIDENCE_LEVELS]
+    return with_parsed(runs, *DOCUMENT_FIELDS).select(
         RUN,
         ZONE,
-        *DOCUMENT_FIELDS,
-        *(status(name).alias(f"{name.partition('_')[0]}_status") for name in DOCUMENT_FIELDS),
+        *_statuses(),
         "parsed.qa_summary.all_checks_passed",
-        F.col("parsed.curve_doc.forecast_date").try_cast("date").alias(curve.FORECAST_DATE),
+        *(F.col(f"parsed.metrics.{key}").alias(name) for name, key in errors.items()),
+        _forecast_date(),
+        *(f"parsed.curve_doc.production.{name}" for name in production),
+        *(f"parsed.curve_doc.scenario.{name}" for name in curve.SCENARIO_VALUES),
     )
-    return runs.join(signals, RUN, "left")
+
+
+def unreadable_files(runs: DataFrame) -> DataFrame:
+    """The files in each run's ``folder`` that are empty or no JSON object, with path and text."""
+
+    def file(document: str) -> Column:
+        return F.struct(
+            F.concat_ws("/", "folder", F.lit(FILE_NAMES[document])).alias("path"),
+            _flaw(document).alias("reason"),
+            F.col(document).alias("text"),
+        )
+
+    files = F.inline(F.array(*map(file, DOCUMENT_FIELDS)))
+    listed = with_parsed(runs, *DOCUMENT_FIELDS).select(RUN, ZONE, files)
+    return listed.dropna(subset=["reason", "text"])

@@ -52,8 +52,8 @@ def load_archive(run: Run) -> DataFrame:
 def archive_finished_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Add each zone's quality, metrics and curve documents to the archive, and audit them there.
 
-    Documents that are not written yet are written first. A run is known by the time at which its
-    last document was completed, so archiving it again adds nothing.
+    Documents that are not written yet are written first. A zone's run is known by its three
+    documents, so the same ones are never archived twice, even if they were written again.
     """
     run = Run(spark, data_dir, **options)
     if not all(map(run.workspace.has, DOCUMENT_OUTPUTS.values())):
@@ -63,9 +63,11 @@ def archive_finished_run(spark: SparkSession, data_dir: str, **options) -> DataF
 
     earlier = _own_archive(run).union(_not_yet_copied(run))
     documents = (written_documents(run, document) for document in DOCUMENT_OUTPUTS)
+    current = reduce(lambda zones, texts: zones.join(texts, ZONE, "left"), documents)
+    current, identity = archive.with_digest(current), [ZONE, "digest"]
     records = (
-        reduce(lambda zones, texts: zones.join(texts, ZONE, "left"), documents)
-        .join(earlier.where(F.col(FINISHED_AT) == finished), ZONE, "left_anti")
+        current.join(archive.with_digest(earlier), identity, "left_anti")
+        .drop("digest")
         .withColumn(RUN, tables.next_id(earlier, RUN) + F.monotonically_increasing_id())
         .withColumn(FINISHED_AT, finished)
     )
@@ -74,7 +76,7 @@ def archive_finished_run(spark: SparkSession, data_dir: str, **options) -> DataF
 
     written = _own_archive(run)
     zone_runs = written.groupBy(ZONE).agg(F.count("*").alias("zone_runs"))
-    own = written.where(F.col(FINISHED_AT) == finished)
+    own = archive.with_digest(written).join(current, identity, "left_semi")
     return archive.audited_runs(own, run.settings.signal).join(zone_runs, ZONE)
 
 
