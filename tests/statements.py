@@ -19,6 +19,7 @@ STATEMENTS = {
     "hourly_resample": ingestion_sql.HOURLY_RESAMPLE,
     "import_legacy_cache": ingestion_sql.IMPORTED_LEGACY_CACHE,
     "localize_responses": ingestion_sql.LOCALIZED_RESPONSES,
+    "maintain_monthly_store": ingestion_sql.SYNCED_MONTHS,
     "merge_pull_chunks": ingestion_sql.MERGED_PULL_CHUNKS,
     "missing_windows": ingestion_sql.MISSING_WINDOWS,
     "replay_price_syncs": ingestion_sql.REPLAYED_PRICES,
@@ -44,6 +45,7 @@ STATEMENTS = {
     "build_features": features_sql.FEATURE_TABLE,
     "chronological_splits": features_sql.SPLIT_COUNTS,
     "delivery_calendar": features_sql.DELIVERY_CALENDAR,
+    "feature_availability": features_sql.INPUT_AVAILABILITY,
     "fill_short_gaps_on_grid": features_sql.SHORT_HOLES_FILLED,
     "fundamentals_as_of_origin": features_sql.FUNDAMENTALS_AT_ORIGIN,
     "leakage_audit": features_sql.PUBLICATION_AUDIT,
@@ -75,6 +77,7 @@ STATEMENTS = {
     "archived_run_signals": archive_sql.ARCHIVED_RUN_SIGNALS,
     "flatten_qa_summaries": archive_sql.QUALITY_HISTORY,
     "run_output_manifest": archive_sql.DOCUMENT_MANIFEST,
+    "stream_closed_hours": results_sql.CLOSED_HOURS,
     "stream_gap_runs": results_sql.OPEN_GAPS,
     "stream_hourly_resample": results_sql.HOURLY_MEANS,
     "stream_upsert": results_sql.CURRENT_PRICES,

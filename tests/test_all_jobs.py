@@ -9,6 +9,7 @@ from tests.helpers import write_tables, zone
 from tests.statements import STATEMENTS, assert_matches_statement
 from wattcurve import cli
 from wattcurve.jobs import JOBS
+from wattcurve.plans import migration
 from wattcurve.settings import ForestSettings, Settings
 
 ROWS_WITHOUT_DATA = {
@@ -21,7 +22,10 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), market_zones=[zone()])
+    folder = tmp_path_factory.mktemp("empty")
+    for name in (migration.CACHE_FOLDER, migration.RUNS_FOLDER):
+        (folder / name).mkdir()
+    return write_tables(folder, market_zones=[zone()])
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "fetch_chunks_with_retry"])

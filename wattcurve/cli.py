@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from wattcurve.jobs import JOBS
 from wattcurve.plans.full_run import STAGES, run_all_stages
+from wattcurve.plans.migration import migrate_cache_folder, migrate_run_folders
 from wattcurve.session import build_session
 from wattcurve.settings import Settings
 from wattcurve.sources.workspace import Workspace
@@ -28,6 +29,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=purpose)
         if job is run_all_stages:
             command.add_argument("--stages", nargs="+", choices=STAGES, help="run only these")
+        if job in (migrate_cache_folder, migrate_run_folders):
+            command.add_argument("--folder", help="folder that holds the files to take over")
     return parser
 
 
@@ -37,8 +40,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     options = {"settings": Settings.from_file(arguments.settings)} if arguments.settings else {}
-    if getattr(arguments, "stages", None):
-        options["stages"] = arguments.stages
+    for name in ("stages", "folder"):
+        if getattr(arguments, name, None):
+            options[name] = getattr(arguments, name)
 
     spark = build_session(arguments.master)
     output_dir = Workspace(spark, arguments.output).root

@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame
 
 from wattcurve.plans import (
     archive,
+    challenge,
     commentary,
     curve,
     evaluation,
     features,
     full_run,
     ingestion,
+    migration,
     modelling,
+    monthly,
     quality,
 )
-from wattcurve.streaming import feed, monitoring, scoring, trading
+from wattcurve.streaming import closing, feed, monitoring, scoring, trading
 
-_BATCH = (full_run, ingestion, quality, features, modelling, evaluation, curve, commentary, archive)
-_STREAMING = (feed, monitoring, scoring, trading)
+_BATCH = (
+    *(full_run, ingestion, monthly, quality, features, modelling, challenge, evaluation),
+    *(curve, commentary, archive, migration),
+)
+_STREAMING = (feed, closing, monitoring, scoring, trading)
 
 
 def _is_job(member: object) -> bool:
