@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -38,13 +40,50 @@ def bare(*lines):
         ("<div><h1>a long title</h1>by</div><p>the story", ["a long title", "by", "the story"]),
         ("<div>" * 5000 + "a<![bogus]><", ["a<"]),
         ("<p>&#" + "9" * 5000 + ";" + "<a" * 100_000, ["\ufffd" + "<a" * 100_000]),
+        ("&#" + "0" * 5000 + "65;&#0000000066C", ["ABC"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_markup_is_turned_into_lines(html, lines):
     assert page_lines(html)[0] == lines
 
 
+STORY = ["Title", prose(1, 40), prose(2, 30)]
+BODY = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*STORY)
+LONG_COMMENT = prose(3, 900)
+LAYOUTS = {
+    "form around the page": f"<form id=aspnetForm><label>Search</label><div>{BODY}</div></form>",
+    "wrapper named for its sidebar": f"""
+        <div class=content-with-sidebar><article>{BODY}</article><div class=sidebar>s</div></div>""",
+    "plain wrapper": f'Welcome<div class="layout sidebar-left">{BODY}<p class=share-this>s</div>',
+    "article named for its comments": f'<article class="post comments-open">{BODY}</article>x',
+    "story in a widget": f'<div class="widget blog"><article>{BODY}</article></div><p>Imprint',
+    "teaser beside main": f"<main>{BODY}</main><article><h1>Next</h1><p>Read on</article>",
+    "teaser beside a plain story": f"{BODY}<article>Read on</article>",
+    "teaser beside the article": f"<article>{BODY}</article><article>Read on</article>",
+    "nested comment": f"<article>{BODY}<article>{LONG_COMMENT}</article></article>",
+    "long comment": f"<article>{BODY}</article><div class=comment-body>{LONG_COMMENT}</div>",
+    "long comments under a plain story": f"{BODY}<div id=comments><p>{LONG_COMMENT}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_story_is_found_in_common_layouts(layout):
+    assert page_lines(LAYOUTS[layout])[0] == STORY
+
+
+@pytest.mark.parametrize("region", ["article", "main"])
+def test_a_story_keeps_sections_named_like_furniture_and_linked_paragraphs(region):
+    more = """<section id=related-work>Related work</section><h2 id=social-impact>Social impact</h2>
+        <h2 id=cookies>Cookies</h2><p>See <a>the whole report</a></p><div id=comment-17>c</div>"""
+    kept = ["Related work", "Social impact", "Cookies", "See the whole report"]
+    assert page_lines(f"<{region}>{BODY}{more}</{region}>")[0] == STORY + kept
+
+
+def test_a_page_of_nothing_but_furniture_has_no_lines():
+    assert page_lines("<div class=cookie-banner>We use cookies</div><form><label>Name")[0] == []
+
+
 @given(*[st.lists(st.integers(0, 5), max_size=14)] * 2)
 def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     longest = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
@@ -73,7 +112,7 @@ def test_neighbours_are_found_across_the_ranges_of_a_large_host(spark, no_broadc
     rows = [(f"//h/{n:03d}", bare(f"link {n}", f"own {n}", f"link {n + 1}")) for n in range(300)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        texts = texts_of(spark, rows, neighbours_per_side=1)
+        texts = texts_of(spark, rows, neighbours_per_side=1, min_witnesses=1)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     inner = [f"own {n}" for n in range(1, 299)]
@@ -89,7 +128,33 @@ def test_an_article_loses_only_what_all_neighbours_have(spark):
 def test_copies_of_a_page_do_not_erase_it(spark):
     copied = bare("Menu", prose(1, 50))
     rows = [("//h/a", copied)] * 30 + [("//h/a?from=feed", copied), ("//h/b", bare("Menu", "b"))]
-    assert texts_of(spark, rows) == [prose(1, 50)] * 31 + ["b"]
+    rows.append(("//h/c", bare("Menu", "c")))
+    assert texts_of(spark, rows) == [prose(1, 50)] * 31 + ["b", "c"]
+
+
+def test_one_neighbour_is_not_enough_to_delete_a_line(spark):
+    recipes = [["Ingredients", prose(n, 20)] for n in range(2)]
+    rows = [(f"//h/{n}", bare(*lines)) for n, lines in enumerate(recipes)]
+    assert texts_of(spark, rows) == ["\n\n".join(lines) for lines in recipes]
+
+
+def test_templated_sites_lose_what_a_plain_vote_of_neighbours_takes(spark):
+    """Stock lines keep their order, so those that two pages have in common are their alignment."""
+    draw, sites = random.Random(5), {}
+    for n in range(200):
+        lines = [f"stock {k}" for k in range(8) if draw.random() < (k + 1) / 8]
+        lines.insert(draw.randint(0, len(lines)), prose(n, 30))
+        sites[draw.choice("aaaaaaaaaabbbc") if n > 2 else "d", f"/{draw.random():.8f}"] = lines
+
+    expected = []
+    for (host, path), lines in sites.items():
+        paths = sorted(other for own, other in sites if own == host)
+        near = [sites[host, p] for at, p in enumerate(paths) if 0 < abs(at - paths.index(path)) <= 3]
+        needed = max(len(near) / 2, 2)
+        expected.append([one for one in lines if sum(one in page for page in near) < needed])
+
+    rows = [(f"//{host}{path}", bare(*lines)) for (host, path), lines in sites.items()]
+    assert texts_of(spark, rows) == list(map("\n\n".join, expected))
 
 
 def test_odd_rows(spark):

@@ -1,9 +1,15 @@
-"""The text lines of a web page, without those that its markup declares to be furniture."""
+"""The text lines of a web page, without those that its markup marks as furniture.
+
+Elements and roles such as ``nav`` are believed. A class or id with a word like "sidebar", a form
+and a nested article are only hints, since sites also wrap their whole story in these. So the text
+is sized up by the hint that it stands under, and the hints around the story are overruled.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -21,26 +27,30 @@ _BLOCKS = _names("""
     pre section summary table tbody td tfoot th thead tr ul""")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _UNSEEN = _names("""
-    audio button canvas iframe noscript object script select style svg template textarea title
-    video""")
+    audio button canvas iframe label noscript object script select style svg template textarea
+    title video""")
 _FURNITURE = _names("aside dialog footer menu nav")
 _FURNITURE_ROLES = _names("""
     alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""")
+_PROSE = _names("h1 h2 h3 h4 h5 h6 p")
 _ENDED_BY_SIBLING = _names("dd dt li td th tr")
 
 # Words that sites use in the class or id of page furniture.
-_FURNITURE_WORDS = """
-    ads? advert advertisement adverts banner breadcrumbs? comments? consent cookies? footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies share sidebar social sponsored subscribe toolbar widget""".split()
-_FURNITURE_NAME = re.compile(
-    r"(?<!\S)(?!(?:category|has|is|no|tag|with)[-_])"
-    rf"(?:\S*[-_])?(?:{'|'.join(_FURNITURE_WORDS)})(?![a-z])"
-)
+_FURNITURE_WORDS = _names("""
+    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
+    cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo related replies share sidebar social sponsored subscribe toolbar
+    widget""")
+# Words that add nothing to those, and first words that make a name tell of something else.
+_FILLER_WORDS = _names("area bar block box buttons container links list posts section site wrapper")
+_QUALIFIERS = _names("category has is no tag with")
+_NAME_WORD = re.compile("[a-z]+")
 _HEADER_NAME = re.compile(r"(?<!\S)(?:(?:page|site|top)[-_])?header(?!\S)")
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,});?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# How many times as much text it takes to outweigh what the markup favours.
+_OUTWEIGHS = 3
 
 
 class Region(IntEnum):
@@ -48,10 +58,42 @@ class Region(IntEnum):
 
     UNSEEN = 0
     FURNITURE = 1
-    FORM = 2
-    PLAIN = 3
-    MAIN = 4
-    ARTICLE = 5
+    PLAIN = 2
+    MAIN = 3
+    ARTICLE = 4
+
+
+@dataclass(eq=False)
+class _Hint:
+    """An element that may be furniture, or the page itself, with the text under no further hint.
+
+    Its text counts ``credit`` times; that is zero under a name which can mean nothing else.
+    """
+
+    outer: _Hint | None
+    credit: int
+    has_title: bool = False
+    chars: int = 0
+    declared_chars: int = 0
+
+    def likelihood(self) -> tuple:
+        """Orders hints by how likely they hold the story. A titled article or main always does."""
+        is_story = self.has_title and self.declared_chars > 0
+        return is_story, max(self.credit, self.has_title) * self.chars, self.declared_chars
+
+
+class _Element(NamedTuple):
+    tag: str
+    region: Region
+    hint: _Hint
+    block: str
+    first_line: int
+
+
+class _Part(NamedTuple):
+    text: str
+    element: _Element
+    is_link: bool
 
 
 class _Line(NamedTuple):
@@ -63,20 +105,54 @@ class _Line(NamedTuple):
 def page_lines(html: str) -> tuple[list[str], bool]:
     """The blocks of text in the page's likeliest region, and whether that is a declared article.
 
-    Outside an article, a block that is mostly links is taken for a menu. If an element holds both
-    the title and most of the other text, what lies outside it is dropped as well.
+    If an element holds both the title and most of the other text, what lies outside it is dropped
+    as well. An article is never cut in that way.
     """
     reader = _LineReader()
-    markup, bracket, rest = _HUGE_REFERENCE.sub("\ufffd", html).rpartition(">")
+    markup, bracket, rest = _LONG_REFERENCE.sub(_shortened, html).rpartition(">")
     # No tag can end in the rest, and the parser would search all of it again for every "<".
     reader.feed(markup + bracket + rest.replace("<", "&lt;"))
     reader.close()
     reader.end_line()
-    lines = reader.lines
-    best = max((line.region for line in lines), default=Region.PLAIN)
-    if best != Region.ARTICLE:
-        lines = lines[_titled_element(lines, reader.elements, best)]
-    return [line.text for line in lines if line.region == best], best == Region.ARTICLE
+
+    overruled, hint = set(), max(reader.hints, key=_Hint.likelihood)
+    while hint:
+        overruled.add(hint)
+        hint = hint.outer
+    lines = [_line([p for p in parts if p.element.hint in overruled]) for parts in reader.lines]
+    best = _likeliest_region(lines)
+    is_article = best == Region.ARTICLE
+    elements = [span for tag, span in reader.elements if tag == "article" or not is_article]
+    lines = lines[_titled_element(lines, elements, best)]
+    return [line.text for line in lines if line.region == best], is_article
+
+
+def _shortened(reference: re.Match) -> str:
+    """A number of any length as one that the parser can read, and that means the same."""
+    return f"&#{reference[1].lstrip('0')[:8] or 0};"
+
+
+def _line(parts: list[_Part]) -> _Line:
+    """A block that is mostly links is a menu, unless it is in an article or is prose in main."""
+    text = " ".join("".join(part.text for part in parts).split())
+    if not text:
+        return _Line("", Region.UNSEEN, False)
+    region, block = max(part.element.region for part in parts), parts[0].element.block
+    is_trusted = region == Region.ARTICLE or (region == Region.MAIN and block in _PROSE)
+    link_chars = sum(len(part.text.strip()) for part in parts if part.is_link)
+    is_menu = not is_trusted and 2 * link_chars > len(text)
+    return _Line(text, Region.FURNITURE if is_menu else region, block == "h1")
+
+
+def _likeliest_region(lines: list[_Line]) -> Region:
+    """Articles, else main, else the rest; but a mere teaser does not displace a story."""
+    chars: Counter = Counter()
+    for line in lines:
+        chars[line.region] += len(line.text)
+    is_teaser = _OUTWEIGHS * chars[Region.ARTICLE] <= chars[Region.MAIN]
+    declared = Region.MAIN if is_teaser else Region.ARTICLE
+    has_title = any(line.is_title and line.region >= Region.MAIN for line in lines)
+    return declared if has_title or _OUTWEIGHS * chars[declared] > chars[Region.PLAIN] else Region.PLAIN
 
 
 def _titled_element(lines: list[_Line], elements: list[slice], region: Region) -> slice:
@@ -90,44 +166,53 @@ def _titled_element(lines: list[_Line], elements: list[slice], region: Region) -
     return slice(None)
 
 
-def _region(tag: str, attributes: dict[str, str | None], outer: Region) -> Region:
+def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     role = attributes.get("role")
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if is_hidden or tag in _UNSEEN or _HIDING_STYLE.search(attributes.get("style") or ""):
+    if is_hidden or tag in _UNSEEN or _HIDING_STYLE.search(attributes.get("style", "")):
         return Region.UNSEEN
     if outer == Region.UNSEEN or tag in ("html", "body"):
         return outer
     if "main" in (tag, role):
         return max(outer, Region.MAIN)
 
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     is_header = outer < Region.MAIN and (tag == "header" or _HEADER_NAME.search(names))
-    is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or _FURNITURE_NAME.search(names)
-    if is_header or is_furniture or outer == Region.FURNITURE:
+    if is_header or tag in _FURNITURE or role in _FURNITURE_ROLES or outer == Region.FURNITURE:
         return Region.FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return Region.ARTICLE
-    return Region.FORM if tag == "form" else outer
+    return Region.ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else outer
 
 
-class _Element(NamedTuple):
-    tag: str
-    region: Region
-    block: str
-    first_line: int
+def _name_credits(names: str) -> list[int]:
+    """For each name that hints at furniture: 0 if it says only that, and 1 if it says more."""
+    return [
+        int(not set(words) <= _FURNITURE_WORDS | _FILLER_WORDS)
+        for words in map(_NAME_WORD.findall, names.split())
+        if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _QUALIFIERS
+    ]
+
+
+def _credit(tag: str, attributes: dict[str, str], outer: Region) -> int | None:
+    """The credit of an element that is a hint. In a story, a longer id merely repeats a heading."""
+    credits = [1] if tag == "form" or (tag == "article" and outer == Region.ARTICLE) else []
+    if attributes and tag not in ("html", "body"):
+        of_id = _name_credits(attributes.get("id", ""))
+        if outer >= Region.MAIN:
+            of_id = [credit for credit in of_id if credit == 0 and tag not in _PROSE]
+        credits += _name_credits(attributes.get("class", "")) + of_id
+    return min(credits, default=None)
 
 
 class _LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.lines: list[_Line] = []
-        # The lines of each closed block element, inner ones first.
-        self.elements: list[slice] = []
-        self._open = [_Element("", Region.PLAIN, "", 0)]
+        self.hints = [_Hint(None, _OUTWEIGHS)]
+        self.lines: list[list[_Part]] = []
+        # The tag and the lines of each closed block element, inner ones first.
+        self.elements: list[tuple[str, slice]] = []
+        self._open = [_Element("", Region.PLAIN, self.hints[0], "", 0)]
         self._open_tags: Counter = Counter()
-        self._parts: list[str] = []
-        self._line_region = Region.PLAIN
-        self._link_chars = 0
+        self._parts: list[_Part] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -137,13 +222,9 @@ class _LineReader(HTMLParser):
             if tag in _ENDED_BY_SIBLING and self._open[-1].block == tag:
                 self._close(tag)
         if tag == "br":
-            self._parts.append(" ")
+            self.handle_data(" ")
         elif tag not in _VOID:
-            outer = self._open[-1]
-            block = tag if tag in _BLOCKS or tag in _UNSEEN else outer.block
-            region = _region(tag, dict(attrs), outer.region)
-            self._open.append(_Element(tag, region, block, len(self.lines)))
-            self._open_tags[tag] += 1
+            self._enter(tag, {name: (value or "").lower() for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -152,27 +233,44 @@ class _LineReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        region = self._open[-1].region
-        if region >= Region.PLAIN:
-            self._parts.append(data)
-            self._line_region = max(self._line_region, region)
-            self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+        element = self._open[-1]
+        if element.region < Region.PLAIN:
+            return
+        self._parts.append(_Part(data, element, self._open_tags["a"] > 0))
+        hint, chars = element.hint, len(data.strip())
+        if element.block == "h1":
+            hint.has_title |= chars > 0
+        elif not self._open_tags["a"]:
+            hint.chars += chars
+            hint.declared_chars += chars * (element.region >= Region.MAIN)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, like browsers do, instead of raising on unknown ones."""
         return self.parse_bogus_comment(i, report)
 
     def end_line(self) -> None:
-        line = " ".join("".join(self._parts).split())
-        if line and (self._line_region == Region.ARTICLE or 2 * self._link_chars <= len(line)):
-            self.lines.append(_Line(line, self._line_region, self._open[-1].block == "h1"))
-        self._parts, self._line_region, self._link_chars = [], Region.PLAIN, 0
+        if self._parts:
+            self.lines.append(self._parts)
+            self._parts = []
+
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
+        outer = self._open[-1]
+        hint, credit = outer.hint, _credit(tag, attributes, outer.region)
+        if "main" in (tag, attributes.get("role")):
+            hint = self.hints[0]
+        elif credit is not None:
+            hint = _Hint(hint, min(credit, hint.credit))
+            self.hints.append(hint)
+        block = tag if tag in _BLOCKS or tag in _UNSEEN else outer.block
+        region = _region(tag, attributes, outer.region)
+        self._open.append(_Element(tag, region, hint, block, len(self.lines)))
+        self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
         """Close the innermost such element, and with it all that were left open inside."""
         closed = None
         while closed != tag:
-            closed, _, _, first_line = self._open.pop()
+            closed, *_, first_line = self._open.pop()
             self._open_tags[closed] -= 1
             if closed in _BLOCKS:
-                self.elements.append(slice(first_line, len(self.lines)))
+                self.elements.append((closed, slice(first_line, len(self.lines))))

@@ -30,12 +30,15 @@ _ARTICLE_WITNESSES = 3
 _COPY_SHARE_OF_ARTICLE, _COPY_SHARE_OF_PAGE = 0.5, 0.9
 
 
-def extract_main_text(pages: DataFrame, neighbours_per_side: int = 3) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, neighbours_per_side: int = 3, min_witnesses: int = 2
+) -> DataFrame:
     """``page_id``, ``url``, the ``text`` with blocks two newlines apart, and ``n_shared_lines``.
 
     A page's neighbours are those with the next distinct paths of its host, in both directions. A
-    line goes if half of them share it or, inside a declared article, if all of at least three do.
-    Copies of the page do not count. Of pages with one path, the smallest id serves as neighbour.
+    line goes if half of them share it, and at least ``min_witnesses``; inside a declared article,
+    only if all of at least three do. Copies of the page do not count. Of pages with one path, the
+    smallest id serves as neighbour.
 
     Null and empty HTML give an empty text, and pages of any length are read whole. A page with a
     null or hostless URL, or alone on its host, keeps what its markup does not rule out. Repeated
@@ -46,7 +49,7 @@ def extract_main_text(pages: DataFrame, neighbours_per_side: int = 3) -> DataFra
     outlines = outlines.select("page", "host", "path", "is_article", "hashes", "sizes")
     neighbours = _neighbours(outlines, neighbours_per_side)
     paired = attach(outlines, neighbours, ["host", "path"], "page").drop("host", "path")
-    shared = stored(_shared_lines(paired).dropDuplicates(["page"]), "shared-lines")
+    shared = stored(_shared_lines(paired, min_witnesses).dropDuplicates(["page"]), "shared-lines")
 
     remaining = without_lines(F.col("lines"), F.col("shared"))
     return parsed.join(shared, "page", "left").select(
@@ -108,18 +111,18 @@ def _ranked(rows: DataFrame, *order: str) -> DataFrame:
     return ranged.withColumn("rank", F.col("rank") + F.lit(earlier)[F.col("range")]).drop("range")
 
 
-def _shared_lines(paired: DataFrame) -> DataFrame:
+def _shared_lines(paired: DataFrame, fewest: int) -> DataFrame:
     def work(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for piece in pieces:
             outlines = piece.drop_columns("page").to_pylist()
-            yield [piece["page"], [_template_lines(**outline) for outline in outlines]]
+            yield [piece["page"], [_template_lines(fewest, **outline) for outline in outlines]]
 
     schema = "page struct<page_id long, content long>, shared array<int>"
     return map_pieces(paired, work, schema, bulky="hashes").where(F.size("shared") > 0)
 
 
 def _template_lines(
-    is_article: bool, hashes: list[int], sizes: list[int], neighbours: list[list[int]]
+    fewest: int, is_article: bool, hashes: list[int], sizes: list[int], neighbours: list[list[int]]
 ) -> list[int]:
     copy_size = sum(sizes) * (_COPY_SHARE_OF_ARTICLE if is_article else _COPY_SHARE_OF_PAGE)
     votes, witnesses = [0] * len(hashes), 0
@@ -129,8 +132,8 @@ def _template_lines(
             witnesses += 1
             for line in shared:
                 votes[line] += 1
-    needed = max(witnesses, _ARTICLE_WITNESSES) if is_article else max(witnesses / 2, 1)
-    return [line for line, count in enumerate(votes) if count >= needed]
+    needed = max(witnesses, _ARTICLE_WITNESSES) if is_article else witnesses / 2
+    return [line for line, count in enumerate(votes) if count >= max(needed, fewest, 1)]
 
 
 def common_subsequence(ours: list[int], theirs: list[int]) -> list[int]:
