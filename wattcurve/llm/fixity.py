@@ -2,7 +2,8 @@
 
 A leaf hashes the records that begin in one range of offsets, and a branch hashes its children in
 order. Ranges are fixed, so a lost record disturbs only its own branch. The audit compares the
-roots, and at each level below looks only at the children of nodes on which the replicas differ.
+roots, and at each level below looks only at the children of nodes on which the replicas differ,
+or beneath which a record fails its own checksum, as damage may have been copied to all of them.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ def merkle_levels(
 ) -> list[DataFrame]:
     """The stored levels of every replica's tree of every archive, from records up to roots.
 
-    A node has ``replica``, ``archive``, its ``position`` in the level, that of its ``parent``, and
-    a ``digest``. A record's position is its offset. Repeated rows count once, a null hash is one
-    more hash, and rows without a replica, an archive or an offset have no place and are left out.
+    A node has ``replica``, ``archive``, its ``position`` in the level, that of its ``parent``, a
+    ``digest``, and whether all beneath it is ``intact``. A record's position is its offset.
+    Repeated rows count once, a null hash is one more hash, and rows without a replica, an archive
+    or an offset have no place and are left out.
     """
 
     def with_parents(nodes: DataFrame, per_parent: int) -> DataFrame:
@@ -41,20 +43,24 @@ def merkle_levels(
     while len(levels) < 2 or fan_out ** (len(levels) - 2) <= last_leaf:
         digest = F.sha2(F.concat_ws(",", F.lit(len(levels)), listing), 256)
         parents = levels[-1].groupBy("replica", "archive", F.col("parent").alias("position"))
-        levels.append(with_parents(parents.agg(digest.alias("digest")), fan_out))
+        nodes = parents.agg(digest.alias("digest"), F.bool_and("intact").alias("intact"))
+        levels.append(with_parents(nodes, fan_out))
     return levels
 
 
 def audit(
     records: DataFrame, replicas: Sequence[str], range_bytes: int = 1 << 15, fan_out: int = 16
 ) -> DataFrame:
-    """One row per replica and offset at which it departs from the others; none if all agree.
+    """One row per replica and offset at which it is damaged or departs from the others.
 
     ``records`` is a listing from :mod:`warc`; replicas that are not named are left out. What most
-    replicas have at an offset is taken as right, or else the only version there that is intact.
+    replicas have at an offset is taken as right, or else the only version there that is intact. A
+    version that fails its own checksum is never right, however many have it.
+
     The ``status`` of a replica that has something else is ``altered``, ``missing``, or
-    ``unexpected`` where nothing should be. If that leaves a tie, all are ``disputed``. ``length``,
-    ``record_id`` and ``target_uri`` describe the right record where there is one.
+    ``unexpected`` where nothing should be. Where no version is right, the damaged ones are
+    ``corrupt`` and the others ``disputed``. ``length``, ``record_id`` and ``target_uri`` describe
+    the right record where there is one.
 
     An archive that a replica lacks has all its records missing. Bytes that were inserted or cut
     out move the later records, which are then missing at one offset and unexpected at another.
@@ -65,7 +71,7 @@ def audit(
     for level in lower:
         differs = (F.count("*") < len(replicas)) | (F.min("digest") != F.max("digest"))
         branches = suspects.groupBy("archive", F.col("position").alias("parent"))
-        mismatching = branches.agg(differs.alias("differs")).where("differs")
+        mismatching = branches.agg((differs | ~F.bool_and("intact")).alias("flawed")).where("flawed")
         suspects = level.join(mismatching, ["archive", "parent"], "left_semi")
     return _findings(suspects, replicas)
 
@@ -78,7 +84,7 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
     def has_majority(candidate: Column) -> Column:
         agreeing = F.filter("held", lambda other: other.digest.eqNullSafe(candidate.digest))
-        return 2 * F.size(agreeing) > len(replicas)
+        return (2 * F.size(agreeing) > len(replicas)) & ~candidate.intact.eqNullSafe(False)
 
     majority, intact = F.filter("held", has_majority), F.filter("held", lambda one: one.intact)
     trusted = F.when(F.size(majority) > 0, majority).when(
@@ -86,7 +92,7 @@ def _findings(records: DataFrame, replicas: Sequence[str]) -> DataFrame:
     )
     own, right = F.col("own"), F.col("trusted")[0]
     status = (
-        F.when(F.col("trusted").isNull(), "disputed")
+        F.when(F.col("trusted").isNull(), F.when(~own.intact, "corrupt").otherwise("disputed"))
         .when(own.isNull() & right.isNotNull(), "missing")
         .when(own.isNotNull() & right.isNull(), "unexpected")
         .when(own.digest != right.digest, "altered")

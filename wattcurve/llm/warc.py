@@ -41,7 +41,9 @@ Parsed = tuple[int, dict[str, str], bool]
 def pack_pages(pages: DataFrame, captured_at: datetime, archive_bytes: int = 1 << 21) -> DataFrame:
     """Pages as resource records in archives of about this size: ``archive`` and ``content``.
 
-    Null HTML is empty, a null URL is ``about:blank``, and repeated rows are packed once.
+    Null HTML is empty, a null URL is ``about:blank``, and repeated rows are packed once. A page is
+    never cut, so a long one makes a larger archive. Other columns are ignored, and an empty table
+    gives no archives.
     """
     html = text_or_empty("html")
     uri = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\r\n]", "")
@@ -159,14 +161,14 @@ def _fields(header: bytes) -> dict[str, str]:
 
 
 def _plain_record(file: pa.NativeFile, offset: int) -> Parsed | None:
-    head = _read(file, offset, offset + _CHUNK)
-    header_bytes = head.find(_BLANK_LINE)
-    if header_bytes < 0 or not head.startswith(_PLAIN_START):
+    if _read(file, offset, offset + len(_PLAIN_START)) != _PLAIN_START:
         return None
-    fields = _fields(head[:header_bytes])
+    if (header_end := _find(file, _BLANK_LINE, offset)) == file.size():
+        return None
+    fields = _fields(_read(file, offset, header_end))
     if not re.fullmatch(r"[0-9]{1,18} *", fields.get("content-length", "")):
         return None
-    start = offset + header_bytes + len(_BLANK_LINE)
+    start = header_end + len(_BLANK_LINE)
     end = start + int(fields["content-length"])
     if _read(file, end, end + len(_BLANK_LINE)) != _BLANK_LINE:
         return None
@@ -193,6 +195,7 @@ def _zipped_record(file: pa.NativeFile, offset: int) -> Parsed | None:
             return None
         if not (chunk or unpacked or member.eof):
             return None
-        head = head or unpacked
+        if _PLAIN_START.startswith(head[: len(_PLAIN_START)]) and _BLANK_LINE not in head:
+            head += unpacked
     fields = _fields(head.partition(_BLANK_LINE)[0])
     return at - len(member.unused_data), fields, head.startswith(_PLAIN_START)
