@@ -58,6 +58,34 @@ def test_ownership_separates_examples_from_live_values(spark, no_broadcasts):
     ]
 
 
+def test_verdicts_follow_from_plain_counts_of_owners_and_repositories(spark):
+    draw = random.Random(8)
+    cases = [(f"v4lue{int(draw.expovariate(0.03))}", draw.choice("aaaabcd")) for _ in range(300)]
+    table = documents(spark, [f"token={value}" for value, _ in cases], [own for _, own in cases])
+
+    def verdict(value: str) -> str:
+        holders = [owner for other, owner in cases if other == value]
+        if len(set(holders)) >= 3 and len(holders) >= 5:
+            return "example"
+        return "live" if len(set(holders)) == 1 else "shared"
+
+    found = [row["verdict"] for row in rows_of(judge_candidates(table, "doc_id", "source"))]
+    assert found == [verdict(value) for value, _ in cases] and len(set(found)) == 3
+
+
+def test_entropy_and_the_words_before_a_value_tell_whether_it_looks_real(spark):
+    cases = {
+        "password=CorrectHorseBatteryStaple": "live",
+        "token: authentication": "placeholder",
+        "Fixed in commit 0123456789abcdef0123456789abcdef01234567": "digest",
+        "Our signing key is fedcba9876543210fedcba9876543210": "live",
+        f"db://{'u' * 300}:{'pw1x2' * 100}@host": "live",
+    }
+    hostile = "://a:" * 100_000 + " ://" + "u:" * 200_000
+    rows = rows_of(judge_candidates(documents(spark, [*cases, hostile]), "doc_id", "source"))
+    assert [row["verdict"] for row in rows] == list(cases.values())
+
+
 def test_loose_candidates_add_spans_only_when_live(spark):
     own, copied = "Zx81kQp0Lm42VbN7tYr5Ew93Hs", "Ab12Cd34Ef56Gh78Ij90Kl12Mn"
     texts = [f"é {own} {copied} db://me:s3cr3tpw9@host", *[copied] * 5]

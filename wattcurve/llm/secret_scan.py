@@ -20,12 +20,16 @@ from wattcurve.session import stored
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of candidate: a match of ``pattern`` that ends in a value of ``min_chars`` or more."""
+    """A kind of candidate: a match of ``pattern`` that ends in a value of ``min_chars`` or more.
+
+    A value that ``may_be_digest`` passes for a secret only if the words before it speak of one.
+    """
 
     kind: str
     pattern: str
     value_group: int = 0
     min_chars: int = 0
+    may_be_digest: bool = False
 
 
 # Matches of these are always reported.
@@ -38,21 +42,27 @@ BASE_RULES = (
         min_chars=6,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
-    Rule("hex", r"[0-9a-f]{24,}"),
+    Rule("hex", r"[0-9a-f]{24,}", may_be_digest=True),
 )
 # These are too loose to report on sight; their matches count only if ownership says they are live.
 LOOSE_RULES = (
-    Rule("url_password", r"://[^\s:/@]{1,256}+:([^\s/@]{6,256}+)(?=@)", value_group=1),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]{6,}+)(?=@)", value_group=1),
     Rule("opaque", r"(?<![\w-])(?=[\w-]{24})(?=[\w-]*\d)(?=[\w-]*[a-z])(?=[\w-]*[A-Z])[\w-]++"),
 )
 RULES = BASE_RULES + LOOSE_RULES
 BASE_KINDS = tuple(rule.kind for rule in BASE_RULES)
 
-LIVE, SHARED, EXAMPLE, PLACEHOLDER = "live", "shared", "example", "placeholder"
+VERDICTS = "live", "shared", "example", "placeholder", "digest"
+LIVE, SHARED, EXAMPLE, PLACEHOLDER, DIGEST = VERDICTS
 
 # What people write where the real value is to go.
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx"
+# What they write shortly before a real one.
+_SECRET_WORDS = r"(?i)auth|bearer|credential|key|pass|secret|token"
+_CONTEXT_CHARS = 40
 _MIN_DISTINCT_CHARS = 5
+# A value without a digit needs more entropy than ordinary words have.
+_MIN_BITS_OF_LETTERS = 60
 
 
 @dataclass(frozen=True)
@@ -105,7 +115,7 @@ def scan_secrets(
     return keyed.join(found, DOCUMENT, "left").select(
         "doc_id",
         F.coalesce(F.transform("spans", public), F.array()).alias("spans"),
-        *map(count, (LIVE, SHARED, EXAMPLE, PLACEHOLDER)),
+        *map(count, VERDICTS),
     )
 
 
@@ -115,7 +125,8 @@ def judge_candidates(
     """One row per candidate: its place, ``value_sha256``, spread over the corpus and ``verdict``.
 
     The verdict is the first that applies: ``example`` (enough owners and repositories have the
-    value), ``placeholder`` (it does not look real), ``live`` (few enough owners), ``shared``.
+    value), ``placeholder`` (it is too plain to be real, or says so), ``digest`` (hex digits that
+    nothing calls a secret, such as a commit hash), ``live`` (few enough owners), ``shared``.
     ``repository`` and ``owner`` name columns; null is one repository or owner like any other, and
     equally named repositories of two owners are two.
     """
@@ -136,13 +147,20 @@ def _keyed(documents: DataFrame, repository: str, owner: str) -> DataFrame:
     return named.select(document_key("repository", "owner"), "*")
 
 
+def _looks_real(value: Column) -> Column:
+    distinct = F.size(F.array_distinct(F.split(value, "")))
+    is_random = value.rlike("[0-9]") | (F.length(value) * F.log2(distinct) >= _MIN_BITS_OF_LETTERS)
+    return (distinct >= _MIN_DISTINCT_CHARS) & is_random & ~value.rlike(_PLACEHOLDER_WORDS)
+
+
 def _matches(number: int, rule: Rule) -> Column:
     """The rule's matches in ``text``, each with its ``advance`` from the end of the one before."""
 
     def described(match: Column, gap: Column) -> Column:
+        context = F.right(gap, F.lit(_CONTEXT_CHARS))
+
         def fields(value: Column) -> Column:
-            is_varied = F.size(F.array_distinct(F.split(value, ""))) >= _MIN_DISTINCT_CHARS
-            looks_real = is_varied & value.rlike("[0-9]") & ~value.rlike(_PLACEHOLDER_WORDS)
+            is_digest = F.lit(rule.may_be_digest) & ~context.rlike(_SECRET_WORDS)
             return F.struct(
                 F.lit(number).alias("rule"),
                 F.lit(rule.kind).alias("kind"),
@@ -151,7 +169,8 @@ def _matches(number: int, rule: Rule) -> Column:
                 F.length(value).alias("value_chars"),
                 (F.length(value) >= rule.min_chars).alias("passes"),
                 F.sha2(value, 256).alias("value_sha256"),
-                looks_real.alias("looks_real"),
+                _looks_real(value).alias("looks_real"),
+                is_digest.alias("is_digest"),
             )
 
         if not rule.value_group:
@@ -203,6 +222,7 @@ def _judged(keyed: DataFrame, limits: Ownership) -> DataFrame:
     verdict = (
         F.when(is_widely_copied, EXAMPLE)
         .when(~F.col("looks_real"), PLACEHOLDER)
+        .when(F.col("is_digest"), DIGEST)
         .when(owners <= limits.max_live_owners, LIVE)
         .otherwise(SHARED)
     )
