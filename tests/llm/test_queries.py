@@ -12,7 +12,7 @@ from tests.llm import test_personal_data, test_quality_rules, test_secret_scan,
 from tests.llm.corpora import rows_of
 from tests.llm.test_line_dedup import later_lines_by_brute_force
 from tests.llm.test_whitening import assert_same_but_for_signs, whitened_by_eigenvectors
-from wattcurve.llm import cli, queries
+from wattcurve.llm import cli, personal_data, queries
 from wattcurve.llm.line_dedup import RunLength
 
 NATIVE = [
@@ -91,6 +91,12 @@ def test_token_digests(spark, sample_dir, texts):
         assert tuple(row.values())[1:] == (len(ids), sha256(",".join(map(str, ids))), sha256(text))
 
 
+def test_ids_may_be_text(spark):
+    table = spark.sql("SELECT 'page/1' AS doc_id, 'Write to jo@example.com' AS text")
+    for result in (queries.tokenized(table), personal_data.find_personal_data(table)):
+        assert result.first()["doc_id"] == "page/1"
+
+
 def test_quality_verdicts(spark, sample_dir, texts):
     rows = rows_of(queries.quality_verdicts(spark, sample_dir))
     test_quality_rules.assert_measured(rows, dict(zip((r["doc_id"] for r in rows), texts)))

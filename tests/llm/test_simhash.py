@@ -107,6 +107,13 @@ def test_one_row_of_each_group_stays_although_ids_are_shared_or_missing(spark, n
     assert kept == [(None, c), (1, a), (2, b), (3, d)]
 
 
+def test_filtering_shuffles_the_texts_once(spark, tiny_dir, no_broadcasts, capsys):
+    texts = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    simhash.without_near_duplicates(texts).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|row|first)#", columns)) for columns in shuffled) == 1
+
+
 def test_ids_may_be_text(spark):
     given = [("b", prose(1, 30)), ("a", prose(1, 30)), ("c", prose(2, 30))]
     rows = rows_of(simhash.near_duplicates(small_table(spark, given, "doc_id string, text string")))

@@ -21,7 +21,12 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Just the two columns that text operators read, with null texts made empty."""
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return documents.select("doc_id", text_or_empty().alias("text"))
+
+
+def id_field(rows: DataFrame) -> str:
+    """``doc_id`` with whatever type it has, for the schema of a result."""
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
 
 
 def _pieces(column: pa.Array) -> Iterator[slice]:

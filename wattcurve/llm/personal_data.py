@@ -12,7 +12,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from wattcurve.llm.batches import id_and_text, map_pieces
+from wattcurve.llm.batches import id_and_text, id_field, map_pieces
 from wattcurve.llm.deobfuscation import deobfuscate, plain_forms
 
 Span = tuple[int, int, int]
@@ -50,7 +50,7 @@ _DETECTORS = {
 }
 KINDS = tuple(_DETECTORS)
 _PATTERNS = [(regex.compile(pattern), passes) for pattern, passes in _DETECTORS.values()]
-_SCHEMA = "doc_id long, spans array<struct<kind string, start long, end long, disguised boolean>>"
+_SPANS = "spans array<struct<kind string, start long, end long, disguised boolean>>"
 
 
 def find_personal_data(documents: DataFrame, redact: bool = False) -> DataFrame:
@@ -73,7 +73,8 @@ def find_personal_data(documents: DataFrame, redact: bool = False) -> DataFrame:
             redacted = [list(map(_redacted, texts, spans))] if redact else []
             yield [piece["doc_id"], spans, *redacted]
 
-    return map_pieces(id_and_text(documents), work, _SCHEMA + (", text string" if redact else ""))
+    added = _SPANS + (", text string" if redact else "")
+    return map_pieces(id_and_text(documents), work, f"{id_field(documents)}, {added}")
 
 
 def _detected(text: str) -> set[Span]:

@@ -18,13 +18,12 @@ from itertools import combinations, count, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.llm.batches import map_pieces
+from wattcurve.llm.batches import id_and_text, id_field, map_pieces
 from wattcurve.llm.components import smallest_reachable
 from wattcurve.llm.corpus import DOCUMENT, document_key
-from wattcurve.llm.expressions import text_or_empty
 from wattcurve.llm.hot_keys import attach
 from wattcurve.session import stored, task_count
 
@@ -63,15 +62,21 @@ def without_near_duplicates(
     """
     key = F.struct(F.isnull("doc_id").alias("has_no_id"), document_key())
     groups = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    first = F.col("doc_id")[DOCUMENT]
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(_flat(first))
+    # On plain keys that are never null, the join reuses the shuffle that merges repeated rows.
     return (
-        documents.select(key.alias(DOCUMENT), F.struct("*").alias("row"))
-        .dropDuplicates([DOCUMENT])
-        .join(firsts.select(F.col("doc_id").alias(DOCUMENT)).distinct(), DOCUMENT, "left_semi")
+        documents.select(*_flat(document_key()), F.struct("*").alias("row"))
+        .dropDuplicates(firsts.columns)
+        .join(firsts.distinct(), firsts.columns, "left_semi")
         .select("row.*")
     )
 
 
+def _flat(document: Column) -> list[Column]:
+    return [F.xxhash64(document["doc_id"]).alias("id_hash"), document["content"].alias("content")]
+
+
 def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id``, of whatever type, and the 64 bits of its text's ``fingerprint`` as a signed long.
 
@@ -85,9 +90,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
             packed = b"".join(_fingerprint(text, shingle_words) for text in texts)
             yield [piece["doc_id"], np.frombuffer(packed, "<i8")]
 
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return map_pieces(texts, work, f"doc_id {id_type}, fingerprint long")
+    return map_pieces(id_and_text(documents), work, f"{id_field(documents)}, fingerprint long")
 
 
 def group_fingerprints(rows: DataFrame, max_bits: int = 4, tile_rows: int = 2048) -> DataFrame:

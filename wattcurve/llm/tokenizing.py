@@ -17,7 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.llm.batches import id_and_text, map_pieces
+from wattcurve.llm.batches import id_and_text, id_field, map_pieces
 from wattcurve.llm.byte_pairs import SHORT_WORD_BYTES, Vocabulary, WordCutter
 from wattcurve.llm.lexicon import Lexicon, compile_lexicon
 from wattcurve.session import new_shared_path, stored
@@ -105,8 +105,8 @@ class CorpusTokenizer:
                 ids = _encoded(*cut(piece["text"]), lexicon, vocabulary)
                 yield [piece["doc_id"], ids, *([vocabulary.decode(ids)] if round_trip else [])]
 
-        schema = "doc_id long, token_ids array<int>" + (", decoded string" if round_trip else "")
-        return map_pieces(id_and_text(documents), work, schema)
+        added = "token_ids array<int>" + (", decoded string" if round_trip else "")
+        return map_pieces(id_and_text(documents), work, f"{id_field(documents)}, {added}")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id`` and ``text`` for every row of ``doc_id`` and ``token_ids``.
@@ -119,8 +119,8 @@ class CorpusTokenizer:
             for piece in pieces:
                 yield [piece["doc_id"], vocabulary.decode(piece["token_ids"])]
 
-        rows = encoded.select(F.col("doc_id").cast("long"), "token_ids")
-        return map_pieces(rows, work, "doc_id long, text string", bulky="token_ids")
+        rows = encoded.select("doc_id", "token_ids")
+        return map_pieces(rows, work, f"{id_field(rows)}, text string", bulky="token_ids")
 
 
 def _encoded(
