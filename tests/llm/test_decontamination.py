@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents, odd_documents, odd_texts, prose, rows_of
@@ -12,6 +13,7 @@ from wattcurve.llm.decontamination import (
     Matching,
     Shingles,
     find_leaks,
+    leaks_per_document,
     portions,
     without_leaks,
 )
@@ -39,12 +41,12 @@ def edited_leaks():
 
 def best_windows_by_brute_force(texts, matching):
     """Fingerprint and compare every window of every item's size, skipping nothing."""
-    characters = word_characters()
+    characters, size = word_characters(), matching.shingle_words
 
     def shingled(text):
         words = re.findall(r"[^\W_]+", text.lower())
-        hashes = Shingles(pa.array([text]), characters, 5).hashes
-        shingles = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        hashes = Shingles(pa.array([text]), characters, size).hashes
+        shingles = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
         signs = 2 * (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(int) - 1
         return shingles, signs * np.array([len("".join(s)) for s in shingles])[:, None]
 
@@ -64,7 +66,9 @@ def best_windows_by_brute_force(texts, matching):
     return {pair: value for pair, value in best.items() if value >= matching.min_similarity}
 
 
-@pytest.mark.parametrize("matching", [Matching(), Matching(max_bits=6, items_per_pass=3)])
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(shingle_words=5), Matching(max_bits=6, items_per_pass=3)]
+)
 def test_leaks_equal_those_of_all_windows(spark, matching):
     texts = edited_leaks()
     table, items = documents(spark, texts), benchmark(spark, ITEMS)
@@ -88,7 +92,7 @@ def test_the_index_returns_every_item_within_the_radius():
     noise = [sum(1 << bit for bit in draw.sample(range(64), 12 + n % 5)) for n in range(5000)]
     probes = np.tile(index.fingerprints, 100) ^ np.array(noise, np.uint64)
     within = np.argwhere(np.bitwise_count(probes[:, None] ^ index.fingerprints) <= 14)
-    np.testing.assert_array_equal(index.near(probes, np.full(5000, 16))[:, :2], within)
+    np.testing.assert_array_equal(index.near(probes, np.tile(index.sizes, 100))[:, :2], within)
 
 
 def test_case_and_punctuation_do_not_hide_an_item_and_its_place_is_given(spark):
@@ -108,6 +112,38 @@ def test_a_text_that_is_most_of_an_item_is_found(spark):
     assert all((row["start"], row["end"]) == (0, len(texts[row["doc_id"]])) for row in rows)
 
 
+@pytest.mark.parametrize("replaced", [0, 1], ids=["word inserted", "word replaced"])
+def test_nine_in_ten_lightly_edited_items_are_found(spark, sample_dir, replaced):
+    items = pq.read_table(f"{sample_dir}/../sf0.1/benchmark.parquet")["text"].to_pylist()
+    draw, texts = random.Random(9), []
+    for number, words in enumerate(map(str.split, items)):
+        place = draw.randrange(len(words))
+        words[place : place + replaced] = ["other"]
+        texts.append(" ".join([prose(number, 30), *words, prose(number + 1000, 30)]))
+    rows = rows_of(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert all(row["doc_id"] == row["item_id"] for row in rows)
+    assert len(rows) >= 0.9 * len(items)
+
+
+def test_short_items_are_found(spark):
+    items = benchmark(spark, ["Who wrote Moby Dick?", "Melville"])
+    texts = ["who wrote moby dick", "Melville!", "Ask who wrote Moby Dick: Melville", "Who wrote it?"]
+    table = documents(spark, texts).coalesce(1)
+    for words, expected in {2: [(0, 0), (1, 1), (2, 0)], 5: [(0, 0), (1, 1)]}.items():
+        rows = rows_of(find_leaks(table, items, Matching(shingle_words=words)))
+        assert [(row["doc_id"], row["item_id"]) for row in rows] == expected
+        assert [row["end"] for row in rows[:2]] == [19, 8]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(items_per_pass=4)])
+def test_rows_that_share_an_id_get_their_own_verdicts(spark, matching):
+    texts = [(number, text) for number in (1, None) for text in (" ".join(ITEMS), prose(1, 50))]
+    rows = leaks_per_document(documents(spark, texts), benchmark(spark, ITEMS), matching).collect()
+    assert Counter((row["doc_id"], len(row["leaks"])) for row in rows) == Counter(
+        (number, leaks) for number in (1, None) for leaks in (len(ITEMS), 0)
+    )
+
+
 def test_every_portion_of_a_benchmark_is_within_both_bounds(spark):
     texts = ["x" * (n % 7 * 30 + 1) for n in range(24)] + ["x" * 5000]
     dealt = portions(benchmark(spark, texts), Matching(items_per_pass=6, chars_per_pass=500))

@@ -6,8 +6,8 @@ and Fleet, 2012), which is sure to return every item within the radius. Each can
 verified by the exact weighted Jaccard similarity of the shingles. A shingle weighs as many
 characters as its words have, so that a string of short, common words counts for little.
 
-A window that has no shingle of the benchmark has similarity zero, so it is not fingerprinted.
-That changes no result, and it keeps the cost of clean text independent of the benchmark.
+A window's similarity is at most the share of its weight that lies in shingles of the benchmark.
+Where that is too low, it is not fingerprinted. This changes no result, and keeps clean text cheap.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain, combinations
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.functions.hashing import mixed
 from wattcurve.llm.batches import of_texts, offsets, ranges
+from wattcurve.llm.corpus import DOCUMENT, document_key
 from wattcurve.llm.words import Words, word_characters
 from wattcurve.session import stored
 
@@ -39,54 +40,75 @@ _WINDOWS_AT_ONCE = 4096
 class Matching:
     """What counts as a match, and how much of the benchmark tasks may be sent at once.
 
-    At a similarity of 0.8, fingerprints differ in about ten bits, and in at most ``max_bits`` for
-    some 95 in 100 windows; neighbouring windows give further chances. A benchmark beyond either
-    of the two bounds is dealt into portions, each of which takes a pass over the documents. Items
-    are never cut, so a portion's longest one does not count towards its characters.
+    Shingles are short, since one edited word spoils as many of them as they have words, and items
+    have only some tens. At a similarity of 0.75, fingerprints differ in about eleven bits, and in
+    at most ``max_bits`` for seven windows in eight; neighbouring windows give further chances.
+
+    A benchmark beyond either of the two bounds is dealt into portions, each of which takes a pass
+    over the documents. Items are never cut, so a portion's longest one does not count towards its
+    characters.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
+    shingle_words: int = 2
+    min_similarity: float = 0.75
     max_bits: int = 14
     index_blocks: int = 5
     items_per_pass: int = 20_000
     chars_per_pass: int = 8_000_000
 
 
-def find_leaks(
+def leaks_per_document(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """One row per document and item in it, for the most similar window, or the first of equals.
+    """Each row's ``doc_id`` and ``leaks``: per item in it, the first of the most similar windows.
 
-    Columns: ``doc_id``, ``item_id``, ``similarity``, ``differing_bits``, and the window's
-    ``start`` and ``end`` in code points. Case, punctuation and spacing are ignored.
+    A leak has ``item_id``, ``similarity``, ``differing_bits``, and the window's ``start`` and
+    ``end`` in code points. Case, punctuation and spacing are ignored.
 
-    Null and empty texts, and texts shorter than a shingle, match nothing on either side. Texts of
-    any length are searched whole. Null ids are passed on. A repeated item counts once, while a
-    repeated document repeats its rows. Other columns are ignored, and if either table is empty, so
-    is the result.
+    Null texts and those without words match nothing on either side. A text shorter than a shingle
+    is one shingle, so such an item is found in documents that are just that. Texts of any length
+    are searched whole. Every row is judged by its own text, even if its id is shared or null. A
+    repeated item counts once. Other columns are ignored, and an empty benchmark leaks nowhere.
     """
-    found = (documents.select("doc_id", F.inline(leaks)) for leaks in _passes(benchmark, matching))
-    # A stored pass no longer needs its portion, so the portions never pile up in one plan.
-    return reduce(DataFrame.union, (stored(rows, "leaks") for rows in found))
+    return _searched(documents, benchmark, matching).select("row.doc_id", "leaks")
+
+
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """One row for each of the :func:`leaks_per_document`."""
+    return leaks_per_document(documents, benchmark, matching).select("doc_id", F.inline("leaks"))
 
 
 def without_leaks(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows, with all their columns, for which :func:`find_leaks` finds nothing."""
-    for number, leaks in enumerate(_passes(benchmark, matching)):
-        # Storing keeps the passes apart, so that a task never holds more than one portion.
-        documents = stored(documents, "decontaminated") if number else documents
-        documents = documents.where(F.size(leaks) == 0)
-    return documents
+    """The rows, with all their columns, that have no :func:`leaks_per_document`."""
+    return _searched(documents, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
+
+
+def _searched(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each whole ``row`` with its ``leaks``.
+
+    The last portion is searched in place. Of any before it only the findings are stored, so a task
+    never holds more than one portion, and the corpus is never written.
+    """
+
+    def search(portion: DataFrame) -> Column:
+        return of_texts(ItemIndex(portion.toArrow(), matching).search, _LEAKS)
 
+    def findings(portion: DataFrame) -> DataFrame:
+        leaks = documents.select(document_key(), F.explode(search(portion)).alias("leak"))
+        return stored(leaks, "leaks")
 
-def _passes(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:
-    """For each portion of the benchmark, the array of its items' leaks into a row's text."""
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
-    for portion in portions(items, matching):
-        yield of_texts(ItemIndex(portion.toArrow(), matching).search, _LEAKS)
+    *earlier, last = portions(items, matching)
+    rows = documents.select(F.struct("*").alias("row"), document_key(), search(last).alias("leaks"))
+    if not earlier:
+        return rows
+    found = reduce(DataFrame.union, map(findings, earlier)).groupBy(DOCUMENT)
+    rows = rows.join(found.agg(F.collect_set("leak").alias("earlier")), DOCUMENT, "left")
+    return rows.withColumn("leaks", F.concat(F.coalesce("earlier", F.array()), "leaks"))
 
 
 def portions(items: DataFrame, matching: Matching) -> list[DataFrame]:
@@ -103,15 +125,22 @@ def portions(items: DataFrame, matching: Matching) -> list[DataFrame]:
 
 
 class Shingles:
-    """The shingles of a column of texts: each one's ``row``, first word, hash and weight."""
+    """The shingles of a column of texts: each one's ``row``, first and last word, hash and weight."""
 
     def __init__(self, texts: pa.Array, characters: np.ndarray, size: int) -> None:
-        self.words = Words(texts, characters)
-        self.firsts, self.hashes = self.words.shingles(size)
-        self.row = self.words.row[self.firsts]
+        self.words = words = Words(texts, characters)
+        self.firsts, self.hashes = words.shingles(size)
+        for fewer in np.intersect1d(words.per_row, np.arange(1, size)).tolist():
+            firsts, hashes = words.shingles(fewer)
+            is_whole_text = words.per_row[words.row[firsts]] == fewer
+            places = np.searchsorted(self.firsts, firsts[is_whole_text])
+            self.firsts = np.insert(self.firsts, places, firsts[is_whole_text])
+            self.hashes = np.insert(self.hashes, places, hashes[is_whole_text])
+        self.row = words.row[self.firsts]
+        self.lasts = self.firsts + np.minimum(words.per_row, size)[self.row] - 1
         self.cuts = offsets(np.bincount(self.row, minlength=len(texts)))
-        chars_before = offsets(self.words.chars)
-        self.weights = chars_before[self.firsts + size] - chars_before[self.firsts]
+        chars_before = offsets(words.chars)
+        self.weights = chars_before[self.lasts + 1] - chars_before[self.firsts]
 
 
 def _running_votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -203,22 +232,24 @@ class ItemIndex:
     def _best_windows(self, texts: Shingles) -> dict[tuple[int, int], tuple]:
         """The most similar verified window of each text and item."""
         best: dict[tuple[int, int], tuple] = {}
-        if not (is_known := self._is_known(texts.hashes)).any():
-            return best
-        windows = chain(self._windows(texts, is_known), self._short_texts(texts, is_known))
+        # A stretch can be similar enough only if this running sum is no lower at its end.
+        surplus = texts.weights * (self._is_known(texts.hashes) - self.min_similarity + 1e-6)
+        balance = np.append(0, surplus.cumsum())
+        of_item = cache(lambda item: _weighted(*self._shingles_of(item)))
+        windows = chain(self._windows(texts, balance), self._short_texts(texts, balance))
         for starts, sizes, fingerprints in windows:
             for window, item, distance in self.near(fingerprints, sizes).tolist():
                 first, row = starts[window], int(texts.row[starts[window]])
+                if (so_far := best.get((row, item), (0,))[0]) == 1:
+                    continue
                 part = slice(first, min(first + sizes[window], texts.cuts[row + 1]))
-                ours = _weighted(texts.hashes[part], texts.weights[part])
-                theirs = _weighted(*self._shingles_of(item))
-                similarity = (ours & theirs).total() / (ours | theirs).total()
-                pair = row, item
-                if similarity >= self.min_similarity and similarity > best.get(pair, (0,))[0]:
-                    last = texts.firsts[part.stop - 1] + self.shingle_words - 1
-                    start = texts.words.start[texts.firsts[part.start]]
+                ours, theirs = _weighted(texts.hashes[part], texts.weights[part]), of_item(item)
+                common = (ours & theirs).total()
+                similarity = common / (ours.total() + theirs.total() - common)
+                if similarity >= self.min_similarity and similarity > so_far:
+                    start, last = texts.words.start[texts.firsts[first]], texts.lasts[part.stop - 1]
                     end = texts.words.start[last] + texts.words.chars[last]
-                    best[pair] = similarity, distance, int(start), int(end)
+                    best[row, item] = similarity, distance, int(start), int(end)
         return best
 
     def _shingles_of(self, item: int) -> tuple[np.ndarray, np.ndarray]:
@@ -237,32 +268,34 @@ class ItemIndex:
         is_known[sieved] = self.known.take(places, mode="clip") == hashes[sieved]
         return is_known
 
-    def _short_texts(self, texts: Shingles, is_known: np.ndarray) -> Iterator[list[np.ndarray]]:
+    def _short_texts(self, texts: Shingles, balance: np.ndarray) -> Iterator[list[np.ndarray]]:
         """Like :meth:`_windows`, with a whole text standing for each size that it cannot fill."""
-        for row in np.unique(texts.row[is_known]):
+        for row in np.flatnonzero((np.diff(texts.cuts) > 0) & (np.diff(balance[texts.cuts]) >= 0)):
             start, stop = texts.cuts[row : row + 2]
             sizes = self.window_sizes[self.window_sizes > stop - start]
             if len(sizes):
                 whole = _whole_fingerprint(texts.hashes[start:stop], texts.weights[start:stop])
                 yield [np.full(len(sizes), start), sizes, np.full(len(sizes), whole)]
 
-    def _windows(self, texts: Shingles, is_known: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """Starts, sizes and fingerprints of the windows that have a shingle of the benchmark."""
-        known, longest = np.flatnonzero(is_known), int(self.sizes.max())
-        ends = np.minimum(known + longest, len(is_known))
-        begins = np.maximum(known - longest + 1, np.append(0, ends)[:-1])
+    def _windows(self, texts: Shingles, balance: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Starts, sizes and fingerprints of the windows over which the balance does not fall."""
+        may_start = np.zeros(len(balance), bool)
+        for size in self.window_sizes.tolist():
+            may_start[:-size] |= balance[size:] >= balance[:-size]
+        possible, longest = np.flatnonzero(may_start), int(self.sizes.max(initial=0))
+        ends = np.minimum(possible + longest, len(texts.hashes))
+        begins = np.maximum(possible, np.append(0, ends)[:-1])
         nearby = ranges(begins, ends - begins)
 
         for first in range(0, len(nearby), _WINDOWS_AT_ONCE):
             at = nearby[first : first + _WINDOWS_AT_ONCE + longest]
             votes = _running_votes(texts.hashes[at], texts.weights[at])
-            known_before, row = offsets(is_known[at]), texts.row[at]
-            found = []
+            row, found = texts.row[at], []
             for size in self.window_sizes.tolist():
                 starts = np.arange(min(len(at) - size + 1, _WINDOWS_AT_ONCE))
                 lasts = starts + size - 1
                 is_whole = (at[lasts] - at[starts] < size) & (row[lasts] == row[starts])
-                starts = starts[is_whole & (known_before[lasts + 1] > known_before[starts])]
+                starts = starts[is_whole & (balance[at[lasts] + 1] >= balance[at[starts]])]
                 sizes = np.full(len(starts), size)
                 found.append((at[starts], sizes, _fingerprints(votes, starts, size)))
             yield [np.concatenate(column) for column in zip(*found, strict=True)]
