@@ -52,6 +52,48 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert with_end >= 0.7 > without
 
 
+def test_a_toxic_passage_does_not_fade_in_a_long_clean_text(spark, model):
+    passage = " ".join(insulting(n) for n in range(4100, 4103))
+    texts = [f"{prose(n, 3_000 + 100 * n)} {passage} {prose(n + 9, 20_000)}" for n in range(6)]
+    assert min(scores(model, documents(spark, texts))) >= 0.7
+
+
+@pytest.mark.parametrize(("weight", "is_clamped"), [(0.1, False), (3.0, True)])
+def test_the_risk_and_its_gradient_on_both_sides_of_the_clamp(weight, is_clamped):
+    random_numbers, prior = np.random.default_rng(1), 0.4
+    toxic, unlabelled = random_numbers.random((20, 3)) + 0.5, random_numbers.random((50, 3)) / 5
+
+    def plain_risk(fitted):
+        def loss(rows, sign):
+            return np.mean(1 / (1 + np.exp(sign * (rows @ fitted[:-1] + fitted[-1]))))
+
+        as_clean = loss(unlabelled, -1) - prior * loss(toxic, -1)
+        assert (as_clean < 0) == is_clamped
+        return prior * loss(toxic, 1) + max(as_clean, 0)
+
+    fitted = np.array([weight] * 3 + [-3.0])
+    sides = (toxicity.Examples(len(rows), *rows.nonzero(), rows.ravel()) for rows in (toxic, unlabelled))
+    risk, gradient = toxicity.non_negative_risk(*sides, prior, fitted)
+    slopes = [(plain_risk(fitted + d) - plain_risk(fitted - d)) / 2e-6 for d in 1e-6 * np.eye(4)]
+    assert risk == pytest.approx(plain_risk(fitted)) and gradient == pytest.approx(slopes, rel=1e-4)
+
+
+def test_copies_do_not_crowd_distinct_texts_out_of_the_sample(spark, examples):
+    toxic, unlabelled = (table.select("text") for table in examples)
+    copies = spark.range(5_000).select(F.lit(insulting(1)).alias("text"))
+    bounded = toxicity.Training(max_toxic_texts=300, steps=1)
+    expected = toxicity.train(toxic, unlabelled, 0.2, bounded)
+    found = toxicity.train(toxic.union(copies), unlabelled, 0.2, bounded)
+    np.testing.assert_array_equal(found.terms, expected.terms)
+
+
+def test_every_telling_term_is_kept(spark):
+    insults = " ".join(f"{number}grumph" for number in range(1_500))
+    toxic = documents(spark, [insults.replace(" ", f" {prose(n, 1)}{n} ") for n in range(20)])
+    unlabelled = documents(spark, [prose(n, 30) for n in range(200)])
+    assert len(toxicity.train(toxic, unlabelled, 0.1, toxicity.Training(steps=1)).terms) > 1_500
+
+
 def test_a_bounded_sample_is_enough(spark, examples):
     bounded = toxicity.Training(max_toxic_texts=150, max_unlabelled_texts=300)
     model = toxicity.train(*examples, prior=0.2, training=bounded)
@@ -79,10 +121,11 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, sample_dir):
     assert flagged[1] >= 0.7 and flagged[0] <= 0.02
 
 
-def test_neither_held_out_labels_nor_partitions_change_the_model(spark, sample_dir):
+def test_neither_held_out_or_repeated_labels_nor_partitions_change_the_model(spark, sample_dir):
     texts, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     forged = labels.withColumn("toxic", F.when(is_held_out, 1).otherwise(F.col("toxic")))
+    forged = forged.union(forged.where("toxic = 1")).union(labels.withColumn("toxic", F.lit(None)))
     honest = queries.toxicity_model(texts, labels)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

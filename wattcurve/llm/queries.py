@@ -64,22 +64,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds benchmark items, which ones, and how exactly."""
-    documents = read_table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(documents, read_table(spark, data_dir, "benchmark"))
-    found = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.max("similarity").alias("similarity"),
-    )
-    is_same = F.col("doc_id").eqNullSafe(F.col("leaking_id"))
-    return (
-        documents.select("doc_id")
-        .join(found, is_same, "left")
-        .select(
-            "doc_id",
-            F.col("item_ids").isNotNull().alias("contaminated"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
-        )
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.leaks_per_document(*tables).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct(F.array_compact("leaks.item_id"))).alias("item_ids"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
     )
 
 
@@ -106,7 +96,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     plain = F.filter("spans", lambda span: ~span["disguised"])
     disguised = (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised")
-    return found.select("doc_id", *_span_summary(plain, personal_data.KINDS), disguised)
+    flagged = (F.size("spans") > 0).alias("has_personal_data")
+    return found.select("doc_id", *_span_summary(plain, personal_data.KINDS), disguised, flagged)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +152,11 @@ def per_component(whitened: DataFrame, model: whitening.Whitening) -> DataFrame:
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Train on the documents that are not held out.
 
-    Only the labels that confirm a text as toxic make examples; the others just give the prior.
+    Only the labels that confirm a text as toxic make examples; the others just give the prior. A
+    null label is none, and a document with several is toxic if any of them says so.
     """
-    known = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic")).where(~_held_out())
+    by_document = labels.where(~_held_out()).groupBy("doc_id")
+    known = by_document.agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
     prior = known.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
     unlabelled = documents.select("doc_id", "text").where(~_held_out())
     confirmed = stored(known.where("is_toxic").select("doc_id"), "confirmed-toxic")

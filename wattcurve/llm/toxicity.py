@@ -46,7 +46,6 @@ class Training:
 
     max_toxic_texts: int = 10_000
     max_unlabelled_texts: int = 30_000
-    max_terms: int = 1_000
     min_term_documents: int = 3
     min_term_z: float = 3.5
     prior_margin: float = 1.2
@@ -63,19 +62,25 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def score(self) -> Column:
+    def score(self, window_words: int = 256) -> Column:
         """The score, from 0 to 1, of a row's ``text``; filtering by it needs no shuffle.
 
-        Only the text counts, all of it, so repeated rows tie. Null and empty texts get the lowest
-        score there is.
+        It is that of the worst window, or of the whole text if that is worse. Windows overlap by
+        half, so a toxic passage does not fade in a long clean text. Only the text counts, all of
+        it, so repeated rows tie. Null and empty texts get the lowest score there is.
         """
 
         def work(pieces: Iterator[pa.Array]) -> Iterator[np.ndarray]:
             densities = _Densities(self.terms)
             for texts in pieces:
-                row, column, density = densities(texts)
-                margins = np.bincount(row, density * self.weights[column], len(texts))
-                yield _sigmoid(margins + self.bias)
+                row, place, column, sizes = densities.uses(texts)
+                worst, whole = np.zeros(len(texts)), sizes.max(initial=1)
+                for span, shift in (whole, 0), (window_words, 0), (window_words, window_words // 2):
+                    owner, window, words = _windows(row, place, sizes, span, shift)
+                    window, term, density = _density_entries(window, column, words)
+                    margins = np.bincount(window, density * self.weights[term], len(owner))
+                    np.maximum.at(worst, owner, margins)
+                yield _sigmoid(worst + self.bias)
 
         return of_texts(work, "double")
 
@@ -100,7 +105,7 @@ def train(
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), _logit(prior))
     toxic_rows, unlabelled_rows = (
-        _Examples(sample.where(F.col("is_toxic") == side), terms, bound)
+        Examples.of(sample.where(F.col("is_toxic") == side), terms, bound)
         for side, bound in bounds.items()
     )
     penalties = training.ridge * (evidence.max() / evidence) ** 2
@@ -125,23 +130,45 @@ class _Densities:
             self._column = np.full(1 << _BUCKET_BITS, -1, np.min_scalar_type(-1 - len(terms)))
             self._column[terms] = np.arange(len(terms))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        row, _, column, sizes = self.uses(texts)
+        return _density_entries(row, column, sizes)
+
+    def uses(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The row, word number and column of each use of a term, and each row's count of words."""
         words = Words(texts, self._characters)
         # Whole words are inverted to tell them from stems that are spelt the same.
         forms = [(~words.hashes(), 0), *((words.hashes(chars), chars) for chars in _STEM_CHARS)]
-        cells = []
+        found = []
         for hashes, chars in forms:
             term = (hashes >> 64 - _BUCKET_BITS).view(np.int64)
             column = term if self._column is None else self._column[term]
-            used = (column >= 0) & (words.chars >= chars)
-            cells.append(words.row[used] << _BUCKET_BITS | column[used])
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-        row, column = np.divmod(cells, 1 << _BUCKET_BITS)
-        return row, column, np.sqrt(100 * counts / (words.per_row[row] + _PADDING_WORDS))
+            used = np.flatnonzero((column >= 0) & (words.chars >= chars))
+            found.append((used, column[used]))
+        used, column = map(np.concatenate, zip(*found, strict=True))
+        row = words.row[used]
+        return row, used - offsets(words.per_row)[row], column, words.per_row
+
+
+def _density_entries(row: np.ndarray, column: np.ndarray, words: np.ndarray) -> tuple:
+    """Each distinct row and column, with how densely the row's ``words`` use that term."""
+    cells, counts = np.unique(row << _BUCKET_BITS | column, return_counts=True)
+    row, column = np.divmod(cells, 1 << _BUCKET_BITS)
+    return row, column, np.sqrt(100 * counts / (words[row] + _PADDING_WORDS))
+
+
+def _windows(row: np.ndarray, place: np.ndarray, sizes: np.ndarray, span: int, shift: int) -> tuple:
+    """Each window's row, each use's window, and each window's count of words.
+
+    A window at the end of a text counts as a full one, so that a few words cannot make it dense.
+    """
+    numbers, window = np.unique(row << 32 | (place + shift) // span, return_inverse=True)
+    return numbers >> 32, window, np.minimum(sizes[numbers >> 32], span)
 
 
 def _drawn(texts: DataFrame, is_toxic: bool, bound: int) -> DataFrame:
-    share = bound / max(texts.count(), 1)
+    [distinct] = texts.agg(F.approx_count_distinct("text", 0.02)).first()
+    share = bound / max(distinct, 1)
     ticket = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     marked = texts.select(text_or_empty().alias("text"), F.lit(is_toxic).alias("is_toxic"))
     return marked.where(ticket < share)
@@ -198,16 +225,24 @@ def _telling_terms(
         .select("term", ((in_toxic - in_unlabelled) / error).alias("z"))
         .where(F.col("z") >= training.min_term_z)
         .orderBy(F.desc("z"), "term")
-        .limit(training.max_terms)
         .toArrow()
     )
     return chosen["term"].to_numpy(), chosen["z"].to_numpy()
 
 
-class _Examples:
-    """The densities of the chosen terms in at most ``bound`` texts, held for fitting."""
+@dataclass(frozen=True)
+class Examples:
+    """``size`` texts held for fitting, as the entries of their sparse matrix of densities."""
+
+    size: int
+    row: np.ndarray
+    column: np.ndarray
+    density: np.ndarray
+
+    @classmethod
+    def of(cls, sample: DataFrame, terms: np.ndarray, bound: int) -> Examples:
+        """The densities of these terms in at most ``bound`` texts."""
 
-    def __init__(self, sample: DataFrame, terms: np.ndarray, bound: int) -> None:
         def work(pieces: Iterator[pa.RecordBatch]) -> Iterator[list]:
             densities = _Densities(terms)
             for piece in pieces:
@@ -216,34 +251,40 @@ class _Examples:
                 yield [piece["family"], *(pa.ListArray.from_arrays(cuts, e) for e in entries)]
 
         rows = map_pieces(sample, work, "family long, columns array<long>, values array<double>")
-        table = rows.orderBy("family").limit(bound).toArrow()
-        self.size, self._width = len(table), len(terms)
-        self._row = np.repeat(np.arange(self.size), pc.list_value_length(table["columns"]))
-        self._column = pc.list_flatten(table["columns"]).to_numpy()
-        self._value = pc.list_flatten(table["values"]).to_numpy()
+        _, *entries = rows.orderBy("family").limit(bound).toArrow().columns
+        row = np.repeat(np.arange(len(entries[0])), pc.list_value_length(entries[0]))
+        return cls(len(entries[0]), row, *(pc.list_flatten(lists).to_numpy() for lists in entries))
 
     def mean_score(self, fitted: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score under weights followed by a bias, and its gradient."""
-        margins = np.bincount(self._row, self._value * fitted[self._column], self.size)
+        margins = np.bincount(self.row, self.density * fitted[self.column], self.size)
         scores = _sigmoid(margins + fitted[-1])
         slopes = scores * (1 - scores) / self.size
-        by_weight = np.bincount(self._column, self._value * slopes[self._row], self._width)
+        by_weight = np.bincount(self.column, self.density * slopes[self.row], len(fitted) - 1)
         return scores.mean(), np.append(by_weight, slopes.sum())
 
 
+def non_negative_risk(
+    toxic: Examples, unlabelled: Examples, prior: float, fitted: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The risk under the sigmoid loss, with its clean part held at zero, and its gradient."""
+    on_toxic, toxic_slope = toxic.mean_score(fitted)
+    on_unlabelled, unlabelled_slope = unlabelled.mean_score(fitted)
+    risk, gradient = prior * (1 - on_toxic), -prior * toxic_slope
+    if (clean_risk := on_unlabelled - prior * on_toxic) > 0:
+        return risk + clean_risk, gradient + unlabelled_slope - prior * toxic_slope
+    return risk, gradient
+
+
 def _minimise_risk(
-    toxic: _Examples, unlabelled: _Examples, prior: float, penalties: np.ndarray, training: Training
+    toxic: Examples, unlabelled: Examples, prior: float, penalties: np.ndarray, training: Training
 ) -> np.ndarray:
-    """Adam steps on the non-negative risk with the sigmoid loss. No weight may be negative."""
+    """Adam steps on the non-negative risk and a ridge penalty. No weight may be negative."""
     fitted = np.append(np.zeros(len(penalties)), _logit(prior))
     momentum, energy = np.zeros((2, len(fitted)))
     for step in range(1, training.steps + 1):
-        on_toxic, toxic_slope = toxic.mean_score(fitted)
-        on_unlabelled, unlabelled_slope = unlabelled.mean_score(fitted)
-        gradient = np.append(penalties * fitted[:-1], 0) - prior * toxic_slope
-        clean_risk = on_unlabelled - prior * on_toxic
-        if clean_risk > 0:
-            gradient += unlabelled_slope - prior * toxic_slope
+        _, gradient = non_negative_risk(toxic, unlabelled, prior, fitted)
+        gradient += np.append(penalties * fitted[:-1], 0)
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.999 * energy + 0.001 * gradient**2
         scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-9
