@@ -10,11 +10,13 @@ smaller id, and nulls in other columns are passed on.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattcurve.llm import decontamination, line_dedup, queries, simhash
 from wattcurve.llm.corpus import read_table
-from wattcurve.session import stored
+from wattcurve.session import stored_in_turn
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +59,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing what each keeps to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    steps = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    return stored_in_turn(read_table(spark, sf_dir, "documents"), steps)
