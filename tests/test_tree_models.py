@@ -1,14 +1,17 @@
 """The tree learners, on made-up rows whose true relation is known."""
 
+import sys
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from wattcurve.models import blocks, forest, random_trees
+from wattcurve.models import blocks, forest, random_trees, resident
 from wattcurve.models.binned import TreeSum, locate
 from wattcurve.models.boosting import fit_boosted, stopping_point
 from wattcurve.models.forest import Forest, ZoneSizes, fit_forest, fit_per_fold, fit_pooled
@@ -220,23 +223,48 @@ def test_each_boosted_split_is_the_best_for_the_current_residuals(spark):
         residuals = residuals - leaves[locate(levels, bins)]
 
 
+@pytest.mark.parametrize("tasks", [3, None], ids=["tasks stay", "a job per level"])
 def test_boosting_always_divides_the_rows_and_gives_the_same_trees(
-    spark, monkeypatch, tasks_per_pass
+    spark, monkeypatch, tasks_per_pass, tasks
 ):
     rows = in_spark(spark, market())
     settings = BoostingSettings(max_trees=12, max_depth=3)
     expected, _ = fit_boosted(rows, settings)
-    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 450)
+    cores = spark.sparkContext.defaultParallelism
+    counts = [resident.task_count(spark, row_count) for row_count in (1, 10**7, 10**12)]
+    assert counts == ([2, cores // 2, None] if cores >= 4 else [None] * 3)
+
+    monkeypatch.setattr(resident, "task_count", lambda *_: tasks)
+    monkeypatch.setattr(resident, "FAN_IN", 1)
     np.testing.assert_equal(fit_boosted(rows, settings).kept.trees, expected.trees)
-    assert set(tasks_per_pass) == {2, 5}
-    assert blocks.tasks_for(spark, 10**7, 10**7) == max(spark.sparkContext.defaultParallelism, 2)
+    assert set(tasks_per_pass) == (set() if tasks else {2})
 
 
-def test_boosting_recovers_its_residuals_when_the_cache_is_lost(spark, monkeypatch):
-    rows = in_spark(spark, market())
-    settings = BoostingSettings(max_trees=13, max_depth=1)
-    expected, _ = fit_boosted(rows, settings)
+def doubling(passes, on_the_way=lambda step: None) -> list[int]:
+    """A stand-in for a fit: twelve times, it adds up its numbers and then doubles them."""
+    totals = []
+    for step in range(12):
+        totals += passes.summed(lambda number: on_the_way(step) or [number])
+        passes.change(lambda number: 2 * number)
+    return totals
+
 
+def test_tasks_that_start_again_go_on_from_the_pass_they_had_reached(spark, tmp_path):
+    def fail_once(step: int) -> None:
+        with open(tmp_path / "steps", "a") as log:
+            log.write(f"{step} ")
+        if step == 8 and not (tmp_path / "failed").exists():
+            (tmp_path / "failed").touch()
+            raise InterruptedError
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    one_task_is_empty = spark.sparkContext.parallelize([3], 2)
+    totals = resident.fitted(spark, one_task_is_empty, partial(doubling, on_the_way=fail_once))
+    assert totals == [3 * 2**step for step in range(12)]
+    assert list(map(int, (tmp_path / "steps").read_text().split())) == sorted([*range(12), 8])
+
+
+def test_cached_blocks_that_are_lost_are_rebuilt_with_all_their_changes(spark, monkeypatch):
     def losing(*given, change=blocks.Passes.change):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
@@ -244,7 +272,8 @@ def test_boosting_recovers_its_residuals_when_the_cache_is_lost(spark, monkeypat
 
     monkeypatch.setattr(blocks, "_COPIES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(blocks.Passes, "change", losing)
-    np.testing.assert_equal(fit_boosted(rows, settings).kept.trees, expected.trees)
+    with blocks.Passes(spark.sparkContext.parallelize([1, 2], 2)) as passes:
+        assert doubling(passes) == [3 * 2**step for step in range(12)]
 
 
 def test_boosting_stops_at_its_best_whatever_the_holdout_and_partitions(spark):

@@ -25,7 +25,7 @@ BLOCK_ROWS = 65_536
 # A further core is put to work only for this many rows.
 MIN_TASK_ROWS = 8_192
 # How many tasks' results are brought together in one place.
-_FAN_IN = 8
+FAN_IN = 8
 _COPIES_PER_CHECKPOINT = 10
 _MANY_OBJECTS = 20_000
 
@@ -38,8 +38,9 @@ def tasks_for(spark: SparkSession, row_count: int, max_task_rows: int) -> int:
     return max(math.ceil(row_count / max_task_rows), busy, 2)
 
 
-def of(rows: DataFrame, row_count: int) -> RDD:
-    """Distinct rows, dealt evenly to tasks, as lists of column arrays."""
+def of(rows: DataFrame, row_count: int, tasks: int | None = None) -> RDD:
+    """Distinct rows, dealt evenly to these or enough tasks, as lists of column arrays."""
+    tasks = tasks or tasks_for(rows.sparkSession, row_count, MAX_TASK_ROWS)
 
     def packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         columns = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
@@ -55,13 +56,13 @@ def of(rows: DataFrame, row_count: int) -> RDD:
         if waiting:
             yield packed(waiting)
 
-    dealt = rows.repartition(tasks_for(rows.sparkSession, row_count, MAX_TASK_ROWS), *rows.columns)
+    dealt = rows.repartition(tasks, *rows.columns)
     return dealt.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
 
 
 def reduced(results: RDD, combine: Callable):
     """One result from those of all blocks, combined on the executors a few at a time."""
-    depth = max(math.ceil(math.log(results.getNumPartitions(), _FAN_IN)), 1)
+    depth = max(math.ceil(math.log(results.getNumPartitions(), FAN_IN)), 1)
     return results.treeReduce(combine, depth)
 
 
