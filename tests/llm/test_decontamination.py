@@ -127,7 +127,7 @@ def test_nine_in_ten_lightly_edited_items_are_found(spark, sample_dir, replaced)
 
 def test_short_items_are_found(spark):
     items = benchmark(spark, ["Who wrote Moby Dick?", "Melville"])
-    texts = ["who wrote moby dick", "Melville!", "Ask who wrote Moby Dick: Melville", "Who wrote it?"]
+    texts = ["who wrote moby dick", "Melville!", "Ask who wrote Moby Dick: Melville", "Who wrote?"]
     table = documents(spark, texts).coalesce(1)
     for words, expected in {2: [(0, 0), (1, 1), (2, 0)], 5: [(0, 0), (1, 1)]}.items():
         rows = rows_of(find_leaks(table, items, Matching(shingle_words=words)))

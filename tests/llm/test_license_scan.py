@@ -38,8 +38,8 @@ def best_scores_by_brute_force(texts, templates, tolerance=Tolerance()):
             for start in range(-len(own), len(words)):
                 window = words[max(start - slack, 0) : start + len(own) + slack]
                 if all(f" {' '.join(phrase)} " in f" {' '.join(window)} " for phrase in phrases):
-                    pairs = set(pairwise(window))
-                    score = sum(w for pair, w in weights if pair in pairs) / sum(w for _, w in weights)
+                    present = sum(weight for pair, weight in weights if pair in pairwise(window))
+                    score = present / sum(weight for _, weight in weights)
                     if score >= tolerance.min_score:
                         best[number] = max(score, best.get(number, 0))
     return found
@@ -88,7 +88,7 @@ def test_names_are_found_at_exactly_the_places_where_their_words_follow_each_oth
 def test_every_template_finds_its_own_wording_in_a_source_comment(spark):
     texts = ["/*\n * " + "\n * ".join(template.text.upper().split()) for template in TEMPLATES]
     for number, found in enumerate(matches(spark, texts)):
-        assert {"template": number, "start": 0, "label": TEMPLATES[number].label, "score": 1} in found
+        assert dict(template=number, start=0, label=TEMPLATES[number].label, score=1) in found
 
 
 def test_a_notice_needs_its_key_phrases_and_most_of_the_rest(spark):

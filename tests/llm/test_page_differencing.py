@@ -54,7 +54,7 @@ LONG_COMMENT = prose(3, 900)
 LAYOUTS = {
     "form around the page": f"<form id=aspnetForm><label>Search</label><div>{BODY}</div></form>",
     "wrapper named for its sidebar": f"""
-        <div class=content-with-sidebar><article>{BODY}</article><div class=sidebar>s</div></div>""",
+        <div class=content-with-sidebar><article>{BODY}</article><p class=sidebar>s</div>""",
     "plain wrapper": f'Welcome<div class="layout sidebar-left">{BODY}<p class=share-this>s</div>',
     "article named for its comments": f'<article class="post comments-open">{BODY}</article>x',
     "story in a widget": f'<div class="widget blog"><article>{BODY}</article></div><p>Imprint',
@@ -149,7 +149,8 @@ def test_templated_sites_lose_what_a_plain_vote_of_neighbours_takes(spark):
     expected = []
     for (host, path), lines in sites.items():
         paths = sorted(other for own, other in sites if own == host)
-        near = [sites[host, p] for at, p in enumerate(paths) if 0 < abs(at - paths.index(path)) <= 3]
+        place = paths.index(path)
+        near = [sites[host, other] for at, other in enumerate(paths) if 0 < abs(at - place) <= 3]
         needed = max(len(near) / 2, 2)
         expected.append([one for one in lines if sum(one in page for page in near) < needed])
 

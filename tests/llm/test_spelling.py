@@ -48,7 +48,7 @@ def grouped(spark, counts, **options) -> set[tuple]:
 
 @pytest.fixture(scope="module")
 def dense() -> dict[str, int]:
-    """Made-up words of so few letters that anagrams, runs and ties abound. a and á share a count."""
+    """Made-up words of so few letters that anagrams and ties abound; a and á share a count."""
     draw = random.Random(1)
     words = ("".join(draw.choices("aabá😀", k=draw.randint(1, 8))) for _ in range(1_500))
     return {word: draw.choice([1, 2, 3, 4, 8, 16, 40, 100]) for word in words}

@@ -72,7 +72,7 @@ def test_the_risk_and_its_gradient_on_both_sides_of_the_clamp(weight, is_clamped
         return prior * loss(toxic, 1) + max(as_clean, 0)
 
     fitted = np.array([weight] * 3 + [-3.0])
-    sides = (toxicity.Examples(len(rows), *rows.nonzero(), rows.ravel()) for rows in (toxic, unlabelled))
+    sides = (toxicity.Examples(len(m), *m.nonzero(), m.ravel()) for m in (toxic, unlabelled))
     risk, gradient = toxicity.non_negative_risk(*sides, prior, fitted)
     slopes = [(plain_risk(fitted + d) - plain_risk(fitted - d)) / 2e-6 for d in 1e-6 * np.eye(4)]
     assert risk == pytest.approx(plain_risk(fitted)) and gradient == pytest.approx(slopes, rel=1e-4)

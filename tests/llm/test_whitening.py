@@ -103,7 +103,8 @@ def test_unusable_vectors_are_left_out_and_other_columns_passed_on(spark):
     spoilt = [None, [], [1.0, None], [nan, 1.0], [inf, 1.0], [1.0, -inf], [1.0], [1.0] * 50_000]
     rows = with_clashing_columns(table(spark, sound + spoilt)).replace(0, None, "vec_id")
     found = rows_of(whitening.fit(rows).apply(rows))
-    assert [(row["vec_id"], row["count"]) for row in found] == [(n, "theirs") for n in (None, 1, 2, 3)]
+    assert [row["vec_id"] for row in found] == [None, 1, 2, 3]
+    assert {row["count"] for row in found} == {"theirs"}
     expected = np.sqrt(2) * np.sign(sound)
     np.testing.assert_allclose([row["whitened"] for row in found], expected, atol=1e-12)
 

@@ -125,7 +125,7 @@ def portions(items: DataFrame, matching: Matching) -> list[DataFrame]:
 
 
 class Shingles:
-    """The shingles of a column of texts: each one's ``row``, first and last word, hash and weight."""
+    """The shingles of some texts: each one's ``row``, first and last word, hash and weight."""
 
     def __init__(self, texts: pa.Array, characters: np.ndarray, size: int) -> None:
         self.words = words = Words(texts, characters)

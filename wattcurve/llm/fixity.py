@@ -71,7 +71,8 @@ def audit(
     for level in lower:
         differs = (F.count("*") < len(replicas)) | (F.min("digest") != F.max("digest"))
         branches = suspects.groupBy("archive", F.col("position").alias("parent"))
-        mismatching = branches.agg((differs | ~F.bool_and("intact")).alias("flawed")).where("flawed")
+        is_flawed = differs | ~F.bool_and("intact")
+        mismatching = branches.agg(is_flawed.alias("is_flawed")).where("is_flawed")
         suspects = level.join(mismatching, ["archive", "parent"], "left_semi")
     return _findings(suspects, replicas)
 

@@ -152,7 +152,8 @@ def _likeliest_region(lines: list[_Line]) -> Region:
     is_teaser = _OUTWEIGHS * chars[Region.ARTICLE] <= chars[Region.MAIN]
     declared = Region.MAIN if is_teaser else Region.ARTICLE
     has_title = any(line.is_title and line.region >= Region.MAIN for line in lines)
-    return declared if has_title or _OUTWEIGHS * chars[declared] > chars[Region.PLAIN] else Region.PLAIN
+    is_outweighed = _OUTWEIGHS * chars[declared] <= chars[Region.PLAIN]
+    return Region.PLAIN if is_outweighed and not has_title else declared
 
 
 def _titled_element(lines: list[_Line], elements: list[slice], region: Region) -> slice:
@@ -180,7 +181,8 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     is_header = outer < Region.MAIN and (tag == "header" or _HEADER_NAME.search(names))
     if is_header or tag in _FURNITURE or role in _FURNITURE_ROLES or outer == Region.FURNITURE:
         return Region.FURNITURE
-    return Region.ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else outer
+    is_article = tag == "article" or attributes.get("itemprop") == "articlebody"
+    return Region.ARTICLE if is_article else outer
 
 
 def _name_credits(names: str) -> list[int]:

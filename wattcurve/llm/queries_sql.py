@@ -103,25 +103,27 @@ LICENSE_NAME_PLACES = rf"""
 WITH cut AS (
     SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
+), ahead AS (
+    SELECT doc_id, start, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS four_words
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM cut)
 ), names (label, phrase) AS (
-    VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('apache', ['apache', 'license']),
-        ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
+    VALUES ('gpl', 'gnu general public license '), ('apache', 'apache license '),
+        ('cc-by', 'cc by '), ('mit', 'mit license ')
 ), places AS (
-    SELECT doc_id, label, unnest(list_filter(
-        range(len(words)), lambda start: words[start + 1 : start + len(phrase)] = phrase)) AS start
-    FROM cut, names
+    SELECT doc_id, label, start FROM ahead JOIN names ON starts_with(four_words, phrase)
 )
-SELECT doc_id, len(any_value(words)) AS n_words, count(start) AS n_base, min(start) AS first_word,
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word,
     max(start) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM cut LEFT JOIN places USING (doc_id) GROUP BY doc_id
+FROM cut LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
 """
 
 SPELLING_VARIANTS = rf"""
-WITH RECURSIVE words AS (
-    SELECT word, count(*) AS n
-    FROM (SELECT unnest(regexp_extract_all({_ASCII_LOWER}, '[a-z\xC0-\xFF]+')) AS word FROM documents)
-    WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+WITH RECURSIVE runs AS (
+    SELECT unnest(regexp_extract_all({_ASCII_LOWER}, '[a-z\xC0-\xFF]+')) AS word FROM documents
+), words AS (
+    SELECT word, count(*) AS n FROM runs WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
 ), shortened AS (
     SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
     FROM (SELECT word, unnest(range(length(word))) AS place FROM words)

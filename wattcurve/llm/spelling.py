@@ -114,8 +114,8 @@ def small_blocks(words: DataFrame, block_words: int) -> Iterator[DataFrame]:
     """
     length, start, stop = F.col("length"), F.col("start"), F.col("stop")
     block = F.xxhash64(length, start, stop, F.left("word", start), F.right("word", length - stop))
-    middle = F.shiftright(start + stop, 1)
-    halves = [F.struct(a.alias("start"), b.alias("stop")) for a, b in pairwise([start, middle, stop])]
+    cuts = [start, F.shiftright(start + stop, 1), stop]
+    halves = [F.struct(low.alias("start"), high.alias("stop")) for low, high in pairwise(cuts)]
 
     lengths = F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("length")
     entries = words.select("word", "n", lengths).where(length > 0)

@@ -65,7 +65,9 @@ class Whitening:
         return rows.where(_is_usable(column, len(mean))).withColumn("whitened", whitened(column))
 
 
-def fit(rows: DataFrame, column: str = "embedding", components: int = 8, seed: int = 42) -> Whitening:
+def fit(
+    rows: DataFrame, column: str = "embedding", components: int = 8, seed: int = 42
+) -> Whitening:
     """The leading components of all usable vectors, to double precision.
 
     A vector is usable if it has the most common length, in a tie the greater, and only finite
