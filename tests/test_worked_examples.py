@@ -5,7 +5,7 @@ validates through the 20th.
 """
 
 from datetime import date
-from math import nan
+from math import cos, nan, pi, sin, sqrt
 
 import pytest
 
@@ -23,7 +23,8 @@ def check(spark, tmp_path):
     def compare(name: str, expected: list[tuple], where: str = "true", **tables) -> None:
         data = write_tables(tmp_path, **{"market_zones": [zone()], **tables})
         result = JOBS[name](spark, data).where(where).drop("zone_id")
-        found = [list(row.values()) for row in records(result, *result.columns[:2])]
+        leading = [name for name, kind in result.dtypes[:3] if not kind.startswith("array")]
+        found = [list(row.values()) for row in records(result, *leading)]
         assert is_close(found, list(map(list, expected))), found
 
     return compare
@@ -255,3 +256,222 @@ def test_commentary_usage(check):
     ]
     expected = [("small", date(2024, 1, 1), 4, 1, 1, 1, 1, 9, 6, 15, 200.0, 300)]
     check("commentary_usage", expected, commentary_calls=calls)
+
+
+def test_request_plan(check):
+    """The window ends at 23:00 UTC, and an hour earlier it is still January in Berlin."""
+    stored = [(1, name, at("2024-02-29 23:00"), 1.0) for name in ("wind", "solar")]
+    new_year = at("2023-12-31 23:00")
+    expected = [
+        ("da_prices", date(2023, 12, 1), 1, at("2023-11-30 23:00"), jan(1)),
+        ("da_prices", date(2024, 1, 1), 2, new_year, at("2024-02-01")),
+        ("load", date(2023, 1, 1), 1, at("2022-12-31 23:00"), jan(1)),
+        ("load", date(2024, 1, 1), 2, new_year, at("2025-01-01")),
+    ]
+    check("request_plan", expected, market_zones=[zone(start="2023-12-20")], hourly_series=stored)
+
+
+def test_chunk_outcomes(check):
+    prices = [("2024-01", "ERROR"), ("2024-01", "OK"), ("2024-02", "NO_DATA"), ("2024-03", "OK")]
+    log = [request(number, "da_prices", *asked) for number, asked in enumerate(prices, start=1)]
+    log += [request(5, "load", "2023-01", "NO_DATA"), request(6, "load", "2024-01", "ERROR")]
+    expected = [
+        (1, "da_prices", date(2024, 1, 1), 2, 2, "USED", False),
+        (1, "da_prices", date(2024, 2, 1), 1, 3, "NO_DATA", False),
+        (1, "da_prices", date(2024, 3, 1), 1, 4, "STOPPED", False),
+        (1, "load", date(2023, 1, 1), 1, 5, "NO_DATA", True),
+        (1, "load", date(2024, 1, 1), 1, 6, "FAILED", True),
+    ]
+    check("chunk_outcomes", expected, fetch_log=log)
+
+
+def test_hourly_resample(check):
+    def autumn(time: str):
+        return at(f"2024-10-27 {time}")
+
+    values = {"00:00": 1.0, "00:45": 50.0, "01:00": 7.0, "01:30": nan, "03:15": 9.0}
+    points = [point("wind", autumn(time), values[time], number=n) for n, time in enumerate(values)]
+    points.append(point("wind", autumn("00:45"), 2.0, request=2, pulled=jan(2)))
+    expected = [
+        ("wind", autumn("00:00"), autumn("02:00"), 1.5, 2),
+        ("wind", autumn("01:00"), autumn("02:00"), 7.0, 1),
+        ("wind", autumn("02:00"), autumn("03:00"), None, 0),
+        ("wind", autumn("03:00"), autumn("04:00"), 9.0, 1),
+    ]
+    check("hourly_resample", expected, feed_points=points)
+
+
+def test_bound_outliers(check):
+    stored = 2 * hourly("da_prices", [-200.0, -200.5, 1_000.0, nan]) + hourly("load", [1e9, -1.0])
+    stored += hourly("wind", [90_001.0, 90_001.0], "2024-01-31 22:00")
+    expected = [
+        ("da_prices", jan(1, "01:00"), -200.5, "LOW", -200.0),
+        ("load", jan(1, "01:00"), -1.0, "LOW", 0.0),
+        ("wind", jan(31, "22:00"), 90_001.0, "HIGH", 90_000.0),
+    ]
+    check("bound_outliers", expected, hourly_series=stored)
+
+
+def test_rolling_load_outliers(check):
+    """One value that is 25 above 24 others moves the mean by 1 and makes the deviation 5."""
+    stored = hourly("load", [100.0] * 24 + [None, 125.0, 101.0])
+    stored += hourly("load", [100.0] * 22 + [900.0], zone_id=2)
+    expected = [(jan(2, "01:00"), 125.0, 25, 101.0, 5.0)]
+    check("rolling_load_outliers", expected, market_zones=[zone(1), zone(2)], hourly_series=stored)
+
+
+def test_value_distribution(check):
+    stored = hourly("load", [30.0, nan, 10.0, 20.0]) + 2 * hourly("wind", [7.0])
+    expected = [
+        ("da_prices", 0, *[None] * 9),
+        ("load", 3, 20.0, 10.0, 10.0, 11.0, 15.0, 20.0, 25.0, 29.0, 30.0),
+        ("solar", 0, *[None] * 9),
+        ("wind", 1, 7.0, None, *[7.0] * 7),
+    ]
+    check("value_distribution", expected, hourly_series=stored)
+
+
+def test_qa_summary_documents(check):
+    """The grid has 743 hours."""
+
+    def entry(name: str, coverage: float, gaps=0, outliers=0, repeats=False) -> dict:
+        figures = dict(coverage_pct=coverage, gaps_gt2h=gaps, outliers=outliers)
+        return dict(name=name, **figures, duplicate_utc=repeats)
+
+    stored = hourly("da_prices", [2_000.0] + [1.0] * 742) + hourly("load", [1.0] * 740)
+    stored += 2 * hourly("wind", [1.0] * 743) + hourly("solar", [1.0, None] + [1.0] * 741)
+    series = [entry("da_prices", 100.0, outliers=1), entry("load", 99.596, gaps=1)]
+    series += [entry("wind", 100.0, repeats=True), entry("solar", 99.865)]
+    common = "2024-01-01 00:00:00+00:00", "2024-01-31 19:00:00+00:00"
+    expected = [(str(date.today()), series, True, *common, False)]
+    check("qa_summary_documents", expected, hourly_series=stored)
+
+
+def test_fill_short_gaps_on_grid(check):
+    stored = hourly("load", [None, 1.0, nan]) + hourly("load", [2.0], "2024-01-01 04:00")
+    stored += hourly("load", [3.0], "2024-01-01 08:00")
+    hours = [(None, 1, "EXCLUDED"), (1.0, 0, "OBSERVED"), *[(1.0, 2, "FILLED")] * 2]
+    hours += [(2.0, 0, "OBSERVED"), *[(None, 3, "EXCLUDED")] * 3]
+    expected = [("load", jan(1, f"{hour:02d}:00"), *row) for hour, row in enumerate(hours)]
+    morning = "series = 'load' AND delivery_start_utc < '2024-01-01 08:00'"
+    check("fill_short_gaps_on_grid", expected, morning, hourly_series=stored)
+
+
+def test_price_lag_audit(check):
+    """Each price is its hour's number. Hour 2 is absent, so rows reach an hour further back."""
+    stored = [row for row in hourly("da_prices", map(float, range(28))) if row[-1] != 2]
+    expected = [
+        (jan(2, "00:00"), 24.0, None, None, 0.0, None, True),
+        (jan(2, "01:00"), 25.0, 0.0, None, 1.0, None, True),
+        (jan(2, "02:00"), 26.0, 1.0, None, None, None, True),
+        (jan(2, "03:00"), 27.0, 3.0, None, 3.0, None, False),
+    ]
+    check("price_lag_audit", expected, "price >= 24", hourly_series=stored)
+
+
+def test_scenario_feature_rows(check):
+    """The only row with both lags is that of Sunday the 21st, at 01:00 local time."""
+    stored = hourly("da_prices", map(float, range(169)), "2024-01-14")
+    stored += [(1, name, jan(21), mw) for name, mw in dict(load=50.0, wind=8.0, solar=2.0).items()]
+    frozen = 1, 1, 50.0, 8.0, 2.0, 40.0, 20.0, 144.0, 0.0
+    expected = [
+        (jan(21), 7, True, 6, sin(12 * pi / 7), cos(12 * pi / 7), 1, *frozen),
+        (jan(21), 8, False, 0, 0.0, 1.0, 0, *frozen),
+    ]
+    check("scenario_feature_rows", expected, "day_ahead IN (7, 8, 31)", hourly_series=stored)
+
+
+def test_banded_forecasts(check):
+    """Validation misses of -10 and 10 put the percentiles at -8 and 8."""
+    stored = [(1, "da_prices", jan(day), price) for day, price in {11: 40, 12: 60, 21: 999}.items()]
+    stamps = jan(11), jan(12), jan(21), jan(21, "05:00")
+    forecasts = [(1, "outside_a", stamp, 50.0) for stamp in stamps]
+    expected = [
+        ("outside_a", jan(21), 1, 50.0, 42.0, 58.0),
+        ("outside_a", jan(21, "05:00"), 6, 50.0, None, None),
+    ]
+    check("banded_forecasts", expected, hourly_series=stored, price_forecasts=forecasts)
+
+
+def test_daily_forecast_vs_actual(check):
+    """The first local hour of the 21st is still the 20th in UTC, and so is validation."""
+    stored = hourly("da_prices", [10.0, 20.0, 30.0, None], "2024-01-20 23:00")
+    forecasts = hourly("incumbent", [11.0, 26.0, 28.0, 99.0], "2024-01-20 23:00")
+    expected = [
+        ("incumbent", "holdout", date(2024, 1, 21), 2, 25.0, 27.0, 4.0, 6.0),
+        ("incumbent", "validation", date(2024, 1, 21), 1, 10.0, 11.0, 1.0, 1.0),
+    ]
+    check("daily_forecast_vs_actual", expected, hourly_series=stored, price_forecasts=forecasts)
+
+
+def test_quarter_fold_metrics(check):
+    """Prices rise by 1 an hour. Only the first fold is long enough for the baseline."""
+    stored = hourly("da_prices", map(float, range(8 * 24 + 2)), "2024-03-24")
+    forecasts = hourly("incumbent", [192.0, 193.0, 200.0], "2024-03-31 23:00")
+    means = 168.0, 168.0, 2.5, 3.0
+    expected = [
+        (date(2024, 3, 24), date(2024, 3, 31), 24, 168.0, 168.0, 1, 1.0, 1.0, *means),
+        (date(2024, 4, 1), date(2024, 4, 9), 0, None, None, 2, 4.0, sqrt((1 + 49) / 2), *means),
+    ]
+    zones = [zone(1, "2024-01-01", "2024-03-23", "2024-04-09", "2024-04-30")]
+    tables = dict(market_zones=zones, hourly_series=stored, price_forecasts=forecasts)
+    check("quarter_fold_metrics", expected, **tables)
+
+
+def test_daily_products(check):
+    """Each forecast is its local hour, so the peak runs from 9 through 19."""
+    forecasts = hourly("incumbent", [*map(float, range(24)), 5.0], "2024-01-05 23:00")
+    expected = [
+        ("incumbent", date(2024, 1, 6), 24, 11.5, 14.0, 122 / 13, 2.5, jan(5, "11:00")),
+        ("incumbent", date(2024, 1, 7), 1, 5.0, None, 5.0, None, jan(6, "11:00")),
+    ]
+    check("daily_products", expected, price_forecasts=forecasts)
+
+
+def test_quote_signals(check):
+    """A validation RMSE of 4 asks for an edge of over 2."""
+    stored = [row for name in ALL_SERIES for row in hourly(name, [50.0] * 743)]
+    forecasts = [(1, "incumbent", jan(11), 54.0), (1, "incumbent", jan(21), 60.0)]
+    cases = [
+        ("DA_BASELOAD", 57.5, 2.5, "BUY"),
+        ("DA_BASELOAD", 58.0, 2.0, "NEUTRAL"),
+        ("DA_BASELOAD", 63.0, -3.0, "SELL"),
+        ("da_baseload", 10.0, None, "PRODUCT_MISMATCH"),
+        (None, nan, None, "NO_QUOTE_PROVIDED"),
+    ]
+    day = date(2024, 1, 21)
+    quotes = [(number, 1, day, *case[:2], jan(20)) for number, case in enumerate(cases)]
+    expected = [(number, day, 60.0, 2.0, *case[2:]) for number, case in enumerate(cases)]
+    tables = dict(hourly_series=stored, price_forecasts=forecasts, market_quotes=quotes)
+    check("quote_signals", expected, **tables)
+
+
+def test_daily_driver_figures(check):
+    """The second day has six rows, so its last 24 reach 18 rows into the first."""
+    start = "2023-12-31 23:00"
+    stored = hourly("da_prices", [1.0] * 30, start) + hourly("solar", [0.0] * 30, start)
+    stored += hourly("load", [2e3] * 24 + [6e3] * 6, start) + hourly("wind", [500.0] * 30, start)
+    expected = [
+        (date(2024, 1, 1), jan(1, "22:00"), 1.5, 1.5, 0.5, 0.5, 0.0, 2.0),
+        (date(2024, 1, 2), jan(2, "04:00"), 2.5, 2.3, 0.5, 0.5, 0.0, 3.0),
+    ]
+    check("daily_driver_figures", expected, hourly_series=stored)
+
+
+def answered(number: int, text: str, success: bool = True) -> tuple:
+    """A call whose answer is made up for the test."""
+    sent = "small", 0.0, "Be brief.", '{"date": "2024-01-21", "base": 10.5, "gw": -2.0}'
+    return number, 1, jan(20), "2024-01-21", *sent, text, 1, 1, 2, 9, success, None
+
+
+def test_extract_numbers(check):
+    calls = 2 * [answered(1, "In 2024 the 7-day p10 fell -4.5 to 1,234 from 20.5 3.13GW", False)]
+    expected = [(1, 1, "4.5", 4.5), (1, 2, "1", 1.0), (1, 3, "234", 234.0), (1, 4, "3.", 3.0)]
+    check("extract_numbers", expected, commentary_calls=calls)
+
+
+def test_verify_numbers(check):
+    texts = ["About 10.54 on day 21, with 2 GW", "11.2, or 10.5, or 11.2", "No figures", " "]
+    calls = [*(answered(*numbered) for numbered in enumerate(texts)), answered(9, "7", False)]
+    expected = [(0, 3, [], True), (1, 3, [11.2, 11.2], False), (2, 0, [], True)]
+    check("verify_numbers", expected, commentary_calls=calls)
