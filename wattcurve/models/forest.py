@@ -205,11 +205,14 @@ def _grown_by_trees(
     tasks = task_count(train.sparkSession)
     per_part = max(ROWS_PER_PART, sizes.train_rows / (_PARTS_PER_TASK * tasks))
     parts = F.least(F.ceil(F.col("train_rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
-    small = sizes.table.where(F.col("train_rows") <= blocks.MAX_TASK_ROWS).withColumn("parts", parts)
-    dealt = lookup(train, small.drop("rows", "train_rows"), [ZONE]).withColumn(
-        "part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")))
+    small = sizes.table.where(F.col("train_rows") <= blocks.MAX_TASK_ROWS)
+    return (
+        lookup(train, small.withColumn("parts", parts).drop("rows", "train_rows"), [ZONE])
+        .withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
+        .repartition(tasks, ZONE, "part")
+        .groupBy(ZONE, "part")
+        .applyInArrow(grow_part, schema)
     )
-    return dealt.repartition(tasks, ZONE, "part").groupBy(ZONE, "part").applyInArrow(grow_part, schema)
 
 
 def _grown_by_rows(
@@ -262,20 +265,23 @@ def _large_ensembles(
 
 
 def _fit(train: DataFrame, sizes: ZoneSizes, settings: ForestSettings, key: str) -> DataFrame:
-    train, schema = train.select(ZONE, *_TRAIN_COLUMNS), StructType.fromDDL(f"{key}, {PARTS_SCHEMA}")
+    train = train.select(ZONE, *_TRAIN_COLUMNS)
+    schema = StructType.fromDDL(f"{key}, {PARTS_SCHEMA}")
     parts = _grown_by_trees(train, sizes, settings, schema)
     if sizes.most_train_rows > blocks.MAX_TASK_ROWS:
         parts = parts.union(_large_ensembles(train, sizes, settings, schema))
     return parts
 
 
-def fit_forest(train: DataFrame, settings: ForestSettings, sizes: ZoneSizes | None = None) -> Forest:
+def fit_forest(
+    train: DataFrame, settings: ForestSettings, sizes: ZoneSizes | None = None
+) -> Forest:
     """Train one ensemble per zone. It depends only on its own rows and the seed."""
     return Forest(_fit(train, sizes or ZoneSizes.of(train), settings, f"{ZONE} bigint"))
 
 
 def fit_per_fold(history: DataFrame, settings: ForestSettings, sizes: ZoneSizes) -> Forest:
-    """Train an ensemble for each fold start in ``sizes``, on all its zone's rows before that day."""
+    """Train an ensemble for each fold start in ``sizes``, on its zone's rows before that day."""
     return Forest(_fit(history, sizes, settings, f"{ZONE} bigint, {FOLD_START} date"), FOLD_KEY)
 
 
@@ -286,7 +292,8 @@ def fit_pooled(train: DataFrame, settings: ForestSettings) -> Column:
     that it scores, and those need no shuffle.
     """
     columns = blocks.of(train.select(_TRAIN_COLUMNS), train.count())
-    ensemble = _grown_by_rows(columns, {}, settings, to_arrow_schema(StructType.fromDDL(PARTS_SCHEMA)))
+    schema = to_arrow_schema(StructType.fromDDL(PARTS_SCHEMA))
+    ensemble = _grown_by_rows(columns, {}, settings, schema)
 
     @F.arrow_udf("double")
     def forecast(inputs: pa.Array) -> pa.Array:
