@@ -12,6 +12,7 @@ from tests.helpers import HOUR, arrow_table, at, records
 from wattcurve.settings import Settings, StreamSettings
 from wattcurve.sources.workspace import Workspace
 from wattcurve.streaming import closing
+from wattcurve.streaming.closing import HourCloser
 
 STAMP = "delivery_start_utc"
 
@@ -110,33 +111,28 @@ def test_state_grows_neither_with_history_nor_with_revisions(feed):
 def test_the_lateness_is_a_setting(feed):
     feed.land(MARCH + APRIL + MAY)
     hours = feed.catch_up(settings=Settings(stream=StreamSettings(lateness_hours=4)))
-    assert [hour[2:] for hour in hours] == [(clock("00:00"), 3.0, 1, 0), (clock("01:00"), 3.0, 2, 0)]
+    assert [row[2:] for row in hours] == [(clock("00:00"), 3.0, 1, 0), (clock("01:00"), 3.0, 2, 0)]
 
 
 def test_a_restart_after_any_stop_neither_loses_nor_doubles_a_row(spark, feed, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError("stopped")
 
-    def stop_after_the_last_round(query, rounds=count(1), run_to_end=closing.run_to_end):
-        run_to_end(query)
-        if next(rounds) == 3:
+    def stop_before_the_last_hours(closer, is_last, calls=count(1), run=HourCloser._catch_up):
+        run(closer, is_last=False)
+        if next(calls) == 3:
             stop()
 
     def stopped_at(owner, name: str, replacement) -> None:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(owner, name, replacement)
-            feed.catch_up()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                feed.catch_up()
 
     feed.land(MARCH + APRIL + MAY)
     stopped_at(Workspace, "save_note", stop)
-    stopped_at(closing.HourCloser, "_catch_up", stop)
-    # Without such batches, the last round is taken in but the hours that it closes are not written.
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    spark.conf.set(setting, "false")
-    try:
-        stopped_at(closing, "run_to_end", stop_after_the_last_round)
-    finally:
-        spark.conf.unset(setting)
+    stopped_at(HourCloser, "_catch_up", stop)
+    stopped_at(HourCloser, "_catch_up", stop_before_the_last_hours)
 
     assert spark.read.parquet(str(feed.folder / closing.HOURS)).count() == 1
     assert feed.catch_up() == EXPECTED

@@ -68,12 +68,14 @@ class CommentarySettings:
 class StreamSettings:
     """Pace of the streaming jobs. Without ``poll_interval`` they stop once they have caught up.
 
-    Where hours are published for good, they stay open for ``lateness_hours`` after their end.
+    Where hours are published for good, they stay open for ``lateness_hours`` after their end. The
+    first run fixes the ``state_partitions`` that hold the open ones; by default, one per core.
     """
 
     files_per_batch: int | None = None
     poll_interval: str | None = None
     lateness_hours: int = 2
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)

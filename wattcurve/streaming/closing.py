@@ -21,7 +21,8 @@ from wattcurve.functions.clock import epoch_micros, floor_hour, hour_number
 from wattcurve.names import FUNDAMENTALS, POINT_KEY, SERIES_KEY, STAMP, VALUE
 from wattcurve.operators.panel import of_series
 from wattcurve.run import Run
-from wattcurve.session import run_together, session_with, task_count
+from wattcurve.session import run_together, session_with
+from wattcurve.settings import StreamSettings
 from wattcurve.sources import filesystem, tables
 from wattcurve.sources.workspace import Workspace, overwriting
 from wattcurve.streaming.feed import HOURLY_SCHEMA
@@ -30,7 +31,7 @@ from wattcurve.streaming.upkeep import Upkeep, run_to_end
 logger = logging.getLogger(__name__)
 
 HOURS, LATE_POINTS, STATE = "hours", "late_points", "closing_checkpoint"
-_WAITING, _ROUNDS = "waiting", "rounds"
+_ARRIVALS, _WAITING, _ROUNDS = "arrivals", "waiting", "rounds"
 _ROUND = "pull_month"
 _POINTS = tables.SCHEMAS["feed_points"]
 
@@ -56,26 +57,25 @@ def closing_hours(points: DataFrame, lateness_hours: int) -> DataFrame:
 class HourCloser:
     """The gate and the stream behind it, with their tables and checkpoint in one folder."""
 
-    def __init__(self, folder: Workspace, lateness_hours: int) -> None:
-        self._folder, self._lateness_hours = folder, lateness_hours
-        # Every state partition writes files in every round, and their number is fixed for good.
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(folder.spark))}
-        self._spark = session_with(folder.spark, partitions)
+    def __init__(self, folder: Workspace, settings: StreamSettings) -> None:
+        self._folder, self._lateness_hours = folder, settings.lateness_hours
+        partitions = settings.state_partitions or folder.spark.sparkContext.defaultParallelism
+        self._spark = session_with(folder.spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
     def take_in(self, points: DataFrame, arrival: int) -> None:
         """Work off the numbered arrival. Taking it in again does only what was left undone."""
-        if self._folder.note(f"arrivals/{arrival}"):
+        if self._folder.note(f"{_ARRIVALS}/{arrival}"):
             # Without a new file, a resumed stream would not close what its watermark has passed.
             nothing = tables.empty_table(self._spark, _POINTS)
             nothing.write.parquet(self._folder.path(f"{_ROUNDS}/resumed"), mode="append")
-            self._catch_up()
+            self._catch_up(is_last=True)
         else:
             self._sort_out(points, arrival)
-        waiting = f"{filesystem.literal(self._folder.path(_WAITING))}/{arrival}/{_ROUND}=*"
-        for path in sorted(filesystem.matching_paths(self._spark, waiting)):
+        pattern = f"{filesystem.literal(self._folder.path(_WAITING))}/{arrival}/{_ROUND}=*"
+        for path in (waiting := sorted(filesystem.matching_paths(self._spark, pattern))):
             released = f"{_ROUNDS}/{arrival}-{basename(path).partition('=')[2]}"
             filesystem.move(self._spark, path, self._folder.path(released))
-            self._catch_up()
+            self._catch_up(is_last=path == waiting[-1])
 
     def published_hours(self) -> DataFrame:
         return self._written(HOURS, HOURLY_SCHEMA)
@@ -94,7 +94,7 @@ class HourCloser:
         points = points.withColumn(_ROUND, F.trunc(F.to_date("pulled_at"), "month"))
         reach = sorted(points.groupBy(_ROUND).agg(hour_number(F.max(STAMP))).collect())
         # A watermark starts at 1970, which is hour number 0.
-        earlier = self._folder.note(f"arrivals/{arrival - 1}").get("first_open_hour", 0)
+        earlier = self._folder.note(f"{_ARRIVALS}/{arrival - 1}").get("first_open_hour", 0)
         marks = (latest_hour - self._lateness_hours for _, latest_hour in reach)
         *before_round, after_all = accumulate(marks, max, initial=earlier)
         first_open_hour = F.map_from_arrays(
@@ -110,10 +110,14 @@ class HourCloser:
             lambda: self._folder.save(f"{LATE_POINTS}/arrival={arrival}", late),
             lambda: by_round.save(self._folder.path(f"{_WAITING}/{arrival}")),
         )
-        self._folder.save_note(f"arrivals/{arrival}", first_open_hour=after_all)
+        self._folder.save_note(f"{_ARRIVALS}/{arrival}", first_open_hour=after_all)
 
-    def _catch_up(self) -> None:
-        """Take the released files as one micro-batch, and publish the hours that it closes."""
+    def _catch_up(self, is_last: bool) -> None:
+        """Take the released files as one micro-batch.
+
+        The hours that it closes are published by the next one, which after the last round is empty.
+        """
+        self._spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
         released = f"{filesystem.literal(self._folder.path(_ROUNDS))}/*"
         points = self._spark.readStream.schema(_POINTS).parquet(released)
         query = (
@@ -124,7 +128,7 @@ class HourCloser:
             .start(self._folder.path(HOURS), "parquet")
         )
         run_to_end(query)
-        logger.info("Hours are closed up to %s", query.lastProgress["eventTime"].get("watermark"))
+        logger.info("Hours are published to %s", query.lastProgress["eventTime"].get("watermark"))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -135,7 +139,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, **options) -> DataFr
     """
     run = Run(spark, data_dir, **options)
     upkeep = Upkeep(run, "closed_hours")
-    closer = HourCloser(upkeep.folder, run.settings.stream.lateness_hours)
+    closer = HourCloser(upkeep.folder, run.settings.stream)
     # All new files are one arrival, since the order of files says nothing of the order of pulls.
     points = of_series(tables.stream_table(spark, data_dir, "feed_points"), FUNDAMENTALS)
     upkeep.follow_numbered(points, closer.take_in)
