@@ -55,7 +55,7 @@ def hours(spark, output) -> dict[int, dict]:
     )
     series = hourly("da_prices", prices) + hourly("da_prices", prices, zone_id=2)
     series += hourly("load", [5.0, None, nan, None], "2024-01-09 10:00")
-    tables = {"market_zones": [zone(1), zone(2)], "hourly_series": series, "feed_points": 2 * points}
+    tables = dict(market_zones=[zone(1), zone(2)], hourly_series=series, feed_points=2 * points)
     result = feature_availability(spark, write_tables(output / "data", **tables), output_dir=output)
     day = result.where(f"zone_id = 1 AND to_date({STAMP}) = '2024-01-09'").drop("zone_id")
     assert {row["forecast_origin_utc"] for row in day.collect()} == {ORIGIN}
@@ -103,7 +103,7 @@ def test_only_the_zone_with_late_rows_is_reported(hours, output):
 
 
 def test_a_stamp_that_is_polled_all_day_keeps_two_revisions(spark, tmp_path):
-    polls = (("da_prices", jan(9, 0), float(minute), jan(8, minute / 60)) for minute in range(1_200))
+    polls = (("da_prices", jan(9, 0), minute, jan(8, minute / 60)) for minute in range(1_200))
     run = Run(spark, write_tables(tmp_path, market_zones=[zone()], feed_points=feed(*polls)))
     [row] = price_revisions(run.table("feed_points"), run.zones).collect()
     assert [revision["value"] for revision in row["revisions"]] == [660.0, 1_199.0]

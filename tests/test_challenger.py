@@ -42,7 +42,7 @@ def test_forecasts_stay_within_the_train_targets_even_from_one_row(spark):
 
 
 def test_the_gain_must_exceed_the_threshold(spark):
-    hours = [(1, 10.0, 13.0, 9.0), (1, 10.0, 9.0, 11.0), (2, 10.0, 7.5, 11.0), (3, 10.0, 10.0, 15.0)]
+    hours = [(1, 10, 13, 9), (1, 10, 9, 11), (2, 10, 7.5, 11), (3, 10, 10, 15)]
     schema = "zone_id bigint, target double, current_pred double, challenger_pred double"
     verdicts = challenger.recommendations(small_table(spark, hours, schema), 1.0)
     assert sorted(verdicts.collect()) == [

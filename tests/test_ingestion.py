@@ -80,7 +80,8 @@ def test_after_a_sync_windows_come_from_its_notes_until_the_series_change(
         run = Run(spark, data, tmp_path)
         windows = ingestion.missing_windows(spark, data, output_dir=tmp_path)
         assert_same_rows(windows, sync.missing_windows(sync.latest_stamps(run.series), run.zones))
-        return any("series" in file.removeprefix(tmp_path.as_uri()) for file in windows.inputFiles())
+        files = (file.removeprefix(tmp_path.as_uri()) for file in windows.inputFiles())
+        return any("series" in file for file in files)
 
     for job in (ingestion.sync_prices, ingestion.sync_load_wind_solar):
         job(spark, data, output_dir=tmp_path)

@@ -120,8 +120,9 @@ def test_a_damaged_document_affects_no_other(spark, tmp_path):
     known = [(number, 7, ONE, summary, None, None) for number in (1, 4)]
     data, folder = write_tables(tmp_path, run_archive=known), str(tmp_path / "old runs")
 
-    history = records(migration.migrate_run_folders(spark, data, folder, output_dir=tmp_path), "run_id")
+    result = migration.migrate_run_folders(spark, data, folder, output_dir=tmp_path)
 
+    history = records(result, "run_id")
     assert [tuple(row.values())[:5] for row in history] == [
         (1, 7, "OK", "INCOMPLETE", "OK"),
         (2, 7, "INVALID", "EMPTY", "INVALID"),

@@ -7,7 +7,16 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, at, hourly, query, records, write_tables, zone
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    hourly,
+    query,
+    records,
+    write_tables,
+    zone,
+)
 from tests.test_ingestion import landed
 from tests.test_plans import scans
 from wattcurve.operators import sync
@@ -89,8 +98,8 @@ def test_a_zone_that_is_listed_later_is_taken_over(job, store):
 
 def test_a_later_sync_opens_only_the_months_that_it_changes(job, tmp_path, executed_plans):
     job(feed_points=POINTS)
-    later = write_tables(tmp_path / "later", feed_points=landed(hourly("solar", [8.0], "2024-03-02")))
-    pq.write_table(pq.read_table(f"{later}/feed_points.parquet"), tmp_path / "data/feed_points.parquet")
+    later = arrow_table("feed_points", landed(hourly("solar", [8.0], "2024-03-02")))
+    pq.write_table(later, tmp_path / "data/feed_points.parquet")
     plans = executed_plans(partial(maintain_monthly_store, output_dir=tmp_path), f"{tmp_path}/data")
 
     [scan] = scans(plans, "monthly/rows")

@@ -185,7 +185,7 @@ FROM moved
 def _lag_sources(rows: int) -> str:
     return f"""
     SELECT zone_id, delivery_start_utc, series, 'lag_{rows}h',
-        if(lag(value, {rows}) OVER earlier IS NULL, NULL, lag(delivery_start_utc, {rows}) OVER earlier)
+        lag(if(value IS NULL, NULL, delivery_start_utc), {rows}) OVER earlier
     FROM stored WHERE series = 'da_prices'
     WINDOW earlier AS (PARTITION BY zone_id ORDER BY delivery_start_utc)"""
 

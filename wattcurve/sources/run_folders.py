@@ -19,7 +19,7 @@ _PATH = rf"^(.*/{ZONE}=(-?[0-9]+)/{RUN}=(-?[0-9]+))/([^/]+)$"
 def read_run_folders(spark: SparkSession, root: str, known_runs: DataFrame) -> DataFrame:
     """A row per run, with its ``folder`` and the text of each document; null if its file is absent.
 
-    ``known_runs`` are listed even if they have left no file. Other files and subfolders are ignored.
+    ``known_runs`` are listed even without a file. Other files and subfolders are ignored.
     """
     files = spark.read.text(
         filesystem.literal(root),
