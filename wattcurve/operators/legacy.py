@@ -35,30 +35,30 @@ VALUE_COLUMNS = [VALUE, *OWN_COLUMNS.values()]
 FILE_KEY = ["file_id", *SERIES_KEY]
 
 
-def examine(
-    cache: DataFrame, zones: DataFrame, is_in_file: Callable[[Column], Column] = F.isnotnull
-) -> DataFrame:
+def value_column(has: Callable[[str], Column]) -> Column:
+    """Where a file's values are: in its series' own column if it ``has`` it, else in ``value``."""
+    own = choose(SERIES, {series: F.when(has(name), name) for series, name in OWN_COLUMNS.items()})
+    return F.coalesce(own, F.when(has(VALUE), VALUE)).alias("value_column")
+
+
+def with_value_column(cache: DataFrame) -> DataFrame:
+    """For the rows of many files in one table, where a file has the columns that it fills."""
+    files = cache.groupBy(FILE_KEY).agg(value_column(lambda name: F.count(name) > 0))
+    return lookup(cache, files, FILE_KEY)
+
+
+def examine(cache: DataFrame, zones: DataFrame) -> DataFrame:
     """Every row with its stamp and value, and why its file or the row itself is rejected.
 
-    A file's ``value_column`` is its series' own if it has that, else ``value``. It has a column if
-    ``is_in_file`` holds for it in any row. Where rows have their file's ``path``, they keep it.
+    Rows need their file's ``value_column``. If they have its ``path``, they keep it.
     """
     own = {series: F.col(name) for series, name in OWN_COLUMNS.items()}
-    has_own = choose(SERIES, {series: is_in_file(column) for series, column in own.items()})
-    value_column = F.when(F.bool_or(has_own), choose(SERIES, OWN_COLUMNS)).when(
-        F.bool_or(is_in_file(F.col(VALUE))), VALUE
-    )
-    files = (
-        cache.groupBy(FILE_KEY)
-        .agg(value_column.alias("value_column"))
-        .join(zones.select(ZONE, TIME_ZONE), ZONE, "left")
-    )
     chosen = F.col("value_column")
     value = F.when(chosen == VALUE, F.col(VALUE)).when(chosen.isNotNull(), choose(SERIES, own))
     file_rejection = F.when(F.col(TIME_ZONE).isNull(), "UNLISTED_ZONE").when(
         chosen.isNull(), "NO_VALUE_COLUMN"
     )
-    return lookup(cache, files, FILE_KEY).select(
+    return lookup(cache, zones.select(ZONE, TIME_ZONE), [ZONE], "left").select(
         *_file_columns(cache),
         "row_no",
         "delivery_start",

@@ -214,5 +214,6 @@ def import_examined_cache(run: Run, examined: DataFrame) -> tuple[DataFrame, Dat
 def import_legacy_cache(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Convert older cache files to the UTC-keyed layout, setting aside what cannot be read."""
     run = Run(spark, data_dir, **options)
-    _, imported = import_examined_cache(run, legacy.examine(run.table("legacy_cache"), run.zones))
+    cache = legacy.with_value_column(run.table("legacy_cache"))
+    _, imported = import_examined_cache(run, legacy.examine(cache, run.zones))
     return imported

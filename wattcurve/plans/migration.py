@@ -25,8 +25,7 @@ def migrate_cache_folder(
     """
     run = Run(spark, data_dir, **options)
     cache = cache_files.read_cache_files(spark, folder or f"{data_dir}/{CACHE_FOLDER}")
-    examined = legacy.examine(cache, run.zones, cache_files.is_in_file)
-    examined, imported = import_examined_cache(run, examined)
+    examined, imported = import_examined_cache(run, legacy.examine(cache, run.zones))
     return run.workspace.save(CACHE_ACCOUNTS, legacy.file_accounts(examined, imported))
 
 

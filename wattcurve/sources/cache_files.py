@@ -5,31 +5,26 @@ Each file lies in a folder ``zone_id=Z/series=S/file_id=N``, where a higher numb
 
 from __future__ import annotations
 
-import math
+import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattcurve.functions.clock import from_epoch_micros, utc_text
 from wattcurve.names import SERIES, STAMP, ZONE
-from wattcurve.operators.legacy import VALUE_COLUMNS
+from wattcurve.operators.legacy import VALUE_COLUMNS, value_column
 from wattcurve.sources import filesystem
 
 # A merged schema could not tell a column that a file lacks from one that holds only nulls. So the
 # reader is given a value for absent columns, as for a column added to a table later.
-_IF_ABSENT = {"EXISTS_DEFAULT": "CAST('-Infinity' AS DOUBLE)"}
+_ABSENT = -sys.float_info.max
 # Since 1973, a time in milliseconds is below the first, and one in microseconds below the second.
 _MOST_MILLIS, _MOST_MICROS = 10**14, 10**17
 
 
-def is_in_file(column: Column) -> Column:
-    """Whether the row's file has this value column."""
-    return ~column.eqNullSafe(-math.inf)
-
-
 def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all files in the layout of ``legacy_cache``, with their ``path``.
+    """The rows of all files with their ``path``, and the ``value_column`` to take their values from.
 
     A file without ``row_no`` is numbered in its own order. One without the text ``delivery_start``
     may have a timestamp ``delivery_start_utc`` of any resolution, as pandas writes its index; one
@@ -40,7 +35,7 @@ def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
         f"{ZONE} bigint, {SERIES} string, file_id bigint"
     )
     for name in VALUE_COLUMNS:
-        schema.add(name, "double", metadata=_IF_ABSENT)
+        schema.add(name, "double", metadata={"EXISTS_DEFAULT": f"{_ABSENT!r}D"})
     ticks = F.col(STAMP)
     micros = (
         F.when(F.abs(ticks) < _MOST_MILLIS, ticks * 1000)
@@ -56,5 +51,6 @@ def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(SERIES, F.lit("")).alias(SERIES),
         F.coalesce("delivery_start", utc_text(from_epoch_micros(micros))).alias("delivery_start"),
         *VALUE_COLUMNS,
+        value_column(lambda name: ~F.col(name).eqNullSafe(_ABSENT)),
         F.col("_metadata.file_path").alias("path"),
     )

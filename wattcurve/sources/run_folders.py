@@ -28,7 +28,7 @@ def read_run_folders(spark: SparkSession, root: str, known_runs: DataFrame) -> D
         recursiveFileLookup=True,
     )
     texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    # A scan skips files without bytes, so each listed file also enters with an empty text.
+    # A scan skips files without bytes, so each that Spark has listed enters with an empty text too.
     listed = ((path, "") for path in files.inputFiles())
     folder, zone, run, name = (F.regexp_extract("path", _PATH, group) for group in range(1, 5))
     located = (

@@ -104,7 +104,7 @@ class HourCloser:
 
         is_late = hour_number(STAMP) < first_open_hour
         late, timely = points.where(is_late).drop(_ROUND), points.where(~is_late)
-        by_round = overwriting(timely.hint("rebalance", _ROUND), "parquet").partitionBy(_ROUND)
+        by_round = overwriting(timely, "parquet").partitionBy(_ROUND)
         run_together(
             self._spark,
             lambda: self._folder.save(f"{LATE_POINTS}/arrival={arrival}", late),
