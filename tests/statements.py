@@ -20,6 +20,7 @@ STATEMENTS = {
     "import_legacy_cache": ingestion_sql.IMPORTED_LEGACY_CACHE,
     "localize_responses": ingestion_sql.LOCALIZED_RESPONSES,
     "maintain_monthly_store": ingestion_sql.SYNCED_MONTHS,
+    "backfill_monthly_store": ingestion_sql.BACKFILLED_MONTHS,
     "merge_pull_chunks": ingestion_sql.MERGED_PULL_CHUNKS,
     "missing_windows": ingestion_sql.MISSING_WINDOWS,
     "replay_price_syncs": ingestion_sql.REPLAYED_PRICES,
@@ -77,6 +78,7 @@ STATEMENTS = {
     "archived_run_signals": archive_sql.ARCHIVED_RUN_SIGNALS,
     "flatten_qa_summaries": archive_sql.QUALITY_HISTORY,
     "run_output_manifest": archive_sql.DOCUMENT_MANIFEST,
+    "feed_lateness": results_sql.FEED_LATENESS,
     "stream_closed_hours": results_sql.CLOSED_HOURS,
     "stream_gap_runs": results_sql.OPEN_GAPS,
     "stream_hourly_resample": results_sql.HOURLY_MEANS,

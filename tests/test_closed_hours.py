@@ -114,6 +114,12 @@ def test_the_lateness_is_a_setting(feed):
     assert [row[2:] for row in hours] == [(clock("00:00"), 3.0, 1, 0), (clock("01:00"), 3.0, 2, 0)]
 
 
+def test_the_profile_tells_which_lateness_would_lose_no_point(spark, feed):
+    feed.land(MARCH + APRIL + MAY)
+    profile = closing.feed_lateness(spark, str(feed.root))
+    assert sorted(profile.collect()) == [(1, "load", 13, 3, 4), (2, "wind", 1, 0, 0)]
+
+
 def test_a_restart_after_any_stop_neither_loses_nor_doubles_a_row(spark, feed, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError("stopped")

@@ -21,7 +21,7 @@ from tests.test_ingestion import landed
 from tests.test_plans import scans
 from wattcurve.operators import sync
 from wattcurve.plans import ingestion_sql
-from wattcurve.plans.monthly import maintain_monthly_store, monthly_store
+from wattcurve.plans.monthly import backfill_monthly_store, maintain_monthly_store, monthly_store
 from wattcurve.plans.shared_sql import SHARED
 from wattcurve.run import Run
 from wattcurve.sources.monthly_store import MonthlyStore
@@ -89,6 +89,19 @@ def test_a_sync_rewrites_only_the_months_that_change(job, tmp_path):
     assert {month: files_of(tmp_path, month) for month in before} == after
 
 
+def test_a_backfill_rewrites_only_the_months_in_which_a_value_differs(spark, job, store, tmp_path):
+    repeated, hole = hourly("da_prices", [2.0]), hourly("wind", [8.0], "2024-03-05")
+    job(feed_points=POINTS + landed(repeated + hole, 2))
+    january = files_of(tmp_path, JAN)
+    backfill = partial(backfill_monthly_store, spark, f"{tmp_path}/data", output_dir=tmp_path)
+
+    expected = [(1, "da_prices", FEB, 0, 1, None), (1, "wind", MAR, 1, 0, None)]
+    assert sorted(backfill().collect()) == expected
+    assert values(store.rows()) == [2.0, 9.0, 3.0, 4.0, 5.0, 8.0, 6.0]
+    assert store.index().groupBy().sum("stored_rows").first()[0] == 7
+    assert files_of(tmp_path, JAN) == january and backfill().isEmpty()
+
+
 def test_a_zone_that_is_listed_later_is_taken_over(job, store):
     job(feed_points=POINTS)
     job(market_zones=[*ZONES, zone(2)])
@@ -130,7 +143,7 @@ def test_a_stop_in_mid_overwrite_leaves_the_store_whole(spark, job, store, tmp_p
 def test_a_change_that_fails_before_it_counts_leaves_the_store_as_it_was(job, store):
     job(feed_points=POINTS)
     with pytest.raises(Exception, match="Repeated UTC stamp"):
-        store.add(store.rows([JAN]))
+        store.put(store.rows([JAN]).union(store.rows([JAN])))
     store.complete()
     assert values(store.rows()) == SYNCED_VALUES
 

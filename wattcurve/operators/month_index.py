@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.names import MONTH, SERIES_KEY
+from wattcurve.names import MONTH, SERIES_KEY, VALUE
 
 
 def overhanging(index: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -40,3 +40,12 @@ def changes(before: DataFrame, added: DataFrame, after: DataFrame) -> DataFrame:
         .withColumns({"removed_rows": removed, "change_type": change})
         .select(*key, "stored_rows", "added_rows", "removed_rows", "latest_utc", "change_type")
     )
+
+
+def revisions(changed: DataFrame) -> DataFrame:
+    """Per series and month: the rows that a backfill inserts and revises, and its largest step."""
+    return changed.groupBy(*SERIES_KEY, MONTH).agg(
+        F.count_if(F.col("merge_action") == "INSERTED").alias("inserted_rows"),
+        F.count_if(F.col("merge_action") == "REPLACED").alias("revised_rows"),
+        F.max(F.abs(F.col(VALUE) - F.col("previous_value"))).alias("largest_revision"),
+    )

@@ -18,6 +18,9 @@ LIVE_PULL = "LIVE_PULL"
 STALE_CACHE = "STALE_CACHE"
 NO_LIVE_OR_CACHE = "NO_LIVE_OR_CACHE"
 
+# The same points may give hourly means that differ by up to this, if added up in another order.
+ROUNDING = 1e-9
+
 
 def _first_whole_hour() -> Column:
     return hour_number("window_start") + (~on_the_hour("window_start")).cast("int")
@@ -177,3 +180,10 @@ def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         previous.alias("previous_value"),
         action.alias("merge_action"),
     )
+
+
+def real_changes(actions: DataFrame) -> DataFrame:
+    """The :func:`merge_actions` that fill a hole, or alter a value by more than rounding could."""
+    now, before = F.col(VALUE), F.col("previous_value")
+    differs = (now.isNull() != before.isNull()) | (F.abs(now - before) > ROUNDING)
+    return actions.where((F.col("merge_action") == "INSERTED") | differs)

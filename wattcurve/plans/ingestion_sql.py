@@ -184,6 +184,17 @@ SELECT merged.* FROM merged JOIN expected USING (zone_id, series)
 WHERE delivery_start_utc BETWEEN range_first AND target_end
 """
 
+BACKFILLED_MONTHS = f"""
+SELECT zone_id, series, date_trunc('month', delivery_start_utc)::DATE AS delivery_month,
+    count(*) FILTER (merge_action = 'INSERTED') AS inserted_rows,
+    count(*) FILTER (merge_action = 'REPLACED') AS revised_rows,
+    max(abs(value - previous_value)) AS largest_revision
+FROM ({UPSERTED_REVISIONS})
+WHERE merge_action = 'INSERTED' OR (value IS NULL) <> (previous_value IS NULL)
+    OR abs(value - previous_value) > 1e-9
+GROUP BY ALL
+"""
+
 REPLAYED_PRICES = f"""{SHARED}{WINDOWS},
 candidates AS (
     SELECT points.*, dense_rank() OVER (PARTITION BY zone_id ORDER BY pulled_at) AS pull_no

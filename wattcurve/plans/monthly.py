@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcurve.names import ALL_SERIES, MONTH, SERIES_KEY, STAMP
+from wattcurve.names import ALL_SERIES, MONTH, POINT_KEY, SERIES_KEY, STAMP
 from wattcurve.operators import month_index, sync
 from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_series, of_zones, with_month
@@ -18,20 +18,26 @@ from wattcurve.sources.workspace import Workspace
 STORE = "store/monthly"
 TAKEN_OVER = f"{STORE}/taken_over"
 LAST_SYNC = f"{STORE}/last_sync"
+LAST_BACKFILL = f"{STORE}/last_backfill"
 
 
 def monthly_store(run: Run) -> MonthlyStore:
     return MonthlyStore(Workspace(run.spark, run.workspace.path(STORE)))
 
 
-def _take_over(run: Run, store: MonthlyStore) -> None:
-    """Give the store the listed series that it lacks. They are read only if they have changed."""
-    basis = run.series_basis()
+def _ready_store(run: Run) -> MonthlyStore:
+    """The store with any stopped change completed, and with the listed series that it lacked.
+
+    Those are looked for only if the series or the zones have changed.
+    """
+    store, basis = monthly_store(run), run.series_basis()
+    store.complete()
     if run.workspace.note(TAKEN_OVER) != basis:
         given = of_zones(of_series(run.store.read(with_copies=True), ALL_SERIES), run.zones)
         lacking = lookup(given, store.latest_stamps(), SERIES_KEY, "left_anti")
-        store.add(with_month(lacking.distinct(), STAMP))
+        store.put(with_month(lacking.distinct(), STAMP))
         run.workspace.save_note(TAKEN_OVER, **basis)
+    return store
 
 
 def maintain_monthly_store(spark: SparkSession, data_dir: str, **options) -> DataFrame:
@@ -41,9 +47,7 @@ def maintain_monthly_store(spark: SparkSession, data_dir: str, **options) -> Dat
     so no other month is read. The result has the start of each series' next missing window.
     """
     run = Run(spark, data_dir, **options)
-    store = monthly_store(run)
-    store.complete()
-    _take_over(run, store)
+    store = _ready_store(run)
 
     def saved(name: str, rows: DataFrame) -> DataFrame:
         return run.workspace.save(f"{LAST_SYNC}/{name}", rows)
@@ -68,3 +72,19 @@ def maintain_monthly_store(spark: SparkSession, data_dir: str, **options) -> Dat
     )
     changes = month_index.changes(before, added, store.index())
     return saved("months", changes.join(next_windows, SERIES_KEY))
+
+
+def backfill_monthly_store(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Put the feed's revisions into the store by month, fill its holes, and list what changed.
+
+    A sync only appends. This compares all landed months with the store, but rewrites only those in
+    which a value differs. The rows that it changed are kept with their previous values.
+    """
+    run = Run(spark, data_dir, **options)
+    store, save = _ready_store(run), run.workspace.save
+    landed = with_month(sync.revised_rows(run.landed("feed_points"), run.zones), STAMP)
+    landed = save(f"{LAST_BACKFILL}/landed", landed)
+    actions = sync.merge_actions(store.rows(months_of(landed)), landed)
+    changed = save(f"{LAST_BACKFILL}/changed", with_month(sync.real_changes(actions), STAMP))
+    store.put(changed.select(landed.columns))
+    return month_index.revisions(changed)

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.names import MONTH, SERIES_KEY, STAMP
+from wattcurve.names import MONTH, POINT_KEY, SERIES_KEY, STAMP
 from wattcurve.session import run_together
 from wattcurve.sources import filesystem, tables
 from wattcurve.sources.series_store import by_zone_and_series
@@ -61,11 +61,12 @@ class MonthlyStore:
         """Each series' ``stored_max``, from the index alone."""
         return self.index().groupBy(SERIES_KEY).agg(F.max("latest_utc").alias("stored_max"))
 
-    def add(self, rows: DataFrame) -> None:
-        """Store rows whose stamps are not stored yet. The first call creates the store."""
+    def put(self, rows: DataFrame) -> None:
+        """Store the rows in place of any with their stamps. The first call creates the store."""
         if self.exists:
             months = months_of(rows)
-            self.rewrite(months, self.rows(months).unionByName(rows))
+            others = self.rows(months).join(rows, POINT_KEY, "left_anti")
+            self.rewrite(months, others.unionByName(rows))
         else:
             self._write(self._folder, rows)
             filesystem.publish(self._spark, self._folder.path(_CREATED), b"")

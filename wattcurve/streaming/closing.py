@@ -11,14 +11,14 @@ month in which they were pulled. A long backlog thus closes hours as it would ha
 from __future__ import annotations
 
 import logging
-from itertools import accumulate
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattcurve.functions.clock import epoch_micros, floor_hour, hour_number
+from wattcurve.functions.clock import epoch_micros, floor_hour
 from wattcurve.names import FUNDAMENTALS, POINT_KEY, SERIES_KEY, STAMP, VALUE
+from wattcurve.operators.lateness import ROUND, hours_behind, lateness_profile, with_round
 from wattcurve.operators.panel import of_series
 from wattcurve.run import Run
 from wattcurve.session import run_together, session_with
@@ -32,7 +32,6 @@ logger = logging.getLogger(__name__)
 
 HOURS, LATE_POINTS, STATE = "hours", "late_points", "closing_checkpoint"
 _ARRIVALS, _WAITING, _ROUNDS = "arrivals", "waiting", "rounds"
-_ROUND = "pull_month"
 _POINTS = tables.SCHEMAS["feed_points"]
 
 
@@ -71,7 +70,7 @@ class HourCloser:
             self._catch_up(is_last=True)
         else:
             self._sort_out(points, arrival)
-        pattern = f"{filesystem.literal(self._folder.path(_WAITING))}/{arrival}/{_ROUND}=*"
+        pattern = f"{filesystem.literal(self._folder.path(_WAITING))}/{arrival}/{ROUND}=*"
         for path in (waiting := sorted(filesystem.matching_paths(self._spark, pattern))):
             released = f"{_ROUNDS}/{arrival}-{basename(path).partition('=')[2]}"
             filesystem.move(self._spark, path, self._folder.path(released))
@@ -91,26 +90,19 @@ class HourCloser:
 
     def _sort_out(self, points: DataFrame, arrival: int) -> None:
         """Write the late points and each round's timely ones, and note how far they all reach."""
-        points = points.withColumn(_ROUND, F.trunc(F.to_date("pulled_at"), "month"))
-        reach = sorted(points.groupBy(_ROUND).agg(hour_number(F.max(STAMP))).collect())
-        # A watermark starts at 1970, which is hour number 0.
-        earlier = self._folder.note(f"{_ARRIVALS}/{arrival - 1}").get("first_open_hour", 0)
-        marks = (latest_hour - self._lateness_hours for _, latest_hour in reach)
-        *before_round, after_all = accumulate(marks, max, initial=earlier)
-        first_open_hour = F.map_from_arrays(
-            F.lit([month for month, _ in reach]).cast("array<date>"),
-            F.lit(before_round).cast("array<int>"),
-        )[F.col(_ROUND)]
-
-        is_late = hour_number(STAMP) < first_open_hour
-        late, timely = points.where(is_late).drop(_ROUND), points.where(~is_late)
-        by_round = overwriting(timely, "parquet").partitionBy(_ROUND)
+        # A watermark starts at hour number 0, as if the feed had reached the lateness after it.
+        earlier = self._folder.note(f"{_ARRIVALS}/{arrival - 1}")
+        points = with_round(points)
+        behind, reached = hours_behind(points, earlier.get("latest_hour", self._lateness_hours))
+        is_late = behind > self._lateness_hours
+        late, timely = points.where(is_late).drop(ROUND), points.where(~is_late)
+        by_round = overwriting(timely, "parquet").partitionBy(ROUND)
         run_together(
             self._spark,
             lambda: self._folder.save(f"{LATE_POINTS}/arrival={arrival}", late),
             lambda: by_round.save(self._folder.path(f"{_WAITING}/{arrival}")),
         )
-        self._folder.save_note(f"{_ARRIVALS}/{arrival}", first_open_hour=after_all)
+        self._folder.save_note(f"{_ARRIVALS}/{arrival}", latest_hour=reached)
 
     def _catch_up(self, is_last: bool) -> None:
         """Take the released files as one micro-batch.
@@ -148,3 +140,13 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, **options) -> DataFr
     late = by_hour.agg(F.count("*").alias("late_points"))
     hours = closer.published_hours().join(late, POINT_KEY, "full")
     return hours.fillna(0, ["points", "late_points"])
+
+
+def feed_lateness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Show how many landed points would come after their hour has closed, and how long to wait.
+
+    Published hours cannot be taken back, so this is for choosing ``lateness_hours`` beforehand.
+    """
+    run = Run(spark, data_dir, **options)
+    points = of_series(run.table("feed_points"), FUNDAMENTALS)
+    return lateness_profile(points, run.settings.stream.lateness_hours)

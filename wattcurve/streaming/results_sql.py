@@ -14,7 +14,7 @@ WHERE series = 'da_prices'
 
 HOURLY_MEANS = f"{SHARED}{RESAMPLED} SELECT * FROM feed_hours"
 
-CLOSED_HOURS = f"""{SHARED},
+_ROUNDS = f"""{SHARED},
 arrived AS (
     SELECT *, date_trunc('month', pulled_at) AS pull_month,
         date_trunc('hour', delivery_start_utc) + INTERVAL 1 HOUR AS hour_end
@@ -24,7 +24,17 @@ arrived AS (
         ORDER BY pull_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ) - INTERVAL 2 HOUR AS before_round
     FROM arrived GROUP BY pull_month
-), judged AS (
+)"""
+
+FEED_LATENESS = f"""{_ROUNDS}
+SELECT zone_id, series, count(*) AS points,
+    count(*) FILTER (hour_end <= before_round) AS late_points,
+    greatest(max(date_diff('hour', hour_end, before_round)) + 3, 0) AS needed_lateness_hours
+FROM arrived JOIN watermarks USING (pull_month) GROUP BY ALL
+"""
+
+CLOSED_HOURS = f"""{_ROUNDS},
+judged AS (
     SELECT *, coalesce(hour_end <= before_round, false) AS is_late,
         NOT is_late AND row_number() OVER (
             PARTITION BY zone_id, series, delivery_start_utc, is_late
