@@ -90,14 +90,21 @@ class Forest:
         The rows of a zone meet its model once, or once per share if a task cannot hold them all.
         They are counted for that, unless they come from a table whose ``sizes`` are given.
         """
+        sizes = sizes or ZoneSizes.of(rows)
+        large = sizes.table.where(F.col("rows") > blocks.MAX_TASK_ROWS).select(ZONE, "rows")
+        return self._scored(rows, keep, large if sizes.most_rows > blocks.MAX_TASK_ROWS else None)
+
+    def predict_few(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Like :meth:`predict`, for a fixed few rows per zone, which need not be counted."""
+        return self._scored(rows, keep, None)
+
+    def _scored(self, rows: DataFrame, keep: Sequence[str], large: DataFrame | None) -> DataFrame:
         require_columns(rows, MODEL_INPUTS, "The table to score")
         key, block = list(self.key), [*self.key, "share"]
         rows = rows.select(*dict.fromkeys([*key, STAMP, *keep, *MODEL_INPUTS]))
-        sizes = sizes or ZoneSizes.of(rows)
-        if sizes.most_rows <= blocks.MAX_TASK_ROWS:
+        if large is None:
             rows, models = (side.withColumn("share", F.lit(0)) for side in (rows, self.parts))
         else:
-            large = sizes.table.where(F.col("rows") > blocks.MAX_TASK_ROWS).select(ZONE, "rows")
             shares = F.coalesce(F.ceil(F.col("rows") / blocks.BLOCK_ROWS), F.lit(1))
             own_share, every_share = F.pmod(F.hash(STAMP), shares), F.sequence(F.lit(0), shares - 1)
             rows = lookup(rows, large, [ZONE], "left").withColumn("share", own_share)

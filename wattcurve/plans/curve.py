@@ -50,7 +50,7 @@ def run_curve_stage(run: Run) -> DataFrame:
 
     own = outlook.Outlook(hours, standing)
     views = curve.curve_views(own, run.table("market_quotes"), run.zones, run.settings)
-    views = curve.with_scenarios(views, scenario.scenario_values(counted, forest.predict))
+    views = curve.with_scenarios(views, scenario.scenario_values(counted, forest.predict_few))
     return _publish_views(run, views, MODEL_CURVE, "zones_without_forecast_day")
 
 

@@ -90,9 +90,10 @@ def load_bands(run: Run) -> DataFrame:
     """The saved model's residual bands; they are derived and saved first if absent."""
     if run.workspace.has(BANDS):
         return run.workspace.load(BANDS)
-    validation = in_splits(load_usable_rows(run), VALIDATION)
-    scored = load_forest(run).predict(validation, [*BAND_KEY, SPLIT, TARGET])
-    return _save_bands(run, scored, Skew.of(validation))
+    sizes = zone_sizes(usable := load_usable_rows(run))
+    validation = in_splits(usable, VALIDATION)
+    scored = load_forest(run, sizes).predict(validation, [*BAND_KEY, SPLIT, TARGET], sizes)
+    return _save_bands(run, scored, Skew.of(validation, most_rows=sizes.most_rows))
 
 
 def _save_metrics(run: Run, forest: Forest, scored: DataFrame, skew: Skew) -> DataFrame:
@@ -175,7 +176,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFram
     )
     hours = hours.join(forest.parts.select(ZONE), ZONE, "left_semi")
     hours = hours.withColumn("inputs_complete", features.has_all_inputs())
-    forecasts = forest.predict(hours.where("inputs_complete"), [ZONE, STAMP])
+    forecasts = forest.predict_few(hours.where("inputs_complete"), [ZONE, STAMP])
     banded = bands.with_bands(hours.join(forecasts, [ZONE, STAMP], "left"), own_bands, BAND_KEY)
     inputs = [*features.FORECAST_COLUMNS.values(), *features.LAG_ROWS, "inputs_complete"]
     shown = banded.select(ZONE, STAMP, LOCAL_DATE, *inputs, PREDICTION, "p10_band", "p90_band")
@@ -219,7 +220,7 @@ def scenario_fair_values(spark: SparkSession, data_dir: str, **options) -> DataF
     """Directional week and month baseload values, from rescoring the latest day's features."""
     run = Run(spark, data_dir, **options)
     holdout = in_splits(load_usable_rows(run), HOLDOUT)
-    return scenario.scenario_values(holdout, load_forest(run).predict)
+    return scenario.scenario_values(holdout, load_forest(run).predict_few)
 
 
 def ridge_per_zone(spark: SparkSession, data_dir: str, **options) -> DataFrame:
