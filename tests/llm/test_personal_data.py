@@ -12,6 +12,9 @@ from wattcurve.llm.deobfuscation import Rewritten
 from wattcurve.llm.personal_data import find_personal_data
 
 DISGUISES = [
+    ("email", "jane at example dot it"),
+    ("email", "jane&#64;example&#x2E;com"),
+    ("phone", "plus four nine three oh five five five oh one two"),
     ("email", "jane [at] example [dot] org"),
     ("email", "jane(AT)mail.example.com"),
     ("email", "jane dot roe at mail dot example dot com"),
@@ -31,6 +34,8 @@ DISGUISES = [
     ("phone", "+49 drei null FÜNF fünf fünf null eins neun"),
 ]
 HARMLESS = [
+    "Find us at booking dot com",
+    "Oh, look at that dot it is red",
     "Look at the dot in the middle, or at example.com; one or two of us meet at five.",
     "Two plus two is four (at least), un deux trois. Привет, мир!",
     "SEE US AT EXAMPLE.COM, at one point two miles off, or look at the point in time.",
@@ -89,7 +94,8 @@ def test_a_disguise_is_traced_to_its_source_characters(results, case):
 
 
 def test_ordinary_prose_is_left_alone(results):
-    assert [(row["spans"], row["text"]) for _, row in results[-3:]] == [([], t) for t in HARMLESS]
+    found = [(row["spans"], row["text"]) for _, row in results[len(DISGUISES) :]]
+    assert found == [([], text) for text in HARMLESS]
 
 
 @given(st.lists(st.tuples(st.text("ab", max_size=3), st.integers(1, 4), st.integers(0, 3))))

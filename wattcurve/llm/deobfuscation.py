@@ -29,10 +29,15 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
 # The at sign and the dot in German, French and Spanish.
 _FOREIGN_AT, _FOREIGN_DOT = "klammeraffe|arobase|arroba", "punkt|point|punto"
 # Common domain endings that are not everyday words too.
 _ENDINGS = "biz|ca|ch|co|com|de|edu|es|eu|fr|gov|info|io|net|nl|org|ru|uk"
+# Endings that are everyday words count only where no further word follows.
+_WORD_ENDINGS = "at|be|in|is|it|me|no|to|us"
+# Before a plain "at", these words point to a site and are no mailbox.
+_PRONOUNS = ("her", "him", "it", "me", "them", "us", "you")
 
 _UNUSUAL = re.compile(r"[^\x00-\x9f\xc0-ž]")
 _INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]+")
@@ -51,17 +56,19 @@ _DIGIT = re.compile(rf"\b({_NAME})(?:[ -](?={_NAME}))?")
 
 _LABEL = r"[a-z0-9-]{1,63}+"
 _WRITTEN_DOMAIN = rf"{_LABEL}(?:(?:\.|{_WRITTEN_DOT}){_LABEL}){{0,4}}(?:{_WRITTEN_DOT})"
+_NO_PRONOUN = "".join(rf"(?<!\b{word} )" for word in _PRONOUNS)
+_ENDING = rf"(?:{_ENDINGS})\b|(?:{_WORD_ENDINGS})\b(?!['’ -]?[a-z])"
 _SIGN = re.compile(
-    rf"(?<=[a-z0-9])(?:(?P<dot>{_WRITTEN_DOT})"
+    rf"(?<=[a-z0-9])(?:(?P<dot>{_WRITTEN_DOT}|&(?:#0*46|#x0*2e|period);)"
     rf"|(?P<at>{_OPENING}(?:at|{_FOREIGN_AT}|@){_CLOSING}|_at_| (?:{_FOREIGN_AT}) "
     rf"|(?: @ |(?-i:(?<=[a-z]) AT ))(?=(?:{_LABEL}\.){{1,5}}[a-z])"
-    rf"| (?:at|@) (?={_WRITTEN_DOMAIN}(?:{_ENDINGS})\b)"
+    rf"| (?:{_NO_PRONOUN}at|@) (?={_WRITTEN_DOMAIN}(?:{_ENDING}))|&(?:#0*64|#x0*40|commat);"
     r"))(?=[a-z0-9])|\b(?P<plus>plus ?)(?=[0-9])",
     re.I,
 )
 _SIGNS = {"dot": ".", "at": "@", "plus": "+"}
 # Every written sign has one of these in it. Looking for them is much faster than the pattern.
-_SIGN_PARTS = f"dot|plus|_at_| @ |[|(|{{|<|{_FOREIGN_AT}|{_FOREIGN_DOT}".split("|")
+_SIGN_PARTS = f"dot|plus|_at_| @ |[|(|{{|<|&|{_FOREIGN_AT}|{_FOREIGN_DOT}".split("|")
 
 
 class Rewritten:
