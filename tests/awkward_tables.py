@@ -85,6 +85,9 @@ def _pulls(random: Random) -> tuple[list[tuple], list[tuple]]:
         for series in [*SERIES, "hydro"]:
             for pull_no in range(14 if series == "da_prices" else 3):
                 pull_id, pulled_at = next(pull_ids), stamps[-1] + (pull_no + pull_no % 3) * HOUR
+                # The last pull of the other series comes when a stream has closed their hours.
+                if series != "da_prices" and pull_no == 2:
+                    pulled_at += 40 * 24 * HOUR
                 for month in (1, 2):
                     for attempt in range(1, random.choice([2, 2, 3, 4])):
                         request_id = next(request_ids)

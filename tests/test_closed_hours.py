@@ -120,6 +120,23 @@ def test_the_profile_tells_which_lateness_would_lose_no_point(spark, feed):
     assert sorted(profile.collect()) == [(1, "load", 13, 3, 4), (2, "wind", 1, 0, 0)]
 
 
+def test_corrections_say_what_late_points_would_change_and_leave_the_hours_alone(spark, feed):
+    solar = [("00:00", 4.0), ("01:00", 6.0)], [("00:00", nan), ("01:00", 6.0)]
+    feed.land(MARCH + APRIL + pull(3, 7, *solar[0], series="solar"))
+    feed.land(pull(4, 8, *solar[1], series="solar"))
+    hours, files = feed.catch_up(), feed.published_files()
+
+    found = closing.closed_hour_corrections(spark, str(feed.root), output_dir=feed.root / "out")
+    assert [tuple(row.values())[1:] for row in records(found, "series", STAMP)] == [
+        ("load", clock("00:00"), 1, None, 3.0, 1, "ADDED"),
+        ("load", clock("01:00"), 2, 1.5, 3.0, 2, "REVISED"),
+        ("solar", clock("00:00"), 1, 4.0, None, 0, "WITHDRAWN"),
+        ("solar", clock("01:00"), 1, 6.0, 6.0, 1, "CONFIRMED"),
+    ]
+    assert pq.read_table(feed.folder / closing.CORRECTIONS).num_rows == 4
+    assert (feed.catch_up(), feed.published_files()) == (hours, files)
+
+
 def test_a_restart_after_any_stop_neither_loses_nor_doubles_a_row(spark, feed, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError("stopped")

@@ -1,4 +1,4 @@
-"""How far points lag behind the feed, when it is taken in rounds, one per month of pull."""
+"""How far points lag behind a feed that is taken in monthly rounds, and what that costs."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.functions.clock import hour_number
-from wattcurve.names import SERIES_KEY, STAMP
+from wattcurve.functions.clock import floor_hour, hour_number
+from wattcurve.names import POINT_KEY, SERIES_KEY, STAMP, VALUE
+from wattcurve.operators import feed
 
 ROUND = "pull_month"
+# Means of the same values may differ by this much, as they are added up in any order.
+_ROUNDING_MW = 1e-6
 
 
 def with_round(points: DataFrame) -> DataFrame:
@@ -46,3 +49,35 @@ def lateness_profile(points: DataFrame, lateness_hours: int) -> DataFrame:
             F.greatest(F.max("behind"), F.lit(0)).alias("needed_lateness_hours"),
         )
     )
+
+
+def late_per_hour(late: DataFrame) -> DataFrame:
+    """The number of these ``late_points`` in each series' hours."""
+    by_hour = late.groupBy(*SERIES_KEY, floor_hour(STAMP).alias(STAMP))
+    return by_hour.agg(F.count("*").alias("late_points"))
+
+
+def corrections(published: DataFrame, late: DataFrame, timely: DataFrame) -> DataFrame:
+    """Each hour with ``late`` points: its ``published`` mean, and the mean of all its points.
+
+    The hour is ADDED if only the corrected mean has a value, WITHDRAWN if only the published one
+    has, REVISED if they differ, and else CONFIRMED. Revisions are resolved before any join, so a
+    stamp that is polled again and again takes part once.
+    """
+    counts = late_per_hour(late)
+    winners = feed.winning_points(timely.unionByName(late))
+    affected = winners.withColumn(STAMP, floor_hour(STAMP)).join(counts, POINT_KEY)
+    corrected = affected.groupBy(*POINT_KEY, "late_points").agg(
+        F.avg(VALUE).alias("corrected_value"), F.count(VALUE).alias("corrected_points")
+    )
+    before, after = F.col("published_value"), F.col("corrected_value")
+    kind = (
+        F.when(before.isNull() & after.isNotNull(), "ADDED")
+        .when(before.isNotNull() & after.isNull(), "WITHDRAWN")
+        .when(F.abs(after - before) > _ROUNDING_MW, "REVISED")
+        .otherwise("CONFIRMED")
+    )
+    means = published.select(*POINT_KEY, F.col(VALUE).alias("published_value"))
+    return corrected.join(means, POINT_KEY, "left").select(
+        *POINT_KEY, "late_points", before, after, "corrected_points", kind.alias("correction")
+    )

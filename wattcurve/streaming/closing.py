@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from wattcurve.functions.clock import epoch_micros, floor_hour
 from wattcurve.names import FUNDAMENTALS, POINT_KEY, SERIES_KEY, STAMP, VALUE
-from wattcurve.operators.lateness import ROUND, hours_behind, lateness_profile, with_round
+from wattcurve.operators import lateness
+from wattcurve.operators.lateness import ROUND, hours_behind, with_round
 from wattcurve.operators.panel import of_series
 from wattcurve.run import Run
 from wattcurve.session import run_together, session_with
@@ -31,7 +32,8 @@ from wattcurve.streaming.upkeep import Upkeep, run_to_end
 logger = logging.getLogger(__name__)
 
 HOURS, LATE_POINTS, STATE = "hours", "late_points", "closing_checkpoint"
-_ARRIVALS, _WAITING, _ROUNDS = "arrivals", "waiting", "rounds"
+CORRECTIONS = "corrections"
+_STREAM, _ARRIVALS, _WAITING, _ROUNDS = "closed_hours", "arrivals", "waiting", "rounds"
 _POINTS = tables.SCHEMAS["feed_points"]
 
 
@@ -83,6 +85,16 @@ class HourCloser:
         """The points whose hour had closed before their round, each once."""
         return self._written(LATE_POINTS, _POINTS).distinct()
 
+    def timely_points(self) -> DataFrame:
+        """The points that were let through to the stream, with their repeats."""
+        if not filesystem.exists(self._spark, self._folder.path(_ROUNDS)):
+            return tables.empty_table(self._folder.spark, _POINTS)
+        return self._folder.spark.read.schema(_POINTS).parquet(self._released)
+
+    @property
+    def _released(self) -> str:
+        return f"{filesystem.literal(self._folder.path(_ROUNDS))}/*"
+
     def _written(self, name: str, schema: str) -> DataFrame:
         nothing = tables.empty_table(self._folder.spark, schema)
         is_there = filesystem.exists(self._spark, self._folder.path(name))
@@ -110,8 +122,7 @@ class HourCloser:
         The hours that it closes are published by the next one, which after the last round is empty.
         """
         self._spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", is_last)
-        released = f"{filesystem.literal(self._folder.path(_ROUNDS))}/*"
-        points = self._spark.readStream.schema(_POINTS).parquet(released)
+        points = self._spark.readStream.schema(_POINTS).parquet(self._released)
         query = (
             closing_hours(points, self._lateness_hours)
             .writeStream.outputMode("append")
@@ -123,6 +134,14 @@ class HourCloser:
         logger.info("Hours are published to %s", query.lastProgress["eventTime"].get("watermark"))
 
 
+def _caught_up(run: Run, upkeep: Upkeep) -> HourCloser:
+    closer = HourCloser(upkeep.folder, run.settings.stream)
+    # All new files are one arrival, since the order of files says nothing of the order of pulls.
+    points = of_series(tables.stream_table(run.spark, run.data_dir, "feed_points"), FUNDAMENTALS)
+    upkeep.follow_numbered(points, closer.take_in)
+    return closer
+
+
 def stream_closed_hours(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Publish each load, wind and solar hour once it has closed, and count the points too late.
 
@@ -130,18 +149,24 @@ def stream_closed_hours(spark: SparkSession, data_dir: str, **options) -> DataFr
     end. A closed hour that has only late points is listed without a value.
     """
     run = Run(spark, data_dir, **options)
-    upkeep = Upkeep(run, "closed_hours")
-    closer = HourCloser(upkeep.folder, run.settings.stream)
-    # All new files are one arrival, since the order of files says nothing of the order of pulls.
-    points = of_series(tables.stream_table(spark, data_dir, "feed_points"), FUNDAMENTALS)
-    upkeep.follow_numbered(points, closer.take_in)
-
-    by_hour = closer.late_points().groupBy(*SERIES_KEY, floor_hour(STAMP).alias(STAMP))
-    late = by_hour.agg(F.count("*").alias("late_points"))
+    closer = _caught_up(run, Upkeep(run, _STREAM))
+    late = lateness.late_per_hour(closer.late_points())
     hours = closer.published_hours().join(late, POINT_KEY, "full")
     return hours.fillna(0, ["points", "late_points"])
 
 
+def closed_hour_corrections(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """List what each closed hour would have been with its late points, as a notice to its users.
+
+    The stream is caught up first. Its published hours stay as they are, and the list beside them
+    replaces the last one.
+    """
+    run = Run(spark, data_dir, **options)
+    closer = _caught_up(run, upkeep := Upkeep(run, _STREAM))
+    points = closer.late_points(), closer.timely_points()
+    return upkeep.folder.save(CORRECTIONS, lateness.corrections(closer.published_hours(), *points))
+
+
 def feed_lateness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show how many landed points would come after their hour has closed, and how long to wait.
 
@@ -149,4 +174,4 @@ def feed_lateness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """
     run = Run(spark, data_dir, **options)
     points = of_series(run.table("feed_points"), FUNDAMENTALS)
-    return lateness_profile(points, run.settings.stream.lateness_hours)
+    return lateness.lateness_profile(points, run.settings.stream.lateness_hours)

@@ -48,6 +48,21 @@ FROM judged WHERE hour_end <= (SELECT max(delivery_start_utc) - INTERVAL 2 HOUR
 GROUP BY zone_id, series, hour_end
 """
 
+CORRECTED_HOURS = f"""{SHARED},
+corrected AS (
+    SELECT zone_id, series, date_trunc('hour', delivery_start_utc) AS delivery_start_utc,
+        avg(value) AS corrected_value, count(value) AS corrected_points
+    FROM winners GROUP BY ALL
+)
+SELECT zone_id, series, delivery_start_utc, late_points, value AS published_value,
+    corrected_value, corrected_points,
+    CASE WHEN points = 0 AND corrected_points > 0 THEN 'ADDED'
+        WHEN points > 0 AND corrected_points = 0 THEN 'WITHDRAWN'
+        WHEN abs(corrected_value - value) > 1e-6 THEN 'REVISED' ELSE 'CONFIRMED' END AS correction
+FROM ({CLOSED_HOURS}) JOIN corrected USING (zone_id, series, delivery_start_utc)
+WHERE late_points > 0
+"""
+
 OPEN_GAPS = """
 SELECT zone_id, series,
     lag(seen) OVER (PARTITION BY zone_id, series ORDER BY seen) + INTERVAL 1 HOUR AS gap_start,
