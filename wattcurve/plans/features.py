@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wattcurve.names import STAMP, TIME_ZONE, ZONE
+from wattcurve.names import ORIGIN, STAMP, TIME_ZONE, ZONE
 from wattcurve.operators import availability, features, filling, grid, leakage, scenario
 from wattcurve.operators.features import FEATURE_KEY, FEATURE_SCHEMA, SERIES_COLUMNS
 from wattcurve.operators.panel import Panel
+from wattcurve.operators.point_in_time import as_known_at_origin
 from wattcurve.operators.skew import Skew
 from wattcurve.plans.ingestion import run_sync_stage
 from wattcurve.run import Run
@@ -23,6 +24,7 @@ logger = logging.getLogger(__name__)
 FEATURE_TABLE = "features/table"
 LAST_CHANGES = "features/last_changes"
 AVAILABILITY = "features/availability"
+AT_ORIGIN = "features/at_origin"
 ROW_COUNTS = "reports/feature_row_counts"
 # What the table was made from: the versions of its inputs, and each zone's time zone.
 BASIS = "features/basis"
@@ -157,6 +159,17 @@ def leakage_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return leakage.publication_audit(run.landed("feed_points"), run.zones)
 
 
+def _save_availability(run: Run) -> DataFrame:
+    traced = availability.input_availability(run.panel, run.landed("feed_points"))
+    return run.workspace.save(AVAILABILITY, traced)
+
+
+def without_hindsight(run: Run, rows: DataFrame) -> DataFrame:
+    """Feature rows of the run's series, as its landed feed says that their origins knew them."""
+    fundamentals = leakage.fundamentals_at_origin(run.landed("feed_points"), run.zones)
+    return as_known_at_origin(rows, _save_availability(run), fundamentals)
+
+
 def feature_availability(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Give each input of each feature row its publication time, and flag those after the origin.
 
@@ -164,12 +177,24 @@ def feature_availability(spark: SparkSession, data_dir: str, **options) -> DataF
     zone with late rows is reported as an error, which stops no other zone.
     """
     run = Run(spark, data_dir, **options)
-    traced = availability.input_availability(run.panel, run.landed("feed_points"))
-    written = run.workspace.save(AVAILABILITY, traced)
+    written = _save_availability(run)
     run.workspace.report("zones_with_leakage", availability.leaking_zones(written))
     return written.drop(*availability.SOURCE_COLUMNS)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Write the feature table once more, with every late input as its forecast origin knew it.
+
+    An input of which nothing had been published by then becomes null. The result shows the columns
+    that come from the series; the written table has the calendar too.
+    """
+    run = Run(spark, data_dir, **options)
+    rows = without_hindsight(run, features.feature_rows(run.panel))
+    written = run.workspace.save(AT_ORIGIN, rows.drop("as_stored"))
+    shown = [*SERIES_COLUMNS, *features.supply_columns(), "late_inputs", "lacking_inputs"]
+    return written.select(*FEATURE_KEY, ORIGIN, *shown)
+
+
 def fundamentals_as_of_origin(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Hourly fundamentals as they were known at each forecast origin, for honest backtests."""
     run = Run(spark, data_dir, **options)

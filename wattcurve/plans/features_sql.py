@@ -223,3 +223,35 @@ SELECT zone_id, delivery_start_utc, forecast_origin_utc,
 FROM features LEFT JOIN traced USING (zone_id, delivery_start_utc)
 GROUP BY zone_id, delivery_start_utc, forecast_origin_utc
 """
+
+# Each traced input with its feature column, and where its value at the origin is found.
+_KNOWN = {
+    "load": ("load_forecast_mw", "hourly.load_forecast_mw"),
+    "wind": ("wind_forecast_mw", "hourly.wind_forecast_mw"),
+    "solar": ("solar_forecast_mw", "hourly.solar_forecast_mw"),
+    "lag_24h": ("da_price_lag_24h", "lag_24h_at_origin"),
+    "lag_168h": ("da_price_lag_168h", "lag_168h_at_origin"),
+}
+
+
+def _each_traced(pattern: str, separator: str) -> str:
+    return separator.join(
+        pattern.format(late=f"{name}_available_utc > forecast_origin_utc", own=own, known=known)
+        for name, (own, known) in _KNOWN.items()
+    )
+
+
+FEATURES_AT_ORIGIN = f"""{SHARED}{FEATURES},
+set_back AS (
+    SELECT features.zone_id, features.delivery_start_utc, forecast_origin_utc, target,
+        {_each_traced("if({late}, {known}, features.{own}) AS {own}", ", ")},
+        {_each_traced("if({late}, 1, 0)", " + ")} AS late_inputs,
+        {_each_traced("if({late} AND {known} IS NULL, 1, 0)", " + ")} AS lacking_inputs
+    FROM features
+    JOIN ({INPUT_AVAILABILITY}) USING (zone_id, delivery_start_utc, forecast_origin_utc)
+    LEFT JOIN ({FUNDAMENTALS_AT_ORIGIN}) AS hourly ON hourly.zone_id = features.zone_id
+        AND hourly.delivery_start_utc = date_trunc('hour', features.delivery_start_utc)
+)
+SELECT * EXCLUDE (late_inputs, lacking_inputs), {_SUPPLY}, late_inputs, lacking_inputs
+FROM set_back
+"""

@@ -27,8 +27,9 @@ from wattcurve.operators import bands, features, feed, folds, metrics, scenario,
 from wattcurve.operators.features import MODEL_INPUTS, WEEK_LAG
 from wattcurve.operators.pairs import SCORED_SPLITS
 from wattcurve.operators.panel import in_splits, of_series
+from wattcurve.operators.point_in_time import VIEW, hindsight_gains, views_to_score
 from wattcurve.operators.skew import Skew
-from wattcurve.plans.features import feature_table, load_feature_table
+from wattcurve.plans.features import feature_table, load_feature_table, without_hindsight
 from wattcurve.run import Run
 from wattcurve.session import run_together, stored
 from wattcurve.sources.submission import write_submission
@@ -216,6 +217,23 @@ def rolling_refit_backtest(spark: SparkSession, data_dir: str, **options) -> Dat
     return errors
 
 
+def leakage_impact(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Rescore validation and holdout on what each origin knew, to show what late inputs were worth.
+
+    ``hindsight_gain`` is by how much the saved model's MAE looks better than a live run's would
+    have been. ``unserved_hours`` lacked an input at their origin, and are in neither MAE.
+    """
+    run = Run(spark, data_dir, **options)
+    scored_hours = in_splits(load_usable_rows(run), *SCORED_SPLITS)
+    forest, views = run_together(
+        spark,
+        lambda: load_forest(run),
+        lambda: stored(views_to_score(without_hindsight(run, scored_hours)), "input-views"),
+    )
+    scored = forest.predict(views, [ZONE, SPLIT, VIEW, TARGET])
+    return run.workspace.save("experiments/leakage_impact", hindsight_gains(scored))
+
+
 def scenario_fair_values(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Directional week and month baseload values, from rescoring the latest day's features."""
     run = Run(spark, data_dir, **options)
