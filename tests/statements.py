@@ -50,6 +50,7 @@ STATEMENTS = {
     "fill_short_gaps_on_grid": features_sql.SHORT_HOLES_FILLED,
     "fundamentals_as_of_origin": features_sql.FUNDAMENTALS_AT_ORIGIN,
     "leakage_audit": features_sql.PUBLICATION_AUDIT,
+    "point_in_time_features": features_sql.FEATURES_AT_ORIGIN,
     "price_lag_audit": features_sql.PRICE_LAGS,
     "refresh_features": features_sql.FEATURE_CHANGES,
     "scenario_feature_rows": features_sql.SCENARIO_INPUTS,
@@ -78,6 +79,7 @@ STATEMENTS = {
     "archived_run_signals": archive_sql.ARCHIVED_RUN_SIGNALS,
     "flatten_qa_summaries": archive_sql.QUALITY_HISTORY,
     "run_output_manifest": archive_sql.DOCUMENT_MANIFEST,
+    "closed_hour_corrections": results_sql.CORRECTED_HOURS,
     "feed_lateness": results_sql.FEED_LATENESS,
     "stream_closed_hours": results_sql.CLOSED_HOURS,
     "stream_gap_runs": results_sql.OPEN_GAPS,
