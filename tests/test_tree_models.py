@@ -136,6 +136,13 @@ def test_many_tasks_give_exactly_the_forecasts_of_one(spark, monkeypatch, module
     assert (large.target - large.y_pred).abs().mean() < 2.5
 
 
+def test_the_parts_of_a_large_zone_are_grown_in_different_tasks(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_PART", 100)
+    parts = fit_forest(in_spark(spark, market(hours=1_000)), SMALL_FOREST).parts
+    tasks = [task for [task] in parts.selectExpr("spark_partition_id()").collect()]
+    assert len(set(tasks)) == len(tasks) == forest.MAX_PARTS
+
+
 @pytest.mark.parametrize("max_task_rows", [10_000, 500], ids=["trees divided", "rows divided"])
 def test_each_folds_ensemble_is_that_of_the_rows_before_it(spark, monkeypatch, max_task_rows):
     rows, keep = in_spark(spark, market(hours=800), market(2, hours=300)), ["zone_id", STAMP]

@@ -21,6 +21,8 @@ from wattcurve.sources.tables import require_columns
 
 CURRENT, CHALLENGER = "current_pred", "challenger_pred"
 _VECTOR, _TREE_MEAN = "input_vector", "tree_mean"
+# Histograms that a task fills in one pass. Spark's 256 MB keep the garbage collector busy.
+_HISTOGRAM_MB = 48
 
 
 def fit(train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
@@ -38,6 +40,8 @@ def fit(train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy="all",
         seed=settings.seed,
+        maxMemoryInMB=_HISTOGRAM_MB,
+        cacheNodeIds=True,
     )
     # Of very few rows a tree may draw none, and then says 0.
     bounded = f"least(greatest({_TREE_MEAN}, {lowest!r}D), {highest!r}D)"

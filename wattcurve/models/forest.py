@@ -213,11 +213,14 @@ def _grown_by_trees(
     per_part = max(ROWS_PER_PART, sizes.train_rows / (_PARTS_PER_TASK * tasks))
     parts = F.least(F.ceil(F.col("train_rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
     small = sizes.table.where(F.col("train_rows") <= blocks.MAX_TASK_ROWS)
+    # A zone's parts go to consecutive tasks. Hashing each would leave several in the same one.
+    task = F.pmod(F.hash(ZONE).cast("long") + F.col("part"), F.lit(tasks)).cast("int")
     return (
         lookup(train, small.withColumn("parts", parts).drop("rows", "train_rows"), [ZONE])
         .withColumn("part", F.explode(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int"))))
-        .repartition(tasks, ZONE, "part")
-        .groupBy(ZONE, "part")
+        .withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .groupBy("task", ZONE, "part")
         .applyInArrow(grow_part, schema)
     )
 
