@@ -117,7 +117,27 @@ def test_the_lateness_is_a_setting(feed):
 def test_the_profile_tells_which_lateness_would_lose_no_point(spark, feed):
     feed.land(MARCH + APRIL + MAY)
     profile = closing.feed_lateness(spark, str(feed.root))
-    assert sorted(profile.collect()) == [(1, "load", 13, 3, 4), (2, "wind", 1, 0, 0)]
+    assert sorted(profile.collect()) == [
+        (1, "load", 13, 3, 4, 0, 9 * 24 + 2),
+        (2, "wind", 1, 0, 0, 0, 9 * 24 + 4),
+    ]
+
+
+def test_a_stamp_too_far_after_its_pull_is_set_aside_and_closes_no_hour(spark, feed):
+    # Made up for the test: a point whose year is wrong. The wind point is exactly at the limit.
+    stray = (3, "solar", at("2042-03-10"), 1.0, None, at("2024-03-01"), 9, 1)
+    limits = StreamSettings(max_lead_hours=9 * 24 + 4)
+    feed.land(MARCH + APRIL + MAY + 2 * [stray])
+
+    assert feed.catch_up(settings=Settings(stream=limits)) == EXPECTED
+    assert feed.held_stamps() == [clock("04:00"), clock("06:59")]
+    assert HourCloser(Workspace(spark, feed.folder), limits).premature_points().collect() == [stray]
+
+    def losses(**options) -> tuple:
+        profile = closing.feed_lateness(spark, str(feed.root), **options)
+        return profile.groupBy().sum("late_points", "premature_points").first()
+
+    assert (losses(), losses(settings=Settings(stream=limits))) == ((7, 0), (3, 1))
 
 
 def test_corrections_say_what_late_points_would_change_and_leave_the_hours_alone(spark, feed):

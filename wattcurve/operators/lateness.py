@@ -20,6 +20,15 @@ def with_round(points: DataFrame) -> DataFrame:
     return points.withColumn(ROUND, F.trunc(F.to_date("pulled_at"), "month"))
 
 
+def _lead_hours() -> Column:
+    return hour_number(STAMP) - hour_number("pulled_at")
+
+
+def is_premature(max_lead_hours: int | None) -> Column:
+    """Whether a point's hour lies too far after that of its pull to be believed, if any does."""
+    return F.lit(False) if max_lead_hours is None else _lead_hours() > max_lead_hours
+
+
 def hours_behind(points: DataFrame, reached: int) -> tuple[Column, int]:
     """How many hours each point's lies before the latest of earlier rounds, and the latest of all.
 
@@ -35,18 +44,27 @@ def hours_behind(points: DataFrame, reached: int) -> tuple[Column, int]:
     return latest_before[F.col(ROUND)] - hour_number(STAMP), after_all
 
 
-def lateness_profile(points: DataFrame, lateness_hours: int) -> DataFrame:
-    """Per series: its points, how many this lateness loses, and the least that would lose none."""
-    points = with_round(points)
-    behind, _ = hours_behind(points, lateness_hours)
+def lateness_profile(
+    points: DataFrame, lateness_hours: int, max_lead_hours: int | None = None
+) -> DataFrame:
+    """Per series: its points, how many each limit loses, and the least one that would lose none.
+
+    A premature point is never late, and makes no other point late.
+    """
+    points, premature = with_round(points), is_premature(max_lead_hours)
+    behind, _ = hours_behind(points.where(~premature), lateness_hours)
+    marks = {"behind": F.when(~premature, behind), "lead": _lead_hours(), "premature": premature}
     return (
-        points.select(*SERIES_KEY, "request_id", "point_no", behind.alias("behind"))
+        points.withColumns(marks)
+        .select(*SERIES_KEY, "request_id", "point_no", *marks)
         .distinct()
         .groupBy(SERIES_KEY)
         .agg(
             F.count("*").alias("points"),
             F.count_if(F.col("behind") > lateness_hours).alias("late_points"),
             F.greatest(F.max("behind"), F.lit(0)).alias("needed_lateness_hours"),
+            F.count_if("premature").alias("premature_points"),
+            F.greatest(F.max("lead"), F.lit(0)).alias("needed_lead_hours"),
         )
     )
 

@@ -69,12 +69,14 @@ class StreamSettings:
     """Pace of the streaming jobs. Without ``poll_interval`` they stop once they have caught up.
 
     Where hours are published for good, they stay open for ``lateness_hours`` after their end. The
-    first run fixes the ``state_partitions`` that hold the open ones; by default, one per core.
+    first run fixes the ``state_partitions`` that hold the open ones; by default, one per core. A
+    point for an hour over ``max_lead_hours`` after that of its pull is set aside and closes none.
     """
 
     files_per_batch: int | None = None
     poll_interval: str | None = None
     lateness_hours: int = 2
+    max_lead_hours: int | None = None
     state_partitions: int | None = None
 
 

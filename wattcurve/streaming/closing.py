@@ -6,6 +6,9 @@ mean is appended to a file sink and its state is dropped, so state is held only
 Spark moves a watermark between micro-batches, and silently drops what falls behind it. So arrivals
 pass a gate first. It sets those late points aside, and lets the others through in rounds, one per
 month in which they were pulled. A long backlog thus closes hours as it would have when it was new.
+
+A watermark never moves back, so one wrong stamp far in the future would make all later points late.
+Given ``max_lead_hours``, the gate sets such premature points aside as well.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from wattcurve.streaming.upkeep import Upkeep, run_to_end
 logger = logging.getLogger(__name__)
 
 HOURS, LATE_POINTS, STATE = "hours", "late_points", "closing_checkpoint"
-CORRECTIONS = "corrections"
+PREMATURE_POINTS, CORRECTIONS = "premature_points", "corrections"
 _STREAM, _ARRIVALS, _WAITING, _ROUNDS = "closed_hours", "arrivals", "waiting", "rounds"
 _POINTS = tables.SCHEMAS["feed_points"]
 
@@ -60,6 +63,7 @@ class HourCloser:
 
     def __init__(self, folder: Workspace, settings: StreamSettings) -> None:
         self._folder, self._lateness_hours = folder, settings.lateness_hours
+        self._max_lead_hours = settings.max_lead_hours
         partitions = settings.state_partitions or folder.spark.sparkContext.defaultParallelism
         self._spark = session_with(folder.spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
@@ -85,6 +89,10 @@ class HourCloser:
         """The points whose hour had closed before their round, each once."""
         return self._written(LATE_POINTS, _POINTS).distinct()
 
+    def premature_points(self) -> DataFrame:
+        """The points that were stamped too far after their pull, each once."""
+        return self._written(PREMATURE_POINTS, _POINTS).distinct()
+
     def timely_points(self) -> DataFrame:
         """The points that were let through to the stream, with their repeats."""
         if not filesystem.exists(self._spark, self._folder.path(_ROUNDS)):
@@ -100,11 +108,21 @@ class HourCloser:
         is_there = filesystem.exists(self._spark, self._folder.path(name))
         return self._folder.load(name, schema).select(nothing.columns) if is_there else nothing
 
+    def _believable(self, points: DataFrame, arrival: int) -> DataFrame:
+        """Write the premature points, and return the others."""
+        if self._max_lead_hours is None:
+            return points
+        is_premature = lateness.is_premature(self._max_lead_hours)
+        name = f"{PREMATURE_POINTS}/arrival={arrival}"
+        if not self._folder.save(name, points.where(is_premature)).isEmpty():
+            logger.warning("Points are stamped too far ahead: see %s", self._folder.path(name))
+        return points.where(~is_premature)
+
     def _sort_out(self, points: DataFrame, arrival: int) -> None:
         """Write the late points and each round's timely ones, and note how far they all reach."""
         # A watermark starts at hour number 0, as if the feed had reached the lateness after it.
         earlier = self._folder.note(f"{_ARRIVALS}/{arrival - 1}")
-        points = with_round(points)
+        points = with_round(self._believable(points, arrival))
         behind, reached = hours_behind(points, earlier.get("latest_hour", self._lateness_hours))
         is_late = behind > self._lateness_hours
         late, timely = points.where(is_late).drop(ROUND), points.where(~is_late)
@@ -170,8 +188,9 @@ def closed_hour_corrections(spark: SparkSession, data_dir: str, **options) -> Da
 def feed_lateness(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Show how many landed points would come after their hour has closed, and how long to wait.
 
-    Published hours cannot be taken back, so this is for choosing ``lateness_hours`` beforehand.
+    Published hours cannot be taken back, so this is for choosing ``lateness_hours`` and
+    ``max_lead_hours`` beforehand.
     """
     run = Run(spark, data_dir, **options)
-    points = of_series(run.table("feed_points"), FUNDAMENTALS)
-    return lateness.lateness_profile(points, run.settings.stream.lateness_hours)
+    points, limits = of_series(run.table("feed_points"), FUNDAMENTALS), run.settings.stream
+    return lateness.lateness_profile(points, limits.lateness_hours, limits.max_lead_hours)

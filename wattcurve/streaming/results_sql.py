@@ -29,7 +29,10 @@ arrived AS (
 FEED_LATENESS = f"""{_ROUNDS}
 SELECT zone_id, series, count(*) AS points,
     count(*) FILTER (hour_end <= before_round) AS late_points,
-    greatest(max(date_diff('hour', hour_end, before_round)) + 3, 0) AS needed_lateness_hours
+    greatest(max(date_diff('hour', hour_end, before_round)) + 3, 0) AS needed_lateness_hours,
+    0 AS premature_points,
+    greatest(max(date_diff('hour', date_trunc('hour', pulled_at), hour_end)) - 1, 0)
+        AS needed_lead_hours
 FROM arrived JOIN watermarks USING (pull_month) GROUP BY ALL
 """
 
