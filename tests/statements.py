@@ -21,6 +21,7 @@ STATEMENTS = {
     "localize_responses": ingestion_sql.LOCALIZED_RESPONSES,
     "maintain_monthly_store": ingestion_sql.SYNCED_MONTHS,
     "backfill_monthly_store": ingestion_sql.BACKFILLED_MONTHS,
+    "repair_monthly_store": ingestion_sql.SOUND_MONTHS,
     "merge_pull_chunks": ingestion_sql.MERGED_PULL_CHUNKS,
     "missing_windows": ingestion_sql.MISSING_WINDOWS,
     "replay_price_syncs": ingestion_sql.REPLAYED_PRICES,

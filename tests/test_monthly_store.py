@@ -15,13 +15,19 @@ from tests.helpers import (
     query,
     records,
     write_tables,
+    written_json,
     zone,
 )
 from tests.test_ingestion import landed
 from tests.test_plans import scans
 from wattcurve.operators import sync
 from wattcurve.plans import ingestion_sql
-from wattcurve.plans.monthly import backfill_monthly_store, maintain_monthly_store, monthly_store
+from wattcurve.plans.monthly import (
+    backfill_monthly_store,
+    maintain_monthly_store,
+    monthly_store,
+    repair_monthly_store,
+)
 from wattcurve.plans.shared_sql import SHARED
 from wattcurve.run import Run
 from wattcurve.sources.monthly_store import MonthlyStore
@@ -63,6 +69,12 @@ def files_of(root, month: date) -> dict:
     return {file: file.stat().st_mtime_ns for file in files}
 
 
+def add_file(root, month: date, rows: list[tuple]) -> None:
+    """Write into the store as another tool might, without telling its index."""
+    file = root / f"store/monthly/rows/{MONTH}={month}/added.parquet"
+    pq.write_table(arrow_table("hourly_series", rows), file)
+
+
 def values(rows) -> list:
     return [row["value"] for row in records(rows, "zone_id", "series", STAMP)]
 
@@ -102,6 +114,43 @@ def test_a_backfill_rewrites_only_the_months_in_which_a_value_differs(spark, job
     assert files_of(tmp_path, JAN) == january and backfill().isEmpty()
 
 
+def test_a_repair_rewrites_the_damaged_months_so_that_a_sync_can_refill_them(
+    spark, job, store, tmp_path
+):
+    job(feed_points=POINTS)
+    january = files_of(tmp_path, JAN)
+    for file in tmp_path.glob(f"store/monthly/rows/{MONTH}={MAR}/part-*"):
+        file.unlink()
+    copy, misfiled = hourly("load", [5.0], "2024-02-01"), hourly("wind", [6.0], "2024-03-31 23:00")
+    add_file(tmp_path, FEB, copy + misfiled + hourly("solar", [8.0], "2024-02-02"))
+    repair = partial(repair_monthly_store, spark, f"{tmp_path}/data", output_dir=tmp_path)
+
+    assert sorted(repair().drop("zone_id").collect()) == [
+        ("da_prices", JAN, 1, 1, 0, 0, "OK"),
+        ("da_prices", FEB, 2, 2, 0, 0, "OK"),
+        ("da_prices", MAR, 1, 0, 0, 0, "LOST"),
+        ("load", FEB, 1, 2, 1, 0, "REPEATED"),
+        ("solar", FEB, 0, 1, 0, 0, "UNINDEXED"),
+        ("wind", FEB, 0, 1, 0, 1, "MISFILED"),
+        ("wind", MAR, 1, 0, 0, 0, "LOST"),
+    ]
+    assert {row["status"] for row in repair().collect()} == {"OK"}
+    assert values(store.rows([MAR])) == [6.0] and files_of(tmp_path, JAN) == january
+
+    job(feed_points=POINTS)
+    assert values(store.rows()) == [2.0, None, 3.0, 4.0, 5.0, 8.0, 6.0]
+
+
+def test_a_repair_never_chooses_between_two_values(spark, job, store, tmp_path):
+    job()
+    add_file(tmp_path, FEB, hourly("load", [50.0], "2024-02-01"))
+    with pytest.raises(Exception, match="Repeated UTC stamp"):
+        repair_monthly_store(spark, f"{tmp_path}/data", output_dir=tmp_path)
+    [fault] = written_json(tmp_path / "reports/damaged_store_months")
+    assert (fault["series"], fault["status"]) == ("load", "REPEATED")
+    assert sorted(values(store.rows().where("series = 'load'"))) == [5.0, 50.0]
+
+
 def test_a_zone_that_is_listed_later_is_taken_over(job, store):
     job(feed_points=POINTS)
     job(market_zones=[*ZONES, zone(2)])

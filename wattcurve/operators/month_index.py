@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.names import MONTH, SERIES_KEY, VALUE
+from wattcurve.names import MONTH, SERIES_KEY, STAMP, VALUE
 
 
 def overhanging(index: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -49,3 +49,36 @@ def revisions(changed: DataFrame) -> DataFrame:
         F.count_if(F.col("merge_action") == "REPLACED").alias("revised_rows"),
         F.max(F.abs(F.col(VALUE) - F.col("previous_value"))).alias("largest_revision"),
     )
+
+
+def audit(index: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per series and month: what the index says, what the rows are, and whether the two agree.
+
+    The status is the first that applies: MISFILED (it holds rows of another month), REPEATED (a
+    stamp is there twice), LOST (fewer rows than indexed), UNINDEXED (more, or another first or
+    latest stamp), OK. Values are not compared, since the index has none.
+    """
+    key, copies = [*SERIES_KEY, MONTH], F.col("count")
+    is_misfiled = F.trunc(F.to_date(STAMP), "month") != F.col(MONTH)
+    found = (
+        rows.groupBy(*key, STAMP)
+        .count()
+        .groupBy(key)
+        .agg(
+            F.sum(copies).alias("found_rows"),
+            F.sum(copies - 1).alias("repeated_rows"),
+            F.sum(F.when(is_misfiled, copies)).alias("misfiled_rows"),
+            F.array(F.min(STAMP), F.max(STAMP)).alias("ends"),
+        )
+    )
+    totals = ["indexed_rows", "found_rows", "repeated_rows", "misfiled_rows"]
+    surplus = F.col("found_rows") - F.col("indexed_rows")
+    status = (
+        F.when(F.col("misfiled_rows") > 0, "MISFILED")
+        .when(F.col("repeated_rows") > 0, "REPEATED")
+        .when(surplus < 0, "LOST")
+        .when((surplus > 0) | (F.col("ends") != F.array("first_utc", "latest_utc")), "UNINDEXED")
+        .otherwise("OK")
+    )
+    both = index.withColumnRenamed("stored_rows", "indexed_rows").join(found, key, "full")
+    return both.fillna(0, totals).select(*key, *totals, status.alias("status"))

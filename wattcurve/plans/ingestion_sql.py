@@ -276,3 +276,12 @@ FROM valued WHERE delivery_start_utc IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY zone_id, series, delivery_start_utc ORDER BY file_id DESC, row_no DESC) = 1
 """
+
+SOUND_MONTHS = """
+SELECT *, indexed_rows AS found_rows, 0 AS repeated_rows, 0 AS misfiled_rows, 'OK' AS status
+FROM (
+    SELECT zone_id, series, date_trunc('month', delivery_start_utc)::DATE AS delivery_month,
+        count(DISTINCT delivery_start_utc) AS indexed_rows
+    FROM hourly_series SEMI JOIN market_zones USING (zone_id)
+    WHERE series IN ('da_prices', 'load', 'wind', 'solar') GROUP BY ALL)
+"""

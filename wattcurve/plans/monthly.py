@@ -19,6 +19,7 @@ STORE = "store/monthly"
 TAKEN_OVER = f"{STORE}/taken_over"
 LAST_SYNC = f"{STORE}/last_sync"
 LAST_BACKFILL = f"{STORE}/last_backfill"
+LAST_AUDIT = f"{STORE}/last_audit"
 
 
 def monthly_store(run: Run) -> MonthlyStore:
@@ -88,3 +89,21 @@ def backfill_monthly_store(spark: SparkSession, data_dir: str, **options) -> Dat
     changed = save(f"{LAST_BACKFILL}/changed", with_month(sync.real_changes(actions), STAMP))
     store.put(changed.select(landed.columns))
     return month_index.revisions(changed)
+
+
+def repair_monthly_store(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Check the store's files against its index, and rewrite the months in which they disagree.
+
+    A sync trusts the index, so it would never notice a file that was lost, restored or added by
+    another tool. Misfiled rows go to their own month, copies are merged, and the index is rebuilt,
+    so the next sync and backfill bring back what was lost. The result is the state before that.
+    Two different values for one stamp fail the job after its report, and change nothing.
+    """
+    run = Run(spark, data_dir, **options)
+    store = _ready_store(run)
+    audit = run.workspace.save(LAST_AUDIT, month_index.audit(store.index(), store.rows()))
+    faults = run.workspace.report("damaged_store_months", audit.where(F.col("status") != "OK"))
+    if damaged := months_of(faults):
+        months = sorted({*damaged, *months_of(with_month(store.rows(damaged), STAMP))})
+        store.rewrite(months, with_month(store.rows(months), STAMP).distinct())
+    return audit
