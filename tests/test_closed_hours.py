@@ -114,6 +114,26 @@ def test_the_lateness_is_a_setting(feed):
     assert [row[2:] for row in hours] == [(clock("00:00"), 3.0, 1, 0), (clock("01:00"), 3.0, 2, 0)]
 
 
+def test_a_longer_lateness_reopens_no_hour_and_loses_no_point(feed):
+    feed.land(MARCH)
+    feed.catch_up()
+    feed.land(APRIL)
+    hours = feed.catch_up(settings=Settings(stream=StreamSettings(lateness_hours=4)))
+    assert hours == EXPECTED[:2]
+    assert feed.held_stamps() == [clock("02:00"), clock("02:15"), clock("04:00")]
+
+
+def test_a_shorter_lateness_makes_no_point_late_for_an_hour_that_is_still_open(feed):
+    feed.land(MARCH)
+    assert feed.catch_up(settings=Settings(stream=StreamSettings(lateness_hours=4))) == []
+    feed.land(APRIL + MAY)
+    assert feed.catch_up() == [
+        (1, "load", clock("00:00"), 3.0, 1, 0),
+        (1, "load", clock("01:00"), 3.0, 2, 0),
+        *EXPECTED[2:],
+    ]
+
+
 def test_the_profile_tells_which_lateness_would_lose_no_point(spark, feed):
     feed.land(MARCH + APRIL + MAY)
     profile = closing.feed_lateness(spark, str(feed.root))

@@ -119,11 +119,13 @@ class HourCloser:
         return points.where(~is_premature)
 
     def _sort_out(self, points: DataFrame, arrival: int) -> None:
-        """Write the late points and each round's timely ones, and note how far they all reach."""
-        # A watermark starts at hour number 0, as if the feed had reached the lateness after it.
-        earlier = self._folder.note(f"{_ARRIVALS}/{arrival - 1}")
+        """Write the late points and each round's timely ones, and note the first hour left open.
+
+        Like Spark's watermark, that hour starts at number 0, and stays if the lateness is changed.
+        """
+        first_open = self._folder.note(f"{_ARRIVALS}/{arrival - 1}").get("first_open_hour", 0)
         points = with_round(self._believable(points, arrival))
-        behind, reached = hours_behind(points, earlier.get("latest_hour", self._lateness_hours))
+        behind, reached = hours_behind(points, first_open + self._lateness_hours)
         is_late = behind > self._lateness_hours
         late, timely = points.where(is_late).drop(ROUND), points.where(~is_late)
         by_round = overwriting(timely, "parquet").partitionBy(ROUND)
@@ -132,7 +134,8 @@ class HourCloser:
             lambda: self._folder.save(f"{LATE_POINTS}/arrival={arrival}", late),
             lambda: by_round.save(self._folder.path(f"{_WAITING}/{arrival}")),
         )
-        self._folder.save_note(f"{_ARRIVALS}/{arrival}", latest_hour=reached)
+        first_open = reached - self._lateness_hours
+        self._folder.save_note(f"{_ARRIVALS}/{arrival}", first_open_hour=first_open)
 
     def _catch_up(self, is_last: bool) -> None:
         """Take the released files as one micro-batch.
