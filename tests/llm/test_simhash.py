@@ -53,6 +53,23 @@ def test_groups_equal_those_of_all_pairs(spark, no_broadcasts, tile_rows):
     assert [row["component_id"] for row in rows] == groups_by_brute_force(values, 4)
 
 
+def test_a_crowded_cell_is_dealt_out_again_without_losing_a_close_pair(spark):
+    # All meet in the cell of one mask, whose 125 slices would copy each of them 124 times.
+    draw = random.Random(4)
+    fixed = simhash.cell_masks(4, 0)[0] % 2**64
+    values = [draw.getrandbits(64) & ~fixed for _ in range(2_000)]
+    values += [flipped(value, draw, 4) & ~fixed for value in values]
+    values = np.unique(np.array(values, np.uint64))
+    table = small_table(spark, zip(values.view(np.int64).tolist()), "fingerprint long")
+    found = simhash.tiled(table, 4, tile_rows=64).toPandas()
+
+    assert len(found) <= 20 * len(values) and found["tile"].value_counts().max() <= 64
+    tiles_of = found.groupby(found["fingerprint"].to_numpy().view(np.uint64))["tile"].agg(set)
+    close = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    assert len(close) > 1_900
+    assert all(tiles_of.iloc[left] & tiles_of.iloc[right] for left, right in close)
+
+
 def test_the_pivot_table_loses_no_pair_and_discards_nearly_all_strangers():
     values = np.unique(np.array(clustered_fingerprints(), np.uint64))
     pairs = simhash.close_pairs(np.zeros(len(values), int), values, 4)

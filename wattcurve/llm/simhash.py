@@ -7,12 +7,14 @@ and the survivors are verified on the fingerprints themselves.
 
 No task could hold the table of a whole corpus, so distinct fingerprints are first dealt into
 cells in such a way that any close pair shares one. Crowded cells are cut into tiles of bounded
-size. A task returns only enough links to connect what it found, never all its pairs.
+size. Where that would take many, a cell is first dealt out again, by the bits in which its
+fingerprints differ. A task returns only enough links to connect what it found, never all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count, repeat
 
 import numpy as np
@@ -32,6 +34,8 @@ SEED = 42
 PIVOTS = 32
 # How many unrelated fingerprints may share a cell on average.
 _CELL_LOAD = 32
+# Tiling copies a fingerprint once for every other slice of its cell.
+_MOST_SLICES = 16
 
 
 def near_duplicates(
@@ -132,23 +136,56 @@ def cell_masks(max_bits: int, size: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(distinct: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
-    """Each fingerprint in its cells. A crowded cell gives one tile per two of its slices."""
+def tiled(distinct: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+    """Each distinct ``fingerprint`` in every ``tile`` in which it may meet a close one."""
     masks = F.lit(cell_masks(max_bits, distinct.count())).cast("array<long>")
-    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    cells = distinct.select("fingerprint", F.explode(masks).alias("mask"))
-    cells = cells.select("fingerprint", cell.alias("cell"))
+    cells, levels = _dealt(distinct.withColumns({"cell": F.lit(0), "masks": masks})), []
+    while True:
+        crowded = stored(_crowded(cells, max_bits, tile_rows), "crowded-cells")
+        marked = attach(cells, crowded, ["cell"], "fingerprint", "left")
+        levels.append(_sliced(marked.where(F.isnull("masks"))))
+        if crowded.where(F.isnotnull("masks")).isEmpty():
+            return reduce(DataFrame.union, levels)
+        cells = stored(_dealt(marked), "finer-cells")
 
-    crowded = cells.groupBy("cell").count().where(F.col("count") > tile_rows)
-    crowded = crowded.select("cell", F.ceil(2 * F.col("count") / tile_rows).alias("slices"))
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Each fingerprint in a part of its ``cell`` for each of its ``masks``, if it has any."""
+    part = F.xxhash64("cell", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    masked = rows.select("fingerprint", "cell", F.explode("masks").alias("mask"))
+    return masked.select("fingerprint", part.alias("cell"))
+
+
+def _crowded(cells: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
+    """The cells that outgrow a tile, with their ``slices`` and, if those are many, new ``masks``.
+
+    The bits that vary in a cell are shared out among one mask more than ``max_bits``, so a close
+    pair agrees on one of them. Fewer bits vary in each part, so the dealing comes to an end.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    sizes = cells.groupBy("cell").agg(F.count("*").alias("rows"), varying.alias("varying"))
+    single_bits = F.lit(np.int64(1) << np.arange(BITS))
+    open_bits = F.filter(single_bits, lambda bit: bit.bitwiseAND(F.col("varying")) != 0)
+
+    def mask(number: int) -> Column:
+        share = F.filter(open_bits, lambda _, place: place % (max_bits + 1) == number)
+        return F.aggregate(share, F.lit(0).cast("long"), lambda so_far, bit: so_far.bitwiseOR(bit))
+
+    slices = F.ceil(2 * F.col("rows") / tile_rows)
+    is_dealt_again = (slices > _MOST_SLICES) & (F.bit_count("varying") > max_bits)
+    masks = F.when(is_dealt_again, F.array(*map(mask, range(max_bits + 1))))
+    crowded = sizes.where(F.col("rows") > tile_rows)
+    return crowded.select("cell", slices.alias("slices"), masks.alias("masks"))
+
+
+def _sliced(cells: DataFrame) -> DataFrame:
+    """A cell without ``slices`` is one tile, and any other gives a tile per two of its slices."""
     own = F.pmod(F.xxhash64("fingerprint"), F.col("slices"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), own)
     tiles = F.transform(
         others, lambda other: F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
     )
-    return attach(cells, stored(crowded, "crowded-cells"), ["cell"], "fingerprint", "left").select(
-        F.explode(F.coalesce(tiles, F.array("cell"))).alias("tile"), "fingerprint"
-    )
+    return cells.select(F.explode(F.coalesce(tiles, F.array("cell"))).alias("tile"), "fingerprint")
 
 
 def _links(distinct: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
@@ -161,7 +198,7 @@ def _links(distinct: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:
             yield pa.record_batch({"left": values[linked], "right": values[roots[linked]]})
 
     return (
-        _tiles(distinct, max_bits, tile_rows)
+        tiled(distinct, max_bits, tile_rows)
         .repartition(task_count(distinct.sparkSession), "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(link, "left long, right long")
