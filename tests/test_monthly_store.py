@@ -4,6 +4,7 @@ import re
 from datetime import date
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -30,6 +31,7 @@ from wattcurve.plans.monthly import (
 )
 from wattcurve.plans.shared_sql import SHARED
 from wattcurve.run import Run
+from wattcurve.sources import market_data
 from wattcurve.sources.monthly_store import MonthlyStore
 
 STAMP, MONTH = "delivery_start_utc", "delivery_month"
@@ -101,6 +103,26 @@ def test_a_sync_rewrites_only_the_months_that_change(job, tmp_path):
     assert {month: files_of(tmp_path, month) for month in before} == after
 
 
+def test_each_pull_asks_only_for_what_the_index_lacks(spark, store, tmp_path):
+    # Made up for the test: a source that knows one price in February and one in March.
+    prices = {at("2024-02-29 22:00"): 9.0, at("2024-03-20"): 4.0}
+
+    def source(chunk):
+        asked = [stamp for stamp in prices if chunk.start <= stamp < chunk.end]
+        points = [{STAMP: stamp, "value": prices[stamp]} for stamp in asked]
+        known = points if chunk.series == "da_prices" else []
+        return pa.Table.from_pylist(known, market_data.POINTS)
+
+    january = hourly("da_prices", [2.0], "2024-01-31 23:00")
+    data = write_tables(tmp_path / "data", market_zones=ZONES, hourly_series=january)
+    for _ in range(2):
+        maintain_monthly_store(spark, data, source, output_dir=tmp_path)
+
+    assert values(store.rows()) == [2.0, 9.0, 4.0]
+    log = Run(spark, data, tmp_path).landed("fetch_log").where("status = 'OK'")
+    assert [row["chunk_start"] for row in records(log, "request_id")] == [FEB, MAR, MAR]
+
+
 def test_a_backfill_rewrites_only_the_months_in_which_a_value_differs(spark, job, store, tmp_path):
     repeated, hole = hourly("da_prices", [2.0]), hourly("wind", [8.0], "2024-03-05")
     job(feed_points=POINTS + landed(repeated + hole, 2))

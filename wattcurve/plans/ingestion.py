@@ -51,7 +51,12 @@ def _saved_windows(run: Run) -> DataFrame:
 
 def run_fetch_stage(run: Run, source: market_data.Source) -> DataFrame:
     """Request every missing window and land the answers; return the log of the attempts."""
-    plan = with_settings(requests.request_plan(_windows(run), run.zones), run.zones, "area_code")
+    return fetch_windows(run, _windows(run), source)
+
+
+def fetch_windows(run: Run, windows: DataFrame, source: market_data.Source) -> DataFrame:
+    """Like :func:`run_fetch_stage`, for the windows that another store is missing."""
+    plan = with_settings(requests.request_plan(windows, run.zones), run.zones, "area_code")
     first_id = tables.next_id(run.landed("fetch_log", missing_ok=True), "request_id", "pull_id")
     attempts = fetching.send_requests(plan, source, run.settings.feed, first_id)
     attempts = run.workspace.save_bulky("ingestion/last_pull", attempts)

@@ -12,6 +12,7 @@ from wattcurve.operators.panel import of_series, of_zones, with_month
 from wattcurve.plans import ingestion
 from wattcurve.run import Run
 from wattcurve.session import run_together
+from wattcurve.sources import market_data
 from wattcurve.sources.monthly_store import MonthlyStore, months_of
 from wattcurve.sources.workspace import Workspace
 
@@ -41,11 +42,14 @@ def _ready_store(run: Run) -> MonthlyStore:
     return store
 
 
-def maintain_monthly_store(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def maintain_monthly_store(
+    spark: SparkSession, data_dir: str, source: market_data.Source | None = None, **options
+) -> DataFrame:
     """Sync the store by month, rewriting only the months that change, and list what each holds.
 
     The index tells both the missing windows and the months that a sync has to cut to their range,
-    so no other month is read. The result has the start of each series' next missing window.
+    so no other month is read. If a source is given or configured, these windows are requested from
+    it first. The result has the start of each series' next missing window.
     """
     run = Run(spark, data_dir, **options)
     store = _ready_store(run)
@@ -58,6 +62,8 @@ def maintain_monthly_store(spark: SparkSession, data_dir: str, **options) -> Dat
         lambda: saved("index_before", store.index()),
         lambda: saved("windows", sync.missing_windows(store.latest_stamps(), run.zones)),
     )
+    if source := source or market_data.configured_source(run.settings.feed):
+        ingestion.fetch_windows(run, windows, source)
     added = saved("added", with_month(ingestion.landed_in_windows(run, windows), STAMP))
     ranges = saved("ranges", sync.ranges_of_gaining_series(added, run.zones))
     months = months_of(added.select(MONTH).union(month_index.overhanging(before, ranges)[[MONTH]]))
