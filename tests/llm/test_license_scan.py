@@ -104,6 +104,18 @@ def test_a_notice_needs_its_key_phrases_and_most_of_the_rest(spark):
     assert labels(spark, texts) == expected
 
 
+def test_short_and_british_names_are_known_but_not_their_words_in_other_uses(spark):
+    expected = {
+        "Published under the MIT Licence.": {"mit"},
+        "GNU General Public Licence v3.0 or later": {"gpl", "gpl-3.0"},
+        "Use it under the GNU GPLv2, or the 3-clause BSD terms.": {"gpl-2.0", "bsd-3-clause"},
+        "GNU Lesser General Public License v3": {"lgpl"},
+        "Map data: Open Database License (ODbL)": {"odbl"},
+        "The server side of a business needs an open database, BSD and a driving licence.": set(),
+    }
+    assert labels(spark, list(expected)) == list(expected.values())
+
+
 def test_the_corpus_decides_which_words_are_indexed(spark):
     words = "you may freely sublicense this work".split()
     corpus = documents(spark, ["This work, this WORK!", "you may work", "you may", "freely", None])

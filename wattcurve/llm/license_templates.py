@@ -21,9 +21,17 @@ BASE_NAMES = (
 
 FURTHER_NAMES = (
     Template("agpl", "{GNU Affero General Public License}"),
+    Template("agpl", "{GNU AGPL}"),
     Template("all-rights-reserved", "{All rights reserved}"),
     Template("apache-2.0", "{Apache License, Version 2.0}"),
+    Template("apache-2.0", "{Apache 2.0 License}"),
+    Template("bsd", "{BSD License}"),
+    Template("bsd-2-clause", "{BSD 2-Clause}"),
+    Template("bsd-2-clause", "{2-Clause BSD}"),
+    Template("bsd-3-clause", "{BSD 3-Clause}"),
+    Template("bsd-3-clause", "{3-Clause BSD}"),
     Template("bsl-1.0", "{Boost Software License}"),
+    Template("busl", "{Business Source License}"),
     Template("cc-by", "{Creative Commons Attribution}"),
     Template("cc-by-nc", "{CC BY-NC}"),
     Template("cc-by-nc", "{Creative Commons Attribution-NonCommercial}"),
@@ -34,13 +42,31 @@ FURTHER_NAMES = (
     Template("cc-by-sa", "{CC BY-SA}"),
     Template("cc-by-sa", "{Creative Commons Attribution-ShareAlike}"),
     Template("cc0-1.0", "{CC0 1.0}"),
+    Template("cddl", "{Common Development and Distribution License}"),
     Template("epl", "{Eclipse Public License}"),
+    Template("eupl", "{European Union Public License}"),
     Template("gfdl", "{GNU Free Documentation License}"),
+    Template("gpl", "{GNU GPL}"),
     Template("gpl-2.0", "{GNU General Public License, version 2}"),
+    Template("gpl-2.0", "{GNU General Public License v2}"),
+    Template("gpl-2.0", "{GNU GPLv2}"),
     Template("gpl-3.0", "{GNU General Public License, version 3}"),
+    Template("gpl-3.0", "{GNU General Public License v3}"),
+    Template("gpl-3.0", "{GNU GPLv3}"),
+    Template("isc", "{ISC License}"),
+    Template("lgpl", "{GNU LGPL}"),
     Template("lgpl", "{GNU Lesser General Public License}"),
     Template("lgpl", "{GNU Library General Public License}"),
     Template("mpl", "{Mozilla Public License}"),
+    Template("odbl", "{Open Database License}"),
+    Template("ofl", "{Open Font License}"),
+    Template("sspl", "{Server Side Public License}"),
+)
+
+BRITISH_NAMES = tuple(
+    Template(label, text.replace("License", "Licence"))
+    for label, text in BASE_NAMES + FURTHER_NAMES
+    if "License" in text
 )
 
 _GPL_NOTICE = """
@@ -105,4 +131,4 @@ SPDX_TAGS = tuple(
     Template(name.lower(), f"{{SPDX-License-Identifier: {name}}}") for name in _SPDX_IDENTIFIERS
 )
 
-TEMPLATES = BASE_NAMES + FURTHER_NAMES + NOTICES + SPDX_TAGS
+TEMPLATES = BASE_NAMES + FURTHER_NAMES + BRITISH_NAMES + NOTICES + SPDX_TAGS
