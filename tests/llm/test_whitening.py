@@ -109,6 +109,21 @@ def test_unusable_vectors_are_left_out_and_other_columns_passed_on(spark):
     np.testing.assert_allclose([row["whitened"] for row in found], expected, atol=1e-12)
 
 
+@pytest.mark.parametrize(
+    "vectors",
+    [with_deviations(np.array([3.0, 2.0, 1.0])) + 1e6, [[1.0, 2.0, 3.0]] * 2, []],
+    ids=["sound", "no variance", "no rows"],
+)
+def test_a_saved_model_whitens_new_vectors_as_the_fitted_one_does(spark, tmp_path, vectors):
+    model, path = whitening.fit(table(spark, vectors), components=2), f"{tmp_path}/model"
+    model.save(spark, path)
+    loaded, later = whitening.Whitening.load(spark, path), table(spark, [[1e6, 0.1, -7.0], None])
+    assert rows_of(loaded.apply(later)) == rows_of(model.apply(later))
+    np.testing.assert_equal(vars(loaded), vars(model))
+    with pytest.raises(Exception, match="already exists"):
+        model.save(spark, path)
+
+
 def test_losing_the_cached_blocks_changes_nothing(spark, monkeypatch):
     rows = table(spark, with_deviations(np.linspace(2, 1, 20)))
     expected = whitening.fit(rows)

@@ -9,17 +9,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattcurve.llm.batches import map_pieces
 from wattcurve.llm.bidiagonal import leading_singular_vectors
 from wattcurve.models import blocks
+from wattcurve.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,9 @@ logger = logging.getLogger(__name__)
 _TASK_ENTRIES = 1 << 23
 # A deviation below this share of the vectors' length is taken for rounding.
 _NOISE = 1e-12
+_SAVED = """
+    count long, sums array<double>, total_variance double, deviations array<double>,
+    components array<array<double>>"""
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,18 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.deviations**2 / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet that any tool can read."""
+        row = tuple(np.asarray(field).tolist() for field in astuple(self))
+        small_table(spark, [row], _SAVED).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The saved model. It puts later vectors, such as search queries, in the same space."""
+        [(count, sums, variance, deviations, axes)] = spark.read.parquet(path).head(2)
+        components = np.reshape(axes, (len(deviations), len(sums)))
+        return cls(count, np.array(sums), variance, np.array(deviations), components)
+
     def apply(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
         """The rows with a usable vector, each with its ``whitened`` coordinates.
 
