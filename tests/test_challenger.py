@@ -68,3 +68,26 @@ def test_another_job_scores_with_the_saved_challenger_in_the_jvm(
     assert found.count() == (usable_frame(awkward_dir).split == "holdout").sum()
     before = set(judged.select("zone_id", STAMP, "challenger_pred").collect())
     assert before and before <= set(found.select("zone_id", STAMP, "y_pred").collect())
+
+
+def test_a_forest_of_many_rows_keeps_its_limits_however_they_are_divided(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(challenger, "MAX_ML_ROWS", 1_000)
+    monkeypatch.setattr(challenger.RandomForestRegressor, "_fit", None)
+    rows = in_spark(spark, market())
+    train, holdout = rows.where("split = 'train'"), rows.where("split = 'holdout'")
+    fitted = challenger.fit(train, FEW_TREES)
+    fitted.save(str(tmp_path / "pipeline"))
+
+    expected = forecasts(fitted, holdout)
+    assert sum(abs(target - forecast) for target, forecast in expected) < 3 * len(expected)
+    assert forecasts(PipelineModel.load(str(tmp_path / "pipeline")), holdout) == expected
+    monkeypatch.setattr(challenger.blocks, "MIN_TASK_ROWS", 400)
+    assert forecasts(challenger.fit(train.repartition(7), FEW_TREES), holdout) == expected
+
+    assert [tree.depth for tree in fitted.stages[1].trees] == [5] * 8
+    nodes = spark.read.parquet(f"{tmp_path}/pipeline/stages/1_*/data").select("nodeData.*")
+    assert nodes.where(f"rawCount < {FEW_TREES.min_leaf_rows}").isEmpty()
+    samples = [node.rawCount for node in nodes.where("id = 0").collect()]
+    assert len(set(samples)) > 1 and samples == pytest.approx([1_500] * 8, rel=0.1)

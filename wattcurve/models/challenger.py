@@ -2,6 +2,8 @@
 
 The pipeline assembles its own inputs and bounds its own forecasts, so whoever loads it needs only
 feature rows. It runs in the JVM where the rows are: scoring takes no shuffle and no Python worker.
+
+Over many rows, :mod:`bagging` grows the trees: by the same method, but with draws of its own.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.models import blocks
+from wattcurve.models import bagging, blocks, ml_export
 from wattcurve.names import PREDICTION, TARGET, ZONE
 from wattcurve.operators.features import FEATURE_KEY, MODEL_INPUTS
 from wattcurve.operators.metrics import mae, miss
@@ -23,6 +25,10 @@ CURRENT, CHALLENGER = "current_pred", "challenger_pred"
 _VECTOR, _TREE_MEAN = "input_vector", "tree_mean"
 # Histograms that a task fills in one pass. Spark's 256 MB keep the garbage collector busy.
 _HISTOGRAM_MB = 48
+# The most rows that are left to Spark ML's learner.
+MAX_ML_ROWS = 131_072
+# Bagging has a histogram for every possible node, which deeper trees have too many of.
+_BAGGED_DEPTHS = range(1, 11)
 
 
 def fit(train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
@@ -47,6 +53,9 @@ def fit(train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
     bounded = f"least(greatest({_TREE_MEAN}, {lowest!r}D), {highest!r}D)"
     outputs = f"SELECT *, {bounded} AS {PREDICTION}, {count}L AS train_rows FROM __THIS__"
 
+    if count > MAX_ML_ROWS and settings.max_depth in _BAGGED_DEPTHS:
+        grown = ml_export.forest_model(train.sparkSession, bagging.grow(train, settings), trees)
+        return PipelineModel([assembler, grown, SQLTransformer(statement=outputs)])
     tasks = blocks.tasks_for(train.sparkSession, count, blocks.MAX_TASK_ROWS)
     dealt = train.repartition(tasks, *FEATURE_KEY).sortWithinPartitions(FEATURE_KEY)
     return Pipeline(stages=[assembler, trees, SQLTransformer(statement=outputs)]).fit(dealt)
