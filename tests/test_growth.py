@@ -38,3 +38,11 @@ def test_the_compared_forest_learns_from_all_of_many_rows(spark, beyond_spark_ml
     figures = predict(rows).selectExpr("min(train_rows)", "avg(abs(target - y_pred))")
     train_rows, error = figures.first()
     assert train_rows == 1_500 and error < 4
+
+
+def test_a_saved_challenger_of_many_rows_scores_every_hour(spark, awkward_dir, beyond_spark_ml):
+    found = challenge.predict_with_challenger(spark, awkward_dir, settings=FEW_TREES).toPandas()
+    usable = usable_frame(awkward_dir)
+    train = usable.target[usable.split == "train"]
+    assert len(found) == (usable.split == "holdout").sum()
+    assert found.y_pred.between(train.min(), train.max()).all()
