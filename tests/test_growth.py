@@ -46,3 +46,36 @@ def test_a_saved_challenger_of_many_rows_scores_every_hour(spark, awkward_dir, b
     train = usable.target[usable.split == "train"]
     assert len(found) == (usable.split == "holdout").sum()
     assert found.y_pred.between(train.min(), train.max()).all()
+
+
+@pytest.fixture
+def reported(spark, tmp_path) -> Run:
+    """A run that has written nothing but a report for each of its many zones."""
+    for number in range(ZONES):
+        (folder := tmp_path / quality.REPORTS / f"zone_id={number}").mkdir(parents=True)
+        (folder / "part-0.txt").write_text("All is well.\n")
+    (tmp_path / quality.REPORTS / filesystem.SUCCESS_MARKER).touch()
+    data = write_tables(tmp_path / "data", market_zones=list(map(zone, range(ZONES))))
+    return Run(spark, data, tmp_path)
+
+
+def with_most_tasks(run: Run, action) -> tuple:
+    """The action's result, and the number of tasks in its widest stage."""
+    context = run.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", run.data_dir)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(run.data_dir))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return result, max(stage.numTasks for stage in stages if stage)
+
+
+def test_finding_a_first_row_lists_no_other_zone(reported):
+    has_rows = partial(reported.workspace.has_rows, quality.REPORTS, "text")
+    assert with_most_tasks(reported, has_rows) == (True, 1)
+    open(reported.workspace.path(f"{quality.REPORTS}/zone_id=0/part-0.txt"), "w").close()
+    assert has_rows()
