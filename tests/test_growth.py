@@ -79,3 +79,9 @@ def test_finding_a_first_row_lists_no_other_zone(reported):
     assert with_most_tasks(reported, has_rows) == (True, 1)
     open(reported.workspace.path(f"{quality.REPORTS}/zone_id=0/part-0.txt"), "w").close()
     assert has_rows()
+
+
+def test_outputs_are_checked_without_a_task_per_zone(reported):
+    statuses, tasks = with_most_tasks(reported, partial(acceptance.output_statuses, reported))
+    assert statuses.where("status = 'OK'").count() == ZONES
+    assert tasks < ZONES

@@ -18,7 +18,7 @@ from wattcurve.plans import commentary, curve, modelling, quality
 from wattcurve.plans.archive import written_documents
 from wattcurve.plans.features import feature_table
 from wattcurve.run import Run
-from wattcurve.session import run_together, stored
+from wattcurve.session import run_together, session_with, stored, task_count
 from wattcurve.sources import submission
 from wattcurve.sources.workspace import READ_ERRORS
 
@@ -119,9 +119,18 @@ def _tally(run: Run, name: str, read: Reader) -> DataFrame:
     return tally.withColumn(OUTPUT, F.lit(name))
 
 
+def _for_many_folders(run: Run) -> Run:
+    """The run in a session that spends no task on each zone's folder, as Spark's default does."""
+    config = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(run.spark)),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    return Run(session_with(run.spark, config), run.data_dir, run.workspace.root, run.settings)
+
+
 def output_statuses(run: Run) -> DataFrame:
     """Per zone and output: MISSING, MALFORMED, SHORT or OK, and its rows where they matter."""
-    readers = {**_READERS, _TRAIN_ROWS: _train_rows}
+    run, readers = _for_many_folders(run), {**_READERS, _TRAIN_ROWS: _train_rows}
     tallies = run_together(run.spark, *(partial(_tally, run, *entry) for entry in readers.items()))
 
     name, rows, fewest = F.col(OUTPUT), F.col("rows"), choose(OUTPUT, MIN_ROWS)
