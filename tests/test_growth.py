@@ -85,3 +85,33 @@ def test_outputs_are_checked_without_a_task_per_zone(reported):
     statuses, tasks = with_most_tasks(reported, partial(acceptance.output_statuses, reported))
     assert statuses.where("status = 'OK'").count() == ZONES
     assert tasks < ZONES
+
+
+@pytest.fixture
+def shuffles_of(spark, awkward_dir, executed_plans):
+    """Runs a job in tiny tasks, checks its result, and describes each shuffle that it planned."""
+
+    def shuffles(name: str) -> list[str]:
+        results = []
+
+        def job(*arguments):
+            results.append(JOBS[name](*arguments).toArrow())
+            return spark.range(0)
+
+        plans = "\n\n".join(executed_plans(job, awkward_dir))
+        assert_matches_statement(results[0], name, awkward_dir)
+        return [node for node in plans.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", node)]
+
+    spark.conf.set("spark.wattcurve.taskRows", "500")
+    yield shuffles
+    spark.conf.unset("spark.wattcurve.taskRows")
+
+
+def sized_keys(shuffles: list[str]) -> set[str]:
+    """The keys of the shuffles into more tasks than the session's eight."""
+    found = re.findall(r"partitioning\((.*), (\d+)\), REPARTITION_BY_NUM", "\n".join(shuffles))
+    return {re.sub(r"#[^,]*", "", key) for key, tasks in found if int(tasks) > 8}
+
+
+def test_daily_levels_are_sorted_in_tasks_of_bounded_size(shuffles_of):
+    assert sized_keys(shuffles_of("daily_driver_figures")) == {"zone_id"}
