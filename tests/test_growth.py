@@ -115,3 +115,8 @@ def sized_keys(shuffles: list[str]) -> set[str]:
 
 def test_daily_levels_are_sorted_in_tasks_of_bounded_size(shuffles_of):
     assert sized_keys(shuffles_of("daily_driver_figures")) == {"zone_id"}
+
+
+def test_late_inputs_come_to_the_feature_rows(shuffles_of):
+    shuffles = shuffles_of("point_in_time_features")
+    assert shuffles and not any("hour_sin" in shuffle for shuffle in shuffles)
