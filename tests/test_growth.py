@@ -120,3 +120,21 @@ def test_daily_levels_are_sorted_in_tasks_of_bounded_size(shuffles_of):
 def test_late_inputs_come_to_the_feature_rows(shuffles_of):
     shuffles = shuffles_of("point_in_time_features")
     assert shuffles and not any("hour_sin" in shuffle for shuffle in shuffles)
+
+
+@pytest.mark.parametrize("rows", [100, 80_000])
+def test_boosting_sums_each_level_exactly_and_validates_once_per_tree(rows):
+    random, settings = np.random.default_rng(rows), BoostingSettings(row_share=1.0)
+    bins = random.integers(binned.BINS, size=(14, rows), dtype=np.uint8)
+    block = bins, random.integers(-9, 9, rows).astype(float), np.zeros(rows, np.uint64)
+    tree, nodes = boosting._Tree.drawn(0, settings), np.zeros(rows, int)
+    for depth in range(8):
+        expected = np.zeros((len(tree.inputs), 2**depth, binned.BINS), complex)
+        for cells, one in zip(expected, tree.inputs):
+            np.add.at(cells, (nodes, bins[one]), 1 + 1j * block[1])
+        error, found = boosting._level_sums(tree, [block, block])
+        assert np.array_equal(found, expected[:, tree.counted])
+        assert error == (0 if depth else (block[1] ** 2).sum())
+        tree = boosting._deepened(tree, expected, settings)
+        split_input, last_left = tree.levels[-1]
+        nodes = 2 * nodes + (bins[split_input[nodes], np.arange(rows)] > last_left[nodes])
