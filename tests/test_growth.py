@@ -138,3 +138,11 @@ def test_boosting_sums_each_level_exactly_and_validates_once_per_tree(rows):
         tree = boosting._deepened(tree, expected, settings)
         split_input, last_left = tree.levels[-1]
         nodes = 2 * nodes + (bins[split_input[nodes], np.arange(rows)] > last_left[nodes])
+
+
+@pytest.mark.parametrize("limit", [10**6, 3_000], ids=["light", "heavy"])
+def test_a_backfill_shuffles_by_stamp_only_to_thin_heavy_zones(shuffles_of, heavy_zone_rows, limit):
+    heavy_zone_rows(limit)
+    shuffles = shuffles_of("backfill_monthly_store")
+    assert "zone_id, series" in sized_keys(shuffles)
+    assert any(re.search(f"hashpartitioning.*{STAMP}", one) for one in shuffles) == (limit < 10**6)

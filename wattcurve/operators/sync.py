@@ -11,6 +11,8 @@ from wattcurve.names import FUNDAMENTALS, POINT_KEY, PRICES, SERIES_KEY, STAMP,
 from wattcurve.operators import feed, requests
 from wattcurve.operators.lookup import lookup
 from wattcurve.operators.panel import of_series, per_series, with_settings
+from wattcurve.operators.skew import Skew
+from wattcurve.session import dealt
 
 # Where a run gets a series from.
 CACHE_COMPLETE = "CACHE_COMPLETE"
@@ -159,18 +161,28 @@ def source_modes(
 
 def revised_rows(points: DataFrame, zones: DataFrame) -> DataFrame:
     """All that the feed says about the target ranges: prices as they are, the rest by hour."""
-    prices = feed.winning_points(of_series(points, [PRICES]))
-    hours = feed.hourly_means(feed.winning_points(of_series(points, FUNDAMENTALS)))
+    skew = Skew.of(points)
+
+    def winners(*names: str) -> DataFrame:
+        by_series = skew.deal(of_series(points, names), SERIES_KEY, feed.winning_points)
+        return feed.winning_points(by_series)
+
+    prices, hours = winners(PRICES), feed.hourly_means(winners(*FUNDAMENTALS))
     columns = [*POINT_KEY, VALUE]
     return inside_target_range(prices.select(columns).union(hours.select(columns)), zones)
 
 
-def merge_actions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each stamp's value before and after ``incoming`` replaces ``stored``, and what happened."""
+def merge_actions(stored: DataFrame, incoming: DataFrame, row_count: int = 0) -> DataFrame:
+    """Each stamp's value before and after ``incoming`` replaces ``stored``, and what happened.
+
+    If neither repeats a stamp, nothing is gained by combining rows before the shuffle. Given the
+    ``row_count`` of both, they are dealt out by series as they are.
+    """
     from_feed = F.col("from_feed")
     both = stored.withColumn("from_feed", F.lit(False)).unionByName(
         incoming.withColumn("from_feed", F.lit(True))
     )
+    both = dealt(both, SERIES_KEY, row_count) if row_count else both
     is_incoming, is_stored = F.max(from_feed), F.max(~from_feed)
     previous = F.max(F.when(~from_feed, F.col(VALUE)))
     revised = F.max(F.when(from_feed, F.col(VALUE)))

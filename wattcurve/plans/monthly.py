@@ -37,7 +37,7 @@ def _ready_store(run: Run) -> MonthlyStore:
     if run.workspace.note(TAKEN_OVER) != basis:
         given = of_zones(of_series(run.store.read(with_copies=True), ALL_SERIES), run.zones)
         lacking = lookup(given, store.latest_stamps(), SERIES_KEY, "left_anti")
-        store.put(with_month(lacking.distinct(), STAMP))
+        store.put(with_month(lacking, STAMP), with_copies=True)
         run.workspace.save_note(TAKEN_OVER, **basis)
     return store
 
@@ -91,7 +91,9 @@ def backfill_monthly_store(spark: SparkSession, data_dir: str, **options) -> Dat
     store, save = _ready_store(run), run.workspace.save
     landed = with_month(sync.revised_rows(run.landed("feed_points"), run.zones), STAMP)
     landed = save(f"{LAST_BACKFILL}/landed", landed)
-    actions = sync.merge_actions(store.rows(months_of(landed)), landed)
+    months = months_of(landed)
+    row_count = store.row_count(months) + landed.count()
+    actions = sync.merge_actions(store.rows(months), landed, row_count)
     changed = save(f"{LAST_BACKFILL}/changed", with_month(sync.real_changes(actions), STAMP))
     store.put(changed.select(landed.columns))
     return month_index.revisions(changed)

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattcurve.names import MONTH, POINT_KEY, SERIES_KEY, STAMP
+from wattcurve.operators.skew import Skew, Transform
 from wattcurve.session import run_together
 from wattcurve.sources import filesystem, tables
 from wattcurve.sources.series_store import by_zone_and_series
@@ -38,6 +39,11 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
+def _without_replaced(rows: DataFrame) -> DataFrame:
+    has_new = F.max("is_new").over(Window.partitionBy(MONTH, *POINT_KEY))
+    return rows.withColumn("has_new", has_new).where("is_new = has_new").drop("is_new", "has_new")
+
+
 class MonthlyStore:
     """One row per zone, series and stamp. Rows that are written need their ``delivery_month``."""
 
@@ -61,22 +67,43 @@ class MonthlyStore:
         """Each series' ``stored_max``, from the index alone."""
         return self.index().groupBy(SERIES_KEY).agg(F.max("latest_utc").alias("stored_max"))
 
-    def put(self, rows: DataFrame) -> None:
-        """Store the rows in place of any with their stamps. The first call creates the store."""
+    def row_count(self, months: Sequence[date]) -> int:
+        """How many rows these months hold, from the index alone."""
+        entries = self.index().where(F.col(MONTH).isin(list(months)))
+        return entries.agg(F.zeroifnull(F.sum("stored_rows"))).first()[0]
+
+    def put(self, rows: DataFrame, *, with_copies: bool = False) -> None:
+        """Store the rows in place of any with their stamps. The first call creates the store.
+
+        ``with_copies``, equal rows count once. Like replaced rows, they are dropped in the shuffle
+        that arranges the files.
+        """
+        skew, unique = Skew.of(rows), DataFrame.distinct if with_copies else lambda same: same
+        rows = skew.thinned(rows) if with_copies else rows
         if self.exists:
             months = months_of(rows)
-            others = self.rows(months).join(rows, POINT_KEY, "left_anti")
-            self.rewrite(months, others.unionByName(rows))
+            earlier = self.rows(months).withColumn("is_new", F.lit(False))
+            both = earlier.unionByName(rows.withColumn("is_new", F.lit(True)))
+            self.rewrite(months, both, skew.row_count, lambda met: _without_replaced(unique(met)))
         else:
-            self._write(self._folder, rows)
+            self._write(self._folder, rows, skew.row_count, unique)
             filesystem.publish(self._spark, self._folder.path(_CREATED), b"")
 
-    def rewrite(self, months: Sequence[date], rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the store, the whole content of these months."""
+    def rewrite(
+        self,
+        months: Sequence[date],
+        rows: DataFrame,
+        more_rows: int = 0,
+        resolve: Transform | None = None,
+    ) -> None:
+        """Make ``rows``, which may be derived from the store, the whole content of these months.
+
+        Tasks are sized for what the months hold and ``more_rows``; see :func:`by_zone_and_series`.
+        """
         if self._pending_months():
             raise RuntimeError("An earlier change was stopped; call complete() before reading.")
         if months:
-            self._write(self._pending, rows)
+            self._write(self._pending, rows, self.row_count(months) + more_rows, resolve)
             self._folder.save_note(_PENDING, months=list(map(str, months)))
             self.complete()
 
@@ -104,9 +131,11 @@ class MonthlyStore:
         changed = self._pending.load(name, _SCHEMAS[name])
         return settled.where(~F.col(MONTH).isin(months)).union(changed)
 
-    def _write(self, folder: Workspace, rows: DataFrame) -> None:
+    def _write(
+        self, folder: Workspace, rows: DataFrame, row_count: int, resolve: Transform | None
+    ) -> None:
         """Write the rows, and then the index of what was really written."""
-        arranged = by_zone_and_series(rows, within=[MONTH])
+        arranged = by_zone_and_series(rows, [MONTH], row_count, resolve)
         overwriting(arranged, "parquet").partitionBy(MONTH).save(folder.path(_ROWS))
         index = (
             folder.load(_ROWS, _SCHEMAS[_ROWS])
