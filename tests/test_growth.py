@@ -146,3 +146,22 @@ def test_a_backfill_shuffles_by_stamp_only_to_thin_heavy_zones(shuffles_of, heav
     shuffles = shuffles_of("backfill_monthly_store")
     assert "zone_id, series" in sized_keys(shuffles)
     assert any(re.search(f"hashpartitioning.*{STAMP}", one) for one in shuffles) == (limit < 10**6)
+
+
+def test_tasks_find_the_run_files_that_sparks_reader_would(spark, tmp_path, monkeypatch):
+    # Made up for the test: documents at several depths, hidden ones, and one that is not UTF-8.
+    contents = {"": b"{}", "old 1/deep/": b"", "_temporary/": b"{}", ".bin/": b"{}", "a/": b"\xff"}
+    for number, (above, content) in enumerate(contents.items()):
+        (folder := tmp_path / f"runs [1]/{above}zone_id=1/run_id={number}").mkdir(parents=True)
+        (folder / "metrics.json").write_bytes(content)
+    known = empty_table(spark, "run_id bigint, zone_id bigint")
+
+    def found() -> list:
+        runs = read_run_folders(spark, str(tmp_path / "runs [1]"), known)
+        return sorted(runs.selectExpr("run_id", "hex(metrics)").collect())
+
+    with monkeypatch.context() as patch:
+        patch.delattr(DataFrameReader, "text")
+        by_tasks = found()
+    monkeypatch.setattr(filesystem, "ARROW_SCHEMES", {})
+    assert by_tasks == found() == [(0, "7B7D"), (1, ""), (4, "FF")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattcurve.names import ZONE
 from wattcurve.operators.archive import FILE_NAMES, RUN
-from wattcurve.sources import filesystem, tables
+from wattcurve.sources import file_tree
 
 _PATH = rf"^(.*/{ZONE}=(-?[0-9]+)/{RUN}=(-?[0-9]+))/([^/]+)$"
 
@@ -21,18 +21,9 @@ def read_run_folders(spark: SparkSession, root: str, known_runs: DataFrame) -> D
 
     ``known_runs`` are listed even without a file. Other files and subfolders are ignored.
     """
-    files = spark.read.text(
-        filesystem.literal(root),
-        wholetext=True,
-        pathGlobFilter=f"{{{','.join(FILE_NAMES.values())}}}",
-        recursiveFileLookup=True,
-    )
-    texts = files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    # A scan skips files without bytes, so each that Spark has listed enters with an empty text too.
-    listed = ((path, "") for path in files.inputFiles())
     folder, zone, run, name = (F.regexp_extract("path", _PATH, group) for group in range(1, 5))
     located = (
-        texts.union(tables.small_table(spark, listed, "path string, text string"))
+        file_tree.read_texts(spark, root, FILE_NAMES.values())
         .where(F.col("path").rlike(_PATH))
         .select(run.cast("bigint"), zone.cast("bigint"), folder, name, "text")
         .toDF(RUN, ZONE, "folder", "name", "text")
