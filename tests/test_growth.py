@@ -165,3 +165,7 @@ def test_tasks_find_the_run_files_that_sparks_reader_would(spark, tmp_path, monk
         by_tasks = found()
     monkeypatch.setattr(filesystem, "ARROW_SCHEMES", {})
     assert by_tasks == found() == [(0, "7B7D"), (1, ""), (4, "FF")]
+
+
+def test_distributions_are_taken_in_tasks_of_bounded_size(shuffles_of):
+    assert sized_keys(shuffles_of("value_distribution")) == {"zone_id"}
