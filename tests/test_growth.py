@@ -169,3 +169,8 @@ def test_tasks_find_the_run_files_that_sparks_reader_would(spark, tmp_path, monk
 
 def test_distributions_are_taken_in_tasks_of_bounded_size(shuffles_of):
     assert sized_keys(shuffles_of("value_distribution")) == {"zone_id"}
+
+
+def test_price_revisions_are_not_shuffled_again_by_hour(shuffles_of):
+    carrying = [one for one in shuffles_of("feature_availability") if "revisions#" in one]
+    assert carrying and not any(re.search("partitioning.*hour#", one) for one in carrying)
