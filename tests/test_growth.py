@@ -174,3 +174,15 @@ def test_distributions_are_taken_in_tasks_of_bounded_size(shuffles_of):
 def test_price_revisions_are_not_shuffled_again_by_hour(shuffles_of):
     carrying = [one for one in shuffles_of("feature_availability") if "revisions#" in one]
     assert carrying and not any(re.search("partitioning.*hour#", one) for one in carrying)
+
+
+def test_resampling_after_a_stamp_gives_just_the_later_hours(spark, tmp_path):
+    quarter = (1, "load", at("2024-01-01 05:15"), 9.0)
+    points = [*hourly("load", [1.0, 2.0]), quarter, *hourly("wind", [3.0]), *hourly("solar", [4.0])]
+    points = Run(spark, write_tables(tmp_path, feed_points=landed(points))).table("feed_points")
+    ends = [(1, "load", at("2024-01-01 02:30")), (1, "solar", at("2024-01-01"))]
+    after = small_table(spark, ends, "zone_id bigint, series string, last_stamp timestamp_ntz")
+
+    later = feed.resample_to_hours(points).where(f"series = 'wind' OR hour({STAMP}) > 2").toArrow()
+    assert later.num_rows == 4
+    assert_same_rows(feed.resample_to_hours(points, after), later)

@@ -210,14 +210,19 @@ def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.where(F.col("change_type").isNotNull()).drop(*compared)
 
 
-def next_day_rows(panel: Panel, landed_hours: DataFrame) -> DataFrame:
+def series_ends(panel: Panel) -> DataFrame:
+    """Each series' ``last_stamp``; for prices, the last that has a value."""
+    counts = (F.col(SERIES) != PRICES) | F.col(VALUE).isNotNull()
+    series = of_series(panel.series, ALL_SERIES).where(counts).groupBy(ZONE, SERIES)
+    return stored(series.agg(F.max(STAMP).alias("last_stamp")), "series-ends")
+
+
+def next_day_rows(panel: Panel, ends: DataFrame, landed_hours: DataFrame) -> DataFrame:
     """The features of the 24 whole hours after each zone's last known price, without a target.
 
-    Each of load, wind and solar goes on with its ``landed_hours`` after its last stored stamp.
+    Each of load, wind and solar goes on with its ``landed_hours`` after :func:`series_ends`.
     """
     series, is_price = of_series(panel.series, ALL_SERIES), F.col(SERIES) == PRICES
-    ends = series.where(~is_price | F.col(VALUE).isNotNull()).groupBy(ZONE, SERIES)
-    ends = stored(ends.agg(F.max(STAMP).alias("last_stamp")), "series-ends")
     next_hour = plus_hours(floor_hour("last_stamp"), 1)
     starts = ends.where(is_price).select(ZONE, SERIES, next_hour.alias("since"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattcurve.functions.clock import floor_hour, hour_number
 from wattcurve.names import POINT_KEY, SERIES_KEY, STAMP, VALUE
 from wattcurve.operators.grid import each_hour
+from wattcurve.operators.lookup import lookup
 from wattcurve.operators.ranking import first_per_key
 
 # The columns that decide between several points for one stamp.
@@ -59,6 +60,16 @@ def hourly_means(winners: DataFrame, spans: DataFrame | None = None) -> DataFram
     )
 
 
-def resample_to_hours(points: DataFrame) -> DataFrame:
-    """Each series as unbroken hours, from its first point's hour through its last."""
-    return hourly_means(winning_points(points), hour_spans(points))
+def resample_to_hours(points: DataFrame, after: DataFrame | None = None) -> DataFrame:
+    """Each series as unbroken hours, from its first point's hour through its last.
+
+    A series that has a ``last_stamp`` in ``after`` gets only those of its hours that begin later.
+    """
+    spans = hour_spans(points)
+    if after is not None:
+        starts = after.select(*SERIES_KEY, (hour_number("last_stamp") + 1).alias("start"))
+        is_wanted = F.col("start").isNull() | (hour_number(STAMP) >= F.col("start"))
+        points = lookup(points, starts, SERIES_KEY, "left").where(is_wanted).drop("start")
+        spans = spans.join(starts, SERIES_KEY, "left")
+        spans = spans.withColumn("first_hour", F.greatest("first_hour", "start"))
+    return hourly_means(winning_points(points), spans)

@@ -162,6 +162,13 @@ def predict_holdout(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return run.workspace.save("model/holdout_predictions", scored.drop("train_rows"))
 
 
+def _next_day_features(run: Run) -> DataFrame:
+    ends = features.series_ends(run.panel)
+    landed = feed.resample_to_hours(of_series(run.landed("feed_points"), FUNDAMENTALS), after=ends)
+    hours = features.next_day_rows(run.panel, ends, stored(landed, "landed-hours"))
+    return stored(hours, "next-day-features")
+
+
 def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Forecast each zone's 24 hours after its last known price, with bands, and write them.
 
@@ -169,11 +176,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str, **options) -> DataFram
     are never used. An hour that lacks an input is listed without a forecast.
     """
     run = Run(spark, data_dir, **options)
-    landed = feed.resample_to_hours(of_series(run.landed("feed_points"), FUNDAMENTALS))
     (forest, own_bands), hours = run_together(
-        spark,
-        lambda: (load_forest(run), load_bands(run)),
-        lambda: stored(features.next_day_rows(run.panel, landed), "next-day-features"),
+        spark, lambda: (load_forest(run), load_bands(run)), lambda: _next_day_features(run)
     )
     hours = hours.join(forest.parts.select(ZONE), ZONE, "left_semi")
     hours = hours.withColumn("inputs_complete", features.has_all_inputs())
