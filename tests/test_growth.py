@@ -186,3 +186,13 @@ def test_resampling_after_a_stamp_gives_just_the_later_hours(spark, tmp_path):
     later = feed.resample_to_hours(points).where(f"series = 'wind' OR hour({STAMP}) > 2").toArrow()
     assert later.num_rows == 4
     assert_same_rows(feed.resample_to_hours(points, after), later)
+
+
+@pytest.mark.parametrize("count", [2, 300], ids=["large groups", "small groups"])
+def test_tallies_are_exact_in_groups_of_any_size(count):
+    random = np.random.default_rng(count)
+    marks, weights = random.random((2_000, 16)) < 0.5, random.integers(-99, 99, 2_000) / 4
+    groups = random.integers(count, size=2_000)
+    members = (groups == np.arange(count)[:, None]).astype(float)
+    expected = np.stack([members, members * weights]) @ marks[:, :15]
+    assert np.array_equal(matrices.tally(marks, 15, weights, groups, count), expected)

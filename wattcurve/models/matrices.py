@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
 from wattcurve.operators.features import MODEL_INPUTS
 
-# Entry [byte, bit] tells whether the bit is set in the byte.
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
+# Groups of fewer rows than this would leave most of a byte's 256 patterns empty.
+_ROWS_FOR_BYTES = 256
 
 
 def as_vector(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
@@ -34,17 +35,33 @@ def in_whole_bytes(matrix: np.ndarray) -> np.ndarray:
     return padded
 
 
-def tally(marks: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-    """Per group and column of ``marks``: how many rows it marks, and their summed weights.
+@cache
+def _by_column(width: int) -> np.ndarray:
+    """Turns a count and a sum per pattern of this many bits into a count and a sum per bit."""
+    return np.kron(np.arange(2**width)[:, None] >> np.arange(width) & 1, np.eye(2))
 
-    Eight columns are packed into a byte and tallied in one go; see :func:`in_whole_bytes`.
+
+def tally(
+    marks: np.ndarray, columns: int, weights: np.ndarray, groups: np.ndarray, count: int
+) -> np.ndarray:
+    """Per group and each of the first ``columns``: its marked rows, and their summed weights.
+
+    Several columns are tallied in one go, by the pattern of their marks: eight, or five in small
+    groups. ``marks`` has up to 16 columns; see :func:`in_whole_bytes`.
     """
-    patterns = np.packbits(marks).reshape(len(marks), -1).T
-    by_pattern = [
-        [np.bincount(cell, summed, 256 * count) for summed in (None, weights)]
-        for cell in (256 * groups + pattern for pattern in patterns)
-    ]
-    return np.concatenate(np.reshape(by_pattern, (len(patterns), 2, count, 256)) @ _BITS, axis=2)
+    width = 8 if len(marks) >= _ROWS_FOR_BYTES * count else 5
+    patterns = np.packbits(marks, bitorder="little").view(f"<u{marks.shape[1] // 8}")
+    # As one complex number, a row is counted and its weight summed in a single step.
+    both = np.empty(len(marks), complex)
+    both.real, both.imag = 1, weights
+    first_cell, shifts = groups << width, range(0, columns, width)
+    sums = np.empty((2, count, len(shifts) * width))
+    for shift in shifts:
+        cells = np.zeros(count << width, complex)
+        np.add.at(cells, first_cell + (patterns >> shift & 2**width - 1), both)
+        found = cells.view(float).reshape(count, -1) @ _by_column(width)
+        sums[..., shift : shift + width] = found.reshape(count, width, 2).transpose(2, 0, 1)
+    return sums[..., :columns]
 
 
 def split_gain(left: np.ndarray, whole: np.ndarray, min_leaf_rows: int) -> np.ndarray:

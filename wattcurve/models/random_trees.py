@@ -13,6 +13,7 @@ import numpy as np
 
 from wattcurve.functions.hashing import drawn
 from wattcurve.models.matrices import in_whole_bytes, split_gain, tally, to_bins
+from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.settings import ForestSettings
 
 # Split points are drawn from this many quantiles of each input, so a value fits one byte.
@@ -21,6 +22,8 @@ _EDGES = 255
 _EDGE_BITS = 12
 # Trees times rows handled at once; this keeps the working arrays in the processor's cache.
 _CELLS_AT_ONCE = 65_536
+# The inputs and the first column of zeros, whose tally is that of the whole node.
+_TALLIED = len(MODEL_INPUTS) + 1
 
 
 class Trees(NamedTuple):
@@ -116,10 +119,11 @@ class Walk:
             cells = self._row * self._bins.shape[1] + route.split_input.take(self._node)
             goes_right = self._bins.take(cells) > route.last_left_bin.take(self._node)
             onward = route.onward.take(2 * self._node + goes_right)
-            self._node, self._row = onward[onward >= 0], self._row[onward >= 0]
+            going_on = np.flatnonzero(onward >= 0)
+            self._node, self._row = onward.take(going_on), self._row.take(going_on)
         self._depth = len(routes)
         below = self._bins.take(self._row, axis=0) <= points.take(self._node, axis=0)
-        return tally(below, self._target.take(self._row), self._node, len(points))
+        return tally(below, _TALLIED, self._target.take(self._row), self._node, len(points))
 
 
 class Growth:
