@@ -196,3 +196,8 @@ def test_tallies_are_exact_in_groups_of_any_size(count):
     members = (groups == np.arange(count)[:, None]).astype(float)
     expected = np.stack([members, members * weights]) @ marks[:, :15]
     assert np.array_equal(matrices.tally(marks, 15, weights, groups, count), expected)
+
+
+def test_forecasts_meet_their_prices_in_tasks_of_bounded_size(shuffles_of):
+    keys = sized_keys(shuffles_of("stream_forecast_errors"))
+    assert keys == {"delivery_month, zone_id", "zone_id, delivery_date_local"}

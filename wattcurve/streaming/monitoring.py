@@ -22,9 +22,11 @@ from wattcurve.operators.metrics import basic_errors
 from wattcurve.operators.panel import of_series, with_local_time, with_month
 from wattcurve.operators.skew import Skew
 from wattcurve.run import Run
+from wattcurve.session import dealt
 from wattcurve.streaming.upkeep import Upkeep, absorb, stored_groups
 
 _ZONE_MONTH = [MONTH, ZONE]
+_ZONE_DAY = [ZONE, LOCAL_DATE]
 _SIZE_SCHEMA = f"{MONTH} date, zone_id bigint, row_count bigint"
 _LOAD_SCHEMA = f"{MONTH} date, zone_id bigint, delivery_start_utc timestamp_ntz, value double"
 _ALERT_SCHEMA = f"{_LOAD_SCHEMA}, rolling_mean double, rolling_std double, reason string"
@@ -84,6 +86,17 @@ def stream_load_outliers(spark: SparkSession, data_dir: str, **options) -> DataF
     return alerts.read().drop(MONTH)
 
 
+def _paired(sides: DataFrame) -> DataFrame:
+    """The forecasts that have an actual price, found without moving rows that are dealt by day."""
+    price = F.max(F.when(F.col("is_actual"), F.col(VALUE)))
+    return (
+        sides.withColumn(TARGET, price.over(Window.partitionBy(*_ZONE_DAY, STAMP)))
+        .where(~F.col("is_actual") & F.col(TARGET).isNotNull())
+        .withColumnRenamed(VALUE, PREDICTION)
+        .dropna(subset=[STAMP])
+    )
+
+
 def stream_forecast_errors(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep daily errors per forecaster current, whether forecast or price arrives first."""
     run = Run(spark, data_dir, **options)
@@ -93,11 +106,9 @@ def stream_forecast_errors(spark: SparkSession, data_dir: str, **options) -> Dat
     errors = upkeep.table("current", _ERROR_SCHEMA, [ZONE, MODEL, LOCAL_DATE])
 
     def apply(arrived: DataFrame) -> None:
-        dated = with_month(with_local_time(arrived.distinct(), run.zones), LOCAL_DATE)
-        days = absorb(sides, dated, [ZONE, LOCAL_DATE])
-        actual = days.where("is_actual").select(ZONE, STAMP, F.col(VALUE).alias(TARGET))
-        forecast = days.where(~F.col("is_actual")).withColumnRenamed(VALUE, PREDICTION)
-        pairs = forecast.join(actual, [ZONE, STAMP])
+        dated = with_month(with_local_time(arrived, run.zones), LOCAL_DATE)
+        days = absorb(sides, Skew.of(arrived).deal(dated, _ZONE_MONTH).distinct(), _ZONE_DAY)
+        pairs = _paired(dealt(days, _ZONE_DAY, days.count()))
         errors.merge(pairs.groupBy(errors.key).agg(*basic_errors()))
 
     forecasts = run.stream("price_forecasts").select(
