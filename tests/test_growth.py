@@ -201,3 +201,8 @@ def test_tallies_are_exact_in_groups_of_any_size(count):
 def test_forecasts_meet_their_prices_in_tasks_of_bounded_size(shuffles_of):
     keys = sized_keys(shuffles_of("stream_forecast_errors"))
     assert keys == {"delivery_month, zone_id", "zone_id, delivery_date_local"}
+
+
+def test_the_monthly_store_is_written_and_audited_in_tasks_of_bounded_size(shuffles_of):
+    keys = sized_keys(shuffles_of("repair_monthly_store"))
+    assert keys == {f"delivery_month, zone_id, series, {STAMP}", "zone_id, series, delivery_month"}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.names import MONTH, SERIES_KEY, STAMP, VALUE
+from wattcurve.session import dealt
 
 
 def overhanging(index: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def audit(index: DataFrame, rows: DataFrame) -> DataFrame:
     key, copies = [*SERIES_KEY, MONTH], F.col("count")
     is_misfiled = F.trunc(F.to_date(STAMP), "month") != F.col(MONTH)
     found = (
-        rows.groupBy(*key, STAMP)
+        dealt(rows, key, rows.count())
+        .groupBy(*key, STAMP)
         .count()
         .groupBy(key)
         .agg(
