@@ -1,7 +1,11 @@
 """More input makes more tasks, not larger ones or more work for the driver, and the same rows."""
 
+import platform
 import re
+import subprocess
+import sys
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -206,3 +210,22 @@ def test_forecasts_meet_their_prices_in_tasks_of_bounded_size(shuffles_of):
 def test_the_monthly_store_is_written_and_audited_in_tasks_of_bounded_size(shuffles_of):
     keys = sized_keys(shuffles_of("repair_monthly_store"))
     assert keys == {f"delivery_month, zone_id, series, {STAMP}", "zone_id, series, delivery_month"}
+
+
+FAULTS_OF_TEN_MORE_ZONES = """
+import resource
+import numpy as np
+from wattcurve.models.random_trees import ForestSettings, grow
+
+inputs, faults = np.random.default_rng(0).random((500, 14)), []
+for _ in range(11):
+    grow(inputs, inputs[:, 0], range(200), ForestSettings())
+    faults.append(resource.getrusage(resource.RUSAGE_SELF).ru_minflt)
+print(faults[-1] - faults[0])
+"""
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="concerns glibc's allocator")
+def test_a_new_worker_grows_zone_after_zone_in_the_same_memory():
+    command = [sys.executable, "-c", FAULTS_OF_TEN_MORE_ZONES]
+    assert int(subprocess.check_output(command, cwd=Path(__file__).parents[1])) < 5_000
