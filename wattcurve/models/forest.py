@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattcurve.models import blocks, random_trees
-from wattcurve.models.matrices import as_matrix, as_vector
+from wattcurve.models.matrices import as_matrix, as_vector, with_counts
 from wattcurve.models.random_trees import Growth, Profile, Trees, Walk
 from wattcurve.names import PREDICTION, STAMP, TARGET, ZONE
 from wattcurve.operators.features import MODEL_INPUTS
@@ -239,7 +239,8 @@ def _grown_by_rows(
     growths = [Growth(numbers, scales, settings) for numbers in groups]
 
     def tallies(asked: list[tuple], block: tuple) -> blocks.Sums:
-        return [Walk(*block, trees).tallies(routes, points) for trees, routes, points in asked]
+        rows = block[0], with_counts(block[1])
+        return [Walk(*rows, trees).tallies(routes, points) for trees, routes, points in asked]
 
     binned = given.map(lambda block: (scales.bins(block[0]), scales.in_steps(block[1])))
     with blocks.Passes(binned) as passes:

@@ -48,7 +48,19 @@ def in_whole_bytes(matrix: np.ndarray) -> np.ndarray:
 @cache
 def _by_column(width: int) -> np.ndarray:
     """Turns a count and a sum per pattern of this many bits into a count and a sum per bit."""
-    return np.kron(np.arange(2**width)[:, None] >> np.arange(width) & 1, np.eye(2))
+    return np.kron(np.arange(2**width) >> np.arange(width)[:, None] & 1, np.eye(2))
+
+
+def as_patterns(marks: np.ndarray) -> np.ndarray:
+    """Each row of 8 or 16 marks as the bits of one number, unless it is one already."""
+    if marks.ndim == 1:
+        return marks
+    return np.packbits(marks, bitorder="little").view(f"<u{marks.shape[1] // 8}")
+
+
+def with_counts(weights: np.ndarray) -> np.ndarray:
+    """The weights as complex numbers, which count a row and sum its weight in a single step."""
+    return weights if np.iscomplexobj(weights) else 1 + 1j * weights
 
 
 def tally(
@@ -57,21 +69,19 @@ def tally(
     """Per group and each of the first ``columns``: its marked rows, and their summed weights.
 
     Several columns are tallied in one go, by the pattern of their marks: eight, or five in small
-    groups. ``marks`` has up to 16 columns; see :func:`in_whole_bytes`.
+    groups. ``marks`` has up to 16 columns; see :func:`in_whole_bytes`. Callers that need them again
+    may pass the marks :func:`as_patterns` and the weights :func:`with_counts`.
     """
     width = 8 if len(marks) >= _ROWS_FOR_BYTES * count else 5
-    patterns = np.packbits(marks, bitorder="little").view(f"<u{marks.shape[1] // 8}")
-    # As one complex number, a row is counted and its weight summed in a single step.
-    both = np.empty(len(marks), complex)
-    both.real, both.imag = 1, weights
-    first_cell, shifts = groups << width, range(0, columns, width)
-    sums = np.empty((2, count, len(shifts) * width))
-    for shift in shifts:
+    patterns, both = as_patterns(marks), with_counts(weights)
+    first_cell = groups.astype(np.min_scalar_type(count << width)) << width
+    shifts = range(0, columns, width)
+    sums = np.empty((len(shifts), 2 * width, count))
+    for shift, found in zip(shifts, sums):
         cells = np.zeros(count << width, complex)
-        np.add.at(cells, first_cell + (patterns >> shift & 2**width - 1), both)
-        found = cells.view(float).reshape(count, -1) @ _by_column(width)
-        sums[..., shift : shift + width] = found.reshape(count, width, 2).transpose(2, 0, 1)
-    return sums[..., :columns]
+        np.add.at(cells, (first_cell + (patterns >> shift & 2**width - 1)).astype(np.intp), both)
+        np.matmul(_by_column(width), cells.view(float).reshape(count, -1).T, out=found)
+    return sums.reshape(-1, 2, count)[:columns].transpose(1, 2, 0)
 
 
 def split_gain(left: np.ndarray, whole: np.ndarray, min_leaf_rows: int) -> np.ndarray:

@@ -12,7 +12,15 @@ from typing import NamedTuple
 import numpy as np
 
 from wattcurve.functions.hashing import drawn
-from wattcurve.models.matrices import in_whole_bytes, reuse_freed_memory, split_gain, tally, to_bins
+from wattcurve.models.matrices import (
+    as_patterns,
+    in_whole_bytes,
+    reuse_freed_memory,
+    split_gain,
+    tally,
+    to_bins,
+    with_counts,
+)
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.settings import ForestSettings
 
@@ -24,6 +32,8 @@ _EDGE_BITS = 12
 _CELLS_AT_ONCE = 65_536
 # The inputs and the first column of zeros, whose tally is that of the whole node.
 _TALLIED = len(MODEL_INPUTS) + 1
+# Taking finished rows out copies all others, so it waits until their share has fallen to this.
+_MIN_OPEN_SHARE = 0.7
 
 
 class Trees(NamedTuple):
@@ -107,24 +117,56 @@ class Route(NamedTuple):
 
 
 class Walk:
-    """Some rows on their way down a group of trees."""
+    """Some rows on their way down a group of a growth's trees, from its ``first`` on.
 
-    def __init__(self, bins: np.ndarray, target: np.ndarray, trees: int) -> None:
+    Rows that have reached a leaf wait in a spare node after the open ones, until there are enough
+    of them to be worth taking out.
+    """
+
+    def __init__(self, bins: np.ndarray, target: np.ndarray, trees: int, first: int = 0) -> None:
         reuse_freed_memory()
-        self._bins, self._target, self._depth = bins, target, 0
-        self._node, self._row = np.indices((trees, len(target))).reshape(2, -1)
+        self._bins, self._weights = bins, with_counts(target)
+        if trees > 1:
+            self._bins, self._weights = np.tile(bins, (trees, 1)), np.tile(self._weights, trees)
+        self._node, self._depth = np.arange(trees).repeat(len(target)), 0
+        self._own = slice(first, first + trees)
+        self._below: np.ndarray | None = None
 
     def tallies(self, routes: Sequence[Route], points: np.ndarray) -> np.ndarray:
         """Per open node and input: the number and the sum of the targets left of its point."""
         for route in routes[self._depth :]:
-            cells = self._row * self._bins.shape[1] + route.split_input.take(self._node)
-            goes_right = self._bins.take(cells) > route.last_left_bin.take(self._node)
-            onward = route.onward.take(2 * self._node + goes_right)
-            going_on = np.flatnonzero(onward >= 0)
-            self._node, self._row = onward.take(going_on), self._row.take(going_on)
-        self._depth = len(routes)
-        below = self._bins.take(self._row, axis=0) <= points.take(self._node, axis=0)
-        return tally(below, _TALLIED, self._target.take(self._row), self._node, len(points))
+            if self._own.stop:
+                self._follow(route)
+        self._depth, points = len(routes), points[self._own]
+        if not (spare := len(points)):
+            return np.zeros((2, 0, _TALLIED))
+        is_open = self._node < spare
+        if np.count_nonzero(is_open) < _MIN_OPEN_SHARE * len(is_open):
+            kept = np.flatnonzero(is_open)
+            self._node, self._bins, self._weights = (
+                part.take(kept, axis=0) for part in (self._node, self._bins, self._weights)
+            )
+        self._below = as_patterns(self._bins <= points.take(self._node, axis=0, mode="clip"))
+        return tally(self._below, _TALLIED, self._weights, self._node, spare + 1)[:, :spare]
+
+    def _follow(self, route: Route) -> None:
+        """A split is one of its node's points, so the last tally tells each row's side, if any."""
+        split_input, last_left = route.split_input[self._own], route.last_left_bin[self._own]
+        if self._below is None:
+            cells = split_input.take(self._node, mode="clip")
+            cells += np.arange(0, self._bins.size, self._bins.shape[1])
+            goes_right = self._bins.take(cells) > last_left.take(self._node, mode="clip")
+        else:
+            deciding = np.where(last_left < _EDGES, split_input, _TALLIED - 1)
+            bits = (1 << deciding).astype(self._below.dtype)
+            goes_right = self._below & bits.take(self._node, mode="clip") == 0
+        onward = route.onward[2 * self._own.start : 2 * self._own.stop]
+        stop, spare = onward.max() + 1, np.count_nonzero(onward >= 0)
+        self._own = slice(stop - spare, stop)
+        onward = np.append(np.where(onward < 0, spare, onward - self._own.start), spare)
+        self._node += self._node
+        self._node += goes_right
+        self._node, self._below = onward.take(self._node, mode="clip"), None
 
 
 class Growth:
@@ -140,47 +182,56 @@ class Growth:
 
         self._open = np.arange(self.trees)
         self._seeds = drawn(np.array([settings.seed], np.uint64), np.array(numbers))[0]
-        self._first = np.zeros((self.trees, len(self.gains)), np.int32)
+        # Inputs lead and nodes follow in these arrays, since NumPy is fastest along long rows.
+        self._first = np.zeros((len(self.gains), self.trees), np.int16)
         self._stop = np.full_like(self._first, _EDGES)
         self._draw()
 
     def _draw(self) -> None:
         """One point per open node and input, among those that may still split it."""
-        shares = (drawn(self._seeds, 2 + np.arange(len(self.gains))) >> 48).astype(np.int32)
+        shares = (drawn(self._seeds, 2 + np.arange(len(self.gains))) >> 48).T.astype(np.int32, "C")
         points = self._first + (shares * np.maximum(self._stop - self._first, 0) >> 16)
-        points = np.pad(points.clip(max=_EDGES - 1), [(0, 0), (0, 1)])
-        self.points = in_whole_bytes(points.astype(np.uint8))
+        self._drawn = np.minimum(points, _EDGES - 1).astype(np.int16)
+        self.points = in_whole_bytes(np.zeros((len(self._seeds), _TALLIED), np.uint8))
+        self.points[:, : len(self.gains)] = self._drawn.T
 
     def advance(self, tallies: np.ndarray) -> None:
         """Split each open node at its best point. One without any draws again at the next level."""
         inputs, fewest = len(self.gains), self._settings.min_leaf_rows
-        below, whole = tallies[..., :inputs], tallies[..., inputs]
-        nodes, points = np.arange(len(self._open)), self.points[:, :inputs].astype(np.int32)
-        gain = split_gain(below, whole[..., None], fewest) * (self._settings.max_depth > 0)
-        best = gain.argmax(axis=1)
-        made, point = gain[nodes, best] > 0, points[nodes, best]
-        self.gains += np.bincount(best, gain[nodes, best], inputs)
-
-        children, parents = np.repeat(self._open[:, None], 2, axis=1), self._open[made]
-        children[made] = self._used + np.arange(2 * len(parents)).reshape(-1, 2)
-        self._used += 2 * len(parents)
-        self._split_input[parents], self._left[parents] = best[made], children[made, 0]
-        self._threshold[parents] = self._scales.edges[best[made], point[made]]
-        left = np.where(made, below[:, nodes, best], whole)
-        rows, total = np.stack([left, whole - left], axis=2)
-        self._value[children[rows > 0]] = self._scales.in_steps(total[rows > 0] / rows[rows > 0])
-
-        # A point that left too few rows on one side rules out all beyond it, here and below.
-        first = np.where(below[0] < fewest, points + 1, self._first)
-        stop = np.where(whole[0, :, None] - below[0] < fewest, points, self._stop)
-        first, stop = np.stack([first, first], axis=1), np.stack([stop, stop], axis=1)
-        stop[made, 0, best[made]], first[made, 1, best[made]] = point[made], point[made] + 1
+        below, whole = tallies[..., :inputs].transpose(0, 2, 1), tallies[..., inputs]
+        nodes, points = np.arange(len(self._open)), self._drawn
+        gains = split_gain(below, whole, fewest)
+        best = gains.argmax(axis=0)
+        gain, point = gains[best, nodes] * (self._settings.max_depth > 0), points[best, nodes]
+        made = gain > 0
+        self.gains += np.bincount(best, gain, inputs)
+
+        split = np.flatnonzero(made)
+        children, parents = self._open.repeat(2), self._open[split]
+        lefts = self._used + 2 * np.arange(len(split))
+        children[2 * split], children[2 * split + 1] = lefts, lefts + 1
+        self._used += 2 * len(split)
+        self._split_input[parents], self._left[parents] = best[split], lefts
+        self._threshold[parents] = self._scales.edges[best[split], point[split]]
+        left, sides = np.where(made, below[:, best, nodes], whole), np.empty((2, len(children)))
+        sides[:, 0::2], sides[:, 1::2] = left, whole - left
+        rows, total = sides
+        filled = np.flatnonzero(rows > 0)
+        self._value[children[filled]] = self._scales.in_steps(total[filled] / rows[filled])
 
         is_open = (rows >= 2 * fewest) & (len(self.routes) + 1 < self._settings.max_depth)
-        onward = np.where(is_open.ravel(), is_open.cumsum() - 1, -1)
+        opened, onward = np.flatnonzero(is_open), np.full(len(children), -1)
+        onward[opened] = np.arange(len(opened))
         self.routes.append(Route(best, np.where(made, point, _EDGES).astype(np.uint8), onward))
-        self._open, self._seeds = children[is_open], drawn(self._seeds, np.arange(2))[is_open]
-        self._first, self._stop = first[is_open], stop[is_open]
+        self._open, self._seeds = children[opened], drawn(self._seeds, np.arange(2)).take(opened)
+
+        # A point that left too few rows on one side rules out all beyond it, here and below.
+        first = self._first + (below[0] < fewest) * (points + 1 - self._first)
+        stop = self._stop + (below[0] > whole[0] - fewest) * (points - self._stop)
+        self._first, self._stop = first.take(opened >> 1, axis=1), stop.take(opened >> 1, axis=1)
+        for side, bounds in enumerate((self._stop, self._first)):
+            above = split[is_open[2 * split + side]]
+            bounds[best[above], onward[2 * above + side]] = point[above] + side
         self._draw()
 
     def result(self) -> Trees:
