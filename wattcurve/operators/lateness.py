@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattcurve.functions.clock import floor_hour, hour_number
+from wattcurve.functions.clock import floor_hour, hour_number, hour_start
 from wattcurve.names import POINT_KEY, SERIES_KEY, STAMP, VALUE
 from wattcurve.operators import feed
 
@@ -29,6 +30,30 @@ def is_premature(max_lead_hours: int | None) -> Column:
     return F.lit(False) if max_lead_hours is None else _lead_hours() > max_lead_hours
 
 
+def points_per_hour(points: DataFrame) -> DataFrame:
+    """The number of ``points`` of all zones, per round and hour."""
+    counts = points.groupBy(ROUND, hour_number(STAMP).alias("hour")).count()
+    return counts.select(ROUND, hour_start("hour").alias(STAMP), F.col("count").alias("points"))
+
+
+def delivery_portion(counts: DataFrame, portions: int) -> Column:
+    """Cuts the hours of :func:`points_per_hour` into this many spans of about equally many points.
+
+    Each point gets the number of its span. All numbers are equally long, so they also sort as text.
+    """
+    shares = [number / portions for number in range(portions)]
+    [cuts] = counts.agg(F.percentile(hour_number(STAMP), shares, F.col("points"))).first()
+
+    def among(first: int, stop: int) -> Column:
+        if stop - first == 1:
+            return F.lit(10 ** len(str(portions)) + first)
+        middle = (first + stop) // 2
+        is_before = F.col(STAMP) < hour_start(F.lit(math.floor(cuts[middle]) + 1))
+        return F.when(is_before, among(first, middle)).otherwise(among(middle, stop))
+
+    return among(0, portions)
+
+
 def hours_behind(points: DataFrame, reached: int) -> tuple[Column, int]:
     """How many hours each point's lies before the latest of earlier rounds, and the latest of all.
 
