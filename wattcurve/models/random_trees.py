@@ -30,6 +30,8 @@ _EDGES = 255
 _EDGE_BITS = 12
 # Trees times rows handled at once; this keeps the working arrays in the processor's cache.
 _CELLS_AT_ONCE = 65_536
+# Choosing splits takes nearly as long for one tree as for this many, so they share that step.
+_MIN_TREES_PER_GROWTH = 8
 # The inputs and the first column of zeros, whose tally is that of the whole node.
 _TALLIED = len(MODEL_INPUTS) + 1
 # Taking finished rows out copies all others, so it waits until their share has fallen to this.
@@ -239,9 +241,9 @@ class Growth:
         return Trees(np.arange(self.trees), *(column[: self._used] for column in columns))
 
 
-def groups(numbers: Sequence[int], rows: int) -> list[Sequence[int]]:
+def groups(numbers: Sequence[int], rows: int, fewest: int = 1) -> list[Sequence[int]]:
     """The tree numbers in groups that are best grown together on this many rows."""
-    size = max(_CELLS_AT_ONCE // rows, 1)
+    size = max(_CELLS_AT_ONCE // rows, fewest)
     return [numbers[first : first + size] for first in range(0, len(numbers), size)]
 
 
@@ -261,11 +263,14 @@ def grow(
     """Grow the trees of these numbers on rows that are all at hand; see :func:`together`."""
     scales = Profile.of(inputs, target).scales(settings.trees)
     bins, target = scales.bins(inputs), scales.in_steps(target)
+    weights, size = with_counts(target), max(_CELLS_AT_ONCE // len(target), 1)
 
-    def grown(group: Sequence[int]) -> Growth:
-        growth, walk = Growth(group, scales, settings), Walk(bins, target, len(group))
+    def grown(own: Sequence[int]) -> Growth:
+        growth = Growth(own, scales, settings)
+        walks = [Walk(bins, weights, len(own[at:][:size]), at) for at in range(0, len(own), size)]
         while len(growth.points):
-            growth.advance(walk.tallies(growth.routes, growth.points))
+            found = [walk.tallies(growth.routes, growth.points).swapaxes(1, 2) for walk in walks]
+            growth.advance(np.concatenate(found, axis=2).swapaxes(1, 2))
         return growth
 
-    return together(map(grown, groups(numbers, len(target))))
+    return together(map(grown, groups(numbers, len(target), _MIN_TREES_PER_GROWTH)))
