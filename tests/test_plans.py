@@ -112,3 +112,10 @@ def test_forests_count_their_rows_once(tiny_dir, executed_plans, name):
     job = partial(JOBS[name], settings=Settings(forest=ForestSettings(trees=2)))
     counting, fitting, scoring = scans(executed_plans(job, tiny_dir), "usable-rows")
     assert "target" not in counting and "target" in fitting and "target" in scoring
+
+
+def test_streamed_scoring_ranks_arrivals_only_to_score_them(tiny_dir, executed_plans):
+    job = partial(JOBS["stream_price_scoring"], settings=Settings(forest=ForestSettings(trees=2)))
+    plans = executed_plans(job, tiny_dir)
+    counts = [plan for plan in plans if re.search(r"Arguments: \S*/zone-sizes-", plan)]
+    assert len(counts) == 2 and not any("Window" in plan for plan in counts)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattcurve.models.forest import ZoneSizes
 from wattcurve.names import HOLDOUT, HOUR_OF_DAY
 from wattcurve.operators.bands import with_bands
 from wattcurve.operators.features import FEATURE_KEY, has_all_inputs
@@ -25,12 +26,13 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
     run = Run(spark, data_dir, **options)
     upkeep = Upkeep(run, "predictions")
     features = load_feature_table(run)
-    forest, bands = modelling.load_forest(run), modelling.load_bands(run)
+    # In this order, an absent model is trained with the row counts that its bands need too.
+    bands, forest = modelling.load_bands(run), modelling.load_forest(run)
     predictions = upkeep.table("current", _PREDICTION_SCHEMA, FEATURE_KEY)
 
     def apply(commits: DataFrame) -> None:
-        holdout = features.latest(with_split(features.written_by(commits), run.zones, HOLDOUT))
-        holdout = holdout.withColumnRenamed(VERSION, "feature_version")
+        arrived = with_split(features.written_by(commits), run.zones, HOLDOUT)
+        holdout = features.latest(arrived).withColumnRenamed(VERSION, "feature_version")
         # A rebuild of the feature table voids all earlier rows, also those it no longer has.
         is_void = F.col("feature_version") < features.snapshot_version
         is_usable = ~is_void & ~F.col(DELETED) & has_all_inputs()
@@ -38,7 +40,7 @@ def stream_price_scoring(spark: SparkSession, data_dir: str, **options) -> DataF
         gone = holdout.where(~is_usable).select(FEATURE_KEY).union(orphaned.select(FEATURE_KEY))
 
         kept = [*modelling.FORECAST_COLUMNS, HOUR_OF_DAY, "feature_version"]
-        scored = forest.predict(holdout.where(is_usable), kept)
+        scored = forest.predict(holdout.where(is_usable), kept, ZoneSizes.of(arrived))
         predictions.merge(with_bands(scored, bands, modelling.BAND_KEY), deleted=gone)
 
     upkeep.follow(features.stream_commits(run.settings.stream.files_per_batch), apply)
