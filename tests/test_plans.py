@@ -119,3 +119,9 @@ def test_streamed_scoring_ranks_arrivals_only_to_score_them(tiny_dir, executed_p
     plans = executed_plans(job, tiny_dir)
     counts = [plan for plan in plans if re.search(r"Arguments: \S*/zone-sizes-", plan)]
     assert len(counts) == 2 and not any("Window" in plan for plan in counts)
+
+
+def test_a_curves_hours_and_scenarios_meet_the_models_once(tiny_dir, executed_plans):
+    job = partial(JOBS["curve_view"], settings=Settings(forest=ForestSettings(trees=2)))
+    plans = [plan for plan in executed_plans(job, tiny_dir) if "day_ahead" in plan]
+    assert len(scans(plans, "model/forest")) == 1

@@ -55,7 +55,17 @@ def scenario_inputs(features: DataFrame, zones: DataFrame) -> DataFrame:
 def scenario_values(
     rows: DataFrame, predict: Callable[[DataFrame, list[str]], DataFrame]
 ) -> DataFrame:
-    """Per zone, the mean prediction over the next 7 and the next 30 scenario days.
+    """Per zone, the mean prediction over the next 7 and the next 30 scenario days."""
+    return horizon_values(predict(scenario_week(rows), [ZONE, STAMP, "day_ahead"]))
+
+
+def scenario_week(rows: DataFrame) -> DataFrame:
+    """The rows to score for :func:`horizon_values`."""
+    return repeated_days(rows, WEEK_DAYS)
+
+
+def horizon_values(scored_week: DataFrame) -> DataFrame:
+    """The :func:`scenario_values` that follow from the predictions for a :func:`scenario_week`.
 
     Scenario days repeat weekly, so only one week is scored and each of its days is weighted by
     how often it occurs within the horizon.
@@ -65,8 +75,7 @@ def scenario_values(
     # Rounding must not push the mean of equal predictions past them.
     within_range = F.least(F.greatest(mean, F.min(PREDICTION)), F.max(PREDICTION))
     return (
-        predict(repeated_days(rows, WEEK_DAYS), [ZONE, STAMP, "day_ahead"])
-        .withColumn("horizon_days", each_of([WEEK_DAYS, MONTH_DAYS]))
+        scored_week.withColumn("horizon_days", each_of([WEEK_DAYS, MONTH_DAYS]))
         .groupBy(ZONE, "horizon_days")
         .agg(
             F.min(STAMP).alias("template_start"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattcurve.models.forest import Forest, ZoneSizes
 from wattcurve.names import HOLDOUT, HOUR_OF_DAY, LOCAL_DATE, ORIGIN, STAMP, ZONE
 from wattcurve.operators import bands, curve, features, outlook, products, quality, quotes, scenario
 from wattcurve.operators.coverage import zone_verdicts
@@ -12,7 +13,7 @@ from wattcurve.plans import modelling
 from wattcurve.plans.features import load_feature_table
 from wattcurve.plans.quality import load_summaries
 from wattcurve.run import Run
-from wattcurve.session import run_together
+from wattcurve.session import run_together, stored
 
 MODEL_CURVE = "curve/model"
 INCUMBENT_CURVE = "curve/incumbent"
@@ -34,6 +35,18 @@ def _publish_views(run: Run, views: DataFrame, folder: str, report: str) -> Data
     return views
 
 
+def _scored_with_scenarios(forest: Forest, hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Forecasts for the hours and for their scenario week.
+
+    The models outweigh these rows, so they are read and shuffled once for both.
+    """
+    both = hours.unionByName(scenario.scenario_week(hours), allowMissingColumns=True)
+    kept = [ZONE, STAMP, LOCAL_DATE, HOUR_OF_DAY, "day_ahead"]
+    scored = stored(forest.predict(both, kept, ZoneSizes.of(hours)), "curve-forecasts")
+    is_scenario = scored["day_ahead"].isNotNull()
+    return scored.where(~is_scenario).drop("day_ahead"), scored.where(is_scenario)
+
+
 def run_curve_stage(run: Run) -> DataFrame:
     """Build every zone's curve view from what the quality, feature and model stages have saved."""
     summaries, scores = run_together(
@@ -45,12 +58,12 @@ def run_curve_stage(run: Run) -> DataFrame:
     forest = modelling.load_forest(run)
     holdout = features.usable_rows(load_feature_table(run).read(), run.zones, HOLDOUT)
     counted = outlook.through_common_end(holdout, standing)
-    forecasts = forest.predict(counted, [ZONE, STAMP, LOCAL_DATE, HOUR_OF_DAY])
+    forecasts, week = _scored_with_scenarios(forest, counted)
     hours = bands.with_bands(forecasts, modelling.load_bands(run), modelling.BAND_KEY)
 
     own = outlook.Outlook(hours, standing)
     views = curve.curve_views(own, run.table("market_quotes"), run.zones, run.settings)
-    views = curve.with_scenarios(views, scenario.scenario_values(counted, forest.predict_few))
+    views = curve.with_scenarios(views, scenario.horizon_values(week))
     return _publish_views(run, views, MODEL_CURVE, "zones_without_forecast_day")
 
 
