@@ -308,3 +308,12 @@ def test_boosting_stops_at_its_best_whatever_the_holdout_and_partitions(spark):
 )
 def test_patience_counts_from_the_earliest_best(errors, expected):
     assert stopping_point(errors, patience=2) == expected
+
+
+def test_a_zone_with_more_folds_is_divided_among_more_tasks(spark):
+    rows = in_spark(spark, market(hours=2_000), market(2, hours=2_000))
+    days = [date(2024, 2, day) for day in (1, 10, 20)]
+    schema = "zone_id bigint, fold_starts array<date>"
+    sizes = ZoneSizes.of(rows, folds=small_table(spark, [(1, days), (2, days[:1])], schema))
+    parts = fit_per_fold(rows, SMALL_FOREST, sizes).parts.select("zone_id", "part")
+    assert set(parts.collect()) == {(1, 0), (1, 1), (1, 2), (2, 0)}

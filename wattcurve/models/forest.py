@@ -211,7 +211,10 @@ def _grown_by_trees(
 
     tasks = task_count(train.sparkSession)
     per_part = max(ROWS_PER_PART, sizes.train_rows / (_PARTS_PER_TASK * tasks))
-    parts = F.least(F.ceil(F.col("train_rows") / per_part), F.lit(min(MAX_PARTS, settings.trees)))
+    work = F.col("train_rows")
+    if FOLD_STARTS in sizes.table.columns:
+        work *= F.greatest(F.array_size(FOLD_STARTS), F.lit(1))
+    parts = F.least(F.ceil(work / per_part), F.lit(min(MAX_PARTS, settings.trees)))
     small = sizes.table.where(F.col("train_rows") <= blocks.MAX_TASK_ROWS)
     # A zone's parts go to consecutive tasks. Hashing each would leave several in the same one.
     task = F.pmod(F.hash(ZONE).cast("long") + F.col("part"), F.lit(tasks)).cast("int")
