@@ -2,7 +2,8 @@
 
 That learner keeps each row's draw count and node for every tree, and adds every row to every tree
 at every level. Here a draw count follows from the row's hashed key, so a row takes 30 bytes however
-many trees there are, and only the drawn rows of the smaller of two siblings are summed up.
+many trees there are, and only the rows of the smaller of two siblings are summed up. Trees of many
+rows mostly split alike, and a node's rows are found and read once for all trees that have it.
 
 Tasks divide the rows, and a pass deepens all trees by a level. Histograms are added up by tree on
 the executors, so only the chosen splits reach the driver.
@@ -11,6 +12,7 @@ the executors, so only the chosen splits reach the driver.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from operator import add, itemgetter
@@ -22,18 +24,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattcurve.models import binned, blocks
-from wattcurve.models.binned import BINS, Block, Level, in_steps, locate
+from wattcurve.models.binned import BINS, Block, Level, in_steps
+from wattcurve.models.matrices import reuse_freed_memory, with_counts
 from wattcurve.names import SPLIT, TRAIN
 from wattcurve.operators.features import MODEL_INPUTS
 from wattcurve.settings import ForestSettings
 
 # Every task sends a histogram per tree, so tasks are large: 60 MB of binned rows.
 _MAX_TASK_ROWS = 2_000_000
+# A node is summed up this many rows at a time, so that they stay in a core's cache.
+_CACHED_ROWS = 8_192
+# Ordering rows by their bins pays from this many trees, and rows times trees.
+_MANY_TREES, _MANY_DRAWS = 16, 80_000
 _ALL_INPUTS = np.arange(len(MODEL_INPUTS))
 # How often a bootstrap sample has a row, by 16 random bits: Poisson with a mean of 1.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
 _DRAWS = np.searchsorted(_POISSON, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
+# A node of each of some trees, by the tree's number.
+_Nodes = dict[int, int]
+
 
 class Node(NamedTuple):
     """Drawn rows and their mean target. Those up to the ``threshold`` go to the first child."""
@@ -69,21 +79,66 @@ class _Tree(NamedTuple):
         return Node(*figures, split_input, float(scale.edges[split_input][last_left]), children)
 
 
-def _histogram(tree: _Tree, block: Block) -> np.ndarray:
+def _counted_nodes(
+    trees: dict[int, _Tree], bins: np.ndarray, rows: np.ndarray, nodes: _Nodes, depth: int = 0
+) -> Iterator[tuple[np.ndarray, _Nodes]]:
+    """The counted nodes beneath these, with their rows. Those behind equal splits come together."""
+    below = defaultdict(dict)
+    for number, node in nodes.items():
+        levels, counted = trees[number].levels, trees[number].counted
+        if depth == len(levels):
+            yield rows, nodes
+            return
+        split_input, last_left = levels[depth]
+        for child in (2 * node, 2 * node + 1):
+            if depth + 1 < len(levels) or counted[child]:
+                below[split_input[node], last_left[node], child % 2][number] = child
+    for (split_input, last_left, is_right), children in below.items():
+        seen = bins[split_input].take(rows)
+        if len(own := rows.compress(seen > last_left if is_right else seen <= last_left)):
+            yield from _counted_nodes(trees, bins, own, children, depth + 1)
+
+
+def _node_histograms(block: Block, multipliers: Iterable[np.uint64]) -> np.ndarray:
+    """The rows' sums per tree, input and bin, as the trees with these multipliers draw them.
+
+    For many trees and rows, one matrix product sums up a bin for all trees.
+    """
     bins, target, hashes = block
-    nodes = locate(tree.levels, bins)
-    rows = np.flatnonzero(tree.counted.take(nodes))
-    draws = _DRAWS.take((hashes.take(rows) * tree.multiplier >> 48).view(np.int64))
-    drawn = np.flatnonzero(draws > 0)
-    rows = rows.take(drawn)
-    weights = draws.take(drawn) * (1 + 1j * in_steps(target.take(rows)))
-    return binned.histogram(bins, _ALL_INPUTS, rows, weights, nodes, tree.counted)
+    draws = np.array([_DRAWS.take((hashes * own >> 48).view(np.int64)) for own in multipliers])
+    once, sums = with_counts(in_steps(target)), np.zeros((len(bins), BINS, len(draws)), complex)
+    if len(draws) < _MANY_TREES or draws.size < _MANY_DRAWS:
+        cells = bins.astype(np.intp)
+        for number, weights in enumerate(draws * once):
+            for found, own in zip(sums[..., number], cells):
+                np.add.at(found, own, weights)
+    else:
+        draws, once = np.ascontiguousarray(draws.T), once[:, None].view(float)
+        for found, own in zip(sums[..., None].view(float), bins):
+            order, ends = own.argsort(kind="stable"), np.bincount(own).cumsum().tolist()
+            drawn, weights = draws.take(order, axis=0), once.take(order, axis=0)
+            for cell, start, stop in zip(found, [0, *ends], ends):
+                if start < stop:
+                    np.dot(drawn[start:stop].astype(float).T, weights[start:stop], out=cell)
+    return sums.transpose(2, 0, 1)
 
 
 def _task_histograms(trees: dict[int, _Tree], own: Iterable[Block]) -> Iterator[tuple]:
-    if own := list(own):
-        for number, tree in trees.items():
-            yield number, sum(_histogram(tree, block) for block in own)
+    if not (block := [np.concatenate(parts, axis=-1) for parts in zip(*own)]):
+        return
+    reuse_freed_memory()
+    bins, roots = block[0], dict.fromkeys(trees, 0)
+    sums = {
+        number: np.zeros((len(bins), tree.counted.sum(), BINS), complex)
+        for number, tree in trees.items()
+    }
+    for rows, nodes in _counted_nodes(trees, bins, np.arange(bins.shape[1]), roots):
+        multipliers = [trees[number].multiplier for number in nodes]
+        for some in np.array_split(rows, math.ceil(len(rows) / _CACHED_ROWS)):
+            found = _node_histograms([part.take(some, axis=-1) for part in block], multipliers)
+            for (number, node), histogram in zip(nodes.items(), found):
+                sums[number][:, node // 2] += histogram
+    yield from sums.items()
 
 
 def _with_siblings(trees: dict[int, _Tree], entry: tuple) -> tuple[int, np.ndarray]:

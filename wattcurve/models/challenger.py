@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,13 +61,27 @@ def fit(train: DataFrame, settings: ForestSettings) -> PipelineModel | None:
     return Pipeline(stages=[assembler, trees, SQLTransformer(statement=outputs)]).fit(dealt)
 
 
+def _alike_together(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Each task's rows, ordered by their leaf in the first tree.
+
+    A forest is far larger than a core's cache. Rows that share a leaf of one tree take much the
+    same way through the others, so in this order they find their nodes still in it.
+    """
+    assembler, forest, _ = model.stages
+    # ``forest.trees`` would wrap every tree, at dozens of calls to the JVM each.
+    tree = DecisionTreeRegressionModel(forest._java_obj.trees()[0])
+    columns = {tree.featuresCol: _VECTOR, tree.predictionCol: _TREE_MEAN}
+    leaves = tree.transform(assembler.transform(rows), columns).drop(_VECTOR)
+    return leaves.sortWithinPartitions(_TREE_MEAN).drop(_TREE_MEAN)
+
+
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """The rows with ``y_pred`` and the model's ``train_rows``; none of them without a model."""
     if model is None:
         blanks = {PREDICTION: F.lit(None).cast("double"), "train_rows": F.lit(None).cast("bigint")}
         return rows.limit(0).withColumns(blanks)
     require_columns(rows, model.stages[0].getInputCols(), "The table to score")
-    return model.transform(rows).drop(_VECTOR, _TREE_MEAN)
+    return model.transform(_alike_together(model, rows)).drop(_VECTOR, _TREE_MEAN)
 
 
 def recommendations(forecasts: DataFrame, min_gain: float) -> DataFrame:
