@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattcurve.functions.clock import floor_hour, hour_number, hour_start
-from wattcurve.names import POINT_KEY, SERIES_KEY, STAMP, VALUE
+from wattcurve.functions.clock import day_number, floor_hour, hour_number, hour_start, plus_hours
+from wattcurve.names import POINT_KEY, SERIES_KEY, STAMP, VALUE, ZONE
 from wattcurve.operators import feed
+from wattcurve.operators.skew import Skew
+from wattcurve.session import dealt, is_broadcastable, stored
 
 ROUND = "pull_month"
 # Means of the same values may differ by this much, as they are added up in any order.
@@ -100,18 +102,61 @@ def late_per_hour(late: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("late_points"))
 
 
+def _near(late: DataFrame, rows: DataFrame) -> DataFrame:
+    """At least the rows from each series' first hour with ``late`` points through its last.
+
+    The others are dropped only if that takes no shuffle.
+    """
+    ends = floor_hour(F.min(STAMP)), plus_hours(floor_hour(F.max(STAMP)), 1)
+    spans = late.groupBy(SERIES_KEY).agg(ends[0].alias("start"), ends[1].alias("stop"))
+    if not is_broadcastable(spans := stored(spans, "late-spans")):
+        return rows
+    is_inside = (F.col(STAMP) >= F.col("start")) & (F.col(STAMP) < F.col("stop"))
+    return rows.join(F.broadcast(spans), SERIES_KEY).where(is_inside).select(rows.columns)
+
+
+def _winners_and_counts(late: DataFrame) -> DataFrame:
+    """Stands for the late points: each stamp's winner, and a row per hour that counts them all."""
+    winners = feed.winning_points(late).withColumn("late_points", F.lit(0))
+    return winners.unionByName(late_per_hour(late.distinct()), allowMissingColumns=True)
+
+
 def corrections(published: DataFrame, late: DataFrame, timely: DataFrame) -> DataFrame:
     """Each hour with ``late`` points: its ``published`` mean, and the mean of all its points.
 
     The hour is ADDED if only the corrected mean has a value, WITHDRAWN if only the published one
-    has, REVISED if they differ, and else CONFIRMED. Revisions are resolved before any join, so a
-    stamp that is polled again and again takes part once.
+    has, REVISED if they differ, and else CONFIRMED. Repeated points count once.
+
+    Points and means meet in a single shuffle. The revisions of heavy zones are resolved before it,
+    so a stamp that is polled again and again takes part once.
     """
-    counts = late_per_hour(late)
-    winners = feed.winning_points(timely.unionByName(late))
-    affected = winners.withColumn(STAMP, floor_hour(STAMP)).join(counts, POINT_KEY)
-    corrected = affected.groupBy(*POINT_KEY, "late_points").agg(
-        F.avg(VALUE).alias("corrected_value"), F.count(VALUE).alias("corrected_points")
+    skew = Skew.of(timely.select(ZONE).union(late.select(ZONE)))
+    late = late.dropna(subset=POINT_KEY).withColumn("late_points", F.lit(1))
+    means = published.select(*POINT_KEY, F.col(VALUE).alias("published_value"))
+    others = skew.thinned(timely.select(*POINT_KEY, VALUE, *feed.PROVENANCE), feed.winning_points)
+    others = _near(late, others.unionByName(means, allowMissingColumns=True))
+    rows = skew.thinned(late, _winners_and_counts).unionByName(others, allowMissingColumns=True)
+
+    day = [*SERIES_KEY, "day"]
+    rest = [name for name in rows.columns if name not in (*POINT_KEY, *feed.PROVENANCE)]
+    best_first = Window.partitionBy(*day, STAMP).orderBy(*feed.latest_pull_first(), *rest)
+    place = F.row_number().over(best_first)
+    # The order takes in every column, so only copies share a rank.
+    marks = {
+        VALUE: F.when(place == 1, F.col(VALUE)),
+        "late_points": F.when(place == F.rank().over(best_first), F.col("late_points")),
+    }
+    corrected = (
+        dealt(rows.withColumn("day", day_number(STAMP)), day, skew.row_count)
+        .withColumns(marks)
+        .groupBy(*day, hour_number(STAMP).alias("hour"))
+        .agg(
+            F.sum("late_points").alias("late_points"),
+            F.max("published_value").alias("published_value"),
+            F.avg(VALUE).alias("corrected_value"),
+            F.count(VALUE).alias("corrected_points"),
+        )
+        .where(F.col("late_points") > 0)
     )
     before, after = F.col("published_value"), F.col("corrected_value")
     kind = (
@@ -120,7 +165,6 @@ def corrections(published: DataFrame, late: DataFrame, timely: DataFrame) -> Dat
         .when(F.abs(after - before) > _ROUNDING_MW, "REVISED")
         .otherwise("CONFIRMED")
     )
-    means = published.select(*POINT_KEY, F.col(VALUE).alias("published_value"))
-    return corrected.join(means, POINT_KEY, "left").select(
+    return corrected.withColumn(STAMP, hour_start("hour")).select(
         *POINT_KEY, "late_points", before, after, "corrected_points", kind.alias("correction")
     )
